@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import Any
 
@@ -34,6 +34,11 @@ def all_present(names: Iterable[str]) -> Column:
     return reduce(operator.and_, (measured(name).isNotNull() for name in names))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value evaluated once, however often the body mentions it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def total(terms: Iterable[Column]) -> Column:
     """The sum of several columns of one row."""
     return reduce(operator.add, terms)

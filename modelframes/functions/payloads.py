@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelframes.functions.columns import finite
+from modelframes.functions.columns import finite, let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -28,7 +28,7 @@ def json_object(payload: Column) -> Column:
     def sole_object(objects: Column) -> Column:
         return F.when((F.size(objects) == 2) & F.map_contains_key(F.get(objects, 1), "end"), F.get(objects, 0))
 
-    return F.transform(F.array(parsed), sole_object)[0]
+    return let(parsed, sole_object)
 
 
 def has_member(members: Column, key: str) -> Column:

@@ -1,7 +1,7 @@
 """Predictions of stored linear scorers.
 
-A scorer is an ``array<struct<class_label, intercept, weights>>`` with one entry per class. It is an ordinary column,
-so one scan can score every row with a model of its own.
+A scorer lists an intercept and one weight per feature for each class. It is an ordinary column, so one scan can score
+every row with a model of its own.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelframes.functions.columns import lowest_first, total
+from modelframes.functions.columns import let, lowest_first, total
+
+SCORER_TYPE = "array<struct<class_label bigint, intercept double, weights array<double>>>"
 
 # Scores are computed in units of this power of two. That changes no digit, but keeps absurd inputs from overflowing.
 _SCORE_UNIT = 2.0**64
@@ -27,19 +29,23 @@ def linear_prediction(scorer: Column, features: Sequence[Column]) -> Column:
 
 
 def linear_probabilities(scorer: Column, features: Sequence[Column]) -> Column:
-    """The softmax of the scores, in the order of the scorer's entries."""
+    """The probability of every class, in the order of the scorer's entries."""
+    return softmax(F.transform(scorer, lambda entry: _score(entry, features)), unit=_SCORE_UNIT)
+
+
+def softmax(scores: Column, unit: float = 1.0) -> Column:
+    """Probabilities from an array of log odds. Measuring them against the best one keeps them finite."""
+    return normalized(let(scores, lambda own: F.transform(own, lambda score: F.exp((score - F.array_max(own)) * unit))))
+
 
-    def odds_against_best(scores: Column) -> Column:
-        return F.transform(scores, lambda score: F.exp((score - F.array_max(scores)) * _SCORE_UNIT))
+def normalized(weights: Column) -> Column:
+    """An array divided by its sum."""
 
-    def normalized(odds: Column) -> Column:
-        return F.aggregate(
-            odds, F.lit(0.0), lambda so_far, odd: so_far + odd, lambda whole: F.transform(odds, lambda odd: odd / whole)
-        )
+    def shares(own: Column) -> Column:
+        whole = F.aggregate(own, F.lit(0.0), lambda so_far, weight: so_far + weight)
+        return let(whole, lambda divisor: F.transform(own, lambda weight: F.try_divide(weight, divisor)))
 
-    # Passing each array through a lambda evaluates it once, however often the next step mentions it.
-    scores = F.array(F.transform(scorer, lambda entry: _score(entry, features)))
-    return F.transform(F.transform(scores, odds_against_best), normalized)[0]
+    return let(weights, shares)
 
 
 def _score(entry: Column, features: Sequence[Column]) -> Column:

@@ -1,0 +1,64 @@
+"""Feature bins, and the choice of a split from per-bin sums. Forests and boosted trees share both."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from modelframes.functions.arrays import VECTOR, lacks, to_matrix
+from modelframes.models.training_set import TrainingSet
+from modelframes.operators.splitting import shuffle_key
+
+N_BINS = 64
+# A cut that no bin exceeds, so that it sends every row to the left.
+NO_CUT = 255
+CRITERIA = ("gini", "entropy")
+_EDGE_SAMPLE_ROWS = 20_000
+
+
+def bin_edges(data: TrainingSet, folds: Sequence[int]) -> dict[int, np.ndarray]:
+    """Each fold's candidate thresholds per feature, at quantiles of a seeded sample of the rows it trains on."""
+    order = shuffle_key("id", data.seed, "edges")
+    sample = data.rows.orderBy(order).limit(_EDGE_SAMPLE_ROWS).select(VECTOR, "held_out").toArrow()
+    vectors, held_out = to_matrix(sample[VECTOR]), sample["held_out"].combine_chunks()
+    return {fold: np.array([_edges(values) for values in vectors[lacks(held_out, fold)].T]) for fold in folds}
+
+
+def binned(vectors: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.searchsorted(own, values) for own, values in zip(edges, vectors.T)]).astype(np.uint8)
+
+
+def best_splits(sums: np.ndarray, sizes: np.ndarray, min_leaf: int, criterion: str = "gini") -> tuple[np.ndarray, np.ndarray]:
+    """For every node, the best feature and the last bin that goes left; the cut is ``NO_CUT`` if none is allowed.
+
+    ``sizes`` counts rows by node, feature and bin, and ``sums`` has one such array per target. With class counts as
+    targets, ``gini`` minimizes Gini impurity; with residuals, the same formula minimizes squared error.
+    """
+
+    def purity(side_sums: np.ndarray, side_sizes: np.ndarray) -> np.ndarray:
+        side_sizes = np.maximum(side_sizes, 1)
+        if criterion == "entropy":
+            return (side_sums * np.log(np.maximum(side_sums, 1))).sum(axis=0) - side_sizes * np.log(side_sizes)
+        return np.einsum("k...,k...->...", side_sums, side_sums) / side_sizes
+
+    left_sums, left_sizes = sums.cumsum(axis=-1), sizes.cumsum(axis=-1)
+    right_sums, right_sizes = left_sums[..., -1:] - left_sums, left_sizes[..., -1:] - left_sizes
+    allowed = np.minimum(left_sizes, right_sizes) >= min_leaf
+    scores = np.where(allowed, purity(left_sums, left_sizes) + purity(right_sums, right_sizes), -np.inf)
+
+    nodes = np.arange(len(sizes))
+    features, cuts = np.divmod(scores.reshape(len(nodes), -1).argmax(axis=1), N_BINS)
+    # Empty bins after the best cut separate the rows equally well; the middle one leaves the widest margin.
+    gaps = (left_sizes[nodes, features] == left_sizes[nodes, features, cuts, None]).sum(axis=1) - 1
+    return features, np.where(allowed[nodes, features, cuts], cuts + gaps // 2, NO_CUT)
+
+
+def _edges(values: np.ndarray) -> np.ndarray:
+    """Thresholds halfway between neighbouring values; the last one is repeated if there are too few."""
+    distinct = np.unique(values)
+    lower = distinct[:-1]
+    if not 1 < len(distinct) <= N_BINS:
+        lower = np.unique(np.quantile(values, np.arange(1, N_BINS) / N_BINS, method="lower"))
+    upper = distinct[np.minimum(np.searchsorted(distinct, lower) + 1, len(distinct) - 1)]
+    return np.pad(lower / 2 + upper / 2, (0, N_BINS - 1 - len(lower)), mode="edge")

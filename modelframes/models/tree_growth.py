@@ -1,0 +1,253 @@
+"""Growing deep trees on a distributed table, after PLANET (Panda et al., 2009).
+
+The top of each tree, its crown, grows one level per scan from class histograms that Spark adds up. Once a node is small
+enough, its rows are shuffled to one task, which finishes that branch. The branches stay in a table, because a tree
+without a depth limit grows with its data. MLlib instead runs a distributed pass for every level down to the last leaf,
+keeps the whole forest in one process and has no minimum split size.
+
+All randomness is a hash of the seed with a row id or a node's path, so neither partitioning nor retries change a tree.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from modelframes.functions.arrays import VECTOR, lacks, to_matrix
+from modelframes.models.splits import N_BINS, NO_CUT, best_splits, bin_edges, binned
+from modelframes.models.training_set import TrainingSet, sum_over_batches
+from modelframes.models.tree_nodes import descend, leaves, shifted
+from modelframes.session import materialize
+
+# The most histogram cells that one step fills, and the most crown nodes that may be sent to the tasks.
+_HISTOGRAM_CELLS = 4_000_000
+_MAX_CROWN_NODES = 8_000_000
+# The cumulative Poisson(1) distribution: how often a row comes up in a bootstrap sample of a large table.
+_BOOTSTRAP_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+
+
+class Grove(NamedTuple):
+    """Trees that are grown by the same rules."""
+
+    bootstrap: bool
+    features_per_split: int
+    criterion: str
+    min_samples_leaf: int
+    n_trees: int
+    max_depth: int
+    min_samples_split: int
+
+
+class Crown(NamedTuple):
+    """The crowns of all trees of one fold: bin edges, nodes, and the root of every tree, grove after grove."""
+
+    edges: np.ndarray
+    nodes: np.ndarray
+    roots: np.ndarray
+
+
+class _Sample(NamedTuple):
+    """Binned rows with their class, their bootstrap weight and the node that each has reached."""
+
+    bins: np.ndarray
+    class_nos: np.ndarray
+    weights: np.ndarray
+    reached: np.ndarray
+
+
+@dataclass
+class _Growth:
+    """Trees under construction. ``keys`` holds each node's random state, and ``pending`` the nodes to be split."""
+
+    grove: Grove
+    n_features: int
+    nodes: np.ndarray
+    keys: np.ndarray
+    pending: np.ndarray
+
+    def histogram_shape(self, n_nodes: int) -> tuple[int, ...]:
+        return self.nodes["counts"].shape[1], n_nodes, self.grove.features_per_split, N_BINS
+
+    def take(self, n_cells: int) -> np.ndarray:
+        """Remove as many pending nodes as have room in a histogram of ``n_cells``."""
+        taken, self.pending = np.split(self.pending, [math.ceil(n_cells / math.prod(self.histogram_shape(1)))])
+        return taken
+
+    def candidate_features(self, taken: np.ndarray) -> np.ndarray:
+        draws = _mixed(self.keys[taken, None] - np.arange(1, self.n_features + 1, dtype=np.uint64))
+        return draws.argsort(axis=1)[:, : self.grove.features_per_split]
+
+    def histogram(self, taken: np.ndarray, sample: _Sample) -> np.ndarray:
+        """The weight of the sample by class, taken node, candidate feature and bin."""
+        shape = self.histogram_shape(len(taken))
+        slots = np.full(len(self.nodes), -1)
+        slots[taken] = np.arange(len(taken))
+        rows = np.flatnonzero(slots[sample.reached] >= 0)
+        slots, weights = slots[sample.reached[rows]], sample.weights[rows].astype(float)
+        cells = (sample.class_nos[rows].astype(np.intp) * len(taken) + slots) * N_BINS
+        histogram = np.empty(shape)
+        for position, features in enumerate(self.candidate_features(taken).T):
+            bins = sample.bins.ravel()[rows * self.n_features + features[slots]]
+            counts = np.bincount(cells + bins, weights, shape[0] * len(taken) * N_BINS)
+            histogram[:, :, position] = counts.reshape(shape[0], len(taken), N_BINS)
+        return histogram
+
+    def split(self, taken: np.ndarray, histogram: np.ndarray) -> np.ndarray:
+        """Split the taken nodes where their histogram allows it, and return the children that may be split again."""
+        self.nodes["counts"][taken] = histogram[:, :, 0].sum(axis=-1).T
+        positions, cuts = best_splits(histogram, histogram.sum(axis=0), self.grove.min_samples_leaf, self.grove.criterion)
+        slots = np.flatnonzero((cuts != NO_CUT) & self._may_split(self.nodes[taken]))
+        parents, positions, cuts = taken[slots], positions[slots], cuts[slots]
+        first_child = len(self.nodes)
+        self.nodes["left"][parents] = first_child + 2 * np.arange(len(parents))
+        self.nodes["feature"][parents] = self.candidate_features(taken)[slots, positions]
+        self.nodes["cut"][parents] = cuts
+
+        children = leaves(2 * len(parents), len(histogram), np.repeat(self.nodes["depth"][parents] + 1, 2))
+        chosen, goes_left = histogram[:, slots, positions], np.arange(N_BINS) <= cuts[:, None]
+        children["counts"][0::2] = (chosen * goes_left).sum(axis=-1).T
+        children["counts"][1::2] = (chosen * ~goes_left).sum(axis=-1).T
+        child_keys = _mixed(self.keys[parents, None] + np.array([1, 2], np.uint64)).ravel()
+        self.nodes, self.keys = np.concatenate([self.nodes, children]), np.concatenate([self.keys, child_keys])
+        return first_child + np.flatnonzero(self._may_split(children))
+
+    def _may_split(self, nodes: np.ndarray) -> np.ndarray:
+        is_mixed = np.count_nonzero(nodes["counts"], axis=1) > 1
+        is_large = nodes["counts"].sum(axis=1) >= self.grove.min_samples_split
+        return is_mixed & is_large & (nodes["depth"] < self.grove.max_depth)
+
+
+def grow_groves(
+    data: TrainingSet, groves: Sequence[Grove], folds: Sequence[int], branch_rows: int
+) -> tuple[dict[int, Crown], DataFrame]:
+    """Grow every grove for every fold in shared scans; a branch has at most ``branch_rows`` rows and is never a root.
+
+    Returns each fold's crown and the table of branches, ``(fold, leaf, size, nodes)``.
+    """
+    tree_keys = _mixed(_mixed(np.array([data.seed]).astype(np.uint64)) + np.arange(max(g.n_trees for g in groves), dtype=np.uint64))
+    growths = {
+        (fold, grove_no): _Growth(
+            grove, len(data.features), leaves(grove.n_trees, len(data.classes)), tree_keys[: grove.n_trees], np.arange(grove.n_trees)
+        )
+        for fold in folds
+        for grove_no, grove in enumerate(groves)
+    }
+    with data.cached() as cached:
+        edges = bin_edges(cached, folds)
+        _grow_crowns(cached, growths, edges, branch_rows)
+        crowns, offsets = {}, {}
+        for fold in folds:
+            own = [growths[fold, grove_no] for grove_no in range(len(groves))]
+            starts = np.cumsum([0, *(len(growth.nodes) for growth in own)])
+            offsets.update({(fold, grove_no): int(start) for grove_no, start in enumerate(starts)})
+            crowns[fold] = Crown(
+                edges[fold],
+                np.concatenate([shifted(growth.nodes, start) for growth, start in zip(own, starts)]),
+                np.concatenate([start + np.arange(grove.n_trees) for grove, start in zip(groves, starts)]),
+            )
+        return crowns, materialize(_grow_branches(cached, growths, edges, offsets))
+
+
+def _grow_crowns(
+    data: TrainingSet, growths: dict[tuple[int, int], _Growth], edges: dict[int, np.ndarray], branch_rows: int
+) -> None:
+    """Split the roots and all larger nodes. Afterwards the pending nodes are those where branches start."""
+    small_nodes = {key: [] for key in growths}
+    while any(len(growth.pending) for growth in growths.values()):
+        if sum(len(growth.nodes) for growth in growths.values()) > _MAX_CROWN_NODES:
+            raise ValueError("The crowns are too large to send to the tasks: grow fewer trees or raise branch_rows.")
+        taken, sizes = {}, []
+        for key, growth in growths.items():
+            if len(growth.pending) and sum(sizes) < _HISTOGRAM_CELLS:
+                taken[key] = growth.take(_HISTOGRAM_CELLS - sum(sizes))
+                sizes.append(math.prod(growth.histogram_shape(len(taken[key]))))
+
+        def histograms(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            for key, sample in _bootstrap_samples(batch, {key: growths[key] for key in taken}, edges):
+                yield growths[key].histogram(taken[key], sample)
+
+        for (key, nodes), part in zip(taken.items(), sum_over_batches(data.rows, data.n_partitions, sizes, histograms)):
+            growth = growths[key]
+            children = growth.split(nodes, part.reshape(growth.histogram_shape(len(nodes))))
+            is_large = growth.nodes["counts"][children].sum(axis=1) > branch_rows
+            growth.pending = np.concatenate([growth.pending, children[is_large]])
+            small_nodes[key].append(children[~is_large])
+    for key, growth in growths.items():
+        growth.pending = np.concatenate(small_nodes[key])
+
+
+def _grow_branches(
+    data: TrainingSet,
+    growths: dict[tuple[int, int], _Growth],
+    edges: dict[int, np.ndarray],
+    offsets: dict[tuple[int, int], int],
+) -> DataFrame:
+    """Shuffle the rows of every pending node to one task, packed into a few bytes each, and finish its branch there."""
+    n_features, n_classes = len(data.features), len(data.classes)
+    packed_row = np.dtype([("bins", "u1", (n_features,)), ("class_no", "<u2"), ("weight", "u1")])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            for (fold, grove_no), sample in _bootstrap_samples(batch, growths, edges):
+                rows = np.flatnonzero(np.isin(sample.reached, growths[fold, grove_no].pending))
+                rows = rows[sample.reached[rows].argsort(kind="stable")]
+                packed = np.empty(len(rows), packed_row)
+                packed["bins"], packed["class_no"], packed["weight"] = (values[rows] for values in sample[:3])
+                starts = np.flatnonzero(np.diff(sample.reached[rows], prepend=-1))
+                parcels = pa.array([part.tobytes() for part in np.split(packed, starts)[1:]], pa.binary())
+                keys = [np.full(len(starts), fold), np.full(len(starts), grove_no), sample.reached[rows[starts]]]
+                yield pa.record_batch([*keys, parcels], names=["fold", "grove_no", "node", "rows"])
+
+    def finish(parcels: pa.Table) -> pa.Table:
+        fold, grove_no, node = (parcels[name][0].as_py() for name in ("fold", "grove_no", "node"))
+        crown, packed = growths[fold, grove_no], np.frombuffer(b"".join(parcels["rows"].to_pylist()), packed_row)
+        root = leaves(1, n_classes, crown.nodes["depth"][node])
+        branch = _Growth(crown.grove, n_features, root, crown.keys[[node]], np.array([0]))
+        sample = _Sample(packed["bins"].copy(), packed["class_no"], packed["weight"], np.zeros(len(packed), np.intp))
+        while len(branch.pending):
+            taken = branch.take(_HISTOGRAM_CELLS)
+            branch.pending = np.concatenate([branch.pending, branch.split(taken, branch.histogram(taken, sample))])
+            sample = sample._replace(reached=descend(branch.nodes, sample.bins, np.arange(len(packed)), sample.reached))
+        leaf = offsets[fold, grove_no] + node
+        return pa.table({"fold": [fold], "leaf": [leaf], "size": [branch.nodes.nbytes], "nodes": [branch.nodes.tobytes()]})
+
+    # The parcels are small for the work they cause, so the number of tasks is set here and not by their bytes.
+    n_rows = sum(growth.nodes["counts"][growth.pending].sum(dtype=float) for growth in growths.values())
+    n_tasks = max(data.spark.sparkContext.defaultParallelism, math.ceil(n_rows / 10_000_000))
+    return (
+        data.rows.mapInArrow(deal, "fold bigint, grove_no bigint, node bigint, rows binary")
+        .repartition(n_tasks, "fold", "grove_no", "node")
+        .groupBy("fold", "grove_no", "node")
+        .applyInArrow(finish, "fold bigint, leaf bigint, size bigint, nodes binary")
+    )
+
+
+def _bootstrap_samples(
+    batch: pa.RecordBatch, growths: dict[tuple[int, int], _Growth], edges: dict[int, np.ndarray]
+) -> Iterator[tuple[tuple[int, int], _Sample]]:
+    """For every fold and grove, the rows that its trees drew from the batch, each walked down its tree's crown."""
+    ids, vectors, class_nos = batch["id"].to_numpy().astype(np.uint64), to_matrix(batch[VECTOR]), batch["class_no"].to_numpy()
+    bins_by_fold = {fold: binned(vectors, own) for fold, own in edges.items()}
+    for (fold, grove_no), growth in growths.items():
+        weights = np.tile(lacks(batch["held_out"], fold).astype(np.uint8), (growth.grove.n_trees, 1))
+        if growth.grove.bootstrap:
+            for tree, own in enumerate(weights):
+                own *= np.searchsorted(_BOOTSTRAP_CDF, _mixed(_mixed(ids) ^ growth.keys[tree]) / 2.0**64).astype(np.uint8)
+        roots, rows = np.nonzero(weights)
+        bins = bins_by_fold[fold]
+        reached = descend(growth.nodes, bins, rows, roots)
+        yield (fold, grove_no), _Sample(bins.take(rows, axis=0), class_nos[rows], weights[roots, rows], reached)
+
+
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit integers with the SplitMix64 finalizer (Steele, Lea and Flood, 2014)."""
+    keys = keys + np.uint64(0x9E3779B97F4A7C15)
+    keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return keys ^ (keys >> np.uint64(31))

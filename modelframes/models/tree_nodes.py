@@ -1,0 +1,54 @@
+"""Decision trees as arrays of nodes. A node's children lie side by side, at ``left`` and ``left + 1``."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+import numpy as np
+
+LEAF = -1
+
+
+def node_type(n_classes: int) -> np.dtype:
+    """Rows whose bin of ``feature`` is at most ``cut`` go left. ``counts`` are the training rows per class."""
+    fields = [("left", "<i4"), ("feature", "<u2"), ("cut", "u1"), ("depth", "u1"), ("counts", "<f4", (n_classes,))]
+    return np.dtype(fields)
+
+
+def leaves(n_leaves: int, n_classes: int, depth: int | np.ndarray = 0) -> np.ndarray:
+    nodes = np.zeros(n_leaves, node_type(n_classes))
+    nodes["left"], nodes["depth"] = LEAF, depth
+    return nodes
+
+
+def shifted(nodes: np.ndarray, offset: int) -> np.ndarray:
+    """The nodes as they must be when ``offset`` others come before them."""
+    moved = nodes.copy()
+    moved["left"] += np.where(nodes["left"] == LEAF, 0, offset).astype(np.int32)
+    return moved
+
+
+def grafted(crown: np.ndarray, branches: Iterable[tuple[int, bytes]]) -> np.ndarray:
+    """The crown with serialized branches in place of the leaves that they continue."""
+    parts, size = [crown.copy()], len(crown)
+    for leaf, content in branches:
+        parts.append(shifted(np.frombuffer(content, crown.dtype), size))
+        parts[0][leaf] = parts[-1][0]
+        size += len(parts[-1])
+    return np.concatenate(parts)
+
+
+def descend(
+    nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray, starts: np.ndarray, goes_on: np.ndarray | None = None
+) -> np.ndarray:
+    """Walk each of the ``rows`` of ``bins`` from its start to a leaf, or to the first node outside ``goes_on``."""
+    goes_on = nodes["left"] != LEAF if goes_on is None else goes_on
+    left, feature, cut = nodes["left"], nodes["feature"], nodes["cut"]
+    flat_bins, row_starts = bins.ravel(), rows * bins.shape[1]
+    reached = starts.astype(np.intp)
+    moving = np.flatnonzero(goes_on[reached])
+    while len(moving):
+        at = reached[moving]
+        reached[moving] = at = left[at] + (flat_bins[row_starts[moving] + feature[at]] > cut[at])
+        moving = moving[goes_on[at]]
+    return reached

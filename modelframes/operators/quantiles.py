@@ -7,13 +7,12 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from modelframes.functions.columns import nested_literal
 from modelframes.operators.relational import RunningSum, lookup, with_running_sums
-from modelframes.session import small_table
 
 # One selection pass cuts the remaining key range into at most 2 ** _BUCKET_BITS + 1 buckets.
-_BUCKET_BITS = 14
+_BUCKET_BITS = 13
 
 
 def ranked_values(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -51,26 +50,28 @@ def keys_at_ranks(keys: DataFrame, searches: Sequence[RankSearch]) -> list[int]:
     Each pass counts the keys per bucket and narrows every search to the bucket that holds its rank. Only bucket counts
     are shuffled, and 64-bit keys need at most five passes however they are distributed.
     """
-    schema = StructType.fromDDL("search_no int, rank bigint, low bigint, high bigint, shift int")
-    schema.add("stratum", keys.schema["stratum"].dataType)
     narrowed = list(searches)
-    while unanswered := [
-        {**search._asdict(), "search_no": no, "shift": max((search.high - search.low).bit_length() - _BUCKET_BITS, 0)}
-        for no, search in enumerate(narrowed)
-        if search.low < search.high
-    ]:
-        for hit in _buckets_at_ranks(keys, small_table(keys.sparkSession, unanswered, schema)).collect():
+    while unanswered := {no: search for no, search in enumerate(narrowed) if search.low < search.high}:
+        for hit in _buckets_at_ranks(keys, unanswered).collect():
             low = hit.high if hit.rank == hit.n else hit.low
             high = hit.low if hit.rank == 1 else hit.high
             narrowed[hit.search_no] = narrowed[hit.search_no]._replace(rank=hit.rank, low=low, high=high)
     return [search.low for search in narrowed]
 
 
-def _buckets_at_ranks(keys: DataFrame, searches: DataFrame) -> DataFrame:
+def _buckets_at_ranks(keys: DataFrame, searches: Mapping[int, RankSearch]) -> DataFrame:
     """One row per search: the bucket that holds its rank, and the rank within that bucket."""
+    by_stratum: dict[Any, list[dict[str, int]]] = {}
+    for no, (stratum, rank, low, high) in searches.items():
+        shift = max((high - low).bit_length() - _BUCKET_BITS, 0)
+        by_stratum.setdefault(stratum, []).append(dict(search_no=no, rank=rank, low=low, high=high, shift=shift))
+    listed = nested_literal(
+        list(by_stratum.values()), "array<array<struct<search_no int, rank bigint, low bigint, high bigint, shift int>>>"
+    )
+    own_searches = F.get(listed, F.array_position(F.lit(list(by_stratum)), F.col("stratum")).cast("int") - 1)
     before = F.sum("n").over(Window.partitionBy("search_no").orderBy("low")) - F.col("n")
     return (
-        keys.join(F.broadcast(searches), "stratum")
+        keys.select("key", F.inline(own_searches))
         .where(F.col("key").between(F.col("low"), F.col("high")))
         .groupBy("search_no", "rank", F.expr("shiftright(key, shift)"))
         .agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))

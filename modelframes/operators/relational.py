@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from modelframes.functions.columns import column
-from modelframes.session import materialize
+from modelframes.session import materialize, small_table
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -84,3 +87,47 @@ def with_running_sums(df: DataFrame, by: Sequence[str], order: Sequence[Column |
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number each group's rows from 1, as a bigint, without gathering any group in one task."""
     return with_running_sums(df, by, order, RunningSum(name))
+
+
+def cogroup_in_pieces(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    n_keys: int,
+    piece_rows: int = 1_000_000,
+) -> DataFrame:
+    """Call ``function`` on the rows of both tables for each of at most ``n_keys`` integer keys that ``left`` holds.
+
+    Where a key has more than ``piece_rows`` distinct rows on a side, that side is cut into pieces, and each piece of
+    ``left`` meets each piece of ``right`` in a call of its own. The caller merges the partial results.
+    """
+    spark = left.sparkSession
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    crowded = (
+        sides.groupBy(key)
+        .agg(
+            F.ceil(F.count_if("is_left") / piece_rows).alias("_left_pieces"),
+            F.greatest(F.ceil(F.count_if(~F.col("is_left")) / piece_rows), F.lit(1)).alias("_right_pieces"),
+        )
+        .where(F.col("_left_pieces") * F.col("_right_pieces") > 1)
+    )
+    found = [row.asDict() for row in crowded.limit(n_keys).collect()]
+    keys = [key, "_left_piece", "_right_piece"] if found else [key]
+    n_calls = n_keys + sum(row["_left_pieces"] * row["_right_pieces"] for row in found)
+    # The function is costly for the bytes it gets, so the tasks must not be merged by their size.
+    n_tasks = min(n_calls, max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+    def grouped(side: DataFrame, own: str, other: str) -> GroupedData:
+        if found:
+            side = (
+                side.join(F.broadcast(small_table(spark, found, crowded.schema)), key, "left")
+                .withColumn(f"_{own}_piece", F.pmod(F.xxhash64(*side.columns), F.coalesce(f"_{own}_pieces", F.lit(1))))
+                .withColumn(f"_{other}_piece", F.explode(F.sequence(F.lit(0), F.coalesce(f"_{other}_pieces", F.lit(1)) - 1)))
+            )
+        return side.repartition(n_tasks, *keys).groupBy(*keys)
+
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+    pieces = grouped(left, "left", "right").cogroup(grouped(right, "right", "left"))
+    return pieces.applyInArrow(lambda own, other: function(own, other) if len(own) else nothing, schema)
