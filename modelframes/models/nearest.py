@@ -82,13 +82,13 @@ class NeighborFamily(Family[NeighborSetting]):
 
 
 def _vote(rows: DataFrame, classes: Sequence[int], by_distance: Column, power: Column) -> DataFrame:
-    """Votes weigh 1, or 1 / distance with exact matches voting alone. The lowest class wins a tie."""
+    """Votes weigh 1, or 1 / distance with exact matches voting alone. Of classes with votes, the lowest wins a tie."""
 
     def weight(distance: Column) -> Column:
         return (
             F.when(~by_distance | (distance == 0), 1.0)
             .when(F.col("neighbors")[0]["distance"] == 0, 0.0)
-            .otherwise(1 / F.when(power == 2, F.sqrt(distance)).otherwise(distance))
+            .otherwise(1 / F.least(F.when(power == 2, F.sqrt(distance)).otherwise(distance), F.lit(1e300)))
         )
 
     def votes_for(label: Column) -> Column:
@@ -99,10 +99,10 @@ def _vote(rows: DataFrame, classes: Sequence[int], by_distance: Column, power: C
         )
 
     votes, most = F.col("_votes"), F.array_max("_votes")
-    winner = F.array_position(F.transform(votes, lambda own: own >= most - VOTE_TOLERANCE), True).cast("int") - 1
+    winner = F.array_position(F.transform(votes, lambda own: (own > 0) & (own >= most - VOTE_TOLERANCE)), True).cast("int") - 1
     return (
         with_computed(rows, _votes=F.transform(class_labels(classes), votes_for))
-        .withColumn("prediction", F.when(F.size("neighbors") > 0, F.get(class_labels(classes), winner)))
+        .withColumn("prediction", F.get(class_labels(classes), winner))
         .withColumn("probabilities", normalized(votes))
         .drop("_votes")
     )

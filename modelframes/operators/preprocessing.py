@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from modelframes.functions.columns import all_present, column, measured, total, zero_within
+from modelframes.functions.columns import column, measured, total, zero_within
 from modelframes.operators.profiling import anova_f_scores, columns_as_values
 from modelframes.operators.quantiles import exact_quantiles, ranked_values
 from modelframes.operators.relational import lookup, number_rows
@@ -131,8 +131,8 @@ class FeatureSelector:
 
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str], label: str, k: int = 3) -> FeatureSelector:
-        """Scores come from rows without missing features. Undefined scores rank last; ties keep the later feature."""
-        values = columns_as_values(df.where(all_present(features)), features, keep=[label])
+        """Each feature is scored on the values it has. Undefined scores rank last; ties keep the later feature."""
+        values = columns_as_values(df, features, keep=[label])
         scored = anova_f_scores(values, label).select("feature", "f_score")
         scores = {**dict.fromkeys(features), **dict(scored.collect())}
         worst_first = sorted(features, key=lambda name: -1.0 if scores[name] is None else scores[name])

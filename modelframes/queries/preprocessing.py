@@ -9,7 +9,7 @@ from modelframes.functions.columns import column, measured
 from modelframes.operators import preprocessing
 from modelframes.operators.preprocessing import FeatureSelector, Imputer, PolynomialTerms, Scaler
 from modelframes.plans.preparation import prepare_features
-from modelframes.queries.shared import CLEAN_SPECIMENS, per_feature
+from modelframes.queries.shared import CLEAN_SPECIMENS, per_feature, usable_specimens
 from modelframes.session import scratch_path
 from modelframes.sources.output import OutputFolder
 from modelframes.sources.tables import FEATURES, SPECIMENS, read_table
@@ -100,9 +100,8 @@ def _best_three_sql(cells: str) -> str:
 
 def select_k_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every specimen reduced to the three features that best separate the training set's classes."""
-    specimens = read_table(spark, data_dir, "specimens")
-    selector = FeatureSelector.fit(specimens.where("source_set = 'train'"), FEATURES, "class_label", k=3)
-    return specimens.select(
+    selector = FeatureSelector.fit(usable_specimens(spark, data_dir, "train"), FEATURES, "class_label", k=3)
+    return read_table(spark, data_dir, "specimens").select(
         "specimen_id",
         "source_set",
         F.lit(selector.kept).alias("feature_names"),

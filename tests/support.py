@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from modelframes.session import small_table
+from modelframes.sources.output import Commit, OutputFolder
 from modelframes.sources.tables import FEATURE_HEADERS, SCHEMAS
 
 NAN = float("nan")
@@ -52,6 +55,36 @@ def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def stopped_before_commit(successful_commits: int = 0) -> AbstractContextManager:
+    """Expect the job inside to stop once it has written everything for a commit, but before that commit is made."""
+    return _stopped_at(2 * successful_commits)
+
+
+def stopped_after_commit() -> AbstractContextManager:
+    """Expect the job inside to stop right after its first commit."""
+    return _stopped_at(1)
+
+
+@contextmanager
+def _stopped_at(moment: int) -> Iterator[None]:
+    commit, moments = OutputFolder.commit, itertools.count()
+
+    def stop_if_due() -> None:
+        if next(moments) == moment:
+            raise RuntimeError("stopped for the test")
+
+    @contextmanager
+    def stopping(folder: OutputFolder) -> Iterator[Commit]:
+        with commit(folder) as staged:
+            yield staged
+            stop_if_due()
+        stop_if_due()
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(OutputFolder, "commit", stopping)
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -102,3 +135,9 @@ def _kind(data_type: pa.DataType) -> Any:
     if pa.types.is_struct(data_type):
         return {field.name: _kind(field.type) for field in data_type}
     return str(data_type).removeprefix("large_")
+
+
+def executed_plan(df: DataFrame) -> str:
+    """The physical plan as adaptive execution left it."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
