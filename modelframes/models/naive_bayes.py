@@ -1,28 +1,30 @@
-"""Gaussian naive Bayes. Fitting is one aggregate for all folds, and scoring is a column expression."""
+"""Gaussian naive Bayes. Fitting is the one aggregate that every training set takes for all its folds.
+
+Scoring is vectorized in NumPy. As column arithmetic it would grow with classes times features, and already a small
+model makes Spark generate a method too long for the JVM to compile.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelframes.functions.arrays import VECTOR
-from modelframes.functions.columns import nested_literal, total
-from modelframes.functions.scoring import softmax
-from modelframes.models.base import Classifier, Family, Params, likeliest
+from modelframes.functions.arrays import VECTOR, to_lists, to_matrix
+from modelframes.models.base import Classifier, Family, Params, likeliest, map_vectors, predict_cases
 from modelframes.models.training_set import ALL_ROWS, Moments, TrainingSet
-from modelframes.operators.relational import with_computed
 
 # Every variance is raised by this share of the largest overall feature variance.
 VARIANCE_SMOOTHING = 1e-9
 SMALLEST_PROBABILITY = 1e-12
 
-_GAUSSIAN = "struct<count double, means array<double>, variances array<double>>"
-_FIT = f"struct<overall {_GAUSSIAN}, classes array<{_GAUSSIAN}>>"
+# Below this, no feature counts as varying. Variances are then raised by 1, which leaves the decision to the priors.
+_SMALLEST_VARIANCE = 1e-90
 # Longer vectors are shrunk to this length, which keeps their direction, and with it the winner, but avoids overflow.
 _LARGEST_MEASUREMENT = 1e100
 # Subtracting a row is too inexact if less than this share of a variance would be left.
@@ -36,8 +38,9 @@ class NaiveBayes(Classifier):
     variances: np.ndarray
 
     def score_vectors(self, rows: DataFrame) -> DataFrame:
-        fit = nested_literal(_as_fit(Moments(self.counts, self.means, self.variances)), _FIT)
-        return _score(rows, self.classes, len(self.features), fit["overall"], fit["classes"])
+        moments = Moments(self.counts, self.means, self.variances)
+        scored = rows.withColumn("probabilities", map_vectors(partial(_posteriors, moments, moments.pooled()[1])))
+        return scored.withColumn("prediction", likeliest(self.classes, "probabilities"))
 
 
 class NaiveBayesFamily(Family[tuple]):
@@ -47,20 +50,36 @@ class NaiveBayesFamily(Family[tuple]):
         A row that makes up nearly all of a variance cannot be subtracted accurately. At most two rows per variance
         do, and those get a real fold each.
         """
-        fit, n_features = nested_literal(_as_fit(data.moments[ALL_ROWS]), _FIT), len(data.features)
-        dominates = _dominates(fit["overall"]) | _dominates(fit["classes"][F.col("class_no")])
-        most = 2 * n_features * (len(data.classes) + 1)
-        dominant_ids = [row.id for row in data.rows.where(dominates).select("id").take(most)]
-
-        ordinary = data.rows.where(~F.col("id").isin(dominant_ids)).withColumnRenamed("label", "actual")
-        classes = F.transform(fit["classes"], lambda own, at: F.when(at == F.col("class_no"), _without_row(own)).otherwise(own))
-        columns = ("id", "actual", "prediction", "probabilities")
-        result = _score(ordinary, data.classes, n_features, _without_row(fit["overall"]), classes).select(*columns)
-        if dominant_ids:
-            own_fold = F.array_remove(F.array(F.array_position(F.lit(dominant_ids), F.col("id"))), 0)
-            refitted = data.with_folds(len(dominant_ids), own_fold)
-            result = result.union(self._predict_folds(refitted, [()], refitted.cases()).select(*columns))
-        return result
+        if data.n_rows < 2:
+            raise ValueError("Leaving one row out needs at least two.")
+        per_class = data.moments[ALL_ROWS]
+        overall = Moments(np.array([data.n_rows]), *np.atleast_2d(*per_class.pooled()))
+
+        @F.arrow_udf("boolean")
+        def dominates(vectors: pa.Array, class_nos: pa.Array) -> pa.Array:
+            sets = overall, Moments(*(values[class_nos.to_numpy()] for values in per_class))
+            lost = [_without(own, to_matrix(vectors)).variances < _SMALLEST_REMAINDER * own.variances for own in sets]
+            return pa.array(np.any(lost, axis=(0, 2)))
+
+        most = 2 * len(data.features) * (len(data.classes) + 1)
+        dominant_ids = [row.id for row in data.rows.where(dominates(VECTOR, "class_no")).orderBy("id").take(most)]
+        own_fold = F.array_remove(F.array(F.array_position(F.lit(dominant_ids), F.col("id"))), 0)
+        refits = dict(zip(dominant_ids, data.with_folds(len(dominant_ids), own_fold).moments[1:])) if dominant_ids else {}
+
+        @F.arrow_udf("array<double>")
+        def posteriors(ids: pa.Array, vectors: pa.Array, class_nos: pa.Array) -> pa.Array:
+            matrix, result = to_matrix(vectors), np.empty((len(ids), len(per_class.counts)))
+            for class_no in np.unique(class_nos):
+                members = np.flatnonzero(class_nos.to_numpy() == class_no)
+                result[members] = _left_out_posteriors(per_class, overall, class_no, matrix[members])
+            for row in np.flatnonzero(np.isin(ids, dominant_ids)):
+                refit = refits[ids[row].as_py()]
+                result[row] = _posteriors(refit, refit.pooled()[1], matrix[[row]])[0]
+            return to_lists(result)
+
+        scored = data.rows.withColumn("probabilities", posteriors.asNondeterministic()("id", VECTOR, "class_no"))
+        prediction = likeliest(data.classes, "probabilities").alias("prediction")
+        return scored.select("id", F.col("label").alias("actual"), prediction, "probabilities")
 
     def _setting(self, params: Params, n_features: int) -> tuple:
         return ()
@@ -69,56 +88,38 @@ class NaiveBayesFamily(Family[tuple]):
         return NaiveBayes(data.features, data.classes, *data.moments[fold])
 
     def _predict_folds(self, data: TrainingSet, settings: Sequence[tuple], cases: DataFrame) -> DataFrame:
-        fit = nested_literal([_as_fit(moments) for moments in data.moments], f"array<{_FIT}>")[F.col("fold")]
-        scored = _score(cases, data.classes, len(data.features), fit["overall"], fit["classes"])
-        return scored.withColumn("setting_no", F.lit(0))
-
-
-def _as_fit(moments: Moments) -> dict[str, Any]:
-    def gaussian(count: int, means: np.ndarray, variances: np.ndarray) -> dict[str, Any]:
-        return {"count": float(count), "means": means.tolist(), "variances": variances.tolist()}
-
-    return {"overall": gaussian(moments.counts.sum(), *moments.pooled()), "classes": list(map(gaussian, *moments))}
-
-
-def _score(rows: DataFrame, labels: Sequence[int], n_features: int, overall: Column, classes: Column) -> DataFrame:
-    vector, largest_variance = F.col(VECTOR), F.array_max(overall["variances"])
-
-    def log_posterior(gaussian: Column) -> Column:
-        variances = [gaussian["variances"][at] + F.col("_smoothing") for at in range(n_features)]
-        misfit = total(
-            F.log(variance) + (vector[at] * F.col("_shrink") - gaussian["means"][at]) ** 2 / variance
-            for at, variance in enumerate(variances)
-        )
-        return F.when(gaussian["count"] > 0, F.log(gaussian["count"]) - misfit / 2).otherwise(float("-inf"))
+        fits = data.moments
 
-    length = F.greatest(F.array_max(vector), -F.array_min(vector), F.lit(_LARGEST_MEASUREMENT))
-    # If no feature varies, any positive variance leaves the decision to the priors.
-    smoothing = F.when(largest_variance > 1e-90, VARIANCE_SMOOTHING * largest_variance).otherwise(1.0)
-    prepared = rows.withColumns({"_smoothing": smoothing, "_shrink": _LARGEST_MEASUREMENT / length})
-    scored = with_computed(prepared, _scores=F.when(overall["count"] > 0, F.transform(classes, log_posterior)))
-    probabilities = F.transform(softmax(F.col("_scores")), lambda p: F.when(p < SMALLEST_PROBABILITY, 0.0).otherwise(p))
-    predicted = scored.withColumns({"prediction": likeliest(labels, "_scores"), "probabilities": probabilities})
-    return predicted.drop("_smoothing", "_shrink", "_scores")
+        def predict(fold: int, vectors: np.ndarray) -> np.ndarray:
+            return _posteriors(fits[fold], fits[fold].pooled()[1], vectors).argmax(axis=1, keepdims=True)
 
+        return predict_cases(cases, data.classes, 1, predict)
 
-def _without_row(gaussian: Column) -> Column:
-    """The statistics of a set of rows, less the current row."""
-    count, others = gaussian["count"], F.greatest(gaussian["count"] - 1, F.lit(1.0))
 
-    def offset(at: Column) -> Column:
-        return F.col(VECTOR)[at] - gaussian["means"][at]
+def _posteriors(per_class: Moments, overall_variances: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Class probabilities by row. Each statistic may hold for all rows, or have one value per row."""
+    largest = overall_variances.max(axis=-1, keepdims=True)
+    smoothing = np.where(largest > _SMALLEST_VARIANCE, VARIANCE_SMOOTHING * largest, 1.0)
+    vectors = vectors / np.maximum(np.abs(vectors).max(axis=1, keepdims=True) / _LARGEST_MEASUREMENT, 1)
+    scores = np.empty((len(per_class.counts), len(vectors)))
+    for own, count, means, variances in zip(scores, *per_class):
+        misfit = (np.log(variances + smoothing) + (vectors - means) ** 2 / (variances + smoothing)).sum(axis=1)
+        own[:] = np.log(count) - misfit / 2 if count else -np.inf
+    odds = np.exp(scores - scores.max(axis=0))
+    shares = (odds / odds.sum(axis=0)).T
+    return np.where(shares < SMALLEST_PROBABILITY, 0.0, shares)
 
-    def remainder(variance: Column, at: Column) -> Column:
-        return F.greatest((variance - offset(at) ** 2 / others) * count / others, F.lit(0.0))
 
-    return F.struct(
-        (count - 1).alias("count"),
-        F.transform(gaussian["means"], lambda mean, at: mean - offset(at) / others).alias("means"),
-        F.transform(gaussian["variances"], remainder).alias("variances"),
-    )
+def _left_out_posteriors(per_class: Moments, overall: Moments, class_no: int, members: np.ndarray) -> np.ndarray:
+    statistics = Moments(*map(list, per_class))
+    own = _without(Moments(*(values[[class_no]] for values in per_class)), members)
+    statistics.counts[class_no], statistics.means[class_no], statistics.variances[class_no] = own.counts[0], *own[1:]
+    return _posteriors(statistics, _without(overall, members).variances, members)
 
 
-def _dominates(gaussian: Column) -> Column:
-    remainders = _without_row(gaussian)["variances"]
-    return F.array_max(F.zip_with(remainders, gaussian["variances"], lambda left, whole: left < _SMALLEST_REMAINDER * whole))
+def _without(sets: Moments, vectors: np.ndarray) -> Moments:
+    """For each row, the statistics of its set less that row. There is one set per row, or one for all."""
+    counts, offsets = sets.counts[:, None], vectors - sets.means
+    others = np.maximum(counts - 1, 1)
+    variances = np.maximum(sets.variances - offsets**2 / others, 0) * counts / others
+    return Moments(sets.counts - 1, sets.means - offsets / others, variances)

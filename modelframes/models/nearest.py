@@ -6,16 +6,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelframes.functions.arrays import VECTOR
-from modelframes.functions.columns import nested_literal
-from modelframes.functions.scoring import normalized
+from modelframes.functions.arrays import VECTOR, to_lists
 from modelframes.models.base import Classifier, Family, Params
-from modelframes.models.training_set import ALL_ROWS, TrainingSet, class_labels
+from modelframes.models.training_set import ALL_ROWS, TrainingSet
 from modelframes.operators.neighbors import QUERY, nearest_neighbors
-from modelframes.operators.relational import lookup, with_computed
+from modelframes.operators.relational import lookup
 
 # The power of each named metric; "minkowski" takes it from the parameter p.
 METRIC_POWERS = {"manhattan": 1, "euclidean": 2}
@@ -47,7 +47,17 @@ class NeighborClassifier(Classifier):
         return lookup(rows, nearest_neighbors(queries, points, k, self.reach).select(VECTOR, "neighbors"), VECTOR)
 
     def vote(self, rows: DataFrame) -> DataFrame:
-        return _vote(rows, self.classes, F.lit(self.by_distance), F.lit(self.power))
+        classes, setting = self.classes, NeighborSetting(self.k, self.by_distance, self.power)
+
+        @F.arrow_udf("struct<prediction bigint, probabilities array<double>>")
+        def outcome(distances: pa.Array, labels: pa.Array) -> pa.Array:
+            votes = _votes(distances, labels, classes, setting)
+            cast = votes.sum(axis=1)
+            fields = [np.array(classes)[_winners(votes)], to_lists(votes / np.where(cast > 0, cast, 1)[:, None])]
+            return pa.StructArray.from_arrays(fields, ["prediction", "probabilities"], mask=pa.array(cast == 0))
+
+        voted = rows.withColumn("_outcome", outcome("neighbors.distance", "neighbors.label"))
+        return voted.withColumns({name: F.col("_outcome")[name] for name in ("prediction", "probabilities")}).drop("_outcome")
 
 
 class NeighborFamily(Family[NeighborSetting]):
@@ -72,37 +82,30 @@ class NeighborFamily(Family[NeighborSetting]):
         """One search for the largest k serves all folds and settings."""
         queries = cases.withColumn("power", F.explode(F.lit(sorted({setting.power for setting in settings}))))
         found = lookup(queries, nearest_neighbors(queries, data.rows, max(setting.k for setting in settings)), QUERY)
-        by_power = [
-            [{"setting_no": no, **setting._asdict()} for no, setting in enumerate(settings) if setting.power == power]
-            for power in (1, 2)
-        ]
-        own = nested_literal(by_power, "array<array<struct<setting_no int, k int, by_distance boolean>>>")[F.col("power") - 1]
-        voters = found.select("*", F.inline(own)).withColumn("neighbors", F.slice("neighbors", 1, F.col("k")))
-        return _vote(voters, data.classes, F.col("by_distance"), F.col("power"))
-
-
-def _vote(rows: DataFrame, classes: Sequence[int], by_distance: Column, power: Column) -> DataFrame:
-    """Votes weigh 1, or 1 / distance with exact matches voting alone. Of classes with votes, the lowest wins a tie."""
-
-    def weight(distance: Column) -> Column:
-        return (
-            F.when(~by_distance | (distance == 0), 1.0)
-            .when(F.col("neighbors")[0]["distance"] == 0, 0.0)
-            .otherwise(1 / F.least(F.when(power == 2, F.sqrt(distance)).otherwise(distance), F.lit(1e300)))
-        )
-
-    def votes_for(label: Column) -> Column:
-        return F.aggregate(
-            "neighbors",
-            F.lit(0.0),
-            lambda so_far, voter: F.when(voter["label"] == label, so_far + weight(voter["distance"])).otherwise(so_far),
-        )
-
-    votes, most = F.col("_votes"), F.array_max("_votes")
-    winner = F.array_position(F.transform(votes, lambda own: (own > 0) & (own >= most - VOTE_TOLERANCE)), True).cast("int") - 1
-    return (
-        with_computed(rows, _votes=F.transform(class_labels(classes), votes_for))
-        .withColumn("prediction", F.get(class_labels(classes), winner))
-        .withColumn("probabilities", normalized(votes))
-        .drop("_votes")
-    )
+        classes = data.classes
+
+        @F.arrow_udf("array<bigint>")
+        def predictions(distances: pa.Array, labels: pa.Array) -> pa.Array:
+            winners = [_winners(_votes(distances, labels, classes, setting)) for setting in settings]
+            return to_lists(np.array(classes)[np.column_stack(winners)])
+
+        listed = F.posexplode(predictions("neighbors.distance", "neighbors.label")).alias("setting_no", "prediction")
+        own_power = F.lit([setting.power for setting in settings])[F.col("setting_no")]
+        return found.select("*", listed).where(F.col("power") == own_power)
+
+
+def _votes(distances: pa.ListArray, labels: pa.ListArray, classes: Sequence[int], setting: NeighborSetting) -> np.ndarray:
+    """By row and class, the votes of the first k neighbours: 1 each, or 1 / distance with exact matches voting alone."""
+    lengths = distances.value_lengths().to_numpy()
+    rows, firsts = np.repeat(np.arange(len(lengths)), lengths), np.repeat(lengths.cumsum() - lengths, lengths)
+    weights = (np.arange(len(rows)) - firsts < setting.k).astype(float)
+    if setting.by_distance:
+        apart = distances.flatten().to_numpy() ** (1 / setting.power)
+        weights *= np.where(apart[firsts] == 0, apart == 0, 1 / apart.clip(1e-300, 1e300))
+    cells = rows * len(classes) + np.searchsorted(classes, labels.flatten().to_numpy())
+    return np.bincount(cells, weights, len(lengths) * len(classes)).reshape(-1, len(classes)).astype(float)
+
+
+def _winners(votes: np.ndarray) -> np.ndarray:
+    """Of the classes that got votes, the lowest wins a tie."""
+    return ((votes > 0) & (votes >= votes.max(axis=1, keepdims=True) - VOTE_TOLERANCE)).argmax(axis=1)

@@ -17,11 +17,12 @@ from pyspark.sql.types import BinaryType, IntegralType, StructType
 from modelframes.functions.arrays import VECTOR
 from modelframes.functions.columns import column, measured
 from modelframes.roles import Roles, collect_per_class
+from modelframes.session import materialize
 
 # The number of the fit that holds out nothing. Real folds are numbered from 1.
 ALL_ROWS = 0
 
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 5_000, 2_000_000
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 10_000, 2_000_000
 # The most bytes and the most partial sums that one process adds up.
 _MERGE_BYTES, _MERGE_FAN_IN = 256 << 20, 64
 _PARTIAL_SUM = StructType().add("partial", BinaryType())
@@ -117,11 +118,11 @@ class TrainingSet:
 
     @contextmanager
     def cached(self) -> Iterator[TrainingSet]:
-        """The rows in evenly filled, cached partitions for iterative fits. Lost partitions are recomputed."""
+        """The rows in evenly filled, cached partitions for iterative fits. Lost ones are read from a checkpoint."""
         if self.is_cached:
             yield self
             return
-        rows = self.rows.repartition(self.n_partitions, "id").sortWithinPartitions("id").persist()
+        rows = materialize(self.rows.repartition(self.n_partitions, "id").sortWithinPartitions("id")).persist()
         try:
             yield replace(self, rows=rows, is_cached=True)
         finally:

@@ -39,7 +39,8 @@ def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
 
     After a plain projection, Catalyst would copy their expressions into every filter that mentions them.
     """
-    return df.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+    kept = [column(name) for name in df.columns if name not in columns]
+    return df.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*map(column, columns)))))
 
 
 def top_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, name: str = "place") -> DataFrame:
@@ -61,7 +62,8 @@ def with_running_sums(df: DataFrame, by: Sequence[str], order: Sequence[Column |
 
     A plain window would send each group to one task. Here the table is cut into balanced ranges of the sort order,
     every range is summed alone, and a group that spans ranges is handed what its earlier ranges add up to. At most
-    one group crosses each boundary, so that hand-over is tiny. The ranges are stored because they come from a sample.
+    one group crosses each boundary, so that hand-over has fewer rows than there are ranges and can be broadcast, unless
+    ``within`` multiplies it. The ranges are stored because their boundaries come from a sample.
     """
     weighted = df.withColumns({item.name: F.lit(1) if item.weight is None else item.weight for item in sums})
     ranged = materialize(weighted.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
@@ -79,7 +81,7 @@ def with_running_sums(df: DataFrame, by: Sequence[str], order: Sequence[Column |
             .withColumn("_carried", F.sum("_carried").over(earlier))
             .where(F.col("_carried").isNotNull())
         )
-        result = lookup(result, carried, [*group, "_range"])
+        result = lookup(result, carried if item.within else F.broadcast(carried), [*group, "_range"])
         result = result.withColumn(item.name, F.col(item.name) + F.coalesce("_carried", F.lit(0))).drop("_carried")
     return result.drop("_range")
 

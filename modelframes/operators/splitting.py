@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelframes.functions.columns import column, let, nested_literal
+from modelframes.functions.columns import column, nested_literal, total
 from modelframes.operators.quantiles import RankSearch, keys_at_ranks
 from modelframes.operators.relational import number_rows
 from modelframes.roles import collect_per_class
@@ -124,17 +124,18 @@ def dealt_folds(df: DataFrame, row_id: str, label: str, n_folds: int = 5) -> Dat
 
 def repeated_holdouts(df: DataFrame, row_id: str, n_splits: int = 5, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Draw independent test sets of ``n_test`` rows each; ``held_out`` lists those, from 1, that a row is in."""
-    numbers = F.sequence(F.lit(1), F.lit(n_splits))
-    repeated = df.withColumn("_split_no", F.explode(numbers))
+    repeated = df.withColumn("_split_no", F.explode(F.sequence(F.lit(1), F.lit(n_splits))))
     order = _Strata.measure(repeated, F.col("_split_no"), shuffle_key(row_id, seed, "repeats", F.col("_split_no")))
     n_rows = order.n_rows // n_splits
     n_test = holdout_size(n_rows, test_size)
     cuts = order.cuts({split_no: [n_test, n_rows - n_test] for split_no in order.sizes})
 
-    def is_tested(split_no: Column) -> Column:
-        return replace(order, stratum=split_no, key=shuffle_key(row_id, seed, "repeats", split_no)).block(cuts) == 1
+    def number_if_tested(split_no: Column) -> Column:
+        own_order = replace(order, stratum=split_no, key=shuffle_key(row_id, seed, "repeats", split_no))
+        return F.when(own_order.block(cuts) == 1, split_no).otherwise(0)
 
-    return df.withColumns({"held_out": F.filter(numbers, is_tested), "n_test": _bigint(n_test)})
+    held_out = F.array_remove(F.array(*[number_if_tested(F.lit(no)) for no in range(1, n_splits + 1)]), 0)
+    return df.withColumns({"held_out": held_out, "n_test": _bigint(n_test)})
 
 
 def shuffle_split(df: DataFrame, row_id: str, n_splits: int = 5, test_size: float = 0.2, seed: int = 42) -> DataFrame:
@@ -189,7 +190,8 @@ class _Strata:
 
     def block(self, cuts: Mapping[Any, Sequence[int]]) -> Column:
         own = self.per_stratum(cuts, "array<bigint>")
-        return let(self.key, lambda key: 1 + F.size(F.filter(own, lambda cut: cut <= key)))
+        n_cuts = max(map(len, cuts.values()), default=0)
+        return total([F.lit(1), *[F.when(self.key >= F.get(own, at), 1).otherwise(0) for at in range(n_cuts)]])
 
 
 def _test_or_train(is_test: Column) -> Column:

@@ -15,8 +15,8 @@ from modelframes.functions.text import text_lines, trimmed_fields
 from modelframes.operators.relational import lookup
 from modelframes.session import materialize
 
-# This many consecutive lines of an upload stay together in one output file.
-_LINES_PER_STRETCH = 100_000
+# An output file has up to about this many lines, and stretches of this many lines of an upload stay together in one.
+_LINES_PER_FILE, _LINES_PER_STRETCH = 1_000_000, 50_000
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,7 @@ def write_extended_csv(lines: DataFrame, added: dict[str, Column], path: str) ->
 
     Uploads with the same header share a ``layout=`` folder, so the number of files does not grow with the uploads.
     """
-    n_shards = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = 1 + lines.count() // _LINES_PER_FILE
     records = lines.select(
         "batch_id",
         "row_no",

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from modelframes.session import materialize
 from modelframes.sources.output import Commit, OutputFolder
 
 
@@ -17,16 +16,17 @@ def start_deliveries(
     """Hand every delivery to ``handle``, every ``interval`` or, without one, until what has arrived is done.
 
     The folder belongs to this stream: delivery n is commit n + 1, so one that is replayed after a stop is recognized.
-    ``handle`` gets the delivery as a stored table of the folder's session, because a stateful stream's own session
+    ``handle`` gets the stored ``delivery`` as read by the folder's session, because a stateful stream's own session
     runs without adaptive execution and would not split hot join keys.
     """
 
     def deliver(batch: DataFrame, number: int) -> None:
-        # A replay must be computed as well, or the stream's state would miss it.
-        delivery = materialize(batch, folder.spark)
-        if folder.last_commit() <= number:
-            with folder.commit() as commit:
-                handle(delivery, commit)
+        if folder.last_commit() > number:
+            # A replay must still be computed, or the stream's state would miss it.
+            batch.write.format("noop").mode("append").save()
+            return
+        with folder.commit() as commit:
+            handle(commit.table("delivery", batch), commit)
 
     writer = stream.writeStream.foreachBatch(deliver).option("checkpointLocation", f"{folder.root}/checkpoint")
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
