@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelframes.functions.columns import finite, let
+from modelframes.functions.columns import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -46,26 +46,27 @@ def is_filled_array(value: Column) -> Column:
 
 
 def positional_instance(value: Column) -> Column:
-    """A JSON array as doubles, with null for every element that is not a finite number."""
-    return F.transform(F.from_json(value, "array<string>"), _number)
+    """A JSON array as doubles; null if it holds anything but numbers and nulls."""
+    return F.from_json(value, "array<double>")
 
 
 def named_instance(members: Column, names: Sequence[str]) -> Column:
-    """The members of these names as doubles, with null for every one that is not a finite number."""
-    return F.transform(F.array(*[member(members, name) for name in names]), _number)
+    """The members of these names as doubles, with null for every one that is not a number."""
+    return F.array(*[member(members, name).try_cast("double") for name in names])
 
 
 def instance_list(value: Column, names: Sequence[str]) -> Column:
     """A JSON array of instances, all positional or all named as its first one is; null if the shapes are mixed."""
-    positional = F.transform(F.from_json(value, "array<array<string>>"), lambda item: F.transform(item, _number))
     named = F.transform(F.from_json(value, "array<map<string,string>>"), lambda item: named_instance(item, names))
-    return F.when(value.rlike(r"\A\[\s*\["), positional).otherwise(named)
+    return F.when(value.rlike(r"\A\[\s*\["), F.from_json(value, "array<array<double>>")).otherwise(named)
 
 
-def is_complete(instance: Column, width: int) -> Column:
-    """Whether the instance holds exactly ``width`` numbers."""
-    return instance.isNotNull() & (F.size(instance) == width) & F.forall(instance, lambda value: value.isNotNull())
+def are_complete(instances: Column, width: int) -> Column:
+    """Whether every instance holds exactly ``width`` finite numbers."""
 
+    def all_finite(ascending: Column) -> Column:
+        return (F.get(ascending, 0) > float("-inf")) & (F.try_element_at(ascending, F.lit(-1)) < float("inf"))
 
-def _number(value: Column) -> Column:
-    return finite(value.try_cast("double"))
+    # Nulls sort first, so the two ends of the sorted values speak for all of them.
+    fit = F.forall(instances, lambda instance: F.size(instance) == width)
+    return F.coalesce(fit & let(F.sort_array(F.flatten(instances)), all_finite), F.lit(False))

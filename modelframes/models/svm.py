@@ -24,9 +24,9 @@ from modelframes.models.base import Classifier, Family, Params, likeliest, map_v
 from modelframes.models.training_set import TrainingSet, sum_over_batches
 
 # The kink of the hinge is rounded off over this half-width, which starts at 1 and shrinks with every iteration.
-_FINAL_SMOOTHING, _SMOOTHING_DECAY = 0.05, 0.6
+_FINAL_SMOOTHING, _SMOOTHING_DECAY = 0.1, 0.6
 _MAX_ITERATIONS = 50
-_TOLERANCE = 1e-4
+_TOLERANCE = 1e-3
 _STEP_SIZES = np.array([0, 2, 1, 0.5, *0.25 ** np.arange(1, 10)])
 _MIN_FREQUENCIES, _FREQUENCIES_PER_FEATURE = 48, 4
 # Margins are counted in this many bins between -_MARGIN_RANGE and _MARGIN_RANGE to calibrate probabilities.

@@ -163,9 +163,12 @@ def sum_over_batches(
         return add_up
 
     partials = rows.mapInArrow(adding(lambda batch: np.concatenate(list(statistics(batch)), axis=None)), _PARTIAL_SUM)
-    merge = adding(lambda batch: sum(map(np.frombuffer, batch["partial"].to_pylist())))
     fan_in = min(max(_MERGE_BYTES // (8 * size), 2), _MERGE_FAN_IN)
     while n_partitions > fan_in:
         n_partitions = math.ceil(n_partitions / fan_in)
-        partials = partials.repartition(n_partitions, F.spark_partition_id()).mapInArrow(merge, _PARTIAL_SUM)
-    return np.split(sum(np.frombuffer(row.partial) for row in partials.collect()), np.cumsum(sizes)[:-1])
+        partials = partials.repartition(n_partitions, F.spark_partition_id()).mapInArrow(adding(_merged), _PARTIAL_SUM)
+    return np.split(_merged(partials.toArrow()), np.cumsum(sizes)[:-1])
+
+
+def _merged(partials: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return sum(np.frombuffer(partial.as_buffer()) for partial in partials["partial"])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from modelframes.functions.arrays import VECTOR, grouped_lists, lacks, to_matrix
 from modelframes.operators.relational import cogroup_in_pieces, top_rows
 from modelframes.operators.space_cells import SpaceCells
-from modelframes.session import materialize
+from modelframes.session import concurrently, materialize
 
 QUERY = ("fold", "power", VECTOR)
 DISTANCE_DECIMALS = 9
@@ -48,9 +48,9 @@ def nearest_neighbors(
 
     # Of equal points only the k lowest ids can be neighbours, and equal queries have the same answer.
     points = top_rows(points.select("id", "label", VECTOR, "held_out"), [VECTOR, "held_out"], ["id"], k).drop("place")
-    points = materialize(points.withColumn("cell", locate(VECTOR)))
-    queries = queries.select(*QUERY).distinct()
-    queries = materialize(queries.withColumns({"cell": locate(VECTOR), "query_no": F.monotonically_increasing_id()}))
+    queries = queries.select(*QUERY).distinct().withColumn("query_no", F.monotonically_increasing_id())
+    placings = [partial(materialize, side.withColumn("cell", locate(VECTOR))) for side in (points, queries)]
+    points, queries = concurrently(points.sparkSession, placings)
 
     def search(visits: DataFrame) -> DataFrame:
         limit = {} if cell_points is None else {"piece_rows": 4 * cell_points}

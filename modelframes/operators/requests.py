@@ -62,7 +62,7 @@ def parse_json_requests(requests: DataFrame, headers: Mapping[str, str]) -> Data
         F.when(members.isNull(), "malformed")
         .when(single & (F.size(members) == 0), "no_data")
         .when(~single & ~payloads.is_filled_array(listed), "no_instances")
-        .when(F.forall("instances", lambda instance: payloads.is_complete(instance, len(names))), "ok")
+        .when(payloads.are_complete(F.col("instances"), len(names)), "ok")
         .when(single, "bad_features")
         .otherwise("bad_instance")
     )
