@@ -24,6 +24,21 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(flat) if flat.ndim == 1 else to_lists(flat))
 
 
+def to_byte_matrix(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row of bytes per binary value. The values must be equally long, and there must be at least one."""
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    width = len(values[0].as_py())
+    fixed = values.cast(pa.binary(width))
+    return np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * width, fixed.offset * width).reshape(-1, width)
+
+
+def to_binary(matrix: np.ndarray) -> pa.BinaryArray:
+    """One binary value per row of a matrix of bytes."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())])
+
+
 def grouped_lists(owners: np.ndarray, n_owners: int, values: pa.Array) -> pa.ListArray:
     """One list for each owner from 0 to ``n_owners - 1``, given the owner of every value in ascending order."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_owners + 1)).astype(np.int32), values)

@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The top-level column of exactly this name, even if it holds dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def measured(name: str) -> Column:
     """The column as a double, with NaN as null. Spark would let NaN spread through aggregates."""
-    return F.nanvl(column(name).cast("double"), F.lit(None).cast("double"))
+    return F.expr(f"nanvl(double({quoted(name)}), null)")
 
 
 def finite(value: Column) -> Column:
@@ -31,7 +35,7 @@ def finite(value: Column) -> Column:
 
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the columns is null or NaN."""
-    return reduce(operator.and_, (measured(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND NOT isnan(double({name}))" for name in map(quoted, names)))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -63,6 +67,11 @@ def lowest_first(integer: Column) -> Column:
     return F.bitwise_not(integer)
 
 
+def within_share(hashed: Column, share: float) -> Column:
+    """True for about this share of all hash values; a sample that does not depend on the partitioning."""
+    return F.pmod(hashed, F.lit(2**40)) < share * 2**40
+
+
 def nested_literal(value: Any, data_type: str) -> Column:
     """Nested lists and dicts as one constant of the given type."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

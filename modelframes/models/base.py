@@ -64,10 +64,9 @@ class Family(ABC, Generic[Setting]):
         numbers: dict[Setting, list[int]] = {}
         for number, params in enumerate(candidates, 1):
             numbers.setdefault(self._checked_setting(params, data), []).append(number)
-        predictions = self._predict_folds(data, list(numbers), data.cases(with_train))
+        cells = self._cross_validate(data, list(numbers), with_train)
         aliases = nested_literal(list(numbers.values()), "array<array<int>>")
-        cells = confusion_cells(predictions, ["setting_no", "fold", "split"])
-        return cells.withColumn("candidate_no", F.explode(F.get(aliases, "setting_no"))).drop("setting_no")
+        return cells.withColumn("candidate_no", F.explode(aliases[F.col("setting_no")])).drop("setting_no")
 
     def leave_one_out(self, data: TrainingSet, params: Params | None = None) -> DataFrame:
         """Predict every row from all the others without refitting, as ``id``, ``actual`` and ``prediction``."""
@@ -88,8 +87,8 @@ class Family(ABC, Generic[Setting]):
         """Fit one model."""
 
     @abstractmethod
-    def _predict_folds(self, data: TrainingSet, settings: Sequence[Setting], cases: DataFrame) -> DataFrame:
-        """Each case once per ``setting_no`` (from 0), with the ``prediction`` of the model fitted for its fold."""
+    def _cross_validate(self, data: TrainingSet, settings: Sequence[Setting], with_train: bool) -> DataFrame:
+        """Confusion cells by ``setting_no`` (from 0), ``fold`` and ``split``."""
 
 
 def likeliest(classes: Sequence[int], scores: Column | str) -> Column:
@@ -108,10 +107,14 @@ def map_vectors(function: Callable[[np.ndarray], np.ndarray], result_type: str =
     return apply.asNondeterministic()(VECTOR)
 
 
-def predict_cases(
+def fold_confusion(predicted_cases: DataFrame) -> DataFrame:
+    return confusion_cells(predicted_cases, ["setting_no", "fold", "split"])
+
+
+def judge_cases(
     cases: DataFrame, classes: Sequence[int], n_settings: int, predict: Callable[[int, np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """``Family._predict_folds`` for models held as arrays: ``predict(fold, vectors)`` gives a class position per setting."""
+    """The confusion cells of models held as arrays: ``predict(fold, vectors)`` gives a class position per setting."""
 
     @F.arrow_udf("array<int>")
     def positions(folds: pa.Array, vectors: pa.Array) -> pa.Array:
@@ -122,4 +125,4 @@ def predict_cases(
         return to_lists(result)
 
     predicted = cases.select("*", F.posexplode(positions("fold", VECTOR)).alias("setting_no", "class_no"))
-    return predicted.withColumn("prediction", F.get(class_labels(classes), "class_no"))
+    return fold_confusion(predicted.withColumn("prediction", F.get(class_labels(classes), "class_no")))

@@ -1,243 +1,233 @@
 """Multiclass gradient boosting with logistic loss. Each stage is one tree whose leaves hold a value per class.
 
-MLlib boosts two classes only, with one scan per tree level. Here the stages overlap instead: a scan fixes the leaf values
-of one tree and adds a level to each of the next trees. Upper splits thus see residuals that are a few stages old, while
-leaf values always see the current ones, and all folds and candidates together need about one scan per stage.
+MLlib boosts two classes only, with one scan per tree level. Here all classes, folds and candidates together need about
+one scan of the cell counts per stage.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from modelframes.functions.arrays import VECTOR, lacks, to_lists, to_matrix
+from modelframes.functions.arrays import to_lists, to_matrix
 from modelframes.functions.columns import nested_literal
-from modelframes.models.base import Classifier, Family, Params, likeliest, map_vectors, predict_cases
-from modelframes.models.splits import N_BINS, NO_CUT, best_splits, bin_edges, binned
+from modelframes.models.base import Classifier, Family, Params, likeliest, map_vectors
 from modelframes.models.training_set import TrainingSet, sum_over_batches
-from modelframes.session import materialize
+from modelframes.models.trees.bins import CellCounts, Cells, binned
+from modelframes.models.trees.splits import Histogram
+from modelframes.models.trees.stages import Booster, BoostingSetting, Progress, Stage, softmax
+from modelframes.session import materialize, persisted, union_all
 
 MAX_DEPTH = 12
-# The L2 penalty on leaf values. It keeps a leaf from overshooting for a class that it hardly holds.
-_LEAF_PENALTY = 1.0
-# The rows' margins are stored after this many stages, so that no scan walks more finished trees than that.
-_STAGES_PER_SNAPSHOT = 25
-# The most statistics that one scan adds up. Boosters beyond it wait for a later wave.
-_STATISTICS_PER_SCAN = 8_000_000
-
-
-class BoostingSetting(NamedTuple):
-    n_stages: int
-    learning_rate: float
-    max_depth: int
-    min_samples_split: int
-    min_samples_leaf: int
+# The cells' margins are stored after this many scans, so that no scan walks more finished trees than that.
+_SCANS_PER_SNAPSHOT = 26
+# The most histogram values that one scan adds up. Candidates beyond it wait for a later wave.
+_VALUES_PER_SCAN = 8_000_000
+_JUDGED = "setting_no bigint, fold int, class_no int, prediction bigint, n_train bigint, n_test bigint"
 
 
 @dataclass(frozen=True)
-class _Stages:
-    """Complete binary trees in heap order, one per row of each array; the children of node i are 2i + 1 and 2i + 2."""
+class BoostedTrees(Classifier):
+    """The last three arrays hold the fields of one ``Stage`` per row."""
 
+    edges: np.ndarray
+    log_priors: np.ndarray
     split_features: np.ndarray
     cuts: np.ndarray
     leaf_values: np.ndarray
 
-    def between(self, start: int, stop: int) -> _Stages:
-        return _Stages(self.split_features[start:stop], self.cuts[start:stop], self.leaf_values[start:stop])
-
-    def positions(self, stage: int, bins: np.ndarray, level: int) -> np.ndarray:
-        """Which node of the level, from the left, each row reaches."""
-        nodes, row_starts = np.zeros(len(bins), np.intp), np.arange(len(bins)) * bins.shape[1]
-        for _ in range(level):
-            nodes = 2 * nodes + 1 + (bins.ravel()[row_starts + self.split_features[stage][nodes]] > self.cuts[stage][nodes])
-        return nodes - (2**level - 1)
-
-    def added_to(self, margins: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        depth = self.cuts.shape[1].bit_length()
-        for stage, values in enumerate(self.leaf_values):
-            margins = margins + values.take(self.positions(stage, bins, depth), axis=0)
-        return margins
-
-
-@dataclass(frozen=True)
-class _Booster:
-    fold: int
-    setting: BoostingSetting
-    log_priors: np.ndarray
-    stages: _Stages
-
-    def work(self, scan: int) -> list[tuple[int, int]]:
-        """The stages that a scan advances, each with its level. The level below the last split holds the leaves."""
-        levels = range(self.setting.max_depth + 1)
-        return [(scan - level, level) for level in levels if 0 <= scan - level < self.setting.n_stages]
+    def score_vectors(self, rows: DataFrame) -> DataFrame:
+        edges, log_priors = self.edges, self.log_priors
+        stages = list(map(Stage, self.split_features, self.cuts, self.leaf_values))
 
-    def finished(self, scan: int) -> int:
-        """How many stages are complete before a scan."""
-        return min(max(scan - self.setting.max_depth, 0), self.setting.n_stages)
+        def probabilities(vectors: np.ndarray) -> np.ndarray:
+            bins = binned(vectors, edges)
+            return softmax(sum((stage.values(bins) for stage in stages), log_priors[:, None])).T
 
-    def statistics_shape(self, level: int, n_features: int) -> tuple[int, ...]:
-        """Residuals and curvatures per leaf; above the leaves, residuals and sizes per node, feature and bin."""
-        if level == self.setting.max_depth:
-            return 2 * len(self.log_priors), 2**level
-        return len(self.log_priors) + 1, 2**level, n_features, N_BINS
+        scored = rows.withColumn("probabilities", map_vectors(probabilities))
+        return scored.withColumn("prediction", likeliest(self.classes, "probabilities"))
 
 
 @dataclass(frozen=True)
-class BoostedTrees(Classifier):
-    edges: np.ndarray
-    log_priors: np.ndarray
-    split_features: np.ndarray
-    cuts: np.ndarray
-    leaf_values: np.ndarray
+class BoostingFamily(Family[BoostingSetting]):
+    """Spark spreads the cells over the tasks, which exchange histograms at every stage.
 
-    def score_vectors(self, rows: DataFrame) -> DataFrame:
-        edges, log_priors, stages = self.edges, self.log_priors, _Stages(self.split_features, self.cuts, self.leaf_values)
-        probabilities = map_vectors(lambda vectors: _softmax(stages.added_to(log_priors, binned(vectors, edges)).T).T)
-        scored = rows.withColumn("probabilities", probabilities)
-        return scored.withColumn("prediction", likeliest(self.classes, "probabilities"))
+    A search has hundreds of models, and on a small table their histograms outweigh the cells. If no fold has more than
+    ``small_fold_values`` values, cells times features times classes, Spark spreads the candidates instead. That changes
+    how the models are computed, not the models.
+    """
 
+    small_fold_values: int = 8_000_000
 
-class BoostingFamily(Family[BoostingSetting]):
     def _setting(self, params: Params, n_features: int) -> BoostingSetting:
-        min_leaf = params["min_samples_leaf"]
-        if not 1 <= params["max_depth"] <= MAX_DEPTH or min(params["n_estimators"], params["learning_rate"], min_leaf) <= 0:
+        n_stages, rate, min_leaf = params["n_estimators"], params["learning_rate"], params["min_samples_leaf"]
+        if not 1 <= params["max_depth"] <= MAX_DEPTH or min(n_stages, rate, min_leaf) <= 0:
             raise ValueError(f"max_depth must be 1 to {MAX_DEPTH}, and the other parameters positive: {params}")
         min_split = max(params["min_samples_split"], 2 * min_leaf)
-        return BoostingSetting(params["n_estimators"], params["learning_rate"], params["max_depth"], min_split, min_leaf)
+        return BoostingSetting(n_stages, rate, params["max_depth"], min_split, min_leaf)
 
     def _fit(self, data: TrainingSet, setting: BoostingSetting, fold: int) -> BoostedTrees:
-        edges, (booster,) = _train(data, [setting], [fold])
-        return BoostedTrees(data.features, data.classes, edges[fold], booster.log_priors, **vars(booster.stages))
+        counts, booster = CellCounts.of(data, [fold]), _new_booster(data, setting, fold)
+        _boost_by_scans(counts, {fold: [booster]})
+        arrays = map(np.array, zip(*booster.stages.values()))
+        return BoostedTrees(data.features, data.classes, counts.edges[fold], booster.log_priors, *arrays)
 
-    def _predict_folds(self, data: TrainingSet, settings: Sequence[BoostingSetting], cases: DataFrame) -> DataFrame:
+    def _cross_validate(self, data: TrainingSet, settings: Sequence[BoostingSetting], with_train: bool) -> DataFrame:
         # A model with fewer stages is the start of one with more, so only the longest of each kind is trained.
-        lengths: dict[BoostingSetting, list[int]] = {}
-        for setting in sorted(settings):
-            lengths.setdefault(setting._replace(n_stages=0), []).append(setting.n_stages)
-        edges, boosters = _train(data, [kind._replace(n_stages=own[-1]) for kind, own in lengths.items()], data.folds)
-
-        def predict(fold: int, vectors: np.ndarray) -> np.ndarray:
-            bins, winners = binned(vectors, edges[fold]), {}
-            for booster in (booster for booster in boosters if booster.fold == fold):
-                margins, done = booster.log_priors, 0
-                for length in lengths[booster.setting._replace(n_stages=0)]:
-                    margins, done = booster.stages.between(done, length).added_to(margins, bins), length
-                    winners[booster.setting._replace(n_stages=length)] = margins.argmax(axis=1)
-            return np.column_stack([winners[setting] for setting in settings])
-
-        return predict_cases(cases, data.classes, len(settings), predict)
-
-
-def _train(
-    data: TrainingSet, settings: Sequence[BoostingSetting], folds: Sequence[int]
-) -> tuple[dict[int, np.ndarray], list[_Booster]]:
-    boosters = [_new_booster(data, setting, fold) for setting in settings for fold in folds]
-    waves, load = [], math.inf
-    for booster in boosters:
-        size = 2 * math.prod(booster.statistics_shape(booster.setting.max_depth - 1, len(data.features)))
-        if load + size > _STATISTICS_PER_SCAN:
-            waves.append([])
-            load = 0
-        waves[-1].append(booster)
-        load += size
-    with data.cached() as cached:
-        edges = bin_edges(cached, folds)
-        for wave in waves:
-            _boost(cached, wave, edges)
-    return edges, boosters
-
-
-def _new_booster(data: TrainingSet, setting: BoostingSetting, fold: int) -> _Booster:
-    counts, n_leaves = data.moments[fold].counts, 2**setting.max_depth
-    stages = _Stages(
-        np.zeros((setting.n_stages, n_leaves - 1), np.int32),
-        np.full((setting.n_stages, n_leaves - 1), NO_CUT, np.uint8),
-        np.zeros((setting.n_stages, n_leaves, len(counts))),
-    )
-    return _Booster(fold, setting, np.log(np.maximum(counts / counts.sum(), 1e-30)), stages)
-
-
-def _boost(data: TrainingSet, boosters: Sequence[_Booster], edges: dict[int, np.ndarray]) -> None:
-    """Fill in the stages of the boosters. ``rows`` carries every booster's margins as of the last snapshot."""
-    priors = nested_literal(np.concatenate([booster.log_priors for booster in boosters]).tolist(), "array<double>")
-    rows, snapshot = data.rows.select(VECTOR, "class_no", "held_out", priors.alias("margins")), 0
-    n_features, n_partitions = len(data.features), data.n_partitions
-    for scan in range(max(booster.setting.n_stages + booster.setting.max_depth for booster in boosters)):
-        if scan - snapshot > _STAGES_PER_SNAPSHOT:
-            rows, snapshot = materialize(rows.mapInArrow(_Scan.of(boosters, edges, snapshot, scan).advance, rows.schema)), scan
-        work = [(booster, stage, level) for booster in boosters for stage, level in booster.work(scan)]
-        shapes = [booster.statistics_shape(level, n_features) for booster, _, level in work]
-        statistics = _Scan.of(boosters, edges, snapshot, scan).statistics
-        sums = sum_over_batches(rows, n_partitions, list(map(math.prod, shapes)), statistics)
-        for (booster, stage, level), shape, part in zip(work, shapes, sums):
-            _extend(booster, stage, level, part.reshape(shape))
-
-
-def _extend(booster: _Booster, stage: int, level: int, sums: np.ndarray) -> None:
-    """Split one level of a stage, or give its leaves a Newton step."""
-    setting, stages = booster.setting, booster.stages
-    if level == setting.max_depth:
-        residuals, curvatures = np.split(sums, 2)
-        stages.leaf_values[stage] = setting.learning_rate * (1 - 1 / len(residuals)) * (residuals / (curvatures + _LEAF_PENALTY)).T
-    else:
-        features, cuts = best_splits(sums[:-1], sums[-1], setting.min_samples_leaf)
-        nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
-        stages.split_features[stage, nodes] = features
-        stages.cuts[stage, nodes] = np.where(sums[-1, :, 0].sum(axis=-1) >= setting.min_samples_split, cuts, NO_CUT)
+        longest = {setting._replace(n_stages=0): setting for setting in sorted(settings)}.values()
+        trained = sorted(longest, key=lambda setting: setting.max_depth)
+        boosters = {fold: [_new_booster(data, setting, fold) for setting in trained] for fold in data.folds}
+        counts, jury = CellCounts.of(data, data.folds), _Jury(settings, data.classes)
+        fold_values = max(counts.cells_per_fold.values()) * len(data.features) * len(data.classes)
+        if len(trained) > 1 and fold_values <= self.small_fold_values:
+            return counts.confusion(_spread_candidates(counts, boosters, jury, with_train), with_train)
+
+        judged = []
+        for wave in _waves(boosters):
+            _boost_by_scans(counts, wave)
+            judged.append(materialize(counts.cases(with_train).mapInArrow(partial(jury.judge_all, wave), _JUDGED)))
+        return counts.confusion(union_all(judged), with_train)
 
 
 @dataclass(frozen=True)
+class _Jury:
+    """Counts the predictions of all settings that are the start of a trained booster."""
+
+    settings: Sequence[BoostingSetting]
+    classes: tuple[int, ...]
+
+    def judge(self, booster: Booster, cases: Cells) -> Iterator[pa.RecordBatch]:
+        margins, n_classes = booster.log_priors[:, None], len(self.classes)
+        numbers = {setting: number for number, setting in enumerate(self.settings)}
+        for n_stages, stage in enumerate(booster.stages.values(), 1):
+            margins = margins + stage.values(cases.bins)
+            if (number := numbers.get(booster.setting._replace(n_stages=n_stages))) is not None:
+                outcomes, places = np.unique(cases.class_nos * n_classes + margins.argmax(axis=0), return_inverse=True)
+                yield pa.record_batch(
+                    {
+                        "setting_no": np.full(len(outcomes), number),
+                        "fold": np.full(len(outcomes), booster.fold, np.int32),
+                        "class_no": (outcomes // n_classes).astype(np.int32),
+                        "prediction": np.array(self.classes)[outcomes % n_classes],
+                        "n_train": np.bincount(places, cases.n_train).astype(np.int64),
+                        "n_test": np.bincount(places, cases.n_test).astype(np.int64),
+                    }
+                )
+
+    def judge_all(
+        self, boosters: Mapping[int, Sequence[Booster]], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            for fold, cases in Cells.by_fold(batch).items():
+                for booster in boosters[fold]:
+                    yield from self.judge(booster, cases)
+
+
+def _new_booster(data: TrainingSet, setting: BoostingSetting, fold: int) -> Booster:
+    counts = data.moments[fold].counts
+    return Booster(fold, setting, len(data.features), np.log(np.maximum(counts / counts.sum(), 1e-30)))
+
+
+def _waves(boosters: Mapping[int, Sequence[Booster]]) -> Iterator[dict[int, list[Booster]]]:
+    """Fresh copies of as many candidates at a time, each in all its folds, as have room in a scan's histograms."""
+    wave, load = {fold: [] for fold in boosters}, 0
+    for in_all_folds in zip(*boosters.values()):
+        size = sum(2 * math.prod(own.histogram_shape(own.setting.max_depth - 1)) for own in in_all_folds)
+        if load and load + size > _VALUES_PER_SCAN:
+            yield wave
+            wave, load = {fold: [] for fold in boosters}, 0
+        for booster in in_all_folds:
+            wave[booster.fold].append(booster.since(0))
+        load += size
+    yield wave
+
+
+def _boost_by_scans(counts: CellCounts, boosters: Mapping[int, Sequence[Booster]]) -> None:
+    """Fill in the stages of each fold's boosters. A cell carries their margins as of the last snapshot."""
+    priors = {fold: np.concatenate([own.log_priors for own in listed]).tolist() for fold, listed in boosters.items()}
+    margins = nested_literal(priors, "map<string, array<double>>")[F.col("fold").cast("string")]
+    cells = counts.training_cells().withColumn("margins", margins)
+    every_booster = list(itertools.chain.from_iterable(boosters.values()))
+    n_scans = max(booster.n_scans for booster in every_booster)
+
+    for snapshot in range(0, n_scans, _SCANS_PER_SNAPSHOT):
+        following = snapshot + _SCANS_PER_SNAPSHOT
+        with persisted(cells):
+            for scan in range(snapshot, min(following, n_scans)):
+                shapes = [own.histogram_shape(level) for own in every_booster for _, level in own.work(scan)]
+                histograms = _Scan(boosters, snapshot, scan).histograms
+                sums = iter(sum_over_batches(cells, counts.n_partitions, shapes, histograms))
+                for booster in every_booster:
+                    booster.extend(scan, [Histogram.from_dense(next(sums)) for _ in booster.work(scan)])
+            if following < n_scans:
+                cells = materialize(cells.mapInArrow(_Scan(boosters, snapshot, following).new_margins, cells.schema))
+
+
 class _Scan:
     """What the tasks of one scan need. Its boosters hold only the stages that the last snapshot does not cover."""
 
-    boosters: Sequence[_Booster]
-    edges: dict[int, np.ndarray]
-    snapshot: int
-    number: int
-
-    @classmethod
-    def of(cls, boosters: Sequence[_Booster], edges: dict[int, np.ndarray], snapshot: int, number: int) -> _Scan:
-        recent = [replace(own, stages=own.stages.between(own.finished(snapshot), number + 1)) for own in boosters]
-        return cls(recent, edges, snapshot, number)
-
-    def statistics(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        class_nos = batch["class_no"].to_numpy()
-        for booster, bins, margins in self._current_margins(batch):
-            chances, trains = _softmax(margins.T), lacks(batch["held_out"], booster.fold)
-            residuals = ((class_nos == np.arange(len(chances))[:, None]) - chances) * trains
-            for stage, level in booster.work(self.number):
-                nodes = booster.stages.positions(stage - booster.finished(self.snapshot), bins, level)
-                sums = np.empty(booster.statistics_shape(level, bins.shape[1]))
-                if level == booster.setting.max_depth:
-                    sums[:] = [np.bincount(nodes, values, 2**level) for values in (*residuals, *(chances * (1 - chances) * trains))]
+    def __init__(self, boosters: Mapping[int, Sequence[Booster]], snapshot: int, number: int) -> None:
+        self.boosters = {fold: [own.since(snapshot) for own in listed] for fold, listed in boosters.items()}
+        self.snapshot, self.number = snapshot, number
+
+    def histograms(self, batch: pa.RecordBatch) -> Iterator[np.ndarray | float]:
+        resumed = self._resume(batch)
+        for fold, boosters in self.boosters.items():
+            for position, booster in enumerate(boosters):
+                sizes = [booster.histogram_shape(level)[1] for _, level in booster.work(self.number)]
+                if fold in resumed:
+                    yield from map(Histogram.dense, resumed[fold][position].histograms(self.number), sizes)
                 else:
-                    for feature, own in enumerate(bins.T):
-                        cells = nodes * N_BINS + own
-                        for target, values in enumerate((*residuals, trains)):
-                            sums[target, :, feature] = np.bincount(cells, values, 2**level * N_BINS).reshape(-1, N_BINS)
-                yield sums
+                    yield from [0.0] * len(sizes)
 
-    def advance(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def new_margins(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            margins = np.hstack([margins for _, _, margins in self._current_margins(batch)])
+            margins = to_matrix(batch["margins"]).copy()
+            for fold, resumed in self._resume(batch).items():
+                for progress in resumed:
+                    progress.catch_up(self.number)
+                margins[batch["fold"].to_numpy() == fold] = np.vstack([progress.margins for progress in resumed]).T
             yield batch.drop_columns(["margins"]).append_column("margins", to_lists(margins))
 
-    def _current_margins(self, batch: pa.RecordBatch) -> Iterator[tuple[_Booster, np.ndarray, np.ndarray]]:
-        vectors = to_matrix(batch[VECTOR])
-        bins = {fold: binned(vectors, self.edges[fold]) for fold in {booster.fold for booster in self.boosters}}
-        for booster, stored in zip(self.boosters, np.hsplit(to_matrix(batch["margins"]), len(self.boosters))):
-            newer = booster.stages.between(0, booster.finished(self.number) - booster.finished(self.snapshot))
-            yield booster, bins[booster.fold], newer.added_to(stored, bins[booster.fold])
-
-
-def _softmax(margins: np.ndarray) -> np.ndarray:
-    """Probabilities from margins, both with one row per class."""
-    odds = np.ascontiguousarray(margins)
-    odds = np.exp(odds - odds.max(axis=0))
-    return odds / odds.sum(axis=0)
+    def _resume(self, batch: pa.RecordBatch) -> dict[int, list[Progress]]:
+        stored, resumed = to_matrix(batch["margins"]), {}
+        for fold, cells in Cells.by_fold(batch).items():
+            margins = np.vsplit(stored[batch["fold"].to_numpy() == fold].T, len(self.boosters[fold]))
+            resumed[fold] = [Progress(own, cells, part, self.snapshot) for own, part in zip(self.boosters[fold], margins)]
+        return resumed
+
+
+def _spread_candidates(
+    counts: CellCounts, boosters: Mapping[int, Sequence[Booster]], jury: _Jury, with_train: bool
+) -> DataFrame:
+    """Give every task the cells of one fold, which are known to be few, and a share of its boosters to train."""
+    cores = counts.cells.sparkSession.sparkContext.defaultParallelism
+    n_shares = min(cores, max(map(len, boosters.values())))
+
+    def train_and_judge(table: pa.Table) -> pa.Table:
+        ((fold, cells),) = Cells.by_fold(table).items()
+        training, cases = cells.where(cells.n_train > 0), cells if with_train else cells.where(cells.n_test > 0)
+        judged = []
+        for untrained in boosters[fold][table["task"][0].as_py() % n_shares :: n_shares]:
+            booster = untrained.since(0)
+            progress = Progress(booster, training, booster.log_priors[:, None].repeat(len(training.keys), axis=1))
+            for scan in range(booster.n_scans):
+                booster.extend(scan, list(progress.histograms(scan)))
+            judged.extend(jury.judge(booster, cases))
+        return pa.Table.from_batches(judged)
+
+    first_task = F.col("fold") * n_shares
+    return (
+        counts.cells.withColumn("task", F.explode(F.sequence(first_task, first_task + n_shares - 1)))
+        .repartitionById(n_shares * len(boosters), "task")
+        .groupBy("task")
+        .applyInArrow(train_and_judge, _JUDGED)
+    )

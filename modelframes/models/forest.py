@@ -7,39 +7,29 @@ largest forest once and reads all such candidates off it.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
-from typing import NamedTuple
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelframes.functions.arrays import VECTOR, to_lists, to_matrix
-from modelframes.models.base import Classifier, Family, Params, likeliest, map_vectors
-from modelframes.models.splits import CRITERIA, NO_CUT, binned
+from modelframes.functions.arrays import to_byte_matrix, to_lists
+from modelframes.models.base import Classifier, Family, Params, likeliest
 from modelframes.models.training_set import TrainingSet
-from modelframes.models.tree_growth import Grove, grow_groves
-from modelframes.models.tree_nodes import LEAF, descend, grafted
+from modelframes.models.trees.bins import CellCounts, bins_of_vector
+from modelframes.models.trees.groves import grow_groves
+from modelframes.models.trees.nodes import Grove, Walker, grafted
+from modelframes.models.trees.splits import CRITERIA
+from modelframes.models.trees.votes import DEEPEST, Ballot, Selection
 from modelframes.operators.relational import cogroup_in_pieces, lookup
 from modelframes.session import concurrently, materialize, union_all
 
-# What "no depth limit" means.
-DEEPEST = 30
 # A forest up to this size is sent to every task; with a larger one, the rows go to the branches instead.
 BROADCAST_BYTES = 128 << 20
-_TREES_PER_WALK = 25
-
-
-class Selection(NamedTuple):
-    """The trees of a forest that vote, and where they are cut back."""
-
-    trees: range
-    max_depth: int = DEEPEST
-    min_samples_split: int = 2
 
 
 @dataclass(frozen=True)
@@ -49,7 +39,9 @@ class Forest(Classifier):
     edges: np.ndarray
     crown: np.ndarray
     roots: np.ndarray
+    bundles: np.ndarray
     branches: DataFrame
+    branch_bytes: int
     broadcast_bytes: int = BROADCAST_BYTES
 
     def score_vectors(self, rows: DataFrame) -> DataFrame:
@@ -57,79 +49,79 @@ class Forest(Classifier):
 
     def score_selections(self, rows: DataFrame, selections: Sequence[Selection]) -> DataFrame:
         """Every row once per selection (``setting_no``), with the mean class shares of the leaves that it reaches."""
-        size = self.branches.agg(F.sum("size")).first()[0] or 0
-        vote = self._vote_by_broadcast if size <= self.broadcast_bytes else self._vote_by_shuffle
-        return vote(rows, selections).withColumn("prediction", likeliest(self.classes, "probabilities"))
-
-    def _vote_by_broadcast(self, rows: DataFrame, selections: Sequence[Selection]) -> DataFrame:
-        edges, roots = self.edges, self.roots
-        nodes = rows.sparkSession.sparkContext.broadcast(grafted(self.crown, self.branches.select("leaf", "nodes").collect()))
-        n_trees = np.array([len(selection.trees) for selection in selections])
-        votes = map_vectors(
-            lambda vectors: _summed_shares(nodes.value, roots, binned(vectors, edges), selections) / n_trees[:, None],
-            "array<array<double>>",
-        )
-        return rows.select("*", F.posexplode(votes).alias("setting_no", "probabilities"))
-
-    def _vote_by_shuffle(self, rows: DataFrame, selections: Sequence[Selection]) -> DataFrame:
-        edges, crown, roots = self.edges, self.crown, self.roots
-        parents = np.full(len(crown), LEAF)
-        inner = np.flatnonzero(crown["left"] != LEAF)
-        parents[crown["left"][inner]] = parents[crown["left"][inner] + 1] = inner
-
-        def crown_leaves(vectors: np.ndarray) -> np.ndarray:
-            row_nos = np.repeat(np.arange(len(vectors)), len(roots))
-            return descend(crown, binned(vectors, edges), row_nos, np.tile(roots, len(vectors))).reshape(len(vectors), -1)
-
-        def vote(visitors: pa.Table, branch: pa.Table) -> pa.Table:
-            path = [visitors["leaf"][0].as_py()]
-            while parents[path[0]] != LEAF:
-                path.insert(0, parents[path[0]])
-            # All visitors came the same way, so the crown shrinks to a chain on which selections can still stop.
-            chain = crown[path]
-            chain["left"][:-1], chain["cut"][:-1] = np.arange(1, len(path)), NO_CUT
-            nodes = grafted(chain, [(len(path) - 1, content) for content in branch["nodes"].to_pylist()])
-            tree = int(np.searchsorted(roots, path[0]))
-            voting = [no for no, selection in enumerate(selections) if tree in selection.trees]
-            alone = [selections[no]._replace(trees=range(1)) for no in voting]
-            shares = _summed_shares(nodes, np.array([0]), binned(to_matrix(visitors[VECTOR]), edges), alone)
-            return pa.table(
-                {
-                    "_vector_no": np.repeat(visitors["_vector_no"].to_numpy(), len(voting)),
-                    "setting_no": np.tile(np.array(voting, np.int32), len(visitors)),
-                    "shares": to_lists(shares.reshape(-1, shares.shape[-1])),
-                }
-            )
-
-        vectors = materialize(rows.select(VECTOR).distinct().withColumn("_vector_no", F.monotonically_increasing_id()))
-        visits = vectors.withColumn("leaf", F.explode(map_vectors(crown_leaves, "array<bigint>")))
+        return self.score_bins(rows.withColumn("_bins", bins_of_vector(self.edges)), "_bins", selections).drop("_bins")
+
+    def score_bins(self, rows: DataFrame, bins: str, selections: Sequence[Selection]) -> DataFrame:
+        """The same for rows whose features are binned already."""
+        vote = self._vote_by_broadcast if self.branch_bytes <= self.broadcast_bytes else self._vote_by_shuffle
+        return vote(rows, bins, selections).withColumn("prediction", likeliest(self.classes, "probabilities"))
+
+    def _vote_by_broadcast(self, rows: DataFrame, bins: str, selections: Sequence[Selection]) -> DataFrame:
+        roots, branches = self.roots, self.branches.select("bundle", "nodes").collect()
+        nodes = rows.sparkSession.sparkContext.broadcast(grafted(self.crown, self.bundles, branches))
+
+        @F.arrow_udf("array<array<double>>")
+        def mean_votes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            ballot = Ballot(nodes.value, roots, selections)
+            return (to_lists(ballot.mean_votes(to_byte_matrix(batch))) for batch in batches)
+
+        return rows.select("*", F.posexplode(mean_votes.asNondeterministic()(bins)).alias("setting_no", "probabilities"))
+
+    def _vote_by_shuffle(self, rows: DataFrame, bins: str, selections: Sequence[Selection]) -> DataFrame:
+        """Send each distinct combination of bins, once per tree, to the bundle that holds its branch."""
+        crown, roots, bundles = self.crown, self.roots, self.bundles
+
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            walker = Walker(crown)
+            for batch in filter(len, batches):
+                matrix, row_nos = to_byte_matrix(batch[bins]), np.arange(len(batch))
+                for tree, root in enumerate(roots):
+                    leaves = walker.descend(matrix, row_nos, np.full(len(batch), root))
+                    own = {"tree": np.full(len(batch), tree), "bundle": bundles[leaves].astype(np.int64)}
+                    yield pa.record_batch({bins: batch[bins], **own})
+
+        def vote(visits: pa.Table, branches: pa.Table) -> pa.Table:
+            nodes = grafted(crown, bundles, zip(branches["bundle"].to_pylist(), branches["nodes"].to_pylist()))
+            matrix, trees, cast = to_byte_matrix(visits[bins]), visits["tree"].to_numpy(), []
+            for numbers, votes in Ballot(nodes, roots, selections).votes(matrix, np.arange(len(visits)), trees):
+                for number in numbers:
+                    own = np.flatnonzero(np.isin(trees, selections[number].trees))
+                    columns = {"setting_no": np.full(len(own), number, np.int32), "vote": to_lists(votes[own])}
+                    cast.append(pa.table({bins: visits[bins].take(own), **columns}))
+            return pa.concat_tables(cast)
+
+        visits = materialize(rows.select(bins).distinct()).mapInArrow(visit, f"{bins} binary, tree bigint, bundle bigint")
         votes = cogroup_in_pieces(
-            visits, self.branches, "leaf", vote, "_vector_no bigint, setting_no int, shares array<double>", len(crown)
+            visits,
+            self.branches,
+            "bundle",
+            vote,
+            f"{bins} binary, setting_no int, vote array<double>",
+            n_keys=len(np.unique(bundles)),
+            piece_rows=2_000_000 // len(selections),
         )
-        means = F.array(*[F.avg(F.col("shares")[at]) for at in range(len(self.classes))])
-        tallies = votes.groupBy("_vector_no", "setting_no").agg(means.alias("probabilities"))
-        return lookup(rows, vectors.join(tallies, "_vector_no").drop("_vector_no"), VECTOR, "inner")
+        means = F.array(*[F.avg(F.col("vote")[position]) for position in range(len(self.classes))])
+        return lookup(rows, votes.groupBy(bins, "setting_no").agg(means.alias("probabilities")), bins)
 
 
 @dataclass(frozen=True)
 class TreeFamily(Family[Grove]):
     """One tree on all rows and features or, if the family has ``n_estimators``, a forest on bootstrap samples.
 
-    ``branch_rows`` bounds the rows that one task holds. It changes how a tree is computed, not the tree.
+    ``branch_values`` bounds what one task holds: cells times classes times features per split. It changes how a tree
+    is computed, not the tree.
     """
 
-    branch_rows: int = 500_000
+    branch_values: int = 8_000_000
 
     def _setting(self, params: Params, n_features: int) -> Grove:
         criterion, min_leaf = params.get("criterion", "gini"), params["min_samples_leaf"]
         n_trees, depth = params.get("n_estimators", 1), DEEPEST if params["max_depth"] is None else params["max_depth"]
         if criterion not in CRITERIA or min(n_trees, depth, min_leaf) < 1:
             raise ValueError(f"criterion must be one of {CRITERIA}, and counts must be positive: {params}")
-        named = {None: n_features, "auto": math.isqrt(n_features), "sqrt": math.isqrt(n_features), "log2": int(math.log2(n_features))}
-        per_split = named.get(params.get("max_features"), params.get("max_features"))
         return Grove(
             bootstrap="n_estimators" in params,
-            features_per_split=min(max(per_split, 1), n_features),
+            features_per_split=_features_per_split(params.get("max_features"), n_features),
             criterion=criterion,
             min_samples_leaf=min_leaf,
             n_trees=n_trees,
@@ -138,62 +130,49 @@ class TreeFamily(Family[Grove]):
         )
 
     def _fit(self, data: TrainingSet, setting: Grove, fold: int) -> Forest:
-        return self._grow(data, [setting], [fold])[fold]
-
-    def _predict_folds(self, data: TrainingSet, settings: Sequence[Grove], cases: DataFrame) -> DataFrame:
-        largest: dict[Grove, Grove] = {}
-        for setting in settings:
-            known = largest.get(_split_rules(setting), setting)
-            largest[_split_rules(setting)] = setting._replace(
-                n_trees=max(known.n_trees, setting.n_trees),
-                max_depth=max(known.max_depth, setting.max_depth),
-                min_samples_split=min(known.min_samples_split, setting.min_samples_split),
-            )
-        first_trees = dict(zip(largest, accumulate((grove.n_trees for grove in largest.values()), initial=0)))
-        selections = []
-        for setting in settings:
-            first = first_trees[_split_rules(setting)]
-            selections.append(Selection(range(first, first + setting.n_trees), setting.max_depth, setting.min_samples_split))
-
-        forests = self._grow(data, list(largest.values()), data.folds)
+        return self._grow(data, CellCounts.of(data, [fold]), [setting])[fold]
+
+    def _cross_validate(self, data: TrainingSet, settings: Sequence[Grove], with_train: bool) -> DataFrame:
+        counts = CellCounts.of(data, data.folds)
+        groves, selections = _covering_groves(settings)
         scorings = [
-            partial(forest.score_selections, cases.where(F.col("fold") == fold), selections)
-            for fold, forest in forests.items()
+            partial(forest.score_bins, counts.cases(with_train).where(F.col("fold") == fold), "bins", selections)
+            for fold, forest in self._grow(data, counts, groves).items()
         ]
-        return union_all(concurrently(data.spark, scorings))
+        return counts.confusion(union_all(concurrently(data.spark, scorings)), with_train)
 
-    def _grow(self, data: TrainingSet, groves: Sequence[Grove], folds: Sequence[int]) -> dict[int, Forest]:
-        crowns, branches = grow_groves(data, groves, folds, self.branch_rows)
+    def _grow(self, data: TrainingSet, counts: CellCounts, groves: Sequence[Grove]) -> dict[int, Forest]:
+        crowns, branches = grow_groves(counts, groves, data.seed, self.branch_values)
+        sizes = dict(branches.groupBy("fold").sum("size").collect())
         return {
-            fold: Forest(data.features, data.classes, *crown, branches.where(F.col("fold") == fold).drop("fold"))
+            fold: Forest(data.features, data.classes, *crown, branches.where(F.col("fold") == fold), sizes.get(fold, 0))
             for fold, crown in crowns.items()
         }
 
 
-def _split_rules(setting: Grove) -> Grove:
-    """The setting without the limits that can be applied after growing."""
-    return setting._replace(n_trees=0, max_depth=0, min_samples_split=0)
-
-
-def _summed_shares(nodes: np.ndarray, roots: np.ndarray, bins: np.ndarray, selections: Sequence[Selection]) -> np.ndarray:
-    """By row, selection and class: the class shares of the nodes where the row stops, summed over the trees."""
-    sizes = nodes["counts"].sum(axis=1, dtype=float)
-    n_classes = nodes["counts"].shape[1]
-    # A tree whose bootstrap sample is empty has no opinion.
-    shares = np.divide(nodes["counts"], sizes[:, None], out=np.full((len(nodes), n_classes), 1 / n_classes), where=sizes[:, None] > 0)
-    limits = sorted({(own.max_depth, own.min_samples_split) for own in selections}, key=lambda limit: (limit[0], -limit[1]))
-    goes_on = {(depth, size): (nodes["left"] != LEAF) & (nodes["depth"] < depth) & (sizes >= size) for depth, size in limits}
-    bounds = {end for own in selections for end in (own.trees.start, own.trees.stop)}
-
-    sums = np.zeros((len(bins), len(selections), n_classes))
-    for first, last in pairwise(sorted(bounds.union(range(0, len(roots), _TREES_PER_WALK)))):
-        rows, starts = np.tile(np.arange(len(bins)), last - first), np.repeat(roots[first:last], len(bins))
-        reached: dict[tuple[int, int], np.ndarray] = {}
-        for limit in limits:
-            voting = [no for no, own in enumerate(selections) if first in own.trees and own[1:] == limit]
-            if voting:
-                # A stricter limit stopped on the same path, so the walk carries on from there.
-                head_starts = [stops for (_, size), stops in reached.items() if size >= limit[1]]
-                reached[limit] = descend(nodes, bins, rows, head_starts[-1] if head_starts else starts, goes_on[limit])
-                sums[:, voting] += shares.take(reached[limit], axis=0).reshape(last - first, len(bins), 1, -1).sum(axis=0)
-    return sums
+def _features_per_split(max_features: int | str | None, n_features: int) -> int:
+    root = math.isqrt(n_features)
+    named = {None: n_features, "auto": root, "sqrt": root, "log2": int(math.log2(n_features))}
+    return min(max(named.get(max_features, max_features), 1), n_features)
+
+
+def _covering_groves(settings: Sequence[Grove]) -> tuple[list[Grove], list[Selection]]:
+    """The fewest groves that hold all the settings' forests, and where each of those lies in them."""
+
+    def split_rules(setting: Grove) -> Grove:
+        return setting._replace(n_trees=0, max_depth=0, min_samples_split=0)
+
+    groves: dict[Grove, Grove] = {}
+    for setting in settings:
+        known = groves.get(split_rules(setting), setting)
+        groves[split_rules(setting)] = setting._replace(
+            n_trees=max(known.n_trees, setting.n_trees),
+            max_depth=max(known.max_depth, setting.max_depth),
+            min_samples_split=min(known.min_samples_split, setting.min_samples_split),
+        )
+    first_trees = dict(zip(groves, accumulate((grove.n_trees for grove in groves.values()), initial=0)))
+    selections = []
+    for setting in settings:
+        first = first_trees[split_rules(setting)]
+        selections.append(Selection(range(first, first + setting.n_trees), setting.max_depth, setting.min_samples_split))
+    return list(groves.values()), selections

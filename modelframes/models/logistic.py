@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from modelframes.functions.arrays import VECTOR, lacks, to_matrix
 from modelframes.functions.columns import nested_literal
 from modelframes.functions.scoring import SCORER_TYPE, linear_prediction, linear_probabilities
-from modelframes.models.base import Classifier, Family, Params
+from modelframes.models.base import Classifier, Family, Params, judge_cases
 from modelframes.models.training_set import TrainingSet, class_labels, sum_over_batches
 from modelframes.session import concurrently
 
@@ -62,11 +63,18 @@ class LogisticFamily(Family[LogisticSetting]):
     def _fit(self, data: TrainingSet, setting: LogisticSetting, fold: int) -> SoftmaxClassifier:
         return self._fit_all(data, [setting], [fold])[0]
 
-    def _predict_folds(self, data: TrainingSet, settings: Sequence[LogisticSetting], cases: DataFrame) -> DataFrame:
-        scorers = [model.scorer for model in self._fit_all(data, settings, data.folds)]
-        own = nested_literal(scorers, f"array<{SCORER_TYPE}>")[(F.col("fold") - 1) * len(settings) + F.col("setting_no")]
-        repeated = cases.withColumn("setting_no", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
-        return repeated.withColumn("prediction", linear_prediction(own, _values(data.features)))
+    def _cross_validate(self, data: TrainingSet, settings: Sequence[LogisticSetting], with_train: bool) -> DataFrame:
+        scorers = (model.scorer for model in self._fit_all(data, settings, data.folds))
+        classes, by_fold = data.classes, dict(zip(data.folds, batched(scorers, len(settings))))
+
+        def winners(scorer: Sequence[dict[str, Any]], vectors: np.ndarray) -> np.ndarray:
+            scores = np.array([entry["intercept"] + vectors @ entry["weights"] for entry in scorer])
+            return np.searchsorted(classes, [entry["class_label"] for entry in scorer])[scores.argmax(axis=0)]
+
+        def predict(fold: int, vectors: np.ndarray) -> np.ndarray:
+            return np.column_stack([winners(scorer, vectors) for scorer in by_fold[fold]])
+
+        return judge_cases(data.cases(with_train), classes, len(settings), predict)
 
     def _fit_all(self, data: TrainingSet, settings: Sequence[LogisticSetting], folds: Sequence[int]) -> list[SoftmaxClassifier]:
         """One model per fold and setting, fold after fold."""

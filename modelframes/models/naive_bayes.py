@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelframes.functions.arrays import VECTOR, to_lists, to_matrix
-from modelframes.models.base import Classifier, Family, Params, likeliest, map_vectors, predict_cases
+from modelframes.models.base import Classifier, Family, Params, judge_cases, likeliest, map_vectors
 from modelframes.models.training_set import ALL_ROWS, Moments, TrainingSet
 
 # Every variance is raised by this share of the largest overall feature variance.
@@ -87,13 +87,13 @@ class NaiveBayesFamily(Family[tuple]):
     def _fit(self, data: TrainingSet, setting: tuple, fold: int) -> NaiveBayes:
         return NaiveBayes(data.features, data.classes, *data.moments[fold])
 
-    def _predict_folds(self, data: TrainingSet, settings: Sequence[tuple], cases: DataFrame) -> DataFrame:
+    def _cross_validate(self, data: TrainingSet, settings: Sequence[tuple], with_train: bool) -> DataFrame:
         fits = data.moments
 
         def predict(fold: int, vectors: np.ndarray) -> np.ndarray:
             return _posteriors(fits[fold], fits[fold].pooled()[1], vectors).argmax(axis=1, keepdims=True)
 
-        return predict_cases(cases, data.classes, 1, predict)
+        return judge_cases(data.cases(with_train), data.classes, 1, predict)
 
 
 def _posteriors(per_class: Moments, overall_variances: np.ndarray, vectors: np.ndarray) -> np.ndarray:

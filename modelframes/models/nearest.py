@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelframes.functions.arrays import VECTOR, to_lists
-from modelframes.models.base import Classifier, Family, Params
+from modelframes.models.base import Classifier, Family, Params, fold_confusion
 from modelframes.models.training_set import ALL_ROWS, TrainingSet
-from modelframes.operators.neighbors import QUERY, nearest_neighbors
-from modelframes.operators.relational import lookup
+from modelframes.operators.neighbors import with_neighbors
 
 # The power of each named metric; "minkowski" takes it from the parameter p.
 METRIC_POWERS = {"manhattan": 1, "euclidean": 2}
@@ -42,9 +41,8 @@ class NeighborClassifier(Classifier):
         return self.vote(self.with_neighbors(rows, self.k))
 
     def with_neighbors(self, rows: DataFrame, k: int) -> DataFrame:
-        queries = rows.select(F.lit(ALL_ROWS).alias("fold"), F.lit(self.power).alias("power"), VECTOR)
         points = self.points.withColumn("held_out", F.array().cast("array<int>"))
-        return lookup(rows, nearest_neighbors(queries, points, k, self.reach).select(VECTOR, "neighbors"), VECTOR)
+        return with_neighbors(rows, F.lit(ALL_ROWS), F.lit(self.power), points, k, self.reach)
 
     def vote(self, rows: DataFrame) -> DataFrame:
         classes, setting = self.classes, NeighborSetting(self.k, self.by_distance, self.power)
@@ -78,10 +76,11 @@ class NeighborFamily(Family[NeighborSetting]):
         points = data.training_rows(fold).select("id", "label", VECTOR)
         return NeighborClassifier(data.features, data.classes, points, *setting)
 
-    def _predict_folds(self, data: TrainingSet, settings: Sequence[NeighborSetting], cases: DataFrame) -> DataFrame:
+    def _cross_validate(self, data: TrainingSet, settings: Sequence[NeighborSetting], with_train: bool) -> DataFrame:
         """One search for the largest k serves all folds and settings."""
-        queries = cases.withColumn("power", F.explode(F.lit(sorted({setting.power for setting in settings}))))
-        found = lookup(queries, nearest_neighbors(queries, data.rows, max(setting.k for setting in settings)), QUERY)
+        powers, most = sorted({setting.power for setting in settings}), max(setting.k for setting in settings)
+        queries = data.cases(with_train).withColumn("power", F.explode(F.lit(powers)))
+        found = with_neighbors(queries, F.col("fold"), F.col("power"), data.rows, most)
         classes = data.classes
 
         @F.arrow_udf("array<bigint>")
@@ -91,7 +90,7 @@ class NeighborFamily(Family[NeighborSetting]):
 
         listed = F.posexplode(predictions("neighbors.distance", "neighbors.label")).alias("setting_no", "prediction")
         own_power = F.lit([setting.power for setting in settings])[F.col("setting_no")]
-        return found.select("*", listed).where(F.col("power") == own_power)
+        return fold_confusion(found.select("*", listed).where(F.col("power") == own_power))
 
 
 def _votes(distances: pa.ListArray, labels: pa.ListArray, classes: Sequence[int], setting: NeighborSetting) -> np.ndarray:

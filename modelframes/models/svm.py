@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from modelframes.functions.arrays import VECTOR, lacks, to_matrix
 from modelframes.functions.columns import nested_literal
 from modelframes.functions.scoring import normalized
-from modelframes.models.base import Classifier, Family, Params, likeliest, map_vectors, predict_cases
+from modelframes.models.base import Classifier, Family, Params, judge_cases, likeliest, map_vectors
 from modelframes.models.training_set import TrainingSet, sum_over_batches
 
 # The kink of the hinge is rounded off over this half-width, which starts at 1 and shrinks with every iteration.
@@ -49,7 +49,12 @@ class SupportVectorClassifier(Classifier):
 
     def score_vectors(self, rows: DataFrame) -> DataFrame:
         center, frequencies, weights = self.center, self.frequencies, self.weights
-        scored = rows.withColumn("_margins", map_vectors(lambda vectors: _embed(vectors, center, frequencies) @ weights.T))
+
+        def margins(vectors: np.ndarray) -> np.ndarray:
+            # Unlike a matrix product, this rounds a row alike wherever it stands in its batch.
+            return np.einsum("ij,kj->ik", _embed(vectors, center, frequencies).astype(float), weights)
+
+        scored = rows.withColumn("_margins", map_vectors(margins))
         chances = F.zip_with(
             "_margins",
             nested_literal(self.sigmoids.tolist(), "array<array<double>>"),
@@ -89,7 +94,7 @@ class SvmFamily(Family[SvmSetting]):
         sigmoids = np.array([_fit_sigmoid(*own.reshape(2, -1)) for own in counts])
         return SupportVectorClassifier(data.features, classes, machines.center, machines.frequencies, machines.weights, sigmoids)
 
-    def _predict_folds(self, data: TrainingSet, settings: Sequence[SvmSetting], cases: DataFrame) -> DataFrame:
+    def _cross_validate(self, data: TrainingSet, settings: Sequence[SvmSetting], with_train: bool) -> DataFrame:
         gammas = list(dict.fromkeys(setting.gamma for setting in settings))
         fitted = {
             (fold, gamma): _new_machines(data, fold, gamma, [c for c, own in settings if own == gamma])
@@ -109,7 +114,7 @@ class SvmFamily(Family[SvmSetting]):
                     winners[cost, gamma] = machines.class_nos[own][margins[:, own].argmax(axis=1)]
             return np.column_stack([winners[setting] for setting in settings])
 
-        return predict_cases(cases, data.classes, len(settings), predict)
+        return judge_cases(data.cases(with_train), data.classes, len(settings), predict)
 
 
 def _new_machines(data: TrainingSet, fold: int, gamma: float | str | None, costs: Sequence[float]) -> _Machines:
@@ -127,12 +132,25 @@ def _new_machines(data: TrainingSet, fold: int, gamma: float | str | None, costs
 
 
 def _embed(vectors: np.ndarray, center: np.ndarray, frequencies: np.ndarray | None) -> np.ndarray:
-    """Rows in the space where the kernel is a dot product, followed by a 1 for the intercept."""
-    embedded = vectors - center
-    if frequencies is not None:
-        phases = (embedded @ frequencies).clip(-1e30, 1e30).astype(np.float32)
-        embedded = np.hstack([np.cos(phases), np.sin(phases)]) / np.sqrt(frequencies.shape[1])
-    return np.hstack([embedded, np.ones((len(vectors), 1))])
+    """Rows in the space where the kernel is a dot product, followed by a 1 for the intercept.
+
+    Fourier features only approximate their kernel, so single precision loses nothing and halves the work.
+    """
+    if frequencies is None:
+        return np.hstack([vectors - center, np.ones((len(vectors), 1))])
+    phases = ((vectors - center).clip(-1e20, 1e20) @ frequencies).astype(np.float32)
+    n_frequencies = phases.shape[1]
+    embedded = np.empty((len(vectors), 2 * n_frequencies + 1), np.float32)
+    np.cos(phases, out=embedded[:, :n_frequencies])
+    np.sin(phases, out=embedded[:, n_frequencies:-1])
+    embedded[:, :-1] *= n_frequencies**-0.5
+    embedded[:, -1] = 1
+    return embedded
+
+
+def _margins(weights: np.ndarray, embedded: np.ndarray) -> np.ndarray:
+    """By machine and row."""
+    return (weights.astype(embedded.dtype) @ embedded.T).astype(float, copy=False)
 
 
 def _train(data: TrainingSet, groups: list[_Machines]) -> None:
@@ -149,8 +167,8 @@ def _train(data: TrainingSet, groups: list[_Machines]) -> None:
 def _newton_directions(data: TrainingSet, groups: Sequence[_Machines], smoothing: float) -> list[np.ndarray]:
     def derivatives(_: int, embedded: np.ndarray, signs: np.ndarray, margins: np.ndarray) -> np.ndarray:
         slopes = (1 + smoothing - signs * margins) / (2 * smoothing)
-        gradients = -(signs * slopes.clip(0, 1)) @ embedded
-        bends = (embedded[on_bend] for on_bend in (slopes > 0) & (slopes <= 1))
+        gradients = -(signs * slopes.clip(0, 1)).astype(embedded.dtype) @ embedded
+        bends = (embedded.compress(on_bend, axis=0) for on_bend in (slopes > 0) & (slopes <= 1))
         return np.hstack([gradients, [(rows.T @ rows).ravel() / (2 * smoothing) for rows in bends]])
 
     directions = []
@@ -169,7 +187,7 @@ def _take_best_steps(
     """Move every machine by its best step size, and return the largest relative gain in each group."""
 
     def losses(group_no: int, embedded: np.ndarray, signs: np.ndarray, margins: np.ndarray) -> np.ndarray:
-        start, change = 1 + smoothing - signs * margins, signs * (directions[group_no] @ embedded.T)
+        start, change = 1 + smoothing - signs * margins, signs * _margins(directions[group_no], embedded)
         sums = []
         for step in _STEP_SIZES:
             shortfall = start - step * change
@@ -204,11 +222,10 @@ def _sum_over_rows(
             trains = lacks(batch["held_out"], group.fold)
             embedded = _embed(vectors[trains], group.center, group.frequencies)
             signs = np.where(group.class_nos[:, None] == class_nos[trains], 1.0, -1.0)
-            yield statistics(group_no, embedded, signs, group.weights @ embedded.T)
+            yield statistics(group_no, embedded, signs, _margins(group.weights, embedded))
 
-    sizes = [len(group.weights) * n_statistics(group.weights.shape[1]) for group in groups]
-    sums = sum_over_batches(data.rows, data.n_partitions, sizes, of_batch)
-    return [own.reshape(len(group.weights), -1) for group, own in zip(groups, sums)]
+    shapes = [(len(group.weights), n_statistics(group.weights.shape[1])) for group in groups]
+    return sum_over_batches(data.rows, data.n_partitions, shapes, of_batch)
 
 
 def _margin_counts(_: int, embedded: np.ndarray, signs: np.ndarray, margins: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql.types import BinaryType, IntegralType, StructType
 from modelframes.functions.arrays import VECTOR
 from modelframes.functions.columns import column, measured
 from modelframes.roles import Roles, collect_per_class
-from modelframes.session import materialize
+from modelframes.session import materialize, persisted
 
 # The number of the fit that holds out nothing. Real folds are numbered from 1.
 ALL_ROWS = 0
@@ -112,9 +112,7 @@ class TrainingSet:
 
     @property
     def n_partitions(self) -> int:
-        """Enough partitions to bound their size, and up to one per core as long as each is worth a task."""
-        worthwhile = min(self.n_rows // _MIN_PARTITION_ROWS, self.spark.sparkContext.defaultParallelism)
-        return max(2, worthwhile, math.ceil(self.n_rows / _MAX_PARTITION_ROWS))
+        return partitions_for(self.spark, self.n_rows)
 
     @contextmanager
     def cached(self) -> Iterator[TrainingSet]:
@@ -122,11 +120,8 @@ class TrainingSet:
         if self.is_cached:
             yield self
             return
-        rows = materialize(self.rows.repartition(self.n_partitions, "id").sortWithinPartitions("id")).persist()
-        try:
+        with persisted(materialize(self.rows.repartition(self.n_partitions, "id").sortWithinPartitions("id"))) as rows:
             yield replace(self, rows=rows, is_cached=True)
-        finally:
-            rows.unpersist()
 
     def training_rows(self, fold: int) -> DataFrame:
         return self.rows.where(~F.array_contains("held_out", fold))
@@ -144,31 +139,42 @@ def class_labels(classes: tuple[int, ...] | list[int]) -> Column:
     return F.lit(list(classes)).cast("array<bigint>")
 
 
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough partitions to bound their size, and up to one per core as long as each is worth a task."""
+    worthwhile = min(n_rows // _MIN_PARTITION_ROWS, spark.sparkContext.defaultParallelism)
+    return max(2, worthwhile, math.ceil(n_rows / _MAX_PARTITION_ROWS))
+
+
 def sum_over_batches(
-    rows: DataFrame, n_partitions: int, sizes: Sequence[int], statistics: Callable[[pa.RecordBatch], Iterable[np.ndarray]]
+    rows: DataFrame,
+    n_partitions: int,
+    shapes: Sequence[int | tuple[int, ...]],
+    statistics: Callable[[pa.RecordBatch], Iterable[np.ndarray | float]],
 ) -> list[np.ndarray]:
-    """One scan of an iterative fit: add up arrays of these sizes over all batches of rows, and return them flat.
+    """One scan of an iterative fit: add up the arrays, of these shapes, that ``statistics`` makes of each batch.
 
     Every partition sends one partial sum. Many or large ones are merged in further stages before they are collected.
     """
-    size = sum(sizes)
+    ends = np.cumsum([np.prod(shape) for shape in shapes])
+
+    def parts(flat: np.ndarray) -> list[np.ndarray]:
+        return [part.reshape(shape) for part, shape in zip(np.split(flat, ends), shapes)]
 
-    def adding(summand: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            result = np.zeros(size)
-            for batch in filter(len, batches):
-                result += summand(batch)
-            yield pa.record_batch({"partial": [result.tobytes()]})
+    def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flat = np.zeros(ends[-1])
+        for batch in filter(len, batches):
+            for part, summand in zip(parts(flat), statistics(batch), strict=True):
+                part += summand
+        yield pa.record_batch({"partial": [flat.tobytes()]})
 
-        return add_up
+    def add_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summands = (np.frombuffer(partial.as_buffer()) for batch in batches for partial in batch["partial"])
+        yield pa.record_batch({"partial": [sum(summands, np.zeros(ends[-1])).tobytes()]})
 
-    partials = rows.mapInArrow(adding(lambda batch: np.concatenate(list(statistics(batch)), axis=None)), _PARTIAL_SUM)
-    fan_in = min(max(_MERGE_BYTES // (8 * size), 2), _MERGE_FAN_IN)
+    partials = rows.mapInArrow(add_rows, _PARTIAL_SUM)
+    fan_in = min(max(_MERGE_BYTES // (8 * ends[-1]), 2), _MERGE_FAN_IN)
     while n_partitions > fan_in:
         n_partitions = math.ceil(n_partitions / fan_in)
-        partials = partials.repartition(n_partitions, F.spark_partition_id()).mapInArrow(adding(_merged), _PARTIAL_SUM)
-    return np.split(_merged(partials.toArrow()), np.cumsum(sizes)[:-1])
-
-
-def _merged(partials: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(partial.as_buffer()) for partial in partials["partial"])
+        senders = partials.withColumn("sender", F.spark_partition_id())
+        partials = senders.repartitionById(n_partitions, "sender").mapInArrow(add_partials, _PARTIAL_SUM)
+    return parts(sum(np.frombuffer(row.partial) for row in partials.collect()))

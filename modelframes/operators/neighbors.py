@@ -2,6 +2,7 @@
 
 Feature space is cut into balanced cells. A query first meets the points of its own cell, which bounds the distance of
 its k-th neighbour. It is then sent to just those other cells that lie within this bound, and the finds are merged.
+Points that measure small enough for a broadcast join are sent to the queries instead, which saves all shuffles.
 """
 
 from __future__ import annotations
@@ -11,43 +12,63 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelframes.functions.arrays import VECTOR, grouped_lists, lacks, to_matrix
-from modelframes.operators.relational import cogroup_in_pieces, top_rows
+from modelframes.functions.arrays import VECTOR, to_matrix
+from modelframes.functions.columns import within_share
+from modelframes.operators.neighbor_search import CHUNK_QUERIES, PointSearch, search_limits
+from modelframes.operators.relational import cogroup_in_pieces, lookup, top_rows
 from modelframes.operators.space_cells import SpaceCells
-from modelframes.session import concurrently, materialize
+from modelframes.session import broadcast_limit, concurrently, materialize
 
 QUERY = ("fold", "power", VECTOR)
-DISTANCE_DECIMALS = 9
 
-_FINDS = "query_no bigint, neighbors array<struct<distance double, id bigint, label bigint>>"
+_NEIGHBORS = "array<struct<distance double, id bigint, label bigint>>"
+_FINDS = f"query_no bigint, neighbors {_NEIGHBORS}"
 _MIN_CELL_POINTS, _MAX_CELL_POINTS = 2_000, 200_000
 # The cells are drawn around a sample of this many points each, and the sample as a whole has at most so many values.
 _SAMPLE_POINTS_PER_CELL, _MAX_SAMPLE_VALUES = 64, 16_000_000
-# Inside a task, a cell is cut again into blocks of at least this many points, and distances are taken in chunks.
-_BLOCK_POINTS, _CHUNK_QUERIES, _CHUNK_BLOCKS = 24, 1024, 4096
 
 
-def nearest_neighbors(
-    queries: DataFrame, points: DataFrame, k: int, reach: float = 1.0, cell_points: int | None = None
+def with_neighbors(
+    rows: DataFrame, fold: Column, power: Column, points: DataFrame, k: int, reach: float = 1.0
 ) -> DataFrame:
-    """For every distinct query, its ``k`` nearest ``neighbors`` as a list of ``(distance, id, label)``.
+    """Add the ``k`` nearest ``neighbors`` of each row's ``feature_vector``, as a list of ``(distance, id, label)``.
 
-    ``points`` has ``id``, ``label``, ``feature_vector`` and ``held_out``; a query ``(fold, power, feature_vector)`` does
-    not see the points whose ``held_out`` lists its fold. A distance is the sum of absolute differences raised to
-    ``power``, rounded to nine decimals, and ties go to the lower id. With ``reach`` below 1 the search skips what lies
-    beyond that share of its bound, which trades a few true neighbours for less work.
+    ``points`` has ``id``, ``label``, ``feature_vector`` and ``held_out``; a row does not see the points whose
+    ``held_out`` lists its ``fold``. A distance is the sum of absolute differences raised to ``power``, rounded to nine
+    decimals, and ties go to the lower id. With ``reach`` below 1 the search skips what lies beyond that share of its
+    bound, which trades a few true neighbours for less work.
     """
+    n_bytes = points.agg(F.sum(8 * F.size(VECTOR) + 4 * F.size("held_out") + 24)).first()[0]
+    if n_bytes is not None and n_bytes <= broadcast_limit(rows.sparkSession):
+        shared = rows.sparkSession.sparkContext.broadcast(_thinned(points, k).toArrow())
+
+        @F.arrow_udf(_NEIGHBORS)
+        def nearest(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            search = PointSearch(shared.value, k, reach)
+            for folds, powers, vectors in batches:
+                yield search.nearest(folds, powers, vectors, bounds=np.full(len(folds), np.inf))
+
+        return rows.withColumn("neighbors", nearest.asNondeterministic()(fold, power, VECTOR))
+
+    asking = rows.withColumn("_query", F.struct(fold.alias("fold"), power.alias("power"), VECTOR))
+    found = nearest_neighbors(asking.select("_query.*"), points, k, reach)
+    return lookup(asking, found.select(F.struct(*QUERY).alias("_query"), "neighbors"), "_query").drop("_query")
+
+
+def nearest_neighbors(
+    queries: DataFrame, points: DataFrame, k: int, reach: float = 1.0, cell_points: int | None = None
+) -> DataFrame:
+    """The ``neighbors`` of every distinct query ``(fold, power, feature_vector)``, with both sides partitioned."""
     cells = _draw_cells(points, k, cell_points)
 
     @F.arrow_udf("bigint")
     def locate(vectors: pa.Array) -> pa.Array:
         return pa.array(cells.locate(to_matrix(vectors)))
 
-    # Of equal points only the k lowest ids can be neighbours, and equal queries have the same answer.
-    points = top_rows(points.select("id", "label", VECTOR, "held_out"), [VECTOR, "held_out"], ["id"], k).drop("place")
+    points = _thinned(points, k)
     queries = queries.select(*QUERY).distinct().withColumn("query_no", F.monotonically_increasing_id())
     placings = [partial(materialize, side.withColumn("cell", locate(VECTOR))) for side in (points, queries)]
     points, queries = concurrently(points.sparkSession, placings)
@@ -69,6 +90,11 @@ def nearest_neighbors(
     return merged(finds).select(*QUERY, F.coalesce("neighbors", F.array()).alias("neighbors"))
 
 
+def _thinned(points: DataFrame, k: int) -> DataFrame:
+    """Of equal points, only those with the k lowest ids can be anybody's neighbours."""
+    return top_rows(points.select("id", "label", VECTOR, "held_out"), [VECTOR, "held_out"], ["id"], k).drop("place")
+
+
 def _draw_cells(points: DataFrame, k: int, cell_points: int | None) -> SpaceCells:
     """Cells around a bounded sample of the distinct points. The sample affects only the balance, not the result."""
     n_points, width = points.agg(F.count("*"), F.coalesce(F.max(F.size(VECTOR)), F.lit(1))).first()
@@ -77,7 +103,7 @@ def _draw_cells(points: DataFrame, k: int, cell_points: int | None) -> SpaceCell
         cell_points = min(max(per_core, _MIN_CELL_POINTS, 4 * k), _MAX_CELL_POINTS)
     per_cell, largest = min(_SAMPLE_POINTS_PER_CELL, cell_points), _MAX_SAMPLE_VALUES // width
     share = min(per_cell / cell_points, largest / max(n_points, 1))
-    sampled = F.pmod(F.xxhash64(VECTOR), F.lit(2**40)) < share * 2**40
+    sampled = within_share(F.xxhash64(VECTOR), share)
     sample = points.where(sampled).select(VECTOR).distinct().limit(2 * largest).toArrow()
     return SpaceCells.around(to_matrix(sample[VECTOR]) if len(sample) else np.zeros((0, width)), per_cell)[0]
 
@@ -85,84 +111,19 @@ def _draw_cells(points: DataFrame, k: int, cell_points: int | None) -> SpaceCell
 def _visit_other_cells(cells: SpaceCells, reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeat each query for every cell but its own that may hold a point within its bound."""
     for batch in batches:
-        for start in range(0, len(batch), _CHUNK_QUERIES):
-            chunk = batch.slice(start, _CHUNK_QUERIES)
+        for start in range(0, len(batch), CHUNK_QUERIES):
+            chunk = batch.slice(start, CHUNK_QUERIES)
             for power in np.unique(chunk["power"]):
                 own = chunk.filter(chunk["power"].to_numpy() == power)
-                rows, reached = cells.within(to_matrix(own[VECTOR]), _limits(own["bound"].to_numpy(), reach, power), power)
+                limits = search_limits(own["bound"].to_numpy(), reach, power)
+                rows, reached = cells.within(to_matrix(own[VECTOR]), limits, power)
                 elsewhere = reached != own["cell"].to_numpy()[rows]
-                yield own.drop_columns(["cell"]).take(rows[elsewhere]).append_column("cell", pa.array(reached[elsewhere]))
+                visits = own.drop_columns(["cell"]).take(rows[elsewhere])
+                yield visits.append_column("cell", pa.array(reached[elsewhere]))
 
 
 def _search_cell(k: int, reach: float, queries: pa.Table, points: pa.Table) -> pa.Table:
     """The nearest points of one cell for every query that has any within its bound."""
-    folds, powers, bounds = (queries[name].to_numpy() for name in ("fold", "power", "bound"))
-    vectors, points = to_matrix(queries[VECTOR]), points.sort_by("id")
-    found = [(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0))]
-    for fold in np.unique(folds):
-        visible = np.flatnonzero(lacks(points["held_out"].combine_chunks(), fold))
-        if not len(visible):
-            continue
-        blocks = _Blocks(to_matrix(points[VECTOR])[visible], max(_BLOCK_POINTS, 2 * k))
-        for power in np.unique(powers):
-            asking = np.flatnonzero((folds == fold) & (powers == power))
-            for start in range(0, len(asking), _CHUNK_QUERIES):
-                chunk = asking[start : start + _CHUNK_QUERIES]
-                rows, hits, distances = blocks.nearest(vectors[chunk], bounds[chunk], k, int(power), reach)
-                found.append((chunk[rows], visible[hits], distances))
-
-    rows, hits, distances = map(np.concatenate, zip(*found))
-    order = rows.argsort(kind="stable")
-    answered, owners = np.unique(rows[order], return_inverse=True)
-    fields = [distances[order], points["id"].to_numpy()[hits[order]], points["label"].to_numpy()[hits[order]]]
-    neighbors = grouped_lists(owners, len(answered), pa.StructArray.from_arrays(fields, ["distance", "id", "label"]))
-    return pa.table({"query_no": queries["query_no"].to_numpy()[answered], "neighbors": neighbors})
-
-
-class _Blocks:
-    """The points of a cell, cut once more so that a query is compared with a few blocks instead of the whole cell."""
-
-    def __init__(self, points: np.ndarray, min_points: int) -> None:
-        self.cells, members = SpaceCells.around(points, min_points)
-        # Blocks that are one point short are padded with NaN, which no bound admits.
-        self.members = np.full((len(members), max(map(len, members))), len(points))
-        for block, own in enumerate(members):
-            self.members[block, : len(own)] = own
-        self.coordinates = np.vstack([points, np.full(points.shape[1], np.nan)]).T.take(self.members, axis=1)
-
-    def nearest(self, queries: np.ndarray, bounds: np.ndarray, k: int, power: int, reach: float) -> tuple[np.ndarray, ...]:
-        """Query, point and distance of each query's nearest points within its bound, nearest and then first first."""
-        if self.members.shape[1] >= k:
-            at_home = self._distances(queries, self.cells.locate(queries), power)
-            bounds = np.fmin(bounds, np.partition(at_home, k - 1, axis=1)[:, k - 1])
-        rows, blocks = self.cells.within(queries, _limits(bounds, reach, power), power)
-        limits, found = _limits(bounds, 1.0, power), []
-        for start in range(0, len(rows), _CHUNK_BLOCKS):
-            own_rows, own_blocks = rows[start : start + _CHUNK_BLOCKS], blocks[start : start + _CHUNK_BLOCKS]
-            distances = self._distances(queries[own_rows], own_blocks, power)
-            pairs, places = np.nonzero(distances <= limits[own_rows, None])
-            found.append((own_rows[pairs], self.members[own_blocks[pairs], places], _rounded(distances[pairs, places])))
-            if len(found) > 8:
-                found = [_first_k(found, k)]
-        return _first_k(found, k)
-
-    def _distances(self, queries: np.ndarray, blocks: np.ndarray, power: int) -> np.ndarray:
-        magnitude = np.square if power == 2 else np.abs
-        return sum(magnitude(axis.take(blocks, axis=0) - own[:, None]) for axis, own in zip(self.coordinates, queries.T))
-
-
-def _first_k(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
-    rows, hits, distances = map(np.concatenate, zip(*found))
-    order = np.lexsort((hits, distances, rows))
-    kept = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
-    return rows[kept], hits[kept], distances[kept]
-
-
-def _rounded(distances: np.ndarray) -> np.ndarray:
-    """Huge distances have no decimals to round, and scaling them up could overflow."""
-    return np.where(distances < 1e15, np.round(np.minimum(distances, 1e15), DISTANCE_DECIMALS), distances)
-
-
-def _limits(bounds: np.ndarray, reach: float, power: int) -> np.ndarray:
-    """How far to look: a little beyond the bound, since a point that rounds to it may still win on its id."""
-    return bounds * reach**power * (1 + 1e-12) + 2 * 10.0**-DISTANCE_DECIMALS
+    neighbors = PointSearch(points, k, reach).nearest(*queries.select(QUERY).columns, queries["bound"].to_numpy())
+    finds = pa.table({"query_no": queries["query_no"], "neighbors": neighbors})
+    return finds.filter(neighbors.value_lengths().to_numpy() > 0)

@@ -123,12 +123,14 @@ def cogroup_in_pieces(
 
     def grouped(side: DataFrame, own: str, other: str) -> GroupedData:
         if found:
+            n_own, n_other = (F.coalesce(f"_{name}_pieces", F.lit(1)) for name in (own, other))
             side = (
                 side.join(F.broadcast(small_table(spark, found, crowded.schema)), key, "left")
-                .withColumn(f"_{own}_piece", F.pmod(F.xxhash64(*side.columns), F.coalesce(f"_{own}_pieces", F.lit(1))))
-                .withColumn(f"_{other}_piece", F.explode(F.sequence(F.lit(0), F.coalesce(f"_{other}_pieces", F.lit(1)) - 1)))
+                .withColumn(f"_{own}_piece", F.pmod(F.xxhash64(*side.columns), n_own))
+                .withColumn(f"_{other}_piece", F.explode(F.sequence(F.lit(0), n_other - 1)))
             )
-        return side.repartition(n_tasks, *keys).groupBy(*keys)
+        # Naming the columns anew keeps them apart when both sides stem from the same table.
+        return side.toDF(*side.columns).repartition(n_tasks, *keys).groupBy(*keys)
 
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
     pieces = grouped(left, "left", "right").cogroup(grouped(right, "right", "left"))

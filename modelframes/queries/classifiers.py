@@ -118,15 +118,15 @@ PREDICTION_CONFIDENCE_SQL = f"""
 
 def knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vote of the five exactly nearest training specimens."""
-    voted = _fitted(spark, data_dir, catalog.KNN).transform(usable_specimens(spark, data_dir, "test"))
-    neighbor_ids, confidence = F.col("neighbors.id").alias("neighbor_ids"), evaluation.confidence().alias("confidence")
-    return voted.select("specimen_id", "class_label", neighbor_ids, "prediction", confidence)
+    voted = _tested(spark, data_dir, _fitted(spark, data_dir, catalog.KNN))
+    neighbor_ids = F.col("neighbors.id").alias("neighbor_ids")
+    return voted.select("specimen_id", "class_label", neighbor_ids, "prediction", "confidence")
 
 
 def knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vote of five near training specimens, from a search that crosses fewer cell borders than the exact one."""
     model = replace(_fitted(spark, data_dir, catalog.KNN), reach=0.5)
-    return model.transform(usable_specimens(spark, data_dir, "test")).select(
+    return _tested(spark, data_dir, model).select(
         "specimen_id",
         "class_label",
         F.col("neighbors.id").alias("neighbor_ids"),

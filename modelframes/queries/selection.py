@@ -111,6 +111,11 @@ def tune_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tuned(spark, data_dir, plan).winners.drop("run_id", "tuning_time")
 
 
+def tune_all_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole grid and fifty random draws of all seven tunable families, and the fourteen winners on a holdout."""
+    return _tuned(spark, data_dir, SearchPlan()).winners.drop("run_id", "candidate_scores", "tuning_time")
+
+
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 192 decision trees of the grid, scored and ranked by five-fold cross-validation."""
     return _tuned(spark, data_dir, SearchPlan(["DecisionTree"], "grid")).candidates.drop("run_id")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -32,6 +34,7 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 _CHECKPOINT_DIR_LOCK = threading.Lock()
 
 
@@ -55,6 +58,12 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session allows a table to be broadcast; negative if it allows none."""
+    number, unit = re.fullmatch(r"(-?\d+) *([kmgt]?)b?", spark.conf.get(_BROADCAST_SETTING).strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -66,6 +75,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table in the executors' cache while it is scanned again and again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than cores. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

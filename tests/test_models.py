@@ -10,10 +10,11 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from modelframes.models import catalog, training_set
+from modelframes.models import boosting, catalog, training_set
 from modelframes.models.external import predict_with
-from modelframes.models.forest import Selection
 from modelframes.models.training_set import TrainingSet
+from modelframes.models.trees.bins import CellCounts
+from modelframes.models.trees.votes import Selection
 from modelframes.operators.evaluation import confusion_cells
 from modelframes.roles import Roles
 from modelframes.session import small_table
@@ -128,7 +129,7 @@ def test_partial_sums_are_merged_in_stages(spark, monkeypatch):
 def test_a_forest_is_the_same_however_it_is_grown_and_scored(data, holdout):
     params = {"n_estimators": 8}
     forest = catalog.RANDOM_FOREST.fit(data, params)
-    mostly_crown = replace(catalog.RANDOM_FOREST, branch_rows=40).fit(data, params)
+    mostly_crown = replace(catalog.RANDOM_FOREST, branch_values=40 * len(CLASSES)).fit(data, params)
     assert len(mostly_crown.crown) > 5 * len(forest.crown)
     assert scored(mostly_crown, holdout) == scored(forest, holdout)
 
@@ -172,6 +173,26 @@ def test_boosting_lowers_the_training_loss_with_every_stage(train, data):
     assert losses[-1] < 0.15
 
 
+def test_a_boosting_search_is_the_same_whether_cells_or_candidates_are_spread(data, monkeypatch):
+    candidates = [{"n_estimators": 3}, {"n_estimators": 6}, {"n_estimators": 4, "max_depth": 5, "min_samples_leaf": 9}]
+    by_candidate = catalog.GRADIENT_BOOSTING.cross_validate(data, candidates, with_train=True)
+    monkeypatch.setattr(boosting, "_SCANS_PER_SNAPSHOT", 5)
+    monkeypatch.setattr(boosting, "_VALUES_PER_SCAN", 1)
+    by_cell = replace(catalog.GRADIENT_BOOSTING, small_fold_values=0).cross_validate(data, candidates, with_train=True)
+    assert tuples(by_cell) == tuples(by_candidate)
+
+
+def test_equal_rows_become_one_cell_and_keep_their_weight_in_a_bootstrap(spark):
+    rows = as_table(spark, [[0.0, 0.0, 0.0]] * 2_000 + [[1.0, 1.0, 1.0]] * 20, [0] * 1_500 + [40] * 520)
+    data = TrainingSet.of(rows, ROLES)
+    assert tuples(CellCounts.of(data, [0]).cells, "n_train") == [(20,), (500,), (1_500,)]
+
+    forest = catalog.RANDOM_FOREST.fit(data, {"n_estimators": 400})
+    drawn = forest.crown["counts"][forest.crown["depth"] == 1].reshape(400, 4)[:, [0, 1, 3]]
+    assert drawn.mean(axis=0) == pytest.approx([1_500, 500, 20], rel=0.03)
+    assert drawn.var(axis=0) == pytest.approx([1_500, 500, 20], rel=0.2)
+
+
 def test_only_the_radial_kernel_separates_a_ring_from_its_center(spark):
     vectors = np.random.default_rng(4).normal(size=(600, 3))
     rows = as_table(spark, vectors.tolist(), (np.linalg.norm(vectors, axis=1) > 1.5).astype(int).tolist())

@@ -13,7 +13,7 @@ from modelframes.models.training_set import TrainingSet
 from modelframes.operators.neighbors import nearest_neighbors
 from modelframes.roles import Roles
 from modelframes.session import small_table
-from tests.support import records, tuples
+from tests.support import records, settings, tuples
 
 ROLES = Roles("id", ("a", "b", "c"), "label")
 N_ROWS, N_FOLDS = 900, 3
@@ -39,6 +39,12 @@ def data(spark, cloud):
     return TrainingSet.of(table, ROLES, n_folds=N_FOLDS)
 
 
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "partitioned"])
+def either_join(spark, request):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
 def by_all_pairs(cloud, vector, visible, k, power):
     ids, vectors, labels, _ = (values[visible] for values in cloud)
     distances = [round(distance, 9) for distance in (np.abs(vectors - vector) ** power).sum(axis=1).tolist()]
@@ -73,7 +79,7 @@ def test_a_shorter_reach_still_finds_most_neighbors(data, cloud):
     assert np.mean(good) > 0.93
 
 
-def test_every_setting_votes_as_it_would_over_all_pairs(data, cloud):
+def test_every_setting_votes_as_it_would_over_all_pairs(data, cloud, either_join):
     candidates = [
         {"n_neighbors": k, "weights": weights, "metric": "minkowski", "p": power}
         for k in (1, 4)
@@ -90,7 +96,7 @@ def test_every_setting_votes_as_it_would_over_all_pairs(data, cloud):
     assert {cell[:4]: cell[4] for cell in cells} == expected
 
 
-def test_a_row_is_not_its_own_neighbor_but_its_equals_are(data, cloud):
+def test_a_row_is_not_its_own_neighbor_but_its_equals_are(data, cloud, either_join):
     found = {row["id"]: row for row in records(KNN.leave_one_out(data))}
     assert len(found) == N_ROWS
     for row_id, vector, *_ in zip(*cloud):
@@ -99,6 +105,6 @@ def test_a_row_is_not_its_own_neighbor_but_its_equals_are(data, cloud):
         assert found[row_id]["prediction"] == winner(expected)
 
 
-def test_a_lone_row_has_no_neighbors_and_no_prediction(spark):
+def test_a_lone_row_has_no_neighbors_and_no_prediction(spark, either_join):
     lone = small_table(spark, [{"id": 1, "a": 0.0, "b": 0.0, "c": 0.0, "label": 2}], "id int, a double, b double, c double, label int")
     assert tuples(KNN.leave_one_out(TrainingSet.of(lone, ROLES)), "neighbors", "prediction") == [([], None)]
