@@ -82,9 +82,9 @@ def entries_from_predictions(labeled_predictions: DataFrame) -> DataFrame:
     )
 
 
-def merge_entries(log: DataFrame, entries: DataFrame) -> DataFrame:
-    """The log with ``entries`` in place of its own for the same batches. Either side may have extra columns."""
-    return union_all([distinct_entries(log).join(entries.select("batch_id").distinct(), "batch_id", "anti"), entries])
+def append_entries(log: DataFrame, entries: DataFrame) -> DataFrame:
+    """The log followed by ``entries``. Columns are matched by name, and either side may have extra ones."""
+    return union_all([distinct_entries(log), entries])
 
 
 def history(entries: DataFrame) -> DataFrame:

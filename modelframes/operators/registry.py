@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from modelframes.functions.columns import column
 from modelframes.operators.relational import lookup, number_rows
-from modelframes.operators.runs import final_metrics, metric_columns
+from modelframes.operators.runs import final_metrics, has_model, metric_columns, saved_model
 
 # The stages of a version. "None" is a name like the others.
 STAGES = ("None", "Staging", "Production", "Archived")
@@ -36,9 +36,9 @@ def pick_versions(versions: DataFrame, which: int | str, role: str) -> DataFrame
     return picked.select("model_name", F.col("model_version").alias(f"{role}_version"), F.col("run_id").alias(f"{role}_run_id"))
 
 
-def with_scorer(df: DataFrame, runs: DataFrame, run_id: str = "run_id", name: str = "scorer") -> DataFrame:
-    """Add the scorer that the row's run saved; null if the run is null, unknown or saved none."""
-    saved = runs.where(F.col("scorer").isNotNull()).select(F.col("run_id").alias(run_id), F.col("scorer").alias(name))
+def with_model(df: DataFrame, runs: DataFrame, run_id: str = "run_id", name: str = "model") -> DataFrame:
+    """Add the ``saved_model`` of the row's run; null if the run is null, unknown or saved none."""
+    saved = runs.where(has_model(runs)).select(F.col("run_id").alias(run_id), saved_model(runs).alias(name))
     return lookup(df, saved, run_id)
 
 
@@ -71,12 +71,17 @@ def resolve_versions(requests: DataFrame, addresses: DataFrame) -> DataFrame:
     return lookup(asked, addresses, ["model_name", "model_version", "_stage"]).drop("_stage")
 
 
-def with_registered_scorer(requests: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFrame:
-    """Resolve the requests and add their ``scorer``. The requests take part in one join only."""
-    return resolve_versions(requests, with_scorer(address_book(versions), runs, "resolved_run_id"))
+def registered_models(versions: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ``address_book`` with the ``model`` behind each address, so that requests take part in one join only."""
+    return with_model(address_book(versions), runs, "resolved_run_id")
 
 
-def with_addressed_scorer(files: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFrame:
+def with_registered_model(requests: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Resolve the requests and add their ``model``."""
+    return resolve_versions(requests, registered_models(versions, runs))
+
+
+def with_addressed_model(files: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFrame:
     """The same for rows that may name a ``run_id``, which then overrides the registry; others get the resolved one."""
     resolved = resolve_versions(files, address_book(versions)).withColumns(
         {
@@ -84,7 +89,7 @@ def with_addressed_scorer(files: DataFrame, versions: DataFrame, runs: DataFrame
             "run_id": F.coalesce("run_id", "resolved_run_id"),
         }
     )
-    return with_scorer(resolved.drop("resolved_run_id", "resolved_by"), runs)
+    return with_model(resolved.drop("resolved_run_id", "resolved_by"), runs)
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Online prediction requests: parsing their payloads, scoring them and wording the responses.
+"""Online prediction requests: parsing their payloads and wording the responses.
 
 Every step works on one row at a time, so it runs unchanged on tables and streams. ``headers`` maps each feature column
 to the key that it has in named instances.
@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelframes.functions import payloads
-from modelframes.functions.columns import column
-from modelframes.functions.scoring import linear_prediction
 from modelframes.functions.text import parse_number, raw_fields
 from modelframes.operators.relational import with_computed
 
@@ -92,45 +90,27 @@ def parse_feature_lines(requests: DataFrame, features: Sequence[str]) -> DataFra
     return bind_features(judged, F.when(F.col("status") == "ok", numbers), features).drop("_numbers")
 
 
-def predict_feature_lines(requests: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Parse lines that come with their ``scorer`` and add the ``prediction``. Without one the status is ``no_model``."""
-    status = F.when(F.col("scorer").isNull(), "no_model").otherwise(F.col("status"))
-    values = {name: column(name) for name in features}
-    values["prediction"] = linear_prediction(F.col("scorer"), list(values.values()))
-    judged = parse_feature_lines(requests, features).withColumn("status", status)
-    return judged.withColumns({name: F.when(F.col("status") == "ok", value) for name, value in values.items()})
-
-
-def build_responses(requests: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Answer JSON requests that were resolved to a version and its ``scorer``, in ``RESPONSE_SCHEMA``.
+def build_responses(predicted: DataFrame) -> DataFrame:
+    """Word the answers to parsed and resolved requests that have their ``predictions``, in ``RESPONSE_SCHEMA``.
 
     The code is 503 without a model, 400 without data, 500 for any other invalid payload and otherwise 200.
     """
     code = (
-        F.when(F.col("scorer").isNull(), 503)
+        F.when(F.col("model").isNull(), 503)
         .when(F.col("is_empty"), 400)
         .when(F.col("status") != "ok", 500)
         .otherwise(200)
     )
-
-    def predict(instance: Column) -> Column:
-        return linear_prediction(F.col("scorer"), [instance[at] for at in range(len(headers))])
-
-    answered = with_computed(
-        parse_json_requests(requests, headers),
-        status_code=code,
-        predictions=F.when(code == 200, F.transform("instances", predict)),
-    )
     succeeded, single = F.col("status_code") == 200, F.col("endpoint") == SINGLE
     model = F.struct("model_name", F.col("resolved_version").alias("version"), F.col("resolved_stage").alias("stage"))
     body = F.struct(
-        F.when(single, F.get("predictions", 0)).alias("prediction"),
-        F.when(~single, F.col("predictions")).alias("predictions"),
-        F.when(~single, F.array_size("predictions")).alias("count"),
+        F.when(succeeded & single, F.get("predictions", 0)).alias("prediction"),
+        F.when(succeeded & ~single, F.col("predictions")).alias("predictions"),
+        F.when(succeeded & ~single, F.array_size("predictions")).alias("count"),
         F.when(succeeded, model).alias("model_info"),
         F.when(F.col("status_code") == 503, "no_model").when(~succeeded, F.col("status")).alias("error"),
     )
-    return answered.select("request_id", "status_code", body.alias("body"))
+    return predicted.withColumn("status_code", code).select("request_id", "status_code", body.alias("body"))
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:

@@ -98,10 +98,22 @@ def best_by_metric(runs: DataFrame, run_metrics: DataFrame) -> DataFrame:
     )
 
 
+def has_model(runs: DataFrame) -> Column:
+    """Whether a run holds a linear ``scorer`` or, if the table has that column, the ``model_path`` of a classifier."""
+    has_scorer = F.col("scorer").isNotNull()
+    return has_scorer | F.col("model_path").isNotNull() if "model_path" in runs.columns else has_scorer
+
+
+def saved_model(runs: DataFrame) -> Column:
+    """Those columns as one struct, with the fields ``linear`` and ``path``."""
+    fields = {"scorer": "linear", "model_path": "path"}
+    return F.struct(*[F.col(name).alias(field) for name, field in fields.items() if name in runs.columns])
+
+
 def latest_saved_runs(runs: DataFrame) -> DataFrame:
-    """Each experiment's newest run that saved a scorer; the highest run id wins a tie."""
-    saved = runs.where(F.col("scorer").isNotNull())
-    return saved.groupBy("experiment").agg(F.max(F.struct("start_time", "run_id")).alias("run")).select("experiment", "run.*")
+    """Each experiment's newest run that saved a model; the highest run id wins a tie."""
+    newest = F.max(F.struct("start_time", "run_id")).alias("run")
+    return runs.where(has_model(runs)).groupBy("experiment").agg(newest).select("experiment", "run.*")
 
 
 def nested_results(runs: DataFrame, run_metrics: DataFrame) -> DataFrame:

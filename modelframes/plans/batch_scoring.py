@@ -9,18 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelframes.functions.columns import column
-from modelframes.functions.scoring import linear_prediction, linear_probabilities
 from modelframes.operators import csv_lines, evaluation
-from modelframes.operators.registry import with_addressed_scorer, with_scorer
-from modelframes.operators.relational import lookup, with_class_names, with_computed
+from modelframes.operators.registry import with_addressed_model, with_model
+from modelframes.operators.relational import lookup, with_class_names
 from modelframes.operators.runs import latest_saved_runs
 from modelframes.operators.splitting import head_rows
+from modelframes.plans.run_models import load_models, with_predictions
 from modelframes.session import concurrently
+from modelframes.sources.files import TIMESTAMP_FORMAT
 from modelframes.sources.output import Commit, OutputFolder
 from modelframes.sources.run_records import record_file_runs
 from modelframes.sources.tables import FEATURE_HEADERS
 from modelframes.sources.uploads import Uploads, write_extended_csv
 
+_LINE = ("batch_id", "row_no")
+
 
 def predict_uploads(
     uploads: Uploads,
@@ -40,11 +43,14 @@ def predict_uploads(
     fresh = uploads.without(done)
     if done is None or not fresh.files.isEmpty():
         with folder.commit() as commit:
-            files = commit.table("files", check_files(with_addressed_scorer(fresh.files, versions, runs), headers))
+            files = commit.table("files", check_files(with_addressed_model(fresh.files, versions, runs), headers))
             scored = score_lines(fresh.lines, files, headers)
             lines = commit.table("lines", scored.withColumn("prediction_timestamp", F.lit(datetime.now(timezone.utc))))
             predicted = lines.where("status = 'ok'")
-            added = {"prediction": F.col("prediction"), "prediction_timestamp": F.date_format("prediction_timestamp", "yyyy-MM-dd'T'HH:mm:ssXXX")}
+            added = {
+                "prediction": F.col("prediction"),
+                "prediction_timestamp": F.date_format("prediction_timestamp", TIMESTAMP_FORMAT),
+            }
             concurrently(
                 folder.spark,
                 [
@@ -72,18 +78,17 @@ def try_model_on_uploads(
     folder = OutputFolder(uploads.spark, output)
     newest = latest_saved_runs(runs).select("experiment", F.col("run_id").alias("newest_run_id"))
     addressed = lookup(uploads.files, newest, "experiment").withColumn("run_id", F.coalesce("run_id", "newest_run_id"))
-    chances = F.when(F.col("status") == "ok", linear_probabilities(F.col("scorer"), list(map(column, headers))))
 
     with folder.commit() as commit:
-        files = commit.table("files", check_files(with_scorer(addressed.drop("newest_run_id"), runs), headers))
-        scored = with_computed(_with_predictions(uploads.lines, files, headers), probability=chances).withColumns(
-            {"prediction_confidence": F.array_max("probability"), "class_label": F.col("scorer.class_label")}
-        )
-        lines = commit.table("lines", with_class_names(scored.drop("scorer"), classes, "prediction", "predicted_class"))
+        files = commit.table("files", check_files(with_model(addressed.drop("newest_run_id"), runs), headers))
+        scored = score_lines(uploads.lines, files, headers, with_probabilities=True)
+        rated = scored.withColumn("prediction_confidence", F.array_max("probabilities"))
+        lines = commit.table("lines", with_class_names(rated, classes, "prediction", "predicted_class"))
         predicted = lines.where("status = 'ok'")
         features = [column(feature).alias(name) for feature, name in headers.items()]
-        results = predicted.select("batch_id", "row_no", *features, "prediction", "predicted_class", "prediction_confidence")
-        per_class = predicted.select("batch_id", "row_no", F.inline(F.arrays_zip("class_label", "probability")))
+        results = predicted.select(*_LINE, *features, "prediction", "predicted_class", "prediction_confidence")
+        pairs = F.inline(F.arrays_zip("classes", "probabilities")).alias("class_label", "probability")
+        per_class = predicted.select(*_LINE, pairs)
         concurrently(
             folder.spark,
             [
@@ -100,16 +105,22 @@ def try_model_on_uploads(
 def check_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Add ``missing_columns`` and ``problem``: why none of the file's lines can be scored, if so."""
     problem = (
-        F.when(F.col("scorer").isNull(), "no_model")
+        F.when(F.col("model").isNull(), "no_model")
         .when(F.col("n_lines") == 0, "no_data")
         .when(F.size("missing_columns") > 0, "bad_header")
     )
     return files.withColumn("missing_columns", csv_lines.missing_columns(headers)).withColumn("problem", problem)
 
 
-def score_lines(lines: DataFrame, files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def score_lines(
+    lines: DataFrame, files: DataFrame, headers: Mapping[str, str], with_probabilities: bool = False
+) -> DataFrame:
     """Every line with its features, ``actual`` class, ``run_id``, ``status`` and, if that is ``ok``, ``prediction``."""
-    return _with_predictions(lines, files, headers).drop("scorer")
+    parsed = csv_lines.parse_lines(lines, headers, csv_lines.label_from_label_file()).drop("label_line")
+    status = F.when(F.col("model").isNull(), "no_model").when(F.col("problem").isNotNull(), "bad_row").otherwise("ok")
+    addressed = lookup(parsed, files.select("batch_id", "run_id", "model"), "batch_id").withColumn("status", status)
+    scored = with_predictions(addressed, list(headers), load_models(files), with_probabilities=with_probabilities)
+    return scored.drop("model")
 
 
 def set_aside_files(commit: Commit, files: DataFrame) -> None:
@@ -122,17 +133,6 @@ def set_aside_lines(commit: Commit, lines: DataFrame, files: DataFrame) -> None:
     commit.table("rejected_lines", lookup(rejected, files.select("batch_id", "file_path"), "batch_id"))
 
 
-def _with_predictions(lines: DataFrame, files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    parsed = csv_lines.parse_lines(lines, headers, csv_lines.label_from_label_file()).drop("label_line")
-    status = F.when(F.col("scorer").isNull(), "no_model").when(F.col("problem").isNotNull(), "bad_row").otherwise("ok")
-    prediction = linear_prediction(F.col("scorer"), list(map(column, headers)))
-    return (
-        lookup(parsed, files.select("batch_id", "run_id", "scorer"), "batch_id")
-        .withColumn("status", status)
-        .withColumn("prediction", F.when(F.col("status") == "ok", prediction))
-    )
-
-
 def _record_runs(
     commit: Commit, experiment: str, files: DataFrame, predicted: DataFrame, confidence: Column | None = None
 ) -> None:
@@ -157,7 +157,7 @@ def _record_runs(
     described = ("model_name", "resolved_version", "resolved_stage", "experiment", "run_id", "file_path", "n_lines")
     record_file_runs(
         commit,
-        files.where(F.col("scorer").isNotNull()).join(per_file, "batch_id", "left"),
+        files.where(F.col("model").isNotNull()).join(per_file, "batch_id", "left"),
         experiment,
         {name: F.col(name) for name in described if name in files.columns},
         F.map_concat(overall, F.coalesce("class_metrics", F.create_map())),

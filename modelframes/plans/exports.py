@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from modelframes.functions.columns import column, measured
-from modelframes.operators.runs import merge_facts, nested_results, run_facts
+from modelframes.operators.runs import FACT_KEY, merge_facts, nested_results, run_facts
 from modelframes.operators.splitting import sample_rows
+from modelframes.session import materialize
 from modelframes.sources.files import read_csv, read_json
+from modelframes.sources.keyed_table import KeyedTable
 from modelframes.sources.output import OutputFolder
 
 
@@ -46,14 +48,18 @@ def export_run_results(runs: DataFrame, run_metrics: DataFrame, output: str, sou
 
 
 def load_run_facts(runs: DataFrame, run_metrics: DataFrame, output: str) -> DataFrame:
-    """Merge parameters and metrics into the stored ``run_facts`` and return that table.
+    """Merge parameters and metrics into the stored ``run_facts`` and return that table. Only changed facts are written.
 
     The files are sorted by experiment, so reading one experiment skips nearly all of them. Unlike a folder for each
     experiment, that neither makes countless small files nor leaves a large experiment to one task.
     """
     folder = OutputFolder(runs.sparkSession, output)
-    stored, loaded = folder.latest("run_facts"), run_facts(runs, run_metrics)
+    facts = KeyedTable(folder, "run_facts", FACT_KEY, order=("experiment", "run_id", "fact_name"))
+    stored, loaded = facts.read(), run_facts(runs, run_metrics)
+    if stored is not None:
+        loaded = materialize(loaded)
+        known = stored.join(loaded, list(FACT_KEY), "semi").select(*loaded.columns)
+        loaded = merge_facts(known, loaded).subtract(known)
     with folder.commit() as commit:
-        facts = loaded if stored is None else merge_facts(stored, loaded)
-        commit.table("run_facts", facts.orderBy("experiment", "run_id", "fact_name"))
-    return folder.latest("run_facts")
+        facts.replace(commit, loaded)
+    return facts.read()

@@ -7,8 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelframes.functions.columns import column
-from modelframes.functions.scoring import linear_prediction
 from modelframes.functions.significance import significantly_better
 from modelframes.operators import challenge, csv_lines, evaluation, registry
 from modelframes.operators.monitoring import DegradationRule, LookBack, detect_degradation
@@ -16,6 +14,7 @@ from modelframes.operators.registry import ARCHIVED, PRODUCTION, STAGING
 from modelframes.operators.relational import lookup
 from modelframes.plans.batch_scoring import set_aside_files
 from modelframes.plans.registration import put_live
+from modelframes.plans.run_models import load_models, with_predictions
 from modelframes.session import concurrently, materialize
 from modelframes.sources.output import OutputFolder
 from modelframes.sources.tables import FEATURE_HEADERS
@@ -43,13 +42,13 @@ def validate_uploads(
         registry.pick_versions(versions, challenger, "challenger"), "model_name", "full"
     )
     described = uploads.files.select("batch_id", "file_path", "model_name", csv_lines.missing_columns(headers).alias("missing_columns"))
-    files = materialize(lookup(described, _with_scorers(contests, runs), "model_name"))
+    files = materialize(lookup(described, _with_models(contests, runs), "model_name"))
     contest = ["batch_id", "model_name", "champion_version", "challenger_version"]
     cells = materialize(challenge.paired_cells(_paired_lines(uploads.lines, files, headers), contest))
 
     problem = (
-        F.when(F.col("champion_scorer").isNull(), "no_champion")
-        .when(F.col("challenger_scorer").isNull(), "no_challenger")
+        F.when(F.col("champion_model").isNull(), "no_champion")
+        .when(F.col("challenger_model").isNull(), "no_challenger")
         .when(F.size("missing_columns") > 0, "bad_header")
         .otherwise("no_labeled_lines")
     )
@@ -91,7 +90,7 @@ def roll_back_degraded(
     current = registry.pick_versions(versions, PRODUCTION, "champion")
     older = lookup(versions, current, "model_name", "inner").where("model_version < champion_version")
     contests = degraded.join(current, "model_name").join(registry.pick_versions(older, ARCHIVED, "challenger"), "model_name", "left")
-    contests = materialize(_with_scorers(contests, runs))
+    contests = materialize(_with_models(contests, runs))
 
     files = lookup(uploads.files.select("batch_id", "model_name"), contests, "model_name", "inner")
     cells = challenge.paired_cells(_paired_lines(uploads.lines, files, headers), ["model_name"])
@@ -116,14 +115,19 @@ def roll_back_degraded(
     return folder.latest("rollbacks")
 
 
-def _with_scorers(contests: DataFrame, runs: DataFrame) -> DataFrame:
+def _with_models(contests: DataFrame, runs: DataFrame) -> DataFrame:
     for arm in challenge.ARMS:
-        contests = registry.with_scorer(contests, runs, f"{arm}_run_id", f"{arm}_scorer")
+        contests = registry.with_model(contests, runs, f"{arm}_run_id", f"{arm}_model")
     return contests
 
 
 def _paired_lines(lines: DataFrame, files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """The good, labeled lines of the files that have both scorers, with both predictions. Other files are not parsed."""
-    contested = files.dropna(subset=[f"{arm}_scorer" for arm in challenge.ARMS])
-    good = csv_lines.parse_labeled_lines(lookup(lines, contested, "batch_id", "inner"), headers).where(F.col("problem").isNull())
-    return good.withColumns({arm: linear_prediction(F.col(f"{arm}_scorer"), list(map(column, headers))) for arm in challenge.ARMS})
+    """The good, labeled lines of the files that have both models, with both predictions. Other files are not parsed."""
+    contested = files.dropna(subset=[f"{arm}_model" for arm in challenge.ARMS])
+    parsed = csv_lines.parse_labeled_lines(lookup(lines, contested, "batch_id", "inner"), headers)
+    pairs = parsed.where(F.col("problem").isNull()).drop("header", "line")
+    for arm in challenge.ARMS:
+        model = f"{arm}_model"
+        scored = with_predictions(pairs, list(headers), load_models(contested, model), model)
+        pairs = scored.withColumnRenamed("prediction", arm).drop(model)
+    return pairs

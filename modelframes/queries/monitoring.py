@@ -8,10 +8,10 @@ from modelframes.operators import evaluation, monitoring
 from modelframes.operators.monitoring import ENTRY_KEY, METRICS, DegradationRule
 from modelframes.plans.tracking import log_prediction_batches
 from modelframes.queries.shared import LABELED_PREDICTIONS, LAST_30_DAYS, LOG_ENTRIES, degradation_sql, overall_scores_sql
-from modelframes.session import scratch_path, union_all
+from modelframes.session import scratch_path
 from modelframes.sources.output import OutputFolder
 from modelframes.sources.tables import read_table, stream_table
-from modelframes.streaming.monitoring import DAILY_ENTRY, track_daily_metrics, watch_degradation
+from modelframes.streaming import monitoring as streams
 
 _LOG_COLUMNS = (*ENTRY_KEY, "logged_at", "batch_size", "has_labels", *METRICS, "data_source", "n_failed")
 
@@ -40,8 +40,8 @@ BATCH_METRICS_SQL = f"WITH {_BATCH_ENTRIES} FROM batches"
 
 def append_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log followed by those entries, matched by column name. Provisional entries stay beside their final ones."""
-    log = monitoring.distinct_entries(read_table(spark, data_dir, "performance_log"))
-    return union_all([log, batch_metrics(spark, data_dir)]).select(*_LOG_COLUMNS)
+    log = read_table(spark, data_dir, "performance_log")
+    return monitoring.append_entries(log, batch_metrics(spark, data_dir)).select(*_LOG_COLUMNS)
 
 
 APPENDED_LOG_SQL = f"WITH {_BATCH_ENTRIES} SELECT {', '.join(_LOG_COLUMNS)} FROM (FROM entries UNION ALL BY NAME FROM batches)"
@@ -154,8 +154,8 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily entries of every version once the whole prediction log has streamed in."""
     folder = OutputFolder(spark, scratch_path(spark, "daily-metrics"))
     predictions, truth = stream_table(spark, data_dir, "prediction_log"), read_table(spark, data_dir, "ground_truth")
-    track_daily_metrics(predictions, truth, folder.root).awaitTermination()
-    return folder.latest("daily_log").select(*DAILY_ENTRY, "batch_size", "n_labeled", "has_labels", *METRICS)
+    streams.track_daily_metrics(predictions, truth, folder.root).awaitTermination()
+    return streams.daily_log(folder).read().select(*streams.DAILY_ENTRY, "batch_size", "n_labeled", "has_labels", *METRICS)
 
 
 DAILY_METRICS_SQL = f"""
@@ -171,8 +171,8 @@ DAILY_METRICS_SQL = f"""
 def stream_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last verdict on every model once the whole performance log has streamed in."""
     folder = OutputFolder(spark, scratch_path(spark, "degradation"))
-    watch_degradation(stream_table(spark, data_dir, "performance_log"), folder.root).awaitTermination()
-    return folder.latest("verdicts").select(
+    streams.watch_degradation(stream_table(spark, data_dir, "performance_log"), folder.root).awaitTermination()
+    return streams.verdicts(folder).read().select(
         "model_name", "as_of", "n_batches", "labeled_batches", "baseline_performance", "current_performance", "degradation", "degraded"
     )
 

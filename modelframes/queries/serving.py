@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from modelframes.operators import registry, requests
 from modelframes.operators.relational import lookup, with_class_names
 from modelframes.operators.requests import BATCH, LINE, SINGLE
+from modelframes.plans.serving import answer_feature_lines, answer_json_requests
 from modelframes.queries.shared import STAGE_HEADS, number_sql, per_feature, prediction_sql, registry_tables, resolved_sql
 from modelframes.session import scratch_path
-from modelframes.sources.output import OutputFolder
 from modelframes.sources.tables import FEATURE_HEADERS, FEATURES, read_table, stream_table
-from modelframes.streaming.serving import read_responses, serve_lines, serve_requests
+from modelframes.streaming.serving import read_line_predictions, read_responses, serve_lines, serve_requests
 
 _ADDRESSED = f"""{STAGE_HEADS},
     addressed AS (
@@ -86,8 +86,8 @@ PARSED_LINES_SQL = f"""
 
 def predict_feature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A named class for every comma-separated request, from the registered model that it asks for."""
-    addressed = registry.with_registered_scorer(_requests(spark, data_dir, LINE), *registry_tables(spark, data_dir))
-    named = with_class_names(requests.predict_feature_lines(addressed, FEATURES), read_table(spark, data_dir, "species"), "prediction")
+    addressed = registry.with_registered_model(_requests(spark, data_dir, LINE), *registry_tables(spark, data_dir))
+    named = with_class_names(answer_feature_lines(addressed, FEATURES), read_table(spark, data_dir, "species"), "prediction")
     return named.select("request_id", "status", *FEATURES, "prediction", "class_name")
 
 
@@ -99,8 +99,8 @@ LINE_CLASSES_SQL = f"""
 
 def build_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status code and JSON body that each JSON request is answered with."""
-    addressed = registry.with_registered_scorer(_requests(spark, data_dir, SINGLE, BATCH), *registry_tables(spark, data_dir))
-    return requests.build_responses(addressed, FEATURE_HEADERS).withColumn("body", F.to_json("body"))
+    addressed = registry.with_registered_model(_requests(spark, data_dir, SINGLE, BATCH), *registry_tables(spark, data_dir))
+    return answer_json_requests(addressed, FEATURE_HEADERS).withColumn("body", F.to_json("body"))
 
 
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +112,9 @@ def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions written once all comma-separated requests have streamed in."""
-    folder = OutputFolder(spark, scratch_path(spark, "line-predictions"))
-    serve_lines(stream_table(spark, data_dir, "serving_requests"), *registry_tables(spark, data_dir), folder.root).awaitTermination()
-    return folder.appended("line_predictions")
+    output = scratch_path(spark, "line-predictions")
+    serve_lines(stream_table(spark, data_dir, "serving_requests"), *registry_tables(spark, data_dir), output).awaitTermination()
+    return read_line_predictions(spark, output)
 
 
 STREAMED_LINES_SQL = f"WITH {_FEATURE_LINES} SELECT request_id, model_name, resolved_version, status, prediction FROM predicted_lines"

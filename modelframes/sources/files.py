@@ -46,10 +46,15 @@ def write_json(df: DataFrame, path: str) -> None:
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
 def write_document(spark: SparkSession, document: Any, path: str) -> None:
     """Write a small JSON document, such as settings or fitted statistics, to a new file."""
     file_system, location = hadoop_path(spark, path)

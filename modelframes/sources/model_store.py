@@ -7,7 +7,7 @@ import io
 from dataclasses import fields
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from modelframes.functions.columns import column
 from modelframes.models.base import Classifier
@@ -61,10 +61,14 @@ def save_model(commit: Commit, run_id: str, model: Classifier, example: list[dic
 
 def load_model(folder: OutputFolder, run_id: str) -> Classifier:
     """The model that a run saved. Its ``transform`` refuses input that lacks a column of the signature."""
-    path = folder.latest_path(f"models/{run_id}")
-    saved = read_document(folder.spark, f"{path}/model.json")
+    return load_model_at(folder.spark, folder.latest_path(f"models/{run_id}"))
+
+
+def load_model_at(spark: SparkSession, path: str) -> Classifier:
+    """The same, given the ``model_path`` in the run's record."""
+    saved = read_document(spark, f"{path}/model.json")
     return _KINDS[saved["kind"]](
         **{name: tuple(value) if isinstance(value, list) else value for name, value in saved["values"].items()},
         **{name: np.load(io.BytesIO(base64.b64decode(text))) for name, text in saved["arrays"].items()},
-        **{name: folder.spark.read.parquet(f"{path}/{name}") for name in saved["tables"]},
+        **{name: spark.read.parquet(f"{path}/{name}") for name in saved["tables"]},
     )

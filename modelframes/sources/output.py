@@ -15,10 +15,11 @@ from modelframes.sources import files
 
 @dataclass(frozen=True)
 class Commit:
-    """The named results of one execution of a job, while they are being written."""
+    """The named results of one execution of a job. They are written under ``root`` and end up in ``destination``."""
 
     spark: SparkSession
     root: str
+    destination: str
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -55,7 +56,7 @@ class OutputFolder:
         file_system, source = files.hadoop_path(self.spark, staging)
         _, target = files.hadoop_path(self.spark, f"{self.root}/commit-{self.last_commit() + 1:08d}")
         file_system.mkdirs(source)
-        yield Commit(self.spark, staging)
+        yield Commit(self.spark, staging, file_system.makeQualified(target).toString())
         if file_system.exists(target) or not file_system.rename(source, target):
             raise OSError(f"Another job has committed to {self.root} in the meantime.")
 
@@ -78,9 +79,11 @@ class OutputFolder:
         paths = self.paths(name)
         return self.spark.read.parquet(paths[-1]) if paths else default
 
-    def appended(self, name: str) -> DataFrame | None:
-        """A table to which each commit adds rows."""
+    def appended(self, name: str, since: str | None = None) -> DataFrame | None:
+        """A table to which each commit adds rows, or what was added after the last commit of the result ``since``."""
         paths = self.paths(name)
+        if since is not None and (marks := self.paths(since)):
+            paths = [path for path in paths if path.removesuffix(name) > marks[-1].removesuffix(since)]
         return self.spark.read.parquet(*paths) if paths else None
 
     def _glob(self, pattern: str) -> list[str]:

@@ -11,16 +11,19 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelframes.functions.scoring import SCORER_TYPE
 from modelframes.session import small_table
 from modelframes.sources.output import Commit, OutputFolder
 
 RECORD_SCHEMA = """
     run_id string, experiment string, run_name string, model_type string, start_time timestamp,
-    params map<string, string>, metrics map<string, double>"""
+    params map<string, string>, metrics map<string, double>, model_path string"""
 
 
 @dataclass(frozen=True)
 class Run:
+    """A run that has a ``model_type`` saves a model under its id."""
+
     experiment: str
     run_name: str
     params: Mapping[str, Any]
@@ -32,7 +35,14 @@ class Run:
 
 def record_runs(commit: Commit, runs: Iterable[Run]) -> None:
     """Record the handful of runs of a training job."""
-    rows = [{**asdict(run), "params": {name: str(value) for name, value in run.params.items()}} for run in runs]
+    rows = [
+        {
+            **asdict(run),
+            "params": {name: str(value) for name, value in run.params.items()},
+            "model_path": f"{commit.destination}/models/{run.run_id}" if run.model_type else None,
+        }
+        for run in runs
+    ]
     commit.table("runs", small_table(commit.spark, rows, RECORD_SCHEMA).coalesce(1))
 
 
@@ -49,6 +59,7 @@ def record_file_runs(
         F.current_timestamp().alias("start_time"),
         F.map_filter(named, lambda _, value: value.isNotNull()).alias("params"),
         F.map_filter(metrics, lambda _, value: value.isNotNull()).alias("metrics"),
+        F.lit(None).cast("string").alias("model_path"),
     )
     commit.table("runs", records)
 
@@ -56,7 +67,8 @@ def record_file_runs(
 def recorded_runs(folder: OutputFolder) -> DataFrame:
     """The runs recorded in a folder. Only finished jobs commit, so all of them are finished."""
     params = F.map_entries("params").cast("array<struct<param_name string, param_value string>>")
-    return folder.appended("runs").withColumns({"run_status": F.lit("FINISHED"), "params": params}).drop("metrics")
+    columns = {"run_status": F.lit("FINISHED"), "params": params, "scorer": F.lit(None).cast(SCORER_TYPE)}
+    return folder.appended("runs").withColumns(columns).drop("metrics")
 
 
 def recorded_metrics(folder: OutputFolder) -> DataFrame:

@@ -15,6 +15,8 @@ FEATURE_HEADERS = {
 }
 FEATURES = tuple(FEATURE_HEADERS)
 SPECIMENS = Roles(id="specimen_id", features=FEATURES, label="class_label")
+# A stream takes at most this many new files at a time.
+FILES_PER_DELIVERY = 10_000
 
 SCHEMAS = {
     "species": "class_label bigint, class_name string",
@@ -58,8 +60,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_delivery: int = 10_000) -> DataFrame:
-    """Follow the same table as a stream, in deliveries of at most ``files_per_delivery`` new files."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_delivery)
+def stream_files(spark: SparkSession, path: str, name: str, files_per_delivery: int = FILES_PER_DELIVERY) -> DataFrame:
+    """Follow a folder in which Parquet files with the columns of the table ``name`` arrive."""
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_delivery).parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_delivery: int = FILES_PER_DELIVERY) -> DataFrame:
+    """Follow ``<data_dir>/<name>.parquet`` as a stream."""
     # A file stream must name a folder or a pattern. This pattern matches only the table, be it a file or a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", name, files_per_delivery)

@@ -71,17 +71,18 @@ class Uploads:
     def from_folder(
         cls, spark: SparkSession, path: str, address: Address = Address(), label_path: str | None = None
     ) -> Uploads:
-        """One CSV file or a folder of them. Large files are read in splits, and ``batch_id`` is a hash of the path.
+        """One CSV file or a folder of them. Large files are read in splits.
 
-        ``label_path`` is one label file, or a folder in which label files are named like their data files.
+        ``label_path`` is one label file, or a folder in which label files are named like their data files. A file's
+        ``batch_id`` is a hash of its path, its lines and the address, so only the same request is the same batch.
         """
-        files, lines = _read_numbered_lines(spark, path)
+        files, lines = _read_numbered_lines(spark, path, address)
         files = files.withColumns(address.columns())
         if label_path is None:
             files = files.withColumn("n_label_lines", F.lit(None).cast("bigint"))
             return cls(files.select(*_FILE_COLUMNS), lines.withColumn("label_line", F.lit(None).cast("string")))
 
-        label_files, label_lines = _read_numbered_lines(spark, label_path)
+        label_files, label_lines = _read_numbered_lines(spark, label_path, address)
         base_name = F.substring_index("file_path", "/", -1)
         label_files = label_files.select(
             base_name.alias("label_name"), F.col("batch_id").alias("label_id"), F.col("n_lines").alias("n_label_lines")
@@ -134,7 +135,7 @@ def _data_line_count(lines: str) -> Column:
     return F.greatest(F.size(lines) - 1, F.lit(0)).cast("bigint")
 
 
-def _read_numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def _read_numbered_lines(spark: SparkSession, path: str, address: Address) -> tuple[DataFrame, DataFrame]:
     """Files and numbered data lines, from each line's position in its split and the sizes of the earlier splits."""
     scanned = materialize(
         spark.read.text(path, lineSep="\n")
@@ -145,19 +146,27 @@ def _read_numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, Dat
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
         .where(F.trim("line") != "")
-        .withColumns({"batch_id": F.xxhash64("file_path"), "position": F.monotonically_increasing_id()})
+        .withColumn("position", F.monotonically_increasing_id())
     )
-    so_far = Window.partitionBy("batch_id").orderBy("split")
+    whole_file = Window.partitionBy("file_path")
+    so_far = whole_file.orderBy("split")
     splits = materialize(
-        scanned.groupBy("batch_id", "file_path", "received_at", "split")
-        .agg(F.count("*").alias("n"), F.max("position").alias("end"), F.min_by("line", "position").alias("first_line"))
-        .withColumn("header", trimmed_fields(F.first("first_line").over(so_far)))
-        .withColumn("offset", F.sum("n").over(so_far) - 1 - F.col("end"))
+        scanned.groupBy("file_path", "received_at", "split")
+        .agg(
+            F.count("*").alias("n"),
+            F.max("position").alias("end"),
+            F.min_by("line", "position").alias("first_line"),
+            F.sum(F.hash("line")).alias("checksum"),
+        )
+        .withColumns(
+            {
+                "batch_id": F.xxhash64("file_path", F.try_sum("checksum").over(whole_file), F.lit(repr(address))),
+                "header": trimmed_fields(F.first("first_line").over(so_far)),
+                "offset": F.sum("n").over(so_far) - 1 - F.col("end"),
+            }
+        )
     )
     files = splits.groupBy("batch_id", "file_path", "received_at", "header").agg((F.sum("n") - 1).alias("n_lines"))
-    lines = (
-        lookup(scanned, splits.select("batch_id", "split", "header", "offset"), ["batch_id", "split"], "inner")
-        .select("batch_id", (F.col("position") + F.col("offset")).cast("int").alias("row_no"), "header", "line")
-        .where("row_no > 0")
-    )
-    return files, lines
+    placed = lookup(scanned, splits.select("file_path", "split", "batch_id", "header", "offset"), ["file_path", "split"])
+    lines = placed.select("batch_id", (F.col("position") + F.col("offset")).alias("row_no"), "header", "line")
+    return files, lines.where("row_no > 0")

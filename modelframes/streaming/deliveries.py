@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,9 +37,18 @@ def start_deliveries(
 def without_copies(stream: DataFrame, key: list[str], time: str, max_lateness: str | None = None) -> DataFrame:
     """Let each key through once.
 
-    By default keys are remembered for good, since no row may be lost however late it is. Where the source does promise a
-    bound such as ``"7 days"``, giving it lets the state store forget older keys.
+    By default keys are remembered for good, since no row may be lost however late it is. Where the source does promise
+    a bound such as ``"7 days"``, giving it lets the state store forget older keys.
     """
+
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    # On a stream, Spark drops no copies before the shuffle, so a flood of one row would all go to one task.
+    thinned = stream.mapInArrow(first_of_each_key, stream.schema)
     if max_lateness is None:
-        return stream.dropDuplicates(key)
-    return stream.withWatermark(time, max_lateness).dropDuplicatesWithinWatermark(key)
+        return thinned.dropDuplicates(key)
+    return thinned.withWatermark(time, max_lateness).dropDuplicatesWithinWatermark(key)

@@ -1,7 +1,7 @@
 """Keeping performance entries and degradation verdicts up to date as predictions and log entries arrive.
 
 What these jobs remember lies in tables of the output folder, not in per-model stream state, so the history of a busy
-model is spread over many tasks like any other table.
+model is spread over many tasks like any other table. A delivery writes only the days or models that it touches.
 """
 
 from __future__ import annotations
@@ -15,28 +15,44 @@ from modelframes.operators import monitoring
 from modelframes.operators.evaluation import attach_labels
 from modelframes.operators.monitoring import DegradationRule
 from modelframes.operators.relational import lookup
+from modelframes.session import materialize
+from modelframes.sources.keyed_table import KeyedTable
 from modelframes.sources.output import Commit, OutputFolder
 from modelframes.streaming.deliveries import start_deliveries, without_copies
 
 DAILY_ENTRY = ("model_name", "model_version", "window_start")
 
 
+def daily_log(folder: OutputFolder) -> KeyedTable:
+    """What ``track_daily_metrics`` keeps: one entry per model version and UTC day."""
+    return KeyedTable(folder, "daily_log", DAILY_ENTRY)
+
+
+def verdicts(folder: OutputFolder) -> KeyedTable:
+    """What ``watch_degradation`` keeps: the last verdict on every model. Its changes are the fresh verdicts."""
+    return KeyedTable(folder, "verdicts", ("model_name",))
+
+
 def track_daily_metrics(
     predictions: DataFrame, ground_truth: DataFrame, output: str, interval: str | None = None, max_lateness: str | None = None
 ) -> StreamingQuery:
-    """Keep ``daily_log``, one entry per model version and UTC day.
+    """Keep the ``daily_log`` up to date.
 
     Each delivery adds to the stored confusion ``cells``, so a late row corrects its own day without a rescan.
     """
     folder = OutputFolder(predictions.sparkSession, output)
+    cells = KeyedTable(folder, "cells", DAILY_ENTRY)
 
     def add(delivery: DataFrame, commit: Commit) -> None:
         relevant = lookup(ground_truth, delivery.select("sample_id"), "sample_id", "semi")
         labeled = attach_labels(delivery, relevant).withColumn("window_start", utc_midnight(F.col("scored_at")))
-        new = monitoring.batch_cells(labeled, DAILY_ENTRY)
-        cells = new.unionByName(folder.latest("cells", new.limit(0)))
-        stored = commit.table("cells", cells.groupBy(*DAILY_ENTRY, "actual", "prediction").agg(F.sum("n").alias("n")))
-        commit.table("daily_log", monitoring.batch_metrics(stored, DAILY_ENTRY).drop("n_failed"))
+        counted, earlier = monitoring.batch_cells(labeled, DAILY_ENTRY), cells.read()
+        if earlier is not None:
+            new = materialize(counted)
+            both = new.unionByName(earlier.join(new, list(DAILY_ENTRY), "semi"))
+            counted = both.groupBy(*DAILY_ENTRY, "actual", "prediction").agg(F.sum("n").alias("n"))
+        entries = monitoring.batch_metrics(cells.replace(commit, counted), DAILY_ENTRY)
+        daily_log(folder).replace(commit, entries.drop("n_failed"))
 
     used = predictions.where(F.col("prediction").isNotNull()).select(
         "sample_id", "arm", "model_name", "model_version", "scored_at", "prediction"
@@ -49,22 +65,23 @@ def watch_degradation(
 ) -> StreamingQuery:
     """Judge a model again whenever its log grows, over the ``days`` up to its own latest entry, ``as_of``.
 
-    Each delivery commits ``new_verdicts``, all current ``verdicts``, and ``look_back``: the entries that can still
-    count. A model's ``as_of`` only moves forward, so what has dropped out is never needed again.
+    Each delivery commits the grown models' ``verdicts`` and their ``look_back``: the entries that can still count. A
+    model's ``as_of`` only moves forward, so what has dropped out is never needed again.
     """
     folder = OutputFolder(entries.sparkSession, output)
+    look_back = KeyedTable(folder, "look_back", ("model_name",))
 
     def judge(delivery: DataFrame, commit: Commit) -> None:
-        remembered = folder.latest("look_back", delivery.limit(0)).drop("as_of")
-        known = monitoring.distinct_entries(remembered.unionByName(delivery))
-        dated = lookup(known, known.groupBy("model_name").agg(F.max("logged_at").alias("as_of")), "model_name")
+        known, remembered = delivery, look_back.read()
+        if remembered is not None:
+            of_grown_models = lookup(remembered, delivery.select("model_name").distinct(), "model_name", "semi")
+            known = delivery.unionByName(of_grown_models.drop("as_of"))
+        latest = known.groupBy("model_name").agg(F.max("logged_at").alias("as_of"))
+        dated = lookup(monitoring.distinct_entries(known), latest, "model_name")
         is_recent = F.unix_micros("as_of") - F.unix_micros("logged_at") <= days * MICROS_PER_DAY
-        recent = commit.table("look_back", dated.where(is_recent))
-
-        grown = lookup(recent, delivery.select("model_name").distinct(), "model_name", "semi")
-        fresh = commit.table("new_verdicts", monitoring.detect_degradation(grown, rule, also=[F.max("as_of").alias("as_of")]))
-        unchanged = folder.latest("verdicts", fresh.limit(0)).join(fresh, "model_name", "anti")
-        commit.table("verdicts", unchanged.unionByName(fresh))
+        recent = look_back.replace(commit, dated.where(is_recent))
+        fresh = monitoring.detect_degradation(recent, rule, also=[F.max("as_of").alias("as_of")])
+        verdicts(folder).replace(commit, fresh)
 
     needed = entries.select(*monitoring.ENTRY_KEY, "logged_at", "has_labels", *monitoring.METRICS)
     return start_deliveries(needed, folder, judge, interval)

@@ -1,4 +1,4 @@
-"""Answering a stream of prediction requests with the registered models."""
+"""Answering a stream of prediction requests with the models that are registered when the stream starts."""
 
 from __future__ import annotations
 
@@ -7,14 +7,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from modelframes.operators.registry import with_registered_scorer
-from modelframes.operators.requests import BATCH, LINE, RESPONSE_SCHEMA, SINGLE, build_responses, predict_feature_lines
+from modelframes.operators.registry import registered_models, resolve_versions
+from modelframes.operators.requests import BATCH, LINE, RESPONSE_SCHEMA, SINGLE
+from modelframes.plans.serving import answer_feature_lines, answer_json_requests
+from modelframes.session import materialize
 from modelframes.sources.files import read_json
 from modelframes.sources.output import Commit, OutputFolder
 from modelframes.sources.tables import FEATURE_HEADERS, FEATURES
 from modelframes.streaming.deliveries import start_deliveries, without_copies
 
+LINE_PREDICTION_SCHEMA = "request_id bigint, model_name string, resolved_version int, status string, prediction bigint"
+
 
 def serve_requests(
     requests: DataFrame,
@@ -26,9 +31,10 @@ def serve_requests(
     headers: Mapping[str, str] = FEATURE_HEADERS,
 ) -> StreamingQuery:
     """Commit one of the JSON ``responses`` per request. A bad request gets an error response and stops nothing."""
+    models = materialize(registered_models(versions, runs))
 
     def answer(delivery: DataFrame, commit: Commit) -> None:
-        commit.json("responses", build_responses(with_registered_scorer(delivery, versions, runs), headers))
+        commit.json("responses", answer_json_requests(resolve_versions(delivery, models), headers))
 
     wanted = without_copies(requests.where(F.col("endpoint").isin(SINGLE, BATCH)), ["request_id"], "received_at", max_lateness)
     return start_deliveries(wanted, OutputFolder(requests.sparkSession, output), answer, interval)
@@ -44,10 +50,11 @@ def serve_lines(
     features: Sequence[str] = FEATURES,
 ) -> StreamingQuery:
     """Commit one of the ``line_predictions`` per comma-separated request, with its status and the version used."""
+    models = materialize(registered_models(versions, runs))
 
     def answer(delivery: DataFrame, commit: Commit) -> None:
-        predicted = predict_feature_lines(with_registered_scorer(delivery, versions, runs), features)
-        commit.table("line_predictions", predicted.select("request_id", "model_name", "resolved_version", "status", "prediction"))
+        predicted = answer_feature_lines(resolve_versions(delivery, models), features)
+        commit.table("line_predictions", predicted.to(StructType.fromDDL(LINE_PREDICTION_SCHEMA)))
 
     wanted = without_copies(requests.where(F.col("endpoint") == LINE), ["request_id"], "received_at", max_lateness)
     return start_deliveries(wanted, OutputFolder(requests.sparkSession, output), answer, interval)
@@ -56,3 +63,8 @@ def serve_lines(
 def read_responses(spark: SparkSession, output: str) -> DataFrame:
     """All responses committed so far."""
     return read_json(spark, OutputFolder(spark, output).paths("responses"), RESPONSE_SCHEMA)
+
+
+def read_line_predictions(spark: SparkSession, output: str) -> DataFrame:
+    """All answers to comma-separated requests committed so far."""
+    return spark.read.schema(LINE_PREDICTION_SCHEMA).parquet(*OutputFolder(spark, output).paths("line_predictions"))

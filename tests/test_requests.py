@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelframes.operators import requests
-from modelframes.operators.registry import with_registered_scorer
+from modelframes.operators.registry import with_registered_model
 from modelframes.operators.requests import BATCH, LINE, SINGLE
+from modelframes.plans.serving import answer_json_requests
 from modelframes.queries import serving
 from modelframes.sources.tables import FEATURE_HEADERS, FEATURES, read_table
 from tests.made_up import registry_with_scorers
@@ -157,7 +158,7 @@ def test_responses_carry_predictions_or_an_error(spark):
     ]
     answers = []
     for part in asked:
-        responses = requests.build_responses(with_registered_scorer(part, *registry_with_scorers(spark)), FEATURE_HEADERS)
+        responses = answer_json_requests(with_registered_model(part, *registry_with_scorers(spark)), FEATURE_HEADERS)
         answers += [(code, json.loads(body)) for _, code, body in tuples(responses.withColumn("body", F.to_json("body")))]
     assert answers == [
         (200, {"prediction": 0, "model_info": {"model_name": "sorter", "version": 9, "stage": "Production"}}),

@@ -1,16 +1,29 @@
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from modelframes.roles import MAX_CLASSES, collect_per_class
-from modelframes.session import materialize, shared_folder
+from modelframes.session import broadcast_limit, materialize, shared_folder, small_table
+from modelframes.sources.keyed_table import KeyedTable
 from modelframes.sources.output import OutputFolder
+from tests.support import settings, tuples
 
 
 def test_lineage_is_cut_in_the_configured_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(5)).inputFiles())
+    configured = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(configured.glob("*/rdd-*"))
+    stored = materialize(spark.range(5))
+    assert len(set(configured.glob("*/rdd-*")) - before) == 1
+    assert stored.count() == 5
+
+
+@pytest.mark.parametrize(("setting", "limit"), [("10485760b", 10 << 20), ("2MB", 2 << 20), ("1g", 1 << 30), ("-1", -1)])
+def test_the_broadcast_limit_is_the_sessions(spark, setting, limit):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
+        assert broadcast_limit(spark) == limit
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -38,3 +51,19 @@ def test_the_slower_of_two_writers_fails(spark, output):
     with pytest.raises(OSError, match="Another job"), folder.commit(), folder.commit():
         pass
     assert folder.last_commit() == 1
+
+
+def test_a_keyed_table_writes_only_changes_and_folds_them_now_and_then(spark, output):
+    def rows(content):
+        listed = [{"key": key, "value": value} for key, values in content.items() for value in values]
+        return small_table(spark, listed, "key string, value int")
+
+    folder, expected = OutputFolder(spark, output), {"a": [1, 2], "b": [3], None: [4]}
+    keyed, seed = KeyedTable(folder, "values", ("key",), max_pieces=3), rows(expected)
+    for changes in ({"a": [5]}, {None: [6, 7], "c": [8]}, {"a": [9, 10]}, {}):
+        with folder.commit() as commit:
+            keyed.replace(commit, rows(changes), seed)
+        expected.update(changes)
+        assert tuples(keyed.read()) == tuples(rows(expected))
+        assert tuples(keyed.last_changes()) == tuples(rows(changes))
+    assert len(folder.paths("values/base")) == 2

@@ -13,7 +13,7 @@ from modelframes.queries import monitoring, serving
 from modelframes.queries.shared import registry_tables
 from modelframes.sources.output import OutputFolder
 from modelframes.sources.tables import read_table, stream_table
-from modelframes.streaming.monitoring import track_daily_metrics, watch_degradation
+from modelframes.streaming.monitoring import daily_log, track_daily_metrics, verdicts, watch_degradation
 from modelframes.streaming.serving import read_responses, serve_requests
 from tests.support import assert_same_rows, records, run_sql, settings, stopped_after_commit, stopped_before_commit, tuples
 
@@ -49,14 +49,14 @@ def assert_equals_sql(df, sql, data_dir):
 def test_daily_metrics_count_copies_once_and_late_rows_in_their_utc_day(spark, data_dir, output, deliver):
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         deliver("prediction_log", lambda stream: track_daily_metrics(stream, read_table(spark, data_dir, "ground_truth"), output))
-    assert len(OutputFolder(spark, output).paths("daily_log")) == 3
-    assert_equals_sql(OutputFolder(spark, output).latest("daily_log"), monitoring.DAILY_METRICS_SQL, data_dir)
+    assert len(OutputFolder(spark, output).paths("daily_log/changes")) == 3
+    assert_equals_sql(daily_log(OutputFolder(spark, output)).read(), monitoring.DAILY_METRICS_SQL, data_dir)
 
 
 def test_verdicts_keep_each_look_back_across_deliveries(spark, data_dir, output, deliver):
     deliver("performance_log", lambda stream: watch_degradation(stream, output))
-    assert len(OutputFolder(spark, output).paths("new_verdicts")) == 3
-    assert_equals_sql(OutputFolder(spark, output).latest("verdicts"), monitoring.LATEST_VERDICTS_SQL, data_dir)
+    assert len(OutputFolder(spark, output).paths("verdicts/changes")) == 3
+    assert_equals_sql(verdicts(OutputFolder(spark, output)).read(), monitoring.LATEST_VERDICTS_SQL, data_dir)
 
 
 @pytest.mark.parametrize("max_lateness", [None, "60 days"])

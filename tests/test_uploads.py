@@ -13,7 +13,7 @@ from modelframes.operators.csv_lines import infer_column_types
 from modelframes.operators.monitoring import LookBack
 from modelframes.plans.batch_scoring import predict_uploads, try_model_on_uploads
 from modelframes.plans.ingestion import ingest_uploads
-from modelframes.plans.tracking import score_track_and_check, track_uploads
+from modelframes.plans.tracking import score_track_and_check, stored_log, track_uploads
 from modelframes.plans.validation import roll_back_degraded, validate_uploads
 from modelframes.sources.output import OutputFolder
 from modelframes.sources.run_records import recorded_metrics, recorded_runs
@@ -79,6 +79,15 @@ def test_files_read_in_splits_give_the_lines_that_a_table_gives(spark, tmp_path)
     assert tuples(read.files, *described) == tuples(held.files, *described)
 
 
+def test_a_file_is_a_new_batch_when_its_lines_or_its_address_change(spark, tmp_path):
+    def batch_id(line, model_name):
+        (tmp_path / "daily.csv").write_text(f"{HEADER}\n{line}")
+        return Uploads.from_folder(spark, str(tmp_path), Address(model_name)).files.first().batch_id
+
+    first, again = batch_id("1,1,1,1", "sorter"), batch_id("1,1,1,1", "sorter")
+    assert first == again and first not in (batch_id("2,1,1,1", "sorter"), batch_id("1,1,1,1", "other"))
+
+
 def test_predictions_keep_every_input_column_and_are_written_once(spark, folder, capsys):
     files = [
         {"data_csv": MESSY, "stage": "Staging"},
@@ -134,7 +143,7 @@ def test_tracking_aligns_labels_by_position_and_logs_each_batch_once(spark, fold
 
     columns = ("batch_id", "version_text", "batch_size", "has_labels", "accuracy", "precision_score")
     assert tuples(entries, *columns) == [(1, "10", 3, True, 0.5, 1.0), (2, None, 3, False, None, None)]
-    assert tuples(folder.latest("performance_log"), "batch_id", "batch_size", "site") == [(1, 3, "north"), (2, 3, "north"), (1_000, 10, None)]
+    assert tuples(stored_log(folder).read(), "batch_id", "batch_size", "site") == [(1, 3, "north"), (2, 3, "north"), (1_000, 10, None)]
     assert tuples(folder.latest("mismatched_labels"), "batch_id", "n_lines", "n_label_lines") == [(2, 4, 1)]
     assert tuples(folder.latest("rejected_files"), "batch_id", "reason") == [(3, "no_model")]
 
@@ -148,7 +157,7 @@ def test_the_scoring_workflow_resumes_after_any_stage(spark, folder, stages_done
         score_track_and_check(*arguments)
     verdicts = score_track_and_check(*arguments)
     assert tuples(verdicts, "n_batches", "new_batches", "degradation", "degraded") == [(10, 5, 0.4, True)]
-    assert (folder.appended("lines").count(), folder.latest("performance_log").count()) == (10, 10)
+    assert (folder.appended("lines").count(), stored_log(folder).read().count()) == (10, 10)
 
 
 def test_validation_promotes_on_request_and_explains_what_it_skips(spark, folder):
