@@ -69,7 +69,9 @@ ONE_MODEL = option("--model-name", "only this model")
 CONFIDENCE = option("--confidence", "confidence level of the significance test", type=float, default=0.95)
 INTERVAL = option("--interval", "keep running and look for new files this often, e.g. '1 minute'")
 MAX_LATENESS = option("--max-lateness", "how late rows and their copies can be, e.g. '7 days'; else without bound")
-FEATURE_NAMES = option("--features", "the model's features as NAME or NAME=HEADER, if not the flower measurements", nargs="+")
+FEATURE_NAMES = option(
+    "--features", "the model's features as NAME or NAME=HEADER, if not the flower measurements", nargs="+"
+)
 CSV_INPUT = (option("--input", "a CSV file or a folder of them", required=True), FEATURE_NAMES)
 ADDRESS = (
     option("--model-name", "the registered model"),

@@ -62,7 +62,9 @@ def _release(workspace: Workspace, args: Namespace) -> Release:
     table = _labeled_table(workspace, args)
     train, test = _train_and_test(table.rows.where(table.roles.is_usable()), table, args)
     known = workspace.versions(), workspace.runs()
-    return Release(args.name, args.model_name, train, test, table.roles, *known, workspace.output(REGISTRY), args.confidence)
+    return Release(
+        args.name, args.model_name, train, test, table.roles, *known, workspace.output(REGISTRY), args.confidence
+    )
 
 
 @commands.taking(*LABELED_INPUT)
@@ -118,7 +120,9 @@ def prepare(workspace: Workspace, args: Namespace) -> DataFrame:
 def train(workspace: Workspace, args: Namespace) -> DataFrame:
     """Train a random forest, measure it on a holdout, record the run and save the model."""
     table, output = _labeled_table(workspace, args), workspace.output("training")
-    run = training.train_and_log(table.rows, table.roles, output, args.trees, args.max_depth, args.seed, args.test_size).run
+    run = training.train_and_log(
+        table.rows, table.roles, output, args.trees, args.max_depth, args.seed, args.test_size
+    ).run
     schema = "run_id string, training_samples bigint, test_samples bigint, accuracy double"
     return small_table(workspace.spark, [{"run_id": run.run_id, **run.metrics}], schema)
 
@@ -149,7 +153,9 @@ def cross_validate(workspace: Workspace, args: Namespace) -> DataFrame:
     """Cross-validate classifier families under several fold strategies, and measure their overfitting."""
     table, output = _labeled_table(workspace, args), workspace.output("cross-validation")
     models = args.models or cross_validation.DEFAULT_FAMILIES
-    return cross_validation.cross_validate_models(table.rows, table.roles, output, models, args.strategies, args.folds, args.seed)
+    return cross_validation.cross_validate_models(
+        table.rows, table.roles, output, models, args.strategies, args.folds, args.seed
+    )
 
 
 @commands.taking(
@@ -185,7 +191,9 @@ def retune(workspace: Workspace, args: Namespace) -> DataFrame:
 _LEADERBOARD_VIEWS = {"top": runs.top_models, "winners": runs.experiment_winners, "stats": runs.leaderboard_stats}
 
 
-@commands.taking(option("--view", "the best three, the awards, or statistics", choices=_LEADERBOARD_VIEWS, default="top"))
+@commands.taking(
+    option("--view", "the best three, the awards, or statistics", choices=_LEADERBOARD_VIEWS, default="top")
+)
 def leaderboard(workspace: Workspace, args: Namespace) -> DataFrame:
     """Show how the finished runs of every experiment compare."""
     return _LEADERBOARD_VIEWS[args.view](runs.leaderboard(workspace.runs(), workspace.run_metrics()))

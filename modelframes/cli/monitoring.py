@@ -42,7 +42,9 @@ def _no_models(workspace: Workspace) -> DataFrame:
     return small_table(workspace.spark, [], "model_name string")
 
 
-@commands.taking(*TRACKED_FILES, option("--metadata", "further columns as NAME=VALUE", nargs="+", type=key_and_value, default=()))
+@commands.taking(
+    *TRACKED_FILES, option("--metadata", "further columns as NAME=VALUE", nargs="+", type=key_and_value, default=())
+)
 def track(workspace: Workspace, args: Namespace) -> DataFrame:
     """Score files against their label files, and add one entry each to the performance log."""
     known = workspace.versions(), workspace.runs(), workspace.performance_log()
@@ -64,7 +66,9 @@ def log_batches(workspace: Workspace, args: Namespace) -> DataFrame:
     """Add an entry for every batch of logged predictions to the performance log."""
     predictions = workspace.spark.read.schema(SCHEMAS["prediction_log"]).parquet(args.input)
     truth = workspace.spark.read.schema(SCHEMAS["ground_truth"]).parquet(args.truth)
-    return tracking.log_prediction_batches(predictions, truth, workspace.performance_log(), workspace.output(MONITORING))
+    return tracking.log_prediction_batches(
+        predictions, truth, workspace.performance_log(), workspace.output(MONITORING)
+    )
 
 
 @commands.taking(*LOOK_BACK)
@@ -94,7 +98,9 @@ def check(workspace: Workspace, args: Namespace) -> DataFrame:
     return verdicts.orderBy(verdicts["degradation"].desc(), "model_name")
 
 
-@commands.taking(*CSV_INPUT, arguments.MODEL_NAME, arguments.AS_OF, arguments.DAYS, *DEGRADATION_RULE, arguments.CONFIDENCE)
+@commands.taking(
+    *CSV_INPUT, arguments.MODEL_NAME, arguments.AS_OF, arguments.DAYS, *DEGRADATION_RULE, arguments.CONFIDENCE
+)
 def roll_back(workspace: Workspace, args: Namespace) -> DataFrame:
     """If the model has degraded, bring back its previous version where that does clearly better on labeled files."""
     return validation.roll_back_degraded(

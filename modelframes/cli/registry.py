@@ -63,10 +63,16 @@ def move(workspace: Workspace, args: Namespace) -> DataFrame:
     return _issue(workspace, args, {"event_kind": "transition", **target})
 
 
-@commands.taking(MODEL_NAME, MODEL_VERSION, option("--aliases", "names that now mean this version", nargs="+", default=()), *NOTES)
+@commands.taking(
+    MODEL_NAME, MODEL_VERSION, option("--aliases", "names that now mean this version", nargs="+", default=()), *NOTES
+)
 def annotate(workspace: Workspace, args: Namespace) -> DataFrame:
     """Give a version aliases, tags or a description."""
-    _issue(workspace, args, *registration.note_commands(args.model_version, args.aliases, dict(args.tags), args.description))
+    _issue(
+        workspace,
+        args,
+        *registration.note_commands(args.model_version, args.aliases, dict(args.tags), args.description),
+    )
     return notes(workspace, args)
 
 

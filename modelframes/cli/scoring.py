@@ -32,7 +32,9 @@ def ingest(workspace: Workspace, args: Namespace) -> DataFrame:
     return ingestion.ingest_uploads(uploads_of(workspace, args), workspace.output("ingestion"), headers_of(args))
 
 
-@commands.taking(*CSV_INPUT, *arguments.ADDRESS, option("--output", "where the predictions go; else into the workspace"))
+@commands.taking(
+    *CSV_INPUT, *arguments.ADDRESS, option("--output", "where the predictions go; else into the workspace")
+)
 def predict(workspace: Workspace, args: Namespace) -> DataFrame:
     """Score files with a registered model or a run's model, and write the predictions as CSV."""
     uploads, output = uploads_of(workspace, args), args.output or workspace.output("predictions")
@@ -48,7 +50,9 @@ def predict(workspace: Workspace, args: Namespace) -> DataFrame:
 def test(workspace: Workspace, args: Namespace) -> DataFrame:
     """Try a run's model on files, with class names, confidence and all probabilities."""
     known = workspace.runs(), workspace.table("species")
-    tried = batch_scoring.try_model_on_uploads(uploads_of(workspace, args), *known, workspace.output("trials"), headers_of(args))
+    tried = batch_scoring.try_model_on_uploads(
+        uploads_of(workspace, args), *known, workspace.output("trials"), headers_of(args)
+    )
     return tried.drop("header", "line", "actual", "problem", "status").orderBy("batch_id", "row_no")
 
 

@@ -36,7 +36,9 @@ def to_byte_matrix(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def to_binary(matrix: np.ndarray) -> pa.BinaryArray:
     """One binary value per row of a matrix of bytes."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())])
+    return pa.Array.from_buffers(
+        pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
+    )
 
 
 def grouped_lists(owners: np.ndarray, n_owners: int, values: pa.Array) -> pa.ListArray:

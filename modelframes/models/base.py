@@ -55,7 +55,9 @@ class Family(ABC, Generic[Setting]):
         """Fit on all rows, or on those that ``fold`` does not hold out."""
         return self._fit(data, self._checked_setting(params or {}, data), fold)
 
-    def cross_validate(self, data: TrainingSet, candidates: Sequence[Params] = ({},), with_train: bool = False) -> DataFrame:
+    def cross_validate(
+        self, data: TrainingSet, candidates: Sequence[Params] = ({},), with_train: bool = False
+    ) -> DataFrame:
         """Confusion cells by ``candidate_no`` (from 1), ``fold`` and ``split``.
 
         Candidates that spell the same model differently are fitted once, and the families share scans between all

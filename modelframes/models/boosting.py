@@ -201,7 +201,9 @@ class _Scan:
         stored, resumed = to_matrix(batch["margins"]), {}
         for fold, cells in Cells.by_fold(batch).items():
             margins = np.vsplit(stored[batch["fold"].to_numpy() == fold].T, len(self.boosters[fold]))
-            resumed[fold] = [Progress(own, cells, part, self.snapshot) for own, part in zip(self.boosters[fold], margins)]
+            resumed[fold] = [
+                Progress(own, cells, part, self.snapshot) for own, part in zip(self.boosters[fold], margins)
+            ]
         return resumed
 
 

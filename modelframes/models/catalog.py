@@ -18,7 +18,13 @@ logger = logging.getLogger(__name__)
 # Each family's name, default parameters and search grid.
 RANDOM_FOREST = TreeFamily(
     "RandomForest",
-    defaults={"n_estimators": 100, "max_depth": None, "min_samples_split": 2, "min_samples_leaf": 1, "max_features": "sqrt"},
+    defaults={
+        "n_estimators": 100,
+        "max_depth": None,
+        "min_samples_split": 2,
+        "min_samples_leaf": 1,
+        "max_features": "sqrt",
+    },
     grid={
         "n_estimators": (50, 100, 200, 300),
         "max_depth": (None, 5, 10, 15, 20),
@@ -73,7 +79,16 @@ GRADIENT_BOOSTING = BoostingFamily(
 
 FAMILIES = {
     family.name: family
-    for family in (RANDOM_FOREST, SVM_RBF, SVM_LINEAR, LOGISTIC_REGRESSION, DECISION_TREE, KNN, NAIVE_BAYES, GRADIENT_BOOSTING)
+    for family in (
+        RANDOM_FOREST,
+        SVM_RBF,
+        SVM_LINEAR,
+        LOGISTIC_REGRESSION,
+        DECISION_TREE,
+        KNN,
+        NAIVE_BAYES,
+        GRADIENT_BOOSTING,
+    )
 }
 
 

@@ -65,7 +65,9 @@ class Forest(Classifier):
             ballot = Ballot(nodes.value, roots, selections)
             return (to_lists(ballot.mean_votes(to_byte_matrix(batch))) for batch in batches)
 
-        return rows.select("*", F.posexplode(mean_votes.asNondeterministic()(bins)).alias("setting_no", "probabilities"))
+        return rows.select(
+            "*", F.posexplode(mean_votes.asNondeterministic()(bins)).alias("setting_no", "probabilities")
+        )
 
     def _vote_by_shuffle(self, rows: DataFrame, bins: str, selections: Sequence[Selection]) -> DataFrame:
         """Send each distinct combination of bins, once per tree, to the bundle that holds its branch."""
@@ -90,7 +92,9 @@ class Forest(Classifier):
                     cast.append(pa.table({bins: visits[bins].take(own), **columns}))
             return pa.concat_tables(cast)
 
-        visits = materialize(rows.select(bins).distinct()).mapInArrow(visit, f"{bins} binary, tree bigint, bundle bigint")
+        visits = materialize(rows.select(bins).distinct()).mapInArrow(
+            visit, f"{bins} binary, tree bigint, bundle bigint"
+        )
         votes = cogroup_in_pieces(
             visits,
             self.branches,
@@ -174,5 +178,7 @@ def _covering_groves(settings: Sequence[Grove]) -> tuple[list[Grove], list[Selec
     selections = []
     for setting in settings:
         first = first_trees[split_rules(setting)]
-        selections.append(Selection(range(first, first + setting.n_trees), setting.max_depth, setting.min_samples_split))
+        selections.append(
+            Selection(range(first, first + setting.n_trees), setting.max_depth, setting.min_samples_split)
+        )
     return list(groves.values()), selections

@@ -76,12 +76,16 @@ class LogisticFamily(Family[LogisticSetting]):
 
         return judge_cases(data.cases(with_train), classes, len(settings), predict)
 
-    def _fit_all(self, data: TrainingSet, settings: Sequence[LogisticSetting], folds: Sequence[int]) -> list[SoftmaxClassifier]:
+    def _fit_all(
+        self, data: TrainingSet, settings: Sequence[LogisticSetting], folds: Sequence[int]
+    ) -> list[SoftmaxClassifier]:
         """One model per fold and setting, fold after fold."""
         with data.cached() as cached:
             if len(data.classes) * (len(data.features) + 1) <= self.max_newton_coefficients:
                 return _fit_by_newton(cached, settings, folds)
-            return concurrently(data.spark, [partial(_fit_by_mllib, cached, own, fold) for fold in folds for own in settings])
+            return concurrently(
+                data.spark, [partial(_fit_by_mllib, cached, own, fold) for fold in folds for own in settings]
+            )
 
 
 def _fit_by_mllib(data: TrainingSet, setting: LogisticSetting, fold: int) -> SoftmaxClassifier:
@@ -97,7 +101,9 @@ def _fit_by_mllib(data: TrainingSet, setting: LogisticSetting, fold: int) -> Sof
         standardization=False,
     )
     position = F.array_position(class_labels(classes), F.col("label")) - 1.0
-    model = estimator.fit(data.training_rows(fold).select(array_to_vector(F.col(VECTOR)).alias("features"), position.alias("label")))
+    model = estimator.fit(
+        data.training_rows(fold).select(array_to_vector(F.col(VECTOR)).alias("features"), position.alias("label"))
+    )
     return _classifier(data, fold, model.interceptVector.toArray(), model.coefficientMatrix.toArray())
 
 
@@ -140,7 +146,9 @@ class _Descent:
         losses, gradients, hessians = np.split(sums.reshape(n_settings, -1), [1, 1 + width], axis=1)
         objective = losses[:, 0] + (self.l1 * np.abs(self.trial) + self.l2 * self.trial**2 / 2).sum(axis=1)
         improved = (objective < self.objective) & (self.steps_left >= 0)
-        self.steps_left = np.where(np.abs(objective - self.objective) <= _TOLERANCE * objective, -1, self.steps_left - 1)
+        self.steps_left = np.where(
+            np.abs(objective - self.objective) <= _TOLERANCE * objective, -1, self.steps_left - 1
+        )
         self.best[improved], self.objective[improved] = self.trial[improved], objective[improved]
         onward = self._minimize_quadratic(gradients, hessians.reshape(n_settings, width, width))
         self.trial = np.where(improved[:, None], onward, (self.best + self.trial) / 2)
@@ -158,7 +166,9 @@ class _Descent:
         return solution
 
 
-def _fit_by_newton(data: TrainingSet, settings: Sequence[LogisticSetting], folds: Sequence[int]) -> list[SoftmaxClassifier]:
+def _fit_by_newton(
+    data: TrainingSet, settings: Sequence[LogisticSetting], folds: Sequence[int]
+) -> list[SoftmaxClassifier]:
     descents = [_Descent(data, settings, fold) for fold in folds]
     rows = data.rows.select(VECTOR, "class_no", "held_out")
     while active := [descent for descent in descents if (descent.steps_left >= 0).any()]:

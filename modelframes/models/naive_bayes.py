@@ -64,7 +64,9 @@ class NaiveBayesFamily(Family[tuple]):
         most = 2 * len(data.features) * (len(data.classes) + 1)
         dominant_ids = [row.id for row in data.rows.where(dominates(VECTOR, "class_no")).orderBy("id").take(most)]
         own_fold = F.array_remove(F.array(F.array_position(F.lit(dominant_ids), F.col("id"))), 0)
-        refits = dict(zip(dominant_ids, data.with_folds(len(dominant_ids), own_fold).moments[1:])) if dominant_ids else {}
+        refits = (
+            dict(zip(dominant_ids, data.with_folds(len(dominant_ids), own_fold).moments[1:])) if dominant_ids else {}
+        )
 
         @F.arrow_udf("array<double>")
         def posteriors(ids: pa.Array, vectors: pa.Array, class_nos: pa.Array) -> pa.Array:

@@ -55,7 +55,9 @@ class NeighborClassifier(Classifier):
             return pa.StructArray.from_arrays(fields, ["prediction", "probabilities"], mask=pa.array(cast == 0))
 
         voted = rows.withColumn("_outcome", outcome("neighbors.distance", "neighbors.label"))
-        return voted.withColumns({name: F.col("_outcome")[name] for name in ("prediction", "probabilities")}).drop("_outcome")
+        return voted.withColumns(
+            {name: F.col("_outcome")[name] for name in ("prediction", "probabilities")}
+        ).drop("_outcome")
 
 
 class NeighborFamily(Family[NeighborSetting]):
@@ -93,8 +95,10 @@ class NeighborFamily(Family[NeighborSetting]):
         return fold_confusion(found.select("*", listed).where(F.col("power") == own_power))
 
 
-def _votes(distances: pa.ListArray, labels: pa.ListArray, classes: Sequence[int], setting: NeighborSetting) -> np.ndarray:
-    """By row and class, the votes of the first k neighbours: 1 each, or 1 / distance with exact matches voting alone."""
+def _votes(
+    distances: pa.ListArray, labels: pa.ListArray, classes: Sequence[int], setting: NeighborSetting
+) -> np.ndarray:
+    """By row and class, the first k neighbours' votes: 1 each, or 1 / distance with exact matches voting alone."""
     lengths = distances.value_lengths().to_numpy()
     rows, firsts = np.repeat(np.arange(len(lengths)), lengths), np.repeat(lengths.cumsum() - lengths, lengths)
     weights = (np.arange(len(rows)) - firsts < setting.k).astype(float)

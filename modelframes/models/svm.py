@@ -60,7 +60,9 @@ class SupportVectorClassifier(Classifier):
             nested_literal(self.sigmoids.tolist(), "array<array<double>>"),
             lambda margin, line: 1 / (1 + F.exp(F.least(-(line[0] * margin + line[1]), F.lit(500.0)))),
         )
-        predicted = scored.withColumns({"prediction": likeliest(self.classes, "_margins"), "probabilities": normalized(chances)})
+        predicted = scored.withColumns(
+            {"prediction": likeliest(self.classes, "_margins"), "probabilities": normalized(chances)}
+        )
         return predicted.drop("_margins")
 
 
@@ -92,7 +94,9 @@ class SvmFamily(Family[SvmSetting]):
             (counts,) = _sum_over_rows(cached, [machines], lambda width: 2 * _MARGIN_BINS, _margin_counts)
         classes = tuple(data.classes[at] for at in machines.class_nos)
         sigmoids = np.array([_fit_sigmoid(*own.reshape(2, -1)) for own in counts])
-        return SupportVectorClassifier(data.features, classes, machines.center, machines.frequencies, machines.weights, sigmoids)
+        return SupportVectorClassifier(
+            data.features, classes, machines.center, machines.frequencies, machines.weights, sigmoids
+        )
 
     def _cross_validate(self, data: TrainingSet, settings: Sequence[SvmSetting], with_train: bool) -> DataFrame:
         gammas = list(dict.fromkeys(setting.gamma for setting in settings))
@@ -196,7 +200,9 @@ def _take_best_steps(
         return np.column_stack(sums)
 
     gains = []
-    for group, direction, loss in zip(groups, directions, _sum_over_rows(data, groups, lambda _: len(_STEP_SIZES), losses)):
+    for group, direction, loss in zip(
+        groups, directions, _sum_over_rows(data, groups, lambda _: len(_STEP_SIZES), losses)
+    ):
         trials = group.weights[:, None] + _STEP_SIZES[:, None] * direction[:, None]
         objective = group.costs[:, None] * loss + (_penalized(trials) ** 2).sum(axis=-1) / 2
         group.weights = trials[np.arange(len(trials)), objective.argmin(axis=1)]

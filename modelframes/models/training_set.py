@@ -91,7 +91,9 @@ class TrainingSet:
             raise ValueError("Every fit needs at least one row with a label and all features.")
         classes = sorted({row.label for row in found})
         shape = (len(classes), len(features))
-        moments = [Moments(np.zeros(len(classes), np.int64), np.zeros(shape), np.zeros(shape)) for _ in range(n_folds + 1)]
+        moments = [
+            Moments(np.zeros(len(classes), np.int64), np.zeros(shape), np.zeros(shape)) for _ in range(n_folds + 1)
+        ]
         for fold, label, *statistics in found:
             for array, value in zip(moments[fold], statistics):
                 array[classes.index(label)] = value

@@ -104,7 +104,9 @@ class GrowingTrees:
 
     def may_split(self, numbers: np.ndarray) -> np.ndarray:
         counts, is_shallow = self.nodes["counts"][numbers], self.nodes["depth"][numbers] < self.grove.max_depth
-        return is_shallow & (np.count_nonzero(counts, axis=1) > 1) & (counts.sum(axis=1) >= self.grove.min_samples_split)
+        return (
+            is_shallow & (np.count_nonzero(counts, axis=1) > 1) & (counts.sum(axis=1) >= self.grove.min_samples_split)
+        )
 
     def cells_in(self, taken: np.ndarray, sample: Sample) -> tuple[Sample, np.ndarray]:
         """The part of the sample that has reached one of the taken nodes, and its histogram slots."""

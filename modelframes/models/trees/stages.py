@@ -30,7 +30,7 @@ class BoostingSetting(NamedTuple):
 
 
 class Stage(NamedTuple):
-    """A complete binary tree with one value per class and leaf. The root is node 1, and i has children 2i and 2i + 1."""
+    """A complete binary tree with a value per class and leaf. The root is node 1; i has children 2i and 2i + 1."""
 
     features: np.ndarray
     cuts: np.ndarray
@@ -84,7 +84,7 @@ class Booster:
         return len(self.log_priors) + 1, 2**level * self.n_features * N_BINS
 
     def extend(self, scan: int, histograms: Iterable[Histogram]) -> None:
-        """Given the histograms of a scan over all cells, split a level of each stage or give its leaves a Newton step."""
+        """From a scan's histograms of all cells, split a level of each stage or give its leaves a Newton step."""
         setting, n_classes, n_leaves = self.setting, len(self.log_priors), 2**self.setting.max_depth
         rules = SplitRules(self.n_features, setting.min_samples_leaf, setting.min_samples_split)
         for (number, level), histogram in zip(self.work(scan), histograms):

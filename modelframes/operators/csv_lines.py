@@ -74,7 +74,11 @@ def infer_column_types(files: DataFrame, lines: DataFrame) -> DataFrame:
     seen = (
         values.withColumn("width", width)
         .groupBy("batch_id", "position")
-        .agg(F.max("width").alias("width"), F.count("*").alias("n_rows"), F.count_if(F.col("width") == 0).alias("n_missing"))
+        .agg(
+            F.max("width").alias("width"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("width") == 0).alias("n_missing"),
+        )
     )
     return (
         files.select("batch_id", F.posexplode_outer("header").alias("position", "column_name"))

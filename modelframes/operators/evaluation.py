@@ -147,7 +147,9 @@ def classification_report(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 def with_entry_names(report: DataFrame, classes: DataFrame) -> DataFrame:
     """Add ``class_name`` to the class rows of a classification report."""
-    return with_class_names(report.withColumn("_label", F.col("entry").try_cast("bigint")), classes, "_label").drop("_label")
+    return with_class_names(
+        report.withColumn("_label", F.col("entry").try_cast("bigint")), classes, "_label"
+    ).drop("_label")
 
 
 def prediction_distribution(predictions: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
@@ -178,4 +180,6 @@ def average_confidence(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 def probabilities_long(predictions: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per element of ``probabilities``, whose position from 0 is the ``class_label``."""
     long = predictions.select(*keep, F.posexplode("probabilities").alias("class_label", "probability"))
-    return long.withColumns({"class_label": F.col("class_label").cast("bigint"), "probability": measured("probability")})
+    return long.withColumns(
+        {"class_label": F.col("class_label").cast("bigint"), "probability": measured("probability")}
+    )

@@ -64,7 +64,10 @@ def batch_metrics(cells: DataFrame, by: Sequence[str], earliest: Sequence[str] =
     """
     predicted = F.col("prediction").isNotNull()
     sized = cells.withColumns(
-        {"batch_size": F.when(predicted, F.col("n")).otherwise(0), "n_failed": F.when(predicted, 0).otherwise(F.col("n"))}
+        {
+            "batch_size": F.when(predicted, F.col("n")).otherwise(0),
+            "n_failed": F.when(predicted, 0).otherwise(F.col("n")),
+        }
     )
     carry = {"batch_size": F.sum, "n_failed": F.sum, **dict.fromkeys(earliest, F.min)}
     entries = weighted_scores(sized, by, carry).withColumnRenamed("n_samples", "n_labeled")
@@ -167,7 +170,10 @@ def monitoring_report(
 ) -> DataFrame:
     """Volumes, metric statistics and the degradation verdict of every model that is logged or registered."""
     labeled = F.col("has_labels")
-    volumes = {"total_predictions": F.sum("batch_size"), "labeled_predictions": F.sum(F.when(labeled, F.col("batch_size")))}
+    volumes = {
+        "total_predictions": F.sum("batch_size"),
+        "labeled_predictions": F.sum(F.when(labeled, F.col("batch_size"))),
+    }
     statistics = {}
     for metric in METRICS:
         value = F.when(labeled, F.col(metric))

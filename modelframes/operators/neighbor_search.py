@@ -58,7 +58,9 @@ class _Blocks:
             self.members[block, : len(own)] = own
         self.coordinates = np.vstack([points, np.full(points.shape[1], np.nan)]).T.take(self.members, axis=1)
 
-    def nearest(self, queries: np.ndarray, bounds: np.ndarray, k: int, power: int, reach: float) -> tuple[np.ndarray, ...]:
+    def nearest(
+        self, queries: np.ndarray, bounds: np.ndarray, k: int, power: int, reach: float
+    ) -> tuple[np.ndarray, ...]:
         """Query, point and distance of each query's nearest points within its bound, nearest and then first first."""
         if self.members.shape[1] >= k:
             at_home = self._distances(queries, self.cells.locate(queries), power)
@@ -76,7 +78,9 @@ class _Blocks:
 
     def _distances(self, queries: np.ndarray, blocks: np.ndarray, power: int) -> np.ndarray:
         magnitude = np.square if power == 2 else np.abs
-        return sum(magnitude(axis.take(blocks, axis=0) - own[:, None]) for axis, own in zip(self.coordinates, queries.T))
+        return sum(
+            magnitude(axis.take(blocks, axis=0) - own[:, None]) for axis, own in zip(self.coordinates, queries.T)
+        )
 
 
 def _first_k(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:

@@ -74,7 +74,9 @@ class Scaler:
         """``standard`` uses mean and population deviation, ``minmax`` the range. A constant feature gets unit 1."""
         if method not in SCALING_METHODS:
             raise ValueError(f"method must be one of {SCALING_METHODS}, not {method!r}")
-        stats = [F.array(F.min(value), F.max(value), F.avg(value), F.stddev_pop(value)) for value in map(measured, features)]
+        stats = [
+            F.array(F.min(value), F.max(value), F.avg(value), F.stddev_pop(value)) for value in map(measured, features)
+        ]
         origins, units = {}, {}
         for name, (low, high, mean, deviation) in zip(features, df.agg(*stats).first()):
             if low == high:

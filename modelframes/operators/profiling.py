@@ -83,7 +83,9 @@ def rounded_stats(stats: DataFrame, digits: int = 1) -> DataFrame:
 
 def missing_counts(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Null and NaN cells of each feature, and their sums under ``total``."""
-    counts = [(name, F.count("*"), F.count_if(column(name).isNull()), F.count_if(F.isnan(column(name)))) for name in features]
+    counts = [
+        (name, F.count("*"), F.count_if(column(name).isNull()), F.count_if(F.isnan(column(name)))) for name in features
+    ]
     _, *kinds = zip(*counts)
     rows = [
         F.struct(F.lit(name).alias("feature"), cells.alias("n_cells"), nulls.alias("n_null"), nans.alias("n_nan"))

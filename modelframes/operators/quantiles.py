@@ -66,7 +66,8 @@ def _buckets_at_ranks(keys: DataFrame, searches: Mapping[int, RankSearch]) -> Da
         shift = max((high - low).bit_length() - _BUCKET_BITS, 0)
         by_stratum.setdefault(stratum, []).append(dict(search_no=no, rank=rank, low=low, high=high, shift=shift))
     listed = nested_literal(
-        list(by_stratum.values()), "array<array<struct<search_no int, rank bigint, low bigint, high bigint, shift int>>>"
+        list(by_stratum.values()),
+        "array<array<struct<search_no int, rank bigint, low bigint, high bigint, shift int>>>",
     )
     own_searches = F.get(listed, F.array_position(F.lit(list(by_stratum)), F.col("stratum")).cast("int") - 1)
     before = F.sum("n").over(Window.partitionBy("search_no").orderBy("low")) - F.col("n")

@@ -26,14 +26,16 @@ def stage_heads(versions: DataFrame) -> DataFrame:
 
 
 def pick_versions(versions: DataFrame, which: int | str, role: str) -> DataFrame:
-    """Each model's version of this number, or its highest in this stage, as ``<role>_version`` and ``<role>_run_id``."""
+    """Each model's version of this number, or highest in this stage, as ``<role>_version`` and ``<role>_run_id``."""
     if isinstance(which, int):
         picked = versions.where(F.col("model_version") == which)
     elif which in STAGES:
         picked = stage_heads(versions.where(F.col("stage") == which))
     else:
         raise ValueError(f"Expected a version number or one of {STAGES}, not {which!r}")
-    return picked.select("model_name", F.col("model_version").alias(f"{role}_version"), F.col("run_id").alias(f"{role}_run_id"))
+    return picked.select(
+        "model_name", F.col("model_version").alias(f"{role}_version"), F.col("run_id").alias(f"{role}_run_id")
+    )
 
 
 def with_model(df: DataFrame, runs: DataFrame, run_id: str = "run_id", name: str = "model") -> DataFrame:
@@ -59,7 +61,8 @@ def address_book(versions: DataFrame) -> DataFrame:
 def resolve_versions(requests: DataFrame, addresses: DataFrame) -> DataFrame:
     """Look up rows with ``model_name``, ``model_version`` and ``stage`` in an ``address_book``.
 
-    The version counts if it is set, else the stage, else Production; ``resolved_by`` says which. There is no second try.
+    The version counts if it is set, else the stage, else Production; ``resolved_by`` says which. There is no second
+    try.
     """
     by_number = F.col("model_version").isNotNull()
     asked = requests.withColumns(
@@ -96,7 +99,9 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("model_name").agg(F.max("model_version").alias("latest_version"))
 
 
-def version_details(versions: DataFrame, run_metrics: DataFrame, metrics: Sequence[str] = ("accuracy", "f1_score")) -> DataFrame:
+def version_details(
+    versions: DataFrame, run_metrics: DataFrame, metrics: Sequence[str] = ("accuracy", "f1_score")
+) -> DataFrame:
     """A listing of all versions with their runs' metrics; ``recency`` is 1 for a model's newest."""
     numbered = number_rows(versions, ["model_name"], [F.desc("model_version")], "recency")
     return lookup(numbered, metric_columns(run_metrics, metrics), "run_id").select(
@@ -131,7 +136,9 @@ def compare_versions(
     return (
         lookup(sides, final_metrics(wanted), "run_id", "inner")
         .groupBy("model_name", "metric_name", "version1", "version2")
-        .agg(*[F.max(F.when(F.col("side") == side, F.col("metric_value"))).alias(f"value{side + 1}") for side in (0, 1)])
+        .agg(
+            *[F.max(F.when(F.col("side") == side, F.col("metric_value"))).alias(f"value{side + 1}") for side in (0, 1)]
+        )
         .withColumn("difference", F.col("value2") - F.col("value1"))
         .withColumn("pct_change", F.try_divide(100 * F.col("difference"), F.col("value1")))
     )
@@ -185,7 +192,9 @@ def move_to_production(versions: DataFrame, targets: DataFrame) -> DataFrame:
         .when(target.isNotNull() & (stage == PRODUCTION), ARCHIVED)
         .otherwise(stage)
     )
-    updated = F.when(new_stage != stage, F.unix_millis(F.current_timestamp())).otherwise(F.col("last_updated_timestamp"))
+    updated = F.when(new_stage != stage, F.unix_millis(F.current_timestamp())).otherwise(
+        F.col("last_updated_timestamp")
+    )
     matched = lookup(versions, targets.select("model_name", "live_version"), "model_name")
     return matched.withColumns({"stage": new_stage, "last_updated_timestamp": updated}).drop("live_version")
 

@@ -89,7 +89,15 @@ def current_entries(commands: DataFrame) -> DataFrame:
         writes.where((kind == "describe") | F.col("entry_key").isNotNull())
         .groupBy("model_name", "event_kind", "entry_key", F.when(kind != "alias", version))
         .agg(F.max(F.struct("issued_at", "event_id", "model_version", "entry_value")).alias("last"))
-        .select("last.event_id", "model_name", "event_kind", "last.model_version", "entry_key", "last.entry_value", "last.issued_at")
+        .select(
+            "last.event_id",
+            "model_name",
+            "event_kind",
+            "last.model_version",
+            "entry_key",
+            "last.entry_value",
+            "last.issued_at",
+        )
     )
     for deletion, scope in (("delete_model", ["model_name"]), ("delete_version", ["model_name", "model_version"])):
         deletions = commands.where(kind == deletion).groupBy(*scope).agg(F.max(_moment()).alias("deleted"))

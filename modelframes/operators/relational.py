@@ -119,7 +119,9 @@ def cogroup_in_pieces(
     keys = [key, "_left_piece", "_right_piece"] if found else [key]
     n_calls = n_keys + sum(row["_left_pieces"] * row["_right_pieces"] for row in found)
     # The function is costly for the bytes it gets, so the tasks must not be merged by their size.
-    n_tasks = min(n_calls, max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    n_tasks = min(
+        n_calls, max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    )
 
     def grouped(side: DataFrame, own: str, other: str) -> GroupedData:
         if found:

@@ -54,7 +54,9 @@ def parse_json_requests(requests: DataFrame, headers: Mapping[str, str]) -> Data
         .when(positional, F.array(payloads.positional_instance(payloads.member(members, "features"))))
         .otherwise(F.array(payloads.named_instance(members, names)))
     )
-    parsed = with_computed(with_computed(requests, _members=payloads.json_object(F.col("payload"))), instances=instances)
+    parsed = with_computed(
+        with_computed(requests, _members=payloads.json_object(F.col("payload"))), instances=instances
+    )
 
     status = (
         F.when(members.isNull(), "malformed")
@@ -68,7 +70,8 @@ def parse_json_requests(requests: DataFrame, headers: Mapping[str, str]) -> Data
         parsed,
         status=status,
         shape=F.when(single & (F.size(members) > 0), F.when(positional, "positional").otherwise("named")),
-        is_empty=members.isNotNull() & ((F.size(members) == 0) | (~single & ~payloads.has_member(members, "instances"))),
+        is_empty=members.isNotNull()
+        & ((F.size(members) == 0) | (~single & ~payloads.has_member(members, "instances"))),
     )
     return judged.withColumn("instances", F.when(F.col("status") == "ok", F.col("instances"))).drop("_members")
 

@@ -122,7 +122,9 @@ def dealt_folds(df: DataFrame, row_id: str, label: str, n_folds: int = 5) -> Dat
     return numbered.withColumn("fold", ((F.col("fold") - 1) % n_folds + 1).cast("int"))
 
 
-def repeated_holdouts(df: DataFrame, row_id: str, n_splits: int = 5, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+def repeated_holdouts(
+    df: DataFrame, row_id: str, n_splits: int = 5, test_size: float = 0.2, seed: int = 42
+) -> DataFrame:
     """Draw independent test sets of ``n_test`` rows each; ``held_out`` lists those, from 1, that a row is in."""
     repeated = df.withColumn("_split_no", F.explode(F.sequence(F.lit(1), F.lit(n_splits))))
     order = _Strata.measure(repeated, F.col("_split_no"), shuffle_key(row_id, seed, "repeats", F.col("_split_no")))
@@ -142,7 +144,9 @@ def shuffle_split(df: DataFrame, row_id: str, n_splits: int = 5, test_size: floa
     """The same with every row once per ``split_no``, and its ``split`` there."""
     drawn = repeated_holdouts(df, row_id, n_splits, test_size, seed)
     repeated = drawn.withColumn("split_no", F.explode(F.sequence(F.lit(1), F.lit(n_splits))))
-    return repeated.withColumn("split", _test_or_train(F.array_contains("held_out", F.col("split_no")))).drop("held_out")
+    return repeated.withColumn(
+        "split", _test_or_train(F.array_contains("held_out", F.col("split_no")))
+    ).drop("held_out")
 
 
 @dataclass(frozen=True)

@@ -125,18 +125,22 @@ def score_lines(
 
 def set_aside_files(commit: Commit, files: DataFrame) -> None:
     rejected = files.where(F.col("problem").isNotNull())
-    commit.table("rejected_files", rejected.select("batch_id", "file_path", F.col("problem").alias("reason"), "missing_columns"))
+    commit.table(
+        "rejected_files", rejected.select("batch_id", "file_path", F.col("problem").alias("reason"), "missing_columns")
+    )
 
 
 def set_aside_lines(commit: Commit, lines: DataFrame, files: DataFrame) -> None:
-    rejected = lines.where(F.col("problem").isNotNull()).select("batch_id", "row_no", "line", F.col("problem").alias("reason"))
+    rejected = lines.where(F.col("problem").isNotNull()).select(
+        "batch_id", "row_no", "line", F.col("problem").alias("reason")
+    )
     commit.table("rejected_lines", lookup(rejected, files.select("batch_id", "file_path"), "batch_id"))
 
 
 def _record_runs(
     commit: Commit, experiment: str, files: DataFrame, predicted: DataFrame, confidence: Column | None = None
 ) -> None:
-    """One run per file with a model: its size, the count and percent of each class, and the mean confidence if known."""
+    """One run per file with a model: its size, each class's count and percent, and the mean confidence if known."""
     summed_confidence = F.sum(F.lit(confidence).cast("double")).alias("confidence")
     counts = evaluation.prediction_distribution(predicted, ["batch_id"], summed_confidence)
 

@@ -35,7 +35,9 @@ def export_json(df: DataFrame, output: str, name: str, source: str) -> DataFrame
     return read_json(folder.spark, folder.latest_path(name), df.schema)
 
 
-def export_sample(df: DataFrame, row_id: str, headers: Mapping[str, str], output: str, n_rows: int = 10, seed: int = 42) -> DataFrame:
+def export_sample(
+    df: DataFrame, row_id: str, headers: Mapping[str, str], output: str, n_rows: int = 10, seed: int = 42
+) -> DataFrame:
     """Commit a random ``sample`` as CSV that the scoring jobs accept: features under their header names, no labels."""
     features = [measured(feature).alias(name) for feature, name in headers.items()]
     sample = sample_rows(df, row_id, n_rows, seed).select("sample_no", column(row_id), *features).orderBy("sample_no")

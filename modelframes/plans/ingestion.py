@@ -29,7 +29,9 @@ def ingest_uploads(uploads: Uploads, output: str, headers: Mapping[str, str] = F
         is_good = F.col("problem").isNull()
         parsed = parse_labeled_lines(fresh.lines, headers).drop("header", "label_line")
         lines = materialize(parsed.withColumn("line", F.when(~is_good, F.col("line"))))
-        rows = lines.where(is_good).select("batch_id", "row_no", *map(column, headers), F.col("actual").alias("class_label"))
+        rows = lines.where(is_good).select(
+            "batch_id", "row_no", *map(column, headers), F.col("actual").alias("class_label")
+        )
         with folder.commit() as commit:
             concurrently(
                 folder.spark,

@@ -15,7 +15,9 @@ from modelframes.sources.files import read_document
 from modelframes.sources.output import OutputFolder
 
 
-def explore(df: DataFrame, features: Sequence[str], label: str, output: str, classes: DataFrame | None = None) -> DataFrame:
+def explore(
+    df: DataFrame, features: Sequence[str], label: str, output: str, classes: DataFrame | None = None
+) -> DataFrame:
     """Profile every class and feature. Commits the ``profile``, and a ``summary`` to one decimal as CSV."""
     folder = OutputFolder(df.sparkSession, output)
     stats = class_feature_stats(df, features, label)
@@ -25,7 +27,9 @@ def explore(df: DataFrame, features: Sequence[str], label: str, output: str, cla
     return folder.latest("profile")
 
 
-def prepare_features(train: DataFrame, test: DataFrame, roles: Roles, output: str, **options: str | int) -> Preprocessor:
+def prepare_features(
+    train: DataFrame, test: DataFrame, roles: Roles, output: str, **options: str | int
+) -> Preprocessor:
     """Fit a preprocessor on ``train`` alone, with the options of ``Preprocessor.fit``, and apply it to both sets.
 
     Commits ``train``, ``test`` and ``preprocessor.json``.
@@ -45,4 +49,6 @@ def prepare_features(train: DataFrame, test: DataFrame, roles: Roles, output: st
 
 def load_preprocessor(spark: SparkSession, output: str) -> Preprocessor:
     """The preprocessor last fitted in a folder, to transform later data alike."""
-    return Preprocessor.from_document(read_document(spark, OutputFolder(spark, output).latest_path("preprocessor.json")))
+    return Preprocessor.from_document(
+        read_document(spark, OutputFolder(spark, output).latest_path("preprocessor.json"))
+    )

@@ -29,11 +29,18 @@ class Training:
 
 
 def fit_and_save(
-    train: DataFrame, roles: Roles, family: Family, output: str, params: Params | None = None, experiment: str = "training"
+    train: DataFrame,
+    roles: Roles,
+    family: Family,
+    output: str,
+    params: Params | None = None,
+    experiment: str = "training",
 ) -> Run:
     """Fit any family on all usable rows, without a holdout. Commits ``runs`` and ``models/<run_id>``."""
     data = TrainingSet.of(train, roles)
-    run = Run(experiment, family.name, {**family.defaults, **(params or {})}, {"training_samples": data.n_rows}, family.name)
+    run = Run(
+        experiment, family.name, {**family.defaults, **(params or {})}, {"training_samples": data.n_rows}, family.name
+    )
     with OutputFolder(train.sparkSession, output).commit() as commit:
         save_model(commit, run.run_id, family.fit(data, params), input_example(train, roles))
         record_runs(commit, [run])
@@ -72,7 +79,13 @@ def train_and_log(
             "training_samples": data.n_rows,
             "test_samples": n_test,
         }
-        run = Run(experiment, RANDOM_FOREST.name, {**params, "seed": seed, "test_size": test_size}, metrics, RANDOM_FOREST.name)
+        run = Run(
+            experiment,
+            RANDOM_FOREST.name,
+            {**params, "seed": seed, "test_size": test_size},
+            metrics,
+            RANDOM_FOREST.name,
+        )
         concurrently(
             folder.spark,
             [

@@ -41,7 +41,9 @@ def validate_uploads(
     contests = registry.pick_versions(versions, champion, "champion").join(
         registry.pick_versions(versions, challenger, "challenger"), "model_name", "full"
     )
-    described = uploads.files.select("batch_id", "file_path", "model_name", csv_lines.missing_columns(headers).alias("missing_columns"))
+    described = uploads.files.select(
+        "batch_id", "file_path", "model_name", csv_lines.missing_columns(headers).alias("missing_columns")
+    )
     files = materialize(lookup(described, _with_models(contests, runs), "model_name"))
     contest = ["batch_id", "model_name", "champion_version", "challenger_version"]
     cells = materialize(challenge.paired_cells(_paired_lines(uploads.lines, files, headers), contest))
@@ -58,14 +60,20 @@ def validate_uploads(
             folder.spark,
             [
                 lambda: commit.table("validations", cards),
-                lambda: commit.table("confusion_matrices", evaluation.confusion_matrix(challenge.cells_by_arm(cells), [*contest, "arm"])),
+                lambda: commit.table(
+                    "confusion_matrices", evaluation.confusion_matrix(challenge.cells_by_arm(cells), [*contest, "arm"])
+                ),
                 lambda: set_aside_files(commit, files.join(cells, "batch_id", "anti").withColumn("problem", problem)),
             ],
         )
         commit.table("comparisons", challenge.compare_metrics(validations, contest))
         if promote:
             winners = validations.where("recommendation = 'promote'")
-            put_live(commit, versions, winners.select("model_name", F.col("challenger_version").alias("live_version")).distinct())
+            put_live(
+                commit,
+                versions,
+                winners.select("model_name", F.col("challenger_version").alias("live_version")).distinct(),
+            )
     return folder.latest("validations")
 
 
@@ -89,7 +97,9 @@ def roll_back_degraded(
     degraded = detect_degradation(look_back.entries(log), rule).where("degraded").select("model_name", "degradation")
     current = registry.pick_versions(versions, PRODUCTION, "champion")
     older = lookup(versions, current, "model_name", "inner").where("model_version < champion_version")
-    contests = degraded.join(current, "model_name").join(registry.pick_versions(older, ARCHIVED, "challenger"), "model_name", "left")
+    contests = degraded.join(current, "model_name").join(
+        registry.pick_versions(older, ARCHIVED, "challenger"), "model_name", "left"
+    )
     contests = materialize(_with_models(contests, runs))
 
     files = lookup(uploads.files.select("batch_id", "model_name"), contests, "model_name", "inner")

@@ -18,13 +18,21 @@ from modelframes.operators.csv_lines import parse_lines
 from modelframes.operators.relational import with_class_names
 from modelframes.operators.splitting import stratified_split
 from modelframes.plans.training import fit_and_save, train_and_log
-from modelframes.queries.shared import CLEAN_SPECIMENS, CSV_LINES, naive_bayes_sql, per_feature, uploads_for, usable_specimens
+from modelframes.queries.shared import (
+    CLEAN_SPECIMENS,
+    CSV_LINES,
+    naive_bayes_sql,
+    per_feature,
+    uploads_for,
+    usable_specimens,
+)
 from modelframes.session import scratch_path, spread
 from modelframes.sources.model_store import load_model
 from modelframes.sources.output import OutputFolder
 from modelframes.sources.tables import FEATURE_HEADERS, FEATURES, SPECIMENS, read_table
 
 _TRAINING_ROWS_SQL = "(SELECT *, 0 AS fit FROM usable WHERE source_set = 'train')"
+_TEST_ROWS_SQL = "(SELECT *, 0 AS fit FROM usable WHERE source_set = 'test')"
 
 
 def _fitted(spark: SparkSession, data_dir: str, family: Family) -> Classifier:
@@ -53,7 +61,9 @@ def train_and_log_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic training job: every used specimen with its split and prediction, and the run's figures on each row."""
     training = train_and_log(read_table(spark, data_dir, "specimens"), SPECIMENS, scratch_path(spark, "training"))
     metrics = training.run.metrics
-    sizes = {name: F.lit(metrics[name]).cast("bigint") for name in ("total_samples", "training_samples", "test_samples")}
+    sizes = {
+        name: F.lit(metrics[name]).cast("bigint") for name in ("total_samples", "training_samples", "test_samples")
+    }
     return training.rows.withColumns({**sizes, "accuracy": F.lit(metrics["accuracy"])})
 
 
@@ -97,7 +107,7 @@ def gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NAIVE_BAYES_PREDICTIONS_SQL = f"""
     WITH {CLEAN_SPECIMENS},
-    scored AS ({naive_bayes_sql(_TRAINING_ROWS_SQL, "(SELECT *, 0 AS fit FROM usable WHERE source_set = 'test')", "specimen_id")})
+    scored AS ({naive_bayes_sql(_TRAINING_ROWS_SQL, _TEST_ROWS_SQL, "specimen_id")})
     SELECT specimen_id, usable.class_label, prediction, class_name AS predicted_class, confidence, probabilities
     FROM scored JOIN usable USING (specimen_id) LEFT JOIN species ON species.class_label = prediction"""
 
@@ -106,7 +116,9 @@ def predict_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """A named class and its confidence for every specimen, also the unlabeled ones; null where a feature is missing."""
     scored = _fitted(spark, data_dir, catalog.NAIVE_BAYES).transform(read_table(spark, data_dir, "specimens"))
     named = with_class_names(scored, read_table(spark, data_dir, "species"), "prediction", "predicted_class")
-    return named.select("specimen_id", "prediction", "predicted_class", evaluation.confidence().alias("prediction_confidence"))
+    return named.select(
+        "specimen_id", "prediction", "predicted_class", evaluation.confidence().alias("prediction_confidence")
+    )
 
 
 PREDICTION_CONFIDENCE_SQL = f"""
@@ -145,9 +157,9 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UPLOAD_POSTERIORS_SQL = f"""
-    WITH {CLEAN_SPECIMENS}, {CSV_LINES}
+    WITH {CLEAN_SPECIMENS}, {CSV_LINES}, good_lines AS (SELECT *, 0 AS fit FROM csv_lines WHERE good)
     SELECT batch_id, row_no, prediction, confidence
-    FROM ({naive_bayes_sql(_TRAINING_ROWS_SQL, "(SELECT *, 0 AS fit FROM csv_lines WHERE good)", "batch_id, row_no")})"""
+    FROM ({naive_bayes_sql(_TRAINING_ROWS_SQL, "good_lines", "batch_id, row_no")})"""
 
 
 class PetalRule:
@@ -159,7 +171,9 @@ class PetalRule:
 
 def predict_with_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every specimen scored by an object of which only ``predict`` is known."""
-    specimens = SPECIMENS.clean(read_table(spark, data_dir, "specimens")).select("specimen_id", *FEATURES, "class_label")
+    specimens = SPECIMENS.clean(read_table(spark, data_dir, "specimens")).select(
+        "specimen_id", *FEATURES, "class_label"
+    )
     return predict_with(specimens, PetalRule(), FEATURES)
 
 

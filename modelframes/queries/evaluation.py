@@ -58,7 +58,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONFUSION_MATRIX_SQL = f"""
     WITH {LABELED_PREDICTIONS}, used AS (FROM labeled WHERE actual IS NOT NULL AND prediction IS NOT NULL),
-    classes AS (SELECT model_name, model_version, list_distinct(list(actual) || list(prediction)) AS seen FROM used GROUP BY ALL),
+    classes AS (SELECT model_name, model_version, list_distinct(list(actual) || list(prediction)) AS seen FROM used
+        GROUP BY ALL),
     grid AS (SELECT *, unnest(seen) AS prediction FROM (SELECT *, unnest(seen) AS actual FROM classes))
     SELECT model_name, model_version, actual, prediction AS predicted, count(sample_id) AS n_samples
     FROM grid LEFT JOIN used USING (model_name, model_version, actual, prediction) GROUP BY ALL"""
@@ -86,7 +87,9 @@ PER_CLASS_METRICS_SQL = f"WITH {LABELED_PREDICTIONS} {_CLASS_SCORES_SQL}"
 
 def macro_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version's plain means of the class scores, in which rare classes count as much as common ones."""
-    return evaluation.overall_scores(_cells(spark, data_dir), _VERSION).select(*_VERSION, "n_samples", *evaluation.MACRO_SCORES)
+    return evaluation.overall_scores(_cells(spark, data_dir), _VERSION).select(
+        *_VERSION, "n_samples", *evaluation.MACRO_SCORES
+    )
 
 
 MACRO_METRICS_SQL = f"""
@@ -100,7 +103,8 @@ def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WEIGHTED_METRICS_SQL = f"""
-    WITH {LABELED_PREDICTIONS} SELECT * EXCLUDE (precision_macro, recall_macro, f1_macro) FROM ({_OVERALL_SCORES_SQL})"""
+    WITH {LABELED_PREDICTIONS} SELECT * EXCLUDE (precision_macro, recall_macro, f1_macro)
+    FROM ({_OVERALL_SCORES_SQL})"""
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +117,10 @@ CLASSIFICATION_REPORT_SQL = f"""
     SELECT model_name, model_version, class_label::VARCHAR AS entry, precision_score, recall_score, f1_score, support
     FROM ({_CLASS_SCORES_SQL})
     UNION ALL SELECT model_name, model_version, 'accuracy', NULL, NULL, accuracy, n_samples FROM overall
-    UNION ALL SELECT model_name, model_version, 'macro avg', precision_macro, recall_macro, f1_macro, n_samples FROM overall
-    UNION ALL SELECT model_name, model_version, 'weighted avg', precision_score, recall_score, f1_score, n_samples FROM overall"""
+    UNION ALL SELECT model_name, model_version, 'macro avg', precision_macro, recall_macro, f1_macro, n_samples
+    FROM overall
+    UNION ALL SELECT model_name, model_version, 'weighted avg', precision_score, recall_score, f1_score, n_samples
+    FROM overall"""
 
 
 def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,14 +159,17 @@ def probabilities_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLASS_PROBABILITIES_SQL = """
     SELECT sample_id, arm, class_label, class_name, nullif(probability, 'NaN') AS probability
-    FROM (SELECT sample_id, arm, generate_subscripts(probabilities, 1) - 1 AS class_label, unnest(probabilities) AS probability
+    FROM (SELECT sample_id, arm, generate_subscripts(probabilities, 1) - 1 AS class_label,
+        unnest(probabilities) AS probability
           FROM (SELECT DISTINCT * FROM prediction_log))
     LEFT JOIN species USING (class_label)"""
 
 
 def pair_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's and the challenger's prediction beside the true class, for every sample that has all three."""
-    return challenge.pair_predictions(read_table(spark, data_dir, "prediction_log"), read_table(spark, data_dir, "ground_truth"))
+    return challenge.pair_predictions(
+        read_table(spark, data_dir, "prediction_log"), read_table(spark, data_dir, "ground_truth")
+    )
 
 
 PREDICTION_PAIRS_SQL = f"WITH {_PAIRS} FROM pairs"
@@ -177,7 +186,8 @@ def paired_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAIRED_OUTCOMES_SQL = f"""
     WITH {_PAIRS}
-    SELECT model_name, champion_version, challenger_version, n_samples, both_correct, both_wrong, champion_only, challenger_only
+    SELECT model_name, champion_version, challenger_version, n_samples, both_correct, both_wrong, champion_only,
+        challenger_only
     FROM contests"""
 
 
@@ -200,9 +210,11 @@ def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 METRIC_COMPARISON_SQL = f"""
     WITH {_PAIRS}
-    SELECT *, round(challenger - champion, 12) AS difference, coalesce(100 * difference / nullif(champion, 0), 0) AS pct_change,
+    SELECT *, round(challenger - champion, 12) AS difference,
+        coalesce(100 * difference / nullif(champion, 0), 0) AS pct_change,
         CASE WHEN difference > 0 THEN 'Challenger' WHEN difference < 0 THEN 'Champion' ELSE 'Tie' END AS winner
-    FROM (SELECT model_name, champion_version, challenger_version, unnest(['accuracy', 'precision', 'recall', 'f1_score']) AS metric,
+    FROM (SELECT model_name, champion_version, challenger_version,
+        unnest(['accuracy', 'precision', 'recall', 'f1_score']) AS metric,
               unnest(champion_metrics) AS champion, unnest(challenger_metrics) AS challenger FROM contests)"""
 
 

@@ -14,15 +14,21 @@ from modelframes.sources.tables import FEATURE_HEADERS, read_table
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labeled table as headered CSV, with the features under their header names."""
     labeled = load_labeled_table(spark, data_dir)
-    return export_csv(labeled.withColumnsRenamed(FEATURE_HEADERS), scratch_path(spark, "export"), "specimens").toDF(*labeled.columns)
+    return export_csv(labeled.withColumnsRenamed(FEATURE_HEADERS), scratch_path(spark, "export"), "specimens").toDF(
+        *labeled.columns
+    )
 
 
 def write_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged predictions as nested JSON records, beside metadata with their source, export time and count."""
     predictions = read_table(spark, data_dir, "prediction_log").distinct()
-    records = predictions.select("sample_id", "arm", "scored_at", F.struct("model_name", "model_version").alias("model"), "prediction")
+    records = predictions.select(
+        "sample_id", "arm", "scored_at", F.struct("model_name", "model_version").alias("model"), "prediction"
+    )
     exported = export_json(records, scratch_path(spark, "export"), "predictions", source=data_dir)
     return exported.select("sample_id", "arm", "scored_at", "model.*", "prediction")
 
 
-EXPORTED_PREDICTIONS_SQL = "SELECT DISTINCT sample_id, arm, scored_at, model_name, model_version, prediction FROM prediction_log"
+EXPORTED_PREDICTIONS_SQL = (
+    "SELECT DISTINCT sample_id, arm, scored_at, model_name, model_version, prediction FROM prediction_log"
+)

@@ -51,7 +51,8 @@ OVERFITTING_GAP_SQL = f"""
     SELECT run_id, candidate_no, fold, train_score AS train_accuracy, test_score AS test_accuracy,
         round(train_score - test_score, 12) AS gap,
         round(avg(train_score) OVER candidate - avg(test_score) OVER candidate, 12) AS overfitting_gap,
-        CASE WHEN overfitting_gap < 0.05 THEN 'good' WHEN overfitting_gap < 0.10 THEN 'mild' ELSE 'significant' END AS verdict,
+        CASE WHEN overfitting_gap < 0.05 THEN 'good' WHEN overfitting_gap < 0.10 THEN 'mild'
+            ELSE 'significant' END AS verdict,
         row_number() OVER (candidate ORDER BY test_score DESC, fold) = 1 AS is_best_fold
     FROM scores WHERE run_kind = 'cv' AND metric_name = 'accuracy' AND train_score + test_score IS NOT NULL
     WINDOW candidate AS (PARTITION BY run_id, candidate_no)"""
@@ -77,7 +78,8 @@ FOLD_SCORE_BOXES_SQL = f"""
     boxes AS (
         SELECT run_id, metric_name, count(*) AS n_scores, quantile_cont(test_score, 0.25) AS q1,
             median(test_score) AS median_score, quantile_cont(test_score, 0.75) AS q3,
-            q1 - 1.5 * (q3 - q1) - 1e-12 AS low, q3 + 1.5 * (q3 - q1) + 1e-12 AS high, list(test_score ORDER BY test_score) AS sorted
+            q1 - 1.5 * (q3 - q1) - 1e-12 AS low, q3 + 1.5 * (q3 - q1) + 1e-12 AS high,
+                list(test_score ORDER BY test_score) AS sorted
         FROM scores WHERE run_kind = 'cv' AND test_score IS NOT NULL GROUP BY run_id, metric_name)
     SELECT run_id, metric_name, n_scores, q1, median_score, q3,
         least(list_min([s FOR s IN sorted IF s BETWEEN low AND high]), q1) AS whisker_low,
@@ -107,9 +109,12 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_HISTOGRAM_SQL = f"""
     WITH {_SCORES},
     ranges AS (
-        SELECT run_id, list(mean_score) AS listed, CASE WHEN count(DISTINCT mean_score) = 1 THEN 0.5 ELSE 0 END AS padding,
+        SELECT run_id, list(mean_score) AS listed,
+            CASE WHEN count(DISTINCT mean_score) = 1 THEN 0.5 ELSE 0 END AS padding,
             min(mean_score) - padding AS low, max(mean_score) + padding AS high
         FROM candidates WHERE mean_score IS NOT NULL GROUP BY run_id)
-    SELECT run_id, bin_no, low + (high - low) * (bin_no - 1) / 20 AS bin_low, low + (high - low) * bin_no / 20 AS bin_high,
-        len([s FOR s IN listed IF least(1 + floor(round(20 * (s - low) / (high - low), 6)), 20) = bin_no]) AS n_candidates
+    SELECT run_id, bin_no, low + (high - low) * (bin_no - 1) / 20 AS bin_low,
+        low + (high - low) * bin_no / 20 AS bin_high,
+        len([s FOR s IN listed
+            IF least(1 + floor(round(20 * (s - low) / (high - low), 6)), 20) = bin_no]) AS n_candidates
     FROM (SELECT *, unnest(range(1, 21))::INT AS bin_no FROM ranges)"""

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from modelframes.operators import evaluation, monitoring
 from modelframes.operators.monitoring import ENTRY_KEY, METRICS, DegradationRule
 from modelframes.plans.tracking import log_prediction_batches
-from modelframes.queries.shared import LABELED_PREDICTIONS, LAST_30_DAYS, LOG_ENTRIES, degradation_sql, overall_scores_sql
+from modelframes.queries.shared import (
+    LABELED_PREDICTIONS,
+    LAST_30_DAYS,
+    LOG_ENTRIES,
+    degradation_sql,
+    overall_scores_sql,
+)
 from modelframes.session import scratch_path
 from modelframes.sources.output import OutputFolder
 from modelframes.sources.tables import read_table, stream_table
@@ -32,7 +38,9 @@ def _recent(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A performance entry for every batch of logged predictions."""
     predictions = evaluation.distinct_predictions(read_table(spark, data_dir, "prediction_log"))
-    return monitoring.entries_from_predictions(evaluation.attach_labels(predictions, read_table(spark, data_dir, "ground_truth")))
+    return monitoring.entries_from_predictions(
+        evaluation.attach_labels(predictions, read_table(spark, data_dir, "ground_truth"))
+    )
 
 
 BATCH_METRICS_SQL = f"WITH {_BATCH_ENTRIES} FROM batches"
@@ -44,7 +52,9 @@ def append_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.append_entries(log, batch_metrics(spark, data_dir)).select(*_LOG_COLUMNS)
 
 
-APPENDED_LOG_SQL = f"WITH {_BATCH_ENTRIES} SELECT {', '.join(_LOG_COLUMNS)} FROM (FROM entries UNION ALL BY NAME FROM batches)"
+APPENDED_LOG_SQL = (
+    f"WITH {_BATCH_ENTRIES} SELECT {', '.join(_LOG_COLUMNS)} FROM (FROM entries UNION ALL BY NAME FROM batches)"
+)
 
 
 def upsert_performance_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +65,8 @@ def upsert_performance_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MERGED_LOG_SQL = f"""
     WITH {_BATCH_ENTRIES}
-    SELECT {", ".join(_LOG_COLUMNS)} FROM (FROM entries ANTI JOIN batches USING (batch_id) UNION ALL BY NAME FROM batches)"""
+    SELECT {", ".join(_LOG_COLUMNS)}
+    FROM (FROM entries ANTI JOIN batches USING (batch_id) UNION ALL BY NAME FROM batches)"""
 
 
 def performance_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,16 +122,21 @@ DEGRADATION_VERDICTS_SQL = f"""
     WITH {LOG_ENTRIES}
     SELECT model_name, coalesce(d.n_batches, 0) AS n_batches, coalesce(d.labeled_batches, 0) AS labeled_batches,
         baseline_performance, current_performance, degradation,
-        CASE WHEN baseline_performance > 0 THEN 100 * degradation / baseline_performance ELSE 0 * degradation END AS degradation_pct,
-        CASE WHEN coalesce(d.n_batches, 0) < 10 THEN 'insufficient_data' WHEN degradation IS NULL THEN 'insufficient_labeled_data'
+        CASE WHEN baseline_performance > 0 THEN 100 * degradation / baseline_performance
+            ELSE 0 * degradation END AS degradation_pct,
+        CASE WHEN coalesce(d.n_batches, 0) < 10 THEN 'insufficient_data'
+            WHEN degradation IS NULL THEN 'insufficient_labeled_data'
              WHEN d.degraded THEN 'retrain' ELSE 'stable' END AS verdict,
         verdict = 'retrain' AS degraded
-    FROM (SELECT DISTINCT model_name FROM performance_log) LEFT JOIN ({degradation_sql("recent")}) d USING (model_name)"""
+    FROM (SELECT DISTINCT model_name FROM performance_log)
+    LEFT JOIN ({degradation_sql("recent")}) d USING (model_name)"""
 
 
 def detect_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same test on F1 and version by version, which tells decay apart from a change of version."""
-    verdicts = monitoring.detect_degradation(_recent(spark, data_dir), DegradationRule("f1_score"), ["model_name", "version_text"])
+    verdicts = monitoring.detect_degradation(
+        _recent(spark, data_dir), DegradationRule("f1_score"), ["model_name", "version_text"]
+    )
     return verdicts.drop("degradation_pct", "verdict")
 
 
@@ -134,7 +150,8 @@ def monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _METRIC_STATISTICS_SQL = ", ".join(
-    f"""avg({name}) FILTER (has_labels) AS {name}_mean, round(stddev_samp({name}) FILTER (has_labels), 12) AS {name}_std,
+    f"""avg({name}) FILTER (has_labels) AS {name}_mean,
+        round(stddev_samp({name}) FILTER (has_labels), 12) AS {name}_std,
         min({name}) FILTER (has_labels) AS {name}_min, max({name}) FILTER (has_labels) AS {name}_max"""
     for name in METRICS
 )
@@ -155,15 +172,19 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = OutputFolder(spark, scratch_path(spark, "daily-metrics"))
     predictions, truth = stream_table(spark, data_dir, "prediction_log"), read_table(spark, data_dir, "ground_truth")
     streams.track_daily_metrics(predictions, truth, folder.root).awaitTermination()
-    return streams.daily_log(folder).read().select(*streams.DAILY_ENTRY, "batch_size", "n_labeled", "has_labels", *METRICS)
+    return (
+        streams.daily_log(folder).read().select(*streams.DAILY_ENTRY, "batch_size", "n_labeled", "has_labels", *METRICS)
+    )
 
 
 DAILY_METRICS_SQL = f"""
     WITH {LABELED_PREDICTIONS},
-    dated AS (SELECT *, to_timestamp(floor(epoch(scored_at) / 86400) * 86400) AS window_start FROM labeled WHERE prediction IS NOT NULL)
+    dated AS (SELECT *, to_timestamp(floor(epoch(scored_at) / 86400) * 86400) AS window_start FROM labeled
+        WHERE prediction IS NOT NULL)
     SELECT model_name, model_version, window_start, batch_size, n_labeled, n_labeled > 0 AS has_labels,
         accuracy, precision_score, recall_score, f1_score
-    FROM (SELECT model_name, model_version, window_start, count(*) AS batch_size, count(actual) AS n_labeled FROM dated GROUP BY ALL)
+    FROM (SELECT model_name, model_version, window_start, count(*) AS batch_size, count(actual) AS n_labeled FROM dated
+        GROUP BY ALL)
     LEFT JOIN ({overall_scores_sql("dated", "model_name, model_version, window_start")})
     USING (model_name, model_version, window_start)"""
 
@@ -173,7 +194,14 @@ def stream_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = OutputFolder(spark, scratch_path(spark, "degradation"))
     streams.watch_degradation(stream_table(spark, data_dir, "performance_log"), folder.root).awaitTermination()
     return streams.verdicts(folder).read().select(
-        "model_name", "as_of", "n_batches", "labeled_batches", "baseline_performance", "current_performance", "degradation", "degraded"
+        "model_name",
+        "as_of",
+        "n_batches",
+        "labeled_batches",
+        "baseline_performance",
+        "current_performance",
+        "degradation",
+        "degraded",
     )
 
 

@@ -93,7 +93,8 @@ def _best_three_sql(cells: str) -> str:
     SELECT feature, feature_no, avg(x) AS mean, stddev_pop(x) AS deviation,
         (sum(pow(own - overall, 2)) / nullif(count(DISTINCT class_label) - 1, 0))
             / nullif(sum(pow(x - own, 2)) / nullif(count(*) - count(DISTINCT class_label), 0), 0) AS f_score
-    FROM (SELECT *, avg(x) OVER (PARTITION BY feature) AS overall, avg(x) OVER (PARTITION BY feature, class_label) AS own
+    FROM (SELECT *, avg(x) OVER (PARTITION BY feature) AS overall,
+        avg(x) OVER (PARTITION BY feature, class_label) AS own
           FROM {cells} WHERE source_set = 'train')
     GROUP BY feature, feature_no ORDER BY f_score DESC NULLS LAST, feature_no DESC LIMIT 3"""
 
@@ -142,10 +143,12 @@ POLYNOMIAL_TERMS_SQL = f"""
 
 
 def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impute, expand, standardize and keep three terms, all fitted on the training set; one row per specimen and term."""
+    """Impute, expand, standardize and keep three terms, fitted on the training set; a row per specimen and term."""
     labeled = read_table(spark, data_dir, "specimens").where(SPECIMENS.is_labeled()).drop("variety")
     folder = OutputFolder(spark, scratch_path(spark, "features"))
-    fitted = prepare_features(labeled.where("source_set = 'train'"), labeled.where("source_set != 'train'"), SPECIMENS, folder.root)
+    fitted = prepare_features(
+        labeled.where("source_set = 'train'"), labeled.where("source_set != 'train'"), SPECIMENS, folder.root
+    )
     terms = [
         F.struct(
             F.lit(name).alias("term"),

@@ -41,7 +41,9 @@ def explore_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every class, and the mean and range of each feature in it."""
     specimens, species = read_table(spark, data_dir, "specimens"), read_table(spark, data_dir, "species")
     profile = explore(specimens, FEATURES, "class_label", scratch_path(spark, "exploration"), species)
-    return profile.select("class_label", "feature", "class_name", "n_samples", "n_values", "mean_value", "min_value", "max_value")
+    return profile.select(
+        "class_label", "feature", "class_name", "n_samples", "n_values", "mean_value", "min_value", "max_value"
+    )
 
 
 CLASS_PROFILE_SQL = f"""
@@ -53,7 +55,9 @@ CLASS_PROFILE_SQL = f"""
 
 def class_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same profile by the finer ``variety`` label, to one decimal."""
-    return profiling.rounded_stats(profiling.class_feature_stats(read_table(spark, data_dir, "specimens"), FEATURES, "variety"))
+    return profiling.rounded_stats(
+        profiling.class_feature_stats(read_table(spark, data_dir, "specimens"), FEATURES, "variety")
+    )
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,11 +124,13 @@ def anova_f_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ANOVA_F_SCORES_SQL = """
-    WITH cells AS (SELECT label, unnest(embedding)::DOUBLE AS x, generate_subscripts(embedding, 1)::INT AS feature_no FROM embeddings),
+    WITH cells AS (SELECT label, unnest(embedding)::DOUBLE AS x, generate_subscripts(embedding, 1)::INT AS feature_no
+        FROM embeddings),
     centered AS (
         SELECT *, avg(x) OVER (PARTITION BY feature_no) AS overall, avg(x) OVER (PARTITION BY feature_no, label) AS own
         FROM cells WHERE label IS NOT NULL AND isfinite(x))
     SELECT feature_no, count(*) AS n_values, count(DISTINCT label) AS n_classes,
         CASE WHEN n_classes > 1 AND count(DISTINCT (label, x)) > n_classes
-             THEN (sum(pow(own - overall, 2)) / (n_classes - 1)) / (sum(pow(x - own, 2)) / (n_values - n_classes)) END AS f_score
+             THEN (sum(pow(own - overall, 2)) / (n_classes - 1))
+                 / (sum(pow(x - own, 2)) / (n_values - n_classes)) END AS f_score
     FROM centered GROUP BY feature_no"""

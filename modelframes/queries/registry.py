@@ -59,8 +59,10 @@ def version_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VERSION_DETAILS_SQL = f"""
     WITH {FINAL_METRICS}
-    SELECT model_name, model_version, (row_number() OVER (PARTITION BY model_name ORDER BY model_version DESC))::INT AS recency,
-        stage, version_status, left(v.run_id, 8) || '...' AS short_run_id, epoch_ms(creation_timestamp)::TIMESTAMPTZ AS created,
+    SELECT model_name, model_version,
+        (row_number() OVER (PARTITION BY model_name ORDER BY model_version DESC))::INT AS recency,
+        stage, version_status, left(v.run_id, 8) || '...' AS short_run_id,
+            epoch_ms(creation_timestamp)::TIMESTAMPTZ AS created,
         a.metric_value AS accuracy, f.metric_value AS f1_score, coalesce(left(description, 50), '') AS short_description
     FROM model_versions v
     LEFT JOIN final_metrics a ON a.run_id = v.run_id AND a.metric_name = 'accuracy'
@@ -77,7 +79,8 @@ VERSION_COMPARISON_SQL = f"""
     SELECT model_name, metric_name, p.model_version AS version1, s.model_version AS version2, value1, value2,
         value2 - value1 AS difference, 100 * difference / nullif(value1, 0) AS pct_change
     FROM (SELECT model_name, metric_name, metric_value AS value1 FROM rated WHERE stage = 'Production')
-    FULL JOIN (SELECT model_name, metric_name, metric_value AS value2 FROM rated WHERE stage = 'Staging') USING (model_name, metric_name)
+    FULL JOIN (SELECT model_name, metric_name, metric_value AS value2 FROM rated WHERE stage = 'Staging')
+        USING (model_name, metric_name)
     JOIN (FROM heads WHERE stage = 'Production') p USING (model_name)
     JOIN (FROM heads WHERE stage = 'Staging') s USING (model_name)"""
 
@@ -94,13 +97,16 @@ def _gate_sql(metric: str, below_threshold: str, not_better: str) -> str:
         CASE WHEN decision = 'promoted' THEN coalesce(n_live, 0) ELSE 0 END::INT AS archived_versions
     FROM (FROM rated WHERE stage = 'Staging') s
     LEFT JOIN (FROM rated WHERE stage = 'Production') p USING (model_name)
-    LEFT JOIN (SELECT model_name, count(*) AS n_live FROM model_versions WHERE stage = 'Production' GROUP BY ALL) USING (model_name)"""
+    LEFT JOIN (SELECT model_name, count(*) AS n_live FROM model_versions WHERE stage = 'Production' GROUP BY ALL)
+        USING (model_name)"""
 
 
 def auto_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote every Staging version whose logged accuracy is at least 0.95 and beats Production."""
     tables = _versions_and(spark, data_dir, "run_metrics")
-    return registration.auto_promote(*tables, scratch_path(spark, "registry"), PromotionRule("accuracy", threshold=0.95))
+    return registration.auto_promote(
+        *tables, scratch_path(spark, "registry"), PromotionRule("accuracy", threshold=0.95)
+    )
 
 
 ACCURACY_GATE_SQL = _gate_sql("accuracy", "staging_metric < 0.95", "staging_metric <= production_metric")
@@ -117,19 +123,25 @@ TRAINING_TIME_GATE_SQL = _gate_sql(TRAINING_TIME, "false", "staging_metric >= pr
 
 def apply_registry_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry as written after a week of registrations, moves, rollbacks and deletions."""
-    merged = registration.merge_commands(*_versions_and(spark, data_dir, "registry_events"), scratch_path(spark, "registry"))
+    merged = registration.merge_commands(
+        *_versions_and(spark, data_dir, "registry_events"), scratch_path(spark, "registry")
+    )
     return merged.select("model_name", "model_version", "stage", "run_id", "is_new")
 
 
 def current_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stage of each model would hold after those commands: its highest version and how many there are."""
-    return registry.stage_heads(registry_commands.apply_commands(*_versions_and(spark, data_dir, "registry_events")).versions)
+    return registry.stage_heads(
+        registry_commands.apply_commands(*_versions_and(spark, data_dir, "registry_events")).versions
+    )
 
 
 def number_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version number that each registration gets, whether or not the version survives."""
     versions, commands = _versions_and(spark, data_dir, "registry_events")
-    numbered = registry_commands.number_versions(registry_commands.with_generations(commands), registry.latest_versions(versions))
+    numbered = registry_commands.number_versions(
+        registry_commands.with_generations(commands), registry.latest_versions(versions)
+    )
     return numbered.select("event_id", "model_name", "model_version", "run_id", "issued_at")
 
 
@@ -137,7 +149,8 @@ VERSION_NUMBERS_SQL = """
     SELECT event_id, model_name,
         (row_number() OVER (PARTITION BY model_name, deletions ORDER BY issued_at, event_id)
             + CASE WHEN deletions = 0 THEN coalesce(highest, 0) ELSE 0 END)::INT AS model_version, run_id, issued_at
-    FROM (SELECT *, count(*) FILTER (event_kind = 'delete_model') OVER (PARTITION BY model_name ORDER BY issued_at, event_id) AS deletions
+    FROM (SELECT *, count(*) FILTER (event_kind = 'delete_model') OVER (PARTITION BY model_name ORDER BY issued_at,
+        event_id) AS deletions
           FROM (SELECT DISTINCT * FROM registry_events))
     LEFT JOIN (SELECT model_name, max(model_version) AS highest FROM model_versions GROUP BY ALL) USING (model_name)
     WHERE event_kind = 'register'"""
@@ -150,22 +163,28 @@ def current_aliases_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CURRENT_ENTRIES_SQL = """
     WITH writes AS (
-        SELECT event_id, model_name, event_kind, model_version, CASE WHEN event_kind <> 'describe' THEN entry_key END AS entry_key,
+        SELECT event_id, model_name, event_kind, model_version,
+            CASE WHEN event_kind <> 'describe' THEN entry_key END AS entry_key,
             CASE WHEN event_kind <> 'alias' THEN entry_value END AS entry_value, issued_at
         FROM registry_events e
-        WHERE model_version IS NOT NULL AND (event_kind = 'describe' OR event_kind IN ('alias', 'tag') AND e.entry_key IS NOT NULL)),
+        WHERE model_version IS NOT NULL
+            AND (event_kind = 'describe' OR event_kind IN ('alias', 'tag') AND e.entry_key IS NOT NULL)),
     winners AS (
         FROM writes QUALIFY row_number() OVER (
             PARTITION BY model_name, event_kind, entry_key, CASE WHEN event_kind <> 'alias' THEN model_version END
             ORDER BY issued_at DESC, event_id DESC) = 1)
     FROM winners w WHERE NOT EXISTS (
-        FROM registry_events d WHERE d.model_name = w.model_name AND (d.issued_at, d.event_id) > (w.issued_at, w.event_id)
-            AND (d.event_kind = 'delete_model' OR d.event_kind = 'delete_version' AND d.model_version = w.model_version))"""
+        FROM registry_events d
+        WHERE d.model_name = w.model_name AND (d.issued_at, d.event_id) > (w.issued_at, w.event_id)
+            AND (d.event_kind = 'delete_model' OR d.event_kind = 'delete_version'
+                AND d.model_version = w.model_version))"""
 
 
 def _release(spark: SparkSession, data_dir: str, name: str) -> Release:
     train, test = usable_specimens(spark, data_dir, "train"), usable_specimens(spark, data_dir, "test")
-    return Release(name, SPECIMEN_MODEL, train, test, SPECIMENS, *registry_tables(spark, data_dir), scratch_path(spark, "release"))
+    return Release(
+        name, SPECIMEN_MODEL, train, test, SPECIMENS, *registry_tables(spark, data_dir), scratch_path(spark, "release")
+    )
 
 
 def train_to_production(spark: SparkSession, data_dir: str) -> DataFrame:

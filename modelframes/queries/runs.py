@@ -12,7 +12,8 @@ from modelframes.sources.tables import read_table
 
 _BOARD = f"""{FINAL_METRICS},
     board AS (
-        SELECT run_id, experiment, model_type, start_time, max(metric_value) FILTER (metric_name = 'accuracy') AS accuracy,
+        SELECT run_id, experiment, model_type, start_time,
+            max(metric_value) FILTER (metric_name = 'accuracy') AS accuracy,
             max(metric_value) FILTER (metric_name = 'f1_macro') AS f1_macro,
             max(metric_value) FILTER (metric_name = 'training_time_seconds') AS seconds
         FROM runs LEFT JOIN final_metrics USING (run_id) WHERE run_status = 'FINISHED' GROUP BY ALL)"""
@@ -30,7 +31,8 @@ def leaderboard_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 LEADERBOARD_STATS_SQL = f"""
     WITH {_BOARD}
     SELECT experiment, count(*) AS total_models, max(accuracy) AS best_accuracy, min(accuracy) AS worst_accuracy,
-        avg(accuracy) AS average_accuracy, round(stddev_samp(accuracy), 12) AS accuracy_std, avg(seconds) AS average_training_time
+        avg(accuracy) AS average_accuracy, round(stddev_samp(accuracy), 12) AS accuracy_std,
+            avg(seconds) AS average_training_time
     FROM board WHERE accuracy IS NOT NULL GROUP BY experiment"""
 
 
@@ -42,7 +44,8 @@ def top_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_MODELS_SQL = f"""
     WITH {_BOARD}
-    SELECT experiment, (row_number() OVER (PARTITION BY experiment ORDER BY accuracy DESC, start_time, run_id))::INT AS place,
+    SELECT experiment, (row_number() OVER (PARTITION BY experiment ORDER BY accuracy DESC, start_time,
+        run_id))::INT AS place,
         run_id, model_type, accuracy, f1_macro
     FROM board WHERE accuracy IS NOT NULL QUALIFY place <= 3"""
 
@@ -54,7 +57,8 @@ def experiment_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _award_sql(award: str, score: str, direction: str, condition: str = "true") -> str:
     return f"""
-    SELECT experiment, '{award}' AS award, run_id, model_type, {score} AS score FROM board WHERE {score} IS NOT NULL AND {condition}
+    SELECT experiment, '{award}' AS award, run_id, model_type, {score} AS score FROM board
+    WHERE {score} IS NOT NULL AND {condition}
     QUALIFY row_number() OVER (PARTITION BY experiment ORDER BY {score} {direction}, start_time, run_id) = 1"""
 
 
@@ -68,7 +72,7 @@ EXPERIMENT_WINNERS_SQL = f"""
 
 
 def fast_and_accurate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each experiment's pick for frequent retraining: its most accurate run that reaches 0.9 and trains within a second."""
+    """Each experiment's pick for frequent retraining: its best run that reaches 0.9 and trains within a second."""
     winners = runs.experiment_winners(runs.leaderboard(*_tables(spark, data_dir)), min_accuracy=0.9, max_seconds=1.0)
     return winners.where("award = 'fast_and_accurate'").drop("award").withColumnRenamed("score", "accuracy")
 
@@ -87,7 +91,8 @@ def best_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 METRIC_EXTREMES_SQL = f"""
     WITH {FINAL_METRICS}
     SELECT experiment, metric_name,
-        first(run_id ORDER BY metric_value DESC, start_time, run_id) AS highest_run_id, max(metric_value) AS highest_value,
+        first(run_id ORDER BY metric_value DESC, start_time, run_id) AS highest_run_id,
+            max(metric_value) AS highest_value,
         first(run_id ORDER BY metric_value, start_time, run_id) AS lowest_run_id, min(metric_value) AS lowest_value
     FROM runs JOIN final_metrics USING (run_id) WHERE run_status = 'FINISHED' GROUP BY ALL"""
 
@@ -109,9 +114,11 @@ def export_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RUN_RESULTS_SQL = f"""
     WITH {FINAL_METRICS}
-    SELECT run_id, experiment, model_type, start_time, list_sort(coalesce(params, [])) AS params, coalesce(listed, []) AS metrics
+    SELECT run_id, experiment, model_type, start_time, list_sort(coalesce(params, [])) AS params,
+        coalesce(listed, []) AS metrics
     FROM runs LEFT JOIN (
-        SELECT run_id, list(struct_pack(metric_name, metric_value) ORDER BY metric_name) AS listed FROM final_metrics GROUP BY run_id
+        SELECT run_id, list(struct_pack(metric_name, metric_value) ORDER BY metric_name) AS listed FROM final_metrics
+        GROUP BY run_id
     ) USING (run_id)"""
 
 
@@ -126,4 +133,5 @@ RUN_FACTS_SQL = f"""
         NULL::DOUBLE AS number_value, start_time AS logged_at
     FROM (SELECT *, unnest(params) AS p FROM runs)
     UNION ALL
-    SELECT run_id, 'metric', metric_name, experiment, NULL, metric_value, logged_at FROM runs JOIN final_metrics USING (run_id)"""
+    SELECT run_id, 'metric', metric_name, experiment, NULL, metric_value, logged_at
+    FROM runs JOIN final_metrics USING (run_id)"""

@@ -34,7 +34,9 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def cv_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes under all four fold strategies, to see how much the estimate depends on the strategy."""
     specimens, output = read_table(spark, data_dir, "specimens"), scratch_path(spark, "cross-validation")
-    summary = cross_validation.cross_validate_models(specimens, SPECIMENS, output, [NAIVE_BAYES], cross_validation.STRATEGIES)
+    summary = cross_validation.cross_validate_models(
+        specimens, SPECIMENS, output, [NAIVE_BAYES], cross_validation.STRATEGIES
+    )
     return summary.select(
         "model_name", "cv_strategy", "accuracy_mean", "accuracy_std", "f1_mean", "f1_std", "overfitting_gap", "cv_time"
     )
@@ -62,7 +64,8 @@ NAIVE_BAYES_FOLD_SCORES_SQL = f"""
     cases AS (
         SELECT *, CASE WHEN fit = own_fold THEN 'test' ELSE 'train' END AS split
         FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS fit
-              FROM (SELECT *, (row_number() OVER (ORDER BY class_label, specimen_id) - 1) % 5 + 1 AS own_fold FROM usable))),
+              FROM (SELECT *, (row_number() OVER (ORDER BY class_label, specimen_id) - 1) % 5 + 1 AS own_fold
+                  FROM usable))),
     scored AS (
         SELECT fit AS fold, split, class_label AS actual, prediction
         FROM ({naive_bayes_sql("(FROM cases WHERE split = 'train')", "cases", "specimen_id, class_label, split")}))
@@ -82,13 +85,17 @@ def _judged(left_out: DataFrame) -> DataFrame:
 def leave_one_out_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every specimen predicted by naive Bayes on all the others, without a refit per row."""
     judged = _judged(NAIVE_BAYES.leave_one_out(_all_usable(spark, data_dir)))
-    return judged.select("specimen_id", "class_label", "prediction", evaluation.confidence().alias("confidence"), "correct")
+    return judged.select(
+        "specimen_id", "class_label", "prediction", evaluation.confidence().alias("confidence"), "correct"
+    )
 
 
 def leave_one_out_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every specimen predicted by its five nearest other specimens."""
     judged = _judged(KNN.leave_one_out(_all_usable(spark, data_dir)))
-    return judged.select("specimen_id", "class_label", F.col("neighbors.id").alias("neighbor_ids"), "prediction", "correct")
+    return judged.select(
+        "specimen_id", "class_label", F.col("neighbors.id").alias("neighbor_ids"), "prediction", "correct"
+    )
 
 
 def leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,12 +136,18 @@ def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a full grid pays off: the winners of grid and random search on a holdout, beside their fold scores."""
     winners = _tuned(spark, data_dir, SearchPlan(["SVM_Linear", "DecisionTree"], "both")).winners
-    return winners.select("model_name", "search_type", "best_params", "cv_score", "test_accuracy", "test_f1_macro", "is_best")
+    return winners.select(
+        "model_name", "search_type", "best_params", "cv_score", "test_accuracy", "test_f1_macro", "is_best"
+    )
 
 
 def grid_search_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 distinct nearest-neighbour settings in five dealt folds of the training set, from one neighbour search."""
-    grid = {"n_neighbors": KNN.grid["n_neighbors"], "weights": KNN.grid["weights"], "metric": ("euclidean", "manhattan")}
+    grid = {
+        "n_neighbors": KNN.grid["n_neighbors"],
+        "weights": KNN.grid["weights"],
+        "metric": ("euclidean", "manhattan"),
+    }
     train, test = _in_dealt_folds(usable_specimens(spark, data_dir, "train")), usable_specimens(spark, data_dir, "test")
     plan = SearchPlan([replace(KNN, grid=grid)], "grid")
     candidates = tuning.tune_on_split(train, test, SPECIMENS, scratch_path(spark, "tuning"), plan).candidates

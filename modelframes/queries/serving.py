@@ -9,7 +9,14 @@ from modelframes.operators import registry, requests
 from modelframes.operators.relational import lookup, with_class_names
 from modelframes.operators.requests import BATCH, LINE, SINGLE
 from modelframes.plans.serving import answer_feature_lines, answer_json_requests
-from modelframes.queries.shared import STAGE_HEADS, number_sql, per_feature, prediction_sql, registry_tables, resolved_sql
+from modelframes.queries.shared import (
+    STAGE_HEADS,
+    number_sql,
+    per_feature,
+    prediction_sql,
+    registry_tables,
+    resolved_sql,
+)
 from modelframes.session import scratch_path
 from modelframes.sources.tables import FEATURE_HEADERS, FEATURES, read_table, stream_table
 from modelframes.streaming.serving import read_line_predictions, read_responses, serve_lines, serve_requests
@@ -21,7 +28,8 @@ _ADDRESSED = f"""{STAGE_HEADS},
 
 _FEATURE_LINES = f"""{_ADDRESSED},
     split_lines AS (
-        SELECT *, [{number_sql("trim(x, ' ')")} FOR x IN string_split(payload, ',')] AS numbers, len(numbers)::INT AS n_fields,
+        SELECT *, [{number_sql("trim(x, ' ')")} FOR x IN string_split(payload, ',')] AS numbers,
+            len(numbers)::INT AS n_fields,
             CASE WHEN payload IS NULL OR list_count(numbers) < n_fields THEN 'not_numeric'
                  WHEN n_fields <> 4 THEN 'wrong_arity' ELSE 'ok' END AS parsed,
             CASE WHEN scorer IS NULL THEN 'no_model' ELSE parsed END AS status
@@ -38,8 +46,14 @@ def _requests(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame:
 def resolve_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version that each request means: by number, else by stage, else Production."""
     versions = read_table(spark, data_dir, "model_versions")
-    asked = read_table(spark, data_dir, "serving_requests").select("request_id", "model_name", "model_version", "stage").distinct()
-    resolved = registry.resolve_versions(asked, registry.address_book(versions)).withColumnRenamed("resolved_run_id", "run_id")
+    asked = (
+        read_table(spark, data_dir, "serving_requests")
+        .select("request_id", "model_name", "model_version", "stage")
+        .distinct()
+    )
+    resolved = registry.resolve_versions(asked, registry.address_book(versions)).withColumnRenamed(
+        "resolved_run_id", "run_id"
+    )
     return lookup(resolved, registry.latest_versions(versions), "model_name").select(
         "request_id", "resolved_by", "resolved_version", "resolved_stage", "run_id", "latest_version"
     )
@@ -48,7 +62,8 @@ def resolve_version(spark: SparkSession, data_dir: str) -> DataFrame:
 RESOLVED_VERSIONS_SQL = f"""
     WITH {_ADDRESSED}
     SELECT request_id,
-        CASE WHEN model_version IS NOT NULL THEN 'version' WHEN stage IS NOT NULL THEN 'stage' ELSE 'default' END AS resolved_by,
+        CASE WHEN model_version IS NOT NULL THEN 'version' WHEN stage IS NOT NULL THEN 'stage'
+            ELSE 'default' END AS resolved_by,
         resolved_version, resolved_stage, resolved_run_id AS run_id,
         (SELECT max(model_version) FROM model_versions v WHERE v.model_name = addressed.model_name) AS latest_version
     FROM addressed"""
@@ -87,7 +102,9 @@ PARSED_LINES_SQL = f"""
 def predict_feature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A named class for every comma-separated request, from the registered model that it asks for."""
     addressed = registry.with_registered_model(_requests(spark, data_dir, LINE), *registry_tables(spark, data_dir))
-    named = with_class_names(answer_feature_lines(addressed, FEATURES), read_table(spark, data_dir, "species"), "prediction")
+    named = with_class_names(
+        answer_feature_lines(addressed, FEATURES), read_table(spark, data_dir, "species"), "prediction"
+    )
     return named.select("request_id", "status", *FEATURES, "prediction", "class_name")
 
 
@@ -99,22 +116,30 @@ LINE_CLASSES_SQL = f"""
 
 def build_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status code and JSON body that each JSON request is answered with."""
-    addressed = registry.with_registered_model(_requests(spark, data_dir, SINGLE, BATCH), *registry_tables(spark, data_dir))
+    addressed = registry.with_registered_model(
+        _requests(spark, data_dir, SINGLE, BATCH), *registry_tables(spark, data_dir)
+    )
     return answer_json_requests(addressed, FEATURE_HEADERS).withColumn("body", F.to_json("body"))
 
 
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses written once all JSON requests have streamed in."""
     output = scratch_path(spark, "responses")
-    serve_requests(stream_table(spark, data_dir, "serving_requests"), *registry_tables(spark, data_dir), output).awaitTermination()
+    serve_requests(
+        stream_table(spark, data_dir, "serving_requests"), *registry_tables(spark, data_dir), output
+    ).awaitTermination()
     return requests.flatten_responses(read_responses(spark, output))
 
 
 def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions written once all comma-separated requests have streamed in."""
     output = scratch_path(spark, "line-predictions")
-    serve_lines(stream_table(spark, data_dir, "serving_requests"), *registry_tables(spark, data_dir), output).awaitTermination()
+    serve_lines(
+        stream_table(spark, data_dir, "serving_requests"), *registry_tables(spark, data_dir), output
+    ).awaitTermination()
     return read_line_predictions(spark, output)
 
 
-STREAMED_LINES_SQL = f"WITH {_FEATURE_LINES} SELECT request_id, model_name, resolved_version, status, prediction FROM predicted_lines"
+STREAMED_LINES_SQL = (
+    f"WITH {_FEATURE_LINES} SELECT request_id, model_name, resolved_version, status, prediction FROM predicted_lines"
+)

@@ -34,7 +34,7 @@ def registry_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def per_feature(template: str, separator: str = ", ") -> str:
-    """SQL repeated for every feature: ``{f}`` is its column, ``{h}`` its header name and ``{i}`` its position from 1."""
+    """SQL repeated for every feature: ``{f}`` is its column, ``{h}`` its header and ``{i}`` its position from 1."""
     return separator.join(template.format(f=f, h=h, i=i) for i, (f, h) in enumerate(FEATURE_HEADERS.items(), 1))
 
 
@@ -61,7 +61,9 @@ def score_sql(entry: str) -> str:
 
 
 def prediction_sql(scorer: str) -> str:
-    return f"list_min(list_transform({scorer}, lambda e: {{'cost': -({score_sql('e')}), 'label': e.class_label}})).label"
+    return (
+        f"list_min(list_transform({scorer}, lambda e: {{'cost': -({score_sql('e')}), 'label': e.class_label}})).label"
+    )
 
 
 def class_scores_sql(rows: str, by: str) -> str:
@@ -102,22 +104,26 @@ def contest_sql(pairs: str, by: str) -> str:
         [a.accuracy, a.precision_score, a.recall_score, a.f1_score] AS champion_metrics,
         [b.accuracy, b.precision_score, b.recall_score, b.f1_score] AS challenger_metrics,
         ((b.accuracy - a.accuracy > 1e-12)::INT + (b.precision_score - a.precision_score > 1e-12)::INT
-            + (b.recall_score - a.recall_score > 1e-12)::INT + (b.f1_score - a.f1_score > 1e-12)::INT) AS challenger_wins,
+            + (b.recall_score - a.recall_score > 1e-12)::INT + (b.f1_score - a.f1_score > 1e-12)::INT)
+                AS challenger_wins,
         CASE WHEN p_value >= 0.05 THEN 'insufficient_evidence'
              WHEN challenger_wins >= 3 AND challenger_only > champion_only THEN 'promote'
              WHEN challenger_wins >= 2 THEN 'conditional' ELSE 'keep_champion' END AS recommendation
     FROM (
         SELECT *, CASE WHEN tail < 1e-12 THEN 0 ELSE tail END AS p_value FROM (
             SELECT *, CASE WHEN z < 2
-                THEN 1 - 2 / sqrt(pi()) * list_sum([pow(-1, k) * pow(z, 2 * k + 1) / gamma(k + 1) / (2 * k + 1) FOR k IN range(60)])
-                ELSE exp(-z * z) / sqrt(pi()) / list_reduce([k / 2 FOR k IN range(200, 0, -1)], lambda t, k: z + k / t, z)
+                THEN 1 - 2 / sqrt(pi()) * list_sum([pow(-1, k) * pow(z, 2 * k + 1) / gamma(k + 1)
+                    / (2 * k + 1) FOR k IN range(60)])
+                ELSE exp(-z * z) / sqrt(pi()) / list_reduce([k / 2 FOR k IN range(200, 0, -1)], lambda t, k: z + k / t,
+                    z)
                 END AS tail
             FROM (
                 SELECT {by}, count(*) FILTER (champion = actual AND challenger = actual) AS both_correct,
                     count(*) FILTER (champion <> actual AND challenger <> actual) AS both_wrong,
                     count(*) FILTER (champion = actual AND challenger <> actual) AS champion_only,
                     count(*) FILTER (champion <> actual AND challenger = actual) AS challenger_only,
-                    coalesce(pow(abs(champion_only - challenger_only) - 1, 2) / nullif(champion_only + challenger_only, 0), 0) AS chi2,
+                    coalesce(pow(abs(champion_only - challenger_only) - 1, 2) / nullif(champion_only + challenger_only,
+                        0), 0) AS chi2,
                     sqrt(chi2 / 2) AS z
                 FROM {pairs} GROUP BY {by}))) o
     JOIN ({champion}) a USING ({by}) JOIN ({challenger}) b USING ({by})"""
@@ -128,9 +134,11 @@ def degradation_sql(entries: str, by: str = "model_name", metric: str = "accurac
     return f"""
     SELECT {by}, count(*) AS n_batches, count(*) FILTER (has_labels) AS labeled_batches,
         CASE WHEN labeled_batches >= 10
-             THEN list_avg((list({metric} ORDER BY logged_at, batch_id) FILTER (has_labels))[:5]) END AS baseline_performance,
+             THEN list_avg((list({metric} ORDER BY logged_at, batch_id) FILTER (has_labels))[:5]) END
+                 AS baseline_performance,
         CASE WHEN labeled_batches >= 10
-             THEN list_avg((list({metric} ORDER BY logged_at, batch_id) FILTER (has_labels))[-5:]) END AS current_performance,
+             THEN list_avg((list({metric} ORDER BY logged_at, batch_id) FILTER (has_labels))[-5:]) END
+                 AS current_performance,
         round(baseline_performance - current_performance, 12) AS degradation,
         coalesce(degradation > 0.05::DOUBLE, false) AS degraded
     FROM {entries} GROUP BY {by}"""
@@ -171,17 +179,21 @@ def resolved_sql(rows: str) -> str:
     SELECT r.*, v.model_version AS resolved_version, v.stage AS resolved_stage, v.run_id AS resolved_run_id
     FROM {rows} r
     LEFT JOIN heads h ON h.model_name = r.model_name AND h.stage = coalesce(r.stage, 'Production')
-    LEFT JOIN model_versions v ON v.model_name = r.model_name AND v.model_version = coalesce(r.model_version, h.model_version)"""
+    LEFT JOIN model_versions v
+        ON v.model_name = r.model_name AND v.model_version = coalesce(r.model_version, h.model_version)"""
 
 
 CSV_LINES = f"""
     texts AS (
         SELECT batch_id, task,
-            [[trim(x, ' ') FOR x IN string_split(l, ',')] FOR l IN regexp_split_to_array(data_csv, '\\r?\\n') IF trim(l, ' ') <> ''] AS data,
-            [trim(split_part(l, ',', 1), ' ') FOR l IN regexp_split_to_array(label_csv, '\\r?\\n') IF trim(l, ' ') <> ''] AS labels
+            [[trim(x, ' ') FOR x IN string_split(l, ',')] FOR l IN regexp_split_to_array(data_csv, '\\r?\\n')
+                IF trim(l, ' ') <> ''] AS data,
+            [trim(split_part(l, ',', 1), ' ') FOR l IN regexp_split_to_array(label_csv, '\\r?\\n')
+                IF trim(l, ' ') <> ''] AS labels
         FROM batch_files),
     raw_lines AS (
-        SELECT batch_id, task, data[1] AS header, unnest(data[2:]) AS fields, unnest(range(1, len(data)))::INT AS row_no,
+        SELECT batch_id, task, data[1] AS header, unnest(data[2:]) AS fields,
+            unnest(range(1, len(data)))::INT AS row_no,
             unnest(CASE WHEN len(labels) = len(data) THEN labels[2:] END) AS label_field
         FROM texts),
     csv_lines AS (
@@ -202,6 +214,8 @@ def naive_bayes_sql(train: str, cases: str, key: str) -> str:
             SELECT fit, {key}, label, ln(n) - ({misfit}) / 2 AS score
             FROM {cases}
             JOIN (SELECT fit, class_label AS label, count(*) AS n,
-                      {per_feature("avg({f}) AS {f}_mean, var_pop({f}) AS {f}_var")} FROM {train} GROUP BY ALL) USING (fit)
-            JOIN (SELECT fit, 1e-9 * greatest({per_feature("var_pop({f})")}) AS smoothing FROM {train} GROUP BY ALL) USING (fit))))
+                      {per_feature("avg({f}) AS {f}_mean, var_pop({f}) AS {f}_var")} FROM {train} GROUP BY ALL)
+                          USING (fit)
+            JOIN (SELECT fit, 1e-9 * greatest({per_feature("var_pop({f})")}) AS smoothing FROM {train} GROUP BY ALL)
+                USING (fit))))
     GROUP BY ALL"""

@@ -37,7 +37,8 @@ _SCORED_LINES = f"""{CSV_LINES}, {STAGE_HEADS},
     tracked AS (
         SELECT batch_id, received_at AS logged_at, model_name,
             CASE WHEN run_id IS NULL THEN resolved_version::VARCHAR END AS version_text, batch_size,
-            n_samples IS NOT NULL AS has_labels, accuracy, precision_score, recall_score, f1_score, file_path AS data_source
+            n_samples IS NOT NULL AS has_labels, accuracy, precision_score, recall_score, f1_score,
+                file_path AS data_source
         FROM files JOIN (SELECT batch_id, count(prediction) AS batch_size FROM scored GROUP BY ALL) USING (batch_id)
         LEFT JOIN ({overall_scores_sql("scored", "batch_id")}) USING (batch_id)
         WHERE task = 'track' AND batch_size > 0)"""
@@ -58,7 +59,8 @@ CSV_COLUMN_TYPES_SQL = f"""
     SELECT batch_id, column_no::INT AS column_no, column_name,
         CASE WHEN count(*) FILTER (NOT missing) = 0 THEN 'empty'
              WHEN bool_and(missing OR {integer_sql("field")} IS NOT NULL) THEN 'long'
-             WHEN bool_and(missing OR {number_sql("field")} IS NOT NULL) THEN 'double' ELSE 'string' END AS inferred_type,
+             WHEN bool_and(missing OR {number_sql("field")} IS NOT NULL) THEN 'double'
+                 ELSE 'string' END AS inferred_type,
         count(field) AS n_rows, count(*) FILTER (missing) AS n_missing
     FROM (SELECT batch_id, generate_subscripts(data[1], 1) AS column_no, unnest(data[1]) AS column_name FROM texts)
     LEFT JOIN cells USING (batch_id, column_no) GROUP BY batch_id, column_no, column_name"""
@@ -72,9 +74,11 @@ def ingest_labeled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 INGESTED_LINES_SQL = f"""
     WITH {CSV_LINES}
     SELECT batch_id, row_no,
-        CASE WHEN NOT list_has_all(header, [{per_feature("'{h}'")}]) THEN 'bad_header' WHEN len(fields) <> len(header) THEN 'field_count'
+        CASE WHEN NOT list_has_all(header, [{per_feature("'{h}'")}]) THEN 'bad_header'
+            WHEN len(fields) <> len(header) THEN 'field_count'
              WHEN NOT good THEN 'bad_number' WHEN actual IS NULL THEN 'bad_label' ELSE 'ok' END AS status,
-        {per_feature("CASE WHEN status = 'ok' THEN {f} END AS {f}")}, CASE WHEN status = 'ok' THEN actual END AS class_label
+        {per_feature("CASE WHEN status = 'ok' THEN {f} END AS {f}")},
+            CASE WHEN status = 'ok' THEN actual END AS class_label
     FROM csv_lines WHERE task = 'validate'"""
 
 
@@ -96,7 +100,9 @@ LINE_PREDICTIONS_SQL = f"""
 def try_latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of the test files, with the class and confidence that their experiment's newest model gives."""
     runs, species = read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "species")
-    lines = batch_scoring.try_model_on_uploads(uploads_for(spark, data_dir, "test"), runs, species, scratch_path(spark, "trials"))
+    lines = batch_scoring.try_model_on_uploads(
+        uploads_for(spark, data_dir, "test"), runs, species, scratch_path(spark, "trials")
+    )
     return lines.select("batch_id", "row_no", "run_id", "prediction", "predicted_class", "prediction_confidence")
 
 
@@ -104,8 +110,10 @@ LATEST_MODEL_TRIALS_SQL = f"""
     WITH {CSV_LINES}, saved AS (FROM runs WHERE scorer IS NOT NULL),
     newest AS (SELECT experiment, last(run_id ORDER BY start_time, run_id) AS newest_run_id FROM saved GROUP BY ALL),
     tried AS (
-        SELECT batch_id, row_no, saved.run_id, {prediction_sql("scorer")} AS prediction, [{score_sql("e")} FOR e IN scorer] AS scores
-        FROM batch_files f LEFT JOIN newest USING (experiment) JOIN saved ON saved.run_id = coalesce(f.run_id, newest_run_id)
+        SELECT batch_id, row_no, saved.run_id, {prediction_sql("scorer")} AS prediction,
+            [{score_sql("e")} FOR e IN scorer] AS scores
+        FROM batch_files f LEFT JOIN newest USING (experiment) JOIN saved
+            ON saved.run_id = coalesce(f.run_id, newest_run_id)
         JOIN csv_lines USING (batch_id) WHERE f.task = 'test' AND good)
     SELECT batch_id, row_no, run_id, prediction, class_name AS predicted_class,
         1 / list_sum([exp(s - list_max(scores)) FOR s IN scores]) AS prediction_confidence
@@ -127,14 +135,21 @@ def score_track_and_check(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_path(spark, "monitoring")
     verdicts = tracking.score_track_and_check(uploads, *registry_tables(spark, data_dir), log, output, LAST_30_DAYS)
     return verdicts.select(
-        "model_name", "n_batches", "new_batches", "labeled_batches", "baseline_performance", "current_performance", "degraded"
+        "model_name",
+        "n_batches",
+        "new_batches",
+        "labeled_batches",
+        "baseline_performance",
+        "current_performance",
+        "degraded",
     )
 
 
 VERDICTS_AFTER_TRACKING_SQL = f"""
     WITH {_SCORED_LINES}, {LOG_ENTRIES},
     merged AS (
-        FROM (FROM entries ANTI JOIN tracked USING (batch_id) UNION ALL BY NAME SELECT *, true AS from_file FROM tracked)
+        FROM (FROM entries ANTI JOIN tracked USING (batch_id) UNION ALL BY NAME SELECT *, true AS from_file
+            FROM tracked)
         WHERE model_name IS NOT NULL AND {IN_LAST_30_DAYS})
     SELECT model_name, n_batches, new_batches, labeled_batches, baseline_performance, current_performance, degraded
     FROM ({degradation_sql("merged")})
@@ -177,7 +192,8 @@ CHALLENGER_VALIDATIONS_SQL = f"""
             s.model_version AS challenger_version, s.run_id AS challenger_run_id
         FROM heads p JOIN heads s USING (model_name) WHERE p.stage = 'Production' AND s.stage = 'Staging'),
     pairs AS ({_pairs_sql("contests")})
-    SELECT batch_id, model_name, champion_version, challenger_version, n_samples, champion_accuracy, challenger_accuracy,
+    SELECT batch_id, model_name, champion_version, challenger_version, n_samples, champion_accuracy,
+        challenger_accuracy,
         champion_only, challenger_only, chi2, p_value, challenger_wins, recommendation
     FROM ({contest_sql("pairs", "batch_id, model_name, champion_version, challenger_version")})"""
 
@@ -185,7 +201,9 @@ CHALLENGER_VALIDATIONS_SQL = f"""
 def rollback_on_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every degraded model, test the previous version against Production and roll back if it is clearly better."""
     log, uploads = read_table(spark, data_dir, "performance_log"), uploads_for(spark, data_dir, "validate")
-    return validation.roll_back_degraded(log, uploads, *registry_tables(spark, data_dir), scratch_path(spark, "registry"), LAST_30_DAYS)
+    return validation.roll_back_degraded(
+        log, uploads, *registry_tables(spark, data_dir), scratch_path(spark, "registry"), LAST_30_DAYS
+    )
 
 
 ROLLBACK_DECISIONS_SQL = f"""
@@ -193,8 +211,10 @@ ROLLBACK_DECISIONS_SQL = f"""
     contests AS (
         SELECT d.model_name, degradation, p.model_version AS current_version, p.run_id AS champion_run_id,
             a.model_version AS previous_version, a.run_id AS challenger_run_id
-        FROM ({degradation_sql("recent")}) d JOIN heads p ON p.model_name = d.model_name AND p.stage = 'Production' AND degraded
-        LEFT JOIN model_versions a ON a.model_name = d.model_name AND a.stage = 'Archived' AND a.model_version < p.model_version
+        FROM ({degradation_sql("recent")}) d JOIN heads p
+            ON p.model_name = d.model_name AND p.stage = 'Production' AND degraded
+        LEFT JOIN model_versions a
+            ON a.model_name = d.model_name AND a.stage = 'Archived' AND a.model_version < p.model_version
         QUALIFY row_number() OVER (PARTITION BY d.model_name ORDER BY a.model_version DESC) = 1),
     pairs AS (SELECT model_name, actual, champion, challenger FROM ({_pairs_sql("contests")}))
     SELECT *, previous_only > current_only

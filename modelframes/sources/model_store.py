@@ -55,7 +55,8 @@ def save_model(commit: Commit, run_id: str, model: Classifier, example: list[dic
     commit.document(f"models/{run_id}/signature.json", signature)
     commit.document(f"models/{run_id}/input_example.json", example)
     commit.document(
-        f"models/{run_id}/model.json", {"kind": type(model).__name__, "values": values, "arrays": arrays, "tables": tables}
+        f"models/{run_id}/model.json",
+        {"kind": type(model).__name__, "values": values, "arrays": arrays, "tables": tables},
     )
 
 

@@ -65,7 +65,9 @@ def stream_files(spark: SparkSession, path: str, name: str, files_per_delivery:
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_delivery).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_delivery: int = FILES_PER_DELIVERY) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_delivery: int = FILES_PER_DELIVERY
+) -> DataFrame:
     """Follow ``<data_dir>/<name>.parquet`` as a stream."""
     # A file stream must name a folder or a pattern. This pattern matches only the table, be it a file or a folder.
     return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", name, files_per_delivery)

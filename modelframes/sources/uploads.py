@@ -64,7 +64,9 @@ class Uploads:
         pairs = F.posexplode(F.arrays_zip("line", aligned.alias("label_line"))).alias("row_no", "pair")
         return cls(
             split.select(*_FILE_COLUMNS),
-            split.select("batch_id", "header", pairs).where("row_no > 0").select("batch_id", "row_no", "header", "pair.*"),
+            split.select("batch_id", "header", pairs)
+            .where("row_no > 0")
+            .select("batch_id", "row_no", "header", "pair.*"),
         )
 
     @classmethod
@@ -167,6 +169,8 @@ def _read_numbered_lines(spark: SparkSession, path: str, address: Address) -> tu
         )
     )
     files = splits.groupBy("batch_id", "file_path", "received_at", "header").agg((F.sum("n") - 1).alias("n_lines"))
-    placed = lookup(scanned, splits.select("file_path", "split", "batch_id", "header", "offset"), ["file_path", "split"])
+    placed = lookup(
+        scanned, splits.select("file_path", "split", "batch_id", "header", "offset"), ["file_path", "split"]
+    )
     lines = placed.select("batch_id", (F.col("position") + F.col("offset")).alias("row_no"), "header", "line")
     return files, lines.where("row_no > 0")

@@ -34,7 +34,11 @@ def verdicts(folder: OutputFolder) -> KeyedTable:
 
 
 def track_daily_metrics(
-    predictions: DataFrame, ground_truth: DataFrame, output: str, interval: str | None = None, max_lateness: str | None = None
+    predictions: DataFrame,
+    ground_truth: DataFrame,
+    output: str,
+    interval: str | None = None,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep the ``daily_log`` up to date.
 
@@ -57,11 +61,17 @@ def track_daily_metrics(
     used = predictions.where(F.col("prediction").isNotNull()).select(
         "sample_id", "arm", "model_name", "model_version", "scored_at", "prediction"
     )
-    return start_deliveries(without_copies(used, ["sample_id", "arm"], "scored_at", max_lateness), folder, add, interval)
+    return start_deliveries(
+        without_copies(used, ["sample_id", "arm"], "scored_at", max_lateness), folder, add, interval
+    )
 
 
 def watch_degradation(
-    entries: DataFrame, output: str, rule: DegradationRule = DegradationRule(), days: int = 30, interval: str | None = None
+    entries: DataFrame,
+    output: str,
+    rule: DegradationRule = DegradationRule(),
+    days: int = 30,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Judge a model again whenever its log grows, over the ``days`` up to its own latest entry, ``as_of``.
 

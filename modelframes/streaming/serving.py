@@ -36,7 +36,9 @@ def serve_requests(
     def answer(delivery: DataFrame, commit: Commit) -> None:
         commit.json("responses", answer_json_requests(resolve_versions(delivery, models), headers))
 
-    wanted = without_copies(requests.where(F.col("endpoint").isin(SINGLE, BATCH)), ["request_id"], "received_at", max_lateness)
+    wanted = without_copies(
+        requests.where(F.col("endpoint").isin(SINGLE, BATCH)), ["request_id"], "received_at", max_lateness
+    )
     return start_deliveries(wanted, OutputFolder(requests.sparkSession, output), answer, interval)
 
 

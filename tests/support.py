@@ -111,7 +111,9 @@ def assert_same_rows(actual: list, expected: list, tolerance: float = 1e-9) -> N
 
 def _close(left: Any, right: Any, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
+        return (
+            math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
+        )
     if isinstance(left, dict) and isinstance(right, dict):
         return left.keys() == right.keys() and all(_close(left[key], right[key], tolerance) for key in left)
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):

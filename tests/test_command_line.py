@@ -58,7 +58,10 @@ def test_text_labels_are_profiled_under_their_names(run, home):
 
 def test_registered_versions_show_their_runs_and_notes(run, trained):
     assert tuples(run("versions"), "model_version", "accuracy") == [(1, trained[0].accuracy), (2, trained[1].accuracy)]
-    assert tuples(run("notes"), "model_version", "entry_key", "entry_value") == [(2, None, "Sound"), (2, "team", "north")]
+    assert tuples(run("notes"), "model_version", "entry_key", "entry_value") == [
+        (2, None, "Sound"),
+        (2, "team", "north"),
+    ]
     assert tuples(run("models"), "model_name", "latest_version") == [("fruit", 2)]
     with pytest.raises(ValueError, match="unknown_version"):
         run("move --model-name fruit --model-version 3")
@@ -68,7 +71,9 @@ def test_a_trained_forest_scores_and_tracks_files(run, home, trained):
     files = f"--input {home}/new.csv {FEATURES}"
     predicted = run(f"predict {files} --model-name fruit --model-version 2")
     assert tuples(predicted, "row_no", "status", "prediction") == [(1, "ok", 1), (2, "bad_row", None), (3, "ok", 0)]
-    assert tuples(run(f"test {files}"), "run_id", "prediction", "classes") == [(trained[1].run_id, label, [0, 1]) for label in (0, 1)]
+    assert tuples(run(f"test {files}"), "run_id", "prediction", "classes") == [
+        (trained[1].run_id, label, [0, 1]) for label in (0, 1)
+    ]
 
     run(f"track {files} --labels {home}/new_labels.csv --model-name fruit --model-version 2")
     assert tuples(run("report --model-name fruit"), "total_predictions", "accuracy_mean") == [(2, 0.5)]

@@ -60,7 +60,9 @@ def test_truth_is_the_latest_label_and_a_later_null_erases_nothing(spark):
 def test_confidence_ignores_null_and_nan(spark):
     vectors = [[0.2, NAN, 0.7, None], [NAN], [], None]
     rows = small_table(spark, [{"probabilities": vector} for vector in vectors], "probabilities array<double>")
-    assert tuples(evaluation.average_confidence(rows.withColumn("confidence", evaluation.confidence()), [])) == [(4, 1, 0.7)]
+    assert tuples(
+        evaluation.average_confidence(rows.withColumn("confidence", evaluation.confidence()), [])
+    ) == [(4, 1, 0.7)]
     assert tuples(evaluation.probabilities_long(rows, [])) == [(0, None), (0, 0.2), (1, None), (2, 0.7), (3, None)]
 
 

@@ -5,7 +5,14 @@ from __future__ import annotations
 import pytest
 
 from modelframes.operators import profiling
-from modelframes.operators.preprocessing import IMPUTE_STRATEGIES, FeatureSelector, Imputer, PolynomialTerms, Scaler, encode_labels
+from modelframes.operators.preprocessing import (
+    IMPUTE_STRATEGIES,
+    FeatureSelector,
+    Imputer,
+    PolynomialTerms,
+    Scaler,
+    encode_labels,
+)
 from modelframes.plans.preparation import explore, load_preprocessor, prepare_features
 from modelframes.roles import Roles
 from modelframes.session import small_table
@@ -46,7 +53,10 @@ def test_description_interpolates_and_keeps_features_without_values(awkward):
 def test_counts_tell_null_from_nan_and_are_zero_for_an_empty_table(awkward):
     counts = tuples(profiling.missing_counts(awkward, ROLES.features))
     assert counts == [("absent", 8, 8, 0, 8), ("constant", 8, 0, 0, 0), (LENGTH, 8, 1, 1, 2), ("total", 24, 9, 1, 10)]
-    assert tuples(profiling.missing_counts(awkward.limit(0), ["absent"])) == [("absent", 0, 0, 0, 0), ("total", 0, 0, 0, 0)]
+    assert tuples(profiling.missing_counts(awkward.limit(0), ["absent"])) == [
+        ("absent", 0, 0, 0, 0),
+        ("total", 0, 0, 0, 0),
+    ]
     empty = awkward.limit(0).selectExpr("*", "'train' AS part")
     assert tuples(profiling.overview(empty, ROLES, "part")) == [("all", 0, 3, 0, 0, 0)]
 
@@ -113,7 +123,10 @@ def test_selection_ranks_undefined_scores_last_and_keeps_the_later_of_a_tie(awkw
 def test_labels_are_encoded_by_code_point_and_numbers_pass_through(spark, awkward, as_on_a_cluster):
     ordered = ["", " a", "B", "a", "é", "é", "～", "\U0001f33c"]
     names = small_table(spark, [{"name": name} for name in [*reversed(ordered), "a", None]], "name string")
-    assert dict(tuples(encode_labels(names, "name", "code"))) == {None: None, **{name: at for at, name in enumerate(ordered)}}
+    assert dict(tuples(encode_labels(names, "name", "code"))) == {
+        None: None,
+        **{name: at for at, name in enumerate(ordered)},
+    }
     assert encode_labels(awkward, ROLES.label, "code").where("code <=> `the.label`").count() == 8
 
 
@@ -122,7 +135,9 @@ def test_saved_preprocessor_transforms_later_data_alike(spark, awkward, output):
     fitted = prepare_features(train, test, ROLES, output, k=2)
     assert load_preprocessor(spark, output) == fitted
     assert all(fitted.selector.scores[name] for name in fitted.selector.kept)
-    assert tuples(OutputFolder(spark, output).latest("test")) == tuples(load_preprocessor(spark, output).transform(test))
+    assert tuples(OutputFolder(spark, output).latest("test")) == tuples(
+        load_preprocessor(spark, output).transform(test)
+    )
 
 
 def test_exploration_reports_to_one_decimal(spark, awkward, output):

@@ -96,16 +96,27 @@ def test_family_fits_constant_features_and_a_fold_with_one_class(spark, family):
 @pytest.mark.parametrize(
     ("family", "candidates"),
     [
-        (catalog.DECISION_TREE, [{}, {"max_depth": 3}, {"min_samples_split": 40}, {"criterion": "entropy", "min_samples_leaf": 8}]),
-        (catalog.RANDOM_FOREST, [{"n_estimators": 30}, {"n_estimators": 3, "max_depth": 2}, {"n_estimators": 7, "min_samples_leaf": 4}]),
-        (catalog.GRADIENT_BOOSTING, [{"n_estimators": 2}, {"n_estimators": 30}, {"n_estimators": 4, "max_depth": 5, "learning_rate": 0.3}]),
+        (
+            catalog.DECISION_TREE,
+            [{}, {"max_depth": 3}, {"min_samples_split": 40}, {"criterion": "entropy", "min_samples_leaf": 8}],
+        ),
+        (
+            catalog.RANDOM_FOREST,
+            [{"n_estimators": 30}, {"n_estimators": 3, "max_depth": 2}, {"n_estimators": 7, "min_samples_leaf": 4}],
+        ),
+        (
+            catalog.GRADIENT_BOOSTING,
+            [{"n_estimators": 2}, {"n_estimators": 30}, {"n_estimators": 4, "max_depth": 5, "learning_rate": 0.3}],
+        ),
         (catalog.SVM_RBF, [{"C": 0.1}, {"C": 10, "gamma": 1}]),
         (catalog.LOGISTIC_REGRESSION, [{"C": 0.01, "penalty": "l1"}, {"C": 10}]),
     ],
     ids=lambda value: getattr(value, "name", ""),
 )
 def test_shared_scans_give_what_separate_fits_give(train, data, family, candidates):
-    cells = tuples(family.cross_validate(data, candidates).where("fold = 2"), "candidate_no", "actual", "prediction", "n")
+    cells = tuples(
+        family.cross_validate(data, candidates).where("fold = 2"), "candidate_no", "actual", "prediction", "n"
+    )
     for number, params in enumerate(candidates, 1):
         alone = family.fit(TrainingSet.of(train.where("fold != 2"), ROLES), params)
         expected = tuples(confusion_cells(alone.transform(train.where("fold = 2")), actual="label"))
@@ -122,7 +133,9 @@ def test_unknown_parameters_and_empty_tables_are_refused(train, data):
 def test_partial_sums_are_merged_in_stages(spark, monkeypatch):
     monkeypatch.setattr(training_set, "_MERGE_FAN_IN", 3)
     rows = spark.range(1_000, numPartitions=20)
-    total, count = training_set.sum_over_batches(rows, 20, [1, 1], lambda batch: [batch["id"].to_numpy().sum(), len(batch)])
+    total, count = training_set.sum_over_batches(
+        rows, 20, [1, 1], lambda batch: [batch["id"].to_numpy().sum(), len(batch)]
+    )
     assert (total[0], count[0]) == (499_500, 1_000)
 
 
@@ -155,10 +168,14 @@ def test_a_tree_equals_one_found_by_trying_every_threshold(spark, criterion):
         allowed = [pair for pair in halves if min(map(len, pair)) >= 25]
         if depth == 0 or not allowed:
             return [(row, (labels[rows, None] == CLASSES).mean(axis=0).tolist()) for row in rows.tolist()]
-        return [leaf for half in min(allowed, key=lambda pair: sum(map(impurity, pair))) for leaf in leaves(half, depth - 1)]
+        return [
+            leaf for half in min(allowed, key=lambda pair: sum(map(impurity, pair))) for leaf in leaves(half, depth - 1)
+        ]
 
     rows = as_table(spark, vectors.tolist(), labels.tolist())
-    tree = catalog.DECISION_TREE.fit(TrainingSet.of(rows, ROLES), {"criterion": criterion, "max_depth": 3, "min_samples_leaf": 25})
+    tree = catalog.DECISION_TREE.fit(
+        TrainingSet.of(rows, ROLES), {"criterion": criterion, "max_depth": 3, "min_samples_leaf": 25}
+    )
     assert_same_rows(tuples(tree.transform(rows), "id", "probabilities"), leaves(np.arange(600), 3))
 
 
@@ -197,7 +214,10 @@ def test_only_the_radial_kernel_separates_a_ring_from_its_center(spark):
     vectors = np.random.default_rng(4).normal(size=(600, 3))
     rows = as_table(spark, vectors.tolist(), (np.linalg.norm(vectors, axis=1) > 1.5).astype(int).tolist())
     data, unseen = TrainingSet.of(rows.where("fold != 1"), ROLES), rows.where("fold = 1")
-    radial, linear = (own.fit(data).transform(unseen).where("prediction = label").count() for own in (catalog.SVM_RBF, catalog.SVM_LINEAR))
+    radial, linear = (
+        own.fit(data).transform(unseen).where("prediction = label").count()
+        for own in (catalog.SVM_RBF, catalog.SVM_LINEAR)
+    )
     assert radial > 0.9 * 200 > 0.7 * 200 > linear
 
 
@@ -208,18 +228,24 @@ def test_linear_machines_reach_the_hinge_objective_of_mllib(data):
     def objective(weights, intercept):
         return weights @ weights / 2 + np.maximum(1 - signs * (vectors @ weights + intercept), 0).sum()
 
-    binary = data.rows.select(array_to_vector(F.col("feature_vector")).alias("features"), F.expr("double(class_no = 0) AS label"))
+    binary = data.rows.select(
+        array_to_vector(F.col("feature_vector")).alias("features"), F.expr("double(class_no = 0) AS label")
+    )
     theirs = LinearSVC(regParam=1 / 900, standardization=False).fit(binary.coalesce(1))
     model = catalog.SVM_LINEAR.fit(data)
     weights, intercept = model.weights[0, :-1], model.weights[0, -1]
-    assert objective(weights, intercept - weights @ model.center) < 1.005 * objective(theirs.coefficients.toArray(), theirs.intercept)
+    assert objective(weights, intercept - weights @ model.center) < 1.005 * objective(
+        theirs.coefficients.toArray(), theirs.intercept
+    )
 
 
 @pytest.mark.parametrize("params", [{}, {"C": 0.02, "penalty": "l1"}, {"C": 0.1, "penalty": "elasticnet"}], ids=str)
 def test_newton_and_mllib_find_the_same_logistic_model(data, holdout, params):
     by_newton = catalog.LOGISTIC_REGRESSION.fit(data, params)
     by_mllib = replace(catalog.LOGISTIC_REGRESSION, max_newton_coefficients=0).fit(data, params)
-    assert_same_rows(*(tuples(own.transform(holdout), "id", "probabilities") for own in (by_newton, by_mllib)), tolerance=1e-3)
+    assert_same_rows(
+        *(tuples(own.transform(holdout), "id", "probabilities") for own in (by_newton, by_mllib)), tolerance=1e-3
+    )
 
 
 def test_leaving_one_out_of_naive_bayes_equals_refitting(spark):
@@ -235,9 +261,13 @@ def test_leaving_one_out_of_naive_bayes_equals_refitting(spark):
         for label in np.unique(other_labels):
             own = others[other_labels == label]
             variances = own.var(axis=0) + 1e-9 * others.var(axis=0).max()
-            scores[label] = np.log(len(own)) - (np.log(variances) + (vector - own.mean(axis=0)) ** 2 / variances).sum() / 2
+            scores[label] = np.log(len(own)) - (
+                np.log(variances) + (vector - own.mean(axis=0)) ** 2 / variances
+            ).sum() / 2
         assert row["prediction"] == max(scores, key=scores.get)
-        assert max(row["probabilities"]) == pytest.approx(1 / np.exp(np.array([*scores.values()]) - max(scores.values())).sum())
+        assert max(row["probabilities"]) == pytest.approx(
+            1 / np.exp(np.array([*scores.values()]) - max(scores.values())).sum()
+        )
 
 
 def test_an_outside_model_sees_complete_rows_only(spark):

@@ -22,7 +22,9 @@ SERIES = {
 @pytest.fixture
 def log(spark):
     """Every entry is delivered twice."""
-    entries = [entry for at, (name, series) in enumerate(SERIES.items()) for entry in log_entries(name, series[0], 100 * at)]
+    entries = [
+        entry for at, (name, series) in enumerate(SERIES.items()) for entry in log_entries(name, series[0], 100 * at)
+    ]
     return table(spark, "performance_log", entries * 2)
 
 
@@ -33,14 +35,21 @@ def test_verdicts_at_the_edges_of_the_rule(log):
 
 def test_rule_and_look_back_are_arguments(log):
     look_back = LookBack(MARCH_1, model_name="nine entries", version=9)
-    assert tuples(monitoring.check_degradation(log, look_back, DegradationRule(window_size=2)), "verdict") == [("retrain",)]
-    assert tuples(monitoring.check_degradation(log, look_back, DegradationRule("accuracy", 0.8, 2)), "verdict") == [("stable",)]
+    assert tuples(
+        monitoring.check_degradation(log, look_back, DegradationRule(window_size=2)), "verdict"
+    ) == [("retrain",)]
+    assert tuples(
+        monitoring.check_degradation(log, look_back, DegradationRule("accuracy", 0.8, 2)), "verdict"
+    ) == [("stable",)]
     assert LookBack(MARCH_1, version="Production").entries(log).isEmpty()
 
 
 def test_look_back_includes_both_ends_and_ties_go_by_batch(spark, as_on_a_cluster):
     times = {7: -720.001, 6: -720, 5: -1, 4: -1, 3: 0, 2: 0.001}
-    entries = [{**log_entries("model", [0.5], batch)[0], "logged_at": hours(at), "version_text": str(batch % 2)} for batch, at in times.items()]
+    entries = [
+        {**log_entries("model", [0.5], batch)[0], "logged_at": hours(at), "version_text": str(batch % 2)}
+        for batch, at in times.items()
+    ]
     history = monitoring.history(LookBack(MARCH_1).entries(table(spark, "performance_log", entries)))
     assert tuples(history, "entry_no", "batch_id", "version_entry_no") == [(1, 6, 1), (2, 4, 2), (3, 5, 1), (4, 3, 2)]
 
@@ -53,28 +62,57 @@ def test_look_back_reaches_the_scan(spark, data_dir):
 
 def test_report_lists_registered_models_without_entries(spark, log):
     versions = table(spark, "model_versions", [version("silent", 1, "Production"), version("silent", 2, "None")])
-    report = monitoring.monitoring_report(log, versions, LookBack(MARCH_1)).where("model_name IN ('silent', 'nine labeled')")
-    columns = ("status", "total_batches", "total_predictions", "labeled_predictions", "accuracy_max", "degradation_detected")
+    report = monitoring.monitoring_report(log, versions, LookBack(MARCH_1)).where(
+        "model_name IN ('silent', 'nine labeled')"
+    )
+    columns = (
+        "status",
+        "total_batches",
+        "total_predictions",
+        "labeled_predictions",
+        "accuracy_max",
+        "degradation_detected",
+    )
     assert tuples(report, *columns) == [("No data available", 0, 0, 0, None, False), ("ok", 10, 100, 90, 0.9, False)]
 
 
 def test_trend_runs_over_the_batch_index_with_its_gaps(spark):
     entries = [*log_entries("falling", [0.9, None, NAN, 0.7, 0.6]), *log_entries("lone", [0.5], first_id=1)]
-    trend = monitoring.with_trend(monitoring.metric_series(LookBack(MARCH_1).entries(table(spark, "performance_log", entries))))
-    expected = [("falling", 0, -0.1, 0.9), ("falling", 2, -0.1, 0.7), ("falling", 3, -0.1, 0.6), ("lone", 0, None, None)]
+    trend = monitoring.with_trend(
+        monitoring.metric_series(LookBack(MARCH_1).entries(table(spark, "performance_log", entries)))
+    )
+    expected = [
+        ("falling", 0, -0.1, 0.9),
+        ("falling", 2, -0.1, 0.7),
+        ("falling", 3, -0.1, 0.6),
+        ("lone", 0, None, None),
+    ]
     assert_same_rows(tuples(trend, "model_name", "batch_index", "slope", "trend_value"), expected)
 
 
 def test_merging_batches_again_after_a_stop_changes_nothing(spark, output):
     scored = [(1, 1_000, 0), (2, 1_000, 1), (3, 1_000, None), (4, 5, None), (1, 1_000, 0)]
     predictions = [
-        {"sample_id": sample, "arm": "champion", "batch_id": batch, "model_name": "m", "model_version": 2, "scored_at": hours(-sample), "prediction": label}
+        {
+            "sample_id": sample,
+            "arm": "champion",
+            "batch_id": batch,
+            "model_name": "m",
+            "model_version": 2,
+            "scored_at": hours(-sample),
+            "prediction": label,
+        }
         for sample, batch, label in scored
     ]
     truth = [{"sample_id": sample, "class_label": 0, "labeled_at": hours(0)} for sample in (1, 3, 4)]
-    tables = (table(spark, "prediction_log", predictions), table(spark, "ground_truth", truth), table(spark, "performance_log", log_entries("m", [None, NAN])))
+    tables = (
+        table(spark, "prediction_log", predictions),
+        table(spark, "ground_truth", truth),
+        table(spark, "performance_log", log_entries("m", [None, NAN])),
+    )
     merged = log_prediction_batches(*tables, output)
-    assert tuples(merged, "batch_id", "version_text", "logged_at", "batch_size", "n_failed", "has_labels", "accuracy") == [
+    columns = ("batch_id", "version_text", "logged_at", "batch_size", "n_failed", "has_labels", "accuracy")
+    assert tuples(merged, *columns) == [
         (5, "2", hours(-4), 0, 1, False, None),
         (1_000, "2", hours(-3), 2, 1, True, 1.0),
         (1_001, "9", hours(-1), 10, None, True, None),

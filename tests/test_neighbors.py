@@ -72,7 +72,9 @@ def test_neighbors_are_exact(data, cloud, cell_points):
 
 
 def test_a_shorter_reach_still_finds_most_neighbors(data, cloud):
-    found = records(nearest_neighbors(data.cases().withColumn("power", F.lit(2)), data.rows, 5, reach=0.5, cell_points=80))
+    found = records(
+        nearest_neighbors(data.cases().withColumn("power", F.lit(2)), data.rows, 5, reach=0.5, cell_points=80)
+    )
     limits = [by_all_pairs(cloud, row["feature_vector"], cloud[3] != row["fold"], 5, 2)[-1][0] for row in found]
     good = [neighbor["distance"] <= limit + 1e-9 for row, limit in zip(found, limits) for neighbor in row["neighbors"]]
     assert len(good) == 5 * len(found)
@@ -106,5 +108,7 @@ def test_a_row_is_not_its_own_neighbor_but_its_equals_are(data, cloud, either_jo
 
 
 def test_a_lone_row_has_no_neighbors_and_no_prediction(spark, either_join):
-    lone = small_table(spark, [{"id": 1, "a": 0.0, "b": 0.0, "c": 0.0, "label": 2}], "id int, a double, b double, c double, label int")
+    lone = small_table(
+        spark, [{"id": 1, "a": 0.0, "b": 0.0, "c": 0.0, "label": 2}], "id int, a double, b double, c double, label int"
+    )
     assert tuples(KNN.leave_one_out(TrainingSet.of(lone, ROLES)), "neighbors", "prediction") == [([], None)]

@@ -21,7 +21,10 @@ STATE = ("model_name", "model_version", "stage", "run_id")
 
 
 def in_order(commands):
-    return sorted({command["event_id"]: command for command in commands}.values(), key=lambda own: (own["issued_at"], own["event_id"]))
+    return sorted(
+        {command["event_id"]: command for command in commands}.values(),
+        key=lambda own: (own["issued_at"], own["event_id"]),
+    )
 
 
 def replay(versions, commands):
@@ -55,8 +58,22 @@ def history():
     """Random commands with copies and tied times. One model gets a third of them."""
     rng = random.Random(11)
     names = [f"model {at}" for at in range(60)]
-    versions = [version(name, number, rng.choice(STAGES), f"run {number}") for name in names[:40] for number in rng.sample(range(1, 6), 3)]
-    kinds = {"register": 8, "transition": 16, "rollback": 4, "delete_version": 4, "delete_model": 0.5, "create": 1, "alias": 4, "tag": 4, "describe": 2}
+    versions = [
+        version(name, number, rng.choice(STAGES), f"run {number}")
+        for name in names[:40]
+        for number in rng.sample(range(1, 6), 3)
+    ]
+    kinds = {
+        "register": 8,
+        "transition": 16,
+        "rollback": 4,
+        "delete_version": 4,
+        "delete_model": 0.5,
+        "create": 1,
+        "alias": 4,
+        "tag": 4,
+        "describe": 2,
+    }
     commands = [
         {
             "event_id": event_id,
@@ -84,7 +101,9 @@ def test_commands_have_the_effect_of_a_replay(spark, history, as_on_a_cluster):
 
 
 def test_stored_commands_have_the_effect_of_a_replay(spark, data_dir):
-    survivors, _ = replay(*(records(read_table(spark, data_dir, name)) for name in ("model_versions", "registry_events")))
+    survivors, _ = replay(
+        *(records(read_table(spark, data_dir, name)) for name in ("model_versions", "registry_events"))
+    )
     assert tuples(registry_queries.apply_registry_events(spark, data_dir)) == survivors
     sizes = Counter((name, stage) for name, _, stage, *_ in survivors)
     assert {own[:2]: own[-1] for own in tuples(registry_queries.current_stages(spark, data_dir))} == sizes
@@ -108,9 +127,15 @@ def test_merging_in_pieces_with_stops_and_repeats_applies_each_command_once(spar
 def test_entries_in_force_equal_a_replay(spark, history):
     entries = {}
     for command in in_order(history[1]):
-        name, kind, number, key = (command[column] for column in ("model_name", "event_kind", "model_version", "entry_key"))
+        name, kind, number, key = (
+            command[column] for column in ("model_name", "event_kind", "model_version", "entry_key")
+        )
         if kind == "delete_model" or kind == "delete_version":
-            entries = {at: own for at, own in entries.items() if at[0] != name or (kind == "delete_version" and own[0] != number)}
+            entries = {
+                at: own
+                for at, own in entries.items()
+                if at[0] != name or (kind == "delete_version" and own[0] != number)
+            }
         elif number is not None and (kind == "describe" or (kind in ("alias", "tag") and key is not None)):
             identity = {"alias": key, "tag": (number, key), "describe": number}[kind]
             entries[name, kind, identity] = number, command["event_id"]
@@ -121,13 +146,26 @@ def test_entries_in_force_equal_a_replay(spark, history):
 @pytest.fixture
 def contenders(spark):
     """Each model's accuracies in Production and in Staging."""
-    accuracies = {"at threshold": (0.9, 0.95), "tied": (0.97, 0.97), "low": (0.1, 0.9), "first": (None, 0.99), "unrated": (0.9, NAN)}
+    accuracies = {
+        "at threshold": (0.9, 0.95),
+        "tied": (0.97, 0.97),
+        "low": (0.1, 0.9),
+        "first": (None, 0.99),
+        "unrated": (0.9, NAN),
+    }
     versions, metrics = [], []
     for name, values in accuracies.items():
         for number, stage, value in zip((9, 10), ("Production", "Staging"), values):
             if value is not None:
                 versions += [version(name, number, stage, f"{name} {stage}"), version(name, number - 5, stage)]
-                metrics.append({"run_id": f"{name} {stage}", "metric_name": "accuracy", "metric_value": value, "logged_at": hours(0)})
+                metrics.append(
+                    {
+                        "run_id": f"{name} {stage}",
+                        "metric_name": "accuracy",
+                        "metric_value": value,
+                        "logged_at": hours(0),
+                    }
+                )
     return table(spark, "model_versions", versions), table(spark, "run_metrics", metrics)
 
 
@@ -163,7 +201,9 @@ def test_the_gate_follows_its_rule(contenders, rule, promoted):
 
 
 def test_any_two_versions_can_be_compared(contenders):
-    compared = registry.compare_versions(*contenders, first=10, second=4, metrics=["accuracy"]).where("model_name = 'low'")
+    compared = registry.compare_versions(*contenders, first=10, second=4, metrics=["accuracy"]).where(
+        "model_name = 'low'"
+    )
     assert tuples(compared) == [("low", "accuracy", 10, 4, 0.9, None, None, None)]
     assert registry.compare_versions(*contenders, metrics=["f1_score"]).isEmpty()
     with pytest.raises(ValueError, match="version number"):

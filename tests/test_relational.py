@@ -11,7 +11,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from modelframes.operators.quantiles import RankSearch, exact_quantiles, keys_at_ranks, ranked_values
-from modelframes.operators.relational import RunningSum, cogroup_in_pieces, lookup, number_rows, top_rows, with_running_sums
+from modelframes.operators.relational import (
+    RunningSum,
+    cogroup_in_pieces,
+    lookup,
+    number_rows,
+    top_rows,
+    with_running_sums,
+)
 from modelframes.session import small_table
 from tests.support import assert_same_rows, executed_plan, settings, tuples
 
@@ -25,7 +32,9 @@ def skewed(spark):
 def test_running_sums_equal_plain_windows(skewed, as_on_a_cluster):
     rows = skewed.withColumn("side", F.col("id") % 2)
     order = [F.desc("tied"), "id"]
-    summed = with_running_sums(rows, ["key"], order, RunningSum("total", F.col("tied")), RunningSum("no", within=("side",)))
+    summed = with_running_sums(
+        rows, ["key"], order, RunningSum("total", F.col("tied")), RunningSum("no", within=("side",))
+    )
     expected = rows.withColumn("total", F.sum("tied").over(Window.partitionBy("key").orderBy(*order))).withColumn(
         "no", F.row_number().over(Window.partitionBy("key", "side").orderBy(*order))
     )
@@ -63,13 +72,19 @@ def test_top_rows_are_limited_before_the_shuffle(skewed):
 
 
 def test_crowded_cogroups_are_cut_into_pieces_that_cover_every_pair_once(spark):
-    left = spark.range(900).withColumn("cell", F.when(F.col("id") < 800, 0).otherwise(F.col("id") % 3 + 1).cast("bigint"))
-    right = spark.range(500).withColumn("cell", F.when(F.col("id") < 450, 0).otherwise(F.col("id") % 2 * 3 + 1).cast("bigint"))
+    left = spark.range(900).withColumn(
+        "cell", F.when(F.col("id") < 800, 0).otherwise(F.col("id") % 3 + 1).cast("bigint")
+    )
+    right = spark.range(500).withColumn(
+        "cell", F.when(F.col("id") < 450, 0).otherwise(F.col("id") % 2 * 3 + 1).cast("bigint")
+    )
 
     def sizes(own, other):
         return pa.table({"cell": own["cell"][:1], "n_left": [len(own)], "n_right": [len(other)]})
 
-    calls = cogroup_in_pieces(left, right, "cell", sizes, "cell bigint, n_left bigint, n_right bigint", 5, piece_rows=100)
+    calls = cogroup_in_pieces(
+        left, right, "cell", sizes, "cell bigint, n_left bigint, n_right bigint", 5, piece_rows=100
+    )
     assert calls.agg(F.max(F.greatest("n_left", "n_right"))).first()[0] < 150
     pairs = calls.groupBy("cell").agg(F.sum(F.col("n_left") * F.col("n_right")))
     assert tuples(pairs) == [(0, 800 * 450), (1, 33 * 25), (2, 0), (3, 0)]
@@ -92,7 +107,9 @@ def test_exact_quantiles_equal_numpy(spark, as_on_a_cluster):
 
 def test_keys_are_found_at_their_ranks_however_they_cluster(spark):
     keys = sorted({-(2**63), 2**63 - 1, *range(-50, 3_000), *range(2**40, 2**40 + 9_000, 3)})
-    table = small_table(spark, [{"stratum": name, "key": key} for key in keys for name in "ab"], "stratum string, key bigint")
+    table = small_table(
+        spark, [{"stratum": name, "key": key} for key in keys for name in "ab"], "stratum string, key bigint"
+    )
     ranks = [1, 2, 1_500, 3_052, 5_000, len(keys)]
     searches = [RankSearch("a", rank, keys[0], keys[-1]) for rank in ranks]
     assert keys_at_ranks(table, searches) == [keys[rank - 1] for rank in ranks]

@@ -27,7 +27,10 @@ INSTANCES = [
     "[1, 2, 3, 4, 5]",
     "[]",
     '"[1, 2, 3, 4]"',
-    *[f"[{odd}, 2, 3, 4]" for odd in ('"1"', '"NaN"', "null", "true", "[1]", "{}", "1e999", "NaN", "Infinity", "01", "1.", "+1", ".5")],
+    *[
+        f"[{odd}, 2, 3, 4]"
+        for odd in ('"1"', '"NaN"', "null", "true", "[1]", "{}", "1e999", "NaN", "Infinity", "01", "1.", "+1", ".5")
+    ],
     "[1, 2, 3, 4,]",
     "null",
     "4",
@@ -69,7 +72,12 @@ PAYLOADS = [
 def mutations(n_payloads):
     """Valid payloads with one character dropped, replaced or added."""
     rng = random.Random(8)
-    originals = [NAMED, '{"features": [1, 2.5, 3e0, -4], "a": "b\\"c"}', f'{{"instances": [{NAMED}]}}', '{"instances": [[1,2,3,4],[5,6,7,8]]}']
+    originals = [
+        NAMED,
+        '{"features": [1, 2.5, 3e0, -4], "a": "b\\"c"}',
+        f'{{"instances": [{NAMED}]}}',
+        '{"instances": [[1,2,3,4],[5,6,7,8]]}',
+    ]
     for _ in range(n_payloads):
         text = rng.choice(originals)
         at = rng.randrange(len(text))
@@ -106,20 +114,26 @@ def parse_in_python(endpoint, payload):
 
 
 def request_table(spark, endpoint, payloads, **address):
-    rows = [{"request_id": at, "endpoint": endpoint, "payload": payload, **address} for at, payload in enumerate(payloads)]
+    rows = [
+        {"request_id": at, "endpoint": endpoint, "payload": payload, **address} for at, payload in enumerate(payloads)
+    ]
     return table(spark, "serving_requests", rows)
 
 
 @pytest.mark.parametrize("endpoint", [SINGLE, BATCH])
 def test_payloads_are_parsed_as_strictly_as_python_does(spark, endpoint):
-    parsed = requests.parse_json_requests(request_table(spark, endpoint, [*PAYLOADS, *mutations(4_000)]), FEATURE_HEADERS)
+    parsed = requests.parse_json_requests(
+        request_table(spark, endpoint, [*PAYLOADS, *mutations(4_000)]), FEATURE_HEADERS
+    )
     for row in records(parsed):
         assert (row["status"], row["instances"]) == parse_in_python(endpoint, row["payload"]), row["payload"]
 
 
 def test_stored_requests_give_one_row_per_instance(spark, data_dir):
     expected = {SINGLE: [], BATCH: []}
-    for request_id, endpoint, payload in set(tuples(read_table(spark, data_dir, "serving_requests"), "request_id", "endpoint", "payload")):
+    for request_id, endpoint, payload in set(
+        tuples(read_table(spark, data_dir, "serving_requests"), "request_id", "endpoint", "payload")
+    ):
         if endpoint in expected:
             status, instances = parse_in_python(endpoint, payload)
             numbered = enumerate(instances, 1) if instances else [(0, [None] * 4)]
@@ -143,7 +157,10 @@ def test_feature_lines_take_plain_decimals_only(spark):
         "1,2,3,4,5": "wrong_arity",
         None: "not_numeric",
         "": "not_numeric",
-        **{f"1,2,3,{odd}": "not_numeric" for odd in ("", "NaN", "inf", "4d", "0x1p3", "1e999", "4\n", "\t4", "٤", "4,x")},
+        **{
+            f"1,2,3,{odd}": "not_numeric"
+            for odd in ("", "NaN", "inf", "4d", "0x1p3", "1e999", "4\n", "\t4", "٤", "4,x")
+        },
     }
     parsed = requests.parse_feature_lines(request_table(spark, LINE, list(statuses)), FEATURES)
     assert dict(tuples(parsed, "payload", "status")) == statuses
@@ -153,18 +170,33 @@ def test_feature_lines_take_plain_decimals_only(spark):
 def test_responses_carry_predictions_or_an_error(spark):
     asked = [
         request_table(spark, SINGLE, ['{"features": [9, 0, 0, 0]}', "{}", "[1]"], model_name="sorter"),
-        request_table(spark, BATCH, ['{"instances": [[9,0,0,0], [1,0,0,0], [1e308,0,0,0]]}', '{"rows": 1}', '{"instances": []}'], model_name="sorter", stage="Staging"),
+        request_table(
+            spark,
+            BATCH,
+            ['{"instances": [[9,0,0,0], [1,0,0,0], [1e308,0,0,0]]}', '{"rows": 1}', '{"instances": []}'],
+            model_name="sorter",
+            stage="Staging",
+        ),
         request_table(spark, SINGLE, ["{}"], model_name="Sorter"),
     ]
     answers = []
     for part in asked:
         responses = answer_json_requests(with_registered_model(part, *registry_with_scorers(spark)), FEATURE_HEADERS)
-        answers += [(code, json.loads(body)) for _, code, body in tuples(responses.withColumn("body", F.to_json("body")))]
+        answers += [
+            (code, json.loads(body)) for _, code, body in tuples(responses.withColumn("body", F.to_json("body")))
+        ]
     assert answers == [
         (200, {"prediction": 0, "model_info": {"model_name": "sorter", "version": 9, "stage": "Production"}}),
         (400, {"error": "no_data"}),
         (500, {"error": "malformed"}),
-        (200, {"predictions": [1, 0, 1], "count": 3, "model_info": {"model_name": "sorter", "version": 10, "stage": "Staging"}}),
+        (
+            200,
+            {
+                "predictions": [1, 0, 1],
+                "count": 3,
+                "model_info": {"model_name": "sorter", "version": 10, "stage": "Staging"},
+            },
+        ),
         (400, {"error": "no_instances"}),
         (500, {"error": "no_instances"}),
         (503, {"error": "no_model"}),

@@ -29,7 +29,10 @@ READINGS = [
 
 
 def metrics_table(spark, readings):
-    rows = [{"run_id": run, "metric_name": name, "metric_value": value, "logged_at": hours(at)} for run, name, value, at in readings]
+    rows = [
+        {"run_id": run, "metric_name": name, "metric_value": value, "logged_at": hours(at)}
+        for run, name, value, at in readings
+    ]
     return table(spark, "run_metrics", rows)
 
 
@@ -47,7 +50,14 @@ def run_table(spark):
 
 def scores_table(spark, scores_by_candidate):
     rows = [
-        {"run_id": run, "candidate_no": candidate, "fold": fold, "metric_name": "accuracy", "train_score": 0.95, "test_score": score}
+        {
+            "run_id": run,
+            "candidate_no": candidate,
+            "fold": fold,
+            "metric_name": "accuracy",
+            "train_score": 0.95,
+            "test_score": score,
+        }
         for (run, candidate), scores in scores_by_candidate.items()
         for fold, score in enumerate(scores, 1)
     ]
@@ -104,7 +114,14 @@ def test_the_last_column_of_a_labeled_file_is_the_class(spark, tmp_path):
 
 
 def test_tied_candidates_share_a_rank_and_failed_ones_come_last(spark, as_on_a_cluster):
-    searched = {("r", 1): [0.9, NAN], ("r", 2): [0.1, 0.2], ("r", 3): [0.15, 0.15], ("r", 4): [0.1], ("r", 5): [None], ("s", 1): [None]}
+    searched = {
+        ("r", 1): [0.9, NAN],
+        ("r", 2): [0.1, 0.2],
+        ("r", 3): [0.15, 0.15],
+        ("r", 4): [0.1],
+        ("r", 5): [None],
+        ("s", 1): [None],
+    }
     ranked = fold_scores.rank_candidates(fold_scores.candidate_scores(scores_table(spark, searched)))
     assert [own[2:] for own in tuples(ranked, "run_id", "candidate_no", "score_rank", "is_best")] == [
         (4, False),
@@ -126,10 +143,16 @@ def test_histogram_closes_its_last_bin_and_widens_an_empty_range(spark):
 
 def test_boxes_list_repeated_outliers_and_keep_scores_on_the_fence(spark, as_on_a_cluster):
     scores = scores_table(spark, {("r", 1): [0.1, 0.1, 0.65, *[0.8] * 5, *[0.9] * 5, NAN]})
-    assert_same_rows(tuples(fold_scores.score_boxes(scores)), [("r", "accuracy", 13, 0.8, 0.8, 0.9, 0.65, 0.9, [0.1, 0.1])])
+    assert_same_rows(
+        tuples(fold_scores.score_boxes(scores)), [("r", "accuracy", 13, 0.8, 0.8, 0.9, 0.65, 0.9, [0.1, 0.1])]
+    )
 
 
 def test_overfitting_grades_change_exactly_at_their_limits(spark):
     scores = scores_table(spark, {("r", 1): [0.91, 0.91, None], ("s", 1): [0.85, 0.95], ("t", 1): [0.85]})
     graded = fold_scores.best_folds(fold_scores.fold_accuracies(scores))
-    assert tuples(graded, "run_id", "best_fold", "verdict") == [("r", 1, "good"), ("s", 2, "mild"), ("t", 1, "significant")]
+    assert tuples(graded, "run_id", "best_fold", "verdict") == [
+        ("r", 1, "good"),
+        ("s", 2, "mild"),
+        ("t", 1, "significant"),
+    ]

@@ -44,7 +44,10 @@ def test_holdout_size_is_exact():
 
 def test_random_split_has_exact_sizes_and_shuffles_nothing(rows):
     split = splitting.random_split(rows, "row.id")
-    assert tuples(split.groupBy("split", "n_train", "n_test").count()) == [("test", 325, 82, 82), ("train", 325, 82, 325)]
+    assert tuples(split.groupBy("split", "n_train", "n_test").count()) == [
+        ("test", 325, 82, 82),
+        ("train", 325, 82, 325),
+    ]
     assert "Exchange" not in executed_plan(split)
 
 

@@ -15,7 +15,15 @@ from modelframes.sources.output import OutputFolder
 from modelframes.sources.tables import read_table, stream_table
 from modelframes.streaming.monitoring import daily_log, track_daily_metrics, verdicts, watch_degradation
 from modelframes.streaming.serving import read_responses, serve_requests
-from tests.support import assert_same_rows, records, run_sql, settings, stopped_after_commit, stopped_before_commit, tuples
+from tests.support import (
+    assert_same_rows,
+    records,
+    run_sql,
+    settings,
+    stopped_after_commit,
+    stopped_before_commit,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -48,7 +56,10 @@ def assert_equals_sql(df, sql, data_dir):
 
 def test_daily_metrics_count_copies_once_and_late_rows_in_their_utc_day(spark, data_dir, output, deliver):
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        deliver("prediction_log", lambda stream: track_daily_metrics(stream, read_table(spark, data_dir, "ground_truth"), output))
+        deliver(
+            "prediction_log",
+            lambda stream: track_daily_metrics(stream, read_table(spark, data_dir, "ground_truth"), output),
+        )
     assert len(OutputFolder(spark, output).paths("daily_log/changes")) == 3
     assert_equals_sql(daily_log(OutputFolder(spark, output)).read(), monitoring.DAILY_METRICS_SQL, data_dir)
 
@@ -61,14 +72,19 @@ def test_verdicts_keep_each_look_back_across_deliveries(spark, data_dir, output,
 
 @pytest.mark.parametrize("max_lateness", [None, "60 days"])
 def test_every_request_is_answered_once(spark, data_dir, output, deliver, max_lateness):
-    deliver("serving_requests", lambda stream: serve_requests(stream, *registry_tables(spark, data_dir), output, max_lateness=max_lateness))
+    deliver(
+        "serving_requests",
+        lambda stream: serve_requests(stream, *registry_tables(spark, data_dir), output, max_lateness=max_lateness),
+    )
     answered = read_responses(spark, output).withColumn("body", F.to_json("body"))
     assert tuples(answered) == tuples(serving.build_responses(spark, data_dir))
 
 
 def test_a_delivery_that_is_replayed_after_its_commit_is_not_answered_again(spark, data_dir, tmp_path):
     def catch_up():
-        serve_requests(stream_table(spark, data_dir, "serving_requests"), *registry_tables(spark, data_dir), str(tmp_path)).awaitTermination()
+        serve_requests(
+            stream_table(spark, data_dir, "serving_requests"), *registry_tables(spark, data_dir), str(tmp_path)
+        ).awaitTermination()
 
     with stopped_after_commit():
         catch_up()
@@ -81,5 +97,7 @@ def test_streamed_responses_flatten_to_lists_of_predictions(spark, data_dir):
     for request_id, code, text in tuples(serving.build_responses(spark, data_dir)):
         body = json.loads(text)
         listed = body.get("predictions", [body.get("prediction")])
-        expected.append((request_id, code, *((listed, len(listed), *body["model_info"].values()) if code == 200 else [None] * 5)))
+        expected.append(
+            (request_id, code, *((listed, len(listed), *body["model_info"].values()) if code == 200 else [None] * 5))
+        )
     assert tuples(serving.stream_serve_requests(spark, data_dir)) == expected

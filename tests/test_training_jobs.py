@@ -69,7 +69,9 @@ def test_training_records_the_run_and_saves_the_model_that_it_measured(specimens
 
 def test_comparison_carries_on_past_unknown_and_failing_models(spark, data_dir, specimens, folder):
     models = ["DecisionTree", "NoSuchModel", BROKEN_FAMILY, "NaiveBayes"]
-    compared = records(compare_models(specimens, SPECIMENS, read_table(spark, data_dir, "species"), folder.root, models, test_size=0.3))
+    compared = records(
+        compare_models(specimens, SPECIMENS, read_table(spark, data_dir, "species"), folder.root, models, test_size=0.3)
+    )
     assert [row["model_name"] for row in compared] == ["DecisionTree", "NaiveBayes"]
     assert list(document(folder, "failures.json")) == ["Broken"]
     for row in compared:
@@ -87,13 +89,20 @@ def test_comparison_carries_on_past_unknown_and_failing_models(spark, data_dir,
 
 
 def test_cross_validation_offers_every_strategy_and_saves_the_best_fold(specimens, folder):
-    summary = cross_validate_models(specimens, SPECIMENS, folder.root, ["NaiveBayes", "DecisionTree"], STRATEGIES, n_folds=4)
+    summary = cross_validate_models(
+        specimens, SPECIMENS, folder.root, ["NaiveBayes", "DecisionTree"], STRATEGIES, n_folds=4
+    )
     rows = {(row["model_name"], row["cv_strategy"]): row for row in records(summary)}
     assert len(rows) == 7 and list(document(folder, "failures.json")) == ["DecisionTree_LeaveOneOut"]
-    assert [row["accuracy_mean"] for row in rows.values() if row["is_best"]] == [max(row["accuracy_mean"] for row in rows.values())]
+    assert [row["accuracy_mean"] for row in rows.values() if row["is_best"]] == [
+        max(row["accuracy_mean"] for row in rows.values())
+    ]
 
     tree = rows["DecisionTree", "StratifiedKFold"]
-    assert (tree["accuracy_mean"], tree["accuracy_std"]) == (fmean(tree["fold_accuracies"]), pstdev(tree["fold_accuracies"]))
+    assert (tree["accuracy_mean"], tree["accuracy_std"]) == (
+        fmean(tree["fold_accuracies"]),
+        pstdev(tree["fold_accuracies"]),
+    )
     assert tree["overfitting_gap"] > rows["NaiveBayes", "StratifiedKFold"]["overfitting_gap"]
     best_fold = stratified_kfold(specimens, "specimen_id", "class_label", 4).where(F.col("fold") == tree["best_fold"])
     assert accuracy_of(load_model(folder, tree["run_id"]), best_fold) == max(tree["fold_accuracies"])
@@ -110,12 +119,18 @@ def test_a_small_table_gets_a_fold_for_every_row(specimens, folder):
 def test_searches_draw_different_combinations_repeatably():
     searches = SearchPlan(n_draws=20).searches(catalog.DECISION_TREE)
     assert (len(searches["grid"]), len({json.dumps(params) for params in searches["random"]})) == (192, 20)
-    assert searches == SearchPlan(n_draws=20).searches(catalog.DECISION_TREE) != SearchPlan(n_draws=20, seed=1).searches(catalog.DECISION_TREE)
+    assert (
+        searches
+        == SearchPlan(n_draws=20).searches(catalog.DECISION_TREE)
+        != SearchPlan(n_draws=20, seed=1).searches(catalog.DECISION_TREE)
+    )
     assert len(SearchPlan().searches(catalog.SVM_LINEAR)["random"]) == 5
 
 
 def test_tuning_ranks_candidates_and_saves_each_winner(specimens, folder):
-    tuned = tune_models(specimens, SPECIMENS, folder.root, SearchPlan(["DecisionTree", "NaiveBayes"], n_draws=6, n_folds=3))
+    tuned = tune_models(
+        specimens, SPECIMENS, folder.root, SearchPlan(["DecisionTree", "NaiveBayes"], n_draws=6, n_folds=3)
+    )
     grid, drawn = records(tuned.winners)
     assert (grid["n_candidates"], drawn["n_candidates"]) == (192, 6)
     assert grid["cv_score"] == max(grid["candidate_scores"]) >= drawn["cv_score"] > 0.8
@@ -148,13 +163,22 @@ def test_a_release_resumes_without_a_second_version_and_then_defends_its_place(r
     assert stages(release) == {1: "Archived", 2: "Archived", 9: "Archived", 10: "Staging", 11: "Production"}
 
     rematch = release_best_model(replace(release, name="summer"), ["NaiveBayes", "DecisionTree"])
-    assert tuples(rematch, "challenger_version", "champion_version", "challenger_only", "final_stage") == [(12, 11, 0, "Staging")]
+    assert tuples(rematch, "challenger_version", "champion_version", "challenger_only", "final_stage") == [
+        (12, 11, 0, "Staging")
+    ]
 
 
 @pytest.mark.parametrize(("model_name", "versions"), [("unsaved", (2, 1)), ("brand new", (1, None))])
 def test_without_a_champion_to_beat_the_challenger_stays_in_staging(release, model_name, versions):
     outcome = release_best_model(replace(release, model_name=model_name), ["NaiveBayes"])
-    columns = ("challenger_version", "champion_version", "champion_accuracy", "champion_only", "challenger_only", "final_stage")
+    columns = (
+        "challenger_version",
+        "champion_version",
+        "champion_accuracy",
+        "champion_only",
+        "challenger_only",
+        "final_stage",
+    )
     assert tuples(outcome, *columns) == [(*versions, None, None, None, "Staging")]
     assert outcome.first().test_samples == release.test.count()
 

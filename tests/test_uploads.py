@@ -22,7 +22,8 @@ from tests.made_up import labeled_csv, log_entries, registry_with_scorers, uploa
 from tests.support import HEADER, MARCH_1, assert_same_rows, settings, stopped_before_commit, table, tuples
 
 MESSY = (
-    "\r\n  \n tray , petal width (cm),petal length (cm),sepal width (cm), sepal length (cm) ,sepal length (cm),class\r\n"
+    "\r\n  \n"
+    " tray , petal width (cm),petal length (cm),sepal width (cm), sepal length (cm) ,sepal length (cm),class\r\n"
     "a,4,3,2, 9 ,x,+1\r\n"
     "\n"
     "b,4,3,2,1,x,1.0\n"
@@ -52,7 +53,9 @@ def test_ingestion_types_good_lines_and_quarantines_the_rest_once(spark, folder)
 
 
 def test_column_types_are_the_narrowest_that_fit(spark):
-    files = uploads(spark, {"data_csv": "a, a ,B,c,\n1,1,1,n/a,\n-2,2.5,inf, NaN ,\n,1e3,1,,\nshort"}, {"data_csv": "x"}, {})
+    files = uploads(
+        spark, {"data_csv": "a, a ,B,c,\n1,1,1,n/a,\n-2,2.5,inf, NaN ,\n,1e3,1,,\nshort"}, {"data_csv": "x"}, {}
+    )
     assert tuples(infer_column_types(files.files, files.lines)) == [
         (1, 1, "a", "long", 3, 1),
         (1, 2, "a", "double", 3, 0),
@@ -103,8 +106,14 @@ def test_predictions_keep_every_input_column_and_are_written_once(spark, folder,
 
     predicted = [(1, 1, 1), (1, 2, 0), (1, 6, 1), (2, 1, 0), (2, 2, 0), (3, 1, 1)]
     assert tuples(lines.where("status = 'ok'"), "batch_id", "row_no", "prediction") == predicted
-    written = [row for path in Path(folder.root).glob("commit-*/predictions/*/*/part-*") for row in csv.DictReader(path.read_text().splitlines())]
-    assert sorted(tuple(int(row[name]) for name in ("batch_id", "row_no", "prediction")) for row in written) == predicted
+    written = [
+        row
+        for path in Path(folder.root).glob("commit-*/predictions/*/*/part-*")
+        for row in csv.DictReader(path.read_text().splitlines())
+    ]
+    assert sorted(
+        tuple(int(row[name]) for name in ("batch_id", "row_no", "prediction")) for row in written
+    ) == predicted
     assert sorted(row["tray"] for row in written if row["batch_id"] == "1") == ["a", "b", "f"]
     assert tuples(folder.appended("rejected_files"), "batch_id", "reason") == [(4, "no_model"), (5, "bad_header")]
     assert folder.appended("rejected_lines").count() == 4
@@ -112,20 +121,38 @@ def test_predictions_keep_every_input_column_and_are_written_once(spark, folder,
 
     first_file = recorded_runs(folder).where("run_name = 'in/1.csv'").join(recorded_metrics(folder), "run_id")
     assert dict(tuples(first_file, "metric_name", "metric_value")) == pytest.approx(
-        {"n_predictions": 3, "class_0_count": 1, "class_1_count": 2, "class_0_percent": 100 / 3, "class_1_percent": 200 / 3}
+        {
+            "n_predictions": 3,
+            "class_0_count": 1,
+            "class_1_count": 2,
+            "class_0_percent": 100 / 3,
+            "class_1_percent": 200 / 3,
+        }
     )
 
 
 def test_trials_use_the_newest_run_that_saved_a_model(spark, folder):
     text = f"{HEADER}\n6,0,0,0\nbroken\n-1e308,0,0,0"
-    files = uploads(spark, {"data_csv": text, "experiment": "trials"}, {"data_csv": text, "experiment": "trials", "run_id": "unsaved"})
+    files = uploads(
+        spark,
+        {"data_csv": text, "experiment": "trials"},
+        {"data_csv": text, "experiment": "trials", "run_id": "unsaved"},
+    )
     classes = table(spark, "species", [{"class_label": 1, "class_name": "large"}])
     tried = try_model_on_uploads(files, registry_with_scorers(spark)[1], classes, folder.root)
 
     sure = 1 / (1 + math.exp(-2))
-    assert_same_rows(tuples(tried, "row_no", "run_id", "predicted_class", "prediction_confidence"), [(1, "sound", "large", sure), (3, "sound", None, 1.0)])
-    assert_same_rows(tuples(folder.latest("probabilities"), "row_no", "class_label", "probability"), [(1, 0, 1 - sure), (1, 1, sure), (3, 0, 1.0), (3, 1, 0.0)])
-    assert dict(tuples(recorded_metrics(folder), "metric_name", "metric_value"))["average_confidence"] == pytest.approx((sure + 1) / 2)
+    assert_same_rows(
+        tuples(tried, "row_no", "run_id", "predicted_class", "prediction_confidence"),
+        [(1, "sound", "large", sure), (3, "sound", None, 1.0)],
+    )
+    assert_same_rows(
+        tuples(folder.latest("probabilities"), "row_no", "class_label", "probability"),
+        [(1, 0, 1 - sure), (1, 1, sure), (3, 0, 1.0), (3, 1, 0.0)],
+    )
+    assert dict(tuples(recorded_metrics(folder), "metric_name", "metric_value"))["average_confidence"] == pytest.approx(
+        (sure + 1) / 2
+    )
     assert tuples(folder.latest("rejected_files"), "batch_id", "reason") == [(2, "no_model")]
 
 
@@ -137,13 +164,19 @@ def test_tracking_aligns_labels_by_position_and_logs_each_batch_once(spark, fold
         {"data_csv": text, "label_csv": "label\n1", "run_id": "sound"},
         {"data_csv": text, "model_name": "unsaved"},
     )
-    log = table(spark, "performance_log", [*log_entries("sorter", [None], first_id=1), *log_entries("sorter", [0.9]) * 2])
+    log = table(
+        spark, "performance_log", [*log_entries("sorter", [None], first_id=1), *log_entries("sorter", [0.9]) * 2]
+    )
     track_uploads(files, *registry_with_scorers(spark), log, folder.root)
     entries = track_uploads(files, *registry_with_scorers(spark), log, folder.root, metadata={"site": "north"})
 
     columns = ("batch_id", "version_text", "batch_size", "has_labels", "accuracy", "precision_score")
     assert tuples(entries, *columns) == [(1, "10", 3, True, 0.5, 1.0), (2, None, 3, False, None, None)]
-    assert tuples(stored_log(folder).read(), "batch_id", "batch_size", "site") == [(1, 3, "north"), (2, 3, "north"), (1_000, 10, None)]
+    assert tuples(stored_log(folder).read(), "batch_id", "batch_size", "site") == [
+        (1, 3, "north"),
+        (2, 3, "north"),
+        (1_000, 10, None),
+    ]
     assert tuples(folder.latest("mismatched_labels"), "batch_id", "n_lines", "n_label_lines") == [(2, 4, 1)]
     assert tuples(folder.latest("rejected_files"), "batch_id", "reason") == [(3, "no_model")]
 
@@ -169,8 +202,14 @@ def test_validation_promotes_on_request_and_explains_what_it_skips(spark, folder
         {"data_csv": labeled_csv(1, 1), "model_name": "unsaved"},
     )
     validations = validate_uploads(files, *registry_with_scorers(spark), folder.root, promote=True)
-    assert tuples(validations, "batch_id", "challenger_only", "recommendation") == [(1, 8, "promote"), (2, 2, "insufficient_evidence")]
-    assert tuples(folder.latest("rejected_files"), "batch_id", "reason") == [(3, "no_labeled_lines"), (4, "no_champion")]
+    assert tuples(validations, "batch_id", "challenger_only", "recommendation") == [
+        (1, 8, "promote"),
+        (2, 2, "insufficient_evidence"),
+    ]
+    assert tuples(folder.latest("rejected_files"), "batch_id", "reason") == [
+        (3, "no_labeled_lines"),
+        (4, "no_champion"),
+    ]
     assert (folder.latest("comparisons").count(), folder.latest("confusion_matrices").count()) == (2 * 4, 2 * 2 * 4)
     stages = tuples(folder.latest("model_versions").where("model_name = 'sorter'"), "model_version", "stage")
     assert stages == [(1, "Archived"), (2, "Archived"), (9, "Archived"), (10, "Production")]
@@ -178,14 +217,18 @@ def test_validation_promotes_on_request_and_explains_what_it_skips(spark, folder
 
 def test_validation_takes_version_numbers_and_a_confidence(spark, folder):
     files = uploads(spark, {"data_csv": labeled_csv(10, 5)})
-    validations = validate_uploads(files, *registry_with_scorers(spark), folder.root, champion=2, challenger=9, confidence=0.9)
+    validations = validate_uploads(
+        files, *registry_with_scorers(spark), folder.root, champion=2, challenger=9, confidence=0.9
+    )
     assert tuples(validations, "champion_version", "champion_only", "recommendation") == [(2, 5, "keep_champion")]
     assert folder.latest("model_versions") is None
 
 
 def test_a_degraded_model_is_rolled_back_on_the_evidence_of_all_its_files(spark, folder):
     falling = [0.9] * 5 + [0.5] * 5
-    log = table(spark, "performance_log", [*log_entries("sorter", falling), *log_entries("unsaved", falling, first_id=2_000)])
+    log = table(
+        spark, "performance_log", [*log_entries("sorter", falling), *log_entries("unsaved", falling, first_id=2_000)]
+    )
     files = uploads(spark, *[{"data_csv": labeled_csv(2, 3)}] * 2)
     decisions = roll_back_degraded(log, files, *registry_with_scorers(spark), folder.root, LookBack(MARCH_1))
     assert tuples(decisions) == [("sorter", 0.4, 9, 2, 10, 0, 6, True, 2), ("unsaved", 0.4, 1, None, 0, 0, 0, False, 1)]
