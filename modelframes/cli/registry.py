@@ -68,11 +68,8 @@ def move(workspace: Workspace, args: Namespace) -> DataFrame:
 )
 def annotate(workspace: Workspace, args: Namespace) -> DataFrame:
     """Give a version aliases, tags or a description."""
-    _issue(
-        workspace,
-        args,
-        *registration.note_commands(args.model_version, args.aliases, dict(args.tags), args.description),
-    )
+    writes = registration.note_commands(args.model_version, args.aliases, dict(args.tags), args.description)
+    _issue(workspace, args, *writes)
     return notes(workspace, args)
 
 

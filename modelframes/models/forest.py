@@ -22,11 +22,12 @@ from modelframes.models.base import Classifier, Family, Params, likeliest
 from modelframes.models.training_set import TrainingSet
 from modelframes.models.trees.bins import CellCounts, bins_of_vector
 from modelframes.models.trees.groves import grow_groves
-from modelframes.models.trees.nodes import Grove, Walker, grafted
+from modelframes.models.trees.nodes import Grove, grafted
+from modelframes.models.trees.shards import ShardedVote
 from modelframes.models.trees.splits import CRITERIA
 from modelframes.models.trees.votes import DEEPEST, Ballot, Selection
-from modelframes.operators.relational import cogroup_in_pieces, lookup
-from modelframes.session import concurrently, materialize, union_all
+from modelframes.operators.relational import lookup
+from modelframes.session import concurrently, union_all
 
 # A forest up to this size is sent to every task; with a larger one, the rows go to the branches instead.
 BROADCAST_BYTES = 128 << 20
@@ -34,14 +35,15 @@ BROADCAST_BYTES = 128 << 20
 
 @dataclass(frozen=True)
 class Forest(Classifier):
-    """The crowns of the trees as arrays, and the table of ``branches`` that continue their leaves."""
+    """The crowns of the trees as arrays, and the table of ``branches`` that continue their leaves, with its sizes."""
 
     edges: np.ndarray
     crown: np.ndarray
     roots: np.ndarray
     bundles: np.ndarray
     branches: DataFrame
-    branch_bytes: int
+    branch_bytes: int = 0
+    largest_bundle_bytes: int = 0
     broadcast_bytes: int = BROADCAST_BYTES
 
     def score_vectors(self, rows: DataFrame) -> DataFrame:
@@ -63,49 +65,17 @@ class Forest(Classifier):
         @F.arrow_udf("array<array<double>>")
         def mean_votes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             ballot = Ballot(nodes.value, roots, selections)
-            return (to_lists(ballot.mean_votes(to_byte_matrix(batch))) for batch in batches)
+            return (to_lists(ballot.tally(to_byte_matrix(batch), np.arange(len(roots)))) for batch in batches)
 
-        return rows.select(
-            "*", F.posexplode(mean_votes.asNondeterministic()(bins)).alias("setting_no", "probabilities")
-        )
+        votes = mean_votes.asNondeterministic()(bins)
+        return rows.select("*", F.posexplode(votes).alias("setting_no", "probabilities"))
 
     def _vote_by_shuffle(self, rows: DataFrame, bins: str, selections: Sequence[Selection]) -> DataFrame:
-        """Send each distinct combination of bins, once per tree, to the bundle that holds its branch."""
-        crown, roots, bundles = self.crown, self.roots, self.bundles
-
-        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            walker = Walker(crown)
-            for batch in filter(len, batches):
-                matrix, row_nos = to_byte_matrix(batch[bins]), np.arange(len(batch))
-                for tree, root in enumerate(roots):
-                    leaves = walker.descend(matrix, row_nos, np.full(len(batch), root))
-                    own = {"tree": np.full(len(batch), tree), "bundle": bundles[leaves].astype(np.int64)}
-                    yield pa.record_batch({bins: batch[bins], **own})
-
-        def vote(visits: pa.Table, branches: pa.Table) -> pa.Table:
-            nodes = grafted(crown, bundles, zip(branches["bundle"].to_pylist(), branches["nodes"].to_pylist()))
-            matrix, trees, cast = to_byte_matrix(visits[bins]), visits["tree"].to_numpy(), []
-            for numbers, votes in Ballot(nodes, roots, selections).votes(matrix, np.arange(len(visits)), trees):
-                for number in numbers:
-                    own = np.flatnonzero(np.isin(trees, selections[number].trees))
-                    columns = {"setting_no": np.full(len(own), number, np.int32), "vote": to_lists(votes[own])}
-                    cast.append(pa.table({bins: visits[bins].take(own), **columns}))
-            return pa.concat_tables(cast)
-
-        visits = materialize(rows.select(bins).distinct()).mapInArrow(
-            visit, f"{bins} binary, tree bigint, bundle bigint"
-        )
-        votes = cogroup_in_pieces(
-            visits,
-            self.branches,
-            "bundle",
-            vote,
-            f"{bins} binary, setting_no int, vote array<double>",
-            n_keys=len(np.unique(bundles)),
-            piece_rows=2_000_000 // len(selections),
-        )
-        means = F.array(*[F.avg(F.col("vote")[position]) for position in range(len(self.classes))])
-        return lookup(rows, votes.groupBy(bins, "setting_no").agg(means.alias("probabilities")), bins)
+        per_core = self.branch_bytes // rows.sparkSession.sparkContext.defaultParallelism
+        bundles_per_shard = max(min(self.broadcast_bytes, per_core) // self.largest_bundle_bytes, 1)
+        vote = ShardedVote(self.crown, self.roots, self.bundles, bundles_per_shard, selections)
+        means = vote.mean_votes(rows.select(F.col(bins).alias("bins")).distinct(), self.branches)
+        return lookup(rows, means.withColumnRenamed("bins", bins), bins)
 
 
 @dataclass(frozen=True)
@@ -147,11 +117,14 @@ class TreeFamily(Family[Grove]):
 
     def _grow(self, data: TrainingSet, counts: CellCounts, groves: Sequence[Grove]) -> dict[int, Forest]:
         crowns, branches = grow_groves(counts, groves, data.seed, self.branch_values)
-        sizes = dict(branches.groupBy("fold").sum("size").collect())
-        return {
-            fold: Forest(data.features, data.classes, *crown, branches.where(F.col("fold") == fold), sizes.get(fold, 0))
-            for fold, crown in crowns.items()
-        }
+        measured = branches.groupBy("fold").agg(F.sum("size"), F.max("size")).collect()
+        sizes = {fold: own_sizes for fold, *own_sizes in measured}
+
+        def forest(fold: int) -> Forest:
+            own_branches = branches.where(F.col("fold") == fold).select("bundle", "nodes")
+            return Forest(data.features, data.classes, *crowns[fold], own_branches, *sizes.get(fold, ()))
+
+        return {fold: forest(fold) for fold in crowns}
 
 
 def _features_per_split(max_features: int | str | None, n_features: int) -> int:

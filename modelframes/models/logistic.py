@@ -146,9 +146,8 @@ class _Descent:
         losses, gradients, hessians = np.split(sums.reshape(n_settings, -1), [1, 1 + width], axis=1)
         objective = losses[:, 0] + (self.l1 * np.abs(self.trial) + self.l2 * self.trial**2 / 2).sum(axis=1)
         improved = (objective < self.objective) & (self.steps_left >= 0)
-        self.steps_left = np.where(
-            np.abs(objective - self.objective) <= _TOLERANCE * objective, -1, self.steps_left - 1
-        )
+        converged = np.abs(objective - self.objective) <= _TOLERANCE * objective
+        self.steps_left = np.where(converged, -1, self.steps_left - 1)
         self.best[improved], self.objective[improved] = self.trial[improved], objective[improved]
         onward = self._minimize_quadratic(gradients, hessians.reshape(n_settings, width, width))
         self.trial = np.where(improved[:, None], onward, (self.best + self.trial) / 2)

@@ -55,9 +55,8 @@ class NeighborClassifier(Classifier):
             return pa.StructArray.from_arrays(fields, ["prediction", "probabilities"], mask=pa.array(cast == 0))
 
         voted = rows.withColumn("_outcome", outcome("neighbors.distance", "neighbors.label"))
-        return voted.withColumns(
-            {name: F.col("_outcome")[name] for name in ("prediction", "probabilities")}
-        ).drop("_outcome")
+        results = {name: F.col("_outcome")[name] for name in ("prediction", "probabilities")}
+        return voted.withColumns(results).drop("_outcome")
 
 
 class NeighborFamily(Family[NeighborSetting]):

@@ -199,10 +199,8 @@ def _take_best_steps(
             sums.append(np.einsum("ij,ij->i", bent, shortfall - bent / 2) / (2 * smoothing))
         return np.column_stack(sums)
 
-    gains = []
-    for group, direction, loss in zip(
-        groups, directions, _sum_over_rows(data, groups, lambda _: len(_STEP_SIZES), losses)
-    ):
+    gains, summed_losses = [], _sum_over_rows(data, groups, lambda _: len(_STEP_SIZES), losses)
+    for group, direction, loss in zip(groups, directions, summed_losses):
         trials = group.weights[:, None] + _STEP_SIZES[:, None] * direction[:, None]
         objective = group.costs[:, None] * loss + (_penalized(trials) ** 2).sum(axis=-1) / 2
         group.weights = trials[np.arange(len(trials)), objective.argmin(axis=1)]

@@ -63,6 +63,16 @@ def grafted(crown: np.ndarray, bundles: np.ndarray, branches: Iterable[tuple[int
     return nodes
 
 
+def tree_numbers(crown: np.ndarray) -> np.ndarray:
+    """The tree of every node, where trees are numbered in the order of their roots."""
+    trees = np.cumsum(crown["depth"] == 0) - 1
+    for depth in range(crown["depth"].max()):
+        parents = np.flatnonzero((crown["depth"] == depth) & (crown["jump"] > 0))
+        first_children = parents + crown["jump"][parents]
+        trees[first_children] = trees[first_children + 1] = trees[parents]
+    return trees
+
+
 class Walker:
     """Sends many rows down many trees at once."""
 
@@ -104,9 +114,8 @@ class GrowingTrees:
 
     def may_split(self, numbers: np.ndarray) -> np.ndarray:
         counts, is_shallow = self.nodes["counts"][numbers], self.nodes["depth"][numbers] < self.grove.max_depth
-        return (
-            is_shallow & (np.count_nonzero(counts, axis=1) > 1) & (counts.sum(axis=1) >= self.grove.min_samples_split)
-        )
+        is_mixed = np.count_nonzero(counts, axis=1) > 1
+        return is_shallow & is_mixed & (counts.sum(axis=1) >= self.grove.min_samples_split)
 
     def cells_in(self, taken: np.ndarray, sample: Sample) -> tuple[Sample, np.ndarray]:
         """The part of the sample that has reached one of the taken nodes, and its histogram slots."""

@@ -147,9 +147,8 @@ def classification_report(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 def with_entry_names(report: DataFrame, classes: DataFrame) -> DataFrame:
     """Add ``class_name`` to the class rows of a classification report."""
-    return with_class_names(
-        report.withColumn("_label", F.col("entry").try_cast("bigint")), classes, "_label"
-    ).drop("_label")
+    labeled = report.withColumn("_label", F.col("entry").try_cast("bigint"))
+    return with_class_names(labeled, classes, "_label").drop("_label")
 
 
 def prediction_distribution(predictions: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:

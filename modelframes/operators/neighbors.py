@@ -86,9 +86,8 @@ def nearest_neighbors(
         finds = materialize(finds)
         bound = F.coalesce(F.get("neighbors", k - 1)["distance"], F.lit(float("inf")))
         bounded = merged(finds).select("query_no", *QUERY, bound.alias("bound"), "cell")
-        finds = finds.union(
-            search(materialize(bounded.mapInArrow(partial(_visit_other_cells, cells, reach), bounded.schema)))
-        )
+        visits = materialize(bounded.mapInArrow(partial(_visit_other_cells, cells, reach), bounded.schema))
+        finds = finds.union(search(visits))
     return merged(finds).select(*QUERY, F.coalesce("neighbors", F.array()).alias("neighbors"))
 
 

@@ -192,9 +192,8 @@ def move_to_production(versions: DataFrame, targets: DataFrame) -> DataFrame:
         .when(target.isNotNull() & (stage == PRODUCTION), ARCHIVED)
         .otherwise(stage)
     )
-    updated = F.when(new_stage != stage, F.unix_millis(F.current_timestamp())).otherwise(
-        F.col("last_updated_timestamp")
-    )
+    now = F.unix_millis(F.current_timestamp())
+    updated = F.when(new_stage != stage, now).otherwise(F.col("last_updated_timestamp"))
     matched = lookup(versions, targets.select("model_name", "live_version"), "model_name")
     return matched.withColumns({"stage": new_stage, "last_updated_timestamp": updated}).drop("live_version")
 

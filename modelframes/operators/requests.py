@@ -66,12 +66,12 @@ def parse_json_requests(requests: DataFrame, headers: Mapping[str, str]) -> Data
         .when(single, "bad_features")
         .otherwise("bad_instance")
     )
+    lacks_instances = ~single & ~payloads.has_member(members, "instances")
     judged = with_computed(
         parsed,
         status=status,
         shape=F.when(single & (F.size(members) > 0), F.when(positional, "positional").otherwise("named")),
-        is_empty=members.isNotNull()
-        & ((F.size(members) == 0) | (~single & ~payloads.has_member(members, "instances"))),
+        is_empty=members.isNotNull() & ((F.size(members) == 0) | lacks_instances),
     )
     return judged.withColumn("instances", F.when(F.col("status") == "ok", F.col("instances"))).drop("_members")
 

@@ -144,9 +144,8 @@ def shuffle_split(df: DataFrame, row_id: str, n_splits: int = 5, test_size: floa
     """The same with every row once per ``split_no``, and its ``split`` there."""
     drawn = repeated_holdouts(df, row_id, n_splits, test_size, seed)
     repeated = drawn.withColumn("split_no", F.explode(F.sequence(F.lit(1), F.lit(n_splits))))
-    return repeated.withColumn(
-        "split", _test_or_train(F.array_contains("held_out", F.col("split_no")))
-    ).drop("held_out")
+    is_test = F.array_contains("held_out", F.col("split_no"))
+    return repeated.withColumn("split", _test_or_train(is_test)).drop("held_out")
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from typing import Any
 
@@ -32,6 +32,9 @@ class Run:
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     start_time: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
 
+    def with_metrics(self, more: Mapping[str, float]) -> Run:
+        return replace(self, metrics={**self.metrics, **more})
+
 
 def record_runs(commit: Commit, runs: Iterable[Run]) -> None:
     """Record the handful of runs of a training job."""

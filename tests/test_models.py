@@ -147,11 +147,13 @@ def test_a_forest_is_the_same_however_it_is_grown_and_scored(data, holdout):
     assert scored(mostly_crown, holdout) == scored(forest, holdout)
 
     selections = [Selection(range(8)), Selection(range(2, 5), max_depth=2), Selection(range(8), min_samples_split=15)]
-    by_broadcast, by_shuffle = (
+    few_shards = replace(mostly_crown, broadcast_bytes=mostly_crown.branch_bytes - 1)
+    by_broadcast, by_shuffle, by_few_shards = (
         tuples(model.score_selections(data.rows, selections), "id", "setting_no", "probabilities")
-        for model in (forest, replace(mostly_crown, broadcast_bytes=0))
+        for model in (forest, replace(mostly_crown, broadcast_bytes=0), few_shards)
     )
     assert_same_rows(by_shuffle, by_broadcast)
+    assert_same_rows(by_few_shards, by_broadcast)
 
 
 @pytest.mark.parametrize("criterion", ["gini", "entropy"])
