@@ -23,7 +23,7 @@ from modelframes.models.training_set import TrainingSet
 from modelframes.models.trees.bins import CellCounts, bins_of_vector
 from modelframes.models.trees.groves import grow_groves
 from modelframes.models.trees.nodes import Grove, grafted
-from modelframes.models.trees.shards import ShardedVote
+from modelframes.models.trees.shards import ShardedForest, sharded_votes
 from modelframes.models.trees.splits import CRITERIA
 from modelframes.models.trees.votes import DEEPEST, Ballot, Selection
 from modelframes.operators.relational import lookup
@@ -73,8 +73,8 @@ class Forest(Classifier):
     def _vote_by_shuffle(self, rows: DataFrame, bins: str, selections: Sequence[Selection]) -> DataFrame:
         per_core = self.branch_bytes // rows.sparkSession.sparkContext.defaultParallelism
         bundles_per_shard = max(min(self.broadcast_bytes, per_core) // self.largest_bundle_bytes, 1)
-        vote = ShardedVote(self.crown, self.roots, self.bundles, bundles_per_shard, selections)
-        means = vote.mean_votes(rows.select(F.col(bins).alias("bins")).distinct(), self.branches)
+        sharded = ShardedForest(self.crown, self.roots, self.bundles, bundles_per_shard, selections)
+        means = sharded_votes(sharded, rows.select(F.col(bins).alias("bins")).distinct(), self.branches)
         return lookup(rows, means.withColumnRenamed("bins", bins), bins)
 
 

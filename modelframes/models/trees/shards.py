@@ -26,7 +26,7 @@ _VOTES_PER_CALL = 1_000_000
 
 
 @dataclass(frozen=True)
-class ShardedVote:
+class ShardedForest:
     """A shard is ``bundles_per_shard`` consecutive bundles. Leaves of the crown itself form a shard of their own."""
 
     crown: np.ndarray
@@ -35,26 +35,13 @@ class ShardedVote:
     bundles_per_shard: int
     selections: Sequence[Selection]
 
-    def mean_votes(self, distinct_bins: DataFrame, branches: DataFrame) -> DataFrame:
-        """The ``probabilities`` of every value of ``bins`` and every ``setting_no``."""
-        visits = materialize(distinct_bins.mapInArrow(self._visit, "bins binary, shard bigint"))
-        votes = cogroup_in_pieces(
-            visits,
-            branches.withColumn("shard", F.floor(F.col("bundle") / self.bundles_per_shard)),
-            "shard",
-            self._vote,
-            "bins binary, setting_no int, vote array<double>",
-            n_keys=len(np.unique(self._shards())),
-            piece_rows=max(_VOTES_PER_CALL // len(self.selections), 1),
-        )
-        sums = [F.sum(F.col("vote")[position]) for position in range(self.crown["counts"].shape[1])]
-        return votes.groupBy("bins", "setting_no").agg(F.array(*sums).alias("probabilities"))
-
-    def _shards(self) -> np.ndarray:
+    def shards(self) -> np.ndarray:
+        """The shard of every node of the crown."""
         return self.bundles.astype(np.int64) // self.bundles_per_shard
 
-    def _visit(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walker, shards = Walker(self.crown), self._shards()
+    def visit(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Repeat each row for every shard that one of its paths leads into."""
+        walker, shards = Walker(self.crown), self.shards()
         for batch in filter(len, batches):
             bins, rows = to_byte_matrix(batch["bins"]), np.arange(len(batch))
             reached = [shards.take(walker.descend(bins, rows, np.full(len(rows), root))) for root in self.roots]
@@ -62,7 +49,8 @@ class ShardedVote:
             visitors, places = np.diff(ascending, axis=1, prepend=shards.min() - 1).nonzero()
             yield pa.record_batch({"bins": batch["bins"].take(visitors), "shard": ascending[visitors, places]})
 
-    def _vote(self, visits: pa.Table, branches: pa.Table) -> pa.Table:
+    def vote(self, visits: pa.Table, branches: pa.Table) -> pa.Table:
+        """What the paths that end in one shard add to each visitor's mean votes."""
         held = branches["bundle"].to_numpy()
         nodes = grafted(self.crown, self.bundles, zip(held, branches["nodes"].to_pylist()))
         ballot, walker = Ballot(nodes, self.roots, self.selections), Walker(self.crown)
@@ -85,3 +73,18 @@ class ShardedVote:
 
         starts = range(0, len(visits), _ROWS_PER_TALLY)
         return pa.concat_tables(votes_of(visits["bins"].slice(start, _ROWS_PER_TALLY)) for start in starts)
+
+
+def sharded_votes(forest: ShardedForest, distinct_bins: DataFrame, branches: DataFrame) -> DataFrame:
+    """The ``probabilities`` of every value of ``bins`` and every ``setting_no``."""
+    votes = cogroup_in_pieces(
+        materialize(distinct_bins.mapInArrow(forest.visit, "bins binary, shard bigint")),
+        branches.withColumn("shard", F.floor(F.col("bundle") / forest.bundles_per_shard)),
+        "shard",
+        forest.vote,
+        "bins binary, setting_no int, vote array<double>",
+        n_keys=len(np.unique(forest.shards())),
+        piece_rows=max(_VOTES_PER_CALL // len(forest.selections), 1),
+    )
+    sums = [F.sum(F.col("vote")[position]) for position in range(forest.crown["counts"].shape[1])]
+    return votes.groupBy("bins", "setting_no").agg(F.array(*sums).alias("probabilities"))
