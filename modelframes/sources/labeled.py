@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
-from modelframes.functions.columns import column
+from modelframes.functions.columns import column, measured
 from modelframes.operators.preprocessing import encode_labels
 from modelframes.roles import Roles
 from modelframes.session import materialize
@@ -29,8 +29,8 @@ class LabeledTable:
     ) -> LabeledTable:
         """By default the last column is the label, and all other numeric columns but the id are features.
 
-        Labels that are not integers are numbered in sorted order. Without ``row_id`` the rows are numbered by their
-        position and stored, so that a retried task cannot number them differently.
+        Labels that are not whole numbers are numbered in sorted order. Without ``row_id`` the rows are numbered by
+        their position and stored, so that a retried task cannot number them differently.
         """
         label = label or df.columns[-1]
         numeric = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
@@ -41,6 +41,8 @@ class LabeledTable:
 
         if row_id is None:
             df, row_id = materialize(df.withColumn("_row_id", F.monotonically_increasing_id())), "_row_id"
+        if label in numeric and df.where(measured(label) % 1 != 0).isEmpty():
+            df = df.withColumn(label, column(label).try_cast("bigint"))
         named = df.withColumn("_class_name", column(label).cast("string"))
         if not isinstance(df.schema[label].dataType, IntegralType):
             named = encode_labels(named.drop(label), "_class_name", "_code").withColumnRenamed("_code", label)

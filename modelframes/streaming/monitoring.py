@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from modelframes.functions.columns import MICROS_PER_DAY, utc_midnight
 from modelframes.operators import monitoring
-from modelframes.operators.evaluation import attach_labels
+from modelframes.operators.evaluation import latest_truth
 from modelframes.operators.monitoring import DegradationRule
 from modelframes.operators.relational import lookup
 from modelframes.session import materialize
@@ -40,16 +40,18 @@ def track_daily_metrics(
     interval: str | None = None,
     max_lateness: str | None = None,
 ) -> StreamingQuery:
-    """Keep the ``daily_log`` up to date.
+    """Keep the ``daily_log`` up to date, with the true classes that are known when the stream starts.
 
     Each delivery adds to the stored confusion ``cells``, so a late row corrects its own day without a rescan.
     """
     folder = OutputFolder(predictions.sparkSession, output)
-    cells = KeyedTable(folder, "cells", DAILY_ENTRY)
+    cells, truth = KeyedTable(folder, "cells", DAILY_ENTRY), materialize(latest_truth(ground_truth))
 
     def add(delivery: DataFrame, commit: Commit) -> None:
-        relevant = lookup(ground_truth, delivery.select("sample_id"), "sample_id", "semi")
-        labeled = attach_labels(delivery, relevant).withColumn("window_start", utc_midnight(F.col("scored_at")))
+        # Spark can broadcast a small delivery for this join, so that the whole truth need not be shuffled.
+        relevant = truth.join(delivery.select("sample_id"), "sample_id", "semi")
+        dated = delivery.withColumn("window_start", utc_midnight(F.col("scored_at")))
+        labeled = dated.join(relevant, "sample_id", "left")
         counted, earlier = monitoring.batch_cells(labeled, DAILY_ENTRY), cells.read()
         if earlier is not None:
             new = materialize(counted)
