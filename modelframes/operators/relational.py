@@ -116,23 +116,24 @@ def cogroup_in_pieces(
         .where(F.col("_left_pieces") * F.col("_right_pieces") > 1)
     )
     found = [row.asDict() for row in crowded.limit(n_keys).collect()]
-    keys = [key, "_left_piece", "_right_piece"] if found else [key]
     n_calls = n_keys + sum(row["_left_pieces"] * row["_right_pieces"] for row in found)
-    # The function is costly for the bytes it gets, so the tasks must not be merged by their size.
-    n_tasks = min(
-        n_calls, max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    )
+    # The function is costly for the bytes it gets, so calls are dealt to tasks in turn and not merged by their size.
+    usual_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = min(n_calls, usual_tasks)
 
     def grouped(side: DataFrame, own: str, other: str) -> GroupedData:
+        pairing = F.lit(0)
         if found:
-            n_own, n_other = (F.coalesce(f"_{name}_pieces", F.lit(1)) for name in (own, other))
+            n_pieces = {name: F.coalesce(f"_{name}_pieces", F.lit(1)) for name in (own, other)}
             side = (
                 side.join(F.broadcast(small_table(spark, found, crowded.schema)), key, "left")
-                .withColumn(f"_{own}_piece", F.pmod(F.xxhash64(*side.columns), n_own))
-                .withColumn(f"_{other}_piece", F.explode(F.sequence(F.lit(0), n_other - 1)))
+                .withColumn(f"_{own}_piece", F.pmod(F.xxhash64(*side.columns), n_pieces[own]))
+                .withColumn(f"_{other}_piece", F.explode(F.sequence(F.lit(0), n_pieces[other] - 1)))
             )
+            pairing = F.col("_left_piece") * n_pieces["right"] + F.col("_right_piece")
+        dealt = side.withColumns({"_pairing": pairing, "_task": F.pmod(F.col(key) + pairing, n_tasks).cast("int")})
         # Naming the columns anew keeps them apart when both sides stem from the same table.
-        return side.toDF(*side.columns).repartition(n_tasks, *keys).groupBy(*keys)
+        return dealt.toDF(*dealt.columns).repartitionById(n_tasks, "_task").groupBy("_task", key, "_pairing")
 
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
     pieces = grouped(left, "left", "right").cogroup(grouped(right, "right", "left"))
