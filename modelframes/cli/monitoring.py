@@ -138,7 +138,7 @@ def watch_predictions(workspace: Workspace, args: Namespace) -> DataFrame:
     arguments.INTERVAL,
 )
 def watch_log(workspace: Workspace, args: Namespace) -> DataFrame:
-    """Judge a model's degradation again whenever entries for it arrive."""
+    """Check a model for degradation again whenever entries for it arrive."""
     spark, output = workspace.spark, workspace.output("degradation")
     entries = stream_files(spark, args.input, "performance_log")
     streams.watch_degradation(entries, output, degradation_rule_of(args), args.days, args.interval).awaitTermination()

@@ -113,7 +113,7 @@ def fold_confusion(predicted_cases: DataFrame) -> DataFrame:
     return confusion_cells(predicted_cases, ["setting_no", "fold", "split"])
 
 
-def judge_cases(
+def confusion_of_cases(
     cases: DataFrame, classes: Sequence[int], n_settings: int, predict: Callable[[int, np.ndarray], np.ndarray]
 ) -> DataFrame:
     """The confusion cells of models held as arrays: ``predict(fold, vectors)`` gives a class position per setting."""

@@ -31,7 +31,7 @@ MAX_DEPTH = 12
 _SCANS_PER_SNAPSHOT = 26
 # The most histogram values that one scan adds up. Candidates beyond it wait for a later wave.
 _VALUES_PER_SCAN = 8_000_000
-_JUDGED = "setting_no bigint, fold int, class_no int, prediction bigint, n_train bigint, n_test bigint"
+_OUTCOMES = "setting_no bigint, fold int, class_no int, prediction bigint, n_train bigint, n_test bigint"
 
 
 @dataclass(frozen=True)
@@ -85,26 +85,28 @@ class BoostingFamily(Family[BoostingSetting]):
         longest = {setting._replace(n_stages=0): setting for setting in sorted(settings)}.values()
         trained = sorted(longest, key=lambda setting: setting.max_depth)
         boosters = {fold: [_new_booster(data, setting, fold) for setting in trained] for fold in data.folds}
-        counts, jury = CellCounts.of(data, data.folds), _Jury(settings, data.classes)
+        counts, evaluation = CellCounts.of(data, data.folds), _Evaluation(settings, data.classes)
         fold_values = max(counts.cells_per_fold.values()) * len(data.features) * len(data.classes)
         if len(trained) > 1 and fold_values <= self.small_fold_values:
-            return counts.confusion(_spread_candidates(counts, boosters, jury, with_train), with_train)
+            return counts.confusion(_spread_candidates(counts, boosters, evaluation, with_train), with_train)
 
-        judged = []
+        counted = []
         for wave in _waves(boosters):
             _boost_by_scans(counts, wave)
-            judged.append(materialize(counts.cases(with_train).mapInArrow(partial(jury.judge_all, wave), _JUDGED)))
-        return counts.confusion(union_all(judged), with_train)
+            counted.append(
+                materialize(counts.cases(with_train).mapInArrow(partial(evaluation.count_batches, wave), _OUTCOMES))
+            )
+        return counts.confusion(union_all(counted), with_train)
 
 
 @dataclass(frozen=True)
-class _Jury:
+class _Evaluation:
     """Counts the predictions of all settings that are the start of a trained booster."""
 
     settings: Sequence[BoostingSetting]
     classes: tuple[int, ...]
 
-    def judge(self, booster: Booster, cases: Cells) -> Iterator[pa.RecordBatch]:
+    def count(self, booster: Booster, cases: Cells) -> Iterator[pa.RecordBatch]:
         margins, n_classes = booster.log_priors[:, None], len(self.classes)
         numbers = {setting: number for number, setting in enumerate(self.settings)}
         for n_stages, stage in enumerate(booster.stages.values(), 1):
@@ -122,13 +124,13 @@ class _Jury:
                     }
                 )
 
-    def judge_all(
+    def count_batches(
         self, boosters: Mapping[int, Sequence[Booster]], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             for fold, cases in Cells.by_fold(batch).items():
                 for booster in boosters[fold]:
-                    yield from self.judge(booster, cases)
+                    yield from self.count(booster, cases)
 
 
 def _new_booster(data: TrainingSet, setting: BoostingSetting, fold: int) -> Booster:
@@ -208,28 +210,28 @@ class _Scan:
 
 
 def _spread_candidates(
-    counts: CellCounts, boosters: Mapping[int, Sequence[Booster]], jury: _Jury, with_train: bool
+    counts: CellCounts, boosters: Mapping[int, Sequence[Booster]], evaluation: _Evaluation, with_train: bool
 ) -> DataFrame:
     """Give every task the cells of one fold, which are known to be few, and a share of its boosters to train."""
     cores = counts.cells.sparkSession.sparkContext.defaultParallelism
     n_shares = min(cores, max(map(len, boosters.values())))
 
-    def train_and_judge(table: pa.Table) -> pa.Table:
+    def train_and_count(table: pa.Table) -> pa.Table:
         ((fold, cells),) = Cells.by_fold(table).items()
         training, cases = cells.where(cells.n_train > 0), cells if with_train else cells.where(cells.n_test > 0)
-        judged = []
+        counted = []
         for untrained in boosters[fold][table["task"][0].as_py() % n_shares :: n_shares]:
             booster = untrained.since(0)
             progress = Progress(booster, training, booster.log_priors[:, None].repeat(len(training.keys), axis=1))
             for scan in range(booster.n_scans):
                 booster.extend(scan, list(progress.histograms(scan)))
-            judged.extend(jury.judge(booster, cases))
-        return pa.Table.from_batches(judged)
+            counted.extend(evaluation.count(booster, cases))
+        return pa.Table.from_batches(counted)
 
     first_task = F.col("fold") * n_shares
     return (
         counts.cells.withColumn("task", F.explode(F.sequence(first_task, first_task + n_shares - 1)))
         .repartitionById(n_shares * len(boosters), "task")
         .groupBy("task")
-        .applyInArrow(train_and_judge, _JUDGED)
+        .applyInArrow(train_and_count, _OUTCOMES)
     )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from modelframes.functions.arrays import VECTOR, lacks, to_matrix
 from modelframes.functions.columns import nested_literal
 from modelframes.functions.scoring import SCORER_TYPE, linear_prediction, linear_probabilities
-from modelframes.models.base import Classifier, Family, Params, judge_cases
+from modelframes.models.base import Classifier, Family, Params, confusion_of_cases
 from modelframes.models.training_set import TrainingSet, class_labels, sum_over_batches
 from modelframes.session import concurrently
 
@@ -74,7 +74,7 @@ class LogisticFamily(Family[LogisticSetting]):
         def predict(fold: int, vectors: np.ndarray) -> np.ndarray:
             return np.column_stack([winners(scorer, vectors) for scorer in by_fold[fold]])
 
-        return judge_cases(data.cases(with_train), classes, len(settings), predict)
+        return confusion_of_cases(data.cases(with_train), classes, len(settings), predict)
 
     def _fit_all(
         self, data: TrainingSet, settings: Sequence[LogisticSetting], folds: Sequence[int]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelframes.functions.arrays import VECTOR, to_lists, to_matrix
-from modelframes.models.base import Classifier, Family, Params, judge_cases, likeliest, map_vectors
+from modelframes.models.base import Classifier, Family, Params, confusion_of_cases, likeliest, map_vectors
 from modelframes.models.training_set import ALL_ROWS, Moments, TrainingSet
 
 # Every variance is raised by this share of the largest overall feature variance.
@@ -95,7 +95,7 @@ class NaiveBayesFamily(Family[tuple]):
         def predict(fold: int, vectors: np.ndarray) -> np.ndarray:
             return _posteriors(fits[fold], fits[fold].pooled()[1], vectors).argmax(axis=1, keepdims=True)
 
-        return judge_cases(data.cases(with_train), data.classes, 1, predict)
+        return confusion_of_cases(data.cases(with_train), data.classes, 1, predict)
 
 
 def _posteriors(per_class: Moments, overall_variances: np.ndarray, vectors: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from modelframes.functions.arrays import VECTOR, lacks, to_matrix
 from modelframes.functions.columns import nested_literal
 from modelframes.functions.scoring import normalized
-from modelframes.models.base import Classifier, Family, Params, judge_cases, likeliest, map_vectors
+from modelframes.models.base import Classifier, Family, Params, confusion_of_cases, likeliest, map_vectors
 from modelframes.models.training_set import TrainingSet, sum_over_batches
 
 # The kink of the hinge is rounded off over this half-width, which starts at 1 and shrinks with every iteration.
@@ -118,7 +118,7 @@ class SvmFamily(Family[SvmSetting]):
                     winners[cost, gamma] = machines.class_nos[own][margins[:, own].argmax(axis=1)]
             return np.column_stack([winners[setting] for setting in settings])
 
-        return judge_cases(data.cases(with_train), data.classes, len(settings), predict)
+        return confusion_of_cases(data.cases(with_train), data.classes, len(settings), predict)
 
 
 def _new_machines(data: TrainingSet, fold: int, gamma: float | str | None, costs: Sequence[float]) -> _Machines:

@@ -37,8 +37,8 @@ def attach_labels(predictions: DataFrame, ground_truth: DataFrame) -> DataFrame:
 
 def confusion_cells(df: DataFrame, by: Sequence[str] = (), actual: str = "actual") -> DataFrame:
     """Count the rows that have both a true class and a ``prediction``."""
-    judged = df.where(column(actual).isNotNull() & F.col("prediction").isNotNull())
-    return judged.groupBy(*by, column(actual).alias("actual"), "prediction").agg(F.count("*").alias("n"))
+    checked = df.where(column(actual).isNotNull() & F.col("prediction").isNotNull())
+    return checked.groupBy(*by, column(actual).alias("actual"), "prediction").agg(F.count("*").alias("n"))
 
 
 def confusion_matrix(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -43,7 +43,7 @@ def apply_commands(versions: DataFrame, commands: DataFrame, numbering: DataFram
     numbering = latest_versions(taken if numbering is None else taken.union(numbering))
     commands = with_generations(commands)
     lives = materialize(_version_lives(versions, commands, numbering))
-    judged = materialize(_with_rejections(commands, lives))
+    checked = materialize(_with_rejections(commands, lives))
 
     last_generations = commands.groupBy("model_name").agg(F.max("generation").alias("last_generation"))
 
@@ -52,12 +52,14 @@ def apply_commands(versions: DataFrame, commands: DataFrame, numbering: DataFram
         return matched.where(F.col("generation") == F.coalesce("last_generation", F.lit(0)))
 
     survivors = of_last_generation(lives).where(F.col("deleted").isNull())
-    staged = _with_final_stages(survivors, judged.where(F.col("event_kind").isin(*MOVES) & F.col("rejection").isNull()))
+    staged = _with_final_stages(
+        survivors, checked.where(F.col("event_kind").isin(*MOVES) & F.col("rejection").isNull())
+    )
     numbers = lives.select(*_VERSION).union(numbering.select("model_name", F.lit(0), "latest_version"))
     return RegistryUpdate(
         versions=staged.select(*versions.columns, F.col("born").isNotNull().alias("is_new")),
         numbering=latest_versions(of_last_generation(numbers)),
-        commands=judged.drop("generation"),
+        commands=checked.drop("generation"),
     )
 
 

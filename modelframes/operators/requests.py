@@ -67,13 +67,13 @@ def parse_json_requests(requests: DataFrame, headers: Mapping[str, str]) -> Data
         .otherwise("bad_instance")
     )
     lacks_instances = ~single & ~payloads.has_member(members, "instances")
-    judged = with_computed(
+    checked = with_computed(
         parsed,
         status=status,
         shape=F.when(single & (F.size(members) > 0), F.when(positional, "positional").otherwise("named")),
         is_empty=members.isNotNull() & ((F.size(members) == 0) | lacks_instances),
     )
-    return judged.withColumn("instances", F.when(F.col("status") == "ok", F.col("instances"))).drop("_members")
+    return checked.withColumn("instances", F.when(F.col("status") == "ok", F.col("instances"))).drop("_members")
 
 
 def instance_rows(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -89,8 +89,8 @@ def parse_feature_lines(requests: DataFrame, features: Sequence[str]) -> DataFra
     all_numeric = F.coalesce(F.forall(numbers, lambda number: number.isNotNull()), F.lit(False))
     status = F.when(~all_numeric, "not_numeric").when(F.size(numbers) != len(features), "wrong_arity").otherwise("ok")
     parsed = with_computed(requests, _numbers=F.transform(raw_fields(F.col("payload")), parse_number))
-    judged = parsed.withColumns({"status": status, "n_fields": F.array_size(numbers)})
-    return bind_features(judged, F.when(F.col("status") == "ok", numbers), features).drop("_numbers")
+    checked = parsed.withColumns({"status": status, "n_fields": F.array_size(numbers)})
+    return bind_features(checked, F.when(F.col("status") == "ok", numbers), features).drop("_numbers")
 
 
 def build_responses(predicted: DataFrame) -> DataFrame:

@@ -35,10 +35,10 @@ def answer_json_requests(addressed: DataFrame, headers: Mapping[str, str]) -> Da
 def answer_feature_lines(addressed: DataFrame, features: Sequence[str]) -> DataFrame:
     """Parse comma-separated requests and add their ``prediction``. Without a model the ``status`` is ``no_model``."""
     has_model = F.col("model").isNotNull()
-    judged = requests.parse_feature_lines(addressed, features).withColumns(
+    checked = requests.parse_feature_lines(addressed, features).withColumns(
         {
             "status": F.when(has_model, F.col("status")).otherwise("no_model"),
             **{name: F.when(has_model, column(name)) for name in features},
         }
     )
-    return with_predictions(judged, features, load_models(addressed))
+    return with_predictions(checked, features, load_models(addressed))

@@ -77,23 +77,23 @@ def _all_usable(spark: SparkSession, data_dir: str) -> TrainingSet:
     return TrainingSet.of(spread(usable_specimens(spark, data_dir), "specimen_id"), SPECIMENS)
 
 
-def _judged(left_out: DataFrame) -> DataFrame:
+def _with_correct(left_out: DataFrame) -> DataFrame:
     renamed = left_out.withColumnsRenamed({"id": "specimen_id", "actual": "class_label"})
     return renamed.withColumn("correct", F.col("prediction").eqNullSafe(F.col("class_label")))
 
 
 def leave_one_out_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every specimen predicted by naive Bayes on all the others, without a refit per row."""
-    judged = _judged(NAIVE_BAYES.leave_one_out(_all_usable(spark, data_dir)))
-    return judged.select(
+    checked = _with_correct(NAIVE_BAYES.leave_one_out(_all_usable(spark, data_dir)))
+    return checked.select(
         "specimen_id", "class_label", "prediction", evaluation.confidence().alias("confidence"), "correct"
     )
 
 
 def leave_one_out_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every specimen predicted by its five nearest other specimens."""
-    judged = _judged(KNN.leave_one_out(_all_usable(spark, data_dir)))
-    return judged.select(
+    checked = _with_correct(KNN.leave_one_out(_all_usable(spark, data_dir)))
+    return checked.select(
         "specimen_id", "class_label", F.col("neighbors.id").alias("neighbor_ids"), "prediction", "correct"
     )
 

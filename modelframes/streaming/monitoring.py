@@ -75,7 +75,7 @@ def watch_degradation(
     days: int = 30,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Judge a model again whenever its log grows, over the ``days`` up to its own latest entry, ``as_of``.
+    """Check a model again whenever its log grows, over the ``days`` up to its own latest entry, ``as_of``.
 
     Each delivery commits the grown models' ``verdicts`` and their ``look_back``: the entries that can still count. A
     model's ``as_of`` only moves forward, so what has dropped out is never needed again.
@@ -83,7 +83,7 @@ def watch_degradation(
     folder = OutputFolder(entries.sparkSession, output)
     look_back = KeyedTable(folder, "look_back", ("model_name",))
 
-    def judge(delivery: DataFrame, commit: Commit) -> None:
+    def reassess(delivery: DataFrame, commit: Commit) -> None:
         known, remembered = delivery, look_back.read()
         if remembered is not None:
             of_grown_models = lookup(remembered, delivery.select("model_name").distinct(), "model_name", "semi")
@@ -96,4 +96,4 @@ def watch_degradation(
         verdicts(folder).replace(commit, fresh)
 
     needed = entries.select(*monitoring.ENTRY_KEY, "logged_at", "has_labels", *monitoring.METRICS)
-    return start_deliveries(needed, folder, judge, interval)
+    return start_deliveries(needed, folder, reassess, interval)

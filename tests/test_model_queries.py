@@ -112,10 +112,16 @@ def test_all_eight_families_are_compared_on_the_same_holdout(spark, data_dir, us
     ("query", "n_rows", "accuracy", "floor"),
     [
         (selection.cross_validate_models, 6, "accuracy_mean", 0.88),
+        (selection.cv_comparison, 4, "accuracy_mean", 0.88),
+        (selection.leave_one_out, 2, "accuracy", 0.88),
         (selection.tune_models, 2, "test_accuracy", 0.8),
         (selection.grid_search_linear, 20, "test_accuracy", 0.85),
         (selection.grid_search_knn, 24, "mean_score", 0.85),
         (registry.train_to_production, 1, "challenger_accuracy", 0.85),
+        pytest.param(selection.grid_search, 192, "mean_score", 0.8, marks=pytest.mark.slow),
+        pytest.param(selection.evaluate_tuned, 4, "test_accuracy", 0.8, marks=pytest.mark.slow),
+        pytest.param(registry.retune_and_challenge, 1, "challenger_accuracy", 0.85, marks=pytest.mark.slow),
+        pytest.param(selection.tune_all_families, 14, "test_accuracy", 0.85, marks=pytest.mark.slow),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -123,3 +129,16 @@ def test_selection_job_ends_with_accurate_models(spark, data_dir, query, n_rows,
     result = query(spark, data_dir).toPandas()
     assert len(result) == n_rows
     assert result[accuracy].min() >= floor
+
+
+def test_a_fully_grown_tree_fits_its_training_rows_better_than_every_held_out_fold(spark, data_dir):
+    folds = records(selection.cross_validate(spark, data_dir).where("metric_name = 'accuracy'"))
+    assert len(folds) == 5
+    assert all(row["train_score"] > row["test_score"] > 0.8 for row in folds)
+
+
+@pytest.mark.slow
+def test_random_search_finds_a_good_kernel_among_ten_different_draws(spark, data_dir):
+    drawn = selection.random_search(spark, data_dir).toPandas()
+    assert drawn.params.nunique() == len(drawn) == 10
+    assert drawn.mean_score[drawn.is_best].item() == drawn.mean_score.max() > 0.88
