@@ -35,6 +35,16 @@ def attach_labels(predictions: DataFrame, ground_truth: DataFrame) -> DataFrame:
     return predictions.join(latest_truth(ground_truth), "sample_id", "left")
 
 
+def labeled_predictions(prediction_log: DataFrame, ground_truth: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per sample and arm, with these columns of the log and the sample's ``actual`` class if it has one.
+
+    Copies are dropped by grouping on the sample alone, whose set holds one row per arm. The join then finds the log
+    partitioned by its key already, so the log is shuffled once instead of twice.
+    """
+    per_sample = prediction_log.groupBy("sample_id").agg(F.collect_set(F.struct("arm", *columns)).alias("_arms"))
+    return attach_labels(per_sample, ground_truth).select("sample_id", F.inline("_arms"), "actual", "labeled_at")
+
+
 def confusion_cells(df: DataFrame, by: Sequence[str] = (), actual: str = "actual") -> DataFrame:
     """Count the rows that have both a true class and a ``prediction``."""
     checked = df.where(column(actual).isNotNull() & F.col("prediction").isNotNull())

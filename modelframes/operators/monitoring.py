@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelframes.functions.columns import measured, settled, zero_within
-from modelframes.operators.evaluation import weighted_scores
+from modelframes.operators.evaluation import labeled_predictions, weighted_scores
 from modelframes.operators.relational import RunningSum, lookup, number_rows, top_rows, with_running_sums
 from modelframes.session import union_all
 
@@ -74,10 +74,11 @@ def batch_metrics(cells: DataFrame, by: Sequence[str], earliest: Sequence[str] =
     return entries.withColumn("has_labels", F.col("n_labeled") > 0)
 
 
-def entries_from_predictions(labeled_predictions: DataFrame) -> DataFrame:
+def entries_from_predictions(prediction_log: DataFrame, ground_truth: DataFrame) -> DataFrame:
     """The log entry of every batch and model version among logged predictions."""
     batch = ["batch_id", "model_name", "model_version"]
-    cells = batch_cells(labeled_predictions, batch, F.min("scored_at").alias("logged_at"))
+    labeled = labeled_predictions(prediction_log, ground_truth, [*batch, "scored_at", "prediction"])
+    cells = batch_cells(labeled, batch, F.min("scored_at").alias("logged_at"))
     return (
         batch_metrics(cells, batch, earliest=["logged_at"])
         .withColumn("version_text", F.col("model_version").cast("string"))

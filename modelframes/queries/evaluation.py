@@ -30,7 +30,8 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.attach_labels(_predictions(spark, data_dir), read_table(spark, data_dir, "ground_truth"))
+    predictions, truth = read_table(spark, data_dir, "prediction_log"), read_table(spark, data_dir, "ground_truth")
+    return evaluation.labeled_predictions(predictions, truth, [*_VERSION, "prediction"])
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelframes.operators import evaluation, monitoring
+from modelframes.operators import monitoring
 from modelframes.operators.monitoring import ENTRY_KEY, METRICS, DegradationRule
 from modelframes.plans.tracking import log_prediction_batches
 from modelframes.queries.shared import (
@@ -37,10 +37,8 @@ def _recent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A performance entry for every batch of logged predictions."""
-    predictions = evaluation.distinct_predictions(read_table(spark, data_dir, "prediction_log"))
-    return monitoring.entries_from_predictions(
-        evaluation.attach_labels(predictions, read_table(spark, data_dir, "ground_truth"))
-    )
+    predictions, truth = read_table(spark, data_dir, "prediction_log"), read_table(spark, data_dir, "ground_truth")
+    return monitoring.entries_from_predictions(predictions, truth)
 
 
 BATCH_METRICS_SQL = f"WITH {_BATCH_ENTRIES} FROM batches"

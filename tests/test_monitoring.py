@@ -120,3 +120,10 @@ def test_merging_batches_again_after_a_stop_changes_nothing(spark, output):
     with stopped_before_commit():
         log_prediction_batches(*tables, output)
     assert tuples(log_prediction_batches(*tables, output)) == tuples(merged)
+
+
+def test_the_prediction_log_is_shuffled_once_on_its_way_to_the_labels(spark, data_dir, as_on_a_cluster):
+    tables = [read_table(spark, data_dir, name) for name in ("prediction_log", "ground_truth")]
+    final_plan = executed_plan(monitoring.entries_from_predictions(*tables)).split("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange hashpartitioning(sample_id") == len(tables)
+    assert "probabilities" not in final_plan
