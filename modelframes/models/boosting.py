@@ -1,7 +1,7 @@
 """Multiclass gradient boosting with logistic loss. Each stage is one tree whose leaves hold a value per class.
 
-MLlib boosts two classes only, with one scan per tree level. Here all classes, folds and candidates together need about
-one scan of the cell counts per stage.
+MLlib boosts two classes only, with one scan per tree level. Here all classes, folds and candidates share that scan, and
+it reads cell counts instead of rows.
 """
 
 from __future__ import annotations
@@ -21,14 +21,14 @@ from modelframes.functions.arrays import to_lists, to_matrix
 from modelframes.functions.columns import nested_literal
 from modelframes.models.base import Classifier, Family, Params, likeliest, map_vectors
 from modelframes.models.training_set import TrainingSet, sum_over_batches
-from modelframes.models.trees.bins import CellCounts, Cells, binned
+from modelframes.models.trees.bins import DEFAULT_BINS, CellCounts, Cells, binned
 from modelframes.models.trees.splits import Histogram
 from modelframes.models.trees.stages import Booster, BoostingSetting, Progress, Stage, softmax
 from modelframes.session import materialize, persisted, union_all
 
 MAX_DEPTH = 12
-# The cells' margins are stored after this many scans, so that no scan walks more finished trees than that.
-_SCANS_PER_SNAPSHOT = 26
+# The cells' margins are stored after this many scans, so that no scan walks more levels of finished trees than that.
+_SCANS_PER_SNAPSHOT = 75
 # The most histogram values that one scan adds up. Candidates beyond it wait for a later wave.
 _VALUES_PER_SCAN = 8_000_000
 _OUTCOMES = "setting_no bigint, fold int, class_no int, prediction bigint, n_train bigint, n_test bigint"
@@ -58,13 +58,16 @@ class BoostedTrees(Classifier):
 
 @dataclass(frozen=True)
 class BoostingFamily(Family[BoostingSetting]):
-    """Spark spreads the cells over the tasks, which exchange histograms at every stage.
+    """Spark spreads the cells over the tasks, which exchange histograms at every level of every tree.
+
+    Each feature is cut into up to ``max_bins`` bins, at most 256, between which the trees may split.
 
     A search has hundreds of models, and on a small table their histograms outweigh the cells. If no fold has more than
     ``small_fold_values`` values, cells times features times classes, Spark spreads the candidates instead. That changes
     how the models are computed, not the models.
     """
 
+    max_bins: int = DEFAULT_BINS
     small_fold_values: int = 8_000_000
 
     def _setting(self, params: Params, n_features: int) -> BoostingSetting:
@@ -75,7 +78,7 @@ class BoostingFamily(Family[BoostingSetting]):
         return BoostingSetting(n_stages, rate, params["max_depth"], min_split, min_leaf)
 
     def _fit(self, data: TrainingSet, setting: BoostingSetting, fold: int) -> BoostedTrees:
-        counts, booster = CellCounts.of(data, [fold]), _new_booster(data, setting, fold)
+        counts, booster = CellCounts.of(data, [fold], self.max_bins), self._new_booster(data, setting, fold)
         _boost_by_scans(counts, {fold: [booster]})
         arrays = map(np.array, zip(*booster.stages.values()))
         return BoostedTrees(data.features, data.classes, counts.edges[fold], booster.log_priors, *arrays)
@@ -84,8 +87,8 @@ class BoostingFamily(Family[BoostingSetting]):
         # A model with fewer stages is the start of one with more, so only the longest of each kind is trained.
         longest = {setting._replace(n_stages=0): setting for setting in sorted(settings)}.values()
         trained = sorted(longest, key=lambda setting: setting.max_depth)
-        boosters = {fold: [_new_booster(data, setting, fold) for setting in trained] for fold in data.folds}
-        counts, evaluation = CellCounts.of(data, data.folds), _Evaluation(settings, data.classes)
+        boosters = {fold: [self._new_booster(data, setting, fold) for setting in trained] for fold in data.folds}
+        counts, evaluation = CellCounts.of(data, data.folds, self.max_bins), _Evaluation(settings, data.classes)
         fold_values = max(counts.cells_per_fold.values()) * len(data.features) * len(data.classes)
         if len(trained) > 1 and fold_values <= self.small_fold_values:
             return counts.confusion(_spread_candidates(counts, boosters, evaluation, with_train), with_train)
@@ -98,6 +101,11 @@ class BoostingFamily(Family[BoostingSetting]):
             )
         return counts.confusion(union_all(counted), with_train)
 
+    def _new_booster(self, data: TrainingSet, setting: BoostingSetting, fold: int) -> Booster:
+        counts = data.moments[fold].counts
+        log_priors = np.log(np.maximum(counts / counts.sum(), 1e-30))
+        return Booster(fold, setting, len(data.features), self.max_bins, log_priors)
+
 
 @dataclass(frozen=True)
 class _Evaluation:
@@ -133,11 +141,6 @@ class _Evaluation:
                     yield from self.count(booster, cases)
 
 
-def _new_booster(data: TrainingSet, setting: BoostingSetting, fold: int) -> Booster:
-    counts = data.moments[fold].counts
-    return Booster(fold, setting, len(data.features), np.log(np.maximum(counts / counts.sum(), 1e-30)))
-
-
 def _waves(boosters: Mapping[int, Sequence[Booster]]) -> Iterator[dict[int, list[Booster]]]:
     """Fresh copies of as many candidates at a time, each in all its folds, as have room in a scan's histograms."""
     wave, load = {fold: [] for fold in boosters}, 0
@@ -164,11 +167,11 @@ def _boost_by_scans(counts: CellCounts, boosters: Mapping[int, Sequence[Booster]
         following = snapshot + _SCANS_PER_SNAPSHOT
         with persisted(cells):
             for scan in range(snapshot, min(following, n_scans)):
-                shapes = [own.histogram_shape(level) for own in every_booster for _, level in own.work(scan)]
-                histograms = _Scan(boosters, snapshot, scan).histograms
-                sums = iter(sum_over_batches(cells, counts.n_partitions, shapes, histograms))
-                for booster in every_booster:
-                    booster.extend(scan, [Histogram.from_dense(next(sums)) for _ in booster.work(scan)])
+                growing = [booster for booster in every_booster if scan < booster.n_scans]
+                shapes = [booster.histogram_shape(scan) for booster in growing]
+                sums = sum_over_batches(cells, counts.n_partitions, shapes, _Scan(boosters, snapshot, scan).histograms)
+                for booster, own in zip(growing, sums):
+                    booster.extend(scan, Histogram.from_dense(own))
             if following < n_scans:
                 cells = materialize(cells.mapInArrow(_Scan(boosters, snapshot, following).new_margins, cells.schema))
 
@@ -184,11 +187,9 @@ class _Scan:
         resumed = self._resume(batch)
         for fold, boosters in self.boosters.items():
             for position, booster in enumerate(boosters):
-                sizes = [booster.histogram_shape(level)[1] for _, level in booster.work(self.number)]
-                if fold in resumed:
-                    yield from map(Histogram.dense, resumed[fold][position].histograms(self.number), sizes)
-                else:
-                    yield from [0.0] * len(sizes)
+                if self.number < booster.n_scans:
+                    n_slots = booster.histogram_shape(self.number)[1]
+                    yield resumed[fold][position].histogram(self.number).dense(n_slots) if fold in resumed else 0.0
 
     def new_margins(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -224,7 +225,7 @@ def _spread_candidates(
             booster = untrained.since(0)
             progress = Progress(booster, training, booster.log_priors[:, None].repeat(len(training.keys), axis=1))
             for scan in range(booster.n_scans):
-                booster.extend(scan, list(progress.histograms(scan)))
+                booster.extend(scan, progress.histogram(scan))
             counted.extend(evaluation.count(booster, cases))
         return pa.Table.from_batches(counted)
 

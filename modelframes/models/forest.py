@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from modelframes.functions.arrays import to_byte_matrix, to_lists
 from modelframes.models.base import Classifier, Family, Params, likeliest
 from modelframes.models.training_set import TrainingSet
-from modelframes.models.trees.bins import CellCounts, bins_of_vector
+from modelframes.models.trees.bins import DEFAULT_BINS, CellCounts, bins_of_vector
 from modelframes.models.trees.groves import grow_groves
 from modelframes.models.trees.nodes import Grove, grafted
 from modelframes.models.trees.shards import ShardedForest, sharded_votes
@@ -31,6 +31,8 @@ from modelframes.session import concurrently, union_all
 
 # A forest up to this size is sent to every task; with a larger one, the rows go to the branches instead.
 BROADCAST_BYTES = 128 << 20
+# A cross-validation holds the forests of this many folds in memory while it broadcasts them.
+_FORESTS_AT_ONCE = 2
 
 
 @dataclass(frozen=True)
@@ -82,11 +84,14 @@ class Forest(Classifier):
 class TreeFamily(Family[Grove]):
     """One tree on all rows and features or, if the family has ``n_estimators``, a forest on bootstrap samples.
 
-    ``branch_values`` bounds what one task holds: cells times classes times features per split. It changes how a tree
-    is computed, not the tree.
+    Each feature is cut into up to ``max_bins`` bins, at most 256, between which the trees may split. ``branch_values``
+    bounds what one task holds, cells times classes times features per split, and ``wave_cells`` what one shuffle moves,
+    cells times trees. Those two change how a tree is computed, not the tree.
     """
 
+    max_bins: int = DEFAULT_BINS
     branch_values: int = 8_000_000
+    wave_cells: int = 1_000_000_000
 
     def _setting(self, params: Params, n_features: int) -> Grove:
         criterion, min_leaf = params.get("criterion", "gini"), params["min_samples_leaf"]
@@ -101,22 +106,23 @@ class TreeFamily(Family[Grove]):
             n_trees=n_trees,
             max_depth=min(depth, DEEPEST),
             min_samples_split=max(params["min_samples_split"], 2 * min_leaf),
+            n_bins=self.max_bins,
         )
 
     def _fit(self, data: TrainingSet, setting: Grove, fold: int) -> Forest:
-        return self._grow(data, CellCounts.of(data, [fold]), [setting])[fold]
+        return self._grow(data, CellCounts.of(data, [fold], self.max_bins), [setting])[fold]
 
     def _cross_validate(self, data: TrainingSet, settings: Sequence[Grove], with_train: bool) -> DataFrame:
-        counts = CellCounts.of(data, data.folds)
+        counts = CellCounts.of(data, data.folds, self.max_bins)
         groves, selections = _covering_groves(settings)
         scorings = [
             partial(forest.score_bins, counts.cases(with_train).where(F.col("fold") == fold), "bins", selections)
             for fold, forest in self._grow(data, counts, groves).items()
         ]
-        return counts.confusion(union_all(concurrently(data.spark, scorings)), with_train)
+        return counts.confusion(union_all(concurrently(data.spark, scorings, _FORESTS_AT_ONCE)), with_train)
 
     def _grow(self, data: TrainingSet, counts: CellCounts, groves: Sequence[Grove]) -> dict[int, Forest]:
-        crowns, branches = grow_groves(counts, groves, data.seed, self.branch_values)
+        crowns, branches = grow_groves(counts, groves, data.seed, self.branch_values, self.wave_cells)
         measured = branches.groupBy("fold").agg(F.sum("size"), F.max("size")).collect()
         sizes = {fold: own_sizes for fold, *own_sizes in measured}
 

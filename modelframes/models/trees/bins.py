@@ -1,6 +1,6 @@
 """Training rows reduced to counts per cell, which is all that a tree needs to know about them.
 
-Every feature is cut into 64 bins, and a cell is one combination of bins and class. Spark counts the rows of each cell
+Every feature is cut into bins, and a cell is one combination of bins and class. Spark counts the rows of each cell
 once, and all later scans read the cells. Equal rows become one cell however many they are, and with few features the
 number of cells stops growing with the table.
 """
@@ -16,14 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelframes.functions.arrays import VECTOR, lacks, to_binary, to_byte_matrix, to_matrix
-from modelframes.functions.columns import within_share
+from modelframes.functions.arrays import VECTOR, lacks, to_binary, to_byte_matrix, to_lists, to_matrix
 from modelframes.models.training_set import TrainingSet, class_labels, partitions_for
-from modelframes.operators.splitting import shuffle_key
 from modelframes.session import materialize
 
-N_BINS = 64
-_EDGE_SAMPLE_ROWS = 20_000
+DEFAULT_BINS = 64
+# A bin is stored in one byte.
+MOST_BINS = 256
+# Each class describes a feature by this many quantiles per bin.
+_QUANTILES_PER_BIN = 8
 
 
 class Cells(NamedTuple):
@@ -56,9 +57,11 @@ class CellCounts:
     n_partitions: int
 
     @classmethod
-    def of(cls, data: TrainingSet, folds: Sequence[int]) -> CellCounts:
+    def of(cls, data: TrainingSet, folds: Sequence[int], n_bins: int = DEFAULT_BINS) -> CellCounts:
         """Each fold gets bins of its own, so that the rows it tests on have no say in its thresholds."""
-        edges = _bin_edges(data, folds)
+        if not 2 <= n_bins <= MOST_BINS:
+            raise ValueError(f"max_bins must be 2 to {MOST_BINS}, not {n_bins}")
+        edges = _bin_edges(data, folds, n_bins)
 
         def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
@@ -88,6 +91,10 @@ class CellCounts:
     def n_features(self) -> int:
         return len(next(iter(self.edges.values())))
 
+    @property
+    def n_bins(self) -> int:
+        return next(iter(self.edges.values())).shape[1] + 1
+
     def training_cells(self) -> DataFrame:
         return self.cells.where("n_train > 0")
 
@@ -125,19 +132,42 @@ def bins_of_vector(edges: np.ndarray) -> Column:
     return bins(VECTOR)
 
 
-def _bin_edges(data: TrainingSet, folds: Sequence[int]) -> dict[int, np.ndarray]:
-    """Each fold's candidate thresholds per feature, at quantiles of a seeded sample of the rows that it trains on."""
-    sampled = within_share(shuffle_key("id", data.seed, "edges"), _EDGE_SAMPLE_ROWS / data.n_rows)
-    sample = data.rows.where(sampled).select(VECTOR, "held_out").limit(2 * _EDGE_SAMPLE_ROWS).toArrow()
-    vectors, held_out = to_matrix(sample[VECTOR]), sample["held_out"].combine_chunks()
-    return {fold: np.array([_edges(values) for values in vectors[lacks(held_out, fold)].T]) for fold in folds}
-
-
-def _edges(values: np.ndarray) -> np.ndarray:
-    """Thresholds halfway between neighbouring values; the last one is repeated if there are too few."""
-    distinct = np.unique(values)
-    lower = distinct[:-1]
-    if not 1 < len(distinct) <= N_BINS:
-        lower = np.unique(np.quantile(values, np.arange(1, N_BINS) / N_BINS, method="lower"))
-    upper = distinct[np.minimum(np.searchsorted(distinct, lower) + 1, len(distinct) - 1)]
-    return np.pad(lower / 2 + upper / 2, (0, N_BINS - 1 - len(lower)), mode="edge")
+def _bin_edges(data: TrainingSet, folds: Sequence[int], n_bins: int) -> dict[int, np.ndarray]:
+    """Each fold's candidate thresholds per feature, from quantile summaries of all the rows that it trains on."""
+
+    def choose(per_class: pa.Table) -> pa.Table:
+        per_class = per_class.sort_by("class_no")
+        edges = _edges(to_matrix(per_class["quantiles"]), per_class["n"].to_numpy(), n_bins)
+        return per_class.select(["fold", "feature"]).slice(0, 1).append_column("edges", to_lists(edges[None]))
+
+    levels = np.linspace(0, 1, _QUANTILES_PER_BIN * n_bins + 1).tolist()
+    quantiles = F.percentile_approx("value", F.expr(f"array({', '.join(f'{level}d' for level in levels)})"))
+    chosen = (
+        data.rows.withColumn("fold", F.explode(F.array_except(F.lit(list(folds)), "held_out")))
+        .select("fold", "class_no", F.posexplode(VECTOR).alias("feature", "value"))
+        .groupBy("fold", "feature", "class_no")
+        .agg(quantiles.alias("quantiles"), F.count("*").alias("n"))
+        .groupBy("fold", "feature")
+        .applyInArrow(choose, "fold int, feature int, edges array<double>")
+    )
+    found = {(fold, feature): edges for fold, feature, edges in chosen.collect()}
+    return {fold: np.array([found[fold, feature] for feature in range(len(data.features))]) for fold in folds}
+
+
+def _edges(quantiles: np.ndarray, class_sizes: np.ndarray, n_bins: int) -> np.ndarray:
+    """Thresholds halfway between neighbouring values; the last one is repeated if there are too few.
+
+    Up to a quarter of them lie where a class begins or ends. The others divide the values evenly, with half of the
+    weight shared out by rows and half by classes, so that a rare class gets thresholds of its own.
+    """
+    values, places = np.unique(quantiles, return_inverse=True)
+    gaps = np.arange(max(len(values) - 1, 1))
+    if len(gaps) >= n_bins:
+        class_ends = (places[:, [0, -1]] - [1, 0])[class_sizes.argsort(kind="stable")].ravel()
+        class_ends = class_ends[np.isin(class_ends, gaps)][: n_bins // 4]
+        weights = class_sizes / class_sizes.sum() + 1 / len(class_sizes)
+        below = np.bincount(places.ravel(), weights.repeat(places.shape[1])).cumsum()
+        even = np.searchsorted(below, np.linspace(0, below[-1], n_bins - len(class_ends) + 1)[1:-1])
+        gaps = np.union1d(class_ends, even.clip(max=gaps[-1]))
+    middles = values[gaps] / 2 + values.take(gaps + 1, mode="clip") / 2
+    return np.pad(middles, (0, n_bins - 1 - len(gaps)), mode="edge")

@@ -10,6 +10,7 @@ All randomness is a hash of the seed with a cell or a node's path, so neither pa
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -21,17 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from modelframes.models.training_set import sum_over_batches
-from modelframes.models.trees.bins import N_BINS, CellCounts, Cells
+from modelframes.models.trees.bins import CellCounts, Cells
 from modelframes.models.trees.nodes import Grove, GrowingTrees, Sample, Walker, new_leaves, scrambled
 from modelframes.models.trees.splits import Histogram
-from modelframes.session import materialize, persisted
+from modelframes.session import materialize, persisted, union_all
 
 # The bundle of the crown's nodes that no branch continues.
 NO_BUNDLE = -1
 
-# The most histogram values that one scan fills, and the most crown nodes that may be sent to the tasks.
+# The most histogram values that one scan fills.
 _HISTOGRAM_VALUES = 4_000_000
-_MAX_CROWN_NODES = 8_000_000
 # Branches are bundled up to about this many cells, and a task works through bundles of about this many.
 _CELLS_PER_BUNDLE = 50_000
 _CELLS_PER_TASK = 10_000_000
@@ -51,7 +51,7 @@ class Crown(NamedTuple):
 
 @dataclass
 class _GrowingCrown:
-    """The tops of one grove's trees in one fold. ``pending`` are the nodes that a scan has yet to split."""
+    """The tops of some of a grove's trees in one fold. ``pending`` are the nodes that a scan has yet to split."""
 
     fold: int
     trees: GrowingTrees
@@ -61,7 +61,7 @@ class _GrowingCrown:
 
     def histogram_shape(self, n_nodes: int) -> tuple[int, ...]:
         """The targets are the weight of each class, the weight of all, and the number of cells."""
-        return self.trees.n_classes + 2, n_nodes, self.trees.grove.features_per_split, N_BINS
+        return self.trees.n_classes + 2, n_nodes, self.trees.grove.features_per_split, self.trees.grove.n_bins
 
     def histogram(self, taken: np.ndarray, cells: Cells) -> np.ndarray:
         n_slots = math.prod(self.histogram_shape(len(taken))[1:])
@@ -77,11 +77,12 @@ class _GrowingCrown:
         self.trees.nodes["counts"][taken] = sums[:-2, :, 0].sum(axis=-1).T
         sums = sums * self.trees.may_split(taken)[:, None, None]
         splits, children = self.trees.split(taken, Histogram.from_dense(sums[:-1]))
-        per_bin, goes_left = sums[-1, splits.nodes, splits.candidates], np.arange(N_BINS) <= splits.cuts[:, None]
+        per_bin = sums[-1, splits.nodes, splits.candidates]
+        goes_left = np.arange(self.trees.grove.n_bins) <= splits.cuts[:, None]
         n_cells = np.column_stack([(per_bin * side).sum(axis=1) for side in (goes_left, ~goes_left)]).ravel()
         self.n_cells = np.concatenate([self.n_cells, n_cells])
         too_large = self.trees.may_split(children) & (n_cells > self.max_branch_cells)
-        self.pending = np.concatenate([self.pending, children[too_large]])
+        self.pending = np.concatenate([self.pending, self.trees.to_try_again(taken), children[too_large]])
 
     def branch_roots(self) -> np.ndarray:
         small = np.flatnonzero(self.n_cells <= self.max_branch_cells)
@@ -100,21 +101,23 @@ class _GrowingCrown:
 
 
 def grow_groves(
-    counts: CellCounts, groves: Sequence[Grove], seed: int, branch_values: int
+    counts: CellCounts, groves: Sequence[Grove], seed: int, branch_values: int, wave_cells: int
 ) -> tuple[dict[int, Crown], DataFrame]:
-    """Grow every grove for every fold in shared scans.
+    """Grow every grove for every fold, in waves of trees that share their scans and have up to ``wave_cells`` cells.
 
     A branch is never a whole tree, and its histograms have at most ``branch_values`` values. Returns each fold's crown,
     with the trees of one grove after the other, and the table of branches, ``(fold, bundle, size, nodes)``.
     """
-    crowns = [_new_crown(counts, fold, grove, seed, branch_values) for fold in counts.edges for grove in groves]
+    crowns, bundles, branches, n_bundles = [], [], [], 0
     with persisted(counts.training_cells()) as cells:
-        while any(len(crown.pending) for crown in crowns):
-            _split_pending(cells, counts.n_partitions, crowns)
-            if sum(len(crown.n_cells) for crown in crowns) > _MAX_CROWN_NODES:
-                raise ValueError("The crowns are too large for the tasks: grow fewer trees or raise branch_values.")
-        bundles = _assign_bundles(crowns)
-        branches = materialize(_grow_branches(cells, crowns, bundles))
+        for parts in _waves(counts, groves, wave_cells):
+            wave = [_new_crown(counts, *part, seed, branch_values) for part in parts]
+            while any(len(crown.pending) for crown in wave):
+                _split_pending(cells, counts.n_partitions, wave)
+            own_bundles, n_bundles = _assign_bundles(wave, n_bundles)
+            branches.append(materialize(_grow_branches(cells, wave, own_bundles)))
+            crowns += wave
+            bundles += own_bundles
 
     def of_fold(fold: int) -> Crown:
         own = [number for number, crown in enumerate(crowns) if crown.fold == fold]
@@ -122,12 +125,29 @@ def grow_groves(
         own_bundles = np.concatenate([bundles[number] for number in own])
         return Crown(counts.edges[fold], nodes, np.flatnonzero(nodes["depth"] == 0), own_bundles)
 
-    return {fold: of_fold(fold) for fold in counts.edges}, branches
+    return {fold: of_fold(fold) for fold in counts.edges}, union_all(branches)
 
 
-def _new_crown(counts: CellCounts, fold: int, grove: Grove, seed: int, branch_values: int) -> _GrowingCrown:
+def _waves(counts: CellCounts, groves: Sequence[Grove], wave_cells: int) -> Iterator[list[tuple[int, Grove, int]]]:
+    """Lists of a fold, a part of a grove and the number of its first tree. A wave has at least one tree."""
+    wave, room = [], wave_cells
+    for fold, grove in itertools.product(counts.edges, groves):
+        first, per_tree = 0, counts.cells_per_fold[fold]
+        while first < grove.n_trees:
+            if wave and room < per_tree:
+                yield wave
+                wave, room = [], wave_cells
+            n_trees = min(max(room // per_tree, 1), grove.n_trees - first)
+            wave.append((fold, grove._replace(n_trees=n_trees), first))
+            first, room = first + n_trees, room - n_trees * per_tree
+    yield wave
+
+
+def _new_crown(
+    counts: CellCounts, fold: int, grove: Grove, first_tree: int, seed: int, branch_values: int
+) -> _GrowingCrown:
     roots = np.arange(grove.n_trees)
-    keys = scrambled(scrambled(np.array([seed]).astype(np.uint64)) + roots.astype(np.uint64))
+    keys = scrambled(scrambled(np.array([seed]).astype(np.uint64)) + (first_tree + roots).astype(np.uint64))
     trees = GrowingTrees(grove, counts.n_features, new_leaves(grove.n_trees, len(counts.classes)), keys)
     max_branch_cells = branch_values // (grove.features_per_split * len(counts.classes))
     return _GrowingCrown(fold, trees, max_branch_cells, pending=roots, n_cells=np.full(grove.n_trees, np.inf))
@@ -153,9 +173,9 @@ def _split_pending(cells: DataFrame, n_partitions: int, crowns: Sequence[_Growin
         crown.split(taken, sums)
 
 
-def _assign_bundles(crowns: Sequence[_GrowingCrown]) -> list[np.ndarray]:
-    """For each crown, the bundle of every node. Bundles are numbered through all crowns, without gaps."""
-    assigned, n_bundles = [], 0
+def _assign_bundles(crowns: Sequence[_GrowingCrown], n_bundles: int) -> tuple[list[np.ndarray], int]:
+    """For each crown, the bundle of every node, numbered on from ``n_bundles`` without gaps; and the new count."""
+    assigned = []
     for crown in crowns:
         roots = crown.branch_roots()
         cells_before = crown.n_cells[roots].cumsum() - crown.n_cells[roots]
@@ -164,7 +184,7 @@ def _assign_bundles(crowns: Sequence[_GrowingCrown]) -> list[np.ndarray]:
         assigned.append(np.full(len(crown.n_cells), NO_BUNDLE, np.int32))
         assigned[-1][roots] = n_bundles + numbers
         n_bundles += len(distinct)
-    return assigned
+    return assigned, n_bundles
 
 
 def _grow_branches(cells: DataFrame, crowns: Sequence[_GrowingCrown], bundles: Sequence[np.ndarray]) -> DataFrame:

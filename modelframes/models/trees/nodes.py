@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,7 @@ class Grove(NamedTuple):
     n_trees: int
     max_depth: int
     min_samples_split: int
+    n_bins: int
 
 
 class Sample(NamedTuple):
@@ -101,12 +102,19 @@ class Walker:
 
 @dataclass
 class GrowingTrees:
-    """Trees under construction. ``keys`` holds each node's random state, which follows from its path alone."""
+    """Trees under construction. ``keys`` holds each node's random state, which follows from its path alone.
+
+    A node looks at the features in a random order, a few at a time, and goes on only while none of them can split it.
+    """
 
     grove: Grove
     n_features: int
     nodes: np.ndarray
     keys: np.ndarray
+    n_tried: np.ndarray = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.n_tried = np.zeros(len(self.nodes), np.int32)
 
     @property
     def n_classes(self) -> int:
@@ -124,7 +132,7 @@ class GrowingTrees:
         sample = sample.take((places.take(sample.reached) >= 0).nonzero()[0])
         places, row_starts = places.take(sample.reached), np.arange(0, sample.bins.size, self.n_features)
         candidates = self._candidate_features(taken).T.take(places, axis=1)
-        return sample, slot_numbers(places, sample.bins.ravel().take(row_starts + candidates))
+        return sample, slot_numbers(places, sample.bins.ravel().take(row_starts + candidates), self.grove.n_bins)
 
     def histogram(self, sample: Sample, slots: np.ndarray) -> Histogram:
         repeated = (np.tile(values, self.grove.features_per_split) for values in (sample.class_nos, sample.weights))
@@ -133,7 +141,8 @@ class GrowingTrees:
     def split(self, taken: np.ndarray, histogram: Histogram) -> tuple[Splits, np.ndarray]:
         """Split the taken nodes where their histogram allows it. Also returns the children, in pairs."""
         grove = self.grove
-        rules = SplitRules(grove.features_per_split, grove.min_samples_leaf, grove.min_samples_split, grove.criterion)
+        sizes = grove.min_samples_leaf, grove.min_samples_split
+        rules = SplitRules(grove.features_per_split, grove.n_bins, *sizes, grove.criterion)
         splits = best_splits(histogram, rules)
         parents, numbers = taken[splits.nodes], len(self.nodes) + np.arange(2 * len(splits.nodes))
         self.nodes["jump"][parents] = numbers[::2] - parents
@@ -144,8 +153,14 @@ class GrowingTrees:
         children["counts"][0::2], children["counts"][1::2] = splits.left_sums.T, splits.right_sums.T
         child_keys = scrambled(self.keys[parents, None] + np.array([1, 2], np.uint64)).ravel()
         self.nodes, self.keys = np.concatenate([self.nodes, children]), np.concatenate([self.keys, child_keys])
+        self.n_tried = np.append(self.n_tried, np.zeros(len(numbers), np.int32))
+        self.n_tried[taken] += grove.features_per_split
         return splits, numbers
 
+    def to_try_again(self, taken: np.ndarray) -> np.ndarray:
+        """Those of the taken nodes that were not split and have features left."""
+        return taken[(self.nodes["jump"][taken] == 0) & (self.n_tried[taken] < self.n_features)]
+
     def finish(self, sample: Sample) -> None:
         """Grow on from the present leaves to the last ones, given all the cells that reach them."""
         pending = np.arange(len(self.nodes))
@@ -155,11 +170,12 @@ class GrowingTrees:
             jumps, features, cuts = (self.nodes[name].take(sample.reached) for name in ("jump", "feature", "cut"))
             goes_right = sample.bins.ravel().take(np.arange(0, sample.bins.size, self.n_features) + features) > cuts
             sample = sample._replace(reached=sample.reached + jumps + goes_right)
-            pending = children[self.may_split(children)]
+            pending = np.append(self.to_try_again(pending), children[self.may_split(children)])
 
     def _candidate_features(self, taken: np.ndarray) -> np.ndarray:
         draws = scrambled(self.keys[taken, None] - np.arange(1, self.n_features + 1, dtype=np.uint64))
-        return draws.argsort(axis=1)[:, : self.grove.features_per_split]
+        places = (self.n_tried[taken, None] + np.arange(self.grove.features_per_split)) % self.n_features
+        return np.take_along_axis(draws.argsort(axis=1), places, axis=1)
 
 
 def scrambled(keys: np.ndarray) -> np.ndarray:

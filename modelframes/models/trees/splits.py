@@ -6,8 +6,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from modelframes.models.trees.bins import N_BINS
-
 CRITERIA = ("gini", "entropy")
 # A cut that no bin exceeds, so that it sends every row to the left.
 NO_CUT = 255
@@ -15,6 +13,7 @@ NO_CUT = 255
 
 class SplitRules(NamedTuple):
     n_candidates: int
+    n_bins: int
     min_samples_leaf: int
     min_samples_split: int
     criterion: str = "gini"
@@ -63,11 +62,11 @@ class Histogram(NamedTuple):
         return sums
 
 
-def slot_numbers(nodes: np.ndarray, candidate_bins: np.ndarray) -> np.ndarray:
+def slot_numbers(nodes: np.ndarray, candidate_bins: np.ndarray, n_bins: int) -> np.ndarray:
     """The histogram slots of cells that lie in ``nodes``, for one candidate feature after the other."""
     n_candidates = len(candidate_bins)
-    slots = nodes * (n_candidates * N_BINS) + candidate_bins
-    slots += np.arange(n_candidates)[:, None] * N_BINS
+    slots = nodes * (n_candidates * n_bins) + candidate_bins
+    slots += np.arange(n_candidates)[:, None] * n_bins
     return slots.ravel()
 
 
@@ -77,7 +76,7 @@ def best_splits(histogram: Histogram, rules: SplitRules) -> Splits:
     With class counts as the other targets, ``gini`` minimizes Gini impurity. With residuals, the same formula
     minimizes squared error.
     """
-    lanes, bins = np.divmod(histogram.slots, N_BINS)
+    lanes, bins = np.divmod(histogram.slots, rules.n_bins)
     nodes = lanes // rules.n_candidates
     lane_starts, lane_lengths = _runs(lanes)
     running = histogram.sums.cumsum(axis=1)

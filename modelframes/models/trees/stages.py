@@ -1,18 +1,17 @@
 """The arithmetic of gradient boosting: what a task sums over its cells, and how those sums extend a model.
 
-The stages overlap. One scan fixes the leaf values of a tree and adds a level to each of the next trees, so upper splits
-see residuals that are a few stages old, while leaf values always see the current ones.
+One scan adds a level to the current tree, and that of its last level also gives the leaf values. A tree is finished
+before the next begins, so every split sees the residuals of all earlier stages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
 
-from modelframes.models.trees.bins import N_BINS, Cells
+from modelframes.models.trees.bins import Cells
 from modelframes.models.trees.splits import NO_CUT, Histogram, SplitRules, best_splits, slot_numbers
 
 # The L2 penalty on leaf values. It keeps a leaf from overshooting for a class that it hardly holds.
@@ -56,86 +55,83 @@ class Booster:
     fold: int
     setting: BoostingSetting
     n_features: int
+    n_bins: int
     log_priors: np.ndarray
     stages: dict[int, Stage] = field(default_factory=dict)
 
     @property
     def n_scans(self) -> int:
-        return self.setting.n_stages + self.setting.max_depth
+        return self.setting.n_stages * self.setting.max_depth
 
     def n_finished(self, scan: int) -> int:
         """How many stages are complete before a scan."""
-        return min(max(scan - self.setting.max_depth, 0), self.setting.n_stages)
+        return min(scan // self.setting.max_depth, self.setting.n_stages)
 
     def since(self, scan: int) -> Booster:
         """Without the stages that were complete before a scan."""
         first = self.n_finished(scan)
         return replace(self, stages={number: stage for number, stage in self.stages.items() if number >= first})
 
-    def work(self, scan: int) -> list[tuple[int, int]]:
-        """The stages that a scan advances, each with its level. The level below the last split holds the leaves."""
-        levels = range(self.setting.max_depth + 1)
-        return [(scan - level, level) for level in levels if 0 <= scan - level < self.setting.n_stages]
+    def histogram_shape(self, scan: int) -> tuple[int, int]:
+        """Per node, feature and bin: residuals by class, and rows. For the last level, curvatures by class follow."""
+        level, n_classes = scan % self.setting.max_depth, len(self.log_priors)
+        n_curvatures = n_classes if level == self.setting.max_depth - 1 else 0
+        return n_classes + 1 + n_curvatures, 2**level * self.n_features * self.n_bins
 
-    def histogram_shape(self, level: int) -> tuple[int, int]:
-        """Residuals and curvatures per leaf; above the leaves, residuals and rows per node, feature and bin."""
-        if level == self.setting.max_depth:
-            return 2 * len(self.log_priors), 2**level
-        return len(self.log_priors) + 1, 2**level * self.n_features * N_BINS
-
-    def extend(self, scan: int, histograms: Iterable[Histogram]) -> None:
-        """From a scan's histograms of all cells, split a level of each stage or give its leaves a Newton step."""
+    def extend(self, scan: int, histogram: Histogram) -> None:
+        """Split a level from a scan's histogram of all cells. After the last one, give the leaves a Newton step."""
         setting, n_classes, n_leaves = self.setting, len(self.log_priors), 2**self.setting.max_depth
-        rules = SplitRules(self.n_features, setting.min_samples_leaf, setting.min_samples_split)
-        for (number, level), histogram in zip(self.work(scan), histograms):
-            if level == 0:
-                no_cuts = np.full(n_leaves, NO_CUT, np.uint8)
-                self.stages[number] = Stage(np.zeros(n_leaves, np.intp), no_cuts, np.zeros((n_classes, n_leaves)))
-            stage = self.stages[number]
-            if level == setting.max_depth:
-                steps = histogram.sums[:n_classes] / (histogram.sums[n_classes:] + _LEAF_PENALTY)
-                stage.leaf_values[:, histogram.slots] = setting.learning_rate * (1 - 1 / n_classes) * steps
-            else:
-                splits = best_splits(histogram, rules)
-                stage.features[2**level + splits.nodes] = splits.candidates
-                stage.cuts[2**level + splits.nodes] = splits.cuts
+        number, level = divmod(scan, setting.max_depth)
+        if level == 0:
+            no_cuts = np.full(n_leaves, NO_CUT, np.uint8)
+            self.stages[number] = Stage(np.zeros(n_leaves, np.intp), no_cuts, np.zeros((n_classes, n_leaves)))
+        stage = self.stages[number]
+        rules = SplitRules(self.n_features, self.n_bins, setting.min_samples_leaf, setting.min_samples_split)
+        splits = best_splits(Histogram(histogram.slots, histogram.sums[: n_classes + 1]), rules)
+        stage.features[2**level + splits.nodes] = splits.candidates
+        stage.cuts[2**level + splits.nodes] = splits.cuts
+        if level == setting.max_depth - 1:
+            lanes, bins = np.divmod(histogram.slots, self.n_bins)
+            nodes, features = np.divmod(lanes, self.n_features)
+            own = np.flatnonzero(features == stage.features.take(2**level + nodes))
+            leaves = 2 * nodes[own] + (bins[own] > stage.cuts.take(2**level + nodes[own]))
+            reached, sums = Histogram.of_values(leaves, histogram.sums.take(own, axis=1))
+            steps = sums[:n_classes] / (sums[n_classes + 1 :] + _LEAF_PENALTY)
+            stage.leaf_values[:, reached] = setting.learning_rate * (1 - 1 / n_classes) * steps
 
 
 class Progress:
-    """Where some cells stand in a booster: their ``margins`` by class, and their node in each unfinished stage."""
+    """Where some cells stand in a booster: their ``margins`` by class, and their node in the unfinished stage."""
 
     def __init__(self, booster: Booster, cells: Cells, margins: np.ndarray, scan: int = 0) -> None:
         self.booster, self.cells, self.margins = booster, cells, np.array(margins, order="C")
-        self._n_finished = booster.n_finished(scan)
-        self._places: dict[int, tuple[int, np.ndarray]] = {}
         self._bins_by_feature = np.ascontiguousarray(cells.bins.T, np.intp)
+        self._begin_stage(booster.n_finished(scan))
 
     def catch_up(self, scan: int) -> None:
         """Follow what the booster has learned before this scan."""
-        booster, depth = self.booster, self.booster.setting.max_depth
-        at_root = 0, np.ones(len(self.cells.keys), np.intp)
-        for number in range(self._n_finished, min(scan + 1, booster.setting.n_stages)):
-            (level, nodes), due = self._places.pop(number, at_root), min(scan - number, depth)
-            if due > level:
-                nodes = booster.stages[number].descend(self.cells.bins, nodes, due - level)
-            if number < booster.n_finished(scan):
-                self.margins += booster.stages[number].leaf_values.take(nodes - 2**depth, axis=1)
-            else:
-                self._places[number] = due, nodes
-        self._n_finished = booster.n_finished(scan)
-
-    def histograms(self, scan: int) -> Iterator[Histogram]:
-        """These cells' share of the histograms that the booster needs from a scan."""
+        depth = self.booster.setting.max_depth
+        while n_levels := min(min(scan, self.booster.n_scans) - self._number * depth, depth) - self._level:
+            stage = self.booster.stages[self._number]
+            self._nodes, self._level = stage.descend(self.cells.bins, self._nodes, n_levels), self._level + n_levels
+            if self._level == depth:
+                self.margins += stage.leaf_values.take(self._nodes - 2**depth, axis=1)
+                self._begin_stage(self._number + 1)
+
+    def histogram(self, scan: int) -> Histogram:
+        """These cells' share of the histogram that the booster needs from a scan."""
         self.catch_up(scan)
-        chances, n_rows = _grained(softmax(self.margins)), self.cells.n_train.astype(float)
-        residuals = ((self.cells.class_nos == np.arange(len(chances))[:, None]) - chances) * n_rows
-        per_feature = np.tile(np.vstack([residuals, n_rows]), self.booster.n_features)
-        for number, level in self.booster.work(scan):
-            nodes = self._places[number][1] - 2**level
-            if level == self.booster.setting.max_depth:
-                yield Histogram.of_values(nodes, np.vstack([residuals, _grained(chances * (1 - chances)) * n_rows]))
-            else:
-                yield Histogram.of_values(slot_numbers(nodes, self._bins_by_feature), per_feature)
+        if self._targets is None:
+            chances = _grained(softmax(self.margins))
+            residuals = (self.cells.class_nos == np.arange(len(chances))[:, None]) - chances
+            per_row = np.vstack([residuals, np.ones(chances.shape[1]), _grained(chances * (1 - chances))])
+            self._targets = np.tile(per_row * self.cells.n_train, self.booster.n_features)
+        slots = slot_numbers(self._nodes - 2**self._level, self._bins_by_feature, self.booster.n_bins)
+        return Histogram.of_values(slots, self._targets[: self.booster.histogram_shape(scan)[0]])
+
+    def _begin_stage(self, number: int) -> None:
+        self._number, self._level, self._targets = number, 0, None
+        self._nodes = np.ones(len(self.cells.keys), np.intp)
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:
