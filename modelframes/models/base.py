@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Hashable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any, Generic, TypeVar
 
 import numpy as np
@@ -23,16 +23,27 @@ Setting = TypeVar("Setting", bound=Hashable)
 
 @dataclass(frozen=True)
 class Classifier(ABC):
-    """A fitted model over named features. ``classes`` is in ascending order."""
+    """A fitted model over named features. ``classes`` is in ascending order, and has ``class_names`` if known."""
 
     features: tuple[str, ...]
     classes: tuple[int, ...]
+    class_names: tuple[str | None, ...] = field(default=(), kw_only=True)
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``prediction`` and ``probabilities`` (one per class). Both are null where a feature is missing."""
+    def names(self) -> Column:
+        """The name of every class; null if the model was given none."""
+        return F.lit(list(self.class_names) or None).cast("array<string>")
+
+    def name_of(self, label: Column) -> Column:
+        return F.get(self.names(), F.array_position(class_labels(self.classes), label).cast("int") - 1)
+
+    def require_features(self, df: DataFrame) -> None:
         absent = [name for name in self.features if name not in df.columns]
         if absent:
             raise ValueError(f"The input lacks columns that the model needs: {absent}")
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add ``prediction`` and ``probabilities`` (one per class). Both are null where a feature is missing."""
+        self.require_features(df)
         vector = F.array(*[F.coalesce(measured(name), F.lit(0.0)) for name in self.features])
         scored = self.score_vectors(df.withColumn(VECTOR, vector)).drop(VECTOR)
         complete = all_present(self.features)
@@ -53,7 +64,8 @@ class Family(ABC, Generic[Setting]):
 
     def fit(self, data: TrainingSet, params: Params | None = None, fold: int = ALL_ROWS) -> Classifier:
         """Fit on all rows, or on those that ``fold`` does not hold out."""
-        return self._fit(data, self._checked_setting(params or {}, data), fold)
+        model = self._fit(data, self._checked_setting(params or {}, data), fold)
+        return replace(model, class_names=tuple(map(data.class_names.get, model.classes)) if data.class_names else ())
 
     def cross_validate(
         self, data: TrainingSet, candidates: Sequence[Params] = ({},), with_train: bool = False
@@ -72,7 +84,7 @@ class Family(ABC, Generic[Setting]):
 
     def leave_one_out(self, data: TrainingSet, params: Params | None = None) -> DataFrame:
         """Predict every row from all the others without refitting, as ``id``, ``actual`` and ``prediction``."""
-        raise NotImplementedError(f"{self.name} would need one fit for each of {data.n_rows} rows.")
+        raise NotImplementedError(f"{self.name} needs one fit for each of {data.n_rows} rows: ask for refits.")
 
     def _checked_setting(self, params: Params, data: TrainingSet) -> Setting:
         unknown = sorted(set(params) - set(self.defaults))

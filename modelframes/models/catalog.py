@@ -35,14 +35,16 @@ RANDOM_FOREST = TreeFamily(
 )
 SVM_RBF = SvmFamily(
     "SVM_RBF",
-    defaults={"kernel": "rbf", "C": 1.0, "gamma": "scale"},
+    defaults={"kernel": "rbf", "C": 1.0, "gamma": "scale", "n_frequencies": None, "max_iter": 100},
     grid={"C": (0.1, 1, 10, 100), "gamma": ("scale", "auto", 0.001, 0.01, 0.1, 1)},
 )
-SVM_LINEAR = SvmFamily("SVM_Linear", defaults={"kernel": "linear", "C": 1.0}, grid={"C": (0.1, 1, 10, 100, 1000)})
+SVM_LINEAR = SvmFamily(
+    "SVM_Linear", defaults={"kernel": "linear", "C": 1.0, "max_iter": 100}, grid={"C": (0.1, 1, 10, 100, 1000)}
+)
 LOGISTIC_REGRESSION = LogisticFamily(
     "LogisticRegression",
-    defaults={"C": 1.0, "penalty": "l2", "max_iter": 1000},
-    grid={"C": (0.01, 0.1, 1, 10, 100), "penalty": ("l1", "l2", "elasticnet")},
+    defaults={"C": 1.0, "penalty": "l2", "solver": "newton", "max_iter": 1000},
+    grid={"C": (0.01, 0.1, 1, 10, 100), "penalty": ("l1", "l2", "elasticnet"), "max_iter": (1000, 2000)},
 )
 DECISION_TREE = TreeFamily(
     "DecisionTree",

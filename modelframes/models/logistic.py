@@ -1,7 +1,8 @@
 """Multinomial logistic regression, whose coefficients become an ordinary linear scorer.
 
-MLlib takes from fifty to a thousand scans for one fit. Where a model has few coefficients, Newton's method fits all
-candidates and folds of a search in about a dozen shared scans instead. Wider models are left to MLlib.
+There are two solvers for the same objective. ``newton`` fits all candidates and folds of a search in about a dozen
+shared scans, at a cost that grows with the square of the coefficients. ``lbfgs`` is MLlib's, which takes from fifty to
+a thousand scans for each fit and suits models with more than a few hundred coefficients.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, product
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -28,14 +29,18 @@ from modelframes.session import concurrently
 
 # The share of the L1 norm in each penalty.
 L1_SHARES = {"l1": 1.0, "l2": 0.0, "elasticnet": 0.5}
+SOLVERS = ("newton", "lbfgs")
 _TOLERANCE = 1e-9
 _L1_REWEIGHTINGS = 100
+# A task forms about this many products of features or of classes at a time.
+_PRODUCTS_AT_ONCE = 4_000_000
 
 
 class LogisticSetting(NamedTuple):
     c: float
     l1_share: float
     max_iter: int
+    solver: str
 
 
 @dataclass(frozen=True)
@@ -53,12 +58,12 @@ class SoftmaxClassifier(Classifier):
 class LogisticFamily(Family[LogisticSetting]):
     """``C`` weighs the summed loss against the penalty, which spares the intercepts."""
 
-    max_newton_coefficients: int = 150
-
     def _setting(self, params: Params, n_features: int) -> LogisticSetting:
         if params["penalty"] not in L1_SHARES or params["C"] <= 0:
             raise ValueError(f"C must be positive and penalty one of {list(L1_SHARES)}: {params}")
-        return LogisticSetting(float(params["C"]), L1_SHARES[params["penalty"]], params["max_iter"])
+        if params["solver"] not in SOLVERS:
+            raise ValueError(f"solver must be one of {SOLVERS}: {params}")
+        return LogisticSetting(float(params["C"]), L1_SHARES[params["penalty"]], params["max_iter"], params["solver"])
 
     def _fit(self, data: TrainingSet, setting: LogisticSetting, fold: int) -> SoftmaxClassifier:
         return self._fit_all(data, [setting], [fold])[0]
@@ -80,12 +85,13 @@ class LogisticFamily(Family[LogisticSetting]):
         self, data: TrainingSet, settings: Sequence[LogisticSetting], folds: Sequence[int]
     ) -> list[SoftmaxClassifier]:
         """One model per fold and setting, fold after fold."""
+        by_newton = [own for own in settings if own.solver == "newton"]
+        by_mllib = list(product(folds, [own for own in settings if own.solver == "lbfgs"]))
         with data.cached() as cached:
-            if len(data.classes) * (len(data.features) + 1) <= self.max_newton_coefficients:
-                return _fit_by_newton(cached, settings, folds)
-            return concurrently(
-                data.spark, [partial(_fit_by_mllib, cached, own, fold) for fold in folds for own in settings]
-            )
+            fits = [partial(_fit_by_mllib, cached, own, fold) for fold, own in by_mllib]
+            models = dict(zip(by_mllib, concurrently(data.spark, fits)))
+            models.update(zip(product(folds, by_newton), _fit_by_newton(cached, by_newton, folds)))
+        return [models[fit] for fit in product(folds, settings)]
 
 
 def _fit_by_mllib(data: TrainingSet, setting: LogisticSetting, fold: int) -> SoftmaxClassifier:
@@ -127,6 +133,10 @@ class _Descent:
 
     def statistics(self, batch: pa.RecordBatch) -> np.ndarray:
         """Loss, gradient and Hessian of the batch at each setting's trial coefficients."""
+        n_rows = max(_PRODUCTS_AT_ONCE // max(self.shape[1:]) ** 2, 1)
+        return sum(self._of_slice(batch.slice(start, n_rows)) for start in range(0, len(batch), n_rows))
+
+    def _of_slice(self, batch: pa.RecordBatch) -> np.ndarray:
         (n_settings, n_classes, width), trains = self.shape, lacks(batch["held_out"], self.fold)
         rows = np.hstack([to_matrix(batch[VECTOR])[trains] - self.center, np.ones((trains.sum(), 1))])
         truth = self.class_nos[:, None] == batch["class_no"].to_numpy()[trains]

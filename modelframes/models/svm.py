@@ -8,6 +8,7 @@ into probabilities (Platt, 1999).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,9 +24,11 @@ from modelframes.functions.scoring import normalized
 from modelframes.models.base import Classifier, Family, Params, confusion_of_cases, likeliest, map_vectors
 from modelframes.models.training_set import TrainingSet, sum_over_batches
 
+logger = logging.getLogger(__name__)
+
 # The kink of the hinge is rounded off over this half-width, which starts at 1 and shrinks with every iteration.
 _FINAL_SMOOTHING, _SMOOTHING_DECAY = 0.1, 0.6
-_MAX_ITERATIONS = 50
+_SIGMOID_STEPS = 50
 _TOLERANCE = 1e-3
 _STEP_SIZES = np.array([0, 2, 1, 0.5, *0.25 ** np.arange(1, 10)])
 _MIN_FREQUENCIES, _FREQUENCIES_PER_FEATURE = 48, 4
@@ -33,11 +36,17 @@ _MIN_FREQUENCIES, _FREQUENCIES_PER_FEATURE = 48, 4
 _MARGIN_BINS, _MARGIN_RANGE = 512, 16.0
 
 
-class SvmSetting(NamedTuple):
-    """``gamma`` is None for the linear kernel."""
+class Kernel(NamedTuple):
+    """What the machines that are trained together have in common. ``gamma`` is None for the linear kernel."""
 
-    c: float
     gamma: float | str | None
+    n_frequencies: int
+    max_iter: int
+
+
+class SvmSetting(NamedTuple):
+    c: float
+    kernel: Kernel
 
 
 @dataclass(frozen=True)
@@ -76,19 +85,26 @@ class _Machines:
     costs: np.ndarray
     class_nos: np.ndarray
     weights: np.ndarray
+    max_iter: int
 
 
 class SvmFamily(Family[SvmSetting]):
-    """``gamma`` is a number, ``auto`` (1 / features) or ``scale`` (that, over the variance of all feature values)."""
+    """``gamma`` is a number, ``auto`` (1 / features) or ``scale`` (that, over the variance of all feature values).
+
+    ``n_frequencies`` Fourier frequencies approximate the radial kernel, by default four per feature and at least 48.
+    A fit that has not converged after ``max_iter`` iterations ends there and logs a warning.
+    """
 
     def _setting(self, params: Params, n_features: int) -> SvmSetting:
         if params["kernel"] not in ("linear", "rbf") or params["C"] <= 0:
             raise ValueError(f"C must be positive and kernel linear or rbf: {params}")
         gamma = None if params["kernel"] == "linear" else params.get("gamma", "scale")
-        return SvmSetting(float(params["C"]), 1 / n_features if gamma == "auto" else gamma)
+        n_frequencies = params.get("n_frequencies") or max(_MIN_FREQUENCIES, _FREQUENCIES_PER_FEATURE * n_features)
+        kernel = Kernel(1 / n_features if gamma == "auto" else gamma, n_frequencies, params["max_iter"])
+        return SvmSetting(float(params["C"]), kernel)
 
     def _fit(self, data: TrainingSet, setting: SvmSetting, fold: int) -> SupportVectorClassifier:
-        machines = _new_machines(data, fold, setting.gamma, [setting.c])
+        machines = _new_machines(data, fold, setting.kernel, [setting.c])
         with data.cached() as cached:
             _train(cached, [machines])
             (counts,) = _sum_over_rows(cached, [machines], lambda width: 2 * _MARGIN_BINS, _margin_counts)
@@ -99,40 +115,41 @@ class SvmFamily(Family[SvmSetting]):
         )
 
     def _cross_validate(self, data: TrainingSet, settings: Sequence[SvmSetting], with_train: bool) -> DataFrame:
-        gammas = list(dict.fromkeys(setting.gamma for setting in settings))
+        kernels = list(dict.fromkeys(setting.kernel for setting in settings))
         fitted = {
-            (fold, gamma): _new_machines(data, fold, gamma, [c for c, own in settings if own == gamma])
+            (fold, kernel): _new_machines(data, fold, kernel, [c for c, own in settings if own == kernel])
             for fold in data.folds
-            for gamma in gammas
+            for kernel in kernels
         }
         with data.cached() as cached:
             _train(cached, list(fitted.values()))
 
         def predict(fold: int, vectors: np.ndarray) -> np.ndarray:
             winners = {}
-            for gamma in gammas:
-                machines = fitted[fold, gamma]
+            for kernel in kernels:
+                machines = fitted[fold, kernel]
                 margins = _embed(vectors, machines.center, machines.frequencies) @ machines.weights.T
                 for cost in set(machines.costs):
                     own = machines.costs == cost
-                    winners[cost, gamma] = machines.class_nos[own][margins[:, own].argmax(axis=1)]
+                    winners[cost, kernel] = machines.class_nos[own][margins[:, own].argmax(axis=1)]
             return np.column_stack([winners[setting] for setting in settings])
 
         return confusion_of_cases(data.cases(with_train), data.classes, len(settings), predict)
 
 
-def _new_machines(data: TrainingSet, fold: int, gamma: float | str | None, costs: Sequence[float]) -> _Machines:
-    center, variances = data.moments[fold].pooled()
+def _new_machines(data: TrainingSet, fold: int, kernel: Kernel, costs: Sequence[float]) -> _Machines:
+    gamma, (center, variances) = kernel.gamma, data.moments[fold].pooled()
     if gamma == "scale":
         gamma = 1 / (len(center) * (variances.mean() + center.var()) or 1)
     frequencies = None
     if gamma is not None:
-        shape = (len(center), max(_MIN_FREQUENCIES, _FREQUENCIES_PER_FEATURE * len(center)))
+        shape = (len(center), kernel.n_frequencies)
         frequencies = np.random.default_rng(data.seed).normal(scale=np.sqrt(2 * gamma), size=shape)
     present = np.flatnonzero(data.moments[fold].counts)
     width = _embed(center[None], center, frequencies).shape[1]
     weights = np.zeros((len(costs) * len(present), width))
-    return _Machines(fold, center, frequencies, np.repeat(costs, len(present)), np.tile(present, len(costs)), weights)
+    of_machine = np.repeat(costs, len(present)), np.tile(present, len(costs))
+    return _Machines(fold, center, frequencies, *of_machine, weights, kernel.max_iter)
 
 
 def _embed(vectors: np.ndarray, center: np.ndarray, frequencies: np.ndarray | None) -> np.ndarray:
@@ -159,12 +176,15 @@ def _margins(weights: np.ndarray, embedded: np.ndarray) -> np.ndarray:
 
 def _train(data: TrainingSet, groups: list[_Machines]) -> None:
     """Alternate between a pass that finds the Newton directions and one that tries step sizes along them."""
-    for iteration in range(_MAX_ITERATIONS):
+    for iteration in range(max(group.max_iter for group in groups)):
         smoothing = max(_SMOOTHING_DECAY**iteration, _FINAL_SMOOTHING)
         directions = _newton_directions(data, groups, smoothing)
         gains = _take_best_steps(data, groups, directions, smoothing)
         groups = [group for group, gain in zip(groups, gains) if gain > _TOLERANCE or smoothing > _FINAL_SMOOTHING]
-        if not groups:
+        for group in groups:
+            if group.max_iter == iteration + 1:
+                logger.warning("An SVM of fold %d has not converged in %d iterations.", group.fold, group.max_iter)
+        if not (groups := [group for group in groups if group.max_iter > iteration + 1]):
             return
 
 
@@ -244,7 +264,7 @@ def _fit_sigmoid(negatives: np.ndarray, positives: np.ndarray) -> np.ndarray:
     design, counts = np.column_stack([centers, np.ones(_MARGIN_BINS)]), negatives + positives
     targets = positives * (positives.sum() + 1) / (positives.sum() + 2) + negatives / (negatives.sum() + 2)
     line = np.zeros(2)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(_SIGMOID_STEPS):
         chances = (1 + np.tanh(design @ line / 2)) / 2
         hessian = (design.T * counts * chances * (1 - chances)) @ design
         step = np.linalg.lstsq(hessian, design.T @ (targets - counts * chances))[0]

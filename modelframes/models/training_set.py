@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -55,6 +55,7 @@ class TrainingSet:
     classes: tuple[int, ...]
     moments: tuple[Moments, ...]
     seed: int
+    class_names: Mapping[int, str]
     is_cached: bool = False
 
     @classmethod
@@ -71,15 +72,17 @@ class TrainingSet:
             column(roles.label).cast("bigint").alias("label"),
             held_out.cast("array<int>").alias("held_out"),
         )
-        return cls._measure(rows, roles.features, n_folds, seed)
+        return cls._measure(rows, roles.features, n_folds, seed, roles.class_names)
 
     def with_folds(self, n_folds: int, held_out: Column) -> TrainingSet:
         """The same rows in other folds."""
         rows = self.rows.withColumn("held_out", held_out.cast("array<int>"))
-        return self._measure(rows, self.features, n_folds, self.seed)
+        return self._measure(rows, self.features, n_folds, self.seed, self.class_names)
 
     @classmethod
-    def _measure(cls, rows: DataFrame, features: tuple[str, ...], n_folds: int, seed: int) -> TrainingSet:
+    def _measure(
+        cls, rows: DataFrame, features: tuple[str, ...], n_folds: int, seed: int, names: Mapping[int, str]
+    ) -> TrainingSet:
         values = [F.col(VECTOR)[position] for position in range(len(features))]
         summary = (
             rows.withColumn("fold", F.explode(F.array_except(F.sequence(F.lit(ALL_ROWS), F.lit(n_folds)), "held_out")))
@@ -98,7 +101,7 @@ class TrainingSet:
             for array, value in zip(moments[fold], statistics):
                 array[classes.index(label)] = value
         class_no = F.array_position(class_labels(classes), F.col("label")).cast("int") - 1
-        return cls(rows.withColumn("class_no", class_no), tuple(features), tuple(classes), tuple(moments), seed)
+        return cls(rows.withColumn("class_no", class_no), tuple(features), tuple(classes), tuple(moments), seed, names)
 
     @property
     def spark(self) -> SparkSession:

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelframes.models.catalog import DECISION_TREE, KNN, NAIVE_BAYES
+from modelframes.models.catalog import DECISION_TREE, KNN, LOGISTIC_REGRESSION, NAIVE_BAYES
 from modelframes.models.training_set import TrainingSet
 from modelframes.operators import evaluation, fold_scores
 from modelframes.operators.splitting import dealt_folds, stratified_kfold
@@ -26,8 +26,9 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest, a linear SVM and nearest neighbours under plain and stratified folds, with their overfitting."""
-    output = scratch_path(spark, "cross-validation")
-    summary = cross_validation.cross_validate_models(read_table(spark, data_dir, "specimens"), SPECIMENS, output)
+    specimens, output = read_table(spark, data_dir, "specimens"), scratch_path(spark, "cross-validation")
+    models = "RandomForest", "SVM_Linear", "KNN"
+    summary = cross_validation.cross_validate_models(specimens, SPECIMENS, output, models)
     return summary.drop("run_id", "cv_time")
 
 
@@ -158,7 +159,8 @@ def grid_search_knn(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_search_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regularization grids of the linear SVM and logistic regression, with each winner's result on the test set."""
     train = stratified_kfold(usable_specimens(spark, data_dir, "train"), "specimen_id", "class_label")
-    test, plan = usable_specimens(spark, data_dir, "test"), SearchPlan(["SVM_Linear", "LogisticRegression"], "grid")
+    logistic = replace(LOGISTIC_REGRESSION, grid={name: LOGISTIC_REGRESSION.grid[name] for name in ("C", "penalty")})
+    test, plan = usable_specimens(spark, data_dir, "test"), SearchPlan(["SVM_Linear", logistic], "grid")
     tuned = tuning.tune_on_split(train, test, SPECIMENS, scratch_path(spark, "tuning"), plan)
     params = F.from_json("params", "penalty string, C double")
     return tuned.candidates.join(tuned.winners.select("run_id", "test_accuracy", "test_f1_macro"), "run_id").select(

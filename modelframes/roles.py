@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Row
 
@@ -14,11 +15,19 @@ MAX_CLASSES = 1000
 
 @dataclass(frozen=True)
 class Roles:
-    """Names of the unique id column, the numeric feature columns and the class column."""
+    """Names of the unique id column, the numeric feature columns and the class column.
+
+    The models that are fitted under these roles carry the ``class_names`` with them.
+    """
 
     id: str
     features: tuple[str, ...]
     label: str
+    class_names: Mapping[int, str] = field(default_factory=dict, compare=False)
+
+    def named_by(self, classes: DataFrame) -> Roles:
+        """The same roles with the names of a ``(class_label, class_name)`` dictionary."""
+        return replace(self, class_names=dict(collect_per_class(classes.select("class_label", "class_name"))))
 
     def is_labeled(self) -> Column:
         return column(self.label).isNotNull()

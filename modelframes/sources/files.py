@@ -66,4 +66,9 @@ def write_document(spark: SparkSession, document: Any, path: str) -> None:
 
 
 def read_document(spark: SparkSession, path: str) -> Any:
-    return json.loads(spark.read.text(path, wholetext=True).first().value)
+    file_system, location = hadoop_path(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()

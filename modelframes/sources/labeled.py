@@ -48,3 +48,7 @@ class LabeledTable:
             named = encode_labels(named.drop(label), "_class_name", "_code").withColumnRenamed("_code", label)
         classes = named.select(column(label).alias("class_label"), F.col("_class_name").alias("class_name"))
         return cls(named.drop("_class_name"), Roles(row_id, features, label), classes.dropna().distinct())
+
+    def named_roles(self) -> Roles:
+        """The roles for training, so that a model keeps the names of its classes."""
+        return self.roles.named_by(self.classes)

@@ -1,4 +1,4 @@
-"""Saved models. Each lies under its run id with its signature, its parameters and an example of its input."""
+"""Saved models. Each lies under its run id with its signature, class names, parameters and an input example."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from modelframes.models.forest import Forest
 from modelframes.models.logistic import SoftmaxClassifier
 from modelframes.models.naive_bayes import NaiveBayes
 from modelframes.models.nearest import NeighborClassifier
+from modelframes.models.prepared import PreparedClassifier
 from modelframes.models.svm import SupportVectorClassifier
 from modelframes.operators.splitting import head_rows
 from modelframes.roles import Roles
@@ -24,7 +25,15 @@ from modelframes.sources.output import Commit, OutputFolder
 
 _KINDS = {
     kind.__name__: kind
-    for kind in (BoostedTrees, Forest, NaiveBayes, NeighborClassifier, SoftmaxClassifier, SupportVectorClassifier)
+    for kind in (
+        BoostedTrees,
+        Forest,
+        NaiveBayes,
+        NeighborClassifier,
+        PreparedClassifier,
+        SoftmaxClassifier,
+        SupportVectorClassifier,
+    )
 }
 
 
@@ -36,12 +45,15 @@ def input_example(train: DataFrame, roles: Roles, n_rows: int = 5) -> list[dict[
 
 def save_model(commit: Commit, run_id: str, model: Classifier, example: list[dict[str, float]]) -> None:
     """Write ``models/<run_id>``. Parts that grow with the training data are Parquet tables; nothing is pickled."""
-    values, arrays, tables = {}, {}, []
+    values, arrays, tables, models = {}, {}, [], []
     for field in fields(model):
         value = getattr(model, field.name)
         if isinstance(value, DataFrame):
             commit.table(f"models/{run_id}/{field.name}", value)
             tables.append(field.name)
+        elif isinstance(value, Classifier):
+            save_model(commit, f"{run_id}/{field.name}", value, [])
+            models.append(field.name)
         elif isinstance(value, np.ndarray):
             buffer = io.BytesIO()
             np.save(buffer, value, allow_pickle=False)
@@ -51,12 +63,13 @@ def save_model(commit: Commit, run_id: str, model: Classifier, example: list[dic
     signature = {
         "inputs": dict.fromkeys(model.features, "double"),
         "outputs": {"prediction": "bigint", "probabilities": "array<double>"},
+        "class_names": dict(zip(model.classes, model.class_names)),
     }
     commit.document(f"models/{run_id}/signature.json", signature)
     commit.document(f"models/{run_id}/input_example.json", example)
     commit.document(
         f"models/{run_id}/model.json",
-        {"kind": type(model).__name__, "values": values, "arrays": arrays, "tables": tables},
+        {"kind": type(model).__name__, "values": values, "arrays": arrays, "tables": tables, "models": models},
     )
 
 
@@ -72,4 +85,5 @@ def load_model_at(spark: SparkSession, path: str) -> Classifier:
         **{name: tuple(value) if isinstance(value, list) else value for name, value in saved["values"].items()},
         **{name: np.load(io.BytesIO(base64.b64decode(text))) for name, text in saved["arrays"].items()},
         **{name: spark.read.parquet(f"{path}/{name}") for name in saved["tables"]},
+        **{name: load_model_at(spark, f"{path}/{name}") for name in saved.get("models", ())},
     )

@@ -181,6 +181,55 @@ def test_a_tree_equals_one_found_by_trying_every_threshold(spark, criterion):
     assert_same_rows(tuples(tree.transform(rows), "id", "probabilities"), leaves(np.arange(600), 3))
 
 
+@pytest.mark.parametrize("family", [catalog.DECISION_TREE, catalog.RANDOM_FOREST], ids=lambda family: family.name)
+def test_trees_recover_a_separable_class_of_half_a_percent(spark, family):
+    uniform = [F.pmod(F.xxhash64("id", F.lit(name)), 2**30) / 2**30 for name in ROLES.features]
+    rows = spark.range(50_000).withColumns(dict(zip(ROLES.features, uniform)))
+    rows = rows.withColumn("label", (F.col("a") > 0.995).cast("bigint"))
+    model = family.fit(TrainingSet.of(rows, ROLES), {"n_estimators": 9} if "n_estimators" in family.defaults else {})
+    (*common, _), (*rare, n_rare) = tuples(confusion_cells(model.transform(rows), actual="label"))
+    assert (common, rare) == ([0, 0], [1, 1]) and n_rare > 200
+
+
+def test_more_bins_resolve_finer_classes(spark):
+    rows = as_table(spark, [[float(at), 0.0, 0.0] for at in range(200)], [at // 20 % 2 for at in range(200)])
+    coarse, fine = (replace(catalog.DECISION_TREE, max_bins=n).fit(TrainingSet.of(rows, ROLES)) for n in (4, 256))
+    assert [model.transform(rows).where("prediction != label").isEmpty() for model in (coarse, fine)] == [False, True]
+
+
+def test_a_forest_is_the_same_when_it_grows_in_waves(data):
+    candidates = [{"n_estimators": 5}, {"n_estimators": 2, "min_samples_leaf": 4}]
+    in_waves = replace(catalog.RANDOM_FOREST, wave_cells=4 * 900).cross_validate(data, candidates)
+    assert tuples(in_waves) == tuples(catalog.RANDOM_FOREST.cross_validate(data, candidates))
+
+
+def test_boosting_equals_a_plain_sequential_booster(spark):
+    vectors, labels = map(np.array, blobs(600, seed=7))
+    vectors, truth = (vectors * 2).round(), labels[:, None] == CLASSES
+
+    def leaves(rows, residuals, depth):
+        halves = [(rows[values <= cut], rows[values > cut]) for values in vectors[rows].T for cut in np.unique(values)]
+        allowed = [pair for pair in halves if min(map(len, pair)) >= 30]
+        if depth == 0 or not allowed:
+            return [rows]
+        best = max(allowed, key=lambda pair: sum((residuals[own].sum(axis=0) ** 2).sum() / len(own) for own in pair))
+        return [leaf for half in best for leaf in leaves(half, residuals, depth - 1)]
+
+    def chances(margins):
+        return np.exp(margins) / np.exp(margins).sum(axis=1, keepdims=True)
+
+    margins = np.tile(np.log(truth.mean(axis=0)), (600, 1))
+    for _ in range(6):
+        now = chances(margins)
+        for leaf in leaves(np.arange(600), truth - now, 3):
+            margins[leaf] += 0.3 * 2 / 3 * (truth - now)[leaf].sum(axis=0) / ((now * (1 - now))[leaf].sum(axis=0) + 1)
+
+    rows = as_table(spark, vectors.tolist(), labels.tolist())
+    params = {"n_estimators": 6, "learning_rate": 0.3, "min_samples_leaf": 30}
+    found = scored(catalog.GRADIENT_BOOSTING.fit(TrainingSet.of(rows, ROLES), params), rows)
+    assert np.array([row[2] for row in found]) == pytest.approx(chances(margins), abs=1e-4)
+
+
 def test_boosting_lowers_the_training_loss_with_every_stage(train, data):
     model = catalog.GRADIENT_BOOSTING.fit(data, {"n_estimators": 60})
     truth = np.searchsorted(CLASSES, blobs(900, seed=1)[1])
@@ -223,6 +272,13 @@ def test_only_the_radial_kernel_separates_a_ring_from_its_center(spark):
     assert radial > 0.9 * 200 > 0.7 * 200 > linear
 
 
+def test_machines_take_their_limits_as_parameters_and_say_when_they_hit_one(data, caplog):
+    assert catalog.SVM_RBF.fit(data, {"n_frequencies": 7}).frequencies.shape == (3, 7)
+    assert "converged" not in caplog.text
+    catalog.SVM_LINEAR.fit(data, {"max_iter": 2})
+    assert "has not converged in 2 iterations" in caplog.text
+
+
 def test_linear_machines_reach_the_hinge_objective_of_mllib(data):
     vectors, labels = map(np.array, blobs(900, seed=1))
     signs = np.where(labels == CLASSES[0], 1, -1)
@@ -244,7 +300,7 @@ def test_linear_machines_reach_the_hinge_objective_of_mllib(data):
 @pytest.mark.parametrize("params", [{}, {"C": 0.02, "penalty": "l1"}, {"C": 0.1, "penalty": "elasticnet"}], ids=str)
 def test_newton_and_mllib_find_the_same_logistic_model(data, holdout, params):
     by_newton = catalog.LOGISTIC_REGRESSION.fit(data, params)
-    by_mllib = replace(catalog.LOGISTIC_REGRESSION, max_newton_coefficients=0).fit(data, params)
+    by_mllib = catalog.LOGISTIC_REGRESSION.fit(data, {**params, "solver": "lbfgs"})
     assert_same_rows(
         *(tuples(own.transform(holdout), "id", "probabilities") for own in (by_newton, by_mllib)), tolerance=1e-3
     )
