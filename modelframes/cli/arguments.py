@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from modelframes.operators.monitoring import METRICS, DegradationRule, LookBack
-from modelframes.operators.registry import STAGES
+from modelframes.operators.registry import PRODUCTION, STAGES, STAGING
 from modelframes.sources.tables import FEATURE_HEADERS
 from modelframes.sources.uploads import Address, Uploads
 from modelframes.workspace import Workspace
@@ -68,7 +68,6 @@ MODEL_NAME = option("--model-name", "the registered model", required=True)
 ONE_MODEL = option("--model-name", "only this model")
 CONFIDENCE = option("--confidence", "confidence level of the significance test", type=float, default=0.95)
 INTERVAL = option("--interval", "keep running and look for new files this often, e.g. '1 minute'")
-MAX_LATENESS = option("--max-lateness", "how late rows and their copies can be, e.g. '7 days'; else without bound")
 FEATURE_NAMES = option(
     "--features", "the model's features as NAME or NAME=HEADER, if not the flower measurements", nargs="+"
 )
@@ -79,6 +78,12 @@ ADDRESS = (
     option("--stage", "use the highest version in this stage; else Production", choices=STAGES),
     option("--run-id", "use this run's model, whatever the registry says"),
 )
+CONTEST = (
+    option("--champion", "a version number or a stage", type=version_or_stage, default=PRODUCTION),
+    option("--challenger", "a version number or a stage", type=version_or_stage, default=STAGING),
+    CONFIDENCE,
+    option("--promote", "act on a recommendation to promote", action="store_true"),
+)
 AS_OF = option("--as-of", "end of the look-back; else now", type=moment)
 DAYS = option("--days", "length of the look-back", type=int, default=30)
 LOOK_BACK = (ONE_MODEL, option("--model-version", "only this version"), AS_OF, DAYS)
@@ -95,10 +100,13 @@ def headers_of(args: Namespace) -> dict[str, str]:
     return dict(key_and_value(text) if "=" in text else (text, text) for text in args.features)
 
 
+def address_of(args: Namespace) -> Address:
+    """What whichever of the address options the command has say."""
+    return Address(**{name: getattr(args, name, None) for name in vars(Address())})
+
+
 def uploads_of(workspace: Workspace, args: Namespace) -> Uploads:
-    """The files under ``--input``, addressed by whichever of the address options the command has."""
-    address = Address(**{name: getattr(args, name, None) for name in vars(Address())})
-    return Uploads.from_folder(workspace.spark, args.input, address, getattr(args, "labels", None))
+    return Uploads.from_folder(workspace.spark, args.input, address_of(args), getattr(args, "labels", None))
 
 
 def look_back_of(args: Namespace) -> LookBack:

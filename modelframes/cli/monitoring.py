@@ -118,16 +118,15 @@ def roll_back(workspace: Workspace, args: Namespace) -> DataFrame:
 
 @commands.taking(
     option("--input", "folder where Parquet files with the columns of prediction_log arrive", required=True),
-    TRUTH,
+    option("--truth", "folder where Parquet files with the columns of ground_truth arrive", required=True),
     arguments.INTERVAL,
-    arguments.MAX_LATENESS,
 )
 def watch_predictions(workspace: Workspace, args: Namespace) -> DataFrame:
-    """Keep daily performance entries up to date as predictions arrive."""
+    """Keep daily performance entries up to date as predictions and their true classes arrive."""
     spark, output = workspace.spark, workspace.output("daily-metrics")
     predictions = stream_files(spark, args.input, "prediction_log")
-    truth = spark.read.schema(SCHEMAS["ground_truth"]).parquet(args.truth)
-    streams.track_daily_metrics(predictions, truth, output, args.interval, args.max_lateness).awaitTermination()
+    truth = stream_files(spark, args.truth, "ground_truth")
+    streams.track_daily_metrics(predictions, truth, output, args.interval).awaitTermination()
     return streams.daily_log(OutputFolder(spark, output)).read(_no_models(workspace))
 
 

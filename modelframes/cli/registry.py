@@ -51,6 +51,14 @@ def register(workspace: Workspace, args: Namespace) -> DataFrame:
     return _issue(workspace, args, *issued, *registration.note_commands(number, (), dict(args.tags), args.description))
 
 
+@commands.taking(option("--stage", "where the versions start", choices=STAGES, default=STAGING), *NOTES)
+def register_best(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Give every model a new version from the most accurate run of its experiments, unless it has that run."""
+    known = workspace.versions(), workspace.runs(), workspace.run_metrics()
+    settings = args.stage, args.description, dict(args.tags)
+    return registration.register_best_runs(*known, workspace.output(REGISTRY), *settings).where("is_new")
+
+
 @commands.taking(
     MODEL_NAME,
     MODEL_VERSION,

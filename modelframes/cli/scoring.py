@@ -7,9 +7,8 @@ from argparse import Namespace
 from pyspark.sql import DataFrame
 
 from modelframes.cli import arguments
-from modelframes.cli.arguments import CSV_INPUT, Commands, headers_of, option, uploads_of, version_or_stage
+from modelframes.cli.arguments import CSV_INPUT, Commands, address_of, headers_of, option, uploads_of
 from modelframes.operators.csv_lines import infer_column_types
-from modelframes.operators.registry import PRODUCTION, STAGING
 from modelframes.plans import batch_scoring, ingestion, validation
 from modelframes.sources.tables import stream_files
 from modelframes.streaming import serving
@@ -53,17 +52,10 @@ def test(workspace: Workspace, args: Namespace) -> DataFrame:
     tried = batch_scoring.try_model_on_uploads(
         uploads_of(workspace, args), *known, workspace.output("trials"), headers_of(args)
     )
-    return tried.drop("header", "line", "actual", "problem", "status").orderBy("batch_id", "row_no")
+    return tried.drop("header", "line", "actual", "problem", "status", "class_names").orderBy("batch_id", "row_no")
 
 
-@commands.taking(
-    *CSV_INPUT,
-    arguments.MODEL_NAME,
-    option("--champion", "a version number or a stage", type=version_or_stage, default=PRODUCTION),
-    option("--challenger", "a version number or a stage", type=version_or_stage, default=STAGING),
-    arguments.CONFIDENCE,
-    option("--promote", "act on a recommendation to promote", action="store_true"),
-)
+@commands.taking(*CSV_INPUT, arguments.MODEL_NAME, *arguments.CONTEST)
 def validate(workspace: Workspace, args: Namespace) -> DataFrame:
     """Test a challenger against the champion on files whose last column is the class."""
     return validation.validate_uploads(
@@ -84,16 +76,17 @@ def validate(workspace: Workspace, args: Namespace) -> DataFrame:
     option("--lines", "answer the comma-separated requests instead of the JSON ones", action="store_true"),
     arguments.FEATURE_NAMES,
     arguments.INTERVAL,
-    arguments.MAX_LATENESS,
+    *arguments.ADDRESS,
 )
 def serve(workspace: Workspace, args: Namespace) -> DataFrame:
-    """Answer arriving requests with the models that are registered when the stream starts."""
+    """Answer arriving requests, each with the registered model that it names, or all with the one named here."""
     spark, headers = workspace.spark, headers_of(args)
+    address = address_of(args) if args.model_name or args.run_id else None
     inputs = stream_files(spark, args.input, "serving_requests"), workspace.versions(), workspace.runs()
     if args.lines:
         output = workspace.output("line-predictions")
-        serving.serve_lines(*inputs, output, args.interval, args.max_lateness, list(headers)).awaitTermination()
+        serving.serve_lines(*inputs, output, args.interval, address, list(headers)).awaitTermination()
         return serving.read_line_predictions(spark, output)
     output = workspace.output("responses")
-    serving.serve_requests(*inputs, output, args.interval, args.max_lateness, headers).awaitTermination()
+    serving.serve_requests(*inputs, output, args.interval, address, headers).awaitTermination()
     return serving.read_responses(spark, output)

@@ -99,6 +99,23 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("model_name").agg(F.max("model_version").alias("latest_version"))
 
 
+def best_unregistered_runs(versions: DataFrame, runs: DataFrame, run_metrics: DataFrame) -> DataFrame:
+    """``(model_name, run_id)`` of each model's best run, unless one of its versions has that run already.
+
+    A model's candidates are the finished runs with a saved model and an accuracy in the experiments behind its
+    versions. The most accurate is best, then the earliest. Each experiment is first reduced to its own best, so a
+    large one is not repeated for every model that draws on it.
+    """
+    finished = runs.where((F.col("run_status") == "FINISHED") & has_model(runs))
+    merit = F.struct((-F.col("accuracy")).alias("error"), "start_time", "run_id")
+    rated = finished.join(metric_columns(run_metrics, ["accuracy"]), "run_id")
+    per_experiment = rated.groupBy("experiment").agg(F.min(merit).alias("best"))
+    used = versions.select("model_name", "run_id")
+    drawn_on = lookup(used, runs.select("run_id", "experiment"), "run_id", "inner").drop("run_id")
+    per_model = lookup(drawn_on, per_experiment, "experiment", "inner").groupBy("model_name")
+    return per_model.agg(F.min("best")["run_id"].alias("run_id")).join(used, used.columns, "anti")
+
+
 def version_details(
     versions: DataFrame, run_metrics: DataFrame, metrics: Sequence[str] = ("accuracy", "f1_score")
 ) -> DataFrame:
@@ -185,7 +202,10 @@ def promotion_gate(versions: DataFrame, run_metrics: DataFrame, rule: PromotionR
 
 
 def move_to_production(versions: DataFrame, targets: DataFrame) -> DataFrame:
-    """The registry with each ``(model_name, live_version)`` target in Production and the versions it ousts archived."""
+    """The registry with each ``(model_name, live_version)`` target in Production and the versions it ousts archived.
+
+    Only the versions in Production look their model up. The others look up their own number, which spreads them.
+    """
     target, stage = F.col("live_version"), F.col("stage")
     new_stage = (
         F.when(F.col("model_version") == target, PRODUCTION)
@@ -194,8 +214,10 @@ def move_to_production(versions: DataFrame, targets: DataFrame) -> DataFrame:
     )
     now = F.unix_millis(F.current_timestamp())
     updated = F.when(new_stage != stage, now).otherwise(F.col("last_updated_timestamp"))
-    matched = lookup(versions, targets.select("model_name", "live_version"), "model_name")
-    return matched.withColumns({"stage": new_stage, "last_updated_timestamp": updated}).drop("live_version")
+    asked = versions.withColumn("_number", F.when(stage != PRODUCTION, F.col("model_version")))
+    answers = targets.select("model_name", target, F.explode(F.array(target, F.lit(None))).alias("_number"))
+    matched = lookup(asked, answers, ["model_name", "_number"])
+    return matched.withColumns({"stage": new_stage, "last_updated_timestamp": updated}).drop("live_version", "_number")
 
 
 def registry_summary(versions: DataFrame, commands: DataFrame) -> DataFrame:

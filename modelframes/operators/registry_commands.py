@@ -107,6 +107,14 @@ def current_entries(commands: DataFrame) -> DataFrame:
     return winners
 
 
+def with_descriptions(versions: DataFrame, commands: DataFrame) -> DataFrame:
+    """The registry with the description that the last ``describe`` command gave each version, if there was one."""
+    given = current_entries(commands).where(F.col("event_kind") == "describe")
+    key = ["model_name", "model_version"]
+    matched = lookup(versions, given.select(*key, "entry_value"), key)
+    return matched.withColumn("description", F.coalesce("entry_value", "description")).drop("entry_value")
+
+
 def _version_lives(versions: DataFrame, commands: DataFrame, numbering: DataFrame) -> DataFrame:
     """Every version that ever exists, with the moments it is ``born`` (null if before the log) and ``deleted``."""
     issued = F.unix_millis("issued_at")

@@ -14,7 +14,7 @@ from modelframes.operators.registry import with_addressed_model, with_model
 from modelframes.operators.relational import lookup, with_class_names
 from modelframes.operators.runs import latest_saved_runs
 from modelframes.operators.splitting import head_rows
-from modelframes.plans.run_models import load_models, with_predictions
+from modelframes.plans.run_models import asks_for_classifiers, with_predictions
 from modelframes.session import concurrently
 from modelframes.sources.files import TIMESTAMP_FORMAT
 from modelframes.sources.output import Commit, OutputFolder
@@ -44,7 +44,7 @@ def predict_uploads(
     if done is None or not fresh.files.isEmpty():
         with folder.commit() as commit:
             files = commit.table("files", check_files(with_addressed_model(fresh.files, versions, runs), headers))
-            scored = score_lines(fresh.lines, files, headers)
+            scored = score_lines(fresh, files, headers)
             lines = commit.table("lines", scored.withColumn("prediction_timestamp", F.lit(datetime.now(timezone.utc))))
             predicted = lines.where("status = 'ok'")
             added = {
@@ -72,6 +72,8 @@ def try_model_on_uploads(
 ) -> DataFrame:
     """Test each file against its run or else its experiment's newest saved model, with class names and confidence.
 
+    A model that was saved with class names uses its own, and any other those of ``classes``.
+
     Commits ``files``, ``lines``, ``results`` (CSV), ``probabilities``, ``rejected_lines``, ``rejected_files`` and one
     of the ``runs`` per file. Returns the lines that could be scored.
     """
@@ -81,19 +83,20 @@ def try_model_on_uploads(
 
     with folder.commit() as commit:
         files = commit.table("files", check_files(with_model(addressed.drop("newest_run_id"), runs), headers))
-        scored = score_lines(uploads.lines, files, headers, with_probabilities=True)
+        scored = score_lines(uploads, files, headers, with_probabilities=True)
         rated = scored.withColumn("prediction_confidence", F.array_max("probabilities"))
-        lines = commit.table("lines", with_class_names(rated, classes, "prediction", "predicted_class"))
+        lines = commit.table("lines", _with_names(rated, classes, "prediction", "predicted_class"))
         predicted = lines.where("status = 'ok'")
         features = [column(feature).alias(name) for feature, name in headers.items()]
         results = predicted.select(*_LINE, *features, "prediction", "predicted_class", "prediction_confidence")
         pairs = F.inline(F.arrays_zip("classes", "probabilities")).alias("class_label", "probability")
-        per_class = predicted.select(*_LINE, pairs)
+        per_class = _with_names(predicted.select("*", pairs), classes, "class_label", "class_name")
+        per_class = per_class.select(*_LINE, "class_label", "probability", "class_name")
         concurrently(
             folder.spark,
             [
                 lambda: commit.csv("results", results),
-                lambda: commit.table("probabilities", with_class_names(per_class, classes, "class_label")),
+                lambda: commit.table("probabilities", per_class),
                 lambda: set_aside_lines(commit, lines, files),
                 lambda: set_aside_files(commit, files),
                 lambda: _record_runs(commit, "model-testing", files, predicted, F.col("prediction_confidence")),
@@ -105,7 +108,8 @@ def try_model_on_uploads(
 def check_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Add ``missing_columns`` and ``problem``: why none of the file's lines can be scored, if so."""
     problem = (
-        F.when(F.col("model").isNull(), "no_model")
+        F.when(F.col("is_hidden"), "hidden_name")
+        .when(F.col("model").isNull() if "model" in files.columns else F.lit(False), "no_model")
         .when(F.col("n_lines") == 0, "no_data")
         .when(F.size("missing_columns") > 0, "bad_header")
     )
@@ -113,14 +117,14 @@ def check_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 
 def score_lines(
-    lines: DataFrame, files: DataFrame, headers: Mapping[str, str], with_probabilities: bool = False
+    uploads: Uploads, files: DataFrame, headers: Mapping[str, str], with_probabilities: bool = False
 ) -> DataFrame:
     """Every line with its features, ``actual`` class, ``run_id``, ``status`` and, if that is ``ok``, ``prediction``."""
+    lines = uploads.lines_with(files.select("batch_id", "run_id", "model"))
     parsed = csv_lines.parse_lines(lines, headers, csv_lines.label_from_label_file()).drop("label_line")
     status = F.when(F.col("model").isNull(), "no_model").when(F.col("problem").isNotNull(), "bad_row").otherwise("ok")
-    addressed = lookup(parsed, files.select("batch_id", "run_id", "model"), "batch_id").withColumn("status", status)
-    scored = with_predictions(addressed, list(headers), load_models(files), with_probabilities=with_probabilities)
-    return scored.drop("model")
+    checked, any_classifiers = parsed.withColumn("status", status), asks_for_classifiers(files)
+    return with_predictions(checked, list(headers), any_classifiers, "model", with_probabilities).drop("model")
 
 
 def set_aside_files(commit: Commit, files: DataFrame) -> None:
@@ -137,6 +141,12 @@ def set_aside_lines(commit: Commit, lines: DataFrame, files: DataFrame) -> None:
     commit.table("rejected_lines", lookup(rejected, files.select("batch_id", "file_path"), "batch_id"))
 
 
+def _with_names(scored: DataFrame, classes: DataFrame, label: str, name: str) -> DataFrame:
+    own = F.get("class_names", F.array_position("classes", F.col(label)).cast("int") - 1)
+    chosen = F.when(F.col("class_names").isNotNull(), own).otherwise(F.col(name))
+    return with_class_names(scored, classes, label, name).withColumn(name, chosen)
+
+
 def _record_runs(
     commit: Commit, experiment: str, files: DataFrame, predicted: DataFrame, confidence: Column | None = None
 ) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelframes.functions.columns import column
 from modelframes.operators.csv_lines import parse_labeled_lines
-from modelframes.plans.batch_scoring import set_aside_lines
+from modelframes.plans.batch_scoring import check_files, set_aside_files, set_aside_lines
 from modelframes.session import concurrently, materialize, union_all
 from modelframes.sources.output import OutputFolder
 from modelframes.sources.tables import FEATURE_HEADERS
@@ -19,8 +19,8 @@ from modelframes.sources.uploads import Uploads
 def ingest_uploads(uploads: Uploads, output: str, headers: Mapping[str, str] = FEATURE_HEADERS) -> DataFrame:
     """Load the files that the output folder does not hold yet; a line's last field is its class.
 
-    Commits ``rows``, ``rejected_lines`` and ``files``. Returns every line loaded so far, with ``ok`` or the reason for
-    its rejection as its ``status``.
+    Commits ``rows``, ``rejected_lines``, ``rejected_files`` and ``files``. Returns every line loaded so far, with
+    ``ok`` or the reason for its rejection as its ``status``.
     """
     folder = OutputFolder(uploads.spark, output)
     done = folder.appended("files")
@@ -38,6 +38,7 @@ def ingest_uploads(uploads: Uploads, output: str, headers: Mapping[str, str] = F
                 [
                     lambda: commit.table("rows", rows),
                     lambda: set_aside_lines(commit, lines, fresh.files),
+                    lambda: set_aside_files(commit, check_files(fresh.files, headers)),
                     lambda: commit.table("files", fresh.files.select("batch_id", "file_path", "received_at")),
                 ],
             )

@@ -1,62 +1,83 @@
 """Scoring rows that each come with a ``model`` of their own, as ``registry.with_model`` attaches it.
 
 A linear scorer is part of the row, so any number of them are applied in one scan. A classifier that a training job has
-saved is loaded once and gets its rows as a branch of the plan.
+saved is loaded once and reads just its own rows, which are stored by model. Many of them are worked off in waves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import hashlib
+from collections.abc import Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from modelframes.functions.columns import all_present, column
 from modelframes.functions.scoring import linear_prediction, linear_probabilities
 from modelframes.models.base import Classifier
+from modelframes.models.logistic import SoftmaxClassifier
 from modelframes.models.training_set import class_labels
 from modelframes.operators.relational import with_computed
-from modelframes.session import materialize, union_all
+from modelframes.session import scratch_path, union_all
 from modelframes.sources.model_store import load_model_at
 
-# The most saved classifiers that one job, or one delivery of a stream, holds in its plan.
-MAX_LOADED_MODELS = 200
+# The most saved classifiers that are in memory, and in one plan, at a time.
+_MODELS_PER_WAVE = 25
 
 
-def load_models(addressed: DataFrame, model: str = "model") -> dict[str, Classifier]:
-    """The saved classifiers that the rows ask for, by path."""
-    if "path" not in addressed.schema[model].dataType.names:
-        return {}
-    wanted = addressed.select(F.col(model)["path"].alias("path")).dropna().distinct().take(MAX_LOADED_MODELS + 1)
-    if len(wanted) > MAX_LOADED_MODELS:
-        raise ValueError(f"The input asks for more than {MAX_LOADED_MODELS} saved classifiers; score it in parts.")
-    return {row.path: load_model_at(addressed.sparkSession, row.path) for row in wanted}
+def as_classifier(spark: SparkSession, model: Row, features: Sequence[str]) -> Classifier:
+    """The saved classifier or the linear scorer that a ``model`` value stands for."""
+    if path := model.asDict().get("path"):
+        return load_model_at(spark, path)
+    scorer = sorted((entry.asDict() for entry in model.linear), key=lambda entry: entry["class_label"])
+    return SoftmaxClassifier(tuple(features), tuple(entry["class_label"] for entry in scorer), scorer)
+
+
+def asks_for_classifiers(addressed: DataFrame, model: str = "model") -> bool:
+    """Whether any row's model is a saved classifier."""
+    has_paths = "path" in addressed.schema[model].dataType.names
+    return has_paths and not addressed.where(F.col(model)["path"].isNotNull()).isEmpty()
 
 
 def with_predictions(
     rows: DataFrame,
     features: Sequence[str],
-    loaded: Mapping[str, Classifier],
+    any_classifiers: bool,
     model: str = "model",
     with_probabilities: bool = False,
 ) -> DataFrame:
-    """Add ``prediction``, which is null without a model or a feature. ``loaded`` comes from ``load_models``.
+    """Add ``prediction``, which is null without a model or a feature. See ``asks_for_classifiers``.
 
-    On request also adds the model's ``classes`` and their ``probabilities``.
+    On request also adds the model's ``classes``, their ``class_names`` if it has any, and their ``probabilities``.
     """
-    scorer, values = F.col(model)["linear"], list(map(column, features))
+    scorer, values, complete = F.col(model)["linear"], list(map(column, features)), all_present(features)
     results = {"prediction": linear_prediction(scorer, values)}
     if with_probabilities:
-        results.update(classes=scorer["class_label"], probabilities=linear_probabilities(scorer, values))
-    complete = all_present(features)
+        results.update(
+            classes=scorer["class_label"],
+            class_names=F.lit(None).cast("array<string>"),
+            probabilities=linear_probabilities(scorer, values),
+        )
     linear = {name: F.when(complete, result) for name, result in results.items()}
-    if not loaded:
+    if not any_classifiers:
         return with_computed(rows, **linear) if with_probabilities else rows.withColumns(linear)
 
-    stored, path = materialize(rows), F.col(model)["path"]
-    branches = [
-        classifier.transform(stored.where(path == own)).withColumn("classes", class_labels(classifier.classes))
-        for own, classifier in loaded.items()
-    ]
-    scored = union_all([with_computed(stored.where(path.isNull()), **linear), *branches])
-    return scored.select(*map(column, [*rows.columns, *results]))
+    spark, path = rows.sparkSession, F.col(model)["path"]
+    by_model, output = scratch_path(spark, "rows-by-model"), scratch_path(spark, "scored-rows")
+    keyed = rows.withColumn("model_key", F.coalesce(F.md5(path), F.lit("linear")))
+    keyed.write.partitionBy("model_key").parquet(by_model)
+    stored = spark.read.schema(keyed.schema).parquet(by_model)
+
+    def scored_by(own_path: str) -> DataFrame:
+        classifier = load_model_at(spark, own_path)
+        own = stored.where(F.col("model_key") == hashlib.md5(own_path.encode()).hexdigest())
+        described = {"classes": class_labels(classifier.classes), "class_names": classifier.names()}
+        scored = classifier.transform(own).withColumns(described)
+        added = [F.when(complete, F.col(name)).alias(name) for name in results]
+        return scored.select(*map(column, rows.columns), *added)
+
+    with_computed(stored.where("model_key = 'linear'").drop("model_key"), **linear).write.parquet(output)
+    for wave in batched(stored.where("model_key != 'linear'").select(path).distinct().collect(), _MODELS_PER_WAVE):
+        union_all(scored_by(own_path) for (own_path,) in wave).write.parquet(output, mode="append")
+    return spark.read.parquet(output)

@@ -11,14 +11,14 @@ from modelframes.functions.columns import column
 from modelframes.functions.scoring import linear_prediction
 from modelframes.operators import requests
 from modelframes.operators.relational import with_computed
-from modelframes.plans.run_models import load_models, with_predictions
+from modelframes.plans.run_models import asks_for_classifiers, with_predictions
 from modelframes.session import materialize
 
 
 def answer_json_requests(addressed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """One response per request, in ``requests.RESPONSE_SCHEMA``."""
-    parsed, loaded = requests.parse_json_requests(addressed, headers).drop("payload"), load_models(addressed)
-    if not loaded:
+    parsed = requests.parse_json_requests(addressed, headers).drop("payload")
+    if not asks_for_classifiers(addressed):
         # Linear scorers are applied within a request's list of instances, which needs no shuffle.
         def predict(instance: Column) -> Column:
             return linear_prediction(F.col("model.linear"), [instance[at] for at in range(len(headers))])
@@ -28,7 +28,8 @@ def answer_json_requests(addressed: DataFrame, headers: Mapping[str, str]) -> Da
     parsed, features = materialize(parsed), list(headers)
     instances = requests.instance_rows(parsed.select("request_id", "model", "instances"), features)
     in_order = F.sort_array(F.collect_list(F.struct("instance_no", "prediction")))["prediction"]
-    listed = with_predictions(instances, features, loaded).groupBy("request_id").agg(in_order.alias("predictions"))
+    predicted = with_predictions(instances, features, any_classifiers=True)
+    listed = predicted.groupBy("request_id").agg(in_order.alias("predictions"))
     return requests.build_responses(parsed.join(listed, "request_id"))
 
 
@@ -41,4 +42,4 @@ def answer_feature_lines(addressed: DataFrame, features: Sequence[str]) -> DataF
             **{name: F.when(has_model, column(name)) for name in features},
         }
     )
-    return with_predictions(checked, features, load_models(addressed))
+    return with_predictions(checked, features, asks_for_classifiers(addressed))

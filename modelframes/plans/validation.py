@@ -1,25 +1,32 @@
-"""Testing one registered version against another on labeled CSV files, to promote or to roll back."""
+"""Testing one registered version against another on labeled files or a holdout, to promote or to roll back."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelframes.functions.columns import column
 from modelframes.functions.significance import significantly_better
 from modelframes.operators import challenge, csv_lines, evaluation, registry
+from modelframes.operators.linear_contests import linear_paired_cells
 from modelframes.operators.monitoring import DegradationRule, LookBack, detect_degradation
 from modelframes.operators.registry import ARCHIVED, PRODUCTION, STAGING
 from modelframes.operators.relational import lookup
 from modelframes.plans.batch_scoring import set_aside_files
 from modelframes.plans.registration import put_live
-from modelframes.plans.run_models import load_models, with_predictions
-from modelframes.session import concurrently, materialize
-from modelframes.sources.output import OutputFolder
+from modelframes.plans.run_models import as_classifier, asks_for_classifiers, with_predictions
+from modelframes.roles import Roles
+from modelframes.session import concurrently, materialize, scratch_path
+from modelframes.sources.output import Commit, OutputFolder
 from modelframes.sources.tables import FEATURE_HEADERS
 from modelframes.sources.uploads import Uploads
 
+_CONTEST = ("model_name", "champion_version", "challenger_version")
+_MODELS = ("champion_model", "challenger_model")
+
 
 def validate_uploads(
     uploads: Uploads,
@@ -37,44 +44,50 @@ def validate_uploads(
     Commits ``validations``, ``comparisons``, ``confusion_matrices`` and ``rejected_files``. With ``promote`` it also
     commits ``model_versions`` with the recommended challengers in Production. Returns the validations.
     """
-    folder = OutputFolder(uploads.spark, output)
-    contests = registry.pick_versions(versions, champion, "champion").join(
-        registry.pick_versions(versions, challenger, "challenger"), "model_name", "full"
-    )
-    described = uploads.files.select(
-        "batch_id", "file_path", "model_name", csv_lines.missing_columns(headers).alias("missing_columns")
+    missing = csv_lines.missing_columns(headers).alias("missing_columns")
+    described = uploads.files.select("batch_id", "file_path", "model_name", "is_hidden", "n_lines", missing)
+    files = materialize(lookup(described, _contests(versions, runs, champion, challenger), "model_name"))
+    contest = ["batch_id", *_CONTEST]
+    pairs = _paired_lines(uploads, files.select(*contest, *_MODELS), headers)
+    cells = materialize(challenge.paired_cells(pairs, contest))
+
+    problem = F.coalesce(
+        F.when(F.col("is_hidden"), "hidden_name"),
+        _lacking_model(),
+        F.when((F.col("n_lines") > 0) & (F.size("missing_columns") > 0), "bad_header").otherwise("no_labeled_lines"),
     )
-    files = materialize(lookup(described, _with_models(contests, runs), "model_name"))
-    contest = ["batch_id", "model_name", "champion_version", "challenger_version"]
-    cells = materialize(challenge.paired_cells(_paired_lines(uploads.lines, files, headers), contest))
-
-    problem = (
-        F.when(F.col("champion_model").isNull(), "no_champion")
-        .when(F.col("challenger_model").isNull(), "no_challenger")
-        .when(F.size("missing_columns") > 0, "bad_header")
-        .otherwise("no_labeled_lines")
-    )
-    cards = challenge.with_recommendation(challenge.scorecard(cells, contest), confidence)
-    with folder.commit() as commit:
-        validations, *_ = concurrently(
-            folder.spark,
-            [
-                lambda: commit.table("validations", cards),
-                lambda: commit.table(
-                    "confusion_matrices", evaluation.confusion_matrix(challenge.cells_by_arm(cells), [*contest, "arm"])
-                ),
-                lambda: set_aside_files(commit, files.join(cells, "batch_id", "anti").withColumn("problem", problem)),
-            ],
-        )
-        commit.table("comparisons", challenge.compare_metrics(validations, contest))
-        if promote:
-            winners = validations.where("recommendation = 'promote'")
-            put_live(
-                commit,
-                versions,
-                winners.select("model_name", F.col("challenger_version").alias("live_version")).distinct(),
-            )
-    return folder.latest("validations")
+    rejected = files.join(cells, "batch_id", "anti").withColumn("problem", problem)
+    folder, report = OutputFolder(uploads.spark, output), partial(set_aside_files, files=rejected)
+    return _commit_verdicts(folder, cells, contest, confidence, report, versions if promote else None)
+
+
+def validate_on_holdout(
+    holdout: DataFrame,
+    roles: Roles,
+    versions: DataFrame,
+    runs: DataFrame,
+    output: str,
+    champion: int | str = PRODUCTION,
+    challenger: int | str = STAGING,
+    confidence: float = 0.95,
+    promote: bool = False,
+    model_name: str | None = None,
+) -> DataFrame:
+    """The same without a file: compare the two versions of every model, or of one, on all usable rows of a table.
+
+    Commits ``rejected_models``, each with its reason, in place of ``rejected_files``.
+    """
+    wanted = versions if model_name is None else versions.where(F.col("model_name") == model_name)
+    names = wanted.select("model_name").distinct()
+    contests = materialize(names.join(_contests(wanted, runs, champion, challenger), "model_name", "left"))
+    rows = holdout.where(roles.is_usable())
+    cells = _holdout_cells(rows, roles, contests.dropna(subset=_MODELS))
+
+    reason = F.coalesce(_lacking_model(), F.lit("no_labeled_rows")).alias("reason")
+    rejected = contests.join(cells, "model_name", "anti").select(*_CONTEST, reason)
+    report = partial(Commit.table, name="rejected_models", df=rejected)
+    folder, numbered = OutputFolder(holdout.sparkSession, output), cells.join(contests.select(*_CONTEST), "model_name")
+    return _commit_verdicts(folder, numbered, _CONTEST, confidence, report, versions if promote else None)
 
 
 def roll_back_degraded(
@@ -103,7 +116,7 @@ def roll_back_degraded(
     contests = materialize(_with_models(contests, runs))
 
     files = lookup(uploads.files.select("batch_id", "model_name"), contests, "model_name", "inner")
-    cells = challenge.paired_cells(_paired_lines(uploads.lines, files, headers), ["model_name"])
+    cells = challenge.paired_cells(_paired_lines(uploads, files, headers), ["model_name"])
     rolled_back = significantly_better(F.col("challenger_only"), F.col("champion_only"), confidence)
     decisions = (
         contests.join(challenge.paired_outcomes(cells, ["model_name"]), "model_name", "left")
@@ -131,13 +144,65 @@ def _with_models(contests: DataFrame, runs: DataFrame) -> DataFrame:
     return contests
 
 
-def _paired_lines(lines: DataFrame, files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def _contests(versions: DataFrame, runs: DataFrame, champion: int | str, challenger: int | str) -> DataFrame:
+    champions = registry.pick_versions(versions, champion, "champion")
+    challengers = registry.pick_versions(versions, challenger, "challenger")
+    return _with_models(champions.join(challengers, "model_name", "full"), runs)
+
+
+def _lacking_model() -> Column:
+    return F.coalesce(*[F.when(F.col(f"{arm}_model").isNull(), f"no_{arm}") for arm in challenge.ARMS])
+
+
+def _commit_verdicts(
+    folder: OutputFolder,
+    cells: DataFrame,
+    contest: Sequence[str],
+    confidence: float,
+    report_rejections: Callable[[Commit], object],
+    promote_in: DataFrame | None,
+) -> DataFrame:
+    cards = challenge.with_recommendation(challenge.scorecard(cells, contest), confidence)
+    matrices = evaluation.confusion_matrix(challenge.cells_by_arm(cells), [*contest, "arm"])
+    with folder.commit() as commit:
+        validations, *_ = concurrently(
+            folder.spark,
+            [
+                lambda: commit.table("validations", cards),
+                lambda: commit.table("confusion_matrices", matrices),
+                lambda: report_rejections(commit),
+            ],
+        )
+        commit.table("comparisons", challenge.compare_metrics(validations, contest))
+        if promote_in is not None:
+            winners = validations.where("recommendation = 'promote'").select("model_name", "challenger_version")
+            put_live(commit, promote_in, winners.toDF("model_name", "live_version").distinct())
+    return folder.latest("validations")
+
+
+def _paired_lines(uploads: Uploads, files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """The good, labeled lines of the files that have both models, with both predictions. Other files are not parsed."""
-    contested = files.dropna(subset=[f"{arm}_model" for arm in challenge.ARMS])
-    parsed = csv_lines.parse_labeled_lines(lookup(lines, contested, "batch_id", "inner"), headers)
+    contested = files.dropna(subset=_MODELS)
+    parsed = csv_lines.parse_labeled_lines(uploads.lines_with(contested), headers)
     pairs = parsed.where(F.col("problem").isNull()).drop("header", "line")
-    for arm in challenge.ARMS:
-        model = f"{arm}_model"
-        scored = with_predictions(pairs, list(headers), load_models(contested, model), model)
+    for arm, model in zip(challenge.ARMS, _MODELS):
+        scored = with_predictions(pairs, list(headers), asks_for_classifiers(contested, model), model)
         pairs = scored.withColumnRenamed("prediction", arm).drop(model)
     return pairs
+
+
+def _holdout_cells(rows: DataFrame, roles: Roles, contests: DataFrame) -> DataFrame:
+    """The stored paired cells by ``model_name``. Contests of linear scorers run together, the others one by one."""
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "holdout-cells")
+    scorers = [F.col(model)["linear"] for model in _MODELS]
+    is_linear = scorers[0].isNotNull() & scorers[1].isNotNull()
+    linear_paired_cells(rows, roles, contests.where(is_linear).select("model_name", *scorers)).write.parquet(path)
+
+    labeled = rows.select(*map(column, roles.features), column(roles.label).cast("bigint").alias("actual"))
+    for contest in contests.where(~is_linear).toLocalIterator():
+        pairs = labeled.withColumn("model_name", F.lit(contest.model_name))
+        for arm, model in zip(challenge.ARMS, _MODELS):
+            scored = as_classifier(spark, contest[model], roles.features).transform(pairs)
+            pairs = scored.select(*map(column, pairs.columns), F.col("prediction").alias(arm))
+        challenge.paired_cells(pairs, ["model_name"]).write.parquet(path, mode="append")
+    return spark.read.parquet(path)

@@ -166,9 +166,9 @@ MONITORING_REPORT_SQL = f"""
 
 
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily entries of every version once the whole prediction log has streamed in."""
+    """The daily entries of every version once all predictions and all true classes have streamed in."""
     folder = OutputFolder(spark, scratch_path(spark, "daily-metrics"))
-    predictions, truth = stream_table(spark, data_dir, "prediction_log"), read_table(spark, data_dir, "ground_truth")
+    predictions, truth = (stream_table(spark, data_dir, name) for name in ("prediction_log", "ground_truth"))
     streams.track_daily_metrics(predictions, truth, folder.root).awaitTermination()
     return (
         streams.daily_log(folder).read().select(*streams.DAILY_ENTRY, "batch_size", "n_labeled", "has_labels", *METRICS)

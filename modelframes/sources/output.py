@@ -20,6 +20,7 @@ class Commit:
     spark: SparkSession
     root: str
     destination: str
+    number: int
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -51,15 +52,20 @@ class OutputFolder:
     root: str
 
     @contextmanager
-    def commit(self) -> Iterator[Commit]:
+    def commit(self, number: int | None = None) -> Iterator[Commit]:
+        """The next commit. A writer that knows its ``number`` spares listing the earlier ones."""
+        number = number or self.last_commit() + 1
         staging = f"{self.root}/staging-{uuid.uuid4().hex}"
         file_system, source = files.hadoop_path(self.spark, staging)
-        _, target = files.hadoop_path(self.spark, f"{self.root}/commit-{self.last_commit() + 1:08d}")
+        _, target = files.hadoop_path(self.spark, self._commit_path(number))
         file_system.mkdirs(source)
-        yield Commit(self.spark, staging, file_system.makeQualified(target).toString())
+        yield Commit(self.spark, staging, file_system.makeQualified(target).toString(), number)
         if file_system.exists(target) or not file_system.rename(source, target):
             raise OSError(f"Another job has committed to {self.root} in the meantime.")
 
+    def has_commit(self, number: int) -> bool:
+        return files.exists(self.spark, self._commit_path(number))
+
     def last_commit(self) -> int:
         """The number of the newest commit, 0 if there is none."""
         return max((int(path.rsplit("-", 1)[1]) for path in self._glob("commit-*")), default=0)
@@ -79,13 +85,14 @@ class OutputFolder:
         paths = self.paths(name)
         return self.spark.read.parquet(paths[-1]) if paths else default
 
-    def appended(self, name: str, since: str | None = None) -> DataFrame | None:
-        """A table to which each commit adds rows, or what was added after the last commit of the result ``since``."""
+    def appended(self, name: str) -> DataFrame | None:
+        """A table to which each commit adds rows."""
         paths = self.paths(name)
-        if since is not None and (marks := self.paths(since)):
-            paths = [path for path in paths if path.removesuffix(name) > marks[-1].removesuffix(since)]
         return self.spark.read.parquet(*paths) if paths else None
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/commit-{number:08d}"
+
     def _glob(self, pattern: str) -> list[str]:
         file_system, location = files.hadoop_path(self.spark, f"{self.root}/{pattern}")
         return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])

@@ -6,14 +6,17 @@ header; the others are data lines, numbered from 1 as ``row_no``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelframes.functions.text import text_lines, trimmed_fields
 from modelframes.operators.relational import lookup
-from modelframes.session import materialize
+from modelframes.session import materialize, small_table
+from modelframes.sources.files import hadoop_path
 
 # An output file has up to about this many lines, and stretches of this many lines of an upload stay together in one.
 _LINES_PER_FILE, _LINES_PER_STRETCH = 1_000_000, 50_000
@@ -38,36 +41,31 @@ class Address:
 
 @dataclass(frozen=True)
 class Uploads:
-    """Two tables keyed by ``batch_id``.
+    """Files and their lines, both keyed by ``batch_id``.
 
-    ``files`` has ``file_path``, ``received_at``, the address columns, ``header``, ``n_lines`` and ``n_label_lines``
-    (null without a label file). ``lines`` has ``row_no``, ``header``, ``line`` and ``label_line``, which is the label
-    file's line at the same position and null unless both files have equally many data lines.
+    ``files`` has ``file_path``, ``received_at``, the address columns, ``header``, ``n_lines``, ``is_hidden``, and
+    ``n_label_lines`` and ``label_checksum``, which are null without a label file. ``contents`` holds the text in
+    whatever rows it came in, and ``to_lines`` turns those into lines, keeping all their other columns.
     """
 
     files: DataFrame
-    lines: DataFrame
+    contents: DataFrame
+    to_lines: Callable[[DataFrame], DataFrame] = lambda lines: lines
 
     @classmethod
     def from_table(cls, batch_files: DataFrame) -> Uploads:
         """Uploads that a table holds as text, one file per row, in ``data_csv`` and ``label_csv``."""
-        split = batch_files.withColumns(
-            {"line": text_lines(F.col("data_csv")), "label_line": text_lines(F.col("label_csv"))}
-        ).withColumns(
+        has_labels = F.col("label_csv").isNotNull()
+        described = _split_texts(batch_files).withColumns(
             {
-                "header": trimmed_fields(F.get("line", 0)),
                 "n_lines": _data_line_count("line"),
-                "n_label_lines": F.when(F.col("label_csv").isNotNull(), _data_line_count("label_line")),
+                "is_hidden": F.lit(False),
+                "n_label_lines": F.when(has_labels, _data_line_count("label_line")),
+                "label_checksum": F.when(has_labels, F.xxhash64("label_csv")),
             }
         )
-        aligned = F.when(F.col("n_lines") == F.col("n_label_lines"), F.col("label_line")).otherwise(F.array())
-        pairs = F.posexplode(F.arrays_zip("line", aligned.alias("label_line"))).alias("row_no", "pair")
-        return cls(
-            split.select(*_FILE_COLUMNS),
-            split.select("batch_id", "header", pairs)
-            .where("row_no > 0")
-            .select("batch_id", "row_no", "header", "pair.*"),
-        )
+        contents = batch_files.select("batch_id", "data_csv", "label_csv")
+        return cls(described.select(*_FILE_COLUMNS), contents, _lines_of_texts)
 
     @classmethod
     def from_folder(
@@ -76,41 +74,70 @@ class Uploads:
         """One CSV file or a folder of them. Large files are read in splits.
 
         ``label_path`` is one label file, or a folder in which label files are named like their data files. A file's
-        ``batch_id`` is a hash of its path, its lines and the address, so only the same request is the same batch.
+        ``batch_id`` is a hash of its path, its lines in order and the address, so only the same request is the same
+        batch. Empty and blank files have no lines. Nor do hidden ones, whose names begin with a dot or an underscore:
+        Spark does not read those.
         """
         files, lines = _read_numbered_lines(spark, path, address)
         files = files.withColumns(address.columns())
         if label_path is None:
-            files = files.withColumn("n_label_lines", F.lit(None).cast("bigint"))
+            files = files.withColumns(dict.fromkeys(("n_label_lines", "label_checksum"), F.lit(None).cast("bigint")))
             return cls(files.select(*_FILE_COLUMNS), lines.withColumn("label_line", F.lit(None).cast("string")))
 
         label_files, label_lines = _read_numbered_lines(spark, label_path, address)
-        base_name = F.substring_index("file_path", "/", -1)
-        label_files = label_files.select(
-            base_name.alias("label_name"), F.col("batch_id").alias("label_id"), F.col("n_lines").alias("n_label_lines")
+        base_name, checksum = F.substring_index("file_path", "/", -1), F.col("batch_id").alias("label_checksum")
+        label_files = label_files.where(~F.col("is_hidden")).select(
+            base_name.alias("label_name"), checksum, F.col("n_lines").alias("n_label_lines")
         )
         some_labels = label_files.take(2)
-        one_to_one = len(some_labels) == 1 and len(files.take(2)) == 1
+        one_to_one = len(some_labels) == 1 and len(files.where(~F.col("is_hidden")).take(2)) == 1
         wanted = F.lit(some_labels[0].label_name) if one_to_one else base_name
         files = lookup(files.withColumn("label_name", wanted), label_files, "label_name")
-        aligned = files.where(F.col("n_lines") == F.col("n_label_lines")).select("label_id", "batch_id")
-        labels = label_lines.select(F.col("batch_id").alias("label_id"), "row_no", F.col("line").alias("label_line"))
-        labels = lookup(labels, aligned, "label_id", "inner").drop("label_id")
+        aligned = files.where(F.col("n_lines") == F.col("n_label_lines")).select("label_checksum", "batch_id")
+        labels = label_lines.select(checksum, "row_no", F.col("line").alias("label_line"))
+        labels = lookup(labels, aligned, "label_checksum", "inner").drop("label_checksum")
         return cls(files.select(*_FILE_COLUMNS), lines.join(labels, ["batch_id", "row_no"], "left"))
 
     @property
     def spark(self) -> SparkSession:
         return self.files.sparkSession
 
+    @property
+    def lines(self) -> DataFrame:
+        """``batch_id``, ``row_no``, ``header``, ``line`` and ``label_line`` of every data line.
+
+        The last is the label file's line at the same position, and null unless both files have equally many data lines.
+        """
+        return self.to_lines(self.contents)
+
+    def lines_with(self, per_file: DataFrame) -> DataFrame:
+        """The lines of the files in ``per_file``, with its columns. They are attached before a text is cut up."""
+        return self.to_lines(lookup(self.contents, per_file, "batch_id", "inner"))
+
+    def addressed_to(self, address: Address) -> Uploads:
+        """The same files, all asking for one model."""
+        return replace(self, files=self.files.withColumns(address.columns()))
+
     def without(self, done: DataFrame | None) -> Uploads:
         """The uploads whose ``batch_id`` is not in ``done``."""
         if done is None:
             return self
         ids = done.select("batch_id")
-        return Uploads(self.files.join(ids, "batch_id", "anti"), lookup(self.lines, ids, "batch_id", "anti"))
+        files, contents = (lookup(table, ids, "batch_id", "anti") for table in (self.files, self.contents))
+        return replace(self, files=files, contents=contents)
 
 
-_FILE_COLUMNS = ("batch_id", "file_path", "received_at", *vars(Address()), "header", "n_lines", "n_label_lines")
+_FILE_COLUMNS = (
+    "batch_id",
+    "file_path",
+    "received_at",
+    *vars(Address()),
+    "header",
+    "n_lines",
+    "is_hidden",
+    "n_label_lines",
+    "label_checksum",
+)
 
 
 def write_extended_csv(lines: DataFrame, added: dict[str, Column], path: str) -> None:
@@ -137,40 +164,80 @@ def _data_line_count(lines: str) -> Column:
     return F.greatest(F.size(lines) - 1, F.lit(0)).cast("bigint")
 
 
+def _split_texts(texts: DataFrame) -> DataFrame:
+    split = texts.withColumns({"line": text_lines(F.col("data_csv")), "label_line": text_lines(F.col("label_csv"))})
+    return split.withColumn("header", trimmed_fields(F.get("line", 0)))
+
+
+def _lines_of_texts(texts: DataFrame) -> DataFrame:
+    kept = texts.drop("data_csv", "label_csv").columns
+    is_aligned = _data_line_count("line") == _data_line_count("label_line")
+    labels = F.when(is_aligned, F.col("label_line")).otherwise(F.array()).alias("label_line")
+    pairs = F.posexplode(F.arrays_zip("line", labels)).alias("row_no", "pair")
+    lines = _split_texts(texts).select(*kept, "header", pairs)
+    return lines.where("row_no > 0").select(*kept, "row_no", "header", "pair.*")
+
+
+def _listed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files that a path or pattern names, or that lie in the folders it names, but for Spark's own marker."""
+    file_system, location = hadoop_path(spark, path)
+    matches = file_system.globStatus(location)
+    if not matches:
+        raise FileNotFoundError(f"Nothing is at {path}.")
+    found = [status for match in matches for status in file_system.listStatus(match.getPath()) if status.isFile()]
+    rows = [
+        {
+            "file_path": status.getPath().toUri().toString(),
+            "received_at": datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc),
+            "is_hidden": name.startswith(("_", ".")),
+        }
+        for status in found
+        if (name := status.getPath().getName()) != "_SUCCESS"
+    ]
+    return small_table(spark, rows, "file_path string, received_at timestamp, is_hidden boolean")
+
+
 def _read_numbered_lines(spark: SparkSession, path: str, address: Address) -> tuple[DataFrame, DataFrame]:
     """Files and numbered data lines, from each line's position in its split and the sizes of the earlier splits."""
+
+    def file_key(uri: str) -> Column:
+        return F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "").alias("file")
+
+    listed = _listed_files(spark, path)
     scanned = materialize(
         spark.read.text(path, lineSep="\n")
         .select(
-            F.col("_metadata.file_path"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
+            file_key("_metadata.file_path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
         .where(F.trim("line") != "")
         .withColumn("position", F.monotonically_increasing_id())
     )
-    whole_file = Window.partitionBy("file_path")
-    so_far = whole_file.orderBy("split")
+    so_far = Window.partitionBy("file").orderBy("split")
     splits = materialize(
-        scanned.groupBy("file_path", "received_at", "split")
-        .agg(
-            F.count("*").alias("n"),
-            F.max("position").alias("end"),
-            F.min_by("line", "position").alias("first_line"),
-            F.sum(F.hash("line")).alias("checksum"),
-        )
-        .withColumns(
-            {
-                "batch_id": F.xxhash64("file_path", F.try_sum("checksum").over(whole_file), F.lit(repr(address))),
-                "header": trimmed_fields(F.first("first_line").over(so_far)),
-                "offset": F.sum("n").over(so_far) - 1 - F.col("end"),
-            }
+        scanned.groupBy("file", "split")
+        .agg(F.count("*").alias("n"), F.max("position").alias("end"), F.min_by("line", "position").alias("first_line"))
+        .select(
+            "file",
+            "split",
+            trimmed_fields(F.first("first_line").over(so_far)).alias("header"),
+            (F.sum("n").over(so_far) - 1 - F.col("end")).alias("offset"),
         )
     )
-    files = splits.groupBy("batch_id", "file_path", "received_at", "header").agg((F.sum("n") - 1).alias("n_lines"))
-    placed = lookup(
-        scanned, splits.select("file_path", "split", "batch_id", "header", "offset"), ["file_path", "split"]
+    row_no = (F.col("position") + F.col("offset")).alias("row_no")
+    contents = (
+        lookup(scanned, splits.drop("header"), ["file", "split"])
+        .groupBy("file")
+        .agg(F.max(row_no).alias("n_lines"), F.bit_xor(F.xxhash64(row_no, "line")).alias("checksum"))
+        .join(splits.select("file", "header").distinct(), "file")
+    )
+    files = materialize(
+        listed.select("*", file_key("file_path"))
+        .join(contents, "file", "full")
+        .fillna({"n_lines": 0, "is_hidden": False})
+        .withColumn("file_path", F.coalesce("file_path", "file"))
+        .withColumn("batch_id", F.xxhash64("file_path", "checksum", F.lit(repr(address))))
     )
-    lines = placed.select("batch_id", (F.col("position") + F.col("offset")).alias("row_no"), "header", "line")
-    return files, lines.where("row_no > 0")
+    placed = lookup(scanned, splits.join(files.select("file", "batch_id"), "file"), ["file", "split"])
+    return files, placed.select("batch_id", row_no, "header", "line").where("row_no > 0")

@@ -1,14 +1,21 @@
-"""Running a stream such that each delivery is committed to an output folder exactly once."""
+"""Running a stream such that each delivery is committed to an output folder exactly once.
+
+The streams have no state in the executors. What they must remember of earlier deliveries lies in partitioned tables,
+of which a delivery reads only the parts that it touches. So no row is ever too late, and nothing has to be forgotten.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from modelframes.functions.columns import MICROS_PER_DAY
+from modelframes.session import materialize
+from modelframes.sources import files
 from modelframes.sources.output import Commit, OutputFolder
 
 
@@ -18,37 +25,44 @@ def start_deliveries(
     """Hand every delivery to ``handle``, every ``interval`` or, without one, until what has arrived is done.
 
     The folder belongs to this stream: delivery n is commit n + 1, so one that is replayed after a stop is recognized.
-    ``handle`` gets the stored ``delivery`` as read by the folder's session, because a stateful stream's own session
-    runs without adaptive execution and would not split hot join keys.
     """
 
     def deliver(batch: DataFrame, number: int) -> None:
-        if folder.last_commit() > number:
-            # A replay must still be computed, or the stream's state would miss it.
-            batch.write.format("noop").mode("append").save()
-            return
-        with folder.commit() as commit:
-            handle(commit.table("delivery", batch), commit)
+        if not folder.has_commit(number + 1):
+            with folder.commit(number + 1) as commit:
+                handle(batch, commit)
 
     writer = stream.writeStream.foreachBatch(deliver).option("checkpointLocation", f"{folder.root}/checkpoint")
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-def without_copies(stream: DataFrame, key: list[str], time: str, max_lateness: str | None = None) -> DataFrame:
-    """Let each key through once.
+@dataclass(frozen=True)
+class Memory:
+    """Rows of earlier deliveries, in one folder for each value of ``part``, an integer with few values per delivery.
 
-    By default keys are remembered for good, since no row may be lost however late it is. Where the source does promise
-    a bound such as ``"7 days"``, giving it lets the state store forget older keys.
+    A delivery that is stopped and replayed adds its rows twice, but never sees its own.
     """
 
-    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    # On a stream, Spark drops no copies before the shuffle, so a flood of one row would all go to one task.
-    thinned = stream.mapInArrow(first_of_each_key, stream.schema)
-    if max_lateness is None:
-        return thinned.dropDuplicates(key)
-    return thinned.withWatermark(time, max_lateness).dropDuplicatesWithinWatermark(key)
+    folder: OutputFolder
+    name: str
+    part: Column
+
+    def exchange(self, rows: DataFrame, commit: Commit) -> DataFrame | None:
+        """Add stored ``rows``, and return what earlier deliveries added to the same parts, if anything."""
+        spark, root = self.folder.spark, f"{self.folder.root}/{self.name}"
+        numbered = rows.withColumn("commit_no", F.lit(commit.number))
+        touched = rows.select(self.part).distinct().collect() if files.exists(spark, root) else ()
+        paths = [path for (part,) in touched if files.exists(spark, path := f"{root}/part={part}")]
+        numbered.withColumn("part", self.part).hint("rebalance", "part").write.parquet(root, "append", "part")
+        if not paths:
+            return None
+        known = spark.read.schema(numbered.schema).parquet(*paths)
+        return known.where(F.col("commit_no") < commit.number).drop("commit_no")
+
+
+def first_arrivals(delivery: DataFrame, key: str, time: str, folder: OutputFolder, commit: Commit) -> DataFrame:
+    """One row for each key that no earlier delivery had. Copies share their ``time``, so keys are kept by its day."""
+    day = F.coalesce(F.floor(F.unix_micros(time) / MICROS_PER_DAY), F.lit(0))
+    distinct = materialize(delivery.dropDuplicates([key]))
+    seen = Memory(folder, "seen", day).exchange(distinct.select(key, time), commit)
+    return distinct if seen is None else distinct.join(seen.select(key), key, "anti")

@@ -12,15 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from modelframes.functions.columns import MICROS_PER_DAY, utc_midnight
 from modelframes.operators import monitoring
-from modelframes.operators.evaluation import latest_truth
+from modelframes.operators.evaluation import attach_labels
 from modelframes.operators.monitoring import DegradationRule
 from modelframes.operators.relational import lookup
-from modelframes.session import materialize
+from modelframes.session import materialize, union_all
 from modelframes.sources.keyed_table import KeyedTable
 from modelframes.sources.output import Commit, OutputFolder
-from modelframes.streaming.deliveries import start_deliveries, without_copies
+from modelframes.streaming.deliveries import Memory, start_deliveries
 
 DAILY_ENTRY = ("model_name", "model_version", "window_start")
+# Samples are remembered in this many parts, by stretches of ids. Ids that are given out in turn touch few of them.
+_SAMPLE_PARTS, _STRETCH_BITS = 256, 22
 
 
 def daily_log(folder: OutputFolder) -> KeyedTable:
@@ -34,38 +36,37 @@ def verdicts(folder: OutputFolder) -> KeyedTable:
 
 
 def track_daily_metrics(
-    predictions: DataFrame,
-    ground_truth: DataFrame,
-    output: str,
-    interval: str | None = None,
-    max_lateness: str | None = None,
+    predictions: DataFrame, ground_truth: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the ``daily_log`` up to date, with the true classes that are known when the stream starts.
+    """Keep the ``daily_log`` up to date from a stream of predictions and a stream of true classes.
 
-    Each delivery adds to the stored confusion ``cells``, so a late row corrects its own day without a rescan.
+    A delivery looks up what is known of its samples, and changes the stored confusion ``cells`` by the difference that
+    it makes. So a copy changes nothing, and a late prediction, a late label or a correction mends its own day.
     """
     folder = OutputFolder(predictions.sparkSession, output)
-    cells, truth = KeyedTable(folder, "cells", DAILY_ENTRY), materialize(latest_truth(ground_truth))
+    cells = KeyedTable(folder, "cells", DAILY_ENTRY)
+    samples = Memory(folder, "samples", F.pmod(F.shiftright("sample_id", _STRETCH_BITS), F.lit(_SAMPLE_PARTS)))
 
     def add(delivery: DataFrame, commit: Commit) -> None:
-        # Spark can broadcast a small delivery for this join, so that the whole truth need not be shuffled.
-        relevant = truth.join(delivery.select("sample_id"), "sample_id", "semi")
-        dated = delivery.withColumn("window_start", utc_midnight(F.col("scored_at")))
-        labeled = dated.join(relevant, "sample_id", "left")
-        counted, earlier = monitoring.batch_cells(labeled, DAILY_ENTRY), cells.read()
+        arrived = materialize(delivery.distinct())
+        known, earlier = samples.exchange(arrived, commit), cells.read()
+        if known is None:
+            counted = _daily_cells(arrived)
+        else:
+            before = materialize(known.join(arrived.select("sample_id"), "sample_id", "semi").distinct())
+            withdrawn = _daily_cells(before).withColumn("n", -F.col("n"))
+            counted = _daily_cells(arrived.union(before).distinct()).unionByName(withdrawn)
         if earlier is not None:
-            new = materialize(counted)
-            both = new.unionByName(earlier.join(new, list(DAILY_ENTRY), "semi"))
-            counted = both.groupBy(*DAILY_ENTRY, "actual", "prediction").agg(F.sum("n").alias("n"))
+            changes = materialize(counted)
+            both = changes.unionByName(earlier.join(changes, list(DAILY_ENTRY), "semi"))
+            counted = both.groupBy(*DAILY_ENTRY, "actual", "prediction").agg(F.sum("n").alias("n")).where("n > 0")
         entries = monitoring.batch_metrics(cells.replace(commit, counted), DAILY_ENTRY)
         daily_log(folder).replace(commit, entries.drop("n_failed"))
 
     used = predictions.where(F.col("prediction").isNotNull()).select(
         "sample_id", "arm", "model_name", "model_version", "scored_at", "prediction"
     )
-    return start_deliveries(
-        without_copies(used, ["sample_id", "arm"], "scored_at", max_lateness), folder, add, interval
-    )
+    return start_deliveries(union_all([used, ground_truth]), folder, add, interval)
 
 
 def watch_degradation(
@@ -97,3 +98,10 @@ def watch_degradation(
 
     needed = entries.select(*monitoring.ENTRY_KEY, "logged_at", "has_labels", *monitoring.METRICS)
     return start_deliveries(needed, folder, reassess, interval)
+
+
+def _daily_cells(facts: DataFrame) -> DataFrame:
+    """Confusion cells by version and day, from distinct rows that each hold a prediction or a label."""
+    is_prediction = F.col("prediction").isNotNull()
+    labeled = attach_labels(facts.where(is_prediction).drop("labeled_at"), facts.where(~is_prediction))
+    return monitoring.batch_cells(labeled.withColumn("window_start", utc_midnight(F.col("scored_at"))), DAILY_ENTRY)

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from modelframes.operators.registry import registered_models, resolve_versions
+from modelframes.operators.registry import registered_models, resolve_versions, with_addressed_model
+from modelframes.operators.relational import lookup
 from modelframes.operators.requests import BATCH, LINE, RESPONSE_SCHEMA, SINGLE
 from modelframes.plans.serving import answer_feature_lines, answer_json_requests
 from modelframes.session import materialize
 from modelframes.sources.files import read_json
 from modelframes.sources.output import Commit, OutputFolder
 from modelframes.sources.tables import FEATURE_HEADERS, FEATURES
-from modelframes.streaming.deliveries import start_deliveries, without_copies
+from modelframes.sources.uploads import Address
+from modelframes.streaming.deliveries import first_arrivals, start_deliveries
 
 LINE_PREDICTION_SCHEMA = "request_id bigint, model_name string, resolved_version int, status string, prediction bigint"
 
@@ -27,19 +30,20 @@ def serve_requests(
     runs: DataFrame,
     output: str,
     interval: str | None = None,
-    max_lateness: str | None = None,
+    address: Address | None = None,
     headers: Mapping[str, str] = FEATURE_HEADERS,
 ) -> StreamingQuery:
-    """Commit one of the JSON ``responses`` per request. A bad request gets an error response and stops nothing."""
-    models = materialize(registered_models(versions, runs))
+    """Commit one of the JSON ``responses`` per request. A bad request gets an error response and stops nothing.
 
-    def answer(delivery: DataFrame, commit: Commit) -> None:
-        commit.json("responses", answer_json_requests(resolve_versions(delivery, models), headers))
+    Each request is answered by the model that it asks for or, given an ``address``, all by that one. It may name a
+    run that was never registered.
+    """
 
-    wanted = without_copies(
-        requests.where(F.col("endpoint").isin(SINGLE, BATCH)), ["request_id"], "received_at", max_lateness
-    )
-    return start_deliveries(wanted, OutputFolder(requests.sparkSession, output), answer, interval)
+    def answer(addressed: DataFrame, commit: Commit) -> None:
+        commit.json("responses", answer_json_requests(addressed, headers))
+
+    wanted = requests.where(F.col("endpoint").isin(SINGLE, BATCH))
+    return _serve(wanted, _resolver(versions, runs, address), answer, output, interval)
 
 
 def serve_lines(
@@ -48,18 +52,17 @@ def serve_lines(
     runs: DataFrame,
     output: str,
     interval: str | None = None,
-    max_lateness: str | None = None,
+    address: Address | None = None,
     features: Sequence[str] = FEATURES,
 ) -> StreamingQuery:
-    """Commit one of the ``line_predictions`` per comma-separated request, with its status and the version used."""
-    models = materialize(registered_models(versions, runs))
+    """Commit one of the JSON ``line_predictions`` per comma-separated request, with its status and the version used."""
 
-    def answer(delivery: DataFrame, commit: Commit) -> None:
-        predicted = answer_feature_lines(resolve_versions(delivery, models), features)
-        commit.table("line_predictions", predicted.to(StructType.fromDDL(LINE_PREDICTION_SCHEMA)))
+    def answer(addressed: DataFrame, commit: Commit) -> None:
+        predicted = answer_feature_lines(addressed, features)
+        commit.json("line_predictions", predicted.to(StructType.fromDDL(LINE_PREDICTION_SCHEMA)))
 
-    wanted = without_copies(requests.where(F.col("endpoint") == LINE), ["request_id"], "received_at", max_lateness)
-    return start_deliveries(wanted, OutputFolder(requests.sparkSession, output), answer, interval)
+    wanted = requests.where(F.col("endpoint") == LINE)
+    return _serve(wanted, _resolver(versions, runs, address), answer, output, interval)
 
 
 def read_responses(spark: SparkSession, output: str) -> DataFrame:
@@ -69,4 +72,29 @@ def read_responses(spark: SparkSession, output: str) -> DataFrame:
 
 def read_line_predictions(spark: SparkSession, output: str) -> DataFrame:
     """All answers to comma-separated requests committed so far."""
-    return spark.read.schema(LINE_PREDICTION_SCHEMA).parquet(*OutputFolder(spark, output).paths("line_predictions"))
+    return read_json(spark, OutputFolder(spark, output).paths("line_predictions"), LINE_PREDICTION_SCHEMA)
+
+
+def _resolver(versions: DataFrame, runs: DataFrame, address: Address | None) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives requests their ``model`` and its version, as the registry has them now."""
+    if address is None:
+        return partial(resolve_versions, addresses=materialize(registered_models(versions, runs)))
+    asked = versions.sparkSession.range(1).withColumns(address.columns())
+    found = with_addressed_model(asked, versions, runs)
+    served = materialize(found.select("model_name", "resolved_version", "resolved_stage", "model"))
+    return lambda requests: lookup(requests.withColumns(address.columns()), F.broadcast(served), "model_name")
+
+
+def _serve(
+    requests: DataFrame,
+    resolve: Callable[[DataFrame], DataFrame],
+    answer: Callable[[DataFrame, Commit], None],
+    output: str,
+    interval: str | None,
+) -> StreamingQuery:
+    folder = OutputFolder(requests.sparkSession, output)
+
+    def handle(delivery: DataFrame, commit: Commit) -> None:
+        answer(resolve(first_arrivals(delivery, "request_id", "received_at", folder, commit)), commit)
+
+    return start_deliveries(requests, folder, handle, interval)

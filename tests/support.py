@@ -74,8 +74,8 @@ def _stopped_at(moment: int) -> Iterator[None]:
             raise RuntimeError("stopped for the test")
 
     @contextmanager
-    def stopping(folder: OutputFolder) -> Iterator[Commit]:
-        with commit(folder) as staged:
+    def stopping(folder: OutputFolder, number: int | None = None) -> Iterator[Commit]:
+        with commit(folder, number) as staged:
             yield staged
             stop_if_due()
         stop_if_due()

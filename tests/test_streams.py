@@ -9,19 +9,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from modelframes.models.logistic import SoftmaxClassifier
 from modelframes.queries import monitoring, serving
 from modelframes.queries.shared import registry_tables
+from modelframes.sources.model_store import save_model
 from modelframes.sources.output import OutputFolder
-from modelframes.sources.tables import read_table, stream_table
+from modelframes.sources.run_records import Run, record_runs, recorded_runs
+from modelframes.sources.tables import FEATURES, stream_files, stream_table
 from modelframes.streaming.monitoring import daily_log, track_daily_metrics, verdicts, watch_degradation
-from modelframes.streaming.serving import read_responses, serve_requests
+from modelframes.streaming.serving import read_line_predictions, read_responses, serve_lines, serve_requests
+from tests.made_up import version
 from tests.support import (
     assert_same_rows,
+    hours,
     records,
     run_sql,
     settings,
     stopped_after_commit,
     stopped_before_commit,
+    table,
     tuples,
 )
 
@@ -58,24 +64,65 @@ def test_daily_metrics_count_copies_once_and_late_rows_in_their_utc_day(spark, d
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         deliver(
             "prediction_log",
-            lambda stream: track_daily_metrics(stream, read_table(spark, data_dir, "ground_truth"), output),
+            lambda stream: track_daily_metrics(stream, stream_table(spark, data_dir, "ground_truth"), output),
         )
     assert len(OutputFolder(spark, output).paths("daily_log/changes")) == 3
     assert_equals_sql(daily_log(OutputFolder(spark, output)).read(), monitoring.DAILY_METRICS_SQL, data_dir)
 
 
+def test_late_labels_corrections_and_very_late_copies_mend_the_daily_log(spark, tmp_path, output):
+    def prediction(sample_id, day):
+        served = {"arm": "champion", "model_name": "sorter", "model_version": 1, "prediction": 1}
+        return {"sample_id": sample_id, "scored_at": hours(24 * day), **served}
+
+    def label(sample_id, class_label, hour):
+        return {"sample_id": sample_id, "class_label": class_label, "labeled_at": hours(hour)}
+
+    def log_after(**arriving):
+        for name, rows in arriving.items():
+            table(spark, name, rows).coalesce(1).write.parquet(str(tmp_path / name), mode="append")
+        streams = [stream_files(spark, str(tmp_path / name), name) for name in ("prediction_log", "ground_truth")]
+        (query := track_daily_metrics(*streams, output)).awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+        entries = tuples(daily_log(OutputFolder(spark, output)).read(), "window_start", "batch_size", "accuracy")
+        return [entry[1:] for entry in entries]
+
+    far = 2**22 + 1
+    first = [prediction(1, 0), prediction(2, 0)]
+    assert log_after(prediction_log=first, ground_truth=[label(far, 1, 0)]) == [(2, None)]
+    late = [label(1, 1, 5), label(2, 1, 5)]
+    assert log_after(prediction_log=[prediction(far, 400)], ground_truth=late) == [(2, 1.0), (1, 1.0)]
+    corrected_and_outdated = [label(1, 0, 6), label(2, 0, 4)]
+    assert log_after(prediction_log=first, ground_truth=corrected_and_outdated) == [(2, 0.5), (1, 1.0)]
+
+
+def test_a_delivery_that_names_201_saved_models_is_answered_in_full(spark, tmp_path, output):
+    saved = OutputFolder(spark, str(tmp_path / "models"))
+    runs = [Run("many", "constant", {}, {}, "LogisticRegression") for _ in range(201)]
+    with saved.commit() as commit:
+        for label, run in enumerate(runs):
+            scorer = [{"class_label": label, "intercept": 0.0, "weights": [0.0]}]
+            save_model(commit, run.run_id, SoftmaxClassifier(FEATURES[:1], (label,), scorer), [])
+        record_runs(commit, runs)
+    versions = table(spark, "model_versions", [version("m", at, "None", run.run_id) for at, run in enumerate(runs)])
+    line = {"model_name": "m", "endpoint": "line", "payload": "1,2,3,4", "received_at": hours(0)}
+    requests = [{"request_id": at, "model_version": at, **line} for at in range(202)]
+    table(spark, "serving_requests", requests).write.parquet(str(tmp_path / "inbox"))
+
+    arriving = stream_files(spark, str(tmp_path / "inbox"), "serving_requests")
+    serve_lines(arriving, versions, recorded_runs(saved), output).awaitTermination()
+    answers = tuples(read_line_predictions(spark, output), "request_id", "prediction")
+    assert answers == [*enumerate(range(201)), (201, None)]
+
+
 def test_verdicts_keep_each_look_back_across_deliveries(spark, data_dir, output, deliver):
     deliver("performance_log", lambda stream: watch_degradation(stream, output))
     assert len(OutputFolder(spark, output).paths("verdicts/changes")) == 3
     assert_equals_sql(verdicts(OutputFolder(spark, output)).read(), monitoring.LATEST_VERDICTS_SQL, data_dir)
 
 
-@pytest.mark.parametrize("max_lateness", [None, "60 days"])
-def test_every_request_is_answered_once(spark, data_dir, output, deliver, max_lateness):
-    deliver(
-        "serving_requests",
-        lambda stream: serve_requests(stream, *registry_tables(spark, data_dir), output, max_lateness=max_lateness),
-    )
+def test_every_request_is_answered_once(spark, data_dir, output, deliver):
+    deliver("serving_requests", lambda stream: serve_requests(stream, *registry_tables(spark, data_dir), output))
     answered = read_responses(spark, output).withColumn("body", F.to_json("body"))
     assert tuples(answered) == tuples(serving.build_responses(spark, data_dir))
 

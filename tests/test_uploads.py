@@ -11,15 +11,26 @@ from pyspark.sql import functions as F
 
 from modelframes.operators.csv_lines import infer_column_types
 from modelframes.operators.monitoring import LookBack
-from modelframes.plans.batch_scoring import predict_uploads, try_model_on_uploads
+from modelframes.operators.registry import with_addressed_model
+from modelframes.plans.batch_scoring import predict_uploads, score_lines, try_model_on_uploads
 from modelframes.plans.ingestion import ingest_uploads
 from modelframes.plans.tracking import score_track_and_check, stored_log, track_uploads
 from modelframes.plans.validation import roll_back_degraded, validate_uploads
 from modelframes.sources.output import OutputFolder
 from modelframes.sources.run_records import recorded_metrics, recorded_runs
+from modelframes.sources.tables import FEATURE_HEADERS
 from modelframes.sources.uploads import Address, Uploads
 from tests.made_up import labeled_csv, log_entries, registry_with_scorers, uploads
-from tests.support import HEADER, MARCH_1, assert_same_rows, settings, stopped_before_commit, table, tuples
+from tests.support import (
+    HEADER,
+    MARCH_1,
+    assert_same_rows,
+    executed_plan,
+    settings,
+    stopped_before_commit,
+    table,
+    tuples,
+)
 
 MESSY = (
     "\r\n  \n"
@@ -91,6 +102,49 @@ def test_a_file_is_a_new_batch_when_its_lines_or_its_address_change(spark, tmp_p
     assert first == again and first not in (batch_id("2,1,1,1", "sorter"), batch_id("1,1,1,1", "other"))
 
 
+def test_reordered_lines_are_scored_again_under_their_new_numbers(spark, tmp_path, folder):
+    for lines, expected in (("1,0,0,0\n9,0,0,0", [(1, 0), (2, 1)]), ("9,0,0,0\n1,0,0,0", [(1, 1), (2, 0)])):
+        (tmp_path / "daily.csv").write_text(f"{HEADER}\n{lines}")
+        files = Uploads.from_folder(spark, str(tmp_path / "daily.csv"), Address(run_id="sound"))
+        scored = predict_uploads(files, *registry_with_scorers(spark), folder.root)
+        assert tuples(scored.join(files.files, "batch_id", "semi"), "row_no", "prediction") == expected
+
+
+def test_every_file_of_a_folder_is_used_or_reported(spark, tmp_path, folder):
+    texts = {"good one%.csv": labeled_csv(1, 1), "empty.csv": "", "blank.csv": " \n\r\n", "_b.csv": labeled_csv(1, 0)}
+    (inbox := tmp_path / "in box").mkdir()
+    for name, text in {**texts, "_SUCCESS": ""}.items():
+        (inbox / name).write_text(text)
+    files, known = Uploads.from_folder(spark, str(inbox), Address("sorter")), registry_with_scorers(spark)
+
+    def reasons():
+        return dict(tuples(folder.latest("rejected_files").select(F.substring_index("file_path", "/", -1), "reason")))
+
+    assert predict_uploads(files, *known, folder.root).count() == 2
+    assert reasons() == {"empty.csv": "no_data", "blank.csv": "no_data", "_b.csv": "hidden_name"}
+    assert validate_uploads(files, *known, folder.root).count() == 1
+    assert reasons() == {"empty.csv": "no_labeled_lines", "blank.csv": "no_labeled_lines", "_b.csv": "hidden_name"}
+
+
+def test_labels_that_come_or_change_later_update_the_entry_of_a_scored_file(spark, tmp_path, folder):
+    (tmp_path / "daily.csv").write_text(f"{HEADER}\n9,0,0,0\n1,0,0,0")
+    known = *registry_with_scorers(spark), table(spark, "performance_log", [])
+    for labels, accuracy in ((None, None), ("label\n0\n1", 0.0), ("label\n1\n0", 1.0)):
+        (tmp_path / "labels.csv").write_text(labels or "")
+        label_path = labels and str(tmp_path / "labels.csv")
+        files = Uploads.from_folder(spark, str(tmp_path / "daily.csv"), Address("sorter", 10), label_path)
+        score_track_and_check(files, *known, folder.root, LookBack(MARCH_1))
+        assert tuples(stored_log(folder).read(), "batch_size", "accuracy") == [(2, accuracy)]
+    assert len(folder.paths("lines")) == 1
+
+
+def test_lines_are_scored_where_their_file_is_cut_up(spark, as_on_a_cluster):
+    files = uploads(spark, {"data_csv": MESSY})
+    addressed = with_addressed_model(files.files, *registry_with_scorers(spark))
+    later_steps, found, _ = executed_plan(score_lines(files, addressed, FEATURE_HEADERS)).partition("posexplode")
+    assert found and "Exchange" not in later_steps and "Join" not in later_steps
+
+
 def test_predictions_keep_every_input_column_and_are_written_once(spark, folder, capsys):
     files = [
         {"data_csv": MESSY, "stage": "Staging"},
