@@ -7,18 +7,19 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from modelframes.cli import arguments
 from modelframes.cli.arguments import AS_OF, CONFIDENCE, DAYS, MODEL_NAME, Commands, look_back_of, option
 from modelframes.models.catalog import FAMILIES
 from modelframes.operators import profiling, runs
 from modelframes.operators.preprocessing import IMPUTE_STRATEGIES, SCALING_METHODS
 from modelframes.operators.splitting import stratified_split
-from modelframes.plans import comparison, cross_validation, exports, preparation, training, tuning
+from modelframes.plans import comparison, cross_validation, exports, preparation, training, tuning, validation
 from modelframes.plans.release import RELEASE_FAMILIES, Release, release_best_model, release_tuned_model
 from modelframes.session import small_table
 from modelframes.sources.files import read_csv
 from modelframes.sources.labeled import LabeledTable
 from modelframes.sources.output import OutputFolder
-from modelframes.sources.tables import FEATURE_HEADERS
+from modelframes.sources.tables import FEATURE_HEADERS, SPECIMENS
 from modelframes.workspace import MONITORING, REGISTRY, Workspace
 
 commands = Commands()
@@ -61,10 +62,8 @@ def _train_and_test(rows: DataFrame, table: LabeledTable, args: Namespace) -> tu
 def _release(workspace: Workspace, args: Namespace) -> Release:
     table = _labeled_table(workspace, args)
     train, test = _train_and_test(table.rows.where(table.roles.is_usable()), table, args)
-    known = workspace.versions(), workspace.runs()
-    return Release(
-        args.name, args.model_name, train, test, table.roles, *known, workspace.output(REGISTRY), args.confidence
-    )
+    known = table.named_roles(), workspace.versions(), workspace.runs()
+    return Release(args.name, args.model_name, train, test, *known, workspace.output(REGISTRY), args.confidence)
 
 
 @commands.taking(*LABELED_INPUT)
@@ -121,18 +120,49 @@ def train(workspace: Workspace, args: Namespace) -> DataFrame:
     """Train a random forest, measure it on a holdout, record the run and save the model."""
     table, output = _labeled_table(workspace, args), workspace.output("training")
     run = training.train_and_log(
-        table.rows, table.roles, output, args.trees, args.max_depth, args.seed, args.test_size
+        table.rows, table.named_roles(), output, args.trees, args.max_depth, args.seed, args.test_size
     ).run
     schema = "run_id string, training_samples bigint, test_samples bigint, accuracy double"
     return small_table(workspace.spark, [{"run_id": run.run_id, **run.metrics}], schema)
 
 
+@commands.taking(
+    *LABELED_INPUT,
+    option("--model", "the classifier family", choices=FAMILIES, default="LogisticRegression"),
+    option("--impute", "what fills missing values", choices=IMPUTE_STRATEGIES, default="mean"),
+    option("--scale", "how features are scaled", choices=SCALING_METHODS, default="standard"),
+)
+def train_raw(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Train on a table with gaps and text labels, and save imputation, scaling, classifier and names as one model."""
+    table, output = _labeled_table(workspace, args), workspace.output("training")
+    run = training.fit_with_preprocessing(table, FAMILIES[args.model], output, args.impute, args.scale)
+    return small_table(workspace.spark, [{"run_id": run.run_id, **run.metrics}], "run_id string, training_samples long")
+
+
+@commands.taking(
+    option("--input", "a labeled table, CSV or Parquet; else the test set of the specimens"),
+    *LABELED_INPUT[1:],
+    arguments.ONE_MODEL,
+    *arguments.CONTEST,
+)
+def validate_holdout(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Test every model's challenger against its champion on a stored holdout, without an uploaded file."""
+    if args.input:
+        table = _labeled_table(workspace, args)
+        holdout = table.rows, table.roles
+    else:
+        holdout = workspace.table("specimens").where("source_set = 'test'"), SPECIMENS
+    known = workspace.versions(), workspace.runs(), workspace.output(REGISTRY)
+    contest = args.champion, args.challenger, args.confidence, args.promote, args.model_name
+    return validation.validate_on_holdout(*holdout, *known, *contest)
+
+
 @commands.taking(*LABELED_INPUT, *HOLDOUT, MODELS, FOLDS)
 def compare(workspace: Workspace, args: Namespace) -> DataFrame:
     """Fit classifier families on one stratified split, and name the best."""
     table, output = _labeled_table(workspace, args), workspace.output("comparison")
     return comparison.compare_models(
-        table.rows, table.roles, table.classes, output, args.models, args.test_size, args.seed, args.folds
+        table.rows, table.named_roles(), table.classes, output, args.models, args.test_size, args.seed, args.folds
     )
 
 
@@ -148,13 +178,14 @@ def compare(workspace: Workspace, args: Namespace) -> DataFrame:
     ),
     FOLDS,
     SEED,
+    option("--refit-each-row", "leave one out by one fit per row, which every family can", action="store_true"),
 )
 def cross_validate(workspace: Workspace, args: Namespace) -> DataFrame:
     """Cross-validate classifier families under several fold strategies, and measure their overfitting."""
     table, output = _labeled_table(workspace, args), workspace.output("cross-validation")
-    models = args.models or cross_validation.DEFAULT_FAMILIES
+    settings = args.models, args.strategies, args.folds, args.seed
     return cross_validation.cross_validate_models(
-        table.rows, table.roles, output, models, args.strategies, args.folds, args.seed
+        table.rows, table.named_roles(), output, *settings, refit_each_row=args.refit_each_row
     )
 
 
@@ -170,7 +201,7 @@ def tune(workspace: Workspace, args: Namespace) -> DataFrame:
     """Search hyperparameters by cross-validation, and compare the refitted winners on a holdout."""
     table = _labeled_table(workspace, args)
     plan = tuning.SearchPlan(args.models, args.search_type, args.draws, args.folds, args.seed)
-    tuned = tuning.tune_models(table.rows, table.roles, workspace.output("tuning"), plan, args.test_size)
+    tuned = tuning.tune_models(table.rows, table.named_roles(), workspace.output("tuning"), plan, args.test_size)
     return tuned.winners.drop("candidate_scores")
 
 

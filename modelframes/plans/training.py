@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from modelframes.functions.columns import column
 from modelframes.models.base import Family, Params
 from modelframes.models.catalog import RANDOM_FOREST
+from modelframes.models.prepared import PreparedClassifier
 from modelframes.models.training_set import TrainingSet
 from modelframes.operators.profiling import class_distribution
 from modelframes.operators.splitting import random_split
 from modelframes.roles import Roles
 from modelframes.session import concurrently, union_all
+from modelframes.sources.labeled import LabeledTable
 from modelframes.sources.model_store import input_example, save_model
 from modelframes.sources.output import OutputFolder
 from modelframes.sources.run_records import Run, record_runs
@@ -47,6 +49,30 @@ def fit_and_save(
     return run
 
 
+def fit_with_preprocessing(
+    table: LabeledTable,
+    family: Family,
+    output: str,
+    impute: str = "mean",
+    scale: str = "standard",
+    params: Params | None = None,
+    experiment: str = "training",
+) -> Run:
+    """Fit imputation, scaling and a family on all labeled rows of a raw table, gaps included.
+
+    Commits ``runs``, and as ``models/<run_id>`` one model that holds all three steps and the class names.
+    """
+    rows, roles = table.rows, table.named_roles()
+    model = PreparedClassifier.fit(rows, roles, family, params, impute, scale)
+    settings = {**family.defaults, **(params or {}), "impute": impute, "scale": scale}
+    metrics = {"training_samples": rows.where(roles.is_labeled()).count()}
+    run = Run(experiment, family.name, settings, metrics, family.name)
+    with OutputFolder(rows.sparkSession, output).commit() as commit:
+        save_model(commit, run.run_id, model, input_example(rows, roles))
+        record_runs(commit, [run])
+    return run
+
+
 def train_and_log(
     df: DataFrame,
     roles: Roles,

@@ -57,7 +57,8 @@ def test_text_labels_are_profiled_under_their_names(run, home):
 
 
 def test_registered_versions_show_their_runs_and_notes(run, trained):
-    assert tuples(run("versions"), "model_version", "accuracy") == [(1, trained[0].accuracy), (2, trained[1].accuracy)]
+    listed = tuples(run("versions"), "model_version", "accuracy", "short_description")
+    assert listed == [(1, trained[0].accuracy, ""), (2, trained[1].accuracy, "Sound")]
     assert tuples(run("notes"), "model_version", "entry_key", "entry_value") == [
         (2, None, "Sound"),
         (2, "team", "north"),
@@ -71,8 +72,8 @@ def test_a_trained_forest_scores_and_tracks_files(run, home, trained):
     files = f"--input {home}/new.csv {FEATURES}"
     predicted = run(f"predict {files} --model-name fruit --model-version 2")
     assert tuples(predicted, "row_no", "status", "prediction") == [(1, "ok", 1), (2, "bad_row", None), (3, "ok", 0)]
-    assert tuples(run(f"test {files}"), "run_id", "prediction", "classes") == [
-        (trained[1].run_id, label, [0, 1]) for label in (0, 1)
+    assert tuples(run(f"test {files}"), "run_id", "prediction", "predicted_class", "classes") == [
+        (trained[1].run_id, label, name, [0, 1]) for label, name in enumerate(("lime", "melon"))
     ]
 
     run(f"track {files} --labels {home}/new_labels.csv --model-name fruit --model-version 2")
@@ -88,7 +89,26 @@ def test_a_trained_forest_answers_requests(spark, run, home, trained):
     assert tuples(responses, "status_code", "body.predictions") == [(200, [1, 0, 1]), (500, None)]
 
 
+def test_a_run_can_answer_requests_whatever_they_ask_for(spark, run, home, trained):
+    request = {"request_id": 1, "model_name": "unknown", "endpoint": "line", "payload": "90,1"}
+    table(spark, "serving_requests", [request]).write.parquet(f"{home}/lines")
+    answers = run(f"serve --lines --input {home}/lines {FEATURES} --run-id {trained[1].run_id}")
+    assert tuples(answers, "status", "prediction") == [("ok", 1)]
+
+
+def test_trained_forests_are_validated_on_a_stored_table(run, home, trained):
+    validated = run(f"validate-holdout --input {home}/sound.csv")
+    assert tuples(validated, "n_samples", "challenger_accuracy", "recommendation") == [(80, 1.0, "promote")]
+
+
 def test_the_better_forest_is_promoted(run, home, trained):
     validated = run(f"validate --input {home}/checked.csv {FEATURES} --model-name fruit --promote")
     assert tuples(validated, "challenger_accuracy", "recommendation") == [(1.0, "promote")]
     assert tuples(run("versions"), "model_version", "stage") == [(1, "Archived"), (2, "Production")]
+
+
+def test_the_best_run_is_registered_for_a_model_that_lacks_it(run, home, trained):
+    raw = run(f"train-raw --input {home}/mislabeled.csv --model NaiveBayes --impute median").first()
+    run(f"register --model-name other --run-id {raw.run_id}")
+    added = run("register-best --description Best")
+    assert tuples(added, "model_name", "model_version", "run_id") == [("other", 2, trained[1].run_id)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import time
 from dataclasses import replace
 from statistics import fmean, pstdev
 
@@ -11,16 +12,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelframes.models import catalog
+from modelframes.models.naive_bayes import NaiveBayesFamily
 from modelframes.operators import fold_scores, runs
 from modelframes.operators.monitoring import LookBack
 from modelframes.operators.splitting import stratified_kfold
 from modelframes.plans.comparison import compare_models
-from modelframes.plans.cross_validation import STRATEGIES, cross_validate_models
+from modelframes.plans.cross_validation import cross_validate_models
 from modelframes.plans.release import Release, release_best_model, release_tuned_model
-from modelframes.plans.training import train_and_log
+from modelframes.plans.training import fit_with_preprocessing, train_and_log
 from modelframes.plans.tuning import SearchPlan, tune_models
 from modelframes.queries.shared import usable_specimens
 from modelframes.sources.files import read_csv, read_document
+from modelframes.sources.labeled import LabeledTable
 from modelframes.sources.model_store import load_model
 from modelframes.sources.output import OutputFolder
 from modelframes.sources.run_records import recorded_metrics, recorded_runs
@@ -88,12 +91,11 @@ def test_comparison_carries_on_past_unknown_and_failing_models(spark, data_dir,
     assert csv_table(folder, "classification_reports").count() == 2 * 7
 
 
-def test_cross_validation_offers_every_strategy_and_saves_the_best_fold(specimens, folder):
-    summary = cross_validate_models(
-        specimens, SPECIMENS, folder.root, ["NaiveBayes", "DecisionTree"], STRATEGIES, n_folds=4
-    )
+def test_cross_validation_reports_failures_and_saves_the_best_fold(specimens, folder):
+    models, strategies = ["NaiveBayes", "DecisionTree", BROKEN_FAMILY], ("KFold", "ShuffleSplit", "StratifiedKFold")
+    summary = cross_validate_models(specimens, SPECIMENS, folder.root, models, strategies, n_folds=4)
     rows = {(row["model_name"], row["cv_strategy"]): row for row in records(summary)}
-    assert len(rows) == 7 and list(document(folder, "failures.json")) == ["DecisionTree_LeaveOneOut"]
+    assert len(rows) == 6 and list(document(folder, "failures.json")) == [f"Broken_{name}" for name in strategies]
     assert [row["accuracy_mean"] for row in rows.values() if row["is_best"]] == [
         max(row["accuracy_mean"] for row in rows.values())
     ]
@@ -110,10 +112,62 @@ def test_cross_validation_offers_every_strategy_and_saves_the_best_fold(specimen
     assert dict(tuples(stored, "metric_name", "test_mean"))["f1_macro"] == pytest.approx(tree["f1_mean"])
 
 
-def test_a_small_table_gets_a_fold_for_every_row(specimens, folder):
-    few = specimens.orderBy(F.xxhash64("specimen_id")).limit(12)
-    (row,) = records(cross_validate_models(few, SPECIMENS, folder.root, ["LogisticRegression"], ["LeaveOneOut"]))
-    assert row["n_splits"] == 12 and set(row["fold_accuracies"]) <= {0.0, 1.0}
+@pytest.mark.parametrize("n_rows", [200, 201])
+def test_leaving_one_out_has_a_fold_per_row_at_any_size(specimens, folder, n_rows):
+    some = specimens.orderBy(F.xxhash64("specimen_id")).limit(n_rows)
+    (row,) = records(cross_validate_models(some, SPECIMENS, folder.root, ["NaiveBayes"], ["LeaveOneOut"]))
+    folds, scores = zip(*tuples(folder.latest("fold_scores").where("metric_name = 'accuracy'"), "fold", "test_score"))
+    assert folds == tuple(range(1, n_rows + 1)) and set(scores) == {0.0, 1.0}
+    assert (row["n_splits"], row["best_fold"]) == (n_rows, scores.index(1.0) + 1)
+    assert (row["accuracy_mean"], row["accuracy_std"]) == pytest.approx((fmean(scores), pstdev(scores)))
+    assert abs(row["overfitting_gap"]) < 0.05 and load_model(folder, row["run_id"]).counts.sum() == n_rows - 1
+
+
+def test_refitting_each_row_gives_the_same_folds_and_suits_any_family(specimens, folder):
+    def validated(models, refit):
+        few = specimens.orderBy(F.xxhash64("specimen_id")).limit(55)
+        summary = cross_validate_models(few, SPECIMENS, folder.root, models, ["LeaveOneOut"], refit_each_row=refit)
+        scores = folder.latest("fold_scores").join(summary.select("run_id", "model_name"), "run_id").drop("run_id")
+        return summary, tuples(scores.where("model_name = 'NaiveBayes'"))
+
+    summary, by_refits = validated(["NaiveBayes", "LogisticRegression"], refit=True)
+    assert tuples(summary, "model_name", "n_splits") == [("LogisticRegression", 55), ("NaiveBayes", 55)]
+    assert validated(["NaiveBayes"], refit=False)[1] == by_refits
+
+
+def test_nothing_runs_beside_a_timed_fit(spark, data_dir, specimens, folder):
+    events = []
+
+    class Watched(NaiveBayesFamily):
+        def fit(self, *arguments):
+            events.append("fit begins")
+            time.sleep(0.3)
+            events.append("fit ends")
+            return super().fit(*arguments)
+
+        def cross_validate(self, *arguments):
+            events.append("other work")
+            return super().cross_validate(*arguments)
+
+    families = [Watched(name, {}) for name in "abc"]
+    compare_models(specimens, SPECIMENS, read_table(spark, data_dir, "species"), folder.root, families)
+    assert events == ["fit begins", "fit ends"] * 3 + ["other work"] * 3
+
+
+def test_a_search_with_a_failing_family_fails(specimens, folder):
+    with pytest.raises(ValueError, match="C must be positive"):
+        tune_models(specimens, SPECIMENS, folder.root, SearchPlan([replace(BROKEN_FAMILY, grid={"C": (-1,)})]))
+
+
+def test_one_saved_model_fills_gaps_scales_and_names_its_classes(spark, folder):
+    rows = [(1, 1.0, None, "Émile "), (2, 3.0, None, "Émile "), (3, 20.0, None, "zoe"), (4, None, None, "Mid")]
+    raw = spark.createDataFrame([*rows, (5, 1e6, None, None)], "id int, size double, empty double, kind string")
+    run = fit_with_preprocessing(LabeledTable.of(raw, row_id="id"), catalog.DECISION_TREE, folder.root, scale="minmax")
+    model = load_model(folder, run.run_id)
+    assert (model.fills, model.class_names) == ({"size": 8.0, "empty": 0.0}, ("Mid", "zoe", "Émile "))
+    named = model.transform(raw.where("id < 5")).withColumn("answer", model.name_of(F.col("prediction")))
+    assert tuples(named, "id", "size", "empty", "answer") == rows
+    assert tuples(named, "id", "n_imputed") == [(1, 1), (2, 1), (3, 1), (4, 2)]
 
 
 def test_searches_draw_different_combinations_repeatably():
