@@ -8,10 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelframes.operators import registry, registry_commands
 from modelframes.operators.registry import PromotionRule
-from modelframes.operators.runs import TRAINING_TIME
-from modelframes.plans import registration
+from modelframes.operators.relational import lookup
+from modelframes.operators.runs import TRAINING_TIME, metric_columns
+from modelframes.plans import registration, validation
 from modelframes.plans.release import Release, release_best_model, release_tuned_model
-from modelframes.queries.shared import FINAL_METRICS, LAST_30_DAYS, STAGE_HEADS, registry_tables, usable_specimens
+from modelframes.queries.shared import (
+    CLEAN_SPECIMENS,
+    FINAL_METRICS,
+    LAST_30_DAYS,
+    STAGE_HEADS,
+    contest_sql,
+    registry_tables,
+    score_sql,
+    usable_specimens,
+)
 from modelframes.session import scratch_path
 from modelframes.sources.tables import SPECIMENS, read_table
 
@@ -30,6 +40,19 @@ _RELEASE_COLUMNS = (
     "challenger_only",
     "final_stage",
 )
+_VALIDATION_COLUMNS = (
+    "model_name",
+    "champion_version",
+    "challenger_version",
+    "n_samples",
+    "champion_accuracy",
+    "challenger_accuracy",
+    "champion_only",
+    "challenger_only",
+    "p_value",
+    "challenger_wins",
+    "recommendation",
+)
 
 
 def _versions_and(spark: SparkSession, data_dir: str, other: str) -> tuple[DataFrame, DataFrame]:
@@ -124,7 +147,7 @@ TRAINING_TIME_GATE_SQL = _gate_sql(TRAINING_TIME, "false", "staging_metric >= pr
 def apply_registry_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry as written after a week of registrations, moves, rollbacks and deletions."""
     merged = registration.merge_commands(
-        *_versions_and(spark, data_dir, "registry_events"), scratch_path(spark, "registry")
+        *_versions_and(spark, data_dir, "registry_events"), scratch_path(spark, "registry"), describe=False
     )
     return merged.select("model_name", "model_version", "stage", "run_id", "is_new")
 
@@ -180,6 +203,61 @@ CURRENT_ENTRIES_SQL = """
                 AND d.model_version = w.model_version))"""
 
 
+def register_best_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry as written after every model's most accurate run has become a Staging version, with accuracies."""
+    run_metrics, output = read_table(spark, data_dir, "run_metrics"), scratch_path(spark, "registry")
+    notes = {"description": "Initial production candidate", "tags": {"selected_by": "accuracy"}}
+    merged = registration.register_best_runs(*registry_tables(spark, data_dir), run_metrics, output, **notes)
+    rated = lookup(merged, metric_columns(run_metrics, ["accuracy"]), "run_id")
+    return rated.select("model_name", "model_version", "stage", "run_id", "description", "accuracy", "is_new")
+
+
+REGISTRY_WITH_BEST_RUNS_SQL = f"""
+    WITH {FINAL_METRICS},
+    accuracies AS (SELECT run_id, metric_value AS accuracy FROM final_metrics WHERE metric_name = 'accuracy'),
+    best AS (
+        SELECT model_name, run_id
+        FROM (SELECT DISTINCT model_name, experiment FROM model_versions JOIN runs USING (run_id))
+        JOIN runs USING (experiment) JOIN accuracies USING (run_id)
+        WHERE run_status = 'FINISHED' AND scorer IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY accuracy DESC, start_time, run_id) = 1),
+    merged AS (
+        SELECT model_name, model_version, stage, run_id, description, false AS is_new FROM model_versions
+        UNION ALL
+        SELECT model_name, highest + 1, 'Staging', run_id, 'Initial production candidate', true
+        FROM best JOIN (SELECT model_name, max(model_version) AS highest FROM model_versions GROUP BY ALL)
+            USING (model_name)
+        ANTI JOIN model_versions USING (model_name, run_id))
+    SELECT model_name, model_version, stage, run_id, description, accuracy, is_new
+    FROM merged LEFT JOIN accuracies USING (run_id)"""
+
+
+def validate_on_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model's Staging version against its Production version on all test specimens, with a recommendation."""
+    holdout, output = usable_specimens(spark, data_dir, "test"), scratch_path(spark, "validation")
+    validated = validation.validate_on_holdout(holdout, SPECIMENS, *registry_tables(spark, data_dir), output)
+    return validated.select(*_VALIDATION_COLUMNS)
+
+
+def _lowest_best_class_sql(scorer: str) -> str:
+    highest = f"list_max([{score_sql('other')} FOR other IN {scorer}])"
+    return f"list_min([own.class_label FOR own IN {scorer} IF {score_sql('own')} >= {highest} - 1e-9])"
+
+
+HOLDOUT_VALIDATIONS_SQL = f"""
+    WITH {CLEAN_SPECIMENS}, {STAGE_HEADS},
+    scorers AS (SELECT model_name, stage, model_version, scorer FROM heads JOIN runs USING (run_id)),
+    pairs AS MATERIALIZED (
+        SELECT model_name, p.model_version AS champion_version, s.model_version AS challenger_version,
+            class_label AS actual, {_lowest_best_class_sql("p.scorer")} AS champion,
+            {_lowest_best_class_sql("s.scorer")} AS challenger
+        FROM scorers p JOIN scorers s USING (model_name), usable
+        WHERE p.stage = 'Production' AND s.stage = 'Staging' AND p.scorer IS NOT NULL AND s.scorer IS NOT NULL
+            AND source_set = 'test')
+    SELECT {", ".join(_VALIDATION_COLUMNS)}
+    FROM ({contest_sql("pairs", "model_name, champion_version, challenger_version")})"""
+
+
 def _release(spark: SparkSession, data_dir: str, name: str) -> Release:
     train, test = usable_specimens(spark, data_dir, "train"), usable_specimens(spark, data_dir, "test")
     return Release(

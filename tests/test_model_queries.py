@@ -4,23 +4,39 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from statistics import fmean
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql.types import StructType
 
 from modelframes.models.catalog import FAMILIES
-from modelframes.queries import classifiers, registry, selection
-from modelframes.sources.tables import FEATURES
-from tests.support import records
+from modelframes.operators.csv_lines import label_from_label_file, parse_lines
+from modelframes.queries import classifiers, deployment, registry, selection, serving
+from modelframes.queries.shared import uploads_for
+from modelframes.session import union_all
+from modelframes.sources.tables import FEATURE_HEADERS, FEATURES
+from tests.support import records, tuples
+
+SLOW = pytest.mark.slow
+RANKED = "score_rank == mean_score.rank(method='min', ascending=False)"
+GRID_WINS = "search_type == 'random' or cv_score == best_of_family"
+DISPUTES_ADD_UP = (
+    "abs((challenger_accuracy - champion_accuracy) * test_samples - (challenger_only - champion_only)) < 1e-6"
+)
 
 
-@pytest.fixture(scope="module")
-def usable(data_dir):
+def read_usable(data_dir):
     rows = pd.read_parquet(f"{data_dir}/specimens.parquet").dropna(subset=[*FEATURES, "class_label"])
     return rows.astype({"class_label": int}).sort_values("specimen_id")
 
 
+@pytest.fixture(scope="module")
+def usable(data_dir):
+    return read_usable(data_dir)
+
+
 @pytest.fixture(scope="module")
 def train(usable):
     return usable[usable.source_set == "train"]
@@ -39,45 +55,113 @@ def squared_distances(queries, points):
     return ((vectors(queries)[:, None] - vectors(points)) ** 2).sum(axis=2).round(9)
 
 
+def assert_columns(df, schema):
+    assert df.schema.simpleString() == StructType.fromDDL(schema).simpleString()
+
+
+def by_gradient_descent(points, queries, truth):
+    """The probabilities that logistic regression with a cost of 1 gives the queries."""
+
+    def design(rows):
+        return np.column_stack([rows - points.mean(axis=0), np.ones(len(rows))])
+
+    def chances(rows, weights):
+        odds = np.exp(rows @ weights - (rows @ weights).max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    rows, penalty = design(points), np.diag([1.0] * len(FEATURES) + [0.0])
+    weights, safe_step = np.zeros((rows.shape[1], truth.shape[1])), np.linalg.inv(rows.T @ rows / 2 + penalty)
+    for _ in range(20_000):
+        weights -= safe_step @ (rows.T @ (chances(rows, weights) - truth) + penalty @ weights)
+    return chances(design(queries), weights)
+
+
 def majority(labels):
     return min(Counter(labels).items(), key=lambda vote: (-vote[1], vote[0]))[0]
 
 
 @pytest.mark.parametrize(
-    "query",
+    ("query", "floor"),
     [
-        classifiers.random_forest,
-        classifiers.decision_tree,
-        classifiers.gradient_boosting,
-        classifiers.svm_linear,
-        classifiers.svm_rbf,
+        (classifiers.random_forest, 0.93),
+        (classifiers.decision_tree, 0.89),
+        (classifiers.gradient_boosting, 0.93),
+        (classifiers.svm_linear, 0.93),
+        (classifiers.svm_rbf, 0.93),
     ],
-    ids=lambda query: query.__name__,
+    ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_classifier_finds_the_classes_of_unseen_specimens(spark, data_dir, held_out, query):
-    found = query(spark, data_dir).toPandas().sort_values("specimen_id")
-    assert list(found.specimen_id) == list(held_out.specimen_id)
-    assert np.mean(found.prediction.to_numpy() == held_out.class_label.to_numpy()) >= 0.85
+def test_classifier_finds_the_classes_of_over_a_thousand_unseen_specimens(spark, data_dir, query, floor):
+    larger = data_dir.replace("sf0.001", "sf0.01")
+    unseen = read_usable(larger).query("source_set == 'test'")
+    result = query(spark, larger)
+    assert_columns(result, "specimen_id bigint, class_label bigint, prediction bigint, probabilities array<double>")
+    found = result.toPandas().sort_values("specimen_id")
+    assert list(found.specimen_id) == list(unseen.specimen_id) and len(found) > 1000
+    assert np.mean(found.prediction.to_numpy() == unseen.class_label.to_numpy()) >= floor
     assert np.stack(found.probabilities).sum(axis=1) == pytest.approx(1)
 
 
-def test_logistic_regression_reaches_the_minimum_that_gradient_descent_creeps_to(spark, data_dir, train, held_out):
-    center, truth = vectors(train).mean(axis=0), pd.get_dummies(train.class_label).to_numpy()
+def test_the_holdout_report_covers_a_fifth_of_the_rows(spark, data_dir, usable):
+    report = {row["entry"]: row for row in records(classifiers.holdout_report(spark, data_dir))}
+    assert report["accuracy"]["f1_score"] > 0.85 and report["accuracy"]["support"] == math.ceil(len(usable) / 5)
 
-    def design(rows):
-        return np.column_stack([vectors(rows) - center, np.ones(len(rows))])
 
-    def chances(rows, weights):
-        odds = np.exp(rows @ weights - (rows @ weights).max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+def test_the_training_job_reports_the_accuracy_of_its_own_predictions(spark, data_dir, usable):
+    rows = classifiers.train_and_log_model(spark, data_dir).toPandas()
+    tested = rows[rows.split == "test"]
+    assert sorted(rows.specimen_id) == list(usable.specimen_id) and rows.prediction.count() == len(tested)
+    assert set(rows.accuracy) == {np.mean(tested.prediction == tested.class_label)}
 
-    rows, penalty = design(train), np.diag([1.0] * len(FEATURES) + [0.0])
-    weights, safe_step = np.zeros((rows.shape[1], truth.shape[1])), np.linalg.inv(rows.T @ rows / 2 + penalty)
-    for _ in range(20_000):
-        weights -= safe_step @ (rows.T @ (chances(rows, weights) - truth) + penalty @ weights)
 
+def test_cross_validation_by_single_rows_has_the_deviation_of_their_outcomes(spark, data_dir, usable):
+    correct = selection.leave_one_out_naive_bayes(spark, data_dir).toPandas().correct
+    compared = selection.cv_comparison(spark, data_dir).toPandas().set_index("cv_strategy")
+    assert len(correct) == len(usable) and len(compared) == 4 and compared.accuracy_mean.min() >= 0.88
+    found = compared.loc["LeaveOneOut", ["accuracy_mean", "accuracy_std"]]
+    assert list(found) == pytest.approx([correct.mean(), correct.std(ddof=0)])
+
+
+def test_a_model_saved_with_its_preprocessing_answers_raw_rows_in_text(spark, data_dir):
+    species = pd.read_parquet(f"{data_dir}/species.parquet")
+    rows = pd.read_parquet(f"{data_dir}/specimens.parquet").merge(species, how="left").sort_values("specimen_id")
+    labeled, raw = rows.query("source_set == 'train'").dropna(subset="class_name"), rows.query("source_set == 'test'")
+    means, truth = labeled[list(FEATURES)].mean(), pd.get_dummies(labeled.class_name)
+    deviations = vectors(labeled.fillna(means)).std(axis=0)
+    scaled = [vectors(own.fillna(means)) / deviations for own in (labeled, raw)]
+    expected = by_gradient_descent(*scaled, truth.to_numpy())
+
+    found = deployment.train_with_preprocessing(spark, data_dir).toPandas().sort_values("specimen_id")
+    assert np.stack(found.probabilities) == pytest.approx(expected, abs=1e-4)
+    assert list(found.predicted_class) == list(truth.columns[expected.argmax(axis=1)])
+    assert list(found.n_imputed) == list(np.isnan(vectors(raw)).sum(axis=1))
+
+
+def test_a_registered_forest_answers_every_good_line_and_request(spark, data_dir):
+    result = deployment.predict_with_trained_model(spark, data_dir)
+    measurements = ", ".join(f"{name} double" for name in FEATURES)
+    keys = "source string, source_id bigint, row_no int, model_version int"
+    assert_columns(result, f"{keys}, {measurements}, prediction bigint, predicted_class string")
+    found = result.toPandas()
+    versions = pd.read_parquet(f"{data_dir}/model_versions.parquet").query("model_name == 'bloom-sorter'")
+    assert set(found.model_version) == {versions.model_version.max() + 1}
+    names = pd.read_parquet(f"{data_dir}/species.parquet").set_index("class_label").class_name
+    assert list(found.predicted_class) == list(names[found.prediction])
+
+    lines = parse_lines(uploads_for(spark, data_dir).lines, FEATURE_HEADERS, label_from_label_file())
+    good = lines.where("problem IS NULL").withColumnRenamed("batch_id", "source_id").toPandas()
+    matched = good.merge(found[found.source == "file"], on=["source_id", "row_no", *FEATURES], how="outer")
+    assert len(matched) == matched.prediction.count() == len(good)
+    assert matched.dropna(subset="actual").eval("actual == prediction").mean() >= 0.9
+    parsers = serving.parse_single_requests, serving.parse_batch_requests, serving.parse_feature_lines
+    valid = union_all(parse(spark, data_dir) for parse in parsers).where("status = 'ok'")
+    assert tuples(result.where("source = 'request'"), "source_id", *FEATURES) == tuples(valid, "request_id", *FEATURES)
+
+
+def test_logistic_regression_reaches_the_minimum_that_gradient_descent_creeps_to(spark, data_dir, train, held_out):
+    expected = by_gradient_descent(vectors(train), vectors(held_out), pd.get_dummies(train.class_label).to_numpy())
     found = classifiers.logistic_regression(spark, data_dir).toPandas().sort_values("specimen_id")
-    assert np.stack(found.probabilities) == pytest.approx(chances(design(held_out), weights), abs=1e-4)
+    assert np.stack(found.probabilities) == pytest.approx(expected, abs=1e-4)
 
 
 def test_neighbor_queries_agree_with_comparing_all_pairs(spark, data_dir, usable, train, held_out):
@@ -109,26 +193,32 @@ def test_all_eight_families_are_compared_on_the_same_holdout(spark, data_dir, us
 
 
 @pytest.mark.parametrize(
-    ("query", "n_rows", "accuracy", "floor"),
+    ("query", "n_rows", "accuracy", "floor", "rule"),
     [
-        (selection.cross_validate_models, 6, "accuracy_mean", 0.88),
-        (selection.cv_comparison, 4, "accuracy_mean", 0.88),
-        (selection.leave_one_out, 2, "accuracy", 0.88),
-        (selection.tune_models, 2, "test_accuracy", 0.8),
-        (selection.grid_search_linear, 20, "test_accuracy", 0.85),
-        (selection.grid_search_knn, 24, "mean_score", 0.85),
-        (registry.train_to_production, 1, "challenger_accuracy", 0.85),
-        pytest.param(selection.grid_search, 192, "mean_score", 0.8, marks=pytest.mark.slow),
-        pytest.param(selection.evaluate_tuned, 4, "test_accuracy", 0.8, marks=pytest.mark.slow),
-        pytest.param(registry.retune_and_challenge, 1, "challenger_accuracy", 0.85, marks=pytest.mark.slow),
-        pytest.param(selection.tune_all_families, 14, "test_accuracy", 0.85, marks=pytest.mark.slow),
+        (selection.cross_validate_models, 6, "accuracy_mean", 0.88, "accuracy_mean == fold_mean and n_splits == 5"),
+        (selection.leave_one_out, 2, "accuracy", 0.88, "abs(recall_weighted - accuracy) < 1e-12"),
+        (selection.tune_models, 2, "test_accuracy", 0.8, "n_candidates == 20"),
+        (selection.grid_search_linear, 20, "test_accuracy", 0.85, "abs(mean_score - fold_mean) < 1e-12"),
+        (selection.grid_search_knn, 24, "mean_score", 0.85, RANKED),
+        (registry.train_to_production, 1, "challenger_accuracy", 0.85, DISPUTES_ADD_UP),
+        (selection.grid_search, 192, "mean_score", 0.8, f"{RANKED} and abs(mean_score - fold_mean) < 1e-12"),
+        (selection.evaluate_tuned, 4, "test_accuracy", 0.8, GRID_WINS),
+        pytest.param(registry.retune_and_challenge, 1, "challenger_accuracy", 0.85, DISPUTES_ADD_UP, marks=SLOW),
+        pytest.param(selection.tune_all_families, 14, "test_accuracy", 0.85, GRID_WINS, marks=SLOW),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_selection_job_ends_with_accurate_models(spark, data_dir, query, n_rows, accuracy, floor):
+def test_selection_job_ends_with_accurate_models_and_consistent_figures(
+    spark, data_dir, query, n_rows, accuracy, floor, rule
+):
     result = query(spark, data_dir).toPandas()
     assert len(result) == n_rows
     assert result[accuracy].min() >= floor
+    if "fold_accuracies" in result:
+        result["fold_mean"] = result.fold_accuracies.map(fmean)
+    if "cv_score" in result:
+        result["best_of_family"] = result.groupby("model_name").cv_score.transform("max")
+    assert result.eval(rule, engine="python").all()
 
 
 def test_a_fully_grown_tree_fits_its_training_rows_better_than_every_held_out_fold(spark, data_dir):
@@ -137,7 +227,6 @@ def test_a_fully_grown_tree_fits_its_training_rows_better_than_every_held_out_fo
     assert all(row["train_score"] > row["test_score"] > 0.8 for row in folds)
 
 
-@pytest.mark.slow
 def test_random_search_finds_a_good_kernel_among_ten_different_draws(spark, data_dir):
     drawn = selection.random_search(spark, data_dir).toPandas()
     assert drawn.params.nunique() == len(drawn) == 10

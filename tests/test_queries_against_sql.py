@@ -91,6 +91,8 @@ STATED_QUERIES = {
     registry.promotion_gate: registry.TRAINING_TIME_GATE_SQL,
     registry.number_versions: registry.VERSION_NUMBERS_SQL,
     registry.current_aliases_tags: registry.CURRENT_ENTRIES_SQL,
+    registry.register_best_runs: registry.REGISTRY_WITH_BEST_RUNS_SQL,
+    registry.validate_on_holdout: registry.HOLDOUT_VALIDATIONS_SQL,
     uploads.infer_csv_schemas: uploads.CSV_COLUMN_TYPES_SQL,
     uploads.ingest_labeled_csv: uploads.INGESTED_LINES_SQL,
     uploads.try_latest_model: uploads.LATEST_MODEL_TRIALS_SQL,
