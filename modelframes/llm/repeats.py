@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,15 +19,16 @@ from modelframes.llm.texts import Words, list_array, text_of
 from modelframes.llm.vectors import bounds_of, changes, owners, run_bounds, sums, window_hashes
 
 BLOCK_BYTES = 4 * 2**20
+# A task compares the entries of at most this many blocks. The survivors of several such tasks meet in a further step.
+_FAN_IN = 2**20
 _ROW_BYTES = 64
 _COPIES_PER_TASK = 1000
 
-_SYMBOLS = "bucket int, block int, names array<bigint>"
-_SHARED = "block int, names array<bigint>"
+# What a block sends to a bucket: lists of open entries, and what is ``settled`` and will be the reply.
+_SYMBOLS = "bucket int, block int, names array<bigint>, settled array<bigint>"
 _WINDOWS = """
     bucket int, block int, names array<bigint>, checks array<int>, ids array<bigint>, places array<int>,
     settled array<int>"""
-_REPEATS = "block int, places array<int>"
 _RESULT = """
     id bigint, text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>,
     copies bigint"""
@@ -50,7 +50,8 @@ def remove_repeated_passages(
        Bringing equal symbols together reveals the windows that can be repeats.
     2. Only those windows are verified, by 96-bit names of all their words, and all but the first of a name repeat.
 
-    A block sends each name once, so a passage in a third of all documents costs its bucket one entry per block.
+    A block sends each name once, and the entries of very many blocks are reduced up a tree. So no task gets more than
+    a bounded share of a passage, even if a third of all documents have it.
 
     A null text has no words. Rows without an id come last. Rows that share an id are ordered by a hash of their texts,
     and those equal in both are one document, whose result each of them gets.
@@ -70,8 +71,16 @@ def remove_repeated_passages(
     n_blocks = max(math.ceil((total or 0) / block_bytes), spark.sparkContext.defaultParallelism)
     n_tasks = min(n_blocks, max(usual_tasks(spark), n_blocks // 64))
 
-    def dealt(df: DataFrame, key: str) -> GroupedData:
-        return df.toDF(*df.columns).repartitionById(n_tasks, key).groupBy(key)
+    def dealt(df: DataFrame, *keys: str) -> GroupedData:
+        return df.toDF(*df.columns).repartitionById(n_tasks, keys[0]).groupBy(*keys)
+
+    def replies_to(sent: DataFrame, settle: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        schema, reach = sent.schema, _FAN_IN
+        while reach < n_blocks:
+            branch = F.expr(f"int(block div {reach})")
+            in_branches = sent.withColumns({"task": F.col("bucket") + branch, "branch": branch})
+            sent, reach = dealt(in_branches, "task", "branch").applyInArrow(settle, schema), reach * _FAN_IN
+        return dealt(sent, "bucket").applyInArrow(settle, schema).select("block", "settled").where("size(settled) > 0")
 
     def with_replies(replies: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
         paired = dealt(blocks, "block").cogroup(dealt(replies, "block"))
@@ -80,10 +89,8 @@ def remove_repeated_passages(
     # Blocks are ranges of the tie-breaking hash, so the order of two rows with one id follows from their blocks.
     blocks = rows.withColumn("block", F.shiftright(F.shiftright("tie", 32) * n_blocks, 31).cast("int"))
     symbols = dealt(blocks, "block").applyInArrow(lambda own: _Block(own, width, n_blocks).symbols(), _SYMBOLS)
-    shared = dealt(symbols, "bucket").applyInArrow(_shared_symbols, _SHARED)
-    windows = with_replies(shared, _Block.revealed_windows, _WINDOWS)
-    repeats = dealt(windows, "bucket").applyInArrow(_later_windows, _REPEATS)
-    result = with_replies(repeats, _Block.without_repeats, _RESULT)
+    windows = with_replies(replies_to(symbols, _settle_shared_symbols), _Block.revealed_windows, _WINDOWS)
+    result = with_replies(replies_to(windows, _settle_later_windows), _Block.without_repeats, _RESULT)
     result = _once_per_copy(result) if overfull else result
     return result.drop("copies").toDF(id_col, text_col, "n_words", "n_removed", "removed_spans")
 
@@ -105,33 +112,30 @@ class _Block:
         _, names, bounds = self._anchored_windows(self.words.hashes())
         distinct = np.sort(names[bounds[:-1]])
         distinct = distinct[changes(distinct)]
-        return self._addressed(distinct, names=distinct.view(np.int64))
+        return self._addressed(distinct, settled=np.empty(0, np.int64), names=distinct.view(np.int64))
 
     def revealed_windows(self, replies: pa.Table) -> pa.Table:
         """The windows whose anchor occurs again. Those that repeat within the block are ``settled`` already."""
         hashes = self.words.hashes()
         starts, anchor_names, bounds = self._anchored_windows(hashes)
-        found = np.append(anchor_names[bounds[:-1]], _values(replies, "names").view(np.uint64))
+        found = np.append(anchor_names[bounds[:-1]], _values(replies, "settled").view(np.uint64))
         starts = starts[np.repeat(_occurs_again(found)[: len(bounds) - 1], np.diff(bounds))]
 
         names, checks = (window_hashes(hashes, self.width, salt)[starts] for salt in (0, 1))
         is_first = _is_first(names, checks)
         first, checks = starts[is_first], checks[is_first]
-        windows = self._addressed(
+        return self._addressed(
             checks >> 32,
+            settled=starts[~is_first].astype(np.int32),
             names=names[is_first].view(np.int64),
             checks=checks.astype(np.int32),
             ids=self.ids[np.searchsorted(self.words.bounds, first, "right") - 1],
             places=first.astype(np.int32),
         )
-        # They ride along with the other windows, in equal shares, and come back with the replies.
-        settled = starts[~is_first].astype(np.int32)
-        shares = np.arange(len(windows) + 1) * len(settled) // max(len(windows), 1)
-        return windows.append_column("settled", list_array(settled, shares))
 
     def without_repeats(self, replies: pa.Table) -> pa.Table:
         words = self.words
-        repeated = np.sort(_values(replies, "places")).astype(np.int64)
+        repeated = np.sort(_values(replies, "settled")).astype(np.int64)
         owner = np.searchsorted(words.bounds, repeated, "right") - 1
         begins = np.flatnonzero(changes(owner) | (np.diff(repeated, prepend=0) > self.width))
         starts, ends = repeated[begins], repeated[np.roll(begins, -1) - 1] + self.width
@@ -158,38 +162,46 @@ class _Block:
         names, occurrences = anchors(hashes, self.width)
         return starts, names[starts], run_bounds(occurrences[starts])
 
-    def _addressed(self, hashes: np.ndarray, **entries: np.ndarray) -> pa.Table:
-        """One row for each bucket, with the entries that their hashes send there."""
+    def _addressed(self, hashes: np.ndarray, settled: np.ndarray, **entries: np.ndarray) -> pa.Table:
+        """One row for each bucket, with the entries that their hashes send there and an equal share of ``settled``."""
         buckets = (hashes % self.n_buckets).astype(np.min_scalar_type(self.n_buckets))
         order = np.argsort(buckets, kind="stable")
         bounds = run_bounds(buckets[order])
         addresses = buckets[order[bounds[:-1]]].astype(np.int32)
         lists = {name: list_array(values[order], bounds) for name, values in entries.items()}
+        lists["settled"] = list_array(settled, np.arange(len(bounds)) * len(settled) // max(len(addresses), 1))
         return pa.table({"bucket": addresses, "block": np.full_like(addresses, self.number), **lists})
 
 
-def _shared_symbols(bucket: pa.Table) -> pa.Table:
-    """Tell each block which of its symbols another block has too."""
-    return _replies(bucket, "names", _occurs_again(_values(bucket, "names")))
+def _settle_shared_symbols(bucket: pa.Table) -> pa.Table:
+    """Settle the symbols that several blocks have. One entry of each name stays open for the blocks not yet met."""
+    names = _values(bucket, "names")
+    return _with_settled(bucket, "names", _occurs_again(names), _is_first(names))
 
 
-def _later_windows(bucket: pa.Table) -> pa.Table:
-    """Tell each block which of its windows are not the first of their name."""
+def _settle_later_windows(bucket: pa.Table) -> pa.Table:
+    """Settle the windows that are not the first of their name, which stays open."""
     bucket = bucket.sort_by("block")
-    is_first = _is_first(*map(partial(_values, bucket), ("names", "checks", "ids")))
-    later = _replies(bucket, "places", ~is_first)
-    settled = _replies(bucket, "settled", np.ones(len(_values(bucket, "settled")), bool))
-    return pa.concat_tables([later, settled.rename_columns(later.column_names)])
+    is_first = _is_first(_values(bucket, "names"), _values(bucket, "checks"), ranks=_values(bucket, "ids"))
+    return _with_settled(bucket, "places", ~is_first, is_first)
 
 
 def _values(table: pa.Table, name: str) -> np.ndarray:
     return pc.list_flatten(table[name]).to_numpy()
 
 
-def _replies(bucket: pa.Table, name: str, chosen: np.ndarray) -> pa.Table:
-    counts = sums(chosen, bounds_of(pc.list_value_length(bucket[name]).to_numpy()), np.int64)
-    lists = list_array(_values(bucket, name)[chosen], bounds_of(counts[counts > 0]))
-    return pa.table({"block": bucket["block"].filter(counts > 0), name: lists})
+def _with_settled(bucket: pa.Table, reply: str, is_settled: np.ndarray, stays_open: np.ndarray) -> pa.Table:
+    """The rows with only the entries that stay open, and with the ``reply`` of the settled ones added."""
+    entry_rows, settled_rows = (pc.list_parent_indices(bucket[name]).to_numpy() for name in (reply, "settled"))
+
+    def lists(values: np.ndarray, rows: np.ndarray) -> pa.Array:
+        return list_array(values, bounds_of(np.bincount(rows, minlength=len(bucket))))
+
+    listed = [field.name for field in bucket.schema if pa.types.is_list(field.type) and field.name != "settled"]
+    columns = {name: lists(_values(bucket, name)[stays_open], entry_rows[stays_open]) for name in listed}
+    rows = np.append(settled_rows, entry_rows[is_settled])
+    settled = np.append(_values(bucket, "settled"), _values(bucket, reply)[is_settled])[np.argsort(rows, kind="stable")]
+    return pa.table({"bucket": bucket["bucket"], "block": bucket["block"], **columns, "settled": lists(settled, rows)})
 
 
 def _occurs_again(names: np.ndarray) -> np.ndarray:
@@ -200,11 +212,11 @@ def _occurs_again(names: np.ndarray) -> np.ndarray:
     return again
 
 
-def _is_first(names: np.ndarray, checks: np.ndarray, *ranks: np.ndarray) -> np.ndarray:
-    """Which entries are the first of their name and check: by rank, if there is one, and then by position."""
-    order = np.lexsort([*ranks, checks, names])
-    is_first = np.empty(len(names), bool)
-    is_first[order] = changes(names[order], checks[order])
+def _is_first(*keys: np.ndarray, ranks: np.ndarray | None = None) -> np.ndarray:
+    """Which entries are the first of their keys: by rank, if there is one, and then by position."""
+    order = np.lexsort(keys if ranks is None else [ranks, *keys])
+    is_first = np.empty(len(order), bool)
+    is_first[order] = changes(*(values[order] for values in keys))
     return is_first
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from modelframes.llm import recompression
+from modelframes.llm import recompression, repeats
 from modelframes.llm.recompression import anchors, levels
 from modelframes.llm.repeats import remove_repeated_passages
 from modelframes.llm.vectors import mix
@@ -62,8 +62,9 @@ def test_recompression_shortens_the_text_and_leaves_few_anchors():
     assert len(set(anchors(words, 20)[1])) < 0.3 * len(words)
 
 
-@pytest.mark.parametrize("width", [3, 20])
-def test_removal_equals_brute_force_across_many_blocks(spark, width):
+@pytest.mark.parametrize("width, fan_in", [(3, 1000), (20, 1000), (20, 3)])
+def test_removal_equals_brute_force_across_many_blocks(spark, width, fan_in, monkeypatch):
+    monkeypatch.setattr(repeats, "_FAN_IN", fan_in)
     generator = random.Random(5)
     passage, near_miss, original = prose(generator, 60), prose(generator, 19), prose(generator, 200)
     texts = [f"{prose(generator, n)}\n{passage}\t{prose(generator, 90 - n)}" for n in range(90)]
