@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from modelframes.functions.arrays import to_lists, to_matrix
 from modelframes.functions.columns import nested_literal
 from modelframes.models.base import Classifier, Family, Params, likeliest, map_vectors
-from modelframes.models.training_set import TrainingSet, sum_over_batches
+from modelframes.models.training_set import TrainingSet, cached_batches, sum_over_batches
 from modelframes.models.trees.bins import DEFAULT_BINS, CellCounts, Cells, binned
 from modelframes.models.trees.splits import Histogram
 from modelframes.models.trees.stages import Booster, BoostingSetting, Progress, Stage, softmax
-from modelframes.session import materialize, persisted, union_all
+from modelframes.session import materialize, union_all
 
 MAX_DEPTH = 12
 # The cells' margins are stored after this many scans, so that no scan walks more levels of finished trees than that.
@@ -165,11 +165,11 @@ def _boost_by_scans(counts: CellCounts, boosters: Mapping[int, Sequence[Booster]
 
     for snapshot in range(0, n_scans, _SCANS_PER_SNAPSHOT):
         following = snapshot + _SCANS_PER_SNAPSHOT
-        with persisted(cells):
+        with cached_batches(cells) as batches:
             for scan in range(snapshot, min(following, n_scans)):
                 growing = [booster for booster in every_booster if scan < booster.n_scans]
                 shapes = [booster.histogram_shape(scan) for booster in growing]
-                sums = sum_over_batches(cells, counts.n_partitions, shapes, _Scan(boosters, snapshot, scan).histograms)
+                sums = sum_over_batches(batches, shapes, _Scan(boosters, snapshot, scan).histograms)
                 for booster, own in zip(growing, sums):
                     booster.extend(scan, Histogram.from_dense(own))
             if following < n_scans:

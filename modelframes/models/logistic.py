@@ -24,7 +24,7 @@ from modelframes.functions.arrays import VECTOR, lacks, to_matrix
 from modelframes.functions.columns import nested_literal
 from modelframes.functions.scoring import SCORER_TYPE, linear_prediction, linear_probabilities
 from modelframes.models.base import Classifier, Family, Params, confusion_of_cases
-from modelframes.models.training_set import TrainingSet, class_labels, sum_over_batches
+from modelframes.models.training_set import TrainingSet, cached_batches, class_labels, sum_over_batches
 from modelframes.session import concurrently
 
 # The share of the L1 norm in each penalty.
@@ -179,12 +179,12 @@ def _fit_by_newton(
     data: TrainingSet, settings: Sequence[LogisticSetting], folds: Sequence[int]
 ) -> list[SoftmaxClassifier]:
     descents = [_Descent(data, settings, fold) for fold in folds]
-    rows = data.rows.select(VECTOR, "class_no", "held_out")
-    while active := [descent for descent in descents if (descent.steps_left >= 0).any()]:
-        sizes = [descent.n_statistics for descent in active]
-        sums = sum_over_batches(rows, data.n_partitions, sizes, lambda batch: [own.statistics(batch) for own in active])
-        for descent, own in zip(active, sums):
-            descent.step(own)
+    with cached_batches(data.rows.select(VECTOR, "class_no", "held_out")) as batches:
+        while active := [descent for descent in descents if (descent.steps_left >= 0).any()]:
+            sizes = [descent.n_statistics for descent in active]
+            sums = sum_over_batches(batches, sizes, lambda batch: [own.statistics(batch) for own in active])
+            for descent, own in zip(active, sums):
+                descent.step(own)
     return [
         _classifier(data, descent.fold, own[:, -1] - own[:, :-1] @ descent.center, own[:, :-1])
         for descent in descents

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from modelframes.functions.arrays import VECTOR, lacks, to_matrix
 from modelframes.functions.columns import nested_literal
 from modelframes.functions.scoring import normalized
 from modelframes.models.base import Classifier, Family, Params, confusion_of_cases, likeliest, map_vectors
-from modelframes.models.training_set import TrainingSet, sum_over_batches
+from modelframes.models.training_set import TrainingSet, cached_batches, sum_over_batches
 
 logger = logging.getLogger(__name__)
 
@@ -105,9 +106,9 @@ class SvmFamily(Family[SvmSetting]):
 
     def _fit(self, data: TrainingSet, setting: SvmSetting, fold: int) -> SupportVectorClassifier:
         machines = _new_machines(data, fold, setting.kernel, [setting.c])
-        with data.cached() as cached:
-            _train(cached, [machines])
-            (counts,) = _sum_over_rows(cached, [machines], lambda width: 2 * _MARGIN_BINS, _margin_counts)
+        with data.cached() as cached, cached_batches(cached.rows) as batches:
+            _train(batches, [machines])
+            (counts,) = _sum_over_rows(batches, [machines], lambda width: 2 * _MARGIN_BINS, _margin_counts)
         classes = tuple(data.classes[at] for at in machines.class_nos)
         sigmoids = np.array([_fit_sigmoid(*own.reshape(2, -1)) for own in counts])
         return SupportVectorClassifier(
@@ -121,8 +122,8 @@ class SvmFamily(Family[SvmSetting]):
             for fold in data.folds
             for kernel in kernels
         }
-        with data.cached() as cached:
-            _train(cached, list(fitted.values()))
+        with data.cached() as cached, cached_batches(cached.rows) as batches:
+            _train(batches, list(fitted.values()))
 
         def predict(fold: int, vectors: np.ndarray) -> np.ndarray:
             winners = {}
@@ -174,12 +175,12 @@ def _margins(weights: np.ndarray, embedded: np.ndarray) -> np.ndarray:
     return (weights.astype(embedded.dtype) @ embedded.T).astype(float, copy=False)
 
 
-def _train(data: TrainingSet, groups: list[_Machines]) -> None:
+def _train(batches: RDD, groups: list[_Machines]) -> None:
     """Alternate between a pass that finds the Newton directions and one that tries step sizes along them."""
     for iteration in range(max(group.max_iter for group in groups)):
         smoothing = max(_SMOOTHING_DECAY**iteration, _FINAL_SMOOTHING)
-        directions = _newton_directions(data, groups, smoothing)
-        gains = _take_best_steps(data, groups, directions, smoothing)
+        directions = _newton_directions(batches, groups, smoothing)
+        gains = _take_best_steps(batches, groups, directions, smoothing)
         groups = [group for group, gain in zip(groups, gains) if gain > _TOLERANCE or smoothing > _FINAL_SMOOTHING]
         for group in groups:
             if group.max_iter == iteration + 1:
@@ -188,7 +189,7 @@ def _train(data: TrainingSet, groups: list[_Machines]) -> None:
             return
 
 
-def _newton_directions(data: TrainingSet, groups: Sequence[_Machines], smoothing: float) -> list[np.ndarray]:
+def _newton_directions(batches: RDD, groups: Sequence[_Machines], smoothing: float) -> list[np.ndarray]:
     def derivatives(_: int, embedded: np.ndarray, signs: np.ndarray, margins: np.ndarray) -> np.ndarray:
         slopes = (1 + smoothing - signs * margins) / (2 * smoothing)
         gradients = -(signs * slopes.clip(0, 1)).astype(embedded.dtype) @ embedded
@@ -196,7 +197,7 @@ def _newton_directions(data: TrainingSet, groups: Sequence[_Machines], smoothing
         return np.hstack([gradients, [(rows.T @ rows).ravel() / (2 * smoothing) for rows in bends]])
 
     directions = []
-    for group, sums in zip(groups, _sum_over_rows(data, groups, lambda width: width + width**2, derivatives)):
+    for group, sums in zip(groups, _sum_over_rows(batches, groups, lambda width: width + width**2, derivatives)):
         width = group.weights.shape[1]
         sums = sums * group.costs[:, None]
         gradients = sums[:, :width] + _penalized(group.weights)
@@ -206,7 +207,7 @@ def _newton_directions(data: TrainingSet, groups: Sequence[_Machines], smoothing
 
 
 def _take_best_steps(
-    data: TrainingSet, groups: Sequence[_Machines], directions: Sequence[np.ndarray], smoothing: float
+    batches: RDD, groups: Sequence[_Machines], directions: Sequence[np.ndarray], smoothing: float
 ) -> list[float]:
     """Move every machine by its best step size, and return the largest relative gain in each group."""
 
@@ -219,7 +220,7 @@ def _take_best_steps(
             sums.append(np.einsum("ij,ij->i", bent, shortfall - bent / 2) / (2 * smoothing))
         return np.column_stack(sums)
 
-    gains, summed_losses = [], _sum_over_rows(data, groups, lambda _: len(_STEP_SIZES), losses)
+    gains, summed_losses = [], _sum_over_rows(batches, groups, lambda _: len(_STEP_SIZES), losses)
     for group, direction, loss in zip(groups, directions, summed_losses):
         trials = group.weights[:, None] + _STEP_SIZES[:, None] * direction[:, None]
         objective = group.costs[:, None] * loss + (_penalized(trials) ** 2).sum(axis=-1) / 2
@@ -233,7 +234,7 @@ def _penalized(weights: np.ndarray) -> np.ndarray:
 
 
 def _sum_over_rows(
-    data: TrainingSet,
+    batches: RDD,
     groups: Sequence[_Machines],
     n_statistics: Callable[[int], int],
     statistics: Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray],
@@ -249,7 +250,7 @@ def _sum_over_rows(
             yield statistics(group_no, embedded, signs, _margins(group.weights, embedded))
 
     shapes = [(len(group.weights), n_statistics(group.weights.shape[1])) for group in groups]
-    return sum_over_batches(data.rows, data.n_partitions, shapes, of_batch)
+    return sum_over_batches(batches, shapes, of_batch)
 
 
 def _margin_counts(_: int, embedded: np.ndarray, signs: np.ndarray, margins: np.ndarray) -> np.ndarray:

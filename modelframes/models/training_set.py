@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -10,9 +11,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegralType, StructType
+from pyspark.sql.types import IntegralType
 
 from modelframes.functions.arrays import VECTOR
 from modelframes.functions.columns import column, measured
@@ -25,7 +27,6 @@ ALL_ROWS = 0
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 10_000, 2_000_000
 # The most bytes and the most partial sums that one process adds up.
 _MERGE_BYTES, _MERGE_FAN_IN = 256 << 20, 64
-_PARTIAL_SUM = StructType().add("partial", BinaryType())
 
 
 class Moments(NamedTuple):
@@ -150,9 +151,26 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     return max(2, worthwhile, math.ceil(n_rows / _MAX_PARTITION_ROWS))
 
 
+@contextmanager
+def cached_batches(rows: DataFrame) -> Iterator[RDD[pa.RecordBatch]]:
+    """A stored table as cached Arrow batches, for a fit that scans it dozens or hundreds of times.
+
+    Like MLlib's own fits, those scans run on an RDD. As queries, each would be planned and convert all rows anew,
+    which more than doubles their cost.
+    """
+
+    def serialized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"batch": [pickle.dumps(batch)]}) for batch in filter(len, batches))
+
+    cached = rows.mapInArrow(serialized, "batch binary").rdd.map(lambda row: pickle.loads(row.batch))
+    try:
+        yield cached.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        cached.unpersist()
+
+
 def sum_over_batches(
-    rows: DataFrame,
-    n_partitions: int,
+    batches: RDD[pa.RecordBatch],
     shapes: Sequence[int | tuple[int, ...]],
     statistics: Callable[[pa.RecordBatch], Iterable[np.ndarray | float]],
 ) -> list[np.ndarray]:
@@ -165,21 +183,13 @@ def sum_over_batches(
     def parts(flat: np.ndarray) -> list[np.ndarray]:
         return [part.reshape(shape) for part, shape in zip(np.split(flat, ends), shapes)]
 
-    def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial_sum(own: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         flat = np.zeros(ends[-1])
-        for batch in filter(len, batches):
+        for batch in own:
             for part, summand in zip(parts(flat), statistics(batch), strict=True):
                 part += summand
-        yield pa.record_batch({"partial": [flat.tobytes()]})
-
-    def add_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summands = (np.frombuffer(partial.as_buffer()) for batch in batches for partial in batch["partial"])
-        yield pa.record_batch({"partial": [sum(summands, np.zeros(ends[-1])).tobytes()]})
+        yield flat
 
-    partials = rows.mapInArrow(add_rows, _PARTIAL_SUM)
     fan_in = min(max(_MERGE_BYTES // (8 * ends[-1]), 2), _MERGE_FAN_IN)
-    while n_partitions > fan_in:
-        n_partitions = math.ceil(n_partitions / fan_in)
-        senders = partials.withColumn("sender", F.spark_partition_id())
-        partials = senders.repartitionById(n_partitions, "sender").mapInArrow(add_partials, _PARTIAL_SUM)
-    return parts(sum(np.frombuffer(row.partial) for row in partials.collect()))
+    depth = math.ceil(math.log(max(batches.getNumPartitions(), 2), fan_in))
+    return parts(batches.mapPartitions(partial_sum).treeReduce(np.add, depth))

@@ -54,7 +54,6 @@ class CellCounts:
     edges: dict[int, np.ndarray]
     classes: tuple[int, ...]
     cells_per_fold: dict[int, int]
-    n_partitions: int
 
     @classmethod
     def of(cls, data: TrainingSet, folds: Sequence[int], n_bins: int = DEFAULT_BINS) -> CellCounts:
@@ -85,7 +84,7 @@ class CellCounts:
         sizes = dict(counted.groupBy("fold").count().collect())
         n_partitions = partitions_for(data.spark, sum(sizes.values()))
         cells = counted.withColumn("key", F.xxhash64("bins", "class_no")).repartition(n_partitions, "key")
-        return cls(materialize(cells.sortWithinPartitions("fold", "bins")), edges, data.classes, sizes, n_partitions)
+        return cls(materialize(cells.sortWithinPartitions("fold", "bins")), edges, data.classes, sizes)
 
     @property
     def n_features(self) -> int:

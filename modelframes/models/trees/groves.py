@@ -19,13 +19,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 
-from modelframes.models.training_set import sum_over_batches
+from modelframes.models.training_set import cached_batches, sum_over_batches
 from modelframes.models.trees.bins import CellCounts, Cells
 from modelframes.models.trees.nodes import Grove, GrowingTrees, Sample, Walker, new_leaves, scrambled
 from modelframes.models.trees.splits import Histogram
-from modelframes.session import materialize, persisted, union_all
+from modelframes.session import materialize, union_all
 
 # The bundle of the crown's nodes that no branch continues.
 NO_BUNDLE = -1
@@ -109,11 +110,12 @@ def grow_groves(
     with the trees of one grove after the other, and the table of branches, ``(fold, bundle, size, nodes)``.
     """
     crowns, bundles, branches, n_bundles = [], [], [], 0
-    with persisted(counts.training_cells()) as cells:
+    cells = counts.training_cells()
+    with cached_batches(cells) as batches:
         for parts in _waves(counts, groves, wave_cells):
             wave = [_new_crown(counts, *part, seed, branch_values) for part in parts]
             while any(len(crown.pending) for crown in wave):
-                _split_pending(cells, counts.n_partitions, wave)
+                _split_pending(batches, wave)
             own_bundles, n_bundles = _assign_bundles(wave, n_bundles)
             branches.append(materialize(_grow_branches(cells, wave, own_bundles)))
             crowns += wave
@@ -153,7 +155,7 @@ def _new_crown(
     return _GrowingCrown(fold, trees, max_branch_cells, pending=roots, n_cells=np.full(grove.n_trees, np.inf))
 
 
-def _split_pending(cells: DataFrame, n_partitions: int, crowns: Sequence[_GrowingCrown]) -> None:
+def _split_pending(batches: RDD[pa.RecordBatch], crowns: Sequence[_GrowingCrown]) -> None:
     """One scan, for as many pending nodes as have room in its histograms."""
     work, room = [], _HISTOGRAM_VALUES
     for crown in crowns:
@@ -169,7 +171,7 @@ def _split_pending(cells: DataFrame, n_partitions: int, crowns: Sequence[_Growin
             yield crown.histogram(taken, by_fold[crown.fold]) if crown.fold in by_fold else 0.0
 
     shapes = [crown.histogram_shape(len(taken)) for crown, taken in work]
-    for (crown, taken), sums in zip(work, sum_over_batches(cells, n_partitions, shapes, histograms)):
+    for (crown, taken), sums in zip(work, sum_over_batches(batches, shapes, histograms)):
         crown.split(taken, sums)
 
 

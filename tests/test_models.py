@@ -132,10 +132,10 @@ def test_unknown_parameters_and_empty_tables_are_refused(train, data):
 
 def test_partial_sums_are_merged_in_stages(spark, monkeypatch):
     monkeypatch.setattr(training_set, "_MERGE_FAN_IN", 3)
-    rows = spark.range(1_000, numPartitions=20)
-    total, count = training_set.sum_over_batches(
-        rows, 20, [1, 1], lambda batch: [batch["id"].to_numpy().sum(), len(batch)]
-    )
+    with training_set.cached_batches(spark.range(1_000, numPartitions=20)) as batches:
+        total, count = training_set.sum_over_batches(
+            batches, [1, 1], lambda batch: [batch["id"].to_numpy().sum(), len(batch)]
+        )
     assert (total[0], count[0]) == (499_500, 1_000)
 
 
