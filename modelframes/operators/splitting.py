@@ -14,7 +14,7 @@ from fractions import Fraction
 from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelframes.functions.columns import column, nested_literal, total
@@ -34,8 +34,8 @@ def shuffle_key(row_id: str, seed: int, purpose: str, *more: Column) -> Column:
 def sample_rows(df: DataFrame, row_id: str, n: int, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, numbered from 1 as ``sample_no``."""
     order = [shuffle_key(row_id, seed, "sample"), column(row_id)]
-    numbered = number_rows(df.orderBy(*order).limit(n), [], order, "sample_no")
-    return numbered.withColumn("sample_no", F.col("sample_no").cast("int"))
+    # The limit leaves the sample in one partition, so the window needs no shuffle.
+    return df.orderBy(*order).limit(n).withColumn("sample_no", F.row_number().over(Window.orderBy(*order)))
 
 
 def head_rows(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
