@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from modelframes.functions.columns import column, lowest_first
 from modelframes.llm.bag_minhash import TOLERANCE, Bags, band_keys, merge_similar, signatures
 from modelframes.llm.components import connected_components
-from modelframes.llm.frames import LAST_ID, broadcast_if_few, id_order, stored, unused_name
+from modelframes.llm.frames import LAST_ID, broadcast_if_few, id_order, stored, unused_name, usual_tasks
 from modelframes.llm.texts import digest_of, list_array, text_function, text_of
 from modelframes.llm.vectors import bounds_of
 from modelframes.operators.relational import lookup
@@ -20,6 +21,8 @@ from modelframes.session import materialize
 
 # What a text counts for in a piece besides its bytes, which bounds the number of texts in a piece.
 _TEXT_OVERHEAD = 1024
+# Pieces are not cut smaller than this just to keep more tasks busy.
+_SMALL_PIECE_BYTES = 2**16
 
 
 @dataclass(frozen=True)
@@ -27,7 +30,7 @@ class Similarity:
     """Two texts are linked if the weighted Jaccard similarity of their word shingles is at least ``threshold``.
 
     With the default bands, a pair right at the default threshold escapes notice three times in a million. Texts are
-    verified in pieces of about ``piece_bytes``, which does not change the result.
+    verified in pieces of up to about ``piece_bytes``, which does not change the result.
     """
 
     threshold: float = 0.8
@@ -115,16 +118,20 @@ def _with_class(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("class", F.coalesce("root", "node")).drop("root")
 
 
-def _n_pieces(similarity: Similarity, counted: Column) -> Column:
-    return F.ceil(F.sum(F.when(counted, F.col("size")).otherwise(0)) / similarity.piece_bytes)
+def _piece_counter(texts: DataFrame, similarity: Similarity) -> Callable[[Column], Column]:
+    """An aggregate for how many pieces some of the texts need. No piece exceeds one task's share of all of them."""
+    share = (texts.agg(F.sum("size")).first()[0] or 0) // usual_tasks(texts.sparkSession)
+    piece_bytes = min(max(share, _SMALL_PIECE_BYTES), similarity.piece_bytes)
+    return lambda counted: F.ceil(F.sum(F.when(counted, F.col("size")).otherwise(0)) / piece_bytes)
 
 
 def _links_at_home(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    crowds = texts.groupBy("arena").agg(_n_pieces(similarity, F.lit(True)).alias("n_pieces")).where("n_pieces > 1")
+    n_pieces = _piece_counter(texts, similarity)
+    crowds = texts.groupBy("arena").agg(n_pieces(F.lit(True)).alias("n_pieces")).where("n_pieces > 1")
     dealt = texts.join(broadcast_if_few(crowds), "arena", "left").withColumn("class", F.col("node"))
     dealt = dealt.withColumn("deal", F.explode(F.sequence(F.lit(0), F.col("n_pieces").isNotNull().cast("int"))))
-    dealt = dealt.withColumn("piece", F.pmod(F.xxhash64("node", "deal"), "n_pieces"))
-    return _verified_links(dealt, ["arena", "deal", "piece"], similarity)
+    piece = F.coalesce(F.pmod(F.xxhash64("node", "deal"), "n_pieces"), F.lit(0))
+    return _verified_links(dealt, 2 * piece + F.col("deal"), similarity)
 
 
 def _undecided(candidates: DataFrame, roots: DataFrame) -> DataFrame:
@@ -138,8 +145,8 @@ def _undecided(candidates: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _links_between_classes(undecided: DataFrame, similarity: Similarity) -> DataFrame:
     """Cut each arena into pieces, first those of the other classes, and let each of these meet every later piece."""
-    is_main = F.col("class") == F.col("arena")
-    counts = _n_pieces(similarity, ~is_main).alias("n_other"), _n_pieces(similarity, is_main).alias("n_main")
+    is_main, n_pieces = F.col("class") == F.col("arena"), _piece_counter(undecided, similarity)
+    counts = n_pieces(~is_main).alias("n_other"), n_pieces(is_main).alias("n_main")
     crowds = materialize(undecided.groupBy("arena").agg(*counts).where("n_other > 1"))
     if crowds.count():
         hopeless = _hopeless(undecided.join(crowds, "arena", "left_semi"), similarity)
@@ -149,9 +156,8 @@ def _links_between_classes(undecided: DataFrame, similarity: Similarity) -> Data
     n_other, n_main, dealt = F.col("n_other"), F.greatest("n_main", F.lit(1)), F.xxhash64("node")
     piece = F.when(is_main, n_other + F.pmod(dealt, n_main)).otherwise(F.pmod(dealt, n_other))
     partners = F.array_remove(F.sequence(F.lit(0), F.when(is_main, n_other).otherwise(n_other + n_main) - 1), piece)
-    meetings = sized.withColumn("partner", F.explode(partners))
-    meetings = meetings.withColumns({"earlier": F.least(piece, "partner"), "later": F.greatest(piece, "partner")})
-    return _verified_links(meetings, ["arena", "earlier", "later"], similarity)
+    meeting = F.greatest(piece, "partner") * n_other + F.least(piece, "partner")
+    return _verified_links(sized.withColumn("partner", F.explode(partners)), meeting, similarity)
 
 
 def _hopeless(crowded: DataFrame, similarity: Similarity) -> DataFrame:
@@ -175,8 +181,11 @@ def _hopeless(crowded: DataFrame, similarity: Similarity) -> DataFrame:
     return crowded.select("arena", "node").join(nodes, "node", "left_semi")
 
 
-def _verified_links(texts: DataFrame, meeting: list[str], similarity: Similarity) -> DataFrame:
-    """Cluster the texts of each meeting exactly. Gives one link for each class that is merged into a lower one."""
+def _verified_links(texts: DataFrame, meeting: Column, similarity: Similarity) -> DataFrame:
+    """Cluster the texts of each numbered meeting of an arena exactly. The meetings are dealt to the tasks in turn.
+
+    Gives one link for each class that is merged into a lower one.
+    """
 
     def cluster(met: pa.Table) -> pa.Table:
         classes = merged = met["class"].to_numpy()
@@ -186,4 +195,8 @@ def _verified_links(texts: DataFrame, meeting: list[str], similarity: Similarity
         moved, first = np.unique(classes[classes != merged], return_index=True)
         return pa.table({"node": moved, "root": merged[classes != merged][first]})
 
-    return texts.select(*meeting, "class", "text").groupBy(*meeting).applyInArrow(cluster, "node bigint, root bigint")
+    n_tasks = usual_tasks(texts.sparkSession)
+    task = F.pmod(F.hash("arena") + F.col("meeting"), F.lit(n_tasks)).cast("int")
+    dealt = texts.select("arena", meeting.alias("meeting"), "class", "text").withColumn("task", task)
+    meetings = dealt.repartitionById(n_tasks, "task").groupBy("task", "arena", "meeting")
+    return meetings.applyInArrow(cluster, "node bigint, root bigint")
