@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelframes.functions.columns import column
+from modelframes.functions.columns import column, let
 from modelframes.llm.frames import unused_name
 from modelframes.llm.suffix_automaton import ROOT, SuffixAutomaton
 from modelframes.llm.texts import digest_of, text_function, text_of
@@ -41,7 +41,7 @@ def find_contamination(
 
     Texts are compared as words: runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A
     window is ``width`` consecutive words of an item, or a whole item that has fewer. The new columns are ``n_words``;
-    ``n_hit``, the words inside an occurrence of a window; ``hit_spans``, which gives their runs in code points and in
+    ``n_hit``, the words inside an occurrence of a window; ``hit_spans``, which gives their runs in UTF-8 bytes and in
     words, from 0 and the end excluded; ``longest_match``, the words of the longest quotation that ends in a window;
     and ``item_ids``, the items with an occurring window, as sorted strings.
 
@@ -74,7 +74,7 @@ def find_contamination(
         "n_words": F.col(found)["n_words"],
         "longest_match": F.array_max(findings["longest_match"]),
         "item_ids": F.array_distinct(merged("item_ids")),
-        "hit_spans": _joined_spans(merged("spans")),
+        "hit_spans": let(merged("spans"), _joined_spans),
     }
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end_word"] - span["first_word"])
     return result.withColumns(summary).withColumn("n_hit", n_hit).drop(found, digest, more)
@@ -85,12 +85,16 @@ def remove_contamination(marked: DataFrame, max_coverage: float = 0.5, text_col:
 
     A document goes if more than ``max_coverage`` of its words are hit. One without hits, null included, is unchanged.
     """
-    text = column(text_col).cast("string")
+    text = text_of(text_col)
     starts = F.concat(F.array(F.lit(0)), "hit_spans.end")
-    ends = F.concat("hit_spans.start", F.array(F.length(text)))
-    remains = F.array_join(F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start)), "")
+    ends = F.concat("hit_spans.start", F.array(F.octet_length(text)))
+
+    def between_spans(data: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+
+    remains = F.array_join(let(text.cast("binary"), between_spans), "")
     kept = marked.where(F.col("n_hit") <= max_coverage * F.col("n_words"))
-    return kept.withColumn(text_col, F.when(F.col("n_hit") > 0, remains).otherwise(text))
+    return kept.withColumn(text_col, F.when(F.col("n_hit") > 0, remains).otherwise(column(text_col)))
 
 
 class _Quotations:
@@ -136,7 +140,7 @@ class _Quotations:
                     first = min(first, runs.pop()[0])
                 runs.append((first, end))
 
-        places = [word.span() for word in re.finditer("[^ ]+", normalized.decode())] if runs else []
+        places = [word.span() for word in re.finditer(b"[^ ]+", normalized)] if runs else []
         spans = [(places[first][0], places[end - 1][1], first, end) for first, end in runs]
         return len(words), longest, sorted(item_ids - {None}), spans
 
@@ -169,15 +173,18 @@ def _search(shard: DataFrame, width: int) -> Callable[[Column], Column]:
     return text_function(search, _FOUND)
 
 
-def _joined_spans(in_order: Column) -> Column:
-    """Join the spans that overlap or touch."""
+def _joined_spans(spans: Column) -> Column:
+    """Join the sorted spans that overlap or touch. With the ends sorted too, a gap is a start beyond the end before."""
+
+    def with_ends(ends: Column) -> Column:
+        def joined(firsts: Column, first: Column, number: Column) -> Column:
+            last = F.get(ends, F.coalesce(F.get(firsts, number + 1), F.size(spans)) - 1)
+            return F.get(spans, first).withField("end", last["end"]).withField("end_word", last["end_word"])
+
+        def place_if_after_gap(span: Column, place: Column) -> Column:
+            return F.when((place == 0) | (span["first_word"] > F.get(ends, place - 1)["end_word"]), place)
 
-    def add(joined: Column, span: Column) -> Column:
-        last = F.try_element_at(joined, F.lit(-1))
-        wider = last
-        for field in ("end", "end_word"):
-            wider = wider.withField(field, F.greatest(last[field], span[field]))
-        extended = F.array_append(F.slice(joined, 1, F.size(joined) - 1), wider)
-        return F.when(span["first_word"] <= last["end_word"], extended).otherwise(F.array_append(joined, span))
+        places = F.array_compact(F.transform(spans, place_if_after_gap))
+        return let(places, lambda firsts: F.transform(firsts, lambda first, number: joined(firsts, first, number)))
 
-    return F.aggregate(in_order, F.array().cast(_SPANS), add)
+    return let(F.sort_array(F.transform(spans, lambda span: span.dropFields("start", "first_word"))), with_ends)

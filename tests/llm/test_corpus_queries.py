@@ -19,6 +19,18 @@ from tests.llm.test_near_duplicates import lowest_linked
 from tests.llm.test_packing import sequences_of
 from tests.support import assert_matches_sql, records, tuples
 
+QUERIES = (
+    queries.packed_pieces,
+    queries.toxicity_scores,
+    queries.repeated_passages,
+    queries.balanced_shards,
+    queries.duplicate_classes,
+    queries.stored_tokens,
+    queries.pseudonymized_texts,
+    queries.quality_scores,
+    queries.benchmark_overlap,
+)
+
 
 @pytest.fixture(scope="module")
 def texts(data_dir) -> dict[int, str]:
@@ -127,7 +139,12 @@ def test_each_stage_acts_on_its_own_cases_and_passes_odd_rows_and_columns(spark,
     assert {piece["doc_id"] for piece in pieces} == {row["doc_id"] for row in rows}
 
 
-def test_the_pipeline_runs_on_empty_tables(spark, data_dir, output):
+@pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
+def test_every_query_gives_a_row_per_document_of_empty_and_odd_tables(spark, output, rows):
+    docs = with_clashing_columns(documents(spark, rows))
+    marks = {"quality": F.pmod(F.length("text"), 2), "toxic": F.pmod("doc_id", 2), "item_id": F.col("doc_id")}
     for name in ("documents", "labels", "benchmark"):
-        queries.read_corpus_table(spark, data_dir, name).limit(0).write.parquet(f"{output}/{name}.parquet")
-    assert corpus_pipeline.run(spark, output).count() == 0
+        docs.withColumns(marks).write.parquet(f"{output}/{name}.parquet")
+    for query in QUERIES:
+        assert Counter(row["doc_id"] for row in records(query(spark, output))) == Counter(row[0] for row in rows)
+    assert corpus_pipeline.run(spark, output).count() <= len(rows)

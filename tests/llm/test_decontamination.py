@@ -78,6 +78,11 @@ def test_quotations_are_cut_and_mostly_quoted_documents_go(spark):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_a_long_text_may_have_very_many_hits(spark):
+    marked = find_contamination(documents(spark, [(1, "é quoted x " * 100_000)]), benchmark(spark, [(1, "Quoted")]))
+    assert tuples(remove_contamination(marked), "n_hit", "text") == [(100_000, "é  x " * 100_000)]
+
+
 def test_no_items_hit_nothing_and_no_documents_give_no_rows(spark):
     assert tuples(find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])), "n_hit") == [(0,)]
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a b")])).collect() == []
