@@ -66,6 +66,10 @@ class OutputFolder:
     def has_commit(self, number: int) -> bool:
         return files.exists(self.spark, self._commit_path(number))
 
+    def paths_in(self, number: int, name: str) -> list[str]:
+        """Where the results of this name lie in one commit."""
+        return self._glob(f"commit-{number:08d}/{name}")
+
     def last_commit(self) -> int:
         """The number of the newest commit, 0 if there is none."""
         return max((int(path.rsplit("-", 1)[1]) for path in self._glob("commit-*")), default=0)

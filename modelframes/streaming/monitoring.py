@@ -49,7 +49,7 @@ def track_daily_metrics(
 
     def add(delivery: DataFrame, commit: Commit) -> None:
         arrived = materialize(delivery.distinct())
-        known, earlier = samples.exchange(arrived, commit), cells.read()
+        known, earlier = samples.exchange(arrived, commit), cells.read(before=commit)
         if known is None:
             counted = _daily_cells(arrived)
         else:
@@ -85,7 +85,7 @@ def watch_degradation(
     look_back = KeyedTable(folder, "look_back", ("model_name",))
 
     def reassess(delivery: DataFrame, commit: Commit) -> None:
-        known, remembered = delivery, look_back.read()
+        known, remembered = delivery, look_back.read(before=commit)
         if remembered is not None:
             of_grown_models = lookup(remembered, delivery.select("model_name").distinct(), "model_name", "semi")
             known = delivery.unionByName(of_grown_models.drop("as_of"))
