@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelframes.llm.frames import broadcast_if_few, counted
 from modelframes.operators.relational import lookup
-from modelframes.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,16 +17,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     multiply, and no task has to hold the links of a much-linked node.
     """
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent")
-    edges = materialize(links.select(*ends).where("node != parent").distinct())
+    edges, n_edges = counted(links.select(*ends).where("node != parent").distinct())
     while True:
-        lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+        lowest = broadcast_if_few(edges.groupBy("node").agg(F.min("parent").alias("lowest")), at_most=n_edges)
         joined = lookup(lookup(edges, lowest, "node"), lowest.toDF("lowest", "beyond"), "lowest")
         is_lowest = F.col("parent") == F.col("lowest")
         moved = joined.groupBy(
             F.when(is_lowest, F.col("node")).otherwise(F.col("parent")).alias("node"),
             F.coalesce("beyond", "lowest").alias("parent"),
         ).agg(F.bool_or(~is_lowest | F.col("beyond").isNotNull()).alias("changed"))
-        moved = materialize(moved)
+        moved, n_edges = counted(moved)
         edges = moved.drop("changed")
         if not moved.where("changed").count():
             return edges.toDF("node", "root")

@@ -11,6 +11,7 @@ from modelframes.session import materialize, scratch_path
 
 # Tables of a few fixed-width columns are broadcast up to this many rows, which is about 30 MB.
 BROADCAST_ROWS = 500_000
+_ROWS_PER_TASK = 50_000
 LAST_ID = 2**63 - 1
 
 
@@ -38,10 +39,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_few(narrow: DataFrame) -> DataFrame:
-    """Count a table of fixed-width columns, and broadcast it if it is small, which spares the texts a shuffle."""
+def counted(narrow: DataFrame) -> tuple[DataFrame, int]:
+    """Store a table of fixed-width columns. Gives it in no more partitions than its rows call for, and their number."""
     narrow = materialize(narrow)
-    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
+    n_rows = narrow.count()
+    return narrow.coalesce(1 + n_rows // _ROWS_PER_TASK), n_rows
+
+
+def broadcast_if_few(narrow: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Broadcast a table of fixed-width columns if it is small. It is counted unless ``at_most`` bounds its rows."""
+    if at_most is None:
+        narrow, at_most = counted(narrow)
+    return F.broadcast(narrow) if at_most <= BROADCAST_ROWS else narrow
 
 
 def labeled_texts(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str) -> DataFrame:

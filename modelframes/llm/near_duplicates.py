@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from modelframes.functions.columns import column, lowest_first
 from modelframes.llm.bag_minhash import TOLERANCE, Bags, band_keys, merge_similar, signatures
 from modelframes.llm.components import connected_components
-from modelframes.llm.frames import LAST_ID, broadcast_if_few, id_order, stored, unused_name, usual_tasks
+from modelframes.llm.frames import LAST_ID, broadcast_if_few, counted, id_order, stored, unused_name, usual_tasks
 from modelframes.llm.texts import digest_of, list_array, text_function, text_of
 from modelframes.llm.vectors import bounds_of
 from modelframes.operators.relational import lookup
@@ -61,7 +61,7 @@ def near_duplicate_classes(
     copies = _texts_with_copies(docs, similarity, id_col, text_col)
     rows = docs.select(column(id_col).cast("bigint").alias("id"), digest_of(text_of(text_col)).alias("digest"))
     class_id = F.coalesce(F.nullif("first_id", F.lit(LAST_ID)), "id")
-    return lookup(rows, copies, "digest").select("id", class_id).toDF(id_col, "class_id")
+    return rows.join(broadcast_if_few(copies), "digest", "left").select("id", class_id).toDF(id_col, "class_id")
 
 
 def drop_near_duplicates(
@@ -95,21 +95,20 @@ def _texts_with_copies(docs: DataFrame, similarity: Similarity, id_col: str, tex
     )
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     lowest = members.groupBy("bucket").agg(F.min("node").alias("lowest"), F.count("*").alias("n")).where("n > 1")
-    candidates = materialize(members.join(broadcast_if_few(lowest.drop("n")), "bucket"))
+    candidates, _ = counted(members.join(broadcast_if_few(lowest.drop("n")), "bucket"))
 
     homes = candidates.groupBy("node").agg(F.min("lowest").alias("arena")).join(nodes.select("node", "digest"), "node")
     texts = rows.join(broadcast_if_few(homes), "digest").select("node", "arena", "text").dropDuplicates(["node"])
     texts = stored(texts.withColumn("size", F.octet_length("text") + _TEXT_OVERHEAD), "candidate-texts")
 
-    roots = connected_components(_links_at_home(texts, similarity))
-    undecided = stored(_undecided(candidates, roots).join(texts.drop("arena"), "node"), "undecided-texts")
-    further_links = materialize(_links_between_classes(undecided, similarity))
-    if further_links.count():
-        roots = connected_components(roots.union(further_links))
+    roots = broadcast_if_few(connected_components(_links_at_home(texts, similarity)))
+    undecided = texts.drop("arena").join(broadcast_if_few(_undecided(candidates, roots)), "node")
+    further_roots = broadcast_if_few(connected_components(_links_between_classes(undecided, similarity)))
 
-    classed = _with_class(nodes.drop("buckets"), roots)
+    so_far = _with_class(nodes.drop("buckets"), roots).withColumn("node", F.col("class"))
+    classed = _with_class(so_far, further_roots)
     classes = classed.groupBy("class").agg(F.min(F.struct("id", "digest")).alias("first"), F.sum("n_rows").alias("n"))
-    return lookup(classed, classes.where("n > 1"), "class", "inner").select(
+    return classed.join(broadcast_if_few(classes.where("n > 1")), "class").select(
         "digest", F.col("first.id").alias("first_id"), (F.col("digest") == F.col("first.digest")).alias("leads")
     )
 
@@ -122,7 +121,7 @@ def _piece_counter(texts: DataFrame, similarity: Similarity) -> Callable[[Column
     """An aggregate for how many pieces some of the texts need. No piece exceeds one task's share of all of them."""
     share = (texts.agg(F.sum("size")).first()[0] or 0) // usual_tasks(texts.sparkSession)
     piece_bytes = min(max(share, _SMALL_PIECE_BYTES), similarity.piece_bytes)
-    return lambda counted: F.ceil(F.sum(F.when(counted, F.col("size")).otherwise(0)) / piece_bytes)
+    return lambda chosen: F.ceil(F.sum(F.when(chosen, F.col("size")).otherwise(0)) / piece_bytes)
 
 
 def _links_at_home(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -140,19 +139,20 @@ def _undecided(candidates: DataFrame, roots: DataFrame) -> DataFrame:
     sizes = members.groupBy("bucket", "class").count()
     main_class = lowest_first(F.max(F.struct("count", lowest_first(F.col("class")).alias("class")))["class"])
     mixed = sizes.groupBy("bucket").agg(main_class.alias("arena"), F.count("*").alias("n")).where("n > 1")
-    return lookup(members, mixed, "bucket", "inner").select("arena", "node", "class").distinct()
+    return members.join(broadcast_if_few(mixed), "bucket").select("arena", "node", "class").distinct()
 
 
 def _links_between_classes(undecided: DataFrame, similarity: Similarity) -> DataFrame:
     """Cut each arena into pieces, first those of the other classes, and let each of these meet every later piece."""
+    undecided = stored(undecided, "undecided-texts")
     is_main, n_pieces = F.col("class") == F.col("arena"), _piece_counter(undecided, similarity)
     counts = n_pieces(~is_main).alias("n_other"), n_pieces(is_main).alias("n_main")
-    crowds = materialize(undecided.groupBy("arena").agg(*counts).where("n_other > 1"))
-    if crowds.count():
-        hopeless = _hopeless(undecided.join(crowds, "arena", "left_semi"), similarity)
-        undecided = materialize(undecided.join(hopeless, ["arena", "node"], "left_anti"))
+    crowds, n_crowds = counted(undecided.groupBy("arena").agg(*counts).where("n_other > 1"))
+    if n_crowds:
+        crowded = undecided.join(broadcast_if_few(crowds, at_most=n_crowds), "arena", "semi")
+        undecided = undecided.join(broadcast_if_few(_hopeless(crowded, similarity)), ["arena", "node"], "anti")
 
-    sized = lookup(undecided, undecided.groupBy("arena").agg(*counts).where("n_other > 0"), "arena", "inner")
+    sized = undecided.join(broadcast_if_few(undecided.groupBy("arena").agg(*counts).where("n_other > 0")), "arena")
     n_other, n_main, dealt = F.col("n_other"), F.greatest("n_main", F.lit(1)), F.xxhash64("node")
     piece = F.when(is_main, n_other + F.pmod(dealt, n_main)).otherwise(F.pmod(dealt, n_other))
     partners = F.array_remove(F.sequence(F.lit(0), F.when(is_main, n_other).otherwise(n_other + n_main) - 1), piece)
