@@ -2,5 +2,6 @@
 
 Unless an operator says otherwise, every input row is a document and gets a result of its own, also if it is repeated;
 a null text is an empty one; a null id sorts after all others; an empty table gives an empty result; and a result
-column replaces an input column of the same name.
+column replaces an input column of the same name. Ids are integers. Texts are always taken whole, so a task needs
+memory for some twenty times its longest one.
 """

@@ -59,7 +59,7 @@ def labeled_texts(docs: DataFrame, labels: DataFrame, label_col: str, id_col: st
     Other labels and null ids are ignored, a repeated label counts once, and an id with both labels has none.
     """
     agreed = (
-        labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label"))
+        labels.select(column(id_col).alias("id"), column(label_col).try_cast("int").alias("label"))
         .where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
         .groupBy("id")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))

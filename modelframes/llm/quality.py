@@ -65,7 +65,8 @@ class Gaussian(NamedTuple):
 
     def log_density(self, statistics: np.ndarray) -> np.ndarray:
         """Including the prior, and up to a constant that all classes share."""
-        squared_distance = np.square((statistics - self.mean) @ self.whitening.T).sum(axis=1)
+        # Unlike a matrix product, this rounds a row alike wherever it stands in its batch.
+        squared_distance = np.square(np.einsum("ij,kj->ik", statistics - self.mean, self.whitening)).sum(axis=1)
         return self.log_prior + np.log(np.diag(self.whitening)).sum() - squared_distance / 2
 
 
