@@ -23,6 +23,8 @@ from modelframes.session import materialize
 _TEXT_OVERHEAD = 1024
 # Pieces are not cut smaller than this just to keep more tasks busy.
 _SMALL_PIECE_BYTES = 2**16
+# Ruling texts out by their shingles shuffles about as much as sending each text to this many meetings.
+_COST_OF_RULING_OUT = 6
 
 
 @dataclass(frozen=True)
@@ -147,7 +149,7 @@ def _links_between_classes(undecided: DataFrame, similarity: Similarity) -> Data
     undecided = stored(undecided, "undecided-texts")
     is_main, n_pieces = F.col("class") == F.col("arena"), _piece_counter(undecided, similarity)
     counts = n_pieces(~is_main).alias("n_other"), n_pieces(is_main).alias("n_main")
-    crowds, n_crowds = counted(undecided.groupBy("arena").agg(*counts).where("n_other > 1"))
+    crowds, n_crowds = counted(undecided.groupBy("arena").agg(*counts).where(F.col("n_other") > _COST_OF_RULING_OUT))
     if n_crowds:
         crowded = undecided.join(broadcast_if_few(crowds, at_most=n_crowds), "arena", "semi")
         undecided = undecided.join(broadcast_if_few(_hopeless(crowded, similarity)), ["arena", "node"], "anti")

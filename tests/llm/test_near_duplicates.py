@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from modelframes.llm import frames
+from modelframes.llm import frames, near_duplicates
 from modelframes.llm.bag_minhash import Bags, merge_similar, signatures
 from modelframes.llm.components import connected_components
 from modelframes.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
@@ -78,6 +78,7 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
 
 def test_no_link_is_lost_when_crowds_are_cut_into_pieces(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(near_duplicates, "_COST_OF_RULING_OUT", 2)
     texts = hard_texts()
     texts += texts[:1] * 120
     classes = near_duplicate_classes(documents(spark, enumerate(texts)), Similarity(piece_bytes=15_000))
