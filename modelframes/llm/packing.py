@@ -92,6 +92,7 @@ def pack_documents(
             sealed = fills >= packing.capacity - packing.slack
             yield from _with_placement(pieces, first_id + bins, offsets, fills[bins], sealed[bins]).to_batches()
             first_id += len(fills)
+            del pieces
 
     texts = docs.select(column(id_col).cast("bigint").alias("id"), text_of(text_col).alias("text"))
     placed = stored(texts.mapInArrow(pack_partition, f"{_PIECE}, {_PLACEMENT}"), "pieces")
