@@ -121,8 +121,6 @@ class Encoder:
         for batch in batches:
             for part in slices(batch["text"], 2 * SLICE_BYTES):
                 yield batch[part], *self.encode(batch["text"][part].to_pylist())
-                # The lexicon's arrays have just been replaced by longer ones, and Arrow would keep the old memory.
-                pa.default_memory_pool().release_unused()
 
     def _one_by_one(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
