@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import functools
+import ipaddress
 import math
 import re
 import string
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -14,9 +16,14 @@ from typing import NamedTuple
 Move = Callable[[int, int], int]
 
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
-_YEAR, _PAIR = "(?:19|20)[0-9]{2}", "[0-9]{2}"
-# Date layouts by their separator: ISO, continental and American.
-_DATE_FIELDS = {"-": ("year", "month", "day"), ".": ("day", "month", "year"), "/": ("month", "day", "year")}
+_MONTHS = "January February March April May June July August September October November December".split()
+_YEAR, _NUMBER, _DAY = "(?:19|20)[0-9]{2}", "[0-9]{1,2}", "[0-9]{1,2}(?:st|nd|rd|th)?"
+_MONTH = "(?:" + "|".join([*_MONTHS, *(name[:3] for name in _MONTHS)]) + ")"
+_HEX = "[0-9A-Fa-f]"
+# Thai and Lao, kana, Han and Hangul, whose words may touch a value without a space between.
+_UNSPACED = r"\u0e00-\u0eff\u3000-\u30ff\u3400-\u9fff\uac00-\ud7ff"
+_IN_WORD = rf"[^\W{_UNSPACED}]"
+_MAILBOX = rf"(?:{_IN_WORD}(?:{_IN_WORD}|[.%+-]){{0,63}}+|(?:(?=\w)[{_UNSPACED}]){{1,16}}+)"
 # The values of an IPv4 octet by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The area, group and serial numbers that a social security number can have.
@@ -36,6 +43,7 @@ def _permuted(values: Sequence, choices: Sequence[Sequence], move: Move) -> list
     return spelled[::-1]
 
 
+@functools.cache
 def _alphabet(character: str) -> str:
     """The characters of the same category among its 128 code points; in ASCII the digits, small or capital letters."""
     block, category = ord(character) // 128 * 128, unicodedata.category(character)
@@ -68,10 +76,12 @@ def _luhn_digit(digits: str) -> str:
 
 
 def _card(value: str, move: Move) -> str | None:
+    """The first digit, which tells the network, stays. After a 2, issuers use only 2 to 7."""
     digits = _bare(value)
     if _luhn_digit(digits[:-1]) != digits[-1]:
         return None
-    body = digits[0] + _characters(digits[1:-1], move)
+    choices = [digits[0], "234567" if digits[0] == "2" else string.digits] + [string.digits] * (len(digits) - 3)
+    body = "".join(_permuted(digits[:-1], choices, move))
     return _laid_out(value, body + _luhn_digit(body))
 
 
@@ -98,15 +108,47 @@ def _ipv4(value: str, move: Move) -> str | None:
     return ".".join(map(str, _permuted(octets, choices, move)))
 
 
-def _date(value: str, move: Move) -> str | None:
-    separator = value.strip(string.digits)[0]
-    fields, parts = _DATE_FIELDS[separator], value.split(separator)
+def _hexadecimal(value: str, move: Move) -> str | None:
+    """Letters alone are more likely words than an address."""
+    bare = _bare(value)
+    choices = [string.digits if digit.isdigit() else _alphabet(digit)[:6] for digit in bare]
+    return None if bare.isalpha() else _laid_out(value, _permuted(bare, choices, move))
+
+
+def _ipv6(value: str, move: Move) -> str | None:
     try:
-        day = date(**dict(zip(fields, map(int, parts)))).toordinal()
+        ipaddress.IPv6Address(value)
     except ValueError:
         return None
-    other = date.fromordinal(_FIRST_DAY + move(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1))
-    return separator.join(f"{getattr(other, field):02d}" for field in fields)
+    return _hexadecimal(value, move)
+
+
+def _date(order: str, value: str, move: Move) -> str | None:
+    """A day has one pseudonym in all layouts. ``order`` names the layout's fields as they follow each other."""
+    pieces = re.split(r"(\W+)", value)
+    written = dict(zip(order.split(), pieces[::2]))
+    month, day = written["month"], written["day"].rstrip(string.ascii_lowercase)
+    month_number = int(month) if month.isdigit() else [name[:3] for name in _MONTHS].index(month[:3]) + 1
+    try:
+        ordinal = date(int(written["year"]), month_number, int(day)).toordinal()
+    except ValueError:
+        return None
+    other = date.fromordinal(_FIRST_DAY + move(ordinal - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1))
+
+    if month.isdigit():
+        n_digits = min(len(month), len(day))
+        spelled = {"month": str(other.month).zfill(n_digits)}
+    else:
+        n_digits = 2 if day.startswith("0") else 1
+        spelled = {"month": _MONTHS[other.month - 1][: None if month in _MONTHS else 3]}
+    ending = "" if day == written["day"] else _ordinal_ending(other.day)
+    spelled |= {"day": str(other.day).zfill(n_digits) + ending, "year": str(other.year)}
+    pieces[::2] = [spelled[field] for field in written]
+    return "".join(pieces)
+
+
+def _ordinal_ending(day: int) -> str:
+    return "th" if 11 <= day <= 13 else {1: "st", 2: "nd", 3: "rd"}.get(day % 10, "th")
 
 
 def _american_phone(value: str, move: Move) -> str:
@@ -126,9 +168,13 @@ class Kind(NamedTuple):
     pseudonym: Callable[[str, Move], str | None]
 
 
-# Where several kinds match at one place, the first wins. Every repetition is bounded, so matching takes linear time.
+def _date_kind(order: str, *layouts: str) -> Kind:
+    return Kind("date", "", "|".join(layouts), functools.partial(_date, order))
+
+
+# Where several kinds are valid at one place, the first wins. Every repetition is bounded, so a search is linear.
 KINDS = (
-    Kind("email", "", r"\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    Kind("email", "", _MAILBOX + r"@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Kind("credential", "AKIA", r"[A-Z0-9]{16}", _characters),
     Kind(
         "credential",
@@ -137,17 +183,54 @@ KINDS = (
         _characters,
     ),
     Kind("iban", "", r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
-    Kind("card", "", r"[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})", _card),
+    Kind(
+        "card",
+        "",
+        r"(?:2[2-7]|[3-6][0-9])[0-9]{2}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})",
+        _card,
+    ),
     Kind("ssn", "", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _ssn),
-    Kind("date", "", rf"{_YEAR}-{_PAIR}-{_PAIR}|{_PAIR}\.{_PAIR}\.{_YEAR}|{_PAIR}/{_PAIR}/{_YEAR}", _date),
+    _date_kind("year month day", f"{_YEAR}-{_NUMBER}-{_NUMBER}", f"{_YEAR}/{_NUMBER}/{_NUMBER}"),
+    _date_kind("day month year", rf"{_NUMBER}\.{_NUMBER}\.{_YEAR}", f"{_DAY}[ -]{_MONTH},?[ -]{_YEAR}"),
+    _date_kind("month day year", f"{_NUMBER}/{_NUMBER}/{_YEAR}", rf"{_MONTH}\.? {_DAY},? {_YEAR}"),
     Kind("ip_address", "", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ipv4),
+    Kind("ip_address", "", f"(?:{_HEX}{{1,4}}::?){{2,7}}{_HEX}{{1,4}}", _ipv6),
+    Kind("mac_address", "", f"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}", _hexadecimal),
     Kind("phone", r"\+1[ .-]?", r"(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}", _american_phone),
     Kind("phone", "", r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}", _american_phone),
     Kind("phone", r"\+[2-9][ .-]?[0-9]", r"(?:[ .-]?[0-9]){7,12}", _characters),
 )
-# A value is no part of a longer word or of a longer dotted number. Group ``n`` is the value of ``KINDS[n - 1]``.
-ANY_KIND = re.compile(
-    r"(?<!\w)(?<![0-9]\.)(?:" + "|".join(f"{kind.prefix}({kind.value})" for kind in KINDS) + r")(?!\w|\.[0-9])"
-)
 # Every value holds one of these characters.
 TELLTALE = r"[0-9@]|AKIA"
+
+# A value is no part of a longer word or of a longer dotted number, but the time of an ISO timestamp may follow it.
+_START, _END = rf"(?<!{_IN_WORD})(?<![0-9]\.)", rf"(?:(?!{_IN_WORD}|\.[0-9])|(?=T[0-9]{{2}}:))"
+_PATTERNS = [re.compile(f"{kind.prefix}({kind.value}){_END}") for kind in KINDS]
+_ANY_KIND = re.compile(_START + "(?:" + "|".join(f"{kind.prefix}(?:{kind.value})" for kind in KINDS) + ")" + _END)
+
+
+class Finding(NamedTuple):
+    kind: Kind
+    start: int
+    end: int
+
+
+def find_values(text: str) -> Iterator[Finding]:
+    """The valid values of a text, from left to right. A look-alike that is not valid hides no value that it overlaps."""
+    position = 0
+    while look_alike := _ANY_KIND.search(text, position):
+        position = look_alike.start() + 1
+        if found := _value_at(text, look_alike.start()):
+            yield found
+            position = found.end
+
+
+def _value_at(text: str, start: int) -> Finding | None:
+    """A value written in groups may seem to run on into the next word, so it is also tried without its last groups."""
+    for kind, pattern in zip(KINDS, _PATTERNS):
+        limit = len(text)
+        while limit > start and (match := pattern.match(text, start, limit)):
+            if kind.pseudonym(match[1], lambda number, _: number):
+                return Finding(kind, *match.span(1))
+            limit = text.rfind(" ", start, match.end())
+    return None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from modelframes.functions.columns import column
 from modelframes.llm.feistel import Permutation
 from modelframes.llm.frames import unused_name
-from modelframes.llm.personal_data import ANY_KIND, KINDS, TELLTALE
+from modelframes.llm.personal_data import TELLTALE, find_values
 from modelframes.llm.texts import text_function, text_of
 
 _REPLACED = "text string, spans array<struct<kind: string, start: int, end: int>>"
@@ -17,20 +17,24 @@ _REPLACED = "text string, spans array<struct<kind: string, start: int, end: int>
 def pseudonymize(docs: DataFrame, secret: bytes, text_col: str = "text") -> DataFrame:
     """Replace personal data by pseudonyms of the same format, and add where they stand as ``pii_spans``.
 
-    It finds card numbers, IBANs, social security numbers, dates and IPv4 addresses that pass their checksum or range
-    rules, as well as phone numbers, e-mail addresses and credentials. A Feistel network under ``secret`` permutes each
-    among the valid values of its format. The pseudonym thus has the same length and layout, passes the same checks,
+    It finds card numbers, IBANs, social security numbers, dates and IP addresses that pass their checksum or range
+    rules, as well as phone numbers, e-mail and MAC addresses and credentials. A Feistel network under ``secret``
+    permutes each among the valid values of its format. The pseudonym thus has the same layout, passes the same checks,
     differs from the original, and is the same wherever the value occurs, however it is punctuated. That needs no table
-    of values and no shuffle.
+    of values and no shuffle. It also has the same length, except for a date with a month name or without leading zeros.
 
-    A span has a ``kind`` and counts code points from 0, the end excluded. Texts without personal data, null included,
-    stay as they are and have no spans. All other columns are kept.
+    A span has a ``kind`` and counts the code points of the new text from 0, the end excluded. Texts without personal
+    data, null included, stay as they are and have no spans. All other columns are kept.
     """
     return _replace_values(docs, secret, text_col, steps=1)
 
 
 def restore(docs: DataFrame, secret: bytes, text_col: str = "text") -> DataFrame:
-    """Undo ``pseudonymize``, which takes the same secret."""
+    """Undo ``pseudonymize``, which takes the same secret.
+
+    A date comes back as the same day, but may gain or lose a leading zero or an abbreviation that its pseudonym did not
+    show. A card number or IBAN that runs together with other groups of digits is misread if those pass its checksum.
+    """
     return _replace_values(docs, secret, text_col, steps=-1)
 
 
@@ -46,15 +50,14 @@ def _replace_values(docs: DataFrame, secret: bytes, text_col: str, steps: int) -
 
 
 def _replaced(text: str, secret: bytes, steps: int) -> tuple[str | None, list[tuple[str, int, int]]]:
-    parts, spans, done = [], [], 0
-    for match in ANY_KIND.finditer(text):
-        kind, (start, end) = KINDS[match.lastindex - 1], match.span(match.lastindex)
+    parts, spans, done, shift = [], [], 0, 0
+    for kind, start, end in find_values(text):
 
         def move(number: int, size: int, tweak: str = kind.name) -> int:
             return Permutation(secret, size, tweak).moved(number, steps)
 
-        if pseudonym := kind.pseudonym(text[start:end], move):
-            parts += text[done:start], pseudonym
-            spans.append((kind.name, start, end))
-            done = end
+        pseudonym = kind.pseudonym(text[start:end], move)
+        parts += text[done:start], pseudonym
+        spans.append((kind.name, start + shift, start + shift + len(pseudonym)))
+        done, shift = end, shift + len(pseudonym) - (end - start)
     return "".join([*parts, text[done:]]) if spans else None, spans
