@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelframes.functions.columns import column
+from modelframes.llm.sieve import sifted_join
 from modelframes.llm.texts import text_of
 from modelframes.session import materialize, scratch_path
 
@@ -53,18 +54,24 @@ def broadcast_if_few(narrow: DataFrame, at_most: int | None = None) -> DataFrame
     return F.broadcast(narrow) if at_most <= BROADCAST_ROWS else narrow
 
 
+def join_to_texts(texts: DataFrame, narrow: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join a table of fixed-width columns to wide rows: by broadcast if it is small, and else behind a sieve."""
+    narrow, n_rows = counted(narrow)
+    return texts.join(F.broadcast(narrow), on, how) if n_rows <= BROADCAST_ROWS else sifted_join(texts, narrow, on, how)
+
+
 def labeled_texts(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str) -> DataFrame:
     """``(id, text, label)`` for the documents that ``labels`` marks with 0 or 1.
 
     Other labels and null ids are ignored, a repeated label counts once, and an id with both labels has none.
     """
     agreed = (
-        labels.select(column(id_col).alias("id"), column(label_col).try_cast("int").alias("label"))
+        labels.select(column(id_col).cast("bigint").alias("id"), column(label_col).try_cast("int").alias("label"))
         .where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
         .groupBy("id")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
         .drop("highest")
     )
-    texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
-    return texts.join(broadcast_if_few(agreed), "id").withColumn("text", text_of("text"))
+    texts = docs.select(column(id_col).cast("bigint").alias("id"), column(text_col).alias("text"))
+    return join_to_texts(texts, agreed, "id").withColumn("text", text_of("text"))

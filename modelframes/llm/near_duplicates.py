@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from modelframes.functions.columns import column, lowest_first
 from modelframes.llm.bag_minhash import TOLERANCE, Bags, band_keys, merge_similar, signatures
 from modelframes.llm.components import connected_components
-from modelframes.llm.frames import LAST_ID, broadcast_if_few, counted, id_order, stored, unused_name, usual_tasks
+from modelframes.llm.frames import (
+    LAST_ID,
+    broadcast_if_few,
+    counted,
+    id_order,
+    join_to_texts,
+    stored,
+    unused_name,
+    usual_tasks,
+)
 from modelframes.llm.texts import digest_of, list_array, text_function, text_of
 from modelframes.llm.vectors import bounds_of
 from modelframes.operators.relational import lookup
@@ -72,8 +81,8 @@ def drop_near_duplicates(
     """Keep exactly one row, one with the lowest id, of each class of ``near_duplicate_classes``, with all columns."""
     digest, copy = unused_name(docs, "digest"), unused_name(docs, "copy")
     copies = _texts_with_copies(docs, similarity, id_col, text_col)
-    copies = broadcast_if_few(copies.select("digest", F.struct("first_id", "leads")).toDF(digest, copy))
-    marked = docs.withColumn(digest, digest_of(text_of(text_col))).join(copies, digest, "left")
+    copies = copies.select("digest", F.struct("first_id", "leads")).toDF(digest, copy)
+    marked = join_to_texts(docs.withColumn(digest, digest_of(text_of(text_col))), copies, digest, "left")
     leaders = marked.where(F.col(copy)["leads"] & (F.col(copy)["first_id"] == id_order(id_col)))
     return marked.where(F.col(copy).isNull()).union(leaders.dropDuplicates([digest])).drop(digest, copy)
 
@@ -100,7 +109,7 @@ def _texts_with_copies(docs: DataFrame, similarity: Similarity, id_col: str, tex
     candidates, _ = counted(members.join(broadcast_if_few(lowest.drop("n")), "bucket"))
 
     homes = candidates.groupBy("node").agg(F.min("lowest").alias("arena")).join(nodes.select("node", "digest"), "node")
-    texts = rows.join(broadcast_if_few(homes), "digest").select("node", "arena", "text").dropDuplicates(["node"])
+    texts = join_to_texts(rows, homes, "digest").select("node", "arena", "text").dropDuplicates(["node"])
     texts = stored(texts.withColumn("size", F.octet_length("text") + _TEXT_OVERHEAD), "candidate-texts")
 
     roots = broadcast_if_few(connected_components(_links_at_home(texts, similarity)))

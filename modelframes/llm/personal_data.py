@@ -216,7 +216,7 @@ class Finding(NamedTuple):
 
 
 def find_values(text: str) -> Iterator[Finding]:
-    """The valid values of a text, from left to right. A look-alike that is not valid hides no value that it overlaps."""
+    """The valid values of a text, from left to right. A mere look-alike hides no value that it overlaps."""
     position = 0
     while look_alike := _ANY_KIND.search(text, position):
         position = look_alike.start() + 1

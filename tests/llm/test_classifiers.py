@@ -5,7 +5,9 @@ import random
 import numpy as np
 import pytest
 
+from modelframes.llm import frames
 from modelframes.llm.frames import labeled_texts
+from modelframes.llm.model_files import load_text_model, save_text_model
 from modelframes.llm.quality import STATISTICS, document_statistics, fit_quality_model
 from modelframes.llm.subwords import SubwordBags
 from modelframes.llm.toxicity import PADDING, Training, fit_toxicity_model
@@ -52,9 +54,12 @@ def quality_case(spark):
     return fit_quality_model(docs, labels(spark, enumerate(marks), "quality")), texts, np.array(marks)
 
 
-def test_only_clear_labels_count(spark):
+@pytest.mark.parametrize("broadcast_rows", [frames.BROADCAST_ROWS, 0], ids=["broadcast", "sifted"])
+def test_only_clear_labels_count(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     docs = documents(spark, [(1, None), (2, "b"), (3, "c"), (4, "d"), (None, "e")])
     marks = labels(spark, [(1, 1), (1, 1), (2, 0), (2, 1), (3, 7), (4, None), (4, 0), (None, 1), (9, 1)], "mark")
+    marks = marks.withColumn("doc_id", marks["doc_id"].cast("int"))
     assert tuples(labeled_texts(docs, marks, "mark", "doc_id", "text")) == [(1, "", 1), (4, "d", 0)]
 
 
@@ -118,6 +123,14 @@ def test_odd_rows_get_scores_without_a_shuffle(spark, toxicity_model, quality_ca
         assert [row["score"] for row in scored] == pytest.approx([model.scores([r["text"] or ""])[0] for r in scored])
 
 
+def test_saved_models_give_the_same_scores(spark, output, toxicity_model, quality_case):
+    texts = ["", insulting(random.Random(19), INSULTS), *quality_case[1][:20]]
+    untaught = fit_toxicity_model(documents(spark, []), labels(spark, [], "toxic"))
+    for number, model in enumerate((toxicity_model, quality_case[0], untaught)):
+        save_text_model(spark, model, f"{output}/{number}.json")
+        assert np.array_equal(load_text_model(spark, f"{output}/{number}.json").scores(texts), model.scores(texts))
+
+
 @pytest.mark.parametrize("fit", [fit_toxicity_model, fit_quality_model])
 def test_without_both_classes_the_score_is_the_smoothed_share(spark, fit):
     docs = documents(spark, [(1, "some text"), (2, "MORE ###")])

@@ -85,7 +85,9 @@ def test_no_link_is_lost_when_crowds_are_cut_into_pieces(spark, monkeypatch):
     assert tuples(classes) == list(enumerate(lowest_linked(texts)))
 
 
-def test_exactly_one_row_of_each_class_stays_with_its_columns(spark):
+@pytest.mark.parametrize("broadcast_rows", [frames.BROADCAST_ROWS, 0], ids=["broadcast", "sifted"])
+def test_exactly_one_row_of_each_class_stays_with_its_columns(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     generator = random.Random(8)
     long = prose(generator, 60_000)
     rows = [*ODD_ROWS, (9, long), (8, with_words_changed(generator, long, 300)), (7, "A  ROW delivered\ntwice")]
