@@ -7,14 +7,17 @@ import string
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelframes.functions.columns import column, let
-from modelframes.llm.frames import unused_name
+from modelframes.llm.frames import stored, unused_name
+from modelframes.llm.sieve import Sieve, sifted_join
 from modelframes.llm.suffix_automaton import ROOT, SuffixAutomaton
-from modelframes.llm.texts import digest_of, text_function, text_of
-from modelframes.operators.relational import RunningSum, lookup, with_running_sums
+from modelframes.llm.texts import Words, digest_of, text_function, text_of
+from modelframes.llm.vectors import window_hashes
+from modelframes.operators.relational import RunningSum, with_running_sums
 from modelframes.session import materialize, union_all
 
 # An automaton takes about a hundred times the bytes of its items.
@@ -45,27 +48,22 @@ def find_contamination(
     words, from 0 and the end excluded; ``longest_match``, the words of the longest quotation that ends in a window;
     and ``item_ids``, the items with an occurring window, as sorted strings.
 
-    The items are cut into shards of about ``shard_bytes``. Each shard is broadcast, built into an automaton, and has
-    all documents streamed through it. One shard takes one pass and no shuffle. Every further shard takes one more
-    pass, whose findings are joined to the documents.
+    The items are cut into shards of about ``shard_bytes``, each of which is broadcast and built into an automaton. All
+    documents stream through the first, without a shuffle. The others get only the distinct texts that may hold one of
+    their windows, so the corpus is read at most three times however many shards there are.
 
     A null text has no words. Items that share an id count as one, and an item without an id hits but is not listed.
     """
     if width < 1:
         raise ValueError("A window has at least one word.")
-    shards = _shards(items, item_id_col, item_text_col, shard_bytes)
-    search, *further_searches = (_search(shard, width) for shard in shards)
+    first_shard, *further_shards = _shards(items, item_id_col, item_text_col, shard_bytes)
     found, digest, more = (unused_name(docs, name) for name in ("found", "digest", "more"))
-    result = docs.withColumn(found, search(text_of(text_col)))
-
-    findings = F.array(found)
-    if further_searches:
-        texts = docs.select(text_of(text_col).alias("text"))
-        hits = union_all(texts.select("text", other("text").alias("found")) for other in further_searches)
-        per_text = hits.where(F.size("found.spans") > 0).groupBy(digest_of(F.col("text")).alias(digest))
-        keyed = result.withColumn(digest, digest_of(text_of(text_col)))
-        result = lookup(keyed, per_text.agg(F.collect_set("found").alias(more)), digest)
+    text, findings = text_of(text_col), F.array(found)
+    if further_shards:
+        further = _findings_by_digest(docs.select(text.alias("text")), further_shards, width)
+        docs = sifted_join(docs.withColumn(digest, digest_of(text)), further.toDF(digest, more), digest, "left")
         findings = F.coalesce(F.concat(findings, more), findings)
+    result = docs.withColumn(found, _search(first_shard, width)(text))
 
     def merged(name: str) -> Column:
         return F.sort_array(F.flatten(findings[name]))
@@ -173,6 +171,40 @@ def _search(shard: DataFrame, width: int) -> Callable[[Column], Column]:
     return text_function(search, _FOUND)
 
 
+def _findings_by_digest(texts: DataFrame, shards: Sequence[DataFrame], width: int) -> DataFrame:
+    """A stored table with the digest of each text that the shards hit, and what each of them found in it."""
+    may_quote = _screen(union_all(shards), width)
+    suspects = stored(texts.where(may_quote("text")).distinct(), "suspect-texts")
+    digest = digest_of(F.col("text")).alias("digest")
+    hits = union_all(suspects.select(digest, _search(shard, width)("text").alias("found")) for shard in shards)
+    return materialize(hits.where(F.size("found.spans") > 0).groupBy("digest").agg(F.collect_list("found")))
+
+
+def _screen(items: DataFrame, width: int) -> Callable[[Column], Column]:
+    """A column function that is true for every text that holds a window of the items, and for few others."""
+
+    def windows_of(item: str) -> tuple[int, np.ndarray]:
+        hashes = Words.of([_normalized(item).decode()]).hashes()
+        length = min(width, len(hashes))
+        return length, window_hashes(hashes, length).view(np.int64)
+
+    windowed = text_function(lambda texts: list(map(windows_of, texts)), "length int, hashes array<bigint>")
+    windows = materialize(items.select(windowed("text").alias("windows")).select("windows.*").where("length > 0"))
+    lengths, n_windows = windows.agg(F.collect_set("length"), F.sum(F.size("hashes"))).first()
+    sieve = Sieve(windows.select(F.explode("hashes")), n_windows or 0)
+
+    def may_quote(texts: list[str]) -> np.ndarray:
+        words = Words.of([_normalized(text).decode() for text in texts])
+        hashes, suspected = words.hashes(), np.zeros(len(texts), bool)
+        for length in lengths:
+            starts = words.window_starts(length)
+            admitted = starts[sieve.admits(window_hashes(hashes, length)[starts])]
+            suspected[np.searchsorted(words.bounds, admitted, "right") - 1] = True
+        return suspected
+
+    return text_function(may_quote, "boolean")
+
+
 def _joined_spans(spans: Column) -> Column:
     """Join the sorted spans that overlap or touch. With the ends sorted too, a gap is a start beyond the end before."""
 

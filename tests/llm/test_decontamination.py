@@ -67,6 +67,22 @@ def test_hits_equal_brute_force(spark, shard_bytes):
     assert 50 < sum(row["n_hit"] > 0 for row in found) < 150
 
 
+def test_many_shards_do_not_mean_many_passes_over_the_corpus(spark):
+    generator, n_read = random.Random(11), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    items = [(number, prose(generator, 30)) for number in range(8)]
+    texts = [f"{prose(generator, 20)} {item}" for _, item in items] + [prose(generator, 50) for _ in range(40)]
+    docs = documents(spark, enumerate(texts))
+    found = find_contamination(docs.mapInArrow(counting, docs.schema), benchmark(spark, items), shard_bytes=200)
+    assert tuples(found, "doc_id", "item_ids") == [(number, [str(number)] * (number < 8)) for number in range(48)]
+    assert n_read.value == 3 * len(texts)
+
+
 def test_quotations_are_cut_and_mostly_quoted_documents_go(spark):
     item, own = "one two three four five six seven eight nine ten eleven twelve", "é " * 20
     rows = [(1, f"{own}«{own} {item.upper()}!"), (2, f"So: {item}"), (3, own + item.partition(" ten")[0]), (4, None)]
