@@ -7,6 +7,7 @@ as empty and stay null, null ids are ids like any other, and no documents give n
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from modelframes.llm.frames import stored
 from modelframes.llm.near_duplicates import drop_near_duplicates
 from modelframes.llm.pseudonyms import pseudonymize
 from modelframes.llm.queries import GOOD_FROM, pseudonym_secret, quality_model, read_corpus_table, training_pieces
+from modelframes.session import build_session
+from modelframes.sources.files import read_document
+from modelframes.sources.output import OutputFolder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +68,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but each stage is one commit in ``output``, and a rerun goes on after the last that was finished.
+
+    A commit holds the stage's table and a ``summary.json`` with the rows that came and went. An output folder belongs
+    to one input folder, whose tables must stay as they are until the run is complete.
+    """
+    folder, docs = OutputFolder(spark, output), read_corpus_table(spark, sf_dir, "documents")
+    if any(read_document(spark, path)["input"] != sf_dir for path in folder.paths("summary.json")):
+        raise ValueError(f"{output} holds the stages of another input.")
+    for name, stage in STAGES:
+        if not folder.paths(name):
+            with folder.commit() as commit:
+                kept = commit.table(name, stage(spark, docs, sf_dir))
+                counts = {"rows_in": docs.count(), "rows_out": kept.count()}
+                commit.document("summary.json", {"input": sf_dir, "stage": name, **counts})
+        docs = folder.latest(name)
+    return docs
+
+
 def _on_texts(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Let ``step`` drop rows and change texts, with other columns out of its reach. ``n_chars`` follows a change."""
     result = step(docs.select("text", F.struct(*map(column, docs.columns)).alias("row")))
@@ -73,3 +96,15 @@ def _on_texts(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFr
         columns["n_chars"] = F.when(F.col("text") != columns["text"], length).otherwise(columns["n_chars"])
     columns["text"] = F.col("text")
     return result.select(*[value.alias(name) for name, value in columns.items()])
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the stages' results; a rerun resumes there")
+    args = parser.parse_args()
+    run_into(build_session("corpus-pipeline"), args.input, args.output)
+
+
+if __name__ == "__main__":
+    main()
