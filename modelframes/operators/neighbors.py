@@ -27,8 +27,8 @@ QUERY = ("fold", "power", VECTOR)
 _NEIGHBORS = "array<struct<distance double, id bigint, label bigint>>"
 _FINDS = f"query_no bigint, neighbors {_NEIGHBORS}"
 _MIN_CELL_POINTS, _MAX_CELL_POINTS = 2_000, 200_000
-# The cells are drawn around a sample of this many points each, and the sample as a whole has at most so many values.
-_SAMPLE_POINTS_PER_CELL, _MAX_SAMPLE_VALUES = 64, 16_000_000
+# The cells are drawn around a sample of this many points each, and a task that cuts a cell gets about so many values.
+_SAMPLE_POINTS_PER_CELL, _SAMPLE_VALUES_PER_TASK = 64, 1_000_000
 
 
 def with_neighbors(
@@ -63,14 +63,9 @@ def nearest_neighbors(
 ) -> DataFrame:
     """The ``neighbors`` of every distinct query ``(fold, power, feature_vector)``, with both sides partitioned."""
     cells = _draw_cells(points, k, cell_points)
-
-    @F.arrow_udf("bigint")
-    def locate(vectors: pa.Array) -> pa.Array:
-        return pa.array(cells.locate(to_matrix(vectors)))
-
     points = _thinned(points, k)
     queries = queries.select(*QUERY).distinct().withColumn("query_no", F.monotonically_increasing_id())
-    placings = [partial(materialize, side.withColumn("cell", locate(VECTOR))) for side in (points, queries)]
+    placings = [partial(materialize, side.withColumn("cell", _cell_of_vector(cells))) for side in (points, queries)]
     points, queries = concurrently(points.sparkSession, placings)
 
     def search(visits: DataFrame) -> DataFrame:
@@ -97,16 +92,48 @@ def _thinned(points: DataFrame, k: int) -> DataFrame:
 
 
 def _draw_cells(points: DataFrame, k: int, cell_points: int | None) -> SpaceCells:
-    """Cells around a bounded sample of the distinct points. The sample affects only the balance, not the result."""
+    """Cells around a sample of the distinct points, which affects only their balance and not the result.
+
+    Tasks cut all cells side by side, several levels at a time, until there are enough for the points. Only the cuts are
+    collected: three numbers per cell.
+    """
     n_points, width = points.agg(F.count("*"), F.coalesce(F.max(F.size(VECTOR)), F.lit(1))).first()
     if cell_points is None:
         per_core = n_points // (2 * points.sparkSession.sparkContext.defaultParallelism)
         cell_points = min(max(per_core, _MIN_CELL_POINTS, 4 * k), _MAX_CELL_POINTS)
-    per_cell, largest = min(_SAMPLE_POINTS_PER_CELL, cell_points), _MAX_SAMPLE_VALUES // width
-    share = min(per_cell / cell_points, largest / max(n_points, 1))
-    sampled = within_share(F.xxhash64(VECTOR), share)
-    sample = points.where(sampled).select(VECTOR).distinct().limit(2 * largest).toArrow()
-    return SpaceCells.around(to_matrix(sample[VECTOR]) if len(sample) else np.zeros((0, width)), per_cell)[0]
+    per_cell = min(_SAMPLE_POINTS_PER_CELL, cell_points)
+    sampled = within_share(F.xxhash64(VECTOR), per_cell / cell_points)
+    sample = materialize(points.where(sampled).select(VECTOR).distinct())
+    n_wanted = sample.count() // per_cell
+    most_parts = max(_SAMPLE_VALUES_PER_TASK // (width * per_cell), 2)
+
+    cells = SpaceCells.uncut()
+    while (n_parts := min(n_wanted // len(cells), most_parts)) > 1:
+        n_levels = n_parts.bit_length() - 1
+        needed = within_share(F.xxhash64(VECTOR, F.lit(len(cells))), len(cells) * 2**n_levels / n_wanted)
+        cells = _cut_again(cells, sample.where(needed), n_levels)
+    return cells
+
+
+def _cut_again(cells: SpaceCells, sample: DataFrame, n_levels: int) -> SpaceCells:
+    """Halve every cell ``n_levels`` times, at the medians of the sampled points that lie in it."""
+
+    def cuts_of(own: pa.Table) -> pa.Table:
+        inner, _ = SpaceCells.around(to_matrix(own[VECTOR]), max(len(own) >> n_levels, 1))
+        nodes = cells.nodes_below(own["cell"][0].as_py(), len(inner.cuts))
+        return pa.table({"node": nodes, "axis": inner.axes, "cut": inner.cuts, "tie_cut": inner.tie_cuts})
+
+    by_cell = sample.withColumn("cell", _cell_of_vector(cells)).groupBy("cell")
+    cuts = by_cell.applyInArrow(cuts_of, "node bigint, axis bigint, cut double, tie_cut double").toArrow()
+    return cells.deepened(n_levels, *(values.to_numpy() for values in cuts.columns))
+
+
+def _cell_of_vector(cells: SpaceCells) -> Column:
+    @F.arrow_udf("bigint")
+    def locate(vectors: pa.Array) -> pa.Array:
+        return pa.array(cells.locate(to_matrix(vectors)))
+
+    return locate(VECTOR)
 
 
 def _visit_other_cells(cells: SpaceCells, reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,11 @@ class SpaceCells:
     cuts: np.ndarray
     tie_cuts: np.ndarray
 
+    @classmethod
+    def uncut(cls) -> SpaceCells:
+        """All of space as one cell."""
+        return cls(np.zeros(0, np.intp), np.zeros(0), np.zeros(0))
+
     @classmethod
     def around(cls, points: np.ndarray, min_points: int) -> tuple[SpaceCells, list[np.ndarray]]:
         """Halve the points while the halves keep ``min_points``. Also returns the points of each cell."""
@@ -33,6 +38,21 @@ class SpaceCells:
     def __len__(self) -> int:
         return len(self.cuts) + 1
 
+    def nodes_below(self, cell: int, n_cuts: int) -> np.ndarray:
+        """Where the cuts of a tree that divides one cell belong once this tree is deepened."""
+        places = np.arange(n_cuts)
+        levels = np.frexp(places + 1)[1].astype(np.int64) - 1
+        return places + (len(self.cuts) + cell) * 2**levels
+
+    def deepened(
+        self, n_levels: int, nodes: np.ndarray, axes: np.ndarray, cuts: np.ndarray, tie_cuts: np.ndarray
+    ) -> SpaceCells:
+        """The tree with further levels that hold these cuts. A node without one cuts at zero, as any cut is sound."""
+        n_added = len(self) * (2**n_levels - 1)
+        deeper = SpaceCells(*(np.pad(values, (0, n_added)) for values in (self.axes, self.cuts, self.tie_cuts)))
+        deeper.axes[nodes], deeper.cuts[nodes], deeper.tie_cuts[nodes] = axes, cuts, tie_cuts
+        return deeper
+
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
         nodes, rows, sums = np.zeros(len(points), np.intp), np.arange(len(points)), points.sum(axis=1)

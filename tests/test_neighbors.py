@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from modelframes.models.catalog import KNN
 from modelframes.models.training_set import TrainingSet
+from modelframes.operators import neighbors as neighbor_join
 from modelframes.operators.neighbors import nearest_neighbors
 from modelframes.roles import Roles
 from modelframes.session import small_table
@@ -71,6 +72,23 @@ def test_neighbors_are_exact(data, cloud, cell_points):
         assert [neighbor["id"] for neighbor in row["neighbors"]] == [row_id for _, row_id, _ in expected]
 
 
+def test_cells_stay_small_and_even_when_no_task_may_hold_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(neighbor_join, "_SAMPLE_VALUES_PER_TASK", 2 * 64 * 4)
+    vectors = np.random.default_rng(6).lognormal(size=(20_000, 2))
+    points = small_table(spark, [{"feature_vector": own} for own in vectors.tolist()], "feature_vector array<double>")
+    sizes = np.bincount(neighbor_join._draw_cells(points, 5, cell_points=250).locate(vectors))
+    assert len(sizes) == 64 and 150 < sizes.min() and sizes.max() < 600
+
+
+def test_neighbors_are_exact_in_cells_that_were_cut_again(data, cloud, monkeypatch):
+    monkeypatch.setattr(neighbor_join, "_SAMPLE_VALUES_PER_TASK", 3 * 3 * 4)
+    found = records(nearest_neighbors(data.cases().withColumn("power", F.lit(2)), data.rows, 4, cell_points=3))
+    assert len(found) == data.cases().select("fold", "feature_vector").distinct().count()
+    for row in found:
+        expected = by_all_pairs(cloud, row["feature_vector"], cloud[3] != row["fold"], 4, 2)
+        assert [neighbor["id"] for neighbor in row["neighbors"]] == [row_id for _, row_id, _ in expected]
+
+
 def test_a_shorter_reach_still_finds_most_neighbors(data, cloud):
     found = records(
         nearest_neighbors(data.cases().withColumn("power", F.lit(2)), data.rows, 5, reach=0.5, cell_points=80)
