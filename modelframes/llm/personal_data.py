@@ -18,7 +18,10 @@ Move = Callable[[int, int], int]
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 _MONTHS = "January February March April May June July August September October November December".split()
 _YEAR, _NUMBER, _DAY = "(?:19|20)[0-9]{2}", "[0-9]{1,2}", "[0-9]{1,2}(?:st|nd|rd|th)?"
-_MONTH = "(?:" + "|".join([*_MONTHS, *(name[:3] for name in _MONTHS)]) + ")"
+_MONTH_NAMES = "|".join([*_MONTHS, "Sept", *(name[:3] for name in _MONTHS)])
+_MONTH = f"(?:{_MONTH_NAMES}|{_MONTH_NAMES.upper()})"
+# These layouts begin with the month in some countries and with the day in others.
+_EITHER_ORDER = f"{_NUMBER}/{_NUMBER}/{_YEAR}|{_NUMBER}-{_NUMBER}-{_YEAR}"
 _HEX = "[0-9A-Fa-f]"
 # Thai and Lao, kana, Han and Hangul, whose words may touch a value without a space between.
 _UNSPACED = r"\u0e00-\u0eff\u3000-\u30ff\u3400-\u9fff\uac00-\ud7ff"
@@ -123,24 +126,34 @@ def _ipv6(value: str, move: Move) -> str | None:
     return _hexadecimal(value, move)
 
 
-def _date(order: str, value: str, move: Move) -> str | None:
-    """A day has one pseudonym in all layouts. ``order`` names the layout's fields as they follow each other."""
-    pieces = re.split(r"(\W+)", value)
+def _moved_day(day: date, earliest_in_month: int, move: Move) -> date:
+    while True:
+        day = date.fromordinal(_FIRST_DAY + move(day.toordinal() - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1))
+        if day.day >= earliest_in_month:
+            return day
+
+
+def _date(order: str, earliest_in_month: int, value: str, move: Move) -> str | None:
+    """A day has one pseudonym in all layouts that can show it. ``order`` names the fields as they follow each other."""
+    pieces = re.split(r"( of |\W+)", value)
     written = dict(zip(order.split(), pieces[::2]))
-    month, day = written["month"], written["day"].rstrip(string.ascii_lowercase)
+    month, day = written["month"].title(), written["day"].rstrip(string.ascii_lowercase)
     month_number = int(month) if month.isdigit() else [name[:3] for name in _MONTHS].index(month[:3]) + 1
     try:
-        ordinal = date(int(written["year"]), month_number, int(day)).toordinal()
+        original = date(int(written["year"]), month_number, int(day))
     except ValueError:
         return None
-    other = date.fromordinal(_FIRST_DAY + move(ordinal - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1))
+    if original.day < earliest_in_month:
+        return None
+    other = _moved_day(original, earliest_in_month, move)
 
     if month.isdigit():
         n_digits = min(len(month), len(day))
         spelled = {"month": str(other.month).zfill(n_digits)}
     else:
         n_digits = 2 if day.startswith("0") else 1
-        spelled = {"month": _MONTHS[other.month - 1][: None if month in _MONTHS else 3]}
+        name = _MONTHS[other.month - 1][: None if month in _MONTHS else 3]
+        spelled = {"month": name.upper() if written["month"].isupper() else name}
     ending = "" if day == written["day"] else _ordinal_ending(other.day)
     spelled |= {"day": str(other.day).zfill(n_digits) + ending, "year": str(other.year)}
     pieces[::2] = [spelled[field] for field in written]
@@ -168,8 +181,8 @@ class Kind(NamedTuple):
     pseudonym: Callable[[str, Move], str | None]
 
 
-def _date_kind(order: str, *layouts: str) -> Kind:
-    return Kind("date", "", "|".join(layouts), functools.partial(_date, order))
+def _date_kind(order: str, *layouts: str, earliest_in_month: int = 1) -> Kind:
+    return Kind("date", "", "|".join(layouts), functools.partial(_date, order, earliest_in_month))
 
 
 # Where several kinds are valid at one place, the first wins. Every repetition is bounded, so a search is linear.
@@ -190,15 +203,23 @@ KINDS = (
         _card,
     ),
     Kind("ssn", "", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _ssn),
-    _date_kind("year month day", f"{_YEAR}-{_NUMBER}-{_NUMBER}", f"{_YEAR}/{_NUMBER}/{_NUMBER}"),
-    _date_kind("day month year", rf"{_NUMBER}\.{_NUMBER}\.{_YEAR}", f"{_DAY}[ -]{_MONTH},?[ -]{_YEAR}"),
-    _date_kind("month day year", f"{_NUMBER}/{_NUMBER}/{_YEAR}", rf"{_MONTH}\.? {_DAY},? {_YEAR}"),
+    _date_kind("year month day", *(mark.join([_YEAR, _NUMBER, _NUMBER]) for mark in ("-", "/", r"\."))),
+    _date_kind("day month year", rf"{_NUMBER}\.{_NUMBER}\.{_YEAR}", f"{_DAY}(?: of |[ -]){_MONTH}[.,]?[ -]{_YEAR}"),
+    _date_kind("month day year", _EITHER_ORDER, rf"{_MONTH}\.? {_DAY},? {_YEAR}"),
+    # Only a day beyond the twelfth shows that it comes first, so its pseudonym must be such a day too.
+    _date_kind("day month year", _EITHER_ORDER, earliest_in_month=13),
     Kind("ip_address", "", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ipv4),
     Kind("ip_address", "", f"(?:{_HEX}{{1,4}}::?){{2,7}}{_HEX}{{1,4}}", _ipv6),
-    Kind("mac_address", "", f"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}", _hexadecimal),
+    Kind("mac_address", "", f"{_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}})", _hexadecimal),
     Kind("phone", r"\+1[ .-]?", r"(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}", _american_phone),
     Kind("phone", "", r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}", _american_phone),
-    Kind("phone", r"\+[2-9][ .-]?[0-9]", r"(?:[ .-]?[0-9]){7,12}", _characters),
+    Kind("phone", "", r"[2-9][0-9]{2} [2-9][0-9]{2}[ -][0-9]{4}", _american_phone),
+    Kind(
+        "phone",
+        r"\+[2-9][ .-]?[0-9](?: ?\(0\))?",
+        r"(?:[ .-]?[0-9]){7,12}|[0-9]? ?\([0-9]{2,4}\)(?:[ .-]?[0-9]){5,9}",
+        _characters,
+    ),
 )
 # Every value holds one of these characters.
 TELLTALE = r"[0-9@]|AKIA"
