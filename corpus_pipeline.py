@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelframes.functions.columns import column
-from modelframes.llm.decontamination import find_contamination, remove_contamination
+from modelframes.llm.decontamination import without_quotations
 from modelframes.llm.frames import stored
 from modelframes.llm.near_duplicates import drop_near_duplicates
 from modelframes.llm.pseudonyms import pseudonymize
@@ -36,9 +36,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the quotations of benchmark items, and drop the documents that consist mostly of them."""
+    """Cut out the quotations of benchmark items. Documents go that are mostly quoted, or still quote after the cut."""
     items = read_corpus_table(spark, sf_dir, "benchmark")
-    return _on_texts(docs, lambda texts: remove_contamination(find_contamination(texts, items)))
+    return _on_texts(docs, lambda texts: without_quotations(texts, items))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from modelframes.cli.arguments import Commands, option
 from modelframes.llm import pseudonyms
-from modelframes.llm.decontamination import find_contamination, remove_contamination
+from modelframes.llm.decontamination import without_quotations
 from modelframes.llm.fingerprints import fingerprint_texts
 from modelframes.llm.model_files import load_text_model, save_text_model
 from modelframes.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
@@ -99,8 +99,8 @@ def remove_repeats(docs: DataFrame, args: Namespace) -> None:
 )
 def decontaminate(docs: DataFrame, args: Namespace) -> None:
     """Cut out quotations of benchmark items, and drop the documents that consist mostly of them."""
-    marked = find_contamination(docs, docs.sparkSession.read.parquet(args.benchmark), args.words)
-    remove_contamination(marked, args.max_coverage).write.parquet(args.output)
+    items = docs.sparkSession.read.parquet(args.benchmark)
+    without_quotations(docs, items, args.words, args.max_coverage).write.parquet(args.output)
 
 
 @commands.taking(*_PATHS, option("--undo", "restore the original values", action="store_true"))

@@ -54,9 +54,54 @@ def find_contamination(
 
     A null text has no words. Items that share an id count as one, and an item without an id hits but is not listed.
     """
+    return _marked(docs, text_col, _shards(items, item_id_col, item_text_col, shard_bytes), width)
+
+
+def remove_contamination(marked: DataFrame, max_coverage: float = 0.5, text_col: str = "text") -> DataFrame:
+    """Apply the findings of ``find_contamination``: cut the hit spans out, and drop the documents that are mostly hit.
+
+    A document goes if more than ``max_coverage`` of its words are hit. One without hits, null included, is unchanged.
+    """
+    text = text_of(text_col)
+    starts = F.concat(F.array(F.lit(0)), "hit_spans.end")
+    ends = F.concat("hit_spans.start", F.array(F.octet_length(text)))
+
+    def between_spans(data: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+
+    remains = F.array_join(let(text.cast("binary"), between_spans), "")
+    kept = marked.where(F.col("n_hit") <= max_coverage * F.col("n_words"))
+    return kept.withColumn(text_col, F.when(F.col("n_hit") > 0, remains).otherwise(column(text_col)))
+
+
+def without_quotations(
+    docs: DataFrame,
+    items: DataFrame,
+    width: int = 10,
+    max_coverage: float = 0.5,
+    text_col: str = "text",
+    item_id_col: str = "item_id",
+    item_text_col: str = "text",
+    shard_bytes: int = SHARD_BYTES,
+) -> DataFrame:
+    """Find and remove contamination, so that no text of the result holds any window of the items.
+
+    A cut brings the words on its two sides together, which can complete another quotation. The texts that were cut are
+    therefore searched again, and a document that is hit then goes too. Nulls and added columns are as in the two steps.
+    """
+    shards = _shards(items, item_id_col, item_text_col, shard_bytes)
+    cut = remove_contamination(_marked(docs, text_col, shards, width), max_coverage, text_col)
+    if len(shards) > 1:
+        cut = stored(cut, "cut-texts")
+    remains = F.when(F.col("n_hit") > 0, column(text_col)).alias("remains")
+    searched = _marked(cut.select(remains, F.struct(*map(column, cut.columns)).alias("row")), "remains", shards, width)
+    return searched.where("n_hit = 0").select("row.*")
+
+
+def _marked(docs: DataFrame, text_col: str, shards: Sequence[DataFrame], width: int) -> DataFrame:
     if width < 1:
         raise ValueError("A window has at least one word.")
-    first_shard, *further_shards = _shards(items, item_id_col, item_text_col, shard_bytes)
+    first_shard, *further_shards = shards
     found, digest, more = (unused_name(docs, name) for name in ("found", "digest", "more"))
     text, findings = text_of(text_col), F.array(found)
     if further_shards:
@@ -78,23 +123,6 @@ def find_contamination(
     return result.withColumns(summary).withColumn("n_hit", n_hit).drop(found, digest, more)
 
 
-def remove_contamination(marked: DataFrame, max_coverage: float = 0.5, text_col: str = "text") -> DataFrame:
-    """Apply the findings of ``find_contamination``: cut the hit spans out, and drop the documents that are mostly hit.
-
-    A document goes if more than ``max_coverage`` of its words are hit. One without hits, null included, is unchanged.
-    """
-    text = text_of(text_col)
-    starts = F.concat(F.array(F.lit(0)), "hit_spans.end")
-    ends = F.concat("hit_spans.start", F.array(F.octet_length(text)))
-
-    def between_spans(data: Column) -> Column:
-        return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
-
-    remains = F.array_join(let(text.cast("binary"), between_spans), "")
-    kept = marked.where(F.col("n_hit") <= max_coverage * F.col("n_words"))
-    return kept.withColumn(text_col, F.when(F.col("n_hit") > 0, remains).otherwise(column(text_col)))
-
-
 class _Quotations:
     """An automaton over the words of some items, whose states know the windows that they hold."""
 
@@ -108,11 +136,12 @@ class _Quotations:
         for state in order:
             if automaton.lengths[automaton.links[state]] >= width:
                 holders[state] = holders[automaton.links[state]]
-        self._windows: dict[int, set[tuple[int, str | None]]] = defaultdict(set)
+        # The items that have a window, by the window's state and length.
+        self._windows: dict[int, dict[int, set[str | None]]] = defaultdict(dict)
         for item_id, words in worded:
-            window = min(width, len(words)), item_id
-            for _, _, state in automaton.matches(words, window[0]):
-                self._windows[holders[state]].add(window)
+            length = min(width, len(words))
+            for _, _, state in automaton.matches(words, length):
+                self._windows[holders[state]].setdefault(length, set()).add(item_id)
 
         # For each state, the nearest one with windows along its links, itself included.
         self._nearest = [ROOT] * len(holders)
@@ -123,14 +152,14 @@ class _Quotations:
         """The text's number of words, its longest quotation, the items that it quotes, and the runs of hit words."""
         normalized = _normalized(text)
         words = normalized.split()
-        longest, item_ids, runs = 0, set(), []
+        longest, occurring, runs = 0, set(), []
         for end, matched, state in self._automaton.matches(words, self._shortest):
             first = end
             while (state := self._nearest[state]) != ROOT:
-                for length, item_id in self._windows[state]:
+                for length in self._windows[state]:
                     if length <= matched:
                         first = min(first, end - length)
-                        item_ids.add(item_id)
+                        occurring.add((state, length))
                 state = self._automaton.links[state]
             if first < end:
                 longest = max(longest, matched)
@@ -140,6 +169,7 @@ class _Quotations:
 
         places = [word.span() for word in re.finditer(b"[^ ]+", normalized)] if runs else []
         spans = [(places[first][0], places[end - 1][1], first, end) for first, end in runs]
+        item_ids = set().union(*(self._windows[state][length] for state, length in occurring))
         return len(words), longest, sorted(item_ids - {None}), spans
 
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from modelframes.llm.decontamination import SHARD_BYTES, find_contamination, remove_contamination
+from modelframes.llm.decontamination import SHARD_BYTES, find_contamination, remove_contamination, without_quotations
 from modelframes.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpus import ODD_ROWS, Document, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, executed_plan, records, tuples
@@ -94,6 +94,26 @@ def test_quotations_are_cut_and_mostly_quoted_documents_go(spark):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+@pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 10], ids=["one shard", "several shards"])
+def test_a_cut_does_not_leave_a_quotation_that_it_spliced_together(spark, shard_bytes):
+    items, own = benchmark(spark, [(1, "a b c d"), (2, "p q r s")]), "own " * 10
+    rows = [(101, f"{own}a b p q r s c d"), (102, f"{own}a b p q r s d"), *ODD_ROWS]
+    docs = with_clashing_columns(documents(spark, rows))
+    cut_once = remove_contamination(find_contamination(docs.where("doc_id = 101"), items, width=4))
+    assert cut_once.first().text == f"{own}a b  c d"
+
+    cleaned = without_quotations(docs, items, width=4, shard_bytes=shard_bytes)
+    expected = [(102, f"{own}a b  d"), *ODD_ROWS]
+    assert_same_rows(tuples(cleaned, "doc_id", "text", "found"), [(*row, "own found") for row in expected])
+
+
+def test_thousands_of_items_may_share_a_window_that_a_text_repeats(spark):
+    stem = "which of the following is the best answer to the question below"
+    items = benchmark(spark, [(number, f"{stem} number {number}") for number in range(10_000)])
+    found = find_contamination(documents(spark, [(1, f"{stem} then " * 10_000)]), items).first()
+    assert (found.n_hit, found.item_ids) == (120_000, sorted(map(str, range(10_000))))
+
+
 def test_a_long_text_may_have_very_many_hits(spark):
     marked = find_contamination(documents(spark, [(1, "é quoted x " * 100_000)]), benchmark(spark, [(1, "Quoted")]))
     assert tuples(remove_contamination(marked), "n_hit", "text") == [(100_000, "é  x " * 100_000)]
