@@ -6,6 +6,7 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from itertools import batched, chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,7 @@ _NORMAL_FORM = bytes.maketrans(
     string.ascii_uppercase.encode() + _SEPARATORS, string.ascii_lowercase.encode() + b" " * len(_SEPARATORS)
 )
 _SPANS = "array<struct<start: int, end: int, first_word: int, end_word: int>>"
-_FOUND = f"n_words bigint, longest_match bigint, item_ids array<string>, spans {_SPANS}"
+_FOUND = f"n_words bigint, longest_match bigint, item_ids array<string>, spans {_SPANS}, splices boolean"
 
 
 def find_contamination(
@@ -90,15 +91,18 @@ def without_quotations(
     therefore searched again, and a document that is hit then goes too. Nulls and added columns are as in the two steps.
     """
     shards = _shards(items, item_id_col, item_text_col, shard_bytes)
-    cut = remove_contamination(_marked(docs, text_col, shards, width), max_coverage, text_col)
-    if len(shards) > 1:
-        cut = stored(cut, "cut-texts")
+    if len(shards) == 1:
+        # A single automaton knows all cuts, so it has searched what remains in the same call.
+        return remove_contamination(_marked(docs, text_col, shards, width, drop_spliced=True), max_coverage, text_col)
+    cut = stored(remove_contamination(_marked(docs, text_col, shards, width), max_coverage, text_col), "cut-texts")
     remains = F.when(F.col("n_hit") > 0, column(text_col)).alias("remains")
     searched = _marked(cut.select(remains, F.struct(*map(column, cut.columns)).alias("row")), "remains", shards, width)
     return searched.where("n_hit = 0").select("row.*")
 
 
-def _marked(docs: DataFrame, text_col: str, shards: Sequence[DataFrame], width: int) -> DataFrame:
+def _marked(
+    docs: DataFrame, text_col: str, shards: Sequence[DataFrame], width: int, drop_spliced: bool = False
+) -> DataFrame:
     if width < 1:
         raise ValueError("A window has at least one word.")
     first_shard, *further_shards = shards
@@ -109,6 +113,8 @@ def _marked(docs: DataFrame, text_col: str, shards: Sequence[DataFrame], width:
         docs = sifted_join(docs.withColumn(digest, digest_of(text)), further.toDF(digest, more), digest, "left")
         findings = F.coalesce(F.concat(findings, more), findings)
     result = docs.withColumn(found, _search(first_shard, width)(text))
+    if drop_spliced:
+        result = result.where(~F.col(found)["splices"])
 
     def merged(name: str) -> Column:
         return F.sort_array(F.flatten(findings[name]))
@@ -148,10 +154,23 @@ class _Quotations:
         for state in order:
             self._nearest[state] = state if state in self._windows else self._nearest[automaton.links[state]]
 
-    def find(self, text: str) -> tuple[int, int, list[str], list[tuple[int, int, int, int]]]:
-        """The text's number of words, its longest quotation, the items that it quotes, and the runs of hit words."""
+    def find(self, text: str) -> tuple[int, int, list[str], list[tuple[int, int, int, int]], bool]:
+        """The fields of ``_FOUND``. The last says whether the words outside the spans, put together, hold a window."""
         normalized = _normalized(text)
         words = normalized.split()
+        longest, occurring, runs = self._hits(words)
+        if not runs:
+            return len(words), 0, [], [], False
+
+        places = [word.span() for word in re.finditer(b"[^ ]+", normalized)]
+        spans = [(places[first][0], places[end - 1][1], first, end) for first, end in runs]
+        item_ids = set().union(*(self._windows[state][length] for state, length in occurring))
+        gaps = batched([0, *chain.from_iterable(runs), len(words)], 2)
+        *_, new_runs = self._hits([word for first, end in gaps for word in words[first:end]])
+        return len(words), longest, sorted(item_ids - {None}), spans, bool(new_runs)
+
+    def _hits(self, words: Sequence[bytes]) -> tuple[int, set[tuple[int, int]], list[tuple[int, int]]]:
+        """The longest quotation, the state and length of each window that occurs, and the runs of hit words."""
         longest, occurring, runs = 0, set(), []
         for end, matched, state in self._automaton.matches(words, self._shortest):
             first = end
@@ -166,11 +185,7 @@ class _Quotations:
                 while runs and runs[-1][1] >= first:
                     first = min(first, runs.pop()[0])
                 runs.append((first, end))
-
-        places = [word.span() for word in re.finditer(b"[^ ]+", normalized)] if runs else []
-        spans = [(places[first][0], places[end - 1][1], first, end) for first, end in runs]
-        item_ids = set().union(*(self._windows[state][length] for state, length in occurring))
-        return len(words), longest, sorted(item_ids - {None}), spans
+        return longest, occurring, runs
 
 
 def _normalized(text: str) -> bytes:

@@ -107,6 +107,11 @@ def test_a_cut_does_not_leave_a_quotation_that_it_spliced_together(spark, shard_
     assert_same_rows(tuples(cleaned, "doc_id", "text", "found"), [(*row, "own found") for row in expected])
 
 
+def test_one_python_worker_per_task_does_both_searches(spark):
+    plan = executed_plan(without_quotations(documents(spark, ODD_ROWS).checkpoint(), benchmark(spark, [(1, "a b")])))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_thousands_of_items_may_share_a_window_that_a_text_repeats(spark):
     stem = "which of the following is the best answer to the question below"
     items = benchmark(spark, [(number, f"{stem} number {number}") for number in range(10_000)])
