@@ -8,10 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelframes.cli.arguments import Commands, option
+from modelframes.cli.arguments import Commands, key_and_value, option
 from modelframes.llm import pseudonyms
 from modelframes.llm.decontamination import without_quotations
+from modelframes.llm.filter_audit import audit_filters
+from modelframes.llm.filter_rules import RULES, Limits, judge_documents, with_marks
 from modelframes.llm.fingerprints import fingerprint_texts
+from modelframes.llm.hard_negatives import Mining, mine_hard_negatives
+from modelframes.llm.mixing import Mix, mixed_documents, plan_mix
 from modelframes.llm.model_files import load_text_model, save_text_model
 from modelframes.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from modelframes.llm.packing import Packing, assemble_sequences, pack_documents
@@ -21,7 +25,7 @@ from modelframes.llm.repeats import remove_repeated_passages
 from modelframes.llm.sharding import write_shards
 from modelframes.llm.token_store import write_token_store
 from modelframes.llm.toxicity import Training, fit_toxicity_model
-from modelframes.session import build_session
+from modelframes.session import build_session, small_table
 
 commands = Commands()
 
@@ -138,6 +142,57 @@ def store_tokens(docs: DataFrame, args: Namespace) -> None:
     write_token_store(docs, args.output, args.tokenizer, args.end_id)
 
 
+@commands.taking(
+    *_PATHS,
+    option("--weights", "SOURCE=WEIGHT; other sources are left out", nargs="+", type=key_and_value, required=True),
+    option("--volume", "words of the mix, as a multiple of the corpus's", type=float, default=Mix.volume),
+    option("--max-epochs", "how often a source may be repeated", type=float, default=Mix.max_epochs),
+    option("--seed", "chooses the documents that are rounded up", type=int, default=Mix.seed),
+)
+def mix(docs: DataFrame, args: Namespace) -> None:
+    """Repeat and leave out documents so that each value of the column source gets its share of the words."""
+    given = [{"source": source, "weight": float(weight)} for source, weight in args.weights]
+    weights = small_table(docs.sparkSession, given, "source string, weight double")
+    plan = plan_mix(docs, weights, Mix(args.volume, args.max_epochs, args.seed))
+    mixed_documents(docs, plan).write.parquet(args.output)
+
+
+@commands.taking(
+    *_PATHS,
+    option("--by", "SQL expression for the parts that are audited apart", default="''"),
+    option("--labels", "Parquet table of doc_id and labels of 0 or 1, whose losses are counted"),
+    option("--min-words", "fewest words of a text", type=int, default=Limits.min_words),
+    option("--min-distinct", "least percent of distinct words", type=int, default=Limits.min_distinct_percent),
+    option("--max-capitals", "most percent of capital letters", type=int, default=Limits.max_capital_percent),
+    option("--symbols", "regular expression that must not occur", default=Limits.symbols),
+)
+def audit(docs: DataFrame, args: Namespace) -> None:
+    """Count what the filters for short, repetitive, shouting, symbol-laden and copied texts remove in every order."""
+    limits = Limits(args.min_words, args.min_distinct, args.max_capitals, args.symbols)
+    judged, marks = judge_documents(docs, F.expr(args.by), limits), []
+    if args.labels:
+        labels = docs.sparkSession.read.parquet(args.labels)
+        marks = labels.drop("doc_id").columns
+        judged = with_marks(judged, labels, *marks)
+    losses = {f"{name}_lost": judged[name] for name in marks}
+    audit_filters(judged, {name: F.col(name) for name in RULES}, F.col("part"), losses).write.parquet(args.output)
+
+
+@commands.taking(
+    option("--input", "Parquet table of vec_id, embedding and label", required=True),
+    _PATHS[1],
+    option("--anchors", "SQL condition for the rows to mine for", required=True),
+    option("--positives", "positives per anchor", type=int, default=Mining.n_positives),
+    option("--negatives", "negatives per positive", type=int, default=Mining.n_negatives),
+    option("--min-percent", "lowest score of a negative, against its positive", type=int, default=Mining.min_percent),
+    option("--max-percent", "highest such score", type=int, default=Mining.max_percent),
+)
+def mine_negatives(vectors: DataFrame, args: Namespace) -> None:
+    """Write triplets of an anchor, a positive and a hard negative."""
+    mining = Mining(args.positives, args.negatives, args.min_percent, args.max_percent)
+    mine_hard_negatives(vectors, F.expr(args.anchors), mining).write.parquet(args.output)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = ArgumentParser("modelframes.llm", description="Prepare text for training language models.")
     commands.add_to(parser.add_subparsers(title="commands", metavar="COMMAND", required=True))

@@ -1,4 +1,4 @@
-"""Ready-made corpus queries over a folder with the tables ``documents``, ``labels`` and ``benchmark``."""
+"""Ready-made corpus queries over a folder with ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -10,6 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelframes.llm.decontamination import find_contamination
+from modelframes.llm.filter_audit import audit_filters
+from modelframes.llm.filter_rules import RULES, judge_documents, with_marks
+from modelframes.llm.hard_negatives import mine_hard_negatives
+from modelframes.llm.mixing import Mix, plan_mix
 from modelframes.llm.near_duplicates import near_duplicate_classes
 from modelframes.llm.packing import pack_documents
 from modelframes.llm.pseudonyms import pseudonymize
@@ -26,6 +30,8 @@ from modelframes.session import materialize, scratch_path, spread
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.5
 N_SHARDS = 40
+# The weights that the sources get in turn, by name.
+SOURCE_WEIGHTS = (3, 1, 2)
 # Spark hides settings with "secret" in their name from its logs.
 SECRET_SETTING = "spark.modelframes.pseudonyms.secret"
 _TRIAL_SECRET = "public, for trials only"
@@ -191,8 +197,97 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document gives to a weighted mix of 1.5 times the corpus, in at most two epochs."""
+    sources = read_corpus_table(spark, data_dir, "documents").select("source").distinct()
+    numbered = number_rows(sources, [], [F.col("source").asc_nulls_last()], "number")
+    weight = F.get(F.lit(list(SOURCE_WEIGHTS)), ((F.col("number") - 1) % len(SOURCE_WEIGHTS)).cast("int"))
+    plan = plan_mix(_texts(spark, data_dir, "source"), numbered.withColumn("weight", weight), Mix(1.5, max_epochs=2))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH worded AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT doc_id, part, concat(
+        if(len(words) < 100, 'A', ''),
+        if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(rank() OVER (PARTITION BY body ORDER BY doc_id NULLS LAST) > 1, 'E', '')
+    ) AS failed
+    FROM worded
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x
+), steps AS (
+    SELECT a.x || b.x || c.x || d.x || e.x AS filter_order, unnest([1, 2, 3, 4, 5]) AS step
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5
+), followed AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+           translate(failed, filter_order[:step - 1], '') <> failed AS gone
+    FROM judged, steps
+), counted AS (
+    SELECT part, filter_order, step,
+           count(*) FILTER (NOT gone AND NOT fails) AS kept,
+           count(*) FILTER (NOT gone AND fails) AS removed,
+           count(*) FILTER (gone AND fails) AS redundant,
+           count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+           count(*) FILTER (NOT gone AND fails AND is_good) AS good_lost,
+           count(*) FILTER (NOT gone AND fails AND is_toxic) AS toxic_lost
+    FROM followed LEFT JOIN (
+        SELECT doc_id, bool_or(quality = 1) AS is_good, bool_or(toxic = 1) AS is_toxic FROM labels GROUP BY doc_id
+    ) USING (doc_id)
+    GROUP BY part, filter_order, step
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM counted
+"""
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five filters remove in each of their 120 orders, and how many good and toxic texts go.
+
+    The filters are lettered: A drops short texts, B repetitive ones, C shouting, D symbols, and E copies.
+    """
+    judged = judge_documents(_texts(spark, data_dir, "lang"), F.col("lang"))
+    marked = with_marks(judged, read_corpus_table(spark, data_dir, "labels"), "quality", "toxic")
+    failures, losses = dict(zip("ABCDE", map(F.col, RULES))), {"good_lost": "quality", "toxic_lost": "toxic"}
+    audit = audit_filters(marked, failures, F.col("part"), {name: F.col(mark) for name, mark in losses.items()})
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+HARD_NEGATIVES_SQL = """
+WITH quantized AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT a.vec_id AS anchor_id, r.vec_id AS id, a.label = r.label AS is_alike,
+           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(a.vector, r.vector)]), 0)::BIGINT AS score
+    FROM quantized a JOIN quantized r ON a.vec_id <> r.vec_id
+    WHERE a.vec_id % 100 = 0
+), positives AS (
+    FROM scored WHERE is_alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, id) <= 5
+)
+SELECT anchor_id, p.id AS positive_id,
+       (row_number() OVER (PARTITION BY anchor_id, p.id ORDER BY n.score DESC, n.id))::INT AS rank,
+       n.id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.is_alike AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score
+QUALIFY rank <= 10
+"""
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten hard negatives for each of the five best positives of every hundredth embedding."""
+    return mine_hard_negatives(read_corpus_table(spark, data_dir, "embeddings"), is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *more), "doc_id")
 
 
 def _held_out(modulus: int, remainder: int) -> Column:

@@ -30,6 +30,11 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
+def words_of(text: Column) -> Column:
+    """What stands between ASCII white space, as an array."""
+    return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+
+
 def digest_of(text: Column) -> Column:
     """128 bits that stand for a text when equal texts are grouped or joined."""
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

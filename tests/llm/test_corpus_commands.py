@@ -108,3 +108,20 @@ def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, home, o
     assert [summary["rows_in"] - summary["rows_out"] for summary in summaries] == [1, 1, 1]
     with pytest.raises(ValueError, match="another input"):
         corpus_pipeline.run_into(spark, data_dir, output)
+
+
+def test_mixing_auditing_and_mining_commands(spark, home, run, tmp_path):
+    docs, richer = spark.read.parquet(f"{home}/documents.parquet"), str(tmp_path / "richer")
+    more = "string(doc_id % 2) AS source", "doc_id % 2 AS label", "array(doc_id / 10) AS embedding"
+    docs.selectExpr("*", *more).write.parquet(richer)
+
+    def result(line: str):
+        return spark.read.parquet(run(line, richer, str(tmp_path / line.split()[0])))
+
+    mixed = result("mix --weights 1=1 --volume 5")
+    assert tuples(mixed, "doc_id", "copy_no") == [(at, copy) for at in range(1, len(TEXTS), 2) for copy in (0, 1)]
+    audit = result(f"audit --labels {home}/labels.parquet").where("step = 1 AND filter = 'has_symbols'")
+    assert set(tuples(audit, "removed", "quality_lost", "toxic_lost")) == {(len(JUNK), 0, len(JUNK))}
+    spark.read.parquet(richer).withColumnRenamed("doc_id", "vec_id").write.parquet(richer := f"{richer}-vectors")
+    triplets = result("mine-negatives --anchors 'vec_id = 10' --positives 1 --negatives 2")
+    assert tuples(triplets, "positive_id", "rank", "negative_id") == [(46, 1, 41), (46, 2, 39)]

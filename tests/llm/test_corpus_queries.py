@@ -29,6 +29,7 @@ QUERIES = (
     queries.pseudonymized_texts,
     queries.quality_scores,
     queries.benchmark_overlap,
+    queries.source_mix,
 )
 
 
@@ -141,7 +142,7 @@ def test_each_stage_acts_on_its_own_cases_and_passes_odd_rows_and_columns(spark,
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
 def test_every_query_gives_a_row_per_document_of_empty_and_odd_tables(spark, output, rows):
-    docs = with_clashing_columns(documents(spark, rows))
+    docs = with_clashing_columns(documents(spark, rows)).withColumn("source", F.left("text", F.lit(1)))
     marks = {"quality": F.pmod(F.length("text"), 2), "toxic": F.pmod("doc_id", 2), "item_id": F.col("doc_id")}
     for name in ("documents", "labels", "benchmark"):
         docs.withColumns(marks).write.parquet(f"{output}/{name}.parquet")
