@@ -4,6 +4,9 @@ MLlib's ``LinearSVC`` knows two classes, no kernel and no probabilities, and nee
 all machines of all candidates and folds share a few dozen passes: Newton's method on a smoothed hinge loss (Chapelle,
 2007). Random Fourier features stand in for the radial kernel (Rahimi and Recht, 2007), and a sigmoid turns margins
 into probabilities (Platt, 1999).
+
+Training rows have wider margins than new ones, so sigmoids fitted to them would be too sure. Each machine therefore has
+stand-ins that are trained without one part of the rows each, and the sigmoid sees the margins that they give to those.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +23,7 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelframes.functions.arrays import VECTOR, lacks, to_matrix
+from modelframes.functions.arrays import VECTOR, lacks, scrambled, to_matrix
 from modelframes.functions.columns import nested_literal
 from modelframes.functions.scoring import normalized
 from modelframes.models.base import Classifier, Family, Params, confusion_of_cases, likeliest, map_vectors
@@ -35,6 +39,8 @@ _STEP_SIZES = np.array([0, 2, 1, 0.5, *0.25 ** np.arange(1, 10)])
 _MIN_FREQUENCIES, _FREQUENCIES_PER_FEATURE = 48, 4
 # Margins are counted in this many bins between -_MARGIN_RANGE and _MARGIN_RANGE to calibrate probabilities.
 _MARGIN_BINS, _MARGIN_RANGE = 512, 16.0
+# What a machine leaves out if it is no stand-in.
+_NO_PART = -1
 
 
 class Kernel(NamedTuple):
@@ -78,24 +84,35 @@ class SupportVectorClassifier(Classifier):
 
 @dataclass
 class _Machines:
-    """The machines that see the same rows through the same kernel: one row of ``weights`` per cost and class."""
+    """The machines of one fold and kernel: one row of ``weights`` per cost, class and part that is ``left_out``."""
 
     fold: int
     center: np.ndarray
     frequencies: np.ndarray | None
     costs: np.ndarray
+    left_out: np.ndarray
     class_nos: np.ndarray
     weights: np.ndarray
     max_iter: int
 
 
+@dataclass(frozen=True)
 class SvmFamily(Family[SvmSetting]):
     """``gamma`` is a number, ``auto`` (1 / features) or ``scale`` (that, over the variance of all feature values).
 
     ``n_frequencies`` Fourier frequencies approximate the radial kernel, by default four per feature and at least 48.
     A fit that has not converged after ``max_iter`` iterations ends there and logs a warning.
+
+    Probabilities are calibrated on the held-out margins of ``calibration_folds`` stand-ins, which share the scans of
+    the fit. With 0 there are none, and the training margins are used.
     """
 
+    calibration_folds: int = 3
+
+    def __post_init__(self) -> None:
+        if self.calibration_folds < 0 or self.calibration_folds == 1:
+            raise ValueError(f"calibration_folds must be 0 or at least 2, not {self.calibration_folds}")
+
     def _setting(self, params: Params, n_features: int) -> SvmSetting:
         if params["kernel"] not in ("linear", "rbf") or params["C"] <= 0:
             raise ValueError(f"C must be positive and kernel linear or rbf: {params}")
@@ -105,14 +122,17 @@ class SvmFamily(Family[SvmSetting]):
         return SvmSetting(float(params["C"]), kernel)
 
     def _fit(self, data: TrainingSet, setting: SvmSetting, fold: int) -> SupportVectorClassifier:
-        machines = _new_machines(data, fold, setting.kernel, [setting.c])
+        machines = _new_machines(data, fold, setting.kernel, [setting.c], self.calibration_folds)
         with data.cached() as cached, cached_batches(cached.rows) as batches:
             _train(batches, [machines])
-            (counts,) = _sum_over_rows(batches, [machines], lambda width: 2 * _MARGIN_BINS, _margin_counts)
-        classes = tuple(data.classes[at] for at in machines.class_nos)
-        sigmoids = np.array([_fit_sigmoid(*own.reshape(2, -1)) for own in counts])
+            on_left_out = self.calibration_folds > 0
+            (counts,) = _sum_over_rows(batches, [machines], lambda width: 2 * _MARGIN_BINS, _margin_counts, on_left_out)
+        is_final = machines.left_out == _NO_PART
+        classes = tuple(data.classes[at] for at in machines.class_nos[is_final])
+        pooled = counts.reshape(-1, len(classes), 2, _MARGIN_BINS).sum(axis=0)
+        sigmoids = np.array([_fit_sigmoid(*own) for own in pooled])
         return SupportVectorClassifier(
-            data.features, classes, machines.center, machines.frequencies, machines.weights, sigmoids
+            data.features, classes, machines.center, machines.frequencies, machines.weights[is_final], sigmoids
         )
 
     def _cross_validate(self, data: TrainingSet, settings: Sequence[SvmSetting], with_train: bool) -> DataFrame:
@@ -138,7 +158,7 @@ class SvmFamily(Family[SvmSetting]):
         return confusion_of_cases(data.cases(with_train), data.classes, len(settings), predict)
 
 
-def _new_machines(data: TrainingSet, fold: int, kernel: Kernel, costs: Sequence[float]) -> _Machines:
+def _new_machines(data: TrainingSet, fold: int, kernel: Kernel, costs: Sequence[float], n_parts: int = 0) -> _Machines:
     gamma, (center, variances) = kernel.gamma, data.moments[fold].pooled()
     if gamma == "scale":
         gamma = 1 / (len(center) * (variances.mean() + center.var()) or 1)
@@ -148,9 +168,9 @@ def _new_machines(data: TrainingSet, fold: int, kernel: Kernel, costs: Sequence[
         frequencies = np.random.default_rng(data.seed).normal(scale=np.sqrt(2 * gamma), size=shape)
     present = np.flatnonzero(data.moments[fold].counts)
     width = _embed(center[None], center, frequencies).shape[1]
-    weights = np.zeros((len(costs) * len(present), width))
-    of_machine = np.repeat(costs, len(present)), np.tile(present, len(costs))
-    return _Machines(fold, center, frequencies, *of_machine, weights, kernel.max_iter)
+    machines = list(product(costs, [_NO_PART, *range(n_parts)], present))
+    weights = np.zeros((len(machines), width))
+    return _Machines(fold, center, frequencies, *map(np.array, zip(*machines)), weights, kernel.max_iter)
 
 
 def _embed(vectors: np.ndarray, center: np.ndarray, frequencies: np.ndarray | None) -> np.ndarray:
@@ -193,7 +213,7 @@ def _newton_directions(batches: RDD, groups: Sequence[_Machines], smoothing: flo
     def derivatives(_: int, embedded: np.ndarray, signs: np.ndarray, margins: np.ndarray) -> np.ndarray:
         slopes = (1 + smoothing - signs * margins) / (2 * smoothing)
         gradients = -(signs * slopes.clip(0, 1)).astype(embedded.dtype) @ embedded
-        bends = (embedded.compress(on_bend, axis=0) for on_bend in (slopes > 0) & (slopes <= 1))
+        bends = (embedded.compress(on_bend, axis=0) for on_bend in (slopes > 0) & (slopes <= 1) & (signs != 0))
         return np.hstack([gradients, [(rows.T @ rows).ravel() / (2 * smoothing) for rows in bends]])
 
     directions = []
@@ -212,13 +232,14 @@ def _take_best_steps(
     """Move every machine by its best step size, and return the largest relative gain in each group."""
 
     def losses(group_no: int, embedded: np.ndarray, signs: np.ndarray, margins: np.ndarray) -> np.ndarray:
-        start, change = 1 + smoothing - signs * margins, signs * _margins(directions[group_no], embedded)
-        sums = []
-        for step in _STEP_SIZES:
-            shortfall = start - step * change
+        start = (1 + smoothing) * np.abs(signs) - signs * margins
+        change, sums = signs * _margins(directions[group_no], embedded), []
+        # Most rows lie beyond the margin at every step size, and add nothing.
+        for matters, own_start, own_change in zip(start > np.minimum(_STEP_SIZES.max() * change, 0), start, change):
+            shortfall = own_start.compress(matters) - _STEP_SIZES[:, None] * own_change.compress(matters)
             bent = shortfall.clip(0, 2 * smoothing)
             sums.append(np.einsum("ij,ij->i", bent, shortfall - bent / 2) / (2 * smoothing))
-        return np.column_stack(sums)
+        return np.array(sums)
 
     gains, summed_losses = [], _sum_over_rows(batches, groups, lambda _: len(_STEP_SIZES), losses)
     for group, direction, loss in zip(groups, directions, summed_losses):
@@ -238,15 +259,22 @@ def _sum_over_rows(
     groups: Sequence[_Machines],
     n_statistics: Callable[[int], int],
     statistics: Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+    on_left_out: bool = False,
 ) -> list[np.ndarray]:
-    """One scan that sums ``statistics(group_no, embedded, signs, margins)``, a row per machine, for every group."""
+    """One scan that sums ``statistics(group_no, embedded, signs, margins)``, a row per machine, for every group.
+
+    A sign is 0 for the rows that a machine leaves out or, with ``on_left_out``, for all others.
+    """
 
     def of_batch(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         vectors, class_nos = to_matrix(batch[VECTOR]), batch["class_no"].to_numpy()
+        draws = (scrambled(batch["id"].to_numpy().view(np.uint64)) >> 1).view(np.int64)
         for group_no, group in enumerate(groups):
             trains = lacks(batch["held_out"], group.fold)
             embedded = _embed(vectors[trains], group.center, group.frequencies)
             signs = np.where(group.class_nos[:, None] == class_nos[trains], 1.0, -1.0)
+            if n_parts := group.left_out.max() + 1:
+                signs *= (group.left_out[:, None] == draws[trains] % n_parts) == on_left_out
             yield statistics(group_no, embedded, signs, _margins(group.weights, embedded))
 
     shapes = [(len(group.weights), n_statistics(group.weights.shape[1])) for group in groups]
@@ -256,7 +284,8 @@ def _sum_over_rows(
 def _margin_counts(_: int, embedded: np.ndarray, signs: np.ndarray, margins: np.ndarray) -> np.ndarray:
     """Per machine, the histogram of the margins of the other classes' rows, followed by that of its own class's."""
     bins = ((margins / _MARGIN_RANGE + 1) * _MARGIN_BINS / 2).clip(0, _MARGIN_BINS - 1).astype(int)
-    return np.array([np.bincount(own, minlength=2 * _MARGIN_BINS) for own in bins + _MARGIN_BINS * (signs > 0)])
+    slots = bins + _MARGIN_BINS * (signs > 0)
+    return np.array([np.bincount(own, counted, 2 * _MARGIN_BINS) for own, counted in zip(slots, np.abs(signs))])
 
 
 def _fit_sigmoid(negatives: np.ndarray, positives: np.ndarray) -> np.ndarray:
