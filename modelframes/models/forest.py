@@ -7,9 +7,9 @@ largest forest once and reads all such candidates off it.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import accumulate
 
 import numpy as np
@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelframes.functions.arrays import to_byte_matrix, to_lists
-from modelframes.models.base import Classifier, Family, Params, likeliest
+from modelframes.functions.arrays import VECTOR, to_lists, to_matrix
+from modelframes.models.base import Classifier, Family, Params, fold_confusion, likeliest
+from modelframes.models.shipping import Shipped
 from modelframes.models.training_set import TrainingSet
-from modelframes.models.trees.bins import DEFAULT_BINS, CellCounts, bins_of_vector
+from modelframes.models.trees.bins import DEFAULT_BINS, CellCounts
 from modelframes.models.trees.groves import grow_groves
 from modelframes.models.trees.nodes import Grove, grafted
 from modelframes.models.trees.shards import ShardedForest, sharded_votes
@@ -39,7 +40,6 @@ _FORESTS_AT_ONCE = 2
 class Forest(Classifier):
     """The crowns of the trees as arrays, and the table of ``branches`` that continue their leaves, with its sizes."""
 
-    edges: np.ndarray
     crown: np.ndarray
     roots: np.ndarray
     bundles: np.ndarray
@@ -53,43 +53,50 @@ class Forest(Classifier):
 
     def score_selections(self, rows: DataFrame, selections: Sequence[Selection]) -> DataFrame:
         """Every row once per selection (``setting_no``), with the mean class shares of the leaves that it reaches."""
-        return self.score_bins(rows.withColumn("_bins", bins_of_vector(self.edges)), "_bins", selections).drop("_bins")
-
-    def score_bins(self, rows: DataFrame, bins: str, selections: Sequence[Selection]) -> DataFrame:
-        """The same for rows whose features are binned already."""
-        vote = self._vote_by_broadcast if self.branch_bytes <= self.broadcast_bytes else self._vote_by_shuffle
-        return vote(rows, bins, selections).withColumn("prediction", likeliest(self.classes, "probabilities"))
-
-    def _vote_by_broadcast(self, rows: DataFrame, bins: str, selections: Sequence[Selection]) -> DataFrame:
-        roots, branches = self.roots, self.branches.select("bundle", "nodes").collect()
-        nodes = rows.sparkSession.sparkContext.broadcast(grafted(self.crown, self.bundles, branches))
+        is_small = self.crown.nbytes + self.branch_bytes <= self.broadcast_bytes or not self.branch_bytes
+        voted = (self._vote_by_broadcast if is_small else self._vote_by_shuffle)(rows, tuple(selections))
+        return voted.withColumn("prediction", likeliest(self.classes, "probabilities"))
+
+    @cached_property
+    def _ballots(self) -> dict[tuple[Selection, ...], Shipped[Ballot]]:
+        """What has been broadcast, so that a forest which scores again is neither read nor sent again."""
+        return {}
+
+    def _vote_by_broadcast(self, rows: DataFrame, selections: tuple[Selection, ...]) -> DataFrame:
+        if selections not in self._ballots:
+            nodes = grafted(self.crown, self.bundles, self.branches.select("bundle", "nodes").collect())
+            set_up = partial(Ballot, roots=self.roots, selections=selections)
+            self._ballots[selections] = Shipped(rows.sparkSession, nodes, set_up, 2 * nodes.nbytes)
+        ballot, n_trees = self._ballots[selections], len(self.roots)
 
         @F.arrow_udf("array<array<double>>")
-        def mean_votes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ballot = Ballot(nodes.value, roots, selections)
-            return (to_lists(ballot.tally(to_byte_matrix(batch), np.arange(len(roots)))) for batch in batches)
+        def mean_votes(vectors: pa.Array) -> pa.Array:
+            return to_lists(ballot.get().tally(to_matrix(vectors), np.arange(n_trees)))
 
-        votes = mean_votes.asNondeterministic()(bins)
+        votes = mean_votes.asNondeterministic()(VECTOR)
         return rows.select("*", F.posexplode(votes).alias("setting_no", "probabilities"))
 
-    def _vote_by_shuffle(self, rows: DataFrame, bins: str, selections: Sequence[Selection]) -> DataFrame:
+    def _vote_by_shuffle(self, rows: DataFrame, selections: tuple[Selection, ...]) -> DataFrame:
         per_core = self.branch_bytes // rows.sparkSession.sparkContext.defaultParallelism
         bundles_per_shard = max(min(self.broadcast_bytes, per_core) // self.largest_bundle_bytes, 1)
         sharded = ShardedForest(self.crown, self.roots, self.bundles, bundles_per_shard, selections)
-        means = sharded_votes(sharded, rows.select(F.col(bins).alias("bins")).distinct(), self.branches)
-        return lookup(rows, means.withColumnRenamed("bins", bins), bins)
+        return lookup(rows, sharded_votes(sharded, rows.select(VECTOR).distinct(), self.branches), VECTOR)
 
 
 @dataclass(frozen=True)
 class TreeFamily(Family[Grove]):
     """One tree on all rows and features or, if the family has ``n_estimators``, a forest on bootstrap samples.
 
-    Each feature is cut into up to ``max_bins`` bins, at most 256, between which the trees may split. ``branch_values``
-    bounds what one task holds, cells times classes times features per split, and ``wave_cells`` what one shuffle moves,
-    cells times trees. Those two change how a tree is computed, not the tree.
+    Each feature is cut into up to ``max_bins`` bins, at most 256, between which the trees are split first. Leaves that
+    are still impure are then binned anew on their raw values, so a tree can split anywhere. Without ``refine_leaves``
+    they stay impure, and with few features a fit then stops growing with the table.
+
+    ``branch_values`` bounds what one task holds, cells times classes times features per split, and ``wave_cells`` what
+    one shuffle moves, cells times trees. Those two change how a tree is computed, not the tree.
     """
 
     max_bins: int = DEFAULT_BINS
+    refine_leaves: bool = True
     branch_values: int = 8_000_000
     wave_cells: int = 1_000_000_000
 
@@ -98,30 +105,32 @@ class TreeFamily(Family[Grove]):
         n_trees, depth = params.get("n_estimators", 1), DEEPEST if params["max_depth"] is None else params["max_depth"]
         if criterion not in CRITERIA or min(n_trees, depth, min_leaf) < 1:
             raise ValueError(f"criterion must be one of {CRITERIA}, and counts must be positive: {params}")
+        if depth > DEEPEST:
+            raise ValueError(f"max_depth must not exceed {DEEPEST}: {params}")
         return Grove(
             bootstrap="n_estimators" in params,
             features_per_split=_features_per_split(params.get("max_features"), n_features),
             criterion=criterion,
             min_samples_leaf=min_leaf,
             n_trees=n_trees,
-            max_depth=min(depth, DEEPEST),
+            max_depth=depth,
             min_samples_split=max(params["min_samples_split"], 2 * min_leaf),
             n_bins=self.max_bins,
         )
 
     def _fit(self, data: TrainingSet, setting: Grove, fold: int) -> Forest:
-        return self._grow(data, CellCounts.of(data, [fold], self.max_bins), [setting])[fold]
+        return self._grow(data, [fold], [setting])[fold]
 
     def _cross_validate(self, data: TrainingSet, settings: Sequence[Grove], with_train: bool) -> DataFrame:
-        counts = CellCounts.of(data, data.folds, self.max_bins)
         groves, selections = _covering_groves(settings)
         scorings = [
-            partial(forest.score_bins, counts.cases(with_train).where(F.col("fold") == fold), "bins", selections)
-            for fold, forest in self._grow(data, counts, groves).items()
+            partial(forest.score_selections, data.cases(with_train).where(F.col("fold") == fold), selections)
+            for fold, forest in self._grow(data, data.folds, groves).items()
         ]
-        return counts.confusion(union_all(concurrently(data.spark, scorings, _FORESTS_AT_ONCE)), with_train)
+        return fold_confusion(union_all(concurrently(data.spark, scorings, _FORESTS_AT_ONCE)))
 
-    def _grow(self, data: TrainingSet, counts: CellCounts, groves: Sequence[Grove]) -> dict[int, Forest]:
+    def _grow(self, data: TrainingSet, folds: Sequence[int], groves: Sequence[Grove]) -> dict[int, Forest]:
+        counts = CellCounts.of(data, folds, self.max_bins, with_values=self.refine_leaves)
         crowns, branches = grow_groves(counts, groves, data.seed, self.branch_values, self.wave_cells)
         measured = branches.groupBy("fold").agg(F.sum("size"), F.max("size")).collect()
         sizes = {fold: own_sizes for fold, *own_sizes in measured}

@@ -1,0 +1,38 @@
+"""Sending a model to the Python workers such that each of them sets it up once, however many jobs use it."""
+
+from __future__ import annotations
+
+import sys
+import uuid
+from collections.abc import Callable
+from types import ModuleType
+from typing import Any, Generic, TypeVar
+
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+# A worker forgets the models that it has not used for the longest once they take this many bytes.
+WORKER_BYTES = 512 << 20
+_HOLDER = "modelframes_worker_models"
+
+
+class Shipped(Generic[T]):
+    """A broadcast ``value`` of a checked size, and what ``set_up`` makes of it, which takes about ``n_bytes``."""
+
+    def __init__(self, spark: SparkSession, value: Any, set_up: Callable[[Any], T], n_bytes: int) -> None:
+        self._broadcast, self._key = spark.sparkContext.broadcast(value), uuid.uuid4().hex
+        self._set_up, self._n_bytes = set_up, n_bytes
+
+    def get(self) -> T:
+        """Call this in a task.
+
+        A worker drops a broadcast as soon as it runs a task without it, and this module's globals arrive anew with
+        every task. So what has been set up is kept in a module of the worker's own.
+        """
+        kept = vars(sys.modules.setdefault(_HOLDER, ModuleType(_HOLDER))).setdefault("kept", {})
+        entry = kept.pop(self._key, None)
+        while entry is None and kept and self._n_bytes + sum(size for size, _ in kept.values()) > WORKER_BYTES:
+            del kept[next(iter(kept))]
+        kept[self._key] = entry or (self._n_bytes, self._set_up(self._broadcast.value))
+        return kept[self._key][1]

@@ -190,6 +190,10 @@ def sum_over_batches(
                 part += summand
         yield flat
 
-    fan_in = min(max(_MERGE_BYTES // (8 * ends[-1]), 2), _MERGE_FAN_IN)
-    depth = math.ceil(math.log(max(batches.getNumPartitions(), 2), fan_in))
-    return parts(batches.mapPartitions(partial_sum).treeReduce(np.add, depth))
+    return parts(batches.mapPartitions(partial_sum).treeReduce(np.add, merge_depth(batches, ends[-1])))
+
+
+def merge_depth(scanned: RDD, n_values: int) -> int:
+    """In how many stages the partitions' sums of this many doubles must be merged, so that no process gets too many."""
+    fan_in = min(max(_MERGE_BYTES // (8 * n_values), 2), _MERGE_FAN_IN)
+    return math.ceil(math.log(max(scanned.getNumPartitions(), 2), fan_in))

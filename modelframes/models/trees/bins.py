@@ -3,6 +3,9 @@
 Every feature is cut into bins, and a cell is one combination of bins and class. Spark counts the rows of each cell
 once, and all later scans read the cells. Equal rows become one cell however many they are, and with few features the
 number of cells stops growing with the table.
+
+Where several classes share a combination of bins, no cut between bins can part them. Trees that are grown until their
+leaves are pure get the rows of just those cells with their raw values.
 """
 
 from __future__ import annotations
@@ -13,12 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelframes.functions.arrays import VECTOR, lacks, to_binary, to_byte_matrix, to_lists, to_matrix
 from modelframes.models.training_set import TrainingSet, class_labels, partitions_for
-from modelframes.session import materialize
+from modelframes.operators.relational import lookup
+from modelframes.session import materialize, union_all
 
 DEFAULT_BINS = 64
 # A bin is stored in one byte.
@@ -28,18 +32,22 @@ _QUANTILES_PER_BIN = 8
 
 
 class Cells(NamedTuple):
-    """Some cells of one fold, as a task sees them. ``keys`` is a hash of each cell."""
+    """Some cells of one fold, as a task sees them. ``keys`` is a hash of each; raw ``values`` are NaN if unknown."""
 
     bins: np.ndarray
     class_nos: np.ndarray
     n_train: np.ndarray
     n_test: np.ndarray
     keys: np.ndarray
+    values: np.ndarray
 
     @classmethod
     def by_fold(cls, batch: pa.RecordBatch | pa.Table) -> dict[int, Cells]:
-        numbers = (batch[name].to_numpy() for name in ("class_no", "n_train", "n_test", "key"))
-        cells, folds = cls(to_byte_matrix(batch["bins"]), *numbers), batch["fold"].to_numpy()
+        bins, folds = to_byte_matrix(batch["bins"]), batch["fold"].to_numpy()
+        values = np.full(bins.shape, np.nan)
+        if VECTOR in batch.column_names and len(known := batch[VECTOR].drop_null()):
+            values[np.asarray(batch[VECTOR].is_valid())] = to_matrix(known)
+        cells = cls(bins, *(batch[name].to_numpy() for name in ("class_no", "n_train", "n_test", "key")), values)
         return {int(fold): cells.where(folds == fold) for fold in np.unique(folds)}
 
     def where(self, mask: np.ndarray) -> Cells:
@@ -56,34 +64,27 @@ class CellCounts:
     cells_per_fold: dict[int, int]
 
     @classmethod
-    def of(cls, data: TrainingSet, folds: Sequence[int], n_bins: int = DEFAULT_BINS) -> CellCounts:
-        """Each fold gets bins of its own, so that the rows it tests on have no say in its thresholds."""
+    def of(
+        cls, data: TrainingSet, folds: Sequence[int], n_bins: int = DEFAULT_BINS, with_values: bool = False
+    ) -> CellCounts:
+        """Each fold gets bins of its own, so that the rows it tests on have no say in its thresholds.
+
+        ``with_values`` gives a cell to each distinct ``feature_vector`` whose bins are trained on with several classes.
+        """
         if not 2 <= n_bins <= MOST_BINS:
             raise ValueError(f"max_bins must be 2 to {MOST_BINS}, not {n_bins}")
         edges = _bin_edges(data, folds, n_bins)
+        rows = F.count_if("trains").alias("n_train"), F.count_if(~F.col("trains")).alias("n_test")
+        counted = materialize(_binned_rows(data, edges).groupBy("fold", "bins", "class_no").agg(*rows))
+        if with_values:
+            shared = counted.where("n_train > 0").groupBy("fold", "bins").count().where("count > 1").drop("count")
+            in_shared = lookup(_binned_rows(data, edges, VECTOR), shared, shared.columns, "semi")
+            raw = in_shared.groupBy("fold", "bins", "class_no", VECTOR).agg(*rows)
+            counted = materialize(union_all([lookup(counted, shared, shared.columns, "anti"), raw]))
 
-        def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                vectors = to_matrix(batch[VECTOR])
-                for fold, own_edges in edges.items():
-                    yield pa.record_batch(
-                        {
-                            "fold": np.full(len(batch), fold, np.int32),
-                            "bins": to_binary(binned(vectors, own_edges)),
-                            "class_no": batch["class_no"],
-                            "trains": lacks(batch["held_out"], fold),
-                        }
-                    )
-
-        counted = materialize(
-            data.rows.select(VECTOR, "class_no", "held_out")
-            .mapInArrow(bin_rows, "fold int, bins binary, class_no int, trains boolean")
-            .groupBy("fold", "bins", "class_no")
-            .agg(F.count_if("trains").alias("n_train"), F.count_if(~F.col("trains")).alias("n_test"))
-        )
         sizes = dict(counted.groupBy("fold").count().collect())
-        n_partitions = partitions_for(data.spark, sum(sizes.values()))
-        cells = counted.withColumn("key", F.xxhash64("bins", "class_no")).repartition(n_partitions, "key")
+        key = F.xxhash64(*counted.drop("fold", "n_train", "n_test").columns)
+        cells = counted.withColumn("key", key).repartition(partitions_for(data.spark, sum(sizes.values())), "key")
         return cls(materialize(cells.sortWithinPartitions("fold", "bins")), edges, data.classes, sizes)
 
     @property
@@ -121,14 +122,24 @@ def binned(vectors: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return bins
 
 
-def bins_of_vector(edges: np.ndarray) -> Column:
-    """The ``bins`` of a row's ``feature_vector``."""
-
-    @F.arrow_udf("binary")
-    def bins(vectors: pa.Array) -> pa.Array:
-        return to_binary(binned(to_matrix(vectors), edges))
-
-    return bins(VECTOR)
+def _binned_rows(data: TrainingSet, edges: dict[int, np.ndarray], *kept: str) -> DataFrame:
+    """Every row once per fold, with ``bins``, ``class_no``, the ``kept`` columns and whether the fold ``trains``."""
+
+    def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            vectors = to_matrix(batch[VECTOR])
+            for fold, own_edges in edges.items():
+                yield pa.record_batch(
+                    {
+                        "fold": np.full(len(batch), fold, np.int32),
+                        "bins": to_binary(binned(vectors, own_edges)),
+                        "trains": lacks(batch["held_out"], fold),
+                        **{name: batch[name] for name in ("class_no", *kept)},
+                    }
+                )
+
+    schema = f"fold int, bins binary, trains boolean, {data.rows.select('class_no', *kept).schema.toDDL()}"
+    return data.rows.select(VECTOR, "class_no", "held_out").mapInArrow(bin_rows, schema)
 
 
 def _bin_edges(data: TrainingSet, folds: Sequence[int], n_bins: int) -> dict[int, np.ndarray]:

@@ -14,6 +14,7 @@ import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -22,9 +23,10 @@ import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
 
-from modelframes.models.training_set import cached_batches, sum_over_batches
+from modelframes.functions.arrays import scrambled
+from modelframes.models.training_set import cached_batches, merge_depth, sum_over_batches
 from modelframes.models.trees.bins import CellCounts, Cells
-from modelframes.models.trees.nodes import Grove, GrowingTrees, Sample, Walker, new_leaves, scrambled
+from modelframes.models.trees.nodes import Grove, GrowingTrees, Sample, Walker, Zoom, new_leaves
 from modelframes.models.trees.splits import Histogram
 from modelframes.session import materialize, union_all
 
@@ -42,9 +44,8 @@ _NORMAL_FROM = 32
 
 
 class Crown(NamedTuple):
-    """The tops of one fold's trees: bin edges, nodes, the root of every tree, and the bundle of every node."""
+    """The tops of one fold's trees: their nodes, the root of every tree, and the bundle of every node."""
 
-    edges: np.ndarray
     nodes: np.ndarray
     roots: np.ndarray
     bundles: np.ndarray
@@ -64,26 +65,33 @@ class _GrowingCrown:
         """The targets are the weight of each class, the weight of all, and the number of cells."""
         return self.trees.n_classes + 2, n_nodes, self.trees.grove.features_per_split, self.trees.grove.n_bins
 
-    def histogram(self, taken: np.ndarray, cells: Cells) -> np.ndarray:
+    def zoom(self, taken: np.ndarray, cells: Cells) -> Zoom:
+        """The extremes of those of these cells that lie in the taken nodes."""
+        parts = (self.trees.cells_in(taken, drawn) for drawn in self.samples(cells))
+        return reduce(Zoom.widened, (Zoom.around(cells.values[own.cell_nos], at, len(taken)) for own, at in parts))
+
+    def histogram(self, taken: np.ndarray, zoom: Zoom | None, cells: Cells) -> np.ndarray:
         n_slots = math.prod(self.histogram_shape(len(taken))[1:])
         sums = np.zeros((self.trees.n_classes + 2, n_slots))
         for drawn in self.samples(cells):
-            sample, slots = self.trees.cells_in(taken, drawn)
+            sample, places = self.trees.cells_in(taken, drawn)
+            slots = self.trees.slots(taken, sample, places, cells.values, zoom)
             occupied, weights = self.trees.histogram(sample, slots)
             sums[:-1, occupied] += weights
             sums[-1] += np.bincount(slots, minlength=n_slots)
         return sums.reshape(self.histogram_shape(len(taken)))
 
-    def split(self, taken: np.ndarray, sums: np.ndarray) -> None:
+    def split(self, taken: np.ndarray, zoom: Zoom | None, sums: np.ndarray) -> None:
         self.trees.nodes["counts"][taken] = sums[:-2, :, 0].sum(axis=-1).T
         sums = sums * self.trees.may_split(taken)[:, None, None]
-        splits, children = self.trees.split(taken, Histogram.from_dense(sums[:-1]))
+        splits, children = self.trees.split(taken, Histogram.from_dense(sums[:-1]), zoom)
         per_bin = sums[-1, splits.nodes, splits.candidates]
         goes_left = np.arange(self.trees.grove.n_bins) <= splits.cuts[:, None]
         n_cells = np.column_stack([(per_bin * side).sum(axis=1) for side in (goes_left, ~goes_left)]).ravel()
         self.n_cells = np.concatenate([self.n_cells, n_cells])
         too_large = self.trees.may_split(children) & (n_cells > self.max_branch_cells)
-        self.pending = np.concatenate([self.pending, self.trees.to_try_again(taken), children[too_large]])
+        again = self.trees.to_try_again(taken[self.trees.may_split(taken)])
+        self.pending = np.concatenate([self.pending, again, children[too_large]])
 
     def branch_roots(self) -> np.ndarray:
         small = np.flatnonzero(self.n_cells <= self.max_branch_cells)
@@ -92,13 +100,14 @@ class _GrowingCrown:
     def samples(self, cells: Cells) -> Iterator[Sample]:
         """For a few trees at a time, the cells that they drew, each walked down to a leaf of its tree's crown."""
         grove, walker = self.trees.grove, Walker(self.trees.nodes)
+        positions = self.trees.positions(cells.bins, cells.values)
         n_parts = min(math.ceil(grove.n_trees * len(cells.keys) / _CELLS_PER_BUNDLE), grove.n_trees)
         for roots in np.array_split(np.arange(grove.n_trees), n_parts):
             weights = _bootstrap(cells, self.trees.keys[roots]) if grove.bootstrap else cells.n_train[None]
             trees, rows = weights.nonzero()
-            reached = walker.descend(cells.bins, rows, roots.take(trees))
+            reached = walker.descend(positions, rows, roots.take(trees))
             class_nos = cells.class_nos.take(rows).astype(np.intp)
-            yield Sample(cells.bins.take(rows, axis=0), class_nos, weights[trees, rows], reached)
+            yield Sample(cells.bins.take(rows, axis=0), class_nos, weights[trees, rows], reached, rows)
 
 
 def grow_groves(
@@ -125,7 +134,7 @@ def grow_groves(
         own = [number for number, crown in enumerate(crowns) if crown.fold == fold]
         nodes = np.concatenate([crowns[number].trees.nodes for number in own])
         own_bundles = np.concatenate([bundles[number] for number in own])
-        return Crown(counts.edges[fold], nodes, np.flatnonzero(nodes["depth"] == 0), own_bundles)
+        return Crown(nodes, np.flatnonzero(nodes["depth"] == 0), own_bundles)
 
     return {fold: of_fold(fold) for fold in counts.edges}, union_all(branches)
 
@@ -150,29 +159,49 @@ def _new_crown(
 ) -> _GrowingCrown:
     roots = np.arange(grove.n_trees)
     keys = scrambled(scrambled(np.array([seed]).astype(np.uint64)) + (first_tree + roots).astype(np.uint64))
-    trees = GrowingTrees(grove, counts.n_features, new_leaves(grove.n_trees, len(counts.classes)), keys)
+    nodes = new_leaves(grove.n_trees, len(counts.classes))
+    trees = GrowingTrees(grove, counts.edges[fold], nodes, keys, n_tried=np.zeros_like(roots))
     max_branch_cells = branch_values // (grove.features_per_split * len(counts.classes))
     return _GrowingCrown(fold, trees, max_branch_cells, pending=roots, n_cells=np.full(grove.n_trees, np.inf))
 
 
 def _split_pending(batches: RDD[pa.RecordBatch], crowns: Sequence[_GrowingCrown]) -> None:
-    """One scan, for as many pending nodes as have room in its histograms."""
+    """One scan, for as many pending nodes as have room in its histograms. Those to zoom in on wait for the others."""
     work, room = [], _HISTOGRAM_VALUES
+    zoomed = all(crown.trees.is_zoomed(crown.pending).all() for crown in crowns)
     for crown in crowns:
-        if len(crown.pending) and room > 0:
-            per_node = math.prod(crown.histogram_shape(1))
-            taken, crown.pending = np.split(crown.pending, [math.ceil(room / per_node)])
-            work.append((crown, taken))
-            room -= per_node * len(taken)
+        per_node = math.prod(crown.histogram_shape(1))
+        due = np.flatnonzero(crown.trees.is_zoomed(crown.pending) == zoomed)[: max(math.ceil(room / per_node), 0)]
+        if len(due):
+            work.append((crown, crown.pending[due]))
+            crown.pending, room = np.delete(crown.pending, due), room - per_node * len(due)
+    zooms = _zooms(batches, work) if zoomed else [None] * len(work)
 
     def histograms(batch: pa.RecordBatch) -> Iterator[np.ndarray | float]:
         by_fold = Cells.by_fold(batch)
-        for crown, taken in work:
-            yield crown.histogram(taken, by_fold[crown.fold]) if crown.fold in by_fold else 0.0
+        for (crown, taken), zoom in zip(work, zooms):
+            yield crown.histogram(taken, zoom, by_fold[crown.fold]) if crown.fold in by_fold else 0.0
 
     shapes = [crown.histogram_shape(len(taken)) for crown, taken in work]
-    for (crown, taken), sums in zip(work, sum_over_batches(batches, shapes, histograms)):
-        crown.split(taken, sums)
+    for (crown, taken), zoom, sums in zip(work, zooms, sum_over_batches(batches, shapes, histograms)):
+        crown.split(taken, zoom, sums)
+
+
+def _zooms(batches: RDD[pa.RecordBatch], work: Sequence[tuple[_GrowingCrown, np.ndarray]]) -> list[Zoom]:
+    """A scan for the local bins of nodes that are too large for a task."""
+
+    def extremes(batch: pa.RecordBatch) -> dict[int, tuple[np.ndarray, ...]]:
+        by_fold = Cells.by_fold(batch)
+        present = ((number, crown, taken) for number, (crown, taken) in enumerate(work) if crown.fold in by_fold)
+        return {number: tuple(crown.zoom(taken, by_fold[crown.fold])) for number, crown, taken in present}
+
+    def merged(some: dict, others: dict) -> dict:
+        shared = some.keys() & others.keys()
+        return some | others | {number: tuple(Zoom(*some[number]).widened(Zoom(*others[number]))) for number in shared}
+
+    n_values = sum(2 * len(taken) * crown.trees.n_features for crown, taken in work)
+    found = batches.map(extremes).treeReduce(merged, merge_depth(batches, n_values))
+    return [Zoom(*found[number]) for number in range(len(work))]
 
 
 def _assign_bundles(crowns: Sequence[_GrowingCrown], n_bundles: int) -> tuple[list[np.ndarray], int]:
@@ -192,25 +221,29 @@ def _assign_bundles(crowns: Sequence[_GrowingCrown], n_bundles: int) -> tuple[li
 def _grow_branches(cells: DataFrame, crowns: Sequence[_GrowingCrown], bundles: Sequence[np.ndarray]) -> DataFrame:
     """Shuffle the cells of every bundle to one task, packed into a few bytes each, and finish its branches there."""
     n_features = crowns[0].trees.n_features
-    packed_cell = np.dtype([("bins", "u1", (n_features,)), ("class_no", "<u2"), ("weight", "<f4"), ("node", "<i4")])
+    numbers = [("class_no", "<u2"), ("weight", "<f4"), ("node", "<i4"), ("has_values", "?")]
+    packed_cell = np.dtype([("bins", "u1", (n_features,)), *numbers])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for by_fold in map(Cells.by_fold, filter(len, batches)):
             for crown_no, crown in enumerate(crowns):
                 for sample in crown.samples(by_fold[crown.fold]) if crown.fold in by_fold else ():
-                    yield parcels_of(sample, crown_no)
+                    yield parcels_of(sample, by_fold[crown.fold].values, crown_no)
 
-    def parcels_of(sample: Sample, crown_no: int) -> pa.RecordBatch:
+    def parcels_of(sample: Sample, values: np.ndarray, crown_no: int) -> pa.RecordBatch:
         addresses = bundles[crown_no].take(sample.reached)
         order = addresses.argsort(kind="stable")[np.count_nonzero(addresses == NO_BUNDLE) :]
         packed = np.empty(len(order), packed_cell)
-        packed["bins"], packed["class_no"], packed["weight"], packed["node"] = sample.take(order)
-        starts = np.flatnonzero(np.diff(addresses.take(order), prepend=NO_BUNDLE))
+        packed["bins"], packed["class_no"], packed["weight"], packed["node"], cell_nos = sample.take(order)
+        packed["has_values"] = ~np.isnan(values[cell_nos, 0])
+        starts, known = np.flatnonzero(np.diff(addresses.take(order), prepend=NO_BUNDLE)), packed["has_values"]
+        raw_parts = np.split(values[cell_nos[known]], np.searchsorted(np.flatnonzero(known), starts))
         return pa.record_batch(
             {
                 "crown_no": np.full(len(starts), crown_no, np.int32),
                 "bundle": addresses[order[starts]],
                 "cells": pa.array([part.tobytes() for part in np.split(packed, starts)[1:]], pa.binary()),
+                "raw": pa.array([part.tobytes() for part in raw_parts[1:]], pa.binary()),
             }
         )
 
@@ -219,8 +252,11 @@ def _grow_branches(cells: DataFrame, crowns: Sequence[_GrowingCrown], bundles: S
         crown, roots = crowns[crown_no], np.flatnonzero(bundles[crown_no] == bundle)
         packed = np.frombuffer(b"".join(parcels["cells"].to_pylist()), packed_cell)
         class_nos, weights = packed["class_no"].astype(np.intp), packed["weight"].astype(float)
-        branches = GrowingTrees(crown.trees.grove, n_features, crown.trees.nodes[roots], crown.trees.keys[roots])
-        branches.finish(Sample(packed["bins"].copy(), class_nos, weights, np.searchsorted(roots, packed["node"])))
+        values, top = np.full(packed["bins"].shape, np.nan), crown.trees
+        values[packed["has_values"]] = np.frombuffer(b"".join(parcels["raw"].to_pylist())).reshape(-1, n_features)
+        reached, cell_nos = np.searchsorted(roots, packed["node"]), np.arange(len(packed))
+        branches = GrowingTrees(top.grove, top.edges, top.nodes[roots], top.keys[roots], top.n_tried[roots])
+        branches.finish(Sample(packed["bins"].copy(), class_nos, weights, reached, cell_nos), values)
         nodes = branches.nodes.tobytes()
         return pa.table({"fold": [crown.fold], "bundle": [bundle], "size": [len(nodes)], "nodes": [nodes]})
 
@@ -228,7 +264,7 @@ def _grow_branches(cells: DataFrame, crowns: Sequence[_GrowingCrown], bundles: S
     n_cells = sum(crown.n_cells[crown.branch_roots()].sum() for crown in crowns)
     n_tasks = max(cells.sparkSession.sparkContext.defaultParallelism, math.ceil(n_cells / _CELLS_PER_TASK))
     return (
-        cells.mapInArrow(deal, "crown_no int, bundle int, cells binary")
+        cells.mapInArrow(deal, "crown_no int, bundle int, cells binary, raw binary")
         .repartitionById(n_tasks, "bundle")
         .groupBy("bundle")
         .applyInArrow(finish, "fold bigint, bundle bigint, size bigint, nodes binary")

@@ -1,14 +1,19 @@
-"""Classification trees as arrays of nodes: how they are laid out, extended and walked."""
+"""Classification trees as arrays of nodes: how they are laid out, extended and walked.
+
+Nodes are split between the bins that all rows share for as long as that is possible. An impure node that those cannot
+split is zoomed in on: it bins its own cells' raw values evenly between their extremes, and so does each node below it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from modelframes.models.trees.splits import NO_CUT, Histogram, SplitRules, Splits, best_splits, slot_numbers
+from modelframes.functions.arrays import scrambled
+from modelframes.models.trees.splits import Histogram, SplitRules, Splits, best_splits, slot_numbers
 
 # Rows that have arrived are taken out of a walk only after this many steps, as that costs as much as a step.
 _STEPS_PER_CHECK = 3
@@ -28,12 +33,13 @@ class Grove(NamedTuple):
 
 
 class Sample(NamedTuple):
-    """Cells with their weight in one tree each, and the node of that tree that they have reached."""
+    """Cells with their weight in one tree each, the node of that tree that they have reached, and their numbers."""
 
     bins: np.ndarray
     class_nos: np.ndarray
     weights: np.ndarray
     reached: np.ndarray
+    cell_nos: np.ndarray
 
     def take(self, positions: np.ndarray) -> Sample:
         return Sample(*(values.take(positions, axis=0) for values in self))
@@ -42,11 +48,11 @@ class Sample(NamedTuple):
 def new_leaves(n_leaves: int, n_classes: int, depth: int | np.ndarray = 0) -> np.ndarray:
     """A node's two children lie ``jump`` places after it; a leaf has a jump of 0.
 
-    Rows whose bin of ``feature`` is at most ``cut`` go to the first child. ``counts`` are the training rows per class.
+    Rows whose ``feature`` is at most ``threshold`` go to the first child. ``counts`` are the training rows per class.
     """
-    fields = [("jump", "<i4"), ("feature", "<u2"), ("cut", "u1"), ("depth", "u1"), ("counts", "<f4", (n_classes,))]
-    nodes = np.zeros(n_leaves, np.dtype(fields))
-    nodes["cut"], nodes["depth"] = NO_CUT, depth
+    fields = [("threshold", "<f8"), ("jump", "<i4"), ("feature", "<u2"), ("depth", "<u2")]
+    nodes = np.zeros(n_leaves, np.dtype([*fields, ("counts", "<f4", (n_classes,))]))
+    nodes["threshold"], nodes["depth"] = np.inf, depth
     return nodes
 
 
@@ -79,20 +85,20 @@ class Walker:
 
     def __init__(self, nodes: np.ndarray) -> None:
         self.jumps, self.features = nodes["jump"].astype(np.intp), nodes["feature"].astype(np.intp)
-        self.cuts, self.is_inner = nodes["cut"].copy(), self.jumps > 0
+        self.thresholds, self.is_inner = nodes["threshold"].copy(), self.jumps > 0
 
     def descend(
-        self, bins: np.ndarray, rows: np.ndarray, starts: np.ndarray, passable: np.ndarray | None = None
+        self, vectors: np.ndarray, rows: np.ndarray, starts: np.ndarray, passable: np.ndarray | None = None
     ) -> np.ndarray:
-        """Walk each of the ``rows`` of ``bins`` from its start to a leaf, or to the first node that is not passable."""
+        """Walk each of the ``rows`` of ``vectors`` from its start to a leaf, or to the first impassable node."""
         goes_on = self.is_inner if passable is None else passable
-        flat_bins, reached = bins.ravel(), starts.astype(np.intp)
+        values, reached = vectors.ravel(), starts.astype(np.intp)
         moving = goes_on.take(reached).nonzero()[0]
-        at, row_starts = reached.take(moving), rows.take(moving) * bins.shape[1]
+        at, row_starts = reached.take(moving), rows.take(moving) * vectors.shape[1]
         while len(moving):
             for _ in range(_STEPS_PER_CHECK):
                 steps = self.jumps.take(at)
-                steps += flat_bins.take(row_starts + self.features.take(at)) > self.cuts.take(at)
+                steps += values.take(row_starts + self.features.take(at)) > self.thresholds.take(at)
                 at += steps if passable is None else steps * passable.take(at)
             reached[moving] = at
             onward = goes_on.take(at).nonzero()[0]
@@ -100,21 +106,61 @@ class Walker:
         return reached
 
 
+class Zoom(NamedTuple):
+    """The local bins of some nodes: the ``lowest`` and ``highest`` raw value by node and feature.
+
+    Both are NaN for a node that holds a cell without raw values. All its cells then share a bin, and it stays a leaf.
+    """
+
+    lowest: np.ndarray
+    highest: np.ndarray
+
+    @classmethod
+    def around(cls, values: np.ndarray, places: np.ndarray, n_nodes: int) -> Zoom:
+        zoom = cls(*(np.full((n_nodes, values.shape[1]), end) for end in (np.inf, -np.inf)))
+        with np.errstate(invalid="ignore"):
+            np.minimum.at(zoom.lowest, places, values)
+            np.maximum.at(zoom.highest, places, values)
+        return zoom
+
+    def widened(self, other: Zoom) -> Zoom:
+        return Zoom(np.minimum(self.lowest, other.lowest), np.maximum(self.highest, other.highest))
+
+    def thresholds(self, places: np.ndarray, features: np.ndarray, cuts: np.ndarray, n_bins: int) -> np.ndarray:
+        """Where bins end. None reaches the highest value, so any two values can be told apart."""
+        lowest, highest = self.lowest[places, features], self.highest[places, features]
+        return np.minimum(lowest + (highest / n_bins - lowest / n_bins) * (cuts + 1), np.nextafter(highest, lowest))
+
+    def bins(self, places: np.ndarray, features: np.ndarray, values: np.ndarray, n_bins: int) -> np.ndarray:
+        """Found by bisection among the thresholds themselves, so that rounding cannot set the two at odds."""
+        bins = np.zeros(values.shape, np.intp)
+        for step in 2 ** np.arange((n_bins - 1).bit_length())[::-1]:
+            is_beyond = values > self.thresholds(places, features, bins + step - 1, n_bins)
+            bins += step * (is_beyond & (bins + step < n_bins))
+        return bins
+
+
 @dataclass
 class GrowingTrees:
     """Trees under construction. ``keys`` holds each node's random state, which follows from its path alone.
 
     A node looks at the features in a random order, a few at a time, and goes on only while none of them can split it.
+    Once it has tried them all between the shared ``edges``, it goes through them again, zoomed in.
     """
 
     grove: Grove
-    n_features: int
+    edges: np.ndarray
     nodes: np.ndarray
     keys: np.ndarray
-    n_tried: np.ndarray = field(init=False)
+    n_tried: np.ndarray
 
-    def __post_init__(self) -> None:
-        self.n_tried = np.zeros(len(self.nodes), np.int32)
+    @property
+    def n_features(self) -> int:
+        return len(self.edges)
+
+    @property
+    def tries_per_pass(self) -> int:
+        return self.n_features + -self.n_features % self.grove.features_per_split
 
     @property
     def n_classes(self) -> int:
@@ -125,50 +171,85 @@ class GrowingTrees:
         is_mixed = np.count_nonzero(counts, axis=1) > 1
         return is_shallow & is_mixed & (counts.sum(axis=1) >= self.grove.min_samples_split)
 
+    def is_zoomed(self, numbers: np.ndarray) -> np.ndarray:
+        return self.n_tried[numbers] >= self.tries_per_pass
+
     def cells_in(self, taken: np.ndarray, sample: Sample) -> tuple[Sample, np.ndarray]:
-        """The part of the sample that has reached one of the taken nodes, and its histogram slots."""
+        """The part of the sample that has reached one of the taken nodes, and that node's place among them."""
         places = np.full(len(self.nodes), -1)
         places[taken] = np.arange(len(taken))
         sample = sample.take((places.take(sample.reached) >= 0).nonzero()[0])
-        places, row_starts = places.take(sample.reached), np.arange(0, sample.bins.size, self.n_features)
+        return sample, places.take(sample.reached)
+
+    def slots(
+        self, taken: np.ndarray, sample: Sample, places: np.ndarray, values: np.ndarray, zoom: Zoom | None
+    ) -> np.ndarray:
+        """The histogram slots of such a part. ``values`` has the raw values by cell number, which a zoom needs."""
         candidates = self._candidate_features(taken).T.take(places, axis=1)
-        return sample, slot_numbers(places, sample.bins.ravel().take(row_starts + candidates), self.grove.n_bins)
+        if zoom:
+            bins = zoom.bins(places, candidates, values[sample.cell_nos, candidates], self.grove.n_bins)
+        else:
+            bins = sample.bins.ravel().take(np.arange(0, sample.bins.size, self.n_features) + candidates)
+        return slot_numbers(places, bins, self.grove.n_bins)
 
     def histogram(self, sample: Sample, slots: np.ndarray) -> Histogram:
         repeated = (np.tile(values, self.grove.features_per_split) for values in (sample.class_nos, sample.weights))
         return Histogram.of_classes(slots, *repeated, self.n_classes)
 
-    def split(self, taken: np.ndarray, histogram: Histogram) -> tuple[Splits, np.ndarray]:
+    def split(self, taken: np.ndarray, histogram: Histogram, zoom: Zoom | None) -> tuple[Splits, np.ndarray]:
         """Split the taken nodes where their histogram allows it. Also returns the children, in pairs."""
         grove = self.grove
         sizes = grove.min_samples_leaf, grove.min_samples_split
         rules = SplitRules(grove.features_per_split, grove.n_bins, *sizes, grove.criterion)
         splits = best_splits(histogram, rules)
         parents, numbers = taken[splits.nodes], len(self.nodes) + np.arange(2 * len(splits.nodes))
-        self.nodes["jump"][parents] = numbers[::2] - parents
-        self.nodes["feature"][parents] = self._candidate_features(taken)[splits.nodes, splits.candidates]
-        self.nodes["cut"][parents] = splits.cuts
+        features = self._candidate_features(taken)[splits.nodes, splits.candidates]
+        self.nodes["jump"][parents], self.nodes["feature"][parents] = numbers[::2] - parents, features
+        if zoom:
+            self.nodes["threshold"][parents] = zoom.thresholds(splits.nodes, features, splits.cuts, grove.n_bins)
+        else:
+            self.nodes["threshold"][parents] = self.edges[features, splits.cuts]
 
         children = new_leaves(len(numbers), self.n_classes, np.repeat(self.nodes["depth"][parents] + 1, 2))
         children["counts"][0::2], children["counts"][1::2] = splits.left_sums.T, splits.right_sums.T
         child_keys = scrambled(self.keys[parents, None] + np.array([1, 2], np.uint64)).ravel()
         self.nodes, self.keys = np.concatenate([self.nodes, children]), np.concatenate([self.keys, child_keys])
-        self.n_tried = np.append(self.n_tried, np.zeros(len(numbers), np.int32))
+        self.n_tried = np.append(self.n_tried, np.full(len(numbers), self.tries_per_pass if zoom else 0))
         self.n_tried[taken] += grove.features_per_split
         return splits, numbers
 
     def to_try_again(self, taken: np.ndarray) -> np.ndarray:
-        """Those of the taken nodes that were not split and have features left."""
-        return taken[(self.nodes["jump"][taken] == 0) & (self.n_tried[taken] < self.n_features)]
+        """Those of the taken nodes that were not split and have features left to try, zoomed in or not."""
+        return taken[(self.nodes["jump"][taken] == 0) & (self.n_tried[taken] < 2 * self.tries_per_pass)]
+
+    def positions(self, bins: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Vectors by which cells go down the trees: their raw values, or else the upper ends of their bins."""
+        ends = np.pad(self.edges, ((0, 0), (0, 1)), constant_values=np.inf)
+        return np.where(np.isnan(values), ends[np.arange(self.n_features), bins], values)
 
-    def finish(self, sample: Sample) -> None:
+    def finish(self, sample: Sample, values: np.ndarray) -> None:
         """Grow on from the present leaves to the last ones, given all the cells that reach them."""
-        pending = np.arange(len(self.nodes))
-        while len(pending):
-            sample, slots = self.cells_in(pending, sample)
-            _, children = self.split(pending, self.histogram(sample, slots))
-            jumps, features, cuts = (self.nodes[name].take(sample.reached) for name in ("jump", "feature", "cut"))
-            goes_right = sample.bins.ravel().take(np.arange(0, sample.bins.size, self.n_features) + features) > cuts
+        positions = self.positions(sample.bins, values)
+        stuck = self._grow(np.arange(len(self.nodes)), sample, positions, values, zoomed=False)
+        hopeless = stuck.reached[np.isnan(values[stuck.cell_nos, 0])]
+        self._grow(np.setdiff1d(stuck.reached, hopeless), stuck, positions, values, zoomed=True)
+
+    def _grow(
+        self, pending: np.ndarray, sample: Sample, positions: np.ndarray, values: np.ndarray, zoomed: bool
+    ) -> Sample:
+        """Split the nodes that are zoomed in on, or the others. Returns the cells of those that this leaves pending."""
+        left = [sample.take(pending[:0])]
+        while True:
+            if (must_wait := self.is_zoomed(pending) != zoomed).any():
+                left.append(self.cells_in(pending[must_wait], sample)[0])
+            if not len(pending := pending[~must_wait]):
+                return Sample(*map(np.concatenate, zip(*left)))
+            sample, places = self.cells_in(pending, sample)
+            zoom = Zoom.around(values[sample.cell_nos], places, len(pending)) if zoomed else None
+            slots = self.slots(pending, sample, places, values, zoom)
+            _, children = self.split(pending, self.histogram(sample, slots), zoom)
+            jumps, features, ends = (self.nodes[name].take(sample.reached) for name in ("jump", "feature", "threshold"))
+            goes_right = positions.ravel().take(sample.cell_nos * self.n_features + features) > ends
             sample = sample._replace(reached=sample.reached + jumps + goes_right)
             pending = np.append(self.to_try_again(pending), children[self.may_split(children)])
 
@@ -176,11 +257,3 @@ class GrowingTrees:
         draws = scrambled(self.keys[taken, None] - np.arange(1, self.n_features + 1, dtype=np.uint64))
         places = (self.n_tried[taken, None] + np.arange(self.grove.features_per_split)) % self.n_features
         return np.take_along_axis(draws.argsort(axis=1), places, axis=1)
-
-
-def scrambled(keys: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers with the SplitMix64 finalizer (Steele, Lea and Flood, 2014)."""
-    keys = keys + np.uint64(0x9E3779B97F4A7C15)
-    keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return keys ^ (keys >> np.uint64(31))

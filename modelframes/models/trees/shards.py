@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelframes.functions.arrays import to_byte_matrix, to_lists
+from modelframes.functions.arrays import VECTOR, to_lists, to_matrix
 from modelframes.models.trees.nodes import Walker, grafted, tree_numbers
 from modelframes.models.trees.votes import Ballot, Selection
 from modelframes.operators.relational import cogroup_in_pieces
@@ -43,11 +43,11 @@ class ShardedForest:
         """Repeat each row for every shard that one of its paths leads into."""
         walker, shards = Walker(self.crown), self.shards()
         for batch in filter(len, batches):
-            bins, rows = to_byte_matrix(batch["bins"]), np.arange(len(batch))
-            reached = [shards.take(walker.descend(bins, rows, np.full(len(rows), root))) for root in self.roots]
+            vectors, rows = to_matrix(batch[VECTOR]), np.arange(len(batch))
+            reached = [shards.take(walker.descend(vectors, rows, np.full(len(rows), root))) for root in self.roots]
             ascending = np.sort(np.column_stack(reached), axis=1)
             visitors, places = np.diff(ascending, axis=1, prepend=shards.min() - 1).nonzero()
-            yield pa.record_batch({"bins": batch["bins"].take(visitors), "shard": ascending[visitors, places]})
+            yield pa.record_batch({VECTOR: batch[VECTOR].take(visitors), "shard": ascending[visitors, places]})
 
     def vote(self, visits: pa.Table, branches: pa.Table) -> pa.Table:
         """What the paths that end in one shard add to each visitor's mean votes."""
@@ -58,33 +58,33 @@ class ShardedForest:
         trees = np.unique(tree_numbers(self.crown)[is_here])
         voting = np.flatnonzero([np.isin(trees, own.trees).any() for own in self.selections]).astype(np.int32)
 
-        def leads_here(bins: np.ndarray, rows: np.ndarray, of_trees: np.ndarray) -> np.ndarray:
-            return is_here.take(walker.descend(bins, rows, self.roots.take(of_trees)))
+        def leads_here(vectors: np.ndarray, rows: np.ndarray, of_trees: np.ndarray) -> np.ndarray:
+            return is_here.take(walker.descend(vectors, rows, self.roots.take(of_trees)))
 
-        def votes_of(bins: pa.ChunkedArray) -> pa.Table:
-            tally = ballot.tally(to_byte_matrix(bins), trees, leads_here)[:, voting]
+        def votes_of(vectors: pa.ChunkedArray) -> pa.Table:
+            tally = ballot.tally(to_matrix(vectors), trees, leads_here)[:, voting]
             return pa.table(
                 {
-                    "bins": bins.take(np.arange(len(bins)).repeat(len(voting))),
-                    "setting_no": np.tile(voting, len(bins)),
+                    VECTOR: vectors.take(np.arange(len(vectors)).repeat(len(voting))),
+                    "setting_no": np.tile(voting, len(vectors)),
                     "vote": to_lists(tally.reshape(-1, tally.shape[-1])),
                 }
             )
 
         starts = range(0, len(visits), _ROWS_PER_TALLY)
-        return pa.concat_tables(votes_of(visits["bins"].slice(start, _ROWS_PER_TALLY)) for start in starts)
+        return pa.concat_tables(votes_of(visits[VECTOR].slice(start, _ROWS_PER_TALLY)) for start in starts)
 
 
-def sharded_votes(forest: ShardedForest, distinct_bins: DataFrame, branches: DataFrame) -> DataFrame:
-    """The ``probabilities`` of every value of ``bins`` and every ``setting_no``."""
+def sharded_votes(forest: ShardedForest, distinct_vectors: DataFrame, branches: DataFrame) -> DataFrame:
+    """The ``probabilities`` of every value of ``feature_vector`` and every ``setting_no``."""
     votes = cogroup_in_pieces(
-        materialize(distinct_bins.mapInArrow(forest.visit, "bins binary, shard bigint")),
+        materialize(distinct_vectors.mapInArrow(forest.visit, f"{VECTOR} array<double>, shard bigint")),
         branches.withColumn("shard", F.floor(F.col("bundle") / forest.bundles_per_shard)),
         "shard",
         forest.vote,
-        "bins binary, setting_no int, vote array<double>",
+        f"{VECTOR} array<double>, setting_no int, vote array<double>",
         n_keys=len(np.unique(forest.shards())),
         piece_rows=max(_VOTES_PER_CALL // len(forest.selections), 1),
     )
     sums = [F.sum(F.col("vote")[position]) for position in range(forest.crown["counts"].shape[1])]
-    return votes.groupBy("bins", "setting_no").agg(F.array(*sums).alias("probabilities"))
+    return votes.groupBy(VECTOR, "setting_no").agg(F.array(*sums).alias("probabilities"))

@@ -39,32 +39,32 @@ class Ballot:
             passable = self.walker.is_inner & (depths < depth) & (sizes >= size)
             self.passable[depth, size] = None if np.array_equal(passable, self.walker.is_inner) else passable
 
-    def tally(self, bins: np.ndarray, trees: np.ndarray, counted: Callable | None = None) -> np.ndarray:
+    def tally(self, vectors: np.ndarray, trees: np.ndarray, counted: Callable | None = None) -> np.ndarray:
         """By row, selection and class: what these trees, in ascending order, add to the selection's mean vote.
 
-        ``counted(bins, rows, trees)`` may say which pairs of a row and a tree count.
+        ``counted(vectors, rows, trees)`` may say which pairs of a row and a tree count.
         """
         ends = np.searchsorted(trees, [end for own in self.selections for end in (own.trees.start, own.trees.stop)])
-        cuts = np.union1d(ends, np.arange(0, len(trees), max(_PAIRS_PER_WALK // len(bins), 1)))
-        sums = np.zeros((len(self.selections), len(bins), self.shares.shape[1]))
+        cuts = np.union1d(ends, np.arange(0, len(trees), max(_PAIRS_PER_WALK // len(vectors), 1)))
+        sums = np.zeros((len(self.selections), len(vectors), self.shares.shape[1]))
         for some_trees in filter(len, np.split(trees, cuts)):
-            pairs = np.tile(np.arange(len(bins)), len(some_trees)), some_trees.repeat(len(bins))
-            ignored = [] if counted is None else ~counted(bins, *pairs)
-            for limit, stops in self._stops(bins, *pairs).items():
+            pairs = np.tile(np.arange(len(vectors)), len(some_trees)), some_trees.repeat(len(vectors))
+            ignored = [] if counted is None else ~counted(vectors, *pairs)
+            for limit, stops in self._stops(vectors, *pairs).items():
                 votes = self.shares.take(stops, axis=0)
                 votes[ignored] = 0
-                summed = votes.reshape(len(some_trees), len(bins), -1).sum(axis=0)
+                summed = votes.reshape(len(some_trees), len(vectors), -1).sum(axis=0)
                 for number, own in enumerate(self.selections):
                     if own[1:] == limit and own.trees.start <= some_trees[0] < own.trees.stop:
                         sums[number] += summed
         return sums.swapaxes(0, 1) / np.array([len(own.trees) for own in self.selections])[:, None]
 
-    def _stops(self, bins: np.ndarray, rows: np.ndarray, trees: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
+    def _stops(self, vectors: np.ndarray, rows: np.ndarray, trees: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
         """For each limit on depth and split size, the node of its tree at which each row stops."""
         reached: dict[tuple[int, int], np.ndarray] = {}
         for limit, passable in self.passable.items():
             # A stricter limit stopped on the same path, so the walk carries on from there.
             head_starts = [stops for (_, size), stops in reached.items() if size >= limit[1]]
             starts = head_starts[-1] if head_starts else self.roots.take(trees)
-            reached[limit] = self.walker.descend(bins, rows, starts, passable)
+            reached[limit] = self.walker.descend(vectors, rows, starts, passable)
         return reached
