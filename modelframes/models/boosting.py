@@ -1,15 +1,14 @@
 """Multiclass gradient boosting with logistic loss. Each stage is one tree whose leaves hold a value per class.
 
-MLlib boosts two classes only, with one scan per tree level. Here all classes, folds and candidates share that scan, and
-it reads cell counts instead of rows.
+MLlib boosts two classes only, with one scan per tree level. Here all classes, folds and candidates share a scan, which
+reads cell counts instead of rows and settles up to two levels.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -17,18 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelframes.functions.arrays import to_lists, to_matrix
-from modelframes.functions.columns import nested_literal
 from modelframes.models.base import Classifier, Family, Params, likeliest, map_vectors
-from modelframes.models.training_set import TrainingSet, cached_batches, sum_over_batches
+from modelframes.models.training_set import TrainingSet
 from modelframes.models.trees.bins import DEFAULT_BINS, CellCounts, Cells, binned
-from modelframes.models.trees.splits import Histogram
-from modelframes.models.trees.stages import Booster, BoostingSetting, Progress, Stage, softmax
+from modelframes.models.trees.margins import boost_by_scans
+from modelframes.models.trees.splits import Histogram, slot_numbers
+from modelframes.models.trees.stages import Booster, BoostingSetting, Stage, softmax, targets
 from modelframes.session import materialize, union_all
 
 MAX_DEPTH = 12
-# The cells' margins are stored after this many scans, so that no scan walks more levels of finished trees than that.
-_SCANS_PER_SNAPSHOT = 75
 # The most histogram values that one scan adds up. Candidates beyond it wait for a later wave.
 _VALUES_PER_SCAN = 8_000_000
 _OUTCOMES = "setting_no bigint, fold int, class_no int, prediction bigint, n_train bigint, n_test bigint"
@@ -58,16 +54,19 @@ class BoostedTrees(Classifier):
 
 @dataclass(frozen=True)
 class BoostingFamily(Family[BoostingSetting]):
-    """Spark spreads the cells over the tasks, which exchange histograms at every level of every tree.
+    """Spark spreads the cells over the tasks, which send the histograms that settle the next levels of a tree.
 
-    Each feature is cut into up to ``max_bins`` bins, at most 256, between which the trees may split.
+    Each feature is cut into up to ``max_bins`` bins, at most 256, between which the trees may split. A scan settles two
+    levels if their joint histograms have at most ``joint_values`` values, which by default holds up to about ten
+    features. With more, the pairs of features would cost more than the scan that they save.
 
     A search has hundreds of models, and on a small table their histograms outweigh the cells. If no fold has more than
-    ``small_fold_values`` values, cells times features times classes, Spark spreads the candidates instead. That changes
-    how the models are computed, not the models.
+    ``small_fold_values`` values, cells times features times classes, Spark spreads the candidates instead. Both limits
+    change how the models are computed, not the models.
     """
 
     max_bins: int = DEFAULT_BINS
+    joint_values: int = 1_000_000
     small_fold_values: int = 8_000_000
 
     def _setting(self, params: Params, n_features: int) -> BoostingSetting:
@@ -79,8 +78,8 @@ class BoostingFamily(Family[BoostingSetting]):
 
     def _fit(self, data: TrainingSet, setting: BoostingSetting, fold: int) -> BoostedTrees:
         counts, booster = CellCounts.of(data, [fold], self.max_bins), self._new_booster(data, setting, fold)
-        _boost_by_scans(counts, {fold: [booster]})
-        arrays = map(np.array, zip(*booster.stages.values()))
+        boost_by_scans(counts, {fold: [booster]}, self.joint_values)
+        arrays = map(np.array, zip(*booster.stages))
         return BoostedTrees(data.features, data.classes, counts.edges[fold], booster.log_priors, *arrays)
 
     def _cross_validate(self, data: TrainingSet, settings: Sequence[BoostingSetting], with_train: bool) -> DataFrame:
@@ -95,7 +94,7 @@ class BoostingFamily(Family[BoostingSetting]):
 
         counted = []
         for wave in _waves(boosters):
-            _boost_by_scans(counts, wave)
+            boost_by_scans(counts, wave, self.joint_values)
             counted.append(
                 materialize(counts.cases(with_train).mapInArrow(partial(evaluation.count_batches, wave), _OUTCOMES))
             )
@@ -117,7 +116,7 @@ class _Evaluation:
     def count(self, booster: Booster, cases: Cells) -> Iterator[pa.RecordBatch]:
         margins, n_classes = booster.log_priors[:, None], len(self.classes)
         numbers = {setting: number for number, setting in enumerate(self.settings)}
-        for n_stages, stage in enumerate(booster.stages.values(), 1):
+        for n_stages, stage in enumerate(booster.stages, 1):
             margins = margins + stage.values(cases.bins)
             if (number := numbers.get(booster.setting._replace(n_stages=n_stages))) is not None:
                 outcomes, places = np.unique(cases.class_nos * n_classes + margins.argmax(axis=0), return_inverse=True)
@@ -145,71 +144,16 @@ def _waves(boosters: Mapping[int, Sequence[Booster]]) -> Iterator[dict[int, list
     """Fresh copies of as many candidates at a time, each in all its folds, as have room in a scan's histograms."""
     wave, load = {fold: [] for fold in boosters}, 0
     for in_all_folds in zip(*boosters.values()):
-        size = sum(2 * math.prod(own.histogram_shape(own.setting.max_depth - 1)) for own in in_all_folds)
+        size = sum(2 * math.prod(own.sums_shape(own.setting.max_depth - 1, 1)) for own in in_all_folds)
         if load and load + size > _VALUES_PER_SCAN:
             yield wave
             wave, load = {fold: [] for fold in boosters}, 0
         for booster in in_all_folds:
-            wave[booster.fold].append(booster.since(0))
+            wave[booster.fold].append(replace(booster))
         load += size
     yield wave
 
 
-def _boost_by_scans(counts: CellCounts, boosters: Mapping[int, Sequence[Booster]]) -> None:
-    """Fill in the stages of each fold's boosters. A cell carries their margins as of the last snapshot."""
-    priors = {fold: np.concatenate([own.log_priors for own in listed]).tolist() for fold, listed in boosters.items()}
-    margins = nested_literal(priors, "map<string, array<double>>")[F.col("fold").cast("string")]
-    cells = counts.training_cells().withColumn("margins", margins)
-    every_booster = list(itertools.chain.from_iterable(boosters.values()))
-    n_scans = max(booster.n_scans for booster in every_booster)
-
-    for snapshot in range(0, n_scans, _SCANS_PER_SNAPSHOT):
-        following = snapshot + _SCANS_PER_SNAPSHOT
-        with cached_batches(cells) as batches:
-            for scan in range(snapshot, min(following, n_scans)):
-                growing = [booster for booster in every_booster if scan < booster.n_scans]
-                shapes = [booster.histogram_shape(scan) for booster in growing]
-                sums = sum_over_batches(batches, shapes, _Scan(boosters, snapshot, scan).histograms)
-                for booster, own in zip(growing, sums):
-                    booster.extend(scan, Histogram.from_dense(own))
-            if following < n_scans:
-                cells = materialize(cells.mapInArrow(_Scan(boosters, snapshot, following).new_margins, cells.schema))
-
-
-class _Scan:
-    """What the tasks of one scan need. Its boosters hold only the stages that the last snapshot does not cover."""
-
-    def __init__(self, boosters: Mapping[int, Sequence[Booster]], snapshot: int, number: int) -> None:
-        self.boosters = {fold: [own.since(snapshot) for own in listed] for fold, listed in boosters.items()}
-        self.snapshot, self.number = snapshot, number
-
-    def histograms(self, batch: pa.RecordBatch) -> Iterator[np.ndarray | float]:
-        resumed = self._resume(batch)
-        for fold, boosters in self.boosters.items():
-            for position, booster in enumerate(boosters):
-                if self.number < booster.n_scans:
-                    n_slots = booster.histogram_shape(self.number)[1]
-                    yield resumed[fold][position].histogram(self.number).dense(n_slots) if fold in resumed else 0.0
-
-    def new_margins(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            margins = to_matrix(batch["margins"]).copy()
-            for fold, resumed in self._resume(batch).items():
-                for progress in resumed:
-                    progress.catch_up(self.number)
-                margins[batch["fold"].to_numpy() == fold] = np.vstack([progress.margins for progress in resumed]).T
-            yield batch.drop_columns(["margins"]).append_column("margins", to_lists(margins))
-
-    def _resume(self, batch: pa.RecordBatch) -> dict[int, list[Progress]]:
-        stored, resumed = to_matrix(batch["margins"]), {}
-        for fold, cells in Cells.by_fold(batch).items():
-            margins = np.vsplit(stored[batch["fold"].to_numpy() == fold].T, len(self.boosters[fold]))
-            resumed[fold] = [
-                Progress(own, cells, part, self.snapshot) for own, part in zip(self.boosters[fold], margins)
-            ]
-        return resumed
-
-
 def _spread_candidates(
     counts: CellCounts, boosters: Mapping[int, Sequence[Booster]], evaluation: _Evaluation, with_train: bool
 ) -> DataFrame:
@@ -222,11 +166,7 @@ def _spread_candidates(
         training, cases = cells.where(cells.n_train > 0), cells if with_train else cells.where(cells.n_test > 0)
         counted = []
         for untrained in boosters[fold][table["task"][0].as_py() % n_shares :: n_shares]:
-            booster = untrained.since(0)
-            progress = Progress(booster, training, booster.log_priors[:, None].repeat(len(training.keys), axis=1))
-            for scan in range(booster.n_scans):
-                booster.extend(scan, progress.histogram(scan))
-            counted.extend(evaluation.count(booster, cases))
+            counted.extend(evaluation.count(_boosted(replace(untrained), training), cases))
         return pa.Table.from_batches(counted)
 
     first_task = F.col("fold") * n_shares
@@ -236,3 +176,18 @@ def _spread_candidates(
         .groupBy("task")
         .applyInArrow(train_and_count, _OUTCOMES)
     )
+
+
+def _boosted(booster: Booster, cells: Cells) -> Booster:
+    """Deep nodes of a small fold occupy few bins, so these histograms are sparse."""
+    margins, depth = booster.log_priors[:, None].repeat(len(cells.keys), axis=1), booster.setting.max_depth
+    by_feature = cells.bins.T.astype(np.intp, order="C")
+    while not booster.is_finished:
+        stage, nodes = booster.growing, 1
+        weights = np.tile(targets(cells.class_nos, cells.n_train, margins, with_curvatures=True), booster.n_features)
+        for level in range(depth):
+            slots = slot_numbers(nodes - 2**level, by_feature, booster.n_bins)
+            booster.extend(Histogram.of_values(slots, weights if level == depth - 1 else weights[: len(margins) + 1]))
+            nodes = stage.descend(cells.bins, nodes, 1)
+        margins += stage.leaf_values.take(nodes - 2**depth, axis=1)
+    return booster

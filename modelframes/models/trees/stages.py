@@ -1,18 +1,20 @@
 """The arithmetic of gradient boosting: what a task sums over its cells, and how those sums extend a model.
 
-One scan adds a level to the current tree, and that of its last level also gives the leaf values. A tree is finished
-before the next begins, so every split sees the residuals of all earlier stages.
+Sums per node, feature and bin settle one level of a tree. Joint sums per node, pair of features and pair of bins settle
+two: whichever feature a node is split on, its pairs tell how every other feature is spread on both sides of the cut.
+A tree is finished before the next begins, so every split sees the residuals of all earlier stages.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+import math
+from dataclasses import dataclass, field
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 
-from modelframes.models.trees.bins import Cells
-from modelframes.models.trees.splits import NO_CUT, Histogram, SplitRules, best_splits, slot_numbers
+from modelframes.models.trees.splits import NO_CUT, Histogram, SplitRules, best_splits
 
 # The L2 penalty on leaf values. It keeps a leaf from overshooting for a class that it hardly holds.
 _LEAF_PENALTY = 1.0
@@ -35,7 +37,7 @@ class Stage(NamedTuple):
     cuts: np.ndarray
     leaf_values: np.ndarray
 
-    def descend(self, bins: np.ndarray, nodes: np.ndarray, n_levels: int) -> np.ndarray:
+    def descend(self, bins: np.ndarray, nodes: np.ndarray | int, n_levels: int) -> np.ndarray | int:
         flat_bins, row_starts = bins.ravel(), np.arange(0, bins.size, bins.shape[1])
         for _ in range(n_levels):
             nodes = 2 * nodes + (flat_bins.take(row_starts + self.features.take(nodes)) > self.cuts.take(nodes))
@@ -44,94 +46,117 @@ class Stage(NamedTuple):
     def values(self, bins: np.ndarray) -> np.ndarray:
         """What the stage adds to the margins, by class and row."""
         n_leaves = len(self.cuts)
-        leaves = self.descend(bins, np.ones(len(bins), np.intp), n_leaves.bit_length() - 1)
-        return self.leaf_values.take(leaves - n_leaves, axis=1)
+        return self.leaf_values.take(self.descend(bins, 1, n_leaves.bit_length() - 1) - n_leaves, axis=1)
 
 
-@dataclass(frozen=True)
+class Question(NamedTuple):
+    """The sums that settle ``n_levels``, one or two, of an unfinished stage from ``level`` on.
+
+    Their ``shape`` is: features or pairs of features, targets, nodes, and the bins of each feature.
+    """
+
+    stage: Stage
+    level: int
+    n_levels: int
+    shape: tuple[int, ...]
+
+    def sums(self, bins: np.ndarray, class_nos: np.ndarray, n_rows: np.ndarray, margins: np.ndarray) -> np.ndarray:
+        n_lanes, n_targets, *slot_shape = self.shape
+        weights = targets(class_nos, n_rows, margins, with_curvatures=n_targets > len(margins) + 1)
+        nodes = self.stage.descend(bins, 1, self.level) - 2**self.level
+        sums = np.empty((n_lanes, n_targets, math.prod(slot_shape)))
+        for lane, own_bins in zip(sums, combinations(bins.T.astype(np.intp, order="C"), self.n_levels)):
+            slots = nodes
+            for values in own_bins:
+                slots = slots * slot_shape[-1] + values
+            for of_target, weight in zip(lane, weights):
+                of_target[:] = np.bincount(slots, weight, len(of_target))
+        return sums.reshape(self.shape)
+
+
+@dataclass
 class Booster:
-    """One fold's model under construction, with its ``stages`` by number."""
+    """One fold's model under construction: its finished ``stages``, and one that is ``growing`` at ``level``."""
 
     fold: int
     setting: BoostingSetting
     n_features: int
     n_bins: int
     log_priors: np.ndarray
-    stages: dict[int, Stage] = field(default_factory=dict)
+    stages: list[Stage] = field(init=False, default_factory=list)
+    growing: Stage = field(init=False)
+    level: int = field(init=False)
+
+    def __post_init__(self) -> None:
+        self._begin_stage()
 
     @property
-    def n_scans(self) -> int:
-        return self.setting.n_stages * self.setting.max_depth
-
-    def n_finished(self, scan: int) -> int:
-        """How many stages are complete before a scan."""
-        return min(scan // self.setting.max_depth, self.setting.n_stages)
-
-    def since(self, scan: int) -> Booster:
-        """Without the stages that were complete before a scan."""
-        first = self.n_finished(scan)
-        return replace(self, stages={number: stage for number, stage in self.stages.items() if number >= first})
-
-    def histogram_shape(self, scan: int) -> tuple[int, int]:
-        """Per node, feature and bin: residuals by class, and rows. For the last level, curvatures by class follow."""
-        level, n_classes = scan % self.setting.max_depth, len(self.log_priors)
-        n_curvatures = n_classes if level == self.setting.max_depth - 1 else 0
-        return n_classes + 1 + n_curvatures, 2**level * self.n_features * self.n_bins
-
-    def extend(self, scan: int, histogram: Histogram) -> None:
-        """Split a level from a scan's histogram of all cells. After the last one, give the leaves a Newton step."""
-        setting, n_classes, n_leaves = self.setting, len(self.log_priors), 2**self.setting.max_depth
-        number, level = divmod(scan, setting.max_depth)
-        if level == 0:
-            no_cuts = np.full(n_leaves, NO_CUT, np.uint8)
-            self.stages[number] = Stage(np.zeros(n_leaves, np.intp), no_cuts, np.zeros((n_classes, n_leaves)))
-        stage = self.stages[number]
+    def is_finished(self) -> bool:
+        return len(self.stages) == self.setting.n_stages
+
+    def sums_shape(self, level: int, n_levels: int) -> tuple[int, ...]:
+        """Only the sums that reach the leaves need curvatures."""
+        n_targets = len(self.log_priors) * (2 if level + n_levels == self.setting.max_depth else 1) + 1
+        return math.comb(self.n_features, n_levels), n_targets, 2**level, *[self.n_bins] * n_levels
+
+    def question(self, joint_values: int) -> Question:
+        """Ask about two levels if that many are left and their sums have at most ``joint_values`` values."""
+        fits = 0 < math.prod(self.sums_shape(self.level, 2)) <= joint_values
+        n_levels = 2 if fits and self.level + 2 <= self.setting.max_depth else 1
+        return Question(self.growing, self.level, n_levels, self.sums_shape(self.level, n_levels))
+
+    def learn(self, question: Question, sums: np.ndarray) -> None:
+        """Take the answer to a question, summed over all cells."""
+        if question.n_levels == 2:
+            sums = self._split_by_pairs(sums)
+        self.extend(Histogram.from_dense(sums.transpose(1, 2, 0, 3)))
+
+    def extend(self, histogram: Histogram) -> None:
+        """Split a level by its histogram of all cells. After the last one, give the leaves a Newton step."""
+        setting, stage, n_classes, first_node = self.setting, self.growing, len(self.log_priors), 2**self.level
         rules = SplitRules(self.n_features, self.n_bins, setting.min_samples_leaf, setting.min_samples_split)
         splits = best_splits(Histogram(histogram.slots, histogram.sums[: n_classes + 1]), rules)
-        stage.features[2**level + splits.nodes] = splits.candidates
-        stage.cuts[2**level + splits.nodes] = splits.cuts
-        if level == setting.max_depth - 1:
+        stage.features[first_node + splits.nodes] = splits.candidates
+        stage.cuts[first_node + splits.nodes] = splits.cuts
+        self.level += 1
+        if self.level == setting.max_depth:
             lanes, bins = np.divmod(histogram.slots, self.n_bins)
             nodes, features = np.divmod(lanes, self.n_features)
-            own = np.flatnonzero(features == stage.features.take(2**level + nodes))
-            leaves = 2 * nodes[own] + (bins[own] > stage.cuts.take(2**level + nodes[own]))
+            own = np.flatnonzero(features == stage.features.take(first_node + nodes))
+            leaves = 2 * nodes[own] + (bins[own] > stage.cuts.take(first_node + nodes[own]))
             reached, sums = Histogram.of_values(leaves, histogram.sums.take(own, axis=1))
             steps = sums[:n_classes] / (sums[n_classes + 1 :] + _LEAF_PENALTY)
             stage.leaf_values[:, reached] = setting.learning_rate * (1 - 1 / n_classes) * steps
-
-
-class Progress:
-    """Where some cells stand in a booster: their ``margins`` by class, and their node in the unfinished stage."""
-
-    def __init__(self, booster: Booster, cells: Cells, margins: np.ndarray, scan: int = 0) -> None:
-        self.booster, self.cells, self.margins = booster, cells, np.array(margins, order="C")
-        self._bins_by_feature = np.ascontiguousarray(cells.bins.T, np.intp)
-        self._begin_stage(booster.n_finished(scan))
-
-    def catch_up(self, scan: int) -> None:
-        """Follow what the booster has learned before this scan."""
-        depth = self.booster.setting.max_depth
-        while n_levels := min(min(scan, self.booster.n_scans) - self._number * depth, depth) - self._level:
-            stage = self.booster.stages[self._number]
-            self._nodes, self._level = stage.descend(self.cells.bins, self._nodes, n_levels), self._level + n_levels
-            if self._level == depth:
-                self.margins += stage.leaf_values.take(self._nodes - 2**depth, axis=1)
-                self._begin_stage(self._number + 1)
-
-    def histogram(self, scan: int) -> Histogram:
-        """These cells' share of the histogram that the booster needs from a scan."""
-        self.catch_up(scan)
-        if self._targets is None:
-            chances = _grained(softmax(self.margins))
-            residuals = (self.cells.class_nos == np.arange(len(chances))[:, None]) - chances
-            per_row = np.vstack([residuals, np.ones(chances.shape[1]), _grained(chances * (1 - chances))])
-            self._targets = np.tile(per_row * self.cells.n_train, self.booster.n_features)
-        slots = slot_numbers(self._nodes - 2**self._level, self._bins_by_feature, self.booster.n_bins)
-        return Histogram.of_values(slots, self._targets[: self.booster.histogram_shape(scan)[0]])
-
-    def _begin_stage(self, number: int) -> None:
-        self._number, self._level, self._targets = number, 0, None
-        self._nodes = np.ones(len(self.cells.keys), np.intp)
+            self.stages.append(stage)
+            self._begin_stage()
+
+    def _split_by_pairs(self, joint: np.ndarray) -> np.ndarray:
+        """Split a level by the margins of its joint sums, and return the plain sums of the next level."""
+        pairs = dict(zip(combinations(range(self.n_features), 2), joint))
+        pairs |= {(second, first): sums.swapaxes(-1, -2) for (first, second), sums in pairs.items()}
+        plain = np.array([pairs[own, (own + 1) % self.n_features].sum(axis=-1) for own in range(self.n_features)])
+        parents = slice(2**self.level, 2 ** (self.level + 1))
+        self.extend(Histogram.from_dense(plain.transpose(1, 2, 0, 3)))
+
+        left = np.zeros_like(plain)
+        for node, (feature, cut) in enumerate(zip(self.growing.features[parents], self.growing.cuts[parents].tolist())):
+            left[feature, :, node, : cut + 1] = plain[feature, :, node, : cut + 1]
+            for other in set(range(self.n_features)) - {feature}:
+                left[other, :, node] = pairs[feature, other][:, node, : cut + 1].sum(axis=1)
+        return np.stack([left, plain - left], axis=3).reshape(*plain.shape[:2], -1, self.n_bins)
+
+    def _begin_stage(self) -> None:
+        n_leaves = 2**self.setting.max_depth
+        no_cuts, no_values = np.full(n_leaves, NO_CUT, np.uint8), np.zeros((len(self.log_priors), n_leaves))
+        self.growing, self.level = Stage(np.zeros(n_leaves, np.intp), no_cuts, no_values), 0
+
+
+def targets(class_nos: np.ndarray, n_rows: np.ndarray, margins: np.ndarray, with_curvatures: bool) -> np.ndarray:
+    """What each cell adds to a histogram: its residuals by class, its rows, and on request its curvatures by class."""
+    chances = _grained(softmax(margins))
+    residuals = (class_nos == np.arange(len(chances))[:, None]) - chances
+    curvatures = [_grained(chances * (1 - chances))] if with_curvatures else []
+    return np.vstack([residuals, np.ones(len(n_rows)), *curvatures]) * n_rows
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:

@@ -193,7 +193,8 @@ def test_trees_recover_a_separable_class_of_half_a_percent(spark, family):
 
 def test_more_bins_resolve_finer_classes(spark):
     rows = as_table(spark, [[float(at), 0.0, 0.0] for at in range(200)], [at // 20 % 2 for at in range(200)])
-    coarse, fine = (replace(catalog.DECISION_TREE, max_bins=n).fit(TrainingSet.of(rows, ROLES)) for n in (4, 256))
+    unrefined = replace(catalog.DECISION_TREE, refine_leaves=False)
+    coarse, fine = (replace(unrefined, max_bins=n).fit(TrainingSet.of(rows, ROLES)) for n in (4, 256))
     assert [model.transform(rows).where("prediction != label").isEmpty() for model in (coarse, fine)] == [False, True]
 
 
@@ -244,7 +245,7 @@ def test_boosting_lowers_the_training_loss_with_every_stage(train, data):
 def test_a_boosting_search_is_the_same_whether_cells_or_candidates_are_spread(data, monkeypatch):
     candidates = [{"n_estimators": 3}, {"n_estimators": 6}, {"n_estimators": 4, "max_depth": 5, "min_samples_leaf": 9}]
     by_candidate = catalog.GRADIENT_BOOSTING.cross_validate(data, candidates, with_train=True)
-    monkeypatch.setattr(boosting, "_SCANS_PER_SNAPSHOT", 5)
+    monkeypatch.setattr("modelframes.models.trees.margins._LEVELS_PER_UPDATE", 5)
     monkeypatch.setattr(boosting, "_VALUES_PER_SCAN", 1)
     by_cell = replace(catalog.GRADIENT_BOOSTING, small_fold_values=0).cross_validate(data, candidates, with_train=True)
     assert tuples(by_cell) == tuples(by_candidate)
