@@ -69,6 +69,7 @@ def pack_documents(
     packing: Packing = Packing(),
     id_col: str = "doc_id",
     text_col: str = "text",
+    specials_as_text: bool = False,
 ) -> DataFrame:
     """Tokenize the documents and place them in as few sequences as best fit finds.
 
@@ -79,9 +80,11 @@ def pack_documents(
     Each task packs what it tokenizes and seals the nearly full bins, whose tokens are never shuffled. The underfull
     bins are then packed as items, level by level up a tree, with only their fills moving.
 
-    A null or empty text is one piece that holds ``end_id``. Rows with a null or repeated id are packed like any other.
+    A null or empty text is one piece that holds ``end_id``. Rows with a null or repeated id are packed like any other,
+    and an empty table gives no pieces. The string of a special token within a text becomes that token, unless
+    ``specials_as_text`` is set.
     """
-    encoder = shipped_encoder(docs.sparkSession, tokenizer_file, end_id)
+    encoder = shipped_encoder(docs.sparkSession, tokenizer_file, end_id, specials_as_text)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = encoder().encode_batches(batches)

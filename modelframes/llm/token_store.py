@@ -49,6 +49,7 @@ def write_token_store(
     layout: OrcLayout = OrcLayout(),
     id_col: str = "doc_id",
     text_col: str = "text",
+    specials_as_text: bool = False,
 ) -> None:
     """Encode every text, end it with ``end_id``, and write the ids to the new folder ``path`` by ascending id.
 
@@ -57,10 +58,11 @@ def write_token_store(
     they are encoded, since they are smaller than their ids.
 
     A null or empty text is ``end_id`` alone. Rows without an id come last, and rows that share one are all written,
-    in the order of a hash of their texts.
+    in the order of a hash of their texts. A text of any length is one row, and an empty table gives an empty store. The
+    string of a special token within a text becomes that token, unless ``specials_as_text`` is set.
     """
     spark = docs.sparkSession
-    encoder = shipped_encoder(spark, tokenizer_file, end_id)
+    encoder = shipped_encoder(spark, tokenizer_file, end_id, specials_as_text)
 
     def encode_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 from pathlib import Path
@@ -47,12 +48,17 @@ def _contents(values: pa.Array, item_type: np.dtype) -> tuple[np.ndarray, np.nda
     return np.frombuffer(data, item_type, bounds[-1]), bounds
 
 
-def _word_cuts(joined: bytes, text_bounds: np.ndarray) -> np.ndarray:
-    """Where no token is cut: between texts, before the last blank ahead of a word, between letter and punctuation."""
+def _word_cuts(joined: bytes, text_bounds: np.ndarray, added_tokens: re.Pattern[bytes] | None) -> np.ndarray:
+    """Where no token is cut: between texts, before the last blank ahead of a word, between letter and punctuation.
+
+    An added token ends the white space before it as the end of a text would, so no cut touches one.
+    """
     data = np.frombuffer(joined, np.uint8)
     marks = np.flatnonzero(np.frombuffer(joined.translate(_MAY_BEGIN_WORD), bool)[:-1])
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[marks] = np.where(data[marks] <= 0x20, ~_MAY_BE_BLANK[data[marks + 1]], _IS_LETTER[data[marks - 1]])
+    for match in added_tokens.finditer(joined) if added_tokens else ():
+        is_cut[max(match.start() - 1, 0) : match.end() + 1] = False
     is_cut[text_bounds - 1] = False
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
@@ -88,15 +94,17 @@ class _Lexicon:
 
 
 class Encoder:
-    """Encodes texts without special tokens, whose strings count as ordinary text, and ends each with ``end_id``.
+    """Encodes texts as the tokenizer does without adding special tokens, and ends each with ``end_id``.
+
+    The string of a special token within a text becomes that token, unless ``specials_as_text`` is set.
 
     The usual vocabularies encode a word the same way wherever it stands, so the tokenizer gets each distinct word once,
     which is about ten times faster. A vocabulary that fails a probe of this gets the whole texts.
     """
 
-    def __init__(self, definition: str, end_id: int) -> None:
+    def __init__(self, definition: str, end_id: int, specials_as_text: bool = False) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = specials_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
@@ -107,7 +115,10 @@ class Encoder:
         tokens = [self._tokenizer.id_to_token(number) or "" for number in range(self._tokenizer.get_vocab_size())]
         self._marks_ends = bool(suffix)
         self._is_marked = np.array([token.endswith(suffix) if suffix else token.startswith("Ġ") for token in tokens])
-        self._words_stand_alone = np.array_equal(self._by_word([_PROBE])[0], self._one_by_one([_PROBE])[0])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added_tokens = re.compile("|".join(map(re.escape, added)).encode()) if added else None
+        probes = [_PROBE, *(f"a \n\n{token}\n\n b{token.upper()}." for token in added)]
+        self._words_stand_alone = np.array_equal(self._by_word(probes)[0], self._one_by_one(probes)[0])
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
@@ -148,13 +159,15 @@ class Encoder:
             self._lexicon = _Lexicon()
         encoded = [text.encode() for text in texts]
         joined, text_bounds = b"".join(encoded), bounds_of([len(text) for text in encoded])
-        cuts = _word_cuts(joined, text_bounds)
+        cuts = _word_cuts(joined, text_bounds, self._added_tokens)
         words = binary_array(np.frombuffer(joined, np.uint8), cuts).view(pa.string()).dictionary_encode()
         ids, bounds = _contents(self._lexicon.ids_of(words.dictionary, self._encode_words).take(words.indices), ID_TYPE)
         return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
 
-def shipped_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[], Encoder]:
+def shipped_encoder(
+    spark: SparkSession, tokenizer_file: str, end_id: int, specials_as_text: bool = False
+) -> Callable[[], Encoder]:
     """A function that gives a task its encoder. Only the submitting machine needs to have the vocabulary file.
 
     The encoder is kept beside the broadcast definition, so the tasks of one Python worker share the words it has met.
@@ -165,7 +178,7 @@ def shipped_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Ca
         if "encoder" not in shipped.value:
             # A task owns one core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            shipped.value["encoder"] = Encoder(shipped.value["definition"], end_id)
+            shipped.value["encoder"] = Encoder(shipped.value["definition"], end_id, specials_as_text)
         return shipped.value["encoder"]
 
     return encoder

@@ -65,9 +65,7 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
 
 @functools.cache
 def _tokenizer(name: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(tokenizer_path(name))
 
 
 def plain_ids(name: str, text: str | None, end_id: int) -> list[int]:

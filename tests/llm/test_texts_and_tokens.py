@@ -76,3 +76,13 @@ def test_vocabulary_whose_tokens_depend_on_context_gets_whole_texts():
     text, tokenizer = "Hello, world.\nAgain", Tokenizer.from_str(json.dumps(definition))
     expected = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
     assert encoded(Encoder(json.dumps(definition), 0), [text, ""]) == [expected, [0]]
+
+
+def test_strings_of_special_tokens_become_those_tokens_unless_asked_otherwise(named_encoder):
+    name, encoder = named_encoder
+    texts = ["before <|endoftext|> after <|startoftext|> x", "one.\n\n<|endoftext|>\n\n two", "<|endof", "text|>"]
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    assert encoded(encoder, texts) == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+    as_text = Encoder(Path(tokenizer_path(name)).read_text(), 1, specials_as_text=True)
+    special = tokenizer.token_to_id("<|endoftext|>")
+    assert special in encoder.encode(texts)[0] and special not in as_text.encode(texts)[0]
