@@ -8,8 +8,9 @@ import math
 import re
 import string
 import unicodedata
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
+from itertools import batched, chain
 from typing import NamedTuple
 
 # Takes the number of a value and the count of all values of its format, and gives the number of its pseudonym.
@@ -27,6 +28,12 @@ _HEX = "[0-9A-Fa-f]"
 _UNSPACED = r"\u0e00-\u0eff\u3000-\u30ff\u3400-\u9fff\uac00-\ud7ff"
 _IN_WORD = rf"[^\W{_UNSPACED}]"
 _MAILBOX = rf"(?:{_IN_WORD}(?:{_IN_WORD}|[.%+-]){{0,63}}+|(?:(?=\w)[{_UNSPACED}]){{1,16}}+)"
+# The endings of names that are given a credential, as in DB_PASSWORD=... or "accessToken": ...
+_ASSIGNED = r"""(?i:password|passwd|passphrase|secret|token|(?:api|access|secret|private)[_-]?key)["']? *+[=:] *+"""
+# Two of them are also words, after which a colon and a plain word are just prose.
+_NO_PROSE = r"""(?!(?<!\w)(?i:secret|token): ++["']?[^\W\d_]{1,15}+[^\w\s]*+(?!\S))"""
+# Longer values are permuted in blocks of this many letters and digits.
+_BLOCK = 256
 # The values of an IPv4 octet by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The area, group and serial numbers that a social security number can have.
@@ -57,15 +64,20 @@ def _bare(value: str) -> str:
     return "".join(filter(str.isalnum, value))
 
 
-def _laid_out(template: str, characters: Sequence[str]) -> str:
+def _laid_out(template: str, characters: Iterable[str]) -> str:
     """The template with its letters and digits replaced in turn."""
     supply = iter(characters)
     return "".join(next(supply) if character.isalnum() else character for character in template)
 
 
 def _characters(value: str, move: Move) -> str:
-    bare = _bare(value)
-    return _laid_out(value, _permuted(bare, list(map(_alphabet, bare)), move))
+    blocks = (_permuted(block, list(map(_alphabet, block)), move) for block in batched(_bare(value), _BLOCK))
+    return _laid_out(value, chain.from_iterable(blocks))
+
+
+def _credential(value: str, move: Move) -> str | None:
+    """A row of asterisks hides nothing."""
+    return _characters(value, move) if _bare(value) else None
 
 
 def _email(value: str, move: Move) -> str:
@@ -179,21 +191,24 @@ class Kind(NamedTuple):
     prefix: str
     value: str
     pseudonym: Callable[[str, Move], str | None]
+    begins_word: bool = True
 
 
 def _date_kind(order: str, *layouts: str, earliest_in_month: int = 1) -> Kind:
     return Kind("date", "", "|".join(layouts), functools.partial(_date, order, earliest_in_month))
 
 
-# Where several kinds are valid at one place, the first wins. Every repetition is bounded, so a search is linear.
+# Where several kinds are valid at one place, the first wins. No repetition is unbounded and gives back, so a search
+# is linear.
 KINDS = (
     Kind("email", "", _MAILBOX + r"@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Kind("credential", "AKIA", r"[A-Z0-9]{16}", _characters),
     Kind(
         "credential",
-        r"""(?i:password|passwd|secret|token|api[_-]?key)["']? {0,3}[=:] {0,3}["']?""",
-        r"(?=[\w+/-]{0,255}[0-9])[\w+/-]{8,256}",
-        _characters,
+        rf"""(?=[PSTApsta]){_NO_PROSE}{_ASSIGNED}["']?""",
+        r"""(?<=")[^"\n]{6,}+(?=")|(?<=')[^'\n]{6,}+(?=')|[^\s"']{6,}+""",
+        _credential,
+        begins_word=False,
     ),
     Kind("iban", "", r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
     Kind(
@@ -221,13 +236,16 @@ KINDS = (
         _characters,
     ),
 )
-# Every value holds one of these characters.
-TELLTALE = r"[0-9@]|AKIA"
+# Every value, or its prefix, holds one of these.
+TELLTALE = r"[0-9@=:]|AKIA"
 
 # A value is no part of a longer word or of a longer dotted number, but the time of an ISO timestamp may follow it.
 _START, _END = rf"(?<!{_IN_WORD})(?<![0-9]\.)", rf"(?:(?!{_IN_WORD}|\.[0-9])|(?=T[0-9]{{2}}:))"
 _PATTERNS = [re.compile(f"{kind.prefix}({kind.value}){_END}") for kind in KINDS]
-_ANY_KIND = re.compile(_START + "(?:" + "|".join(f"{kind.prefix}(?:{kind.value})" for kind in KINDS) + ")" + _END)
+_WITHIN_WORD, _BEGINNING_WORD = (
+    "|".join(f"{kind.prefix}(?:{kind.value})" for kind in KINDS if kind.begins_word == own) for own in (False, True)
+)
+_ANY_KIND = re.compile(f"(?:{_START}(?:{_BEGINNING_WORD})|{_WITHIN_WORD}){_END}")
 
 
 class Finding(NamedTuple):

@@ -23,11 +23,15 @@ def pseudonymize(docs: DataFrame, secret: bytes, text_col: str = "text") -> Data
     differs from the original, and is the same wherever the value occurs, however it is punctuated. That needs no table
     of values and no shuffle. It also has the same length, except for a date with a month name or without leading zeros.
 
+    A credential is whatever has six characters or more and is assigned to a name that ends in a word such as password,
+    secret or token: all up to the closing quote, or else up to the next white space.
+
     A date like 05/12/1984 is read month first. One that can only begin with its day, like 25/12/1984, gets a pseudonym
     of which that is true as well, even where the same day in other layouts has another.
 
     A span has a ``kind`` and counts the code points of the new text from 0, the end excluded. Texts without personal
-    data, null included, stay as they are and have no spans. All other columns are kept.
+    data, null included, stay as they are and have no spans. Texts and values of any length are taken whole, and an
+    empty table gives no rows. An input column ``pii_spans`` is replaced, and all others are kept.
     """
     return _replace_values(docs, secret, text_col, steps=1)
 
