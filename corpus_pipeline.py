@@ -18,7 +18,14 @@ from modelframes.llm.decontamination import without_quotations
 from modelframes.llm.frames import stored
 from modelframes.llm.near_duplicates import drop_near_duplicates
 from modelframes.llm.pseudonyms import pseudonymize
-from modelframes.llm.queries import GOOD_FROM, pseudonym_secret, quality_model, read_corpus_table, training_pieces
+from modelframes.llm.queries import (
+    GOOD_FROM,
+    SECRET_SETTING,
+    pseudonym_secret,
+    quality_model,
+    read_corpus_table,
+    training_pieces,
+)
 from modelframes.session import build_session
 from modelframes.sources.files import read_document
 from modelframes.sources.output import OutputFolder
@@ -103,7 +110,10 @@ def main() -> None:
     parser.add_argument("--input", required=True, help="folder with the tables documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="folder for the stages' results; a rerun resumes there")
     args = parser.parse_args()
-    run_into(build_session("corpus-pipeline"), args.input, args.output)
+    spark = build_session("corpus-pipeline")
+    if not spark.conf.get(SECRET_SETTING, None):
+        parser.error(f"Set {SECRET_SETTING} to a secret of your own.")
+    run_into(spark, args.input, args.output)
 
 
 if __name__ == "__main__":
