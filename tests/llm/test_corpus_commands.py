@@ -125,3 +125,11 @@ def test_mixing_auditing_and_mining_commands(spark, home, run, tmp_path):
     spark.read.parquet(richer).withColumnRenamed("doc_id", "vec_id").write.parquet(richer := f"{richer}-vectors")
     triplets = result("mine-negatives --anchors 'vec_id = 10' --positives 1 --negatives 2")
     assert tuples(triplets, "positive_id", "rank", "negative_id") == [(46, 1, 41), (46, 2, 39)]
+
+
+def test_the_pipeline_command_needs_a_secret(spark, home, output, monkeypatch, capsys):
+    spark.conf.unset(SECRET_SETTING)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", "--input", home, "--output", output])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main()
+    assert SECRET_SETTING in capsys.readouterr().err
