@@ -67,6 +67,15 @@ def lowest_first(integer: Column) -> Column:
     return F.bitwise_not(integer)
 
 
+def most_frequent(integers: Column) -> Column:
+    """The most frequent value of a short array, the lowest on ties; null if it is empty."""
+
+    def merit(value: Column) -> Column:
+        return F.struct(-F.size(F.array_remove(integers, value)), lowest_first(value).alias("tie"))
+
+    return lowest_first(F.array_max(F.transform(integers, merit))["tie"])
+
+
 def within_share(hashed: Column, share: float) -> Column:
     """True for about this share of all hash values; a sample that does not depend on the partitioning."""
     return F.pmod(hashed, F.lit(2**40)) < share * 2**40

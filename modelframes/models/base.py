@@ -16,6 +16,7 @@ from modelframes.functions.arrays import VECTOR, to_lists, to_matrix
 from modelframes.functions.columns import all_present, measured, nested_literal
 from modelframes.models.training_set import ALL_ROWS, TrainingSet, class_labels
 from modelframes.operators.evaluation import confusion_cells
+from modelframes.operators.left_out import LeftOutEffects
 
 Params = Mapping[str, Any]
 Setting = TypeVar("Setting", bound=Hashable)
@@ -86,6 +87,10 @@ class Family(ABC, Generic[Setting]):
         """Predict every row from all the others without refitting, as ``id``, ``actual`` and ``prediction``."""
         raise NotImplementedError(f"{self.name} needs one fit for each of {data.n_rows} rows: ask for refits.")
 
+    def left_out_effects(self, data: TrainingSet, params: Params | None = None) -> LeftOutEffects:
+        """The same, together with what each of those folds predicts otherwise among its own training rows."""
+        raise NotImplementedError(f"{self.name} needs one fit for each of {data.n_rows} rows: ask for refits.")
+
     def _checked_setting(self, params: Params, data: TrainingSet) -> Setting:
         unknown = sorted(set(params) - set(self.defaults))
         if unknown:

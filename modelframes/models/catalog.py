@@ -58,7 +58,7 @@ DECISION_TREE = TreeFamily(
 )
 KNN = NeighborFamily(
     "KNN",
-    defaults={"n_neighbors": 5, "weights": "uniform", "metric": "euclidean", "p": 2},
+    defaults={"n_neighbors": 5, "weights": "uniform", "metric": "euclidean", "p": 2, "search_recall": 1.0},
     grid={
         "n_neighbors": (3, 5, 7, 9, 11, 15),
         "weights": ("uniform", "distance"),

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from modelframes.functions.arrays import VECTOR, to_lists, to_matrix
 from modelframes.models.base import Classifier, Family, Params, fold_confusion, likeliest
-from modelframes.models.shipping import Shipped
 from modelframes.models.training_set import TrainingSet
 from modelframes.models.trees.bins import DEFAULT_BINS, CellCounts
 from modelframes.models.trees.groves import grow_groves
@@ -29,6 +28,7 @@ from modelframes.models.trees.splits import CRITERIA
 from modelframes.models.trees.votes import DEEPEST, Ballot, Selection
 from modelframes.operators.relational import lookup
 from modelframes.session import concurrently, union_all
+from modelframes.shipping import Shipped
 
 # A forest up to this size is sent to every task; with a larger one, the rows go to the branches instead.
 BROADCAST_BYTES = 128 << 20

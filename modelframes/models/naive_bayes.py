@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from modelframes.functions.arrays import VECTOR, to_lists, to_matrix
 from modelframes.models.base import Classifier, Family, Params, confusion_of_cases, likeliest, map_vectors
+from modelframes.models.gaussian_flips import flips_when_left_out
 from modelframes.models.training_set import ALL_ROWS, Moments, TrainingSet
+from modelframes.operators.left_out import LeftOutEffects
 
 # Every variance is raised by this share of the largest overall feature variance.
 VARIANCE_SMOOTHING = 1e-9
@@ -45,28 +47,9 @@ class NaiveBayes(Classifier):
 
 class NaiveBayesFamily(Family[tuple]):
     def leave_one_out(self, data: TrainingSet, params: Params | None = None) -> DataFrame:
-        """Subtract each row from the statistics as it is scored; the result also has ``probabilities``.
-
-        A row that makes up nearly all of a variance cannot be subtracted accurately. At most two rows per variance
-        do, and those get a real fold each.
-        """
-        if data.n_rows < 2:
-            raise ValueError("Leaving one row out needs at least two.")
-        per_class = data.moments[ALL_ROWS]
-        overall = Moments(np.array([data.n_rows]), *np.atleast_2d(*per_class.pooled()))
-
-        @F.arrow_udf("boolean")
-        def dominates(vectors: pa.Array, class_nos: pa.Array) -> pa.Array:
-            sets = overall, Moments(*(values[class_nos.to_numpy()] for values in per_class))
-            lost = [_without(own, to_matrix(vectors)).variances < _SMALLEST_REMAINDER * own.variances for own in sets]
-            return pa.array(np.any(lost, axis=(0, 2)))
-
-        most = 2 * len(data.features) * (len(data.classes) + 1)
-        dominant_ids = [row.id for row in data.rows.where(dominates(VECTOR, "class_no")).orderBy("id").take(most)]
-        own_fold = F.array_remove(F.array(F.array_position(F.lit(dominant_ids), F.col("id"))), 0)
-        refits = (
-            dict(zip(dominant_ids, data.with_folds(len(dominant_ids), own_fold).moments[1:])) if dominant_ids else {}
-        )
+        """Subtract each row from the statistics as it is scored; the result also has ``probabilities``."""
+        per_class, overall, refits = _left_out_statistics(data)
+        dominant_ids = list(refits)
 
         @F.arrow_udf("array<double>")
         def posteriors(ids: pa.Array, vectors: pa.Array, class_nos: pa.Array) -> pa.Array:
@@ -83,6 +66,11 @@ class NaiveBayesFamily(Family[tuple]):
         prediction = likeliest(data.classes, "probabilities").alias("prediction")
         return scored.select("id", F.col("label").alias("actual"), prediction, "probabilities")
 
+    def left_out_effects(self, data: TrainingSet, params: Params | None = None) -> LeftOutEffects:
+        per_class, overall, _ = statistics = _left_out_statistics(data)
+        common = per_class._replace(variances=per_class.variances + _smoothing(overall.variances))
+        return flips_when_left_out(data, common, partial(_fold_models, statistics))
+
     def _setting(self, params: Params, n_features: int) -> tuple:
         return ()
 
@@ -98,10 +86,53 @@ class NaiveBayesFamily(Family[tuple]):
         return confusion_of_cases(data.cases(with_train), data.classes, 1, predict)
 
 
+def _left_out_statistics(data: TrainingSet) -> tuple[Moments, Moments, dict[int, Moments]]:
+    """The statistics per class and overall from which rows are subtracted, and by id those of a few real folds.
+
+    A row that makes up nearly all of a variance cannot be subtracted accurately. At most two rows per variance do, and
+    those get a real fold each.
+    """
+    if data.n_rows < 2:
+        raise ValueError("Leaving one row out needs at least two.")
+    per_class = data.moments[ALL_ROWS]
+    overall = Moments(np.array([data.n_rows]), *np.atleast_2d(*per_class.pooled()))
+
+    @F.arrow_udf("boolean")
+    def dominates(vectors: pa.Array, class_nos: pa.Array) -> pa.Array:
+        sets = overall, Moments(*(values[class_nos.to_numpy()] for values in per_class))
+        lost = [_without(own, to_matrix(vectors)).variances < _SMALLEST_REMAINDER * own.variances for own in sets]
+        return pa.array(np.any(lost, axis=(0, 2)))
+
+    most = 2 * len(data.features) * (len(data.classes) + 1)
+    dominant_ids = [row.id for row in data.rows.where(dominates(VECTOR, "class_no")).orderBy("id").take(most)]
+    own_fold = F.array_remove(F.array(F.array_position(F.lit(dominant_ids), F.col("id"))), 0)
+    refits = data.with_folds(len(dominant_ids), own_fold).moments[1:] if dominant_ids else ()
+    return per_class, overall, dict(zip(dominant_ids, refits))
+
+
+def _fold_models(
+    statistics: tuple[Moments, Moments, dict[int, Moments]], ids: np.ndarray, vectors: np.ndarray, class_nos: np.ndarray
+) -> Moments:
+    """For each of these rows, the smoothed statistics of all classes without it."""
+    per_class, overall, refits = statistics
+    folds = Moments(*(values[None].repeat(len(ids), axis=0) for values in per_class))
+    for stacked, own in zip(folds, _without(Moments(*(values[class_nos] for values in per_class)), vectors)):
+        stacked[np.arange(len(ids)), class_nos] = own
+    overall_variances = _without(overall, vectors).variances
+    for row in np.flatnonzero(np.isin(ids, list(refits))):
+        folds.counts[row], folds.means[row], folds.variances[row] = refit = refits[ids[row]]
+        overall_variances[row] = refit.pooled()[1]
+    return folds._replace(variances=folds.variances + _smoothing(overall_variances)[..., None])
+
+
+def _smoothing(overall_variances: np.ndarray) -> np.ndarray:
+    largest = overall_variances.max(axis=-1, keepdims=True)
+    return np.where(largest > _SMALLEST_VARIANCE, VARIANCE_SMOOTHING * largest, 1.0)
+
+
 def _posteriors(per_class: Moments, overall_variances: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Class probabilities by row. Each statistic may hold for all rows, or have one value per row."""
-    largest = overall_variances.max(axis=-1, keepdims=True)
-    smoothing = np.where(largest > _SMALLEST_VARIANCE, VARIANCE_SMOOTHING * largest, 1.0)
+    smoothing = _smoothing(overall_variances)
     vectors = vectors / np.maximum(np.abs(vectors).max(axis=1, keepdims=True) / _LARGEST_MEASUREMENT, 1)
     scores = np.empty((len(per_class.counts), len(vectors)))
     for own, count, means, variances in zip(scores, *per_class):

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache, cached_property, partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +16,10 @@ from pyspark.sql import functions as F
 from modelframes.functions.arrays import VECTOR, to_lists
 from modelframes.models.base import Classifier, Family, Params, fold_confusion
 from modelframes.models.training_set import ALL_ROWS, TrainingSet
-from modelframes.operators.neighbors import with_neighbors
+from modelframes.operators.inverted_file import Indexing, InvertedFile
+from modelframes.operators.left_out import LeftOutEffects
+from modelframes.operators.neighbors import neighbor_join, with_neighbors
+from modelframes.session import materialize, union_all
 
 # The power of each named metric; "minkowski" takes it from the parameter p.
 METRIC_POWERS = {"manhattan": 1, "euclidean": 2}
@@ -25,24 +30,39 @@ class NeighborSetting(NamedTuple):
     k: int
     by_distance: bool
     power: int
+    recall: float = 1.0
 
 
 @dataclass(frozen=True)
 class NeighborClassifier(Classifier):
-    """Scoring also adds the list of ``neighbors``. A ``reach`` below 1 makes the search approximate."""
+    """Scoring also adds the list of ``neighbors``.
+
+    The search is exact unless ``reach`` is below 1, which suits a few features, or ``recall`` is, which suits many.
+    """
 
     points: DataFrame
     k: int
     by_distance: bool
     power: int
+    recall: float = 1.0
     reach: float = 1.0
 
     def score_vectors(self, rows: DataFrame) -> DataFrame:
         return self.vote(self.with_neighbors(rows, self.k))
 
     def with_neighbors(self, rows: DataFrame, k: int) -> DataFrame:
+        return self._searches(k)(rows)
+
+    @cached_property
+    def _searches(self) -> Callable[[int], Callable[[DataFrame], DataFrame]]:
+        """A model that scores again neither indexes nor broadcasts its points again."""
+        return cache(self._search_for)
+
+    def _search_for(self, k: int) -> Callable[[DataFrame], DataFrame]:
+        if self.recall < 1:
+            return InvertedFile.of(self.points, k, Indexing(self.recall)).with_neighbors
         points = self.points.withColumn("held_out", F.array().cast("array<int>"))
-        return with_neighbors(rows, F.lit(ALL_ROWS), F.lit(self.power), points, k, self.reach)
+        return partial(neighbor_join(points, k, self.reach), fold=F.lit(ALL_ROWS), power=F.lit(self.power))
 
     def vote(self, rows: DataFrame) -> DataFrame:
         classes, setting = self.classes, NeighborSetting(self.k, self.by_distance, self.power)
@@ -60,6 +80,8 @@ class NeighborClassifier(Classifier):
 
 
 class NeighborFamily(Family[NeighborSetting]):
+    """With a ``search_recall`` below 1, an inverted-file index finds about that share of the Euclidean neighbours."""
+
     def leave_one_out(self, data: TrainingSet, params: Params | None = None) -> DataFrame:
         """Search for one neighbour more and drop the row itself; the result also has the ``neighbors``."""
         model = self.fit(data, params)
@@ -67,21 +89,45 @@ class NeighborFamily(Family[NeighborSetting]):
         others = F.slice(F.filter("neighbors", lambda neighbor: neighbor["id"] != F.col("id")), 1, model.k)
         return model.vote(found.withColumn("neighbors", others)).drop(VECTOR)
 
+    def left_out_effects(self, data: TrainingSet, params: Params | None = None) -> LeftOutEffects:
+        """A row's vote changes only in the folds that leave out one of its neighbours, where the next one moves up."""
+        model = self.fit(data, params)
+        found = model.with_neighbors(data.rows.select("id", VECTOR, F.col("label").alias("actual")), model.k + 1)
+        fitted = model.vote(found).select("id", "actual", "neighbors", F.col("prediction").alias("fitted"))
+        folds = F.explode(F.array_union(F.array("id"), F.slice("neighbors.id", 1, model.k)))
+        others = F.filter("neighbors", lambda neighbor: neighbor["id"] != F.col("left_out"))
+        voted = model.vote(fitted.withColumn("left_out", folds).withColumn("neighbors", others))
+        outcomes = materialize(
+            voted.where("id = left_out OR prediction != fitted").selectExpr(
+                "id = left_out AS is_tested", "left_out AS id", "actual", "fitted", "prediction", "1L AS n"
+            )
+        )
+        return LeftOutEffects(outcomes.where("is_tested"), outcomes.where("NOT is_tested"))
+
     def _setting(self, params: Params, n_features: int) -> NeighborSetting:
-        power = {**METRIC_POWERS, "minkowski": params["p"]}.get(params["metric"])
+        power, recall = {**METRIC_POWERS, "minkowski": params["p"]}.get(params["metric"]), params["search_recall"]
         if power not in (1, 2) or params["weights"] not in ("uniform", "distance") or params["n_neighbors"] < 1:
             raise ValueError(f"Unsupported metric, weights or number of neighbours: {params}")
-        return NeighborSetting(params["n_neighbors"], params["weights"] == "distance", power)
+        if not 0 < recall <= 1 or (recall < 1 and power != 2):
+            raise ValueError(f"search_recall must be a share, and 1 unless distances are Euclidean: {params}")
+        return NeighborSetting(params["n_neighbors"], params["weights"] == "distance", power, float(recall))
 
     def _fit(self, data: TrainingSet, setting: NeighborSetting, fold: int) -> NeighborClassifier:
         points = data.training_rows(fold).select("id", "label", VECTOR)
         return NeighborClassifier(data.features, data.classes, points, *setting)
 
     def _cross_validate(self, data: TrainingSet, settings: Sequence[NeighborSetting], with_train: bool) -> DataFrame:
-        """One search for the largest k serves all folds and settings."""
-        powers, most = sorted({setting.power for setting in settings}), max(setting.k for setting in settings)
-        queries = data.cases(with_train).withColumn("power", F.explode(F.lit(powers)))
-        found = with_neighbors(queries, F.col("fold"), F.col("power"), data.rows, most)
+        """One exact search for the largest k serves all folds and settings. An index is built for each fold."""
+        most = max(setting.k for setting in settings)
+        found = []
+        if powers := sorted({setting.power for setting in settings if setting.recall == 1}):
+            queries = data.cases(with_train).withColumn("power", F.explode(F.lit(powers)))
+            exact = with_neighbors(queries, F.col("fold"), F.col("power"), data.rows, most)
+            found.append(exact.withColumn("recall", F.lit(1.0)))
+        for recall, fold in product({setting.recall for setting in settings} - {1}, data.folds):
+            index = InvertedFile.of(data.training_rows(fold), most, Indexing(recall))
+            near = index.with_neighbors(data.cases(with_train).where(F.col("fold") == fold))
+            found.append(near.withColumns({"power": F.lit(2), "recall": F.lit(recall)}))
         classes = data.classes
 
         @F.arrow_udf("array<bigint>")
@@ -90,8 +136,9 @@ class NeighborFamily(Family[NeighborSetting]):
             return to_lists(np.array(classes)[np.column_stack(winners)])
 
         listed = F.posexplode(predictions("neighbors.distance", "neighbors.label")).alias("setting_no", "prediction")
-        own_power = F.lit([setting.power for setting in settings])[F.col("setting_no")]
-        return fold_confusion(found.select("*", listed).where(F.col("power") == own_power))
+        power, recall = (F.lit(list(values))[F.col("setting_no")] for values in zip(*(own[2:] for own in settings)))
+        predicted = union_all(found).select("*", listed)
+        return fold_confusion(predicted.where((F.col("power") == power) & (F.col("recall") == recall)))
 
 
 def _votes(

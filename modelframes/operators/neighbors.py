@@ -2,12 +2,12 @@
 
 Feature space is cut into balanced cells. A query first meets the points of its own cell, which bounds the distance of
 its k-th neighbour. It is then sent to just those other cells that lie within this bound, and the finds are merged.
-Points that measure small enough for a broadcast join are sent to the queries instead, which saves all shuffles.
+An exact search sends points that measure small enough for a broadcast join to the queries, which saves all shuffles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,11 +21,12 @@ from modelframes.operators.neighbor_search import CHUNK_QUERIES, PointSearch, se
 from modelframes.operators.relational import cogroup_in_pieces, lookup, top_rows
 from modelframes.operators.space_cells import SpaceCells
 from modelframes.session import broadcast_limit, concurrently, materialize
+from modelframes.shipping import Shipped
 
 QUERY = ("fold", "power", VECTOR)
 
-_NEIGHBORS = "array<struct<distance double, id bigint, label bigint>>"
-_FINDS = f"query_no bigint, neighbors {_NEIGHBORS}"
+NEIGHBORS = "array<struct<distance double, id bigint, label bigint>>"
+FINDS = f"query_no bigint, neighbors {NEIGHBORS}"
 _MIN_CELL_POINTS, _MAX_CELL_POINTS = 2_000, 200_000
 # The cells are drawn around a sample of this many points each, and a task that cuts a cell gets about so many values.
 _SAMPLE_POINTS_PER_CELL, _SAMPLE_VALUES_PER_TASK = 64, 1_000_000
@@ -41,21 +42,31 @@ def with_neighbors(
     decimals, and ties go to the lower id. With ``reach`` below 1 the search skips what lies beyond that share of its
     bound, which trades a few true neighbours for less work.
     """
-    n_bytes = points.agg(F.sum(8 * F.size(VECTOR) + 4 * F.size("held_out") + 24)).first()[0]
-    if n_bytes is not None and n_bytes <= broadcast_limit(rows.sparkSession):
-        shared = rows.sparkSession.sparkContext.broadcast(_thinned(points, k).toArrow())
+    return neighbor_join(points, k, reach)(rows, fold, power)
 
-        @F.arrow_udf(_NEIGHBORS)
-        def nearest(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            search = PointSearch(shared.value, k, reach)
-            for folds, powers, vectors in batches:
-                yield search.nearest(folds, powers, vectors, bounds=np.full(len(folds), np.inf))
 
-        return rows.withColumn("neighbors", nearest.asNondeterministic()(fold, power, VECTOR))
+def neighbor_join(points: DataFrame, k: int, reach: float = 1.0) -> Callable[[DataFrame, Column, Column], DataFrame]:
+    """``with_neighbors`` as a function of the rows, which measures and broadcasts the points once for all its calls.
 
-    asking = rows.withColumn("_query", F.struct(fold.alias("fold"), power.alias("power"), VECTOR))
-    found = nearest_neighbors(asking.select("_query.*"), points, k, reach)
-    return lookup(asking, found.select(F.struct(*QUERY).alias("_query"), "neighbors"), "_query").drop("_query")
+    What a shorter reach skips depends on the cells, so such a search always goes by them, at any size.
+    """
+
+    def by_cells(rows: DataFrame, fold: Column, power: Column) -> DataFrame:
+        asking = rows.withColumn("_query", F.struct(fold.alias("fold"), power.alias("power"), VECTOR))
+        found = nearest_neighbors(asking.select("_query.*"), points, k, reach)
+        return lookup(asking, found.select(F.struct(*QUERY).alias("_query"), "neighbors"), "_query").drop("_query")
+
+    n_bytes = None if reach < 1 else points.agg(F.sum(8 * F.size(VECTOR) + 4 * F.size("held_out") + 24)).first()[0]
+    if n_bytes is None or n_bytes > broadcast_limit(points.sparkSession):
+        return by_cells
+    set_up = partial(PointSearch, k=k, reach=reach)
+    search = Shipped(points.sparkSession, _thinned(points, k).toArrow(), set_up, 8 * n_bytes)
+
+    @F.arrow_udf(NEIGHBORS)
+    def nearest(folds: pa.Array, powers: pa.Array, vectors: pa.Array) -> pa.Array:
+        return search.get().nearest(folds, powers, vectors, bounds=np.full(len(folds), np.inf))
+
+    return lambda rows, fold, power: rows.withColumn("neighbors", nearest.asNondeterministic()(fold, power, VECTOR))
 
 
 def nearest_neighbors(
@@ -70,7 +81,7 @@ def nearest_neighbors(
 
     def search(visits: DataFrame) -> DataFrame:
         limit = {} if cell_points is None else {"piece_rows": 4 * cell_points}
-        return cogroup_in_pieces(visits, points, "cell", partial(_search_cell, k, reach), _FINDS, len(cells), **limit)
+        return cogroup_in_pieces(visits, points, "cell", partial(_search_cell, k, reach), FINDS, len(cells), **limit)
 
     def merged(finds: DataFrame) -> DataFrame:
         nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, k)

@@ -9,12 +9,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelframes.functions.arrays import VECTOR
+from modelframes.functions.columns import finite, most_frequent
 from modelframes.models import catalog
 from modelframes.models.base import Classifier, Family
 from modelframes.models.external import predict_with
 from modelframes.models.training_set import TrainingSet
 from modelframes.operators import evaluation
 from modelframes.operators.csv_lines import parse_lines
+from modelframes.operators.inverted_file import with_nearest_others
 from modelframes.operators.relational import with_class_names
 from modelframes.operators.splitting import stratified_split
 from modelframes.plans.training import fit_and_save, train_and_log
@@ -147,6 +150,20 @@ def knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def classify_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite embedding, labeled or not, with the vote of five near labeled others of the same length."""
+    is_finite = F.forall("embedding", lambda value: finite(value).isNotNull()) & (F.size("embedding") > 0)
+    rows = read_table(spark, data_dir, "embeddings").where(is_finite)
+    typed = rows.selectExpr("vec_id AS id", "bigint(label) AS label", f"CAST(embedding AS array<double>) AS {VECTOR}")
+    return with_nearest_others(typed, k=5).select(
+        F.col("id").alias("vec_id"),
+        F.col("label").cast("int"),
+        F.col("neighbors.id").alias("neighbor_ids"),
+        F.transform("neighbors.distance", lambda squared: F.sqrt(squared)).alias("distances"),
+        most_frequent(F.col("neighbors.label")).cast("int").alias("prediction"),
+    )
+
+
 def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save naive Bayes under a run id, then let the loaded model alone score the good lines of all uploaded files."""
     output = scratch_path(spark, "models")

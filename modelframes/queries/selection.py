@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelframes.models.catalog import DECISION_TREE, KNN, LOGISTIC_REGRESSION, NAIVE_BAYES
@@ -14,9 +14,13 @@ from modelframes.operators.splitting import dealt_folds, stratified_kfold
 from modelframes.plans import comparison, cross_validation, tuning
 from modelframes.plans.tuning import SearchPlan
 from modelframes.queries.shared import CLEAN_SPECIMENS, naive_bayes_sql, overall_scores_sql, usable_specimens
-from modelframes.session import scratch_path, spread, union_all
+from modelframes.session import scratch_path, small_table, spread, union_all
+from modelframes.sources.output import OutputFolder
 from modelframes.sources.tables import FEATURES, SPECIMENS, read_table
 
+_OVERFITTING_SCHEMA = """model_name string, specimen_id bigint,
+    train_accuracy double, train_f1_macro double, test_accuracy double, gap double"""
+
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight families on one stratified split, with holdout metrics, cross-validated accuracy and the winner."""
@@ -109,6 +113,26 @@ def leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.overall_scores(evaluation.confusion_cells(predictions, ["model_name"]), ["model_name"])
 
 
+def leave_one_out_overfitting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For nearest neighbours and naive Bayes, each leave-one-out fold's scores on its training rows and test row."""
+    usable, folder = usable_specimens(spark, data_dir), OutputFolder(spark, scratch_path(spark, "cross-validation"))
+    if len(usable.take(2)) < 2:
+        return small_table(spark, [], _OVERFITTING_SCHEMA)
+    models = KNN, NAIVE_BAYES
+    summary = cross_validation.cross_validate_models(usable, SPECIMENS, folder.root, models, ["LeaveOneOut"])
+
+    def score(split: str, metric: str) -> Column:
+        return F.max(F.when(F.col("metric_name") == metric, F.col(f"{split}_score"))).alias(f"{split}_{metric}")
+
+    return (
+        folder.latest("fold_scores")
+        .join(summary.select("run_id", "model_name"), "run_id")
+        .groupBy("model_name", F.col("left_out_id").alias("specimen_id"))
+        .agg(score("train", "accuracy"), score("train", "f1_macro"), score("test", "accuracy"))
+        .withColumn("gap", F.col("train_accuracy") - F.col("test_accuracy"))
+    )
+
+
 def _tuned(spark: SparkSession, data_dir: str, plan: SearchPlan) -> tuning.Tuning:
     return tuning.tune_models(read_table(spark, data_dir, "specimens"), SPECIMENS, scratch_path(spark, "tuning"), plan)
 
