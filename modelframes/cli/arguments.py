@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from modelframes.functions.dialects import PLAIN, QUOTED
 from modelframes.operators.monitoring import METRICS, DegradationRule, LookBack
 from modelframes.operators.registry import PRODUCTION, STAGES, STAGING
 from modelframes.sources.tables import FEATURE_HEADERS
@@ -71,7 +72,11 @@ INTERVAL = option("--interval", "keep running and look for new files this often,
 FEATURE_NAMES = option(
     "--features", "the model's features as NAME or NAME=HEADER, if not the flower measurements", nargs="+"
 )
-CSV_INPUT = (option("--input", "a CSV file or a folder of them", required=True), FEATURE_NAMES)
+CSV_FILES = (
+    option("--input", "a CSV file or a folder of them", required=True),
+    option("--quoted", "fields in double quotes may hold commas, quotes and line breaks", action="store_true"),
+)
+CSV_INPUT = (*CSV_FILES, FEATURE_NAMES)
 ADDRESS = (
     option("--model-name", "the registered model"),
     option("--model-version", "its version; overrides the stage", type=int),
@@ -106,7 +111,8 @@ def address_of(args: Namespace) -> Address:
 
 
 def uploads_of(workspace: Workspace, args: Namespace) -> Uploads:
-    return Uploads.from_folder(workspace.spark, args.input, address_of(args), getattr(args, "labels", None))
+    labels, dialect = getattr(args, "labels", None), QUOTED if args.quoted else PLAIN
+    return Uploads.from_folder(workspace.spark, args.input, address_of(args), labels, dialect)
 
 
 def look_back_of(args: Namespace) -> LookBack:

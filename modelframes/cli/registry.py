@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from argparse import BooleanOptionalAction, Namespace
 from typing import Any
 
@@ -13,7 +14,9 @@ from modelframes.operators import registry
 from modelframes.operators.registry import PRODUCTION, STAGES, STAGING
 from modelframes.operators.registry_commands import current_entries
 from modelframes.plans import registration
-from modelframes.sources.tables import SCHEMAS
+from modelframes.plans.training import save_outside_model
+from modelframes.sources.files import read_bytes
+from modelframes.sources.tables import FEATURES, SCHEMAS
 from modelframes.workspace import REGISTRY, Workspace
 
 commands = Commands()
@@ -34,6 +37,21 @@ def _issue(workspace: Workspace, args: Namespace, *issued: dict[str, Any]) -> Da
     return _of_model(merged, args).orderBy(F.desc("model_version"))
 
 
+@commands.taking(
+    option("--pickle", "file of an object with a method predict; reading it runs its code", required=True),
+    option("--features", "the columns of the blocks that it takes", nargs="+", default=FEATURES),
+    option("--classes", "its classes as LABEL=NAME, if known", nargs="+", type=key_and_value, default=()),
+    option("--metrics", "what it achieved elsewhere, as NAME=VALUE", nargs="+", type=key_and_value, default=()),
+)
+def import_model(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Save a trusted model that was made elsewhere under a new run, ready to be registered."""
+    model, output = pickle.loads(read_bytes(workspace.spark, args.pickle)), workspace.output("outside-models")
+    classes = {int(label): name for label, name in args.classes}
+    metrics = {name: float(value) for name, value in args.metrics}
+    run = save_outside_model(workspace.spark, model, args.features, output, classes, metrics)
+    return workspace.runs().where(F.col("run_id") == run.run_id).select("run_id", "run_name", "model_path")
+
+
 @commands.taking(
     MODEL_NAME,
     option("--run-id", "the run that saved the model", required=True),

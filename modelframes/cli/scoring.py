@@ -17,11 +17,11 @@ from modelframes.workspace import REGISTRY, Workspace
 commands = Commands()
 
 
-@commands.taking(option("--input", "a CSV file or a folder of them", required=True))
+@commands.taking(*arguments.CSV_FILES)
 def infer_schema(workspace: Workspace, args: Namespace) -> DataFrame:
     """Show the name and type of every column of every file."""
     uploads = uploads_of(workspace, args)
-    described = infer_column_types(uploads.files, uploads.lines)
+    described = infer_column_types(uploads.files, uploads.lines, uploads.dialect)
     return uploads.files.select("batch_id", "file_path").join(described, "batch_id").orderBy("file_path", "column_no")
 
 

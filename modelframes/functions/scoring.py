@@ -19,13 +19,18 @@ SCORER_TYPE = "array<struct<class_label bigint, intercept double, weights array<
 _SCORE_UNIT = 2.0**64
 
 
-def linear_prediction(scorer: Column, features: Sequence[Column]) -> Column:
-    """The class with the highest score, the lowest on ties. The features must not be null."""
+def linear_prediction(scorer: Column, features: Sequence[Column], tolerance: float = 0.0) -> Column:
+    """The lowest class whose score is within ``tolerance`` of the highest. The features must not be null."""
+
+    def best_of_near_ties(entries: Column) -> Column:
+        least = F.array_max(entries["score"]) - tolerance / _SCORE_UNIT
+        return F.array_max(F.filter(entries, lambda entry: entry["score"] >= least)["tie"])
+
     ranked = F.transform(
         scorer,
         lambda entry: F.struct(_score(entry, features).alias("score"), lowest_first(entry["class_label"]).alias("tie")),
     )
-    return lowest_first(F.array_max(ranked)["tie"])
+    return lowest_first(let(ranked, best_of_near_ties) if tolerance else F.array_max(ranked)["tie"])
 
 
 def linear_probabilities(scorer: Column, features: Sequence[Column]) -> Column:

@@ -1,19 +1,29 @@
-"""Scoring with a model from elsewhere, about which nothing is known but its ``predict`` method."""
+"""Models from elsewhere, about which nothing is known but their ``predict`` method."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any, Protocol
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from modelframes.functions.arrays import VECTOR, to_lists
 from modelframes.functions.columns import measured
+from modelframes.models.base import Classifier
+from modelframes.shipping import Shipped
+
+# Every worker holds an outside model whole, so a larger one is refused.
+MAX_ARTIFACT_BYTES = 512 << 20
 
 
 class Predictor(Protocol):
@@ -21,17 +31,77 @@ class Predictor(Protocol):
         """One class for each row of a block of features."""
 
 
+@dataclass(frozen=True)
+class OutsideClassifier(Classifier):
+    """A pickled ``Predictor`` of integer classes, which is saved, registered and served like a fitted model.
+
+    The ``artifact`` is broadcast as it is, and each worker unpickles it once. That runs its code, so use only models
+    that you trust; the packages that it needs must be installed on the executors. Its ``probabilities`` are null unless
+    it ``has_probabilities``.
+    """
+
+    artifact: bytes = field(repr=False)
+    has_probabilities: bool = False
+
+    def __post_init__(self) -> None:
+        if len(self.artifact) > MAX_ARTIFACT_BYTES:
+            raise ValueError(f"The model takes {len(self.artifact)} bytes, more than the {MAX_ARTIFACT_BYTES} allowed.")
+
+    @classmethod
+    def of(
+        cls, model: Predictor, features: Sequence[str], classes: Mapping[int, str | None] | None = None
+    ) -> OutsideClassifier:
+        """Given its ``classes`` and their names, a model's ``predict_proba`` is used too: a column each, ascending."""
+        if not callable(getattr(model, "predict", None)):
+            raise TypeError(f"{type(model).__name__} has no method predict.")
+        labels = tuple(sorted(classes or ()))
+        names = tuple(classes[label] for label in labels)
+        is_soft = bool(labels) and hasattr(model, "predict_proba")
+        return cls(tuple(features), labels, cloudpickle.dumps(model), is_soft, class_names=names if any(names) else ())
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Rows that lack a feature never reach the model."""
+        self.require_features(df)
+        return df.withColumns(self._answers(list(map(measured, self.features))))
+
+    def score_vectors(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self._answers([F.col(VECTOR)[at] for at in range(len(self.features))]))
+
+    @cached_property
+    def _shipped(self) -> Shipped[Predictor]:
+        return Shipped(SparkSession.active(), self.artifact, pickle.loads, len(self.artifact))
+
+    def _answers(self, values: Sequence[Column]) -> dict[str, Column]:
+        shipped, n_classes = self._shipped, len(self.classes)
+
+        def chances(block: pd.DataFrame) -> pa.Array:
+            return to_lists(np.asarray(shipped.get().predict_proba(block), float).reshape(len(block), n_classes))
+
+        predict = _on_complete_rows(lambda block: shipped.get().predict(block), self.features, "bigint")
+        probabilities = F.lit(None).cast("array<double>")
+        if self.has_probabilities:
+            probabilities = _on_complete_rows(chances, self.features, "array<double>")(*values)
+        return {"prediction": predict(*values), "probabilities": probabilities}
+
+
 def predict_with(df: DataFrame, model: Predictor, features: Sequence[str], class_type: str = "bigint") -> DataFrame:
     """Add the model's ``prediction``. Only the features go to Python, and rows that lack one never reach the model."""
-    arrow_type = to_arrow_type(DataType.fromDDL(class_type))
+    return df.withColumn("prediction", _on_complete_rows(model.predict, features, class_type)(*map(measured, features)))
+
+
+def _on_complete_rows(
+    answer: Callable[[pd.DataFrame], Sequence[Any]], features: Sequence[str], result_type: str
+) -> Callable[..., Column]:
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    @F.arrow_udf(class_type)
-    def predict(*columns: pa.Array) -> pa.Array:
+    @F.arrow_udf(result_type)
+    def apply(*columns: pa.Array) -> pa.Array:
         block = pa.table(list(columns), names=list(features)).to_pandas()
         complete = block.notna().all(axis=1).to_numpy()
-        answers = model.predict(block[complete].reset_index(drop=True)) if complete.any() else []
+        answers = answer(block[complete].reset_index(drop=True)) if complete.any() else []
         if len(answers) != complete.sum():
             raise ValueError(f"The model gave {len(answers)} predictions for {complete.sum()} rows.")
         return pa.array(answers, arrow_type).take(pa.array(np.cumsum(complete) - 1, mask=~complete))
 
-    return df.withColumn("prediction", predict(*map(measured, features)))
+    # Catalyst never duplicates a function that is marked like this, so filters on the result cannot score twice.
+    return apply.asNondeterministic()

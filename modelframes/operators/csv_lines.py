@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelframes.functions.columns import all_present, column
-from modelframes.functions.text import INTEGER_PATTERN, parse_integer, parse_number, raw_fields
+from modelframes.functions.dialects import PLAIN, Dialect
+from modelframes.functions.text import INTEGER_PATTERN, parse_integer, parse_number
 from modelframes.operators.relational import with_computed
 
 # Field values that mean "missing", and the inferred types from narrowest to widest.
@@ -21,46 +22,57 @@ def missing_columns(headers: Mapping[str, str]) -> Column:
     return F.array_except(F.lit(list(headers.values())), F.coalesce("header", F.array()))
 
 
-def label_from_label_file() -> Column:
-    return parse_integer(F.substring_index("label_line", ",", 1))
+def label_from_label_file(dialect: Dialect = PLAIN) -> Column:
+    return parse_integer(dialect.first_field(F.col("label_line")))
 
 
-def parse_lines(lines: DataFrame, headers: Mapping[str, str], label: Column | None = None) -> DataFrame:
+def with_named_values(lines: DataFrame, headers: Mapping[str, str], dialect: Dialect = PLAIN) -> DataFrame:
+    """Add the text under each header name as a column, whether the line is good or not; null if empty or absent."""
+    positions = {own: F.array_position("header", name).cast("int") - 1 for own, name in headers.items()}
+    values = {own: F.nullif(F.get("_values", position), F.lit("")) for own, position in positions.items()}
+    return with_computed(lines, _values=dialect.values(F.col("line"))).withColumns(values).drop("_values")
+
+
+def parse_lines(
+    lines: DataFrame, headers: Mapping[str, str], label: Column | None = None, dialect: Dialect = PLAIN
+) -> DataFrame:
     """Bind fields to features by header name; ``headers`` maps each feature column to that name.
 
-    Adds the features, ``actual`` if a label expression is given, and ``problem``: ``bad_header``, ``field_count``,
-    ``bad_number`` or null for a good line. A line with a problem has no features.
+    Adds the features, ``actual`` if a label expression is given, and ``problem``: ``bad_header``, ``open_quote``,
+    ``field_count``, ``bad_number`` or null for a good line. A line with a problem has no features.
     """
     positions = {feature: F.array_position("header", name).cast("int") - 1 for feature, name in headers.items()}
     parsed = with_computed(
-        lines.withColumn("_fields", raw_fields(F.col("line"))),
+        lines.withColumn("_fields", dialect.fields(F.col("line"))),
         _has_columns=F.array_min(F.array(*positions.values())) >= 0,
+        _is_open=dialect.ends_within_quotes(F.col("line")),
         _fits_header=F.size("_fields") == F.size("header"),
         **{feature: parse_number(F.get("_fields", position)) for feature, position in positions.items()},
         **({} if label is None else {"actual": label}),
     )
     problem = (
         F.when(~F.col("_has_columns"), "bad_header")
+        .when(F.col("_is_open"), "open_quote")
         .when(~F.col("_fits_header"), "field_count")
         .when(~all_present(headers), "bad_number")
     )
     return (
         parsed.withColumn("problem", problem)
         .withColumns({feature: F.when(F.col("problem").isNull(), column(feature)) for feature in headers})
-        .drop("_fields", "_has_columns", "_fits_header")
+        .drop("_fields", "_has_columns", "_is_open", "_fits_header")
     )
 
 
-def parse_labeled_lines(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def parse_labeled_lines(lines: DataFrame, headers: Mapping[str, str], dialect: Dialect = PLAIN) -> DataFrame:
     """The same for lines that end in their class; ``problem`` is ``bad_label`` if that is no integer."""
-    parsed = parse_lines(lines, headers, parse_integer(F.substring_index("line", ",", -1)))
+    parsed = parse_lines(lines, headers, parse_integer(F.element_at("_fields", -1)), dialect)
     return parsed.withColumn("problem", F.coalesce("problem", F.when(F.col("actual").isNull(), "bad_label")))
 
 
-def infer_column_types(files: DataFrame, lines: DataFrame) -> DataFrame:
+def infer_column_types(files: DataFrame, lines: DataFrame, dialect: Dialect = PLAIN) -> DataFrame:
     """The narrowest type of every column of every file, over the lines that have as many fields as the header."""
     values = (
-        with_computed(lines, fields=raw_fields(F.col("line")))
+        with_computed(lines, fields=dialect.fields(F.col("line")))
         .where(F.size("fields") == F.size("header"))
         .select("batch_id", F.posexplode("fields").alias("position", "value"))
     )

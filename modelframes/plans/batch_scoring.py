@@ -14,7 +14,7 @@ from modelframes.operators.registry import with_addressed_model, with_model
 from modelframes.operators.relational import lookup, with_class_names
 from modelframes.operators.runs import latest_saved_runs
 from modelframes.operators.splitting import head_rows
-from modelframes.plans.run_models import asks_for_classifiers, with_predictions
+from modelframes.plans.run_models import Scorers, with_predictions
 from modelframes.session import concurrently
 from modelframes.sources.files import TIMESTAMP_FORMAT
 from modelframes.sources.output import Commit, OutputFolder
@@ -32,11 +32,13 @@ def predict_uploads(
     output: str,
     headers: Mapping[str, str] = FEATURE_HEADERS,
     preview: int = 0,
+    tie_tolerance: float = 0.0,
 ) -> DataFrame:
     """Score the files that the output folder does not hold yet, and return all of its lines with their ``status``.
 
     Commits ``files``, ``lines``, ``predictions`` (CSV with every input column), ``rejected_lines``, ``rejected_files``
-    and one of the ``runs`` per file. ``preview`` prints that many predictions.
+    and one of the ``runs`` per file. ``preview`` prints that many predictions. Of a linear scorer's classes within
+    ``tie_tolerance`` of the highest score, the lowest wins.
     """
     folder = OutputFolder(uploads.spark, output)
     done = folder.appended("files")
@@ -44,7 +46,7 @@ def predict_uploads(
     if done is None or not fresh.files.isEmpty():
         with folder.commit() as commit:
             files = commit.table("files", check_files(with_addressed_model(fresh.files, versions, runs), headers))
-            scored = score_lines(fresh, files, headers)
+            scored = score_lines(fresh, files, headers, tie_tolerance=tie_tolerance)
             lines = commit.table("lines", scored.withColumn("prediction_timestamp", F.lit(datetime.now(timezone.utc))))
             predicted = lines.where("status = 'ok'")
             added = {
@@ -54,7 +56,7 @@ def predict_uploads(
             concurrently(
                 folder.spark,
                 [
-                    lambda: write_extended_csv(predicted, added, commit.path("predictions")),
+                    lambda: write_extended_csv(predicted, added, commit.path("predictions"), uploads.dialect),
                     lambda: set_aside_lines(commit, lines, files),
                     lambda: set_aside_files(commit, files),
                     lambda: _record_runs(commit, "batch-predictions", files, predicted),
@@ -117,14 +119,19 @@ def check_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 
 def score_lines(
-    uploads: Uploads, files: DataFrame, headers: Mapping[str, str], with_probabilities: bool = False
+    uploads: Uploads,
+    files: DataFrame,
+    headers: Mapping[str, str],
+    with_probabilities: bool = False,
+    tie_tolerance: float = 0.0,
 ) -> DataFrame:
     """Every line with its features, ``actual`` class, ``run_id``, ``status`` and, if that is ``ok``, ``prediction``."""
     lines = uploads.lines_with(files.select("batch_id", "run_id", "model"))
-    parsed = csv_lines.parse_lines(lines, headers, csv_lines.label_from_label_file()).drop("label_line")
+    label = csv_lines.label_from_label_file(uploads.dialect)
+    parsed = csv_lines.parse_lines(lines, headers, label, uploads.dialect).drop("label_line")
     status = F.when(F.col("model").isNull(), "no_model").when(F.col("problem").isNotNull(), "bad_row").otherwise("ok")
-    checked, any_classifiers = parsed.withColumn("status", status), asks_for_classifiers(files)
-    return with_predictions(checked, list(headers), any_classifiers, "model", with_probabilities).drop("model")
+    checked, scorers = parsed.withColumn("status", status), Scorers.of(files, tie_tolerance=tie_tolerance)
+    return with_predictions(checked, list(headers), scorers, with_probabilities).drop("model")
 
 
 def set_aside_files(commit: Commit, files: DataFrame) -> None:

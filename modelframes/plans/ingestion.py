@@ -27,7 +27,7 @@ def ingest_uploads(uploads: Uploads, output: str, headers: Mapping[str, str] = F
     fresh = uploads.without(done)
     if done is None or not fresh.files.isEmpty():
         is_good = F.col("problem").isNull()
-        parsed = parse_labeled_lines(fresh.lines, headers).drop("header", "label_line")
+        parsed = parse_labeled_lines(fresh.lines, headers, uploads.dialect).drop("header", "label_line")
         lines = materialize(parsed.withColumn("line", F.when(~is_good, F.col("line"))))
         rows = lines.where(is_good).select(
             "batch_id", "row_no", *map(column, headers), F.col("actual").alias("class_label")

@@ -1,14 +1,16 @@
 """Scoring rows that each come with a ``model`` of their own, as ``registry.with_model`` attaches it.
 
-A linear scorer is part of the row, so any number of them are applied in one scan. A classifier that a training job has
-saved is loaded once and reads just its own rows, which are stored by model. Many of them are worked off in waves.
+A linear scorer is part of the row, so any number of them are applied in one scan. A saved classifier scores just its
+own rows: a few of them each filter the input, and for more the rows are first stored by model.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import lru_cache, partial
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,17 @@ from modelframes.operators.relational import with_computed
 from modelframes.session import scratch_path, union_all
 from modelframes.sources.model_store import load_model_at
 
-# The most saved classifiers that are in memory, and in one plan, at a time.
-_MODELS_PER_WAVE = 25
+# The input is filtered up to this many times before storing it by model costs less.
+_MOST_FILTERS = 3
+# The most saved classifiers in one plan, and the most that a stream keeps loaded.
+_MODELS_PER_WAVE, KEPT_MODELS = 25, 256
+
+Loader = Callable[[str], Classifier]
+
+
+def keeping_loader(spark: SparkSession, capacity: int = KEPT_MODELS) -> Loader:
+    """Loads the classifier at a path once. Beyond ``capacity``, the one that has been idle the longest makes room."""
+    return lru_cache(capacity)(partial(load_model_at, spark))
 
 
 def as_classifier(spark: SparkSession, model: Row, features: Sequence[str]) -> Classifier:
@@ -34,50 +45,73 @@ def as_classifier(spark: SparkSession, model: Row, features: Sequence[str]) -> C
     return SoftmaxClassifier(tuple(features), tuple(entry["class_label"] for entry in scorer), scorer)
 
 
-def asks_for_classifiers(addressed: DataFrame, model: str = "model") -> bool:
-    """Whether any row's model is a saved classifier."""
-    has_paths = "path" in addressed.schema[model].dataType.names
-    return has_paths and not addressed.where(F.col(model)["path"].isNotNull()).isEmpty()
+class Scorers(NamedTuple):
+    """What the column ``model`` of some rows asks for. Among the ``paths``, None stands for rows without one.
+
+    Of a linear scorer's classes within ``tie_tolerance`` of the highest score, the lowest wins.
+    """
+
+    model: str
+    paths: list[str | None]
+    load: Loader
+    tie_tolerance: float
+
+    @classmethod
+    def of(
+        cls, addressed: DataFrame, model: str = "model", load: Loader | None = None, tie_tolerance: float = 0.0
+    ) -> Scorers:
+        paths = []
+        if "path" in addressed.schema[model].dataType.names:
+            paths = [path for (path,) in addressed.select(F.col(model)["path"]).distinct().collect()]
+        return cls(model, paths or [None], load or partial(load_model_at, addressed.sparkSession), tie_tolerance)
+
+    @property
+    def are_linear(self) -> bool:
+        return self.paths == [None]
 
 
 def with_predictions(
-    rows: DataFrame,
-    features: Sequence[str],
-    any_classifiers: bool,
-    model: str = "model",
-    with_probabilities: bool = False,
+    rows: DataFrame, features: Sequence[str], scorers: Scorers, with_probabilities: bool = False
 ) -> DataFrame:
-    """Add ``prediction``, which is null without a model or a feature. See ``asks_for_classifiers``.
+    """Add ``prediction``, which is null without a model or a feature. The rows may only ask for these ``scorers``.
 
     On request also adds the model's ``classes``, their ``class_names`` if it has any, and their ``probabilities``.
     """
-    scorer, values, complete = F.col(model)["linear"], list(map(column, features)), all_present(features)
-    results = {"prediction": linear_prediction(scorer, values)}
+    scorer, values, complete = F.col(scorers.model)["linear"], list(map(column, features)), all_present(features)
+    results = {"prediction": linear_prediction(scorer, values, scorers.tie_tolerance)}
     if with_probabilities:
         results.update(
             classes=scorer["class_label"],
             class_names=F.lit(None).cast("array<string>"),
             probabilities=linear_probabilities(scorer, values),
         )
-    linear = {name: F.when(complete, result) for name, result in results.items()}
-    if not any_classifiers:
-        return with_computed(rows, **linear) if with_probabilities else rows.withColumns(linear)
 
-    spark, path = rows.sparkSession, F.col(model)["path"]
+    def scored(own: DataFrame, path: str | None) -> DataFrame:
+        if path is None:
+            linear = {name: F.when(complete, result) for name, result in results.items()}
+            return with_computed(own, **linear) if with_probabilities else own.withColumns(linear)
+        classifier = scorers.load(path)
+        described = {"classes": class_labels(classifier.classes), "class_names": classifier.names()}
+        added = [F.when(complete, F.col(name)).alias(name) for name in results]
+        return classifier.transform(own).withColumns(described).select(*map(column, rows.columns), *added)
+
+    if len(scorers.paths) == 1:
+        return scored(rows, *scorers.paths)
+    spark, asked = rows.sparkSession, F.col(scorers.model)["path"]
+    if len(scorers.paths) <= _MOST_FILTERS:
+        return union_all(scored(rows.where(asked.eqNullSafe(path)), path) for path in scorers.paths)
+
     by_model, output = scratch_path(spark, "rows-by-model"), scratch_path(spark, "scored-rows")
-    keyed = rows.withColumn("model_key", F.coalesce(F.md5(path), F.lit("linear")))
+    keyed = rows.withColumn("model_key", F.md5(F.coalesce(asked, F.lit(""))))
     keyed.write.partitionBy("model_key").parquet(by_model)
     stored = spark.read.schema(keyed.schema).parquet(by_model)
 
-    def scored_by(own_path: str) -> DataFrame:
-        classifier = load_model_at(spark, own_path)
-        own = stored.where(F.col("model_key") == hashlib.md5(own_path.encode()).hexdigest())
-        described = {"classes": class_labels(classifier.classes), "class_names": classifier.names()}
-        scored = classifier.transform(own).withColumns(described)
-        added = [F.when(complete, F.col(name)).alias(name) for name in results]
-        return scored.select(*map(column, rows.columns), *added)
+    def wave(paths: Sequence[str | None]) -> DataFrame:
+        keys = {path: hashlib.md5((path or "").encode()).hexdigest() for path in paths}
+        return union_all(scored(stored.where(stored.model_key == keys[path]).drop("model_key"), path) for path in paths)
 
-    with_computed(stored.where("model_key = 'linear'").drop("model_key"), **linear).write.parquet(output)
-    for wave in batched(stored.where("model_key != 'linear'").select(path).distinct().collect(), _MODELS_PER_WAVE):
-        union_all(scored_by(own_path) for (own_path,) in wave).write.parquet(output, mode="append")
+    if len(scorers.paths) <= _MODELS_PER_WAVE:
+        return wave(scorers.paths)
+    for paths in batched(scorers.paths, _MODELS_PER_WAVE):
+        wave(paths).write.parquet(output, mode="append")
     return spark.read.parquet(output)

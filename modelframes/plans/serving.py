@@ -11,14 +11,14 @@ from modelframes.functions.columns import column
 from modelframes.functions.scoring import linear_prediction
 from modelframes.operators import requests
 from modelframes.operators.relational import with_computed
-from modelframes.plans.run_models import asks_for_classifiers, with_predictions
+from modelframes.plans.run_models import Loader, Scorers, with_predictions
 from modelframes.session import materialize
 
 
-def answer_json_requests(addressed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def answer_json_requests(addressed: DataFrame, headers: Mapping[str, str], load: Loader | None = None) -> DataFrame:
     """One response per request, in ``requests.RESPONSE_SCHEMA``."""
     parsed = requests.parse_json_requests(addressed, headers).drop("payload")
-    if not asks_for_classifiers(addressed):
+    if (scorers := Scorers.of(addressed, load=load)).are_linear:
         # Linear scorers are applied within a request's list of instances, which needs no shuffle.
         def predict(instance: Column) -> Column:
             return linear_prediction(F.col("model.linear"), [instance[at] for at in range(len(headers))])
@@ -28,12 +28,12 @@ def answer_json_requests(addressed: DataFrame, headers: Mapping[str, str]) -> Da
     parsed, features = materialize(parsed), list(headers)
     instances = requests.instance_rows(parsed.select("request_id", "model", "instances"), features)
     in_order = F.sort_array(F.collect_list(F.struct("instance_no", "prediction")))["prediction"]
-    predicted = with_predictions(instances, features, any_classifiers=True)
+    predicted = with_predictions(instances, features, scorers)
     listed = predicted.groupBy("request_id").agg(in_order.alias("predictions"))
     return requests.build_responses(parsed.join(listed, "request_id"))
 
 
-def answer_feature_lines(addressed: DataFrame, features: Sequence[str]) -> DataFrame:
+def answer_feature_lines(addressed: DataFrame, features: Sequence[str], load: Loader | None = None) -> DataFrame:
     """Parse comma-separated requests and add their ``prediction``. Without a model the ``status`` is ``no_model``."""
     has_model = F.col("model").isNotNull()
     checked = requests.parse_feature_lines(addressed, features).withColumns(
@@ -42,4 +42,4 @@ def answer_feature_lines(addressed: DataFrame, features: Sequence[str]) -> DataF
             **{name: F.when(has_model, column(name)) for name in features},
         }
     )
-    return with_predictions(checked, features, asks_for_classifiers(addressed))
+    return with_predictions(checked, features, Scorers.of(addressed, load=load))

@@ -1,15 +1,17 @@
-"""Training one model, recording the run and saving the model under its id."""
+"""Training or importing one model, recording the run and saving the model under its id."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelframes.functions.columns import column
 from modelframes.models.base import Family, Params
 from modelframes.models.catalog import RANDOM_FOREST
+from modelframes.models.external import OutsideClassifier, Predictor
 from modelframes.models.prepared import PreparedClassifier
 from modelframes.models.training_set import TrainingSet
 from modelframes.operators.profiling import class_distribution
@@ -49,6 +51,28 @@ def fit_and_save(
     return run
 
 
+def save_outside_model(
+    spark: SparkSession,
+    model: Predictor,
+    features: Sequence[str],
+    output: str,
+    classes: Mapping[int, str | None] | None = None,
+    metrics: Mapping[str, float] | None = None,
+    experiment: str = "outside-models",
+) -> Run:
+    """Save a model that was made elsewhere under a new run, by which it can be registered or addressed.
+
+    It will get blocks with the columns ``features``. ``metrics`` that were measured elsewhere are logged, so that the
+    promotion gate can judge it. Commits ``runs`` and ``models/<run_id>``.
+    """
+    packed = OutsideClassifier.of(model, features, classes)
+    run = Run(experiment, type(model).__name__, {"artifact_bytes": len(packed.artifact)}, metrics or {}, "Outside")
+    with OutputFolder(spark, output).commit() as commit:
+        save_model(commit, run.run_id, packed, [])
+        record_runs(commit, [run])
+    return run
+
+
 def fit_with_preprocessing(
     table: LabeledTable,
     family: Family,

@@ -17,7 +17,7 @@ from modelframes.operators.registry import ARCHIVED, PRODUCTION, STAGING
 from modelframes.operators.relational import lookup
 from modelframes.plans.batch_scoring import set_aside_files
 from modelframes.plans.registration import put_live
-from modelframes.plans.run_models import as_classifier, asks_for_classifiers, with_predictions
+from modelframes.plans.run_models import Scorers, as_classifier, with_predictions
 from modelframes.roles import Roles
 from modelframes.session import concurrently, materialize, scratch_path
 from modelframes.sources.output import Commit, OutputFolder
@@ -183,10 +183,10 @@ def _commit_verdicts(
 def _paired_lines(uploads: Uploads, files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """The good, labeled lines of the files that have both models, with both predictions. Other files are not parsed."""
     contested = files.dropna(subset=_MODELS)
-    parsed = csv_lines.parse_labeled_lines(uploads.lines_with(contested), headers)
+    parsed = csv_lines.parse_labeled_lines(uploads.lines_with(contested), headers, uploads.dialect)
     pairs = parsed.where(F.col("problem").isNull()).drop("header", "line")
     for arm, model in zip(challenge.ARMS, _MODELS):
-        scored = with_predictions(pairs, list(headers), asks_for_classifiers(contested, model), model)
+        scored = with_predictions(pairs, list(headers), Scorers.of(contested, model))
         pairs = scored.withColumnRenamed("prediction", arm).drop(model)
     return pairs
 

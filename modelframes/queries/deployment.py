@@ -1,4 +1,4 @@
-"""Models that are trained and saved here, and then put to work from what was saved alone."""
+"""Models that are trained here or brought from elsewhere, saved, and then put to work from what was saved alone."""
 
 from __future__ import annotations
 
@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelframes.models.catalog import LOGISTIC_REGRESSION, RANDOM_FOREST
+from modelframes.models.external import Predictor
 from modelframes.operators import evaluation, requests
-from modelframes.operators.registry import PRODUCTION, pick_versions, with_model
-from modelframes.operators.relational import with_class_names
+from modelframes.operators.registry import PRODUCTION
+from modelframes.operators.relational import lookup, with_class_names
 from modelframes.plans.batch_scoring import predict_uploads
 from modelframes.plans.registration import register_runs
-from modelframes.plans.run_models import as_classifier
-from modelframes.plans.training import fit_and_save, fit_with_preprocessing
+from modelframes.plans.training import fit_and_save, fit_with_preprocessing, save_outside_model
+from modelframes.queries.classifiers import PetalRule
 from modelframes.queries.registry import SPECIMEN_MODEL
 from modelframes.queries.shared import uploads_for, usable_specimens
 from modelframes.session import concurrently, scratch_path, union_all
@@ -20,10 +21,12 @@ from modelframes.sources.labeled import LabeledTable
 from modelframes.sources.model_store import load_model
 from modelframes.sources.output import OutputFolder
 from modelframes.sources.tables import FEATURE_HEADERS, FEATURES, SPECIMENS, read_table, stream_table
-from modelframes.sources.uploads import Address
+from modelframes.sources.uploads import Address, Uploads
 from modelframes.streaming import serving
 from modelframes.workspace import REGISTRY, Workspace
 
+_ANSWER = ("source", "source_id", "row_no")
+
 
 def train_with_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save imputation, scaling and logistic regression as one model, which names the class of raw test specimens."""
@@ -48,49 +51,68 @@ def predict_with_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, scratch_path(spark, "workspace"), data_dir)
     roles, train = SPECIMENS.named_by(workspace.table("species")), usable_specimens(spark, data_dir, "train")
     run = fit_and_save(train, roles, RANDOM_FOREST, workspace.output("training"))
-    chosen = spark.range(1).select(F.lit(SPECIMEN_MODEL).alias("model_name"), F.lit(run.run_id).alias("run_id"))
-    register_runs(workspace.versions(), chosen, workspace.output(REGISTRY), PRODUCTION)
-    return _answers_of_production(workspace, SPECIMEN_MODEL)
+    _put_in_production(workspace, SPECIMEN_MODEL, run.run_id)
+
+    address = Address(SPECIMEN_MODEL)
+    answers = _answers(workspace, uploads_for(spark, data_dir).addressed_to(address), address)
+    saved = load_model(OutputFolder(spark, workspace.output("training")), run.run_id)
+    predicted_class = saved.name_of(F.col("prediction")).alias("predicted_class")
+    return answers.select(*_ANSWER, "model_version", *FEATURES, "prediction", predicted_class)
+
+
+def deploy_outside_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a rule of thumb in Production beside the registry's other models, and answer files and requests with all."""
+    return answers_with_outside_model(Workspace(spark, scratch_path(spark, "workspace"), data_dir), PetalRule())
+
 
+def answers_with_outside_model(workspace: Workspace, model: Predictor, model_name: str = SPECIMEN_MODEL) -> DataFrame:
+    """Save and register any model, then let each file to be scored and each request have the one that it asks for."""
+    run = save_outside_model(workspace.spark, model, FEATURES, workspace.output("outside-models"))
+    version = _put_in_production(workspace, model_name, run.run_id)
 
-def _answers_of_production(workspace: Workspace, model_name: str) -> DataFrame:
+    answers = _answers(workspace, uploads_for(workspace.spark, workspace.tables, "predict"))
+    is_outside = F.col("model_name").eqNullSafe(model_name) & F.col("model_version").eqNullSafe(version)
+    return answers.select(*_ANSWER, "model_version", is_outside.alias("is_outside"), "prediction")
+
+
+def _put_in_production(workspace: Workspace, model_name: str, run_id: str) -> int:
+    """Returns the number of the new version."""
+    chosen = workspace.spark.range(1).select(F.lit(model_name).alias("model_name"), F.lit(run_id).alias("run_id"))
+    registry = register_runs(workspace.versions(), chosen, workspace.output(REGISTRY), PRODUCTION)
+    return registry.where("is_new").first().model_version
+
+
+def _answers(workspace: Workspace, uploads: Uploads, address: Address | None = None) -> DataFrame:
     """Run the file job and both request streams, and put what they wrote beside the numbers that they were asked."""
-    spark, known, address = workspace.spark, (workspace.versions(), workspace.runs()), Address(model_name)
-    uploads, arriving = uploads_for(spark, workspace.tables), stream_table(spark, workspace.tables, "serving_requests")
+    spark, known = workspace.spark, (workspace.versions(), workspace.runs())
+    arriving = stream_table(spark, workspace.tables, "serving_requests")
     for_files, for_json, for_lines = map(workspace.output, ("predictions", "responses", "line-predictions"))
     lines, *_ = concurrently(
         spark,
         [
-            lambda: predict_uploads(uploads.addressed_to(address), *known, for_files),
+            lambda: predict_uploads(uploads, *known, for_files),
             lambda: serving.serve_requests(arriving, *known, for_json, address=address).awaitTermination(),
             lambda: serving.serve_lines(arriving, *known, for_lines, address=address).awaitTermination(),
         ],
     )
 
-    asked, is_line = workspace.table("serving_requests").distinct(), F.col("endpoint") == requests.LINE
-    responses = requests.flatten_responses(serving.read_responses(spark, for_json)).select("request_id", "predictions")
-    parsed = requests.parse_json_requests(asked.where(~is_line), FEATURE_HEADERS).join(responses, "request_id")
-    instances = requests.instance_rows(parsed, FEATURES).withColumnRenamed("instance_no", "row_no")
-    line_answers = serving.read_line_predictions(spark, for_lines).select("request_id", "prediction")
+    used = "model_name", F.col("resolved_version").alias("model_version")
+    files = OutputFolder(spark, for_files).appended("files").select("batch_id", *used)
+    asked = workspace.table("serving_requests").select("request_id", "endpoint", "payload").distinct()
+    is_line, responses = asked.endpoint == requests.LINE, serving.read_responses(spark, for_json)
+    parsed = requests.parse_json_requests(asked.where(~is_line), FEATURE_HEADERS)
+    instances = requests.instance_rows(parsed.join(requests.flatten_responses(responses), "request_id"), FEATURES)
+    own = {"row_no": F.col("instance_no"), "prediction": F.get("predictions", F.col("instance_no") - 1)}
+    line_answers = serving.read_line_predictions(spark, for_lines).select("request_id", *used, "prediction")
     feature_lines = requests.parse_feature_lines(asked.where(is_line), FEATURES).join(line_answers, "request_id")
     answered = (
-        ("file", "batch_id", lines),
-        ("request", "request_id", instances.withColumn("prediction", F.get("predictions", F.col("row_no") - 1))),
+        ("file", "batch_id", lookup(lines, files, "batch_id")),
+        ("request", "request_id", instances.withColumns(own)),
         ("request", "request_id", feature_lines.withColumn("row_no", F.lit(1))),
     )
-
-    own_versions = known[0].where(F.col("model_name") == model_name)
-    live = with_model(pick_versions(own_versions, PRODUCTION, "live"), known[1], "live_run_id").first()
-    predicted_class = as_classifier(spark, live.model, FEATURES).name_of(F.col("prediction"))
     return union_all(
-        rows.where("status = 'ok'").select(
-            F.lit(source).alias("source"),
-            F.col(key).alias("source_id"),
-            "row_no",
-            F.lit(live.live_version).alias("model_version"),
-            *FEATURES,
-            "prediction",
-            predicted_class.alias("predicted_class"),
-        )
+        rows.where(F.col("prediction").isNotNull())
+        .withColumns({"source": F.lit(source), "source_id": F.col(key)})
+        .select(*_ANSWER, "model_name", "model_version", *FEATURES, "prediction")
         for source, key, rows in answered
     )

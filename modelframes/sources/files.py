@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from modelframes.functions.columns import column, measured
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_BYTES_PER_CALL = 8 << 20
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: str | StructType | None = None) -> DataFrame:
@@ -57,18 +59,21 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def write_document(spark: SparkSession, document: Any, path: str) -> None:
     """Write a small JSON document, such as settings or fitted statistics, to a new file."""
-    file_system, location = hadoop_path(spark, path)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(json.dumps(document, indent=1).encode())
-    finally:
-        stream.close()
+    write_bytes(spark, json.dumps(document, indent=1).encode(), path)
 
 
 def read_document(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_bytes(spark, path))
+
+
+def write_bytes(spark: SparkSession, content: bytes, path: str) -> None:
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        for start in range(0, len(content), _BYTES_PER_CALL):
+            stream.write(content[start : start + _BYTES_PER_CALL])
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = hadoop_path(spark, path)
-    stream = file_system.open(location)
-    try:
-        return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+    with closing(file_system.open(location)) as stream:
+        return b"".join(iter(lambda: stream.readNBytes(_BYTES_PER_CALL), b""))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import io
 from dataclasses import fields
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelframes.functions.columns import column
 from modelframes.models.base import Classifier
 from modelframes.models.boosting import BoostedTrees
+from modelframes.models.external import OutsideClassifier
 from modelframes.models.forest import Forest
 from modelframes.models.logistic import SoftmaxClassifier
 from modelframes.models.naive_bayes import NaiveBayes
@@ -20,7 +22,7 @@ from modelframes.models.prepared import PreparedClassifier
 from modelframes.models.svm import SupportVectorClassifier
 from modelframes.operators.splitting import head_rows
 from modelframes.roles import Roles
-from modelframes.sources.files import read_document
+from modelframes.sources.files import read_bytes, read_document, write_bytes
 from modelframes.sources.output import Commit, OutputFolder
 
 _KINDS = {
@@ -30,6 +32,7 @@ _KINDS = {
         Forest,
         NaiveBayes,
         NeighborClassifier,
+        OutsideClassifier,
         PreparedClassifier,
         SoftmaxClassifier,
         SupportVectorClassifier,
@@ -44,8 +47,11 @@ def input_example(train: DataFrame, roles: Roles, n_rows: int = 5) -> list[dict[
 
 
 def save_model(commit: Commit, run_id: str, model: Classifier, example: list[dict[str, float]]) -> None:
-    """Write ``models/<run_id>``. Parts that grow with the training data are Parquet tables; nothing is pickled."""
-    values, arrays, tables, models = {}, {}, [], []
+    """Write ``models/<run_id>``. Parts that grow with the training data are Parquet tables.
+
+    Nothing is pickled but an outside model, whose artifact becomes a file of its own with a recorded checksum.
+    """
+    values, arrays, checksums, tables, models = {}, {}, {}, [], []
     for field in fields(model):
         value = getattr(model, field.name)
         if isinstance(value, DataFrame):
@@ -54,6 +60,9 @@ def save_model(commit: Commit, run_id: str, model: Classifier, example: list[dic
         elif isinstance(value, Classifier):
             save_model(commit, f"{run_id}/{field.name}", value, [])
             models.append(field.name)
+        elif isinstance(value, bytes):
+            write_bytes(commit.spark, value, commit.path(f"models/{run_id}/{field.name}"))
+            checksums[field.name] = hashlib.sha256(value).hexdigest()
         elif isinstance(value, np.ndarray):
             buffer = io.BytesIO()
             np.save(buffer, value, allow_pickle=False)
@@ -67,10 +76,8 @@ def save_model(commit: Commit, run_id: str, model: Classifier, example: list[dic
     }
     commit.document(f"models/{run_id}/signature.json", signature)
     commit.document(f"models/{run_id}/input_example.json", example)
-    commit.document(
-        f"models/{run_id}/model.json",
-        {"kind": type(model).__name__, "values": values, "arrays": arrays, "tables": tables, "models": models},
-    )
+    parts = {"values": values, "arrays": arrays, "files": checksums, "tables": tables, "models": models}
+    commit.document(f"models/{run_id}/model.json", {"kind": type(model).__name__, **parts})
 
 
 def load_model(folder: OutputFolder, run_id: str) -> Classifier:
@@ -84,6 +91,14 @@ def load_model_at(spark: SparkSession, path: str) -> Classifier:
     return _KINDS[saved["kind"]](
         **{name: tuple(value) if isinstance(value, list) else value for name, value in saved["values"].items()},
         **{name: np.load(io.BytesIO(base64.b64decode(text))) for name, text in saved["arrays"].items()},
+        **{name: _verified(spark, f"{path}/{name}", checksum) for name, checksum in saved.get("files", {}).items()},
         **{name: spark.read.parquet(f"{path}/{name}") for name in saved["tables"]},
         **{name: load_model_at(spark, f"{path}/{name}") for name in saved.get("models", ())},
     )
+
+
+def _verified(spark: SparkSession, path: str, checksum: str) -> bytes:
+    content = read_bytes(spark, path)
+    if hashlib.sha256(content).hexdigest() != checksum:
+        raise OSError(f"{path} has changed since it was saved.")
+    return content

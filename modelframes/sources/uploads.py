@@ -1,22 +1,23 @@
 """Uploaded CSV files, each with a header of its own and the address of the model that it asks for.
 
-Lines end in LF or CRLF, every comma separates fields, and blank lines are skipped. The first line that is left is the
-header; the others are data lines, numbered from 1 as ``row_no``.
+Lines end in LF or CRLF, and blank ones are skipped. The first line that is left is the header; the others are data
+lines, numbered from 1 as ``row_no``. Every comma separates fields, unless the files are read in the ``QUOTED`` dialect.
+There a line is a whole record, with any line breaks within its quotes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modelframes.functions.text import text_lines, trimmed_fields
+from modelframes.functions.dialects import PLAIN, Dialect
 from modelframes.operators.relational import lookup
-from modelframes.session import materialize, small_table
-from modelframes.sources.files import hadoop_path
+from modelframes.session import materialize
+from modelframes.sources.csv_records import listed_files, scan_records
 
 # An output file has up to about this many lines, and stretches of this many lines of an upload stay together in one.
 _LINES_PER_FILE, _LINES_PER_STRETCH = 1_000_000, 50_000
@@ -50,13 +51,14 @@ class Uploads:
 
     files: DataFrame
     contents: DataFrame
+    dialect: Dialect = PLAIN
     to_lines: Callable[[DataFrame], DataFrame] = lambda lines: lines
 
     @classmethod
-    def from_table(cls, batch_files: DataFrame) -> Uploads:
+    def from_table(cls, batch_files: DataFrame, dialect: Dialect = PLAIN) -> Uploads:
         """Uploads that a table holds as text, one file per row, in ``data_csv`` and ``label_csv``."""
         has_labels = F.col("label_csv").isNotNull()
-        described = _split_texts(batch_files).withColumns(
+        described = _split_texts(batch_files, dialect).withColumns(
             {
                 "n_lines": _data_line_count("line"),
                 "is_hidden": F.lit(False),
@@ -65,26 +67,32 @@ class Uploads:
             }
         )
         contents = batch_files.select("batch_id", "data_csv", "label_csv")
-        return cls(described.select(*_FILE_COLUMNS), contents, _lines_of_texts)
+        return cls(described.select(*_FILE_COLUMNS), contents, dialect, partial(_lines_of_texts, dialect=dialect))
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, path: str, address: Address = Address(), label_path: str | None = None
+        cls,
+        spark: SparkSession,
+        path: str,
+        address: Address = Address(),
+        label_path: str | None = None,
+        dialect: Dialect = PLAIN,
     ) -> Uploads:
         """One CSV file or a folder of them. Large files are read in splits.
 
         ``label_path`` is one label file, or a folder in which label files are named like their data files. A file's
-        ``batch_id`` is a hash of its path, its lines in order and the address, so only the same request is the same
-        batch. Empty and blank files have no lines. Nor do hidden ones, whose names begin with a dot or an underscore:
-        Spark does not read those.
+        ``batch_id`` is a hash of its path, its lines in order, the address and the dialect, so only the same request is
+        the same batch. Empty and blank files have no lines. Nor do hidden ones, whose names begin with a dot or an
+        underscore: Spark does not read those.
         """
-        files, lines = _read_numbered_lines(spark, path, address)
+        files, lines = _read_numbered_lines(spark, path, address, dialect)
         files = files.withColumns(address.columns())
         if label_path is None:
             files = files.withColumns(dict.fromkeys(("n_label_lines", "label_checksum"), F.lit(None).cast("bigint")))
-            return cls(files.select(*_FILE_COLUMNS), lines.withColumn("label_line", F.lit(None).cast("string")))
+            unlabeled = lines.withColumn("label_line", F.lit(None).cast("string"))
+            return cls(files.select(*_FILE_COLUMNS), unlabeled, dialect)
 
-        label_files, label_lines = _read_numbered_lines(spark, label_path, address)
+        label_files, label_lines = _read_numbered_lines(spark, label_path, address, dialect)
         base_name, checksum = F.substring_index("file_path", "/", -1), F.col("batch_id").alias("label_checksum")
         label_files = label_files.where(~F.col("is_hidden")).select(
             base_name.alias("label_name"), checksum, F.col("n_lines").alias("n_label_lines")
@@ -96,7 +104,7 @@ class Uploads:
         aligned = files.where(F.col("n_lines") == F.col("n_label_lines")).select("label_checksum", "batch_id")
         labels = label_lines.select(checksum, "row_no", F.col("line").alias("label_line"))
         labels = lookup(labels, aligned, "label_checksum", "inner").drop("label_checksum")
-        return cls(files.select(*_FILE_COLUMNS), lines.join(labels, ["batch_id", "row_no"], "left"))
+        return cls(files.select(*_FILE_COLUMNS), lines.join(labels, ["batch_id", "row_no"], "left"), dialect)
 
     @property
     def spark(self) -> SparkSession:
@@ -140,19 +148,18 @@ _FILE_COLUMNS = (
 )
 
 
-def write_extended_csv(lines: DataFrame, added: dict[str, Column], path: str) -> None:
+def write_extended_csv(lines: DataFrame, added: dict[str, Column], path: str, dialect: Dialect = PLAIN) -> None:
     """Write data lines as headered CSV: ``batch_id``, ``row_no``, every input column, then the ``added`` ones.
 
     Uploads with the same header share a ``layout=`` folder, so the number of files does not grow with the uploads.
     """
     n_shards = 1 + lines.count() // _LINES_PER_FILE
+    header, line = dialect.record_of(F.col("header")), dialect.tidied(F.col("line"))
     records = lines.select(
         "batch_id",
         "row_no",
-        F.concat_ws(",", F.lit("batch_id,row_no"), "header", F.lit(",".join(added))).alias("heading"),
-        F.concat_ws(",", "batch_id", "row_no", F.regexp_replace(F.trim("line"), " *, *", ","), *added.values()).alias(
-            "record"
-        ),
+        F.concat_ws(",", F.lit("batch_id,row_no"), header, F.lit(",".join(added))).alias("heading"),
+        F.concat_ws(",", "batch_id", "row_no", line, *added.values()).alias("record"),
         F.pmod(F.xxhash64("batch_id", F.floor(F.col("row_no") / _LINES_PER_STRETCH)), F.lit(n_shards)).alias("shard"),
     ).withColumn("layout", F.md5("heading"))
     opens_file = F.row_number().over(Window.partitionBy("layout", "shard").orderBy("batch_id", "row_no")) == 1
@@ -164,56 +171,25 @@ def _data_line_count(lines: str) -> Column:
     return F.greatest(F.size(lines) - 1, F.lit(0)).cast("bigint")
 
 
-def _split_texts(texts: DataFrame) -> DataFrame:
-    split = texts.withColumns({"line": text_lines(F.col("data_csv")), "label_line": text_lines(F.col("label_csv"))})
-    return split.withColumn("header", trimmed_fields(F.get("line", 0)))
+def _split_texts(texts: DataFrame, dialect: Dialect) -> DataFrame:
+    lines = {"line": dialect.records(F.col("data_csv")), "label_line": dialect.records(F.col("label_csv"))}
+    return texts.withColumns(lines).withColumn("header", dialect.values(F.get("line", 0)))
 
 
-def _lines_of_texts(texts: DataFrame) -> DataFrame:
+def _lines_of_texts(texts: DataFrame, dialect: Dialect) -> DataFrame:
     kept = texts.drop("data_csv", "label_csv").columns
     is_aligned = _data_line_count("line") == _data_line_count("label_line")
     labels = F.when(is_aligned, F.col("label_line")).otherwise(F.array()).alias("label_line")
     pairs = F.posexplode(F.arrays_zip("line", labels)).alias("row_no", "pair")
-    lines = _split_texts(texts).select(*kept, "header", pairs)
+    lines = _split_texts(texts, dialect).select(*kept, "header", pairs)
     return lines.where("row_no > 0").select(*kept, "row_no", "header", "pair.*")
 
 
-def _listed_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files that a path or pattern names, or that lie in the folders it names, but for Spark's own marker."""
-    file_system, location = hadoop_path(spark, path)
-    matches = file_system.globStatus(location)
-    if not matches:
-        raise FileNotFoundError(f"Nothing is at {path}.")
-    found = [status for match in matches for status in file_system.listStatus(match.getPath()) if status.isFile()]
-    rows = [
-        {
-            "file_path": status.getPath().toUri().toString(),
-            "received_at": datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc),
-            "is_hidden": name.startswith(("_", ".")),
-        }
-        for status in found
-        if (name := status.getPath().getName()) != "_SUCCESS"
-    ]
-    return small_table(spark, rows, "file_path string, received_at timestamp, is_hidden boolean")
-
-
-def _read_numbered_lines(spark: SparkSession, path: str, address: Address) -> tuple[DataFrame, DataFrame]:
+def _read_numbered_lines(
+    spark: SparkSession, path: str, address: Address, dialect: Dialect
+) -> tuple[DataFrame, DataFrame]:
     """Files and numbered data lines, from each line's position in its split and the sizes of the earlier splits."""
-
-    def file_key(uri: str) -> Column:
-        return F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "").alias("file")
-
-    listed = _listed_files(spark, path)
-    scanned = materialize(
-        spark.read.text(path, lineSep="\n")
-        .select(
-            file_key("_metadata.file_path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
-        .where(F.trim("line") != "")
-        .withColumn("position", F.monotonically_increasing_id())
-    )
+    listed, scanned = listed_files(spark, path), materialize(scan_records(spark, path, dialect))
     so_far = Window.partitionBy("file").orderBy("split")
     splits = materialize(
         scanned.groupBy("file", "split")
@@ -221,7 +197,7 @@ def _read_numbered_lines(spark: SparkSession, path: str, address: Address) -> tu
         .select(
             "file",
             "split",
-            trimmed_fields(F.first("first_line").over(so_far)).alias("header"),
+            dialect.values(F.first("first_line").over(so_far)).alias("header"),
             (F.sum("n").over(so_far) - 1 - F.col("end")).alias("offset"),
         )
     )
@@ -233,11 +209,10 @@ def _read_numbered_lines(spark: SparkSession, path: str, address: Address) -> tu
         .join(splits.select("file", "header").distinct(), "file")
     )
     files = materialize(
-        listed.select("*", file_key("file_path"))
-        .join(contents, "file", "full")
+        listed.join(contents, "file", "full")
         .fillna({"n_lines": 0, "is_hidden": False})
         .withColumn("file_path", F.coalesce("file_path", "file"))
-        .withColumn("batch_id", F.xxhash64("file_path", "checksum", F.lit(repr(address))))
+        .withColumn("batch_id", F.xxhash64("file_path", "checksum", F.lit(repr(address)), F.lit(dialect.quote)))
     )
     placed = lookup(scanned, splits.join(files.select("file", "batch_id"), "file"), ["file", "split"])
     return files, placed.select("batch_id", row_no, "header", "line").where("row_no > 0")

@@ -1,4 +1,7 @@
-"""Answering a stream of prediction requests with the models that are registered when the stream starts."""
+"""Answering a stream of prediction requests with the models that are registered when the stream starts.
+
+A saved classifier is loaded when a request first asks for it, and stays loaded for the later deliveries.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +16,7 @@ from pyspark.sql.types import StructType
 from modelframes.operators.registry import registered_models, resolve_versions, with_addressed_model
 from modelframes.operators.relational import lookup
 from modelframes.operators.requests import BATCH, LINE, RESPONSE_SCHEMA, SINGLE
+from modelframes.plans.run_models import keeping_loader
 from modelframes.plans.serving import answer_feature_lines, answer_json_requests
 from modelframes.session import materialize
 from modelframes.sources.files import read_json
@@ -38,9 +42,10 @@ def serve_requests(
     Each request is answered by the model that it asks for or, given an ``address``, all by that one. It may name a
     run that was never registered.
     """
+    load = keeping_loader(requests.sparkSession)
 
     def answer(addressed: DataFrame, commit: Commit) -> None:
-        commit.json("responses", answer_json_requests(addressed, headers))
+        commit.json("responses", answer_json_requests(addressed, headers, load))
 
     wanted = requests.where(F.col("endpoint").isin(SINGLE, BATCH))
     return _serve(wanted, _resolver(versions, runs, address), answer, output, interval)
@@ -56,9 +61,10 @@ def serve_lines(
     features: Sequence[str] = FEATURES,
 ) -> StreamingQuery:
     """Commit one of the JSON ``line_predictions`` per comma-separated request, with its status and the version used."""
+    load = keeping_loader(requests.sparkSession)
 
     def answer(addressed: DataFrame, commit: Commit) -> None:
-        predicted = answer_feature_lines(addressed, features)
+        predicted = answer_feature_lines(addressed, features, load)
         commit.json("line_predictions", predicted.to(StructType.fromDDL(LINE_PREDICTION_SCHEMA)))
 
     wanted = requests.where(F.col("endpoint") == LINE)
