@@ -1,23 +1,33 @@
 """Running a stream such that each delivery is committed to an output folder exactly once.
 
-The streams have no state in the executors. What they must remember of earlier deliveries lies in partitioned tables,
-of which a delivery reads only the parts that it touches. So no row is ever too late, and nothing has to be forgotten.
+The streams have no state in the executors. What they must remember of earlier deliveries lies in sorted tables, of
+which a delivery reads only the ranges that it touches. So no row is ever too late, and nothing has to be forgotten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from heapq import nlargest
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from modelframes.functions.columns import MICROS_PER_DAY
 from modelframes.session import materialize
 from modelframes.sources import files
 from modelframes.sources.output import Commit, OutputFolder
 
+# A memory has up to this many folders, and Parquet can skip its rows in pages of this many.
+_PARTS, _ROWS_PER_PAGE = 256, 250
+# A delivery's keys are described by up to about this many stretches, which are merged into the ranges of a scan.
+_MOST_STRETCHES, _MOST_RANGES = 8_192, 64
+# A delivery's rows are written in up to this many pieces, so that late ones do not widen a page of the others.
+_MOST_PIECES = 8
+# 2**36 microseconds are about 19 hours.
+_TIME_PART_BITS = 36
+
 
 def start_deliveries(
     stream: DataFrame, folder: OutputFolder, handle: Callable[[DataFrame, Commit], None], interval: str | None = None
@@ -38,31 +48,74 @@ def start_deliveries(
 
 @dataclass(frozen=True)
 class Memory:
-    """Rows of earlier deliveries, in one folder for each value of ``part``, an integer with few values per delivery.
+    """Rows of earlier deliveries, sorted by ``key``: an integer that grows with time, such as a serial number.
+
+    Keys that differ only in their lowest ``part_bits`` share a folder. A delivery opens only its own folders, and the
+    ranges of its keys are pushed into that scan, so a few late rows cost a few pages. What it reads therefore does not
+    grow with the history, unless keys are given out at random.
 
     A delivery that is stopped and replayed adds its rows twice, but never sees its own.
     """
 
     folder: OutputFolder
     name: str
-    part: Column
+    key: Column
+    part_bits: int
 
     def exchange(self, rows: DataFrame, commit: Commit) -> DataFrame | None:
-        """Add stored ``rows``, and return what earlier deliveries added to the same parts, if anything."""
+        """Add stored ``rows``. Returns what earlier deliveries added under the same keys or near them, if anything."""
         spark, root = self.folder.spark, f"{self.folder.root}/{self.name}"
-        numbered = rows.withColumn("commit_no", F.lit(commit.number))
-        touched = rows.select(self.part).distinct().collect() if files.exists(spark, root) else ()
-        paths = [path for (part,) in touched if files.exists(spark, path := f"{root}/part={part}")]
-        numbered.withColumn("part", self.part).hint("rebalance", "part").write.parquet(root, "append", "part")
-        if not paths:
+        keyed = rows.withColumns({"sort_key": F.coalesce(self.key, F.lit(0)), "commit_no": F.lit(commit.number)})
+        placed = keyed.withColumn("part", F.pmod(F.shiftright("sort_key", self.part_bits), F.lit(_PARTS)))
+        stretches = _stretches(placed) if commit.number > 1 else []
+        parts = sorted({part for stretch in stretches for part in stretch.parts})
+        paths = [path for part in parts if files.exists(spark, path := f"{root}/part={part}")]
+        known = spark.read.schema(keyed.schema).parquet(*paths, recursiveFileLookup=True) if paths else None
+
+        piece = sum(((F.col("sort_key") >= start).cast("int") for start in _piece_starts(stretches)), F.lit(0))
+        dealt = placed.withColumn("piece", piece).hint("rebalance", "part", "piece")
+        writer = dealt.sortWithinPartitions("part", "piece", "sort_key").write.partitionBy("part", "piece")
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(root, "append")
+        if known is None:
             return None
-        known = spark.read.schema(numbered.schema).parquet(*paths)
-        return known.where(F.col("commit_no") < commit.number).drop("commit_no")
+        wanted = _within(F.col("sort_key"), _ranges(stretches)) & (F.col("commit_no") < commit.number)
+        return known.where(wanted).drop("sort_key", "commit_no")
 
 
 def first_arrivals(delivery: DataFrame, key: str, time: str, folder: OutputFolder, commit: Commit) -> DataFrame:
-    """One row for each key that no earlier delivery had. Copies share their ``time``, so keys are kept by its day."""
-    day = F.coalesce(F.floor(F.unix_micros(time) / MICROS_PER_DAY), F.lit(0))
+    """One row for each key that no earlier delivery had. Copies share their ``time``, so keys are looked up by it."""
     distinct = materialize(delivery.dropDuplicates([key]))
-    seen = Memory(folder, "seen", day).exchange(distinct.select(key, time), commit)
-    return distinct if seen is None else distinct.join(seen.select(key), key, "anti")
+    seen = Memory(folder, "seen", F.unix_micros(time), _TIME_PART_BITS).exchange(distinct.select(key, time), commit)
+    return distinct if seen is None else materialize(distinct.join(seen.select(key), key, "anti"))
+
+
+def _stretches(placed: DataFrame) -> list[Row]:
+    """The ``first`` and ``last`` key and the ``parts`` of each occupied stretch, as fine as their number allows."""
+    extent = F.min("sort_key").alias("first"), F.max("sort_key").alias("last"), F.collect_set("part").alias("parts")
+    widths = [*range(0, 63, 6), 63]
+    counts = placed.agg(*[F.approx_count_distinct(F.shiftright("sort_key", bits), 0.2) for bits in widths]).first()
+    bits = next(own for own, count in zip(widths, counts) if count <= _MOST_STRETCHES)
+    return sorted(placed.groupBy(F.shiftright("sort_key", bits)).agg(*extent).collect())
+
+
+def _after_widest_gaps(stretches: Sequence[Row], n_gaps: int, wider_than: int) -> list[int]:
+    gaps = {at: stretches[at].first - stretches[at - 1].last for at in range(1, len(stretches))}
+    return sorted(at for at in nlargest(n_gaps, gaps, gaps.get) if gaps[at] > wider_than)
+
+
+def _ranges(stretches: Sequence[Row]) -> list[tuple[int, int]]:
+    """Ranges that cover the stretches and leave out the widest gaps between them."""
+    cuts = 0, *_after_widest_gaps(stretches, _MOST_RANGES - 1, wider_than=_ROWS_PER_PAGE), len(stretches)
+    return [(stretches[start].first, stretches[end - 1].last) for start, end in pairwise(cuts)]
+
+
+def _piece_starts(stretches: Sequence[Row]) -> list[int]:
+    """A piece begins after a gap that is wider than the middle half of the stretches."""
+    middle = stretches[len(stretches) // 4 : len(stretches) - len(stretches) // 4]
+    bulk = middle[-1].last - middle[0].first if middle else 0
+    return [stretches[at].first for at in _after_widest_gaps(stretches, _MOST_PIECES - 1, wider_than=bulk)]
+
+
+def _within(key: Column, ranges: Sequence[tuple[int, int]]) -> Column:
+    half = len(ranges) // 2
+    return _within(key, ranges[:half]) | _within(key, ranges[half:]) if half else key.between(*ranges[0])

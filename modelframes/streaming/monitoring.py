@@ -6,7 +6,7 @@ model is spread over many tasks like any other table. A delivery writes only the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,8 +21,8 @@ from modelframes.sources.output import Commit, OutputFolder
 from modelframes.streaming.deliveries import Memory, start_deliveries
 
 DAILY_ENTRY = ("model_name", "model_version", "window_start")
-# Samples are remembered in this many parts, by stretches of ids. Ids that are given out in turn touch few of them.
-_SAMPLE_PARTS, _STRETCH_BITS = 256, 22
+# Samples are remembered in folders of about four million consecutive ids.
+_SAMPLE_PART_BITS = 22
 
 
 def daily_log(folder: OutputFolder) -> KeyedTable:
@@ -41,23 +41,25 @@ def track_daily_metrics(
     """Keep the ``daily_log`` up to date from a stream of predictions and a stream of true classes.
 
     A delivery looks up what is known of its samples, and changes the stored confusion ``cells`` by the difference that
-    it makes. So a copy changes nothing, and a late prediction, a late label or a correction mends its own day.
+    it makes. So a copy changes nothing, and a late prediction, a late label or a correction mends its own day. It reads
+    only the ranges of ids and the days that it touches, so its work does not grow with the earlier deliveries.
     """
     folder = OutputFolder(predictions.sparkSession, output)
-    cells = KeyedTable(folder, "cells", DAILY_ENTRY)
-    samples = Memory(folder, "samples", F.pmod(F.shiftright("sample_id", _STRETCH_BITS), F.lit(_SAMPLE_PARTS)))
+    cells = KeyedTable(folder, "cells", DAILY_ENTRY, order=("window_start", "model_name"))
+    samples = Memory(folder, "samples", F.col("sample_id"), _SAMPLE_PART_BITS)
 
     def add(delivery: DataFrame, commit: Commit) -> None:
         arrived = materialize(delivery.distinct())
-        known, earlier = samples.exchange(arrived, commit), cells.read(before=commit)
+        known = samples.exchange(arrived, commit)
         if known is None:
             counted = _daily_cells(arrived)
         else:
             before = materialize(known.join(arrived.select("sample_id"), "sample_id", "semi").distinct())
             withdrawn = _daily_cells(before).withColumn("n", -F.col("n"))
             counted = _daily_cells(arrived.union(before).distinct()).unionByName(withdrawn)
-        if earlier is not None:
+        if commit.number > 1:
             changes = materialize(counted)
+            earlier = cells.read(before=commit, where=_on_days_of(changes))
             both = changes.unionByName(earlier.join(changes, list(DAILY_ENTRY), "semi"))
             counted = both.groupBy(*DAILY_ENTRY, "actual", "prediction").agg(F.sum("n").alias("n")).where("n > 0")
         entries = monitoring.batch_metrics(cells.replace(commit, counted), DAILY_ENTRY)
@@ -100,6 +102,11 @@ def watch_degradation(
     return start_deliveries(needed, folder, reassess, interval)
 
 
+def _on_days_of(entries: DataFrame) -> Column:
+    days = entries.select(F.unix_micros("window_start")).distinct().collect()
+    return F.col("window_start").isin([F.timestamp_micros(F.lit(day).cast("bigint")) for (day,) in days])
+
+
 def _daily_cells(facts: DataFrame) -> DataFrame:
     """Confusion cells by version and day, from distinct rows that each hold a prediction or a label."""
     is_prediction = F.col("prediction").isNotNull()
