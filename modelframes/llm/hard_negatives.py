@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from modelframes.functions.arrays import to_binary
 from modelframes.functions.columns import column
 from modelframes.operators.relational import top_rows
 
@@ -33,6 +34,7 @@ TRIPLETS = """anchor_id bigint, positive_id bigint, rank int, negative_id bigint
     positive_score bigint, negative_score bigint"""
 
 _PAIRS = pa.schema({"anchor_id": pa.int64(), "id": pa.int64(), "score": pa.int64()})
+_KEYS = pa.schema({"key": pa.binary()})
 # Anchor, inverted score, whether the row is a negative, and its id; numbers are shifted to be unsigned.
 _KEY, _KEY_FIELDS, _SHIFT = ">QQ?Q", np.dtype(">u8, >u8, ?, >u8"), 2**63
 # No inner product of two vectors below this squared length overflows, and below the second one doubles are exact.
@@ -94,13 +96,13 @@ def mine_hard_negatives(
     rows = rows.groupBy("id").agg(least, F.bool_or("is_anchor").alias("is_anchor")).select("*", "least.*").drop("least")
     anchors = rows.where("is_anchor")
 
-    found = grid.meet(anchors, rows, partial(_first_positives, mining))
-    positives = top_rows(found, ["anchor_id"], [F.desc("score"), "id"], mining.n_positives).drop("place")
-    windows = positives.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_set("score").alias("positive_scores"))
-    negatives = grid.meet(anchors.join(windows, "id"), rows, partial(_first_negatives, mining))
+    found = grid.meet(anchors, rows, partial(_first_positives, mining), _PAIRS)
+    best = top_rows(found, ["anchor_id"], [F.desc("score"), "id"], mining.n_positives)
+    positives = best.groupBy("anchor_id").agg(F.collect_list(F.struct("id", "score")).alias("own"))
+    windows = positives.selectExpr("anchor_id AS id", "own.id AS positive_ids", "own.score AS positive_scores")
+    packed = grid.meet(anchors.join(windows, "id"), rows, partial(_keys_for_windows, mining), _KEYS)
 
-    pairs = positives.withColumn("is_negative", F.lit(False)).union(negatives.withColumn("is_negative", F.lit(True)))
-    keys = pairs.mapInArrow(_packed, "key binary").rdd.map(lambda row: (bytes(row[0]), None))
+    keys = packed.rdd.map(lambda row: (bytes(row[0]), None))
     most_keys = grid.n_anchors * mining.n_positives * (1 + grid.row_blocks * mining.n_negatives)
     n_tasks = max(keys.context.defaultParallelism, math.ceil(most_keys / _KEYS_PER_TASK))
     in_order = keys.repartitionAndSortWithinPartitions(n_tasks, lambda key: zlib.crc32(key[:8])).keys()
@@ -133,13 +135,10 @@ def fill_windows(mining: Mining, keys: Iterable[bytes]) -> Iterator[tuple[int, .
                 yield anchor_id, window.positive_id, window.n_filled, row_id, window.positive_score, score
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pairs in batches:
-        anchors, ids, scores = (pairs[name].to_numpy().view(np.uint64) ^ _SHIFT for name in _PAIRS.names)
-        is_negative = pairs["is_negative"].to_numpy(zero_copy_only=False)
-        keys = np.rec.fromarrays([anchors, ~scores, is_negative, ids], dtype=_KEY_FIELDS)
-        fixed = pa.Array.from_buffers(pa.binary(keys.itemsize), len(keys), [None, pa.py_buffer(keys.tobytes())])
-        yield pa.record_batch({"key": fixed.cast(pa.binary())})
+def _packed(pairs: pa.RecordBatch, is_negative: np.ndarray) -> pa.RecordBatch:
+    anchors, ids, scores = (values.to_numpy().view(np.uint64) ^ _SHIFT for values in pairs.columns)
+    keys = np.rec.fromarrays([anchors, ~scores, is_negative, ids], dtype=_KEY_FIELDS)
+    return pa.record_batch([to_binary(np.frombuffer(keys.tobytes(), np.uint8).reshape(-1, keys.itemsize))], _KEYS)
 
 
 def _taking_part(
@@ -172,7 +171,9 @@ class _Grid(NamedTuple):
         cores = rows.sparkSession.sparkContext.defaultParallelism
         return cls(n_anchors, anchor_blocks, max(math.ceil(n_rows / block_rows), math.ceil(cores / anchor_blocks)))
 
-    def meet(self, anchors: DataFrame, rows: DataFrame, pairs_of: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
+    def meet(
+        self, anchors: DataFrame, rows: DataFrame, pairs_of: Callable[..., Iterator[pa.RecordBatch]], schema: pa.Schema
+    ) -> DataFrame:
         n_cells = self.anchor_blocks * self.row_blocks
 
         def dealt(side: DataFrame, cells: Column) -> GroupedData:
@@ -182,12 +183,12 @@ class _Grid(NamedTuple):
 
         def in_cell(own_anchors: pa.Table, own_rows: pa.Table) -> pa.Table:
             found = pairs_of(own_anchors, own_rows.sort_by("id")) if len(own_anchors) and len(own_rows) else ()
-            return pa.Table.from_batches(found, _PAIRS)
+            return pa.Table.from_batches(found, schema)
 
         anchor_block, row_block = (F.pmod(F.xxhash64("id"), F.lit(n)) for n in (self.anchor_blocks, self.row_blocks))
         of_anchor = F.sequence(anchor_block * self.row_blocks, (anchor_block + 1) * self.row_blocks - 1)
         of_row = F.sequence(row_block, F.lit(n_cells - 1), F.lit(self.row_blocks))
-        return dealt(anchors, of_anchor).cogroup(dealt(rows, of_row)).applyInArrow(in_cell, from_arrow_schema(_PAIRS))
+        return dealt(anchors, of_anchor).cogroup(dealt(rows, of_row)).applyInArrow(in_cell, from_arrow_schema(schema))
 
 
 class _Scores(NamedTuple):
@@ -231,12 +232,18 @@ def _first_positives(mining: Mining, anchors: pa.Table, rows: pa.Table) -> Itera
         yield scores.pairs(scores.first(scores.same_label & is_other, mining.n_positives))
 
 
-def _first_negatives(mining: Mining, anchors: pa.Table, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+def _keys_for_windows(mining: Mining, anchors: pa.Table, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The keys of the positives among these rows, and of the first negatives that they have for each window."""
     for scores in _Scores.in_slices(anchors, rows, mining.scale):
         # A score below 0 has an empty window, and so stands in for a positive that an anchor lacks.
         windows = zip(*mining.window(_padded(scores.anchors["positive_scores"], mining.n_positives, -1).T[..., None]))
         within = (~scores.same_label & (low <= scores.values) & (scores.values <= high) for low, high in windows)
-        yield scores.pairs(np.unique(np.concatenate([scores.first(own, mining.n_negatives) for own in within])))
+        negatives = np.concatenate([scores.first(own, mining.n_negatives) for own in within])
+        listed = scores.anchors["positive_ids"].combine_chunks()
+        owners, positive_ids = listed.value_parent_indices().to_numpy(), listed.flatten().to_numpy()
+        positives = owners * len(scores.ids) + np.searchsorted(scores.ids, positive_ids)
+        positions = np.union1d(positives[np.isin(positive_ids, scores.ids)], negatives)
+        yield _packed(scores.pairs(positions), ~scores.same_label.take(positions))
 
 
 def _padded(lists: pa.ChunkedArray, width: int, filler: float) -> np.ndarray:

@@ -75,9 +75,10 @@ def test_odd_rows_and_windows_at_zero_and_below(spark):
 
 def test_a_block_of_equal_vectors_sends_no_more_pairs_than_the_windows_hold():
     rows = pa.table({"id": range(20_000), "label": [1] * 20_000, "vector": [[0.5]] * 20_000})
-    anchors = pa.table({"id": [-1], "label": [0], "vector": [[1.0]], "positive_scores": [[2**16, 2**16 - 1]]})
-    (pairs,) = hard_negatives._first_negatives(Mining(), anchors, rows)
-    assert pairs["id"].to_pylist() == list(range(10))
+    positives = {"positive_ids": [[-2, -3]], "positive_scores": [[2**16, 2**16 - 1]]}
+    anchors = pa.table({"id": [-1], "label": [0], "vector": [[1.0]], **positives})
+    (sent,) = hard_negatives._keys_for_windows(Mining(), anchors, rows)
+    assert [int.from_bytes(key[-8:]) - 2**63 for key in sent["key"].to_pylist()] == list(range(10))
 
 
 def test_windows_are_filled_while_the_keys_stream_by():
