@@ -75,25 +75,20 @@ class CellCounts:
             raise ValueError(f"max_bins must be 2 to {MOST_BINS}, not {n_bins}")
         edges = _bin_edges(data, folds, n_bins)
         rows = F.count_if("trains").alias("n_train"), F.count_if(~F.col("trains")).alias("n_test")
-        counted = materialize(_binned_rows(data, edges).groupBy("fold", "bins", "class_no").agg(*rows))
+        counted, most_cells = _binned_rows(data, edges).groupBy("fold", "bins", "class_no").agg(*rows), data.n_rows
         if with_values:
+            counted = materialize(counted)
             shared = counted.where("n_train > 0").groupBy("fold", "bins").count().where("count > 1").drop("count")
             in_shared = lookup(_binned_rows(data, edges, VECTOR), shared, shared.columns, "semi")
             raw = in_shared.groupBy("fold", "bins", "class_no", VECTOR).agg(*rows)
-            counted = materialize(union_all([lookup(counted, shared, shared.columns, "anti"), raw]))
-
-        sizes = dict(counted.groupBy("fold").count().collect())
-        key = F.xxhash64(*counted.drop("fold", "n_train", "n_test").columns)
-        cells = counted.withColumn("key", key).repartition(partitions_for(data.spark, sum(sizes.values())), "key")
-        return cls(materialize(cells.sortWithinPartitions("fold", "bins")), edges, data.classes, sizes)
-
-    @property
-    def n_features(self) -> int:
-        return len(next(iter(self.edges.values())))
-
-    @property
-    def n_bins(self) -> int:
-        return next(iter(self.edges.values())).shape[1] + 1
+            counted = union_all([lookup(counted, shared, shared.columns, "anti"), raw])
+        else:
+            most_cells = min(most_cells, len(data.classes) * n_bins ** len(data.features))
+
+        keyed = counted.withColumn("key", F.xxhash64(*counted.drop("fold", "n_train", "n_test").columns))
+        dealt = keyed.repartition(partitions_for(data.spark, most_cells * len(folds)), "key")
+        cells = materialize(dealt.sortWithinPartitions("fold", "bins"))
+        return cls(cells, edges, data.classes, dict(cells.groupBy("fold").count().collect()))
 
     def training_cells(self) -> DataFrame:
         return self.cells.where("n_train > 0")

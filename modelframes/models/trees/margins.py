@@ -62,25 +62,28 @@ def boost_by_scans(counts: CellCounts, boosters: Mapping[int, Sequence[Booster]]
 
 
 def _first_blocks(counts: CellCounts, boosters: Mapping[int, Sequence[Booster]]) -> RDD[Block]:
-    """Each fold gets several partitions of its own, so that a task sends the sums of just one fold's boosters."""
+    """Each fold is cut into slices for different tasks. A task gets few, as it sends sums for each fold that it has."""
     priors = {fold: np.array([own.log_priors for own in listed]) for fold, listed in boosters.items()}
-    n_margins = max(counts.cells_per_fold[fold] * own.size for fold, own in priors.items())
-    cores = counts.cells.sparkSession.sparkContext.defaultParallelism // len(priors)
-    n_parts = max(2, min(n_margins // _MIN_PARTITION_MARGINS, cores), math.ceil(n_margins / _MAX_PARTITION_MARGINS))
+    n_margins = sum(counts.cells_per_fold[fold] * own.size for fold, own in priors.items())
+    cores = counts.cells.sparkSession.sparkContext.defaultParallelism
+    wanted = max(2, min(n_margins // _MIN_PARTITION_MARGINS, cores), math.ceil(n_margins / _MAX_PARTITION_MARGINS))
+    per_fold = max(2, math.ceil(wanted / len(priors)))
+    n_slices = per_fold * len(priors)
+    n_tasks = n_slices if wanted > cores else math.ceil(n_slices / math.ceil(n_slices / wanted))
 
     def pickled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            ((fold, cells),) = Cells.by_fold(batch).items()
+        for fold, cells in (own for batch in filter(len, batches) for own in Cells.by_fold(batch).items()):
             step = max(_MARGINS_PER_BLOCK // priors[fold].size, 1)
-            for some in (slice(start, start + step) for start in range(0, len(batch), step)):
+            for some in (slice(start, start + step) for start in range(0, len(cells.keys), step)):
                 n_rows = cells.n_train[some].astype(float)
                 margins = priors[fold][..., None].repeat(len(n_rows), axis=-1)
                 block = fold, cells.bins[some], cells.class_nos[some], n_rows, margins
                 yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-    part = (F.array_position(F.lit(list(priors)), F.col("fold")) - 1) * n_parts + F.pmod("key", F.lit(n_parts))
-    dealt = counts.training_cells().repartitionById(n_parts * len(priors), part.cast("int"))
-    return dealt.mapInArrow(pickled_blocks, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    slice_no = F.array_position(F.lit(list(priors)), F.col("fold")) * per_fold + F.pmod("key", F.lit(per_fold))
+    dealt = counts.training_cells().repartitionById(n_tasks, (slice_no % n_tasks).cast("int"))
+    pickled = dealt.sortWithinPartitions("fold", "bins").mapInArrow(pickled_blocks, "block binary")
+    return pickled.rdd.map(lambda row: pickle.loads(row.block))
 
 
 def _updated(recent: Mapping[Place, Sequence[Stage]], block: Block) -> Block:

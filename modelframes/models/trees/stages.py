@@ -152,18 +152,29 @@ class Booster:
 
 
 def targets(class_nos: np.ndarray, n_rows: np.ndarray, margins: np.ndarray, with_curvatures: bool) -> np.ndarray:
-    """What each cell adds to a histogram: its residuals by class, its rows, and on request its curvatures by class."""
-    chances = _grained(softmax(margins))
-    residuals = (class_nos == np.arange(len(chances))[:, None]) - chances
-    curvatures = [_grained(chances * (1 - chances))] if with_curvatures else []
-    return np.vstack([residuals, np.ones(len(n_rows)), *curvatures]) * n_rows
+    """What each cell adds to a histogram: its residuals by class, its rows, and on request its curvatures by class.
 
-
-def softmax(margins: np.ndarray) -> np.ndarray:
+    This is worked out in place, as fresh memory for each step would cost more than the arithmetic.
+    """
+    n_classes = len(margins)
+    result = np.empty((n_classes * (1 + with_curvatures) + 1, len(n_rows)))
+    chances, ones, curvatures = np.split(result, [n_classes, n_classes + 1])
+    _round_to_grain(softmax(margins, out=chances))
+    if with_curvatures:
+        _round_to_grain(np.multiply(np.subtract(1, chances, out=curvatures), chances, out=curvatures))
+    np.subtract(class_nos == np.arange(n_classes)[:, None], chances, out=chances)
+    ones[:] = 1
+    return np.multiply(result, n_rows, out=result)
+
+
+def softmax(margins: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """Probabilities from margins, both with one row per class."""
-    odds = np.exp(margins - margins.max(axis=0))
-    return odds / odds.sum(axis=0)
+    odds = np.subtract(margins, margins.max(axis=0), out=out)
+    np.exp(odds, out=odds)
+    return np.divide(odds, odds.sum(axis=0), out=odds)
 
 
-def _grained(values: np.ndarray) -> np.ndarray:
-    return np.rint(values / _GRAIN) * _GRAIN
+def _round_to_grain(values: np.ndarray) -> None:
+    """Beside this summand, a double has room for just the multiples of the grain."""
+    values += _GRAIN * 2.0**52
+    values -= _GRAIN * 2.0**52
