@@ -38,8 +38,7 @@ def listed_files(spark: SparkSession, path: str) -> DataFrame:
 
     visible = scan._jdf.inputFiles()
     if len(visible) > listed.count():
-        java = spark._jvm.java
-        joined = java.lang.String.join("\n", java.util.Arrays.asList(visible))
+        joined = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join("\n", visible)
         names = spark.createDataFrame([(joined,)], "joined string")
         all_paths = names.select(F.explode(F.split("joined", "\n")).alias("file_path"))
         is_listed = _file_key(all_paths["file_path"]) == _file_key(listed["file_path"])
@@ -53,14 +52,15 @@ def listed_files(spark: SparkSession, path: str) -> DataFrame:
 def scan_records(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
     """Each record that holds more than spaces, as ``line``, with the ``file`` and ``split`` in which it begins.
 
-    The records of a split have consecutive numbers as their ``position``.
+    The records of a split have consecutive numbers as their ``position``. Lines are shuffled only if some record runs
+    over several of them.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         _file_key(F.col("_metadata.file_path")).alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
     )
-    if dialect.quote:
+    if dialect.quote and not lines.where(dialect.ends_within_quotes(F.col("line"))).isEmpty():
         records = _joined_lines(lines.withColumn("position", F.monotonically_increasing_id()), dialect)
         return records.withColumn("line", without_return(F.col("line")))
     filled = lines.withColumn("line", without_return(F.col("line"))).where(F.trim("line") != "")

@@ -92,3 +92,13 @@ def test_a_quote_that_never_closes_gathers_no_whole_file_in_a_record(spark, tmp_
     numbers, (first, *pieces) = zip(*tuples(lines, "row_no", "line"))
     assert numbers == tuple(range(1, len(numbers) + 1)) and max(map(len, pieces)) < 400
     assert (first, "\n".join(pieces)) == ("1,0,0,0", f'"{rest}')
+
+
+def test_quoted_headers_and_commas_need_the_option_and_no_joining_of_lines(spark, tmp_path, output, monkeypatch):
+    rows = [["note", *FEATURE_HEADERS.values()], ["a, b", 9, 0, 0, 0]]
+    (tmp_path / "in.csv").write_text(as_csv(rows, quoting=csv.QUOTE_NONNUMERIC))
+    monkeypatch.delattr(csv_records, "_joined_lines")
+    for options in ({}, {"dialect": QUOTED}):
+        files = Uploads.from_folder(spark, str(tmp_path / "in.csv"), SOUND, **options)
+        lines = predict_uploads(files, *registry_with_scorers(spark), output)
+    assert tuples(lines, "problem", "prediction") == [(None, 1), ("bad_header", None)]
