@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 # A worker forgets the models that it has not used for the longest once they take this many bytes.
-WORKER_BYTES = 512 << 20
+WORKER_BYTES = 256 << 20
 _HOLDER = "modelframes_worker_models"
 
 

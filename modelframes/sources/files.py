@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from modelframes.functions.columns import column, measured
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Parquet skips rows by pages, so sorted tables that are read by ranges get small ones.
+ROWS_PER_PAGE = 250
+SMALL_PAGES = {"parquet.page.row.count.limit": ROWS_PER_PAGE}
 _BYTES_PER_CALL = 8 << 20
 
 

@@ -25,9 +25,9 @@ class Commit:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, df: DataFrame) -> DataFrame:
+    def table(self, name: str, df: DataFrame, **options: Any) -> DataFrame:
         """Write Parquet and return it as read back. The returned table is valid until the commit ends."""
-        df.write.parquet(self.path(name))
+        df.write.options(**options).parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def csv(self, name: str, df: DataFrame) -> None:

@@ -19,8 +19,8 @@ from modelframes.session import materialize
 from modelframes.sources import files
 from modelframes.sources.output import Commit, OutputFolder
 
-# A memory has up to this many folders, and Parquet can skip its rows in pages of this many.
-_PARTS, _ROWS_PER_PAGE = 256, 250
+# A memory has up to this many folders.
+_PARTS = 256
 # A delivery's keys are described by up to about this many stretches, which are merged into the ranges of a scan.
 _MOST_STRETCHES, _MOST_RANGES = 8_192, 64
 # A delivery's rows are written in up to this many pieces, so that late ones do not widen a page of the others.
@@ -75,7 +75,7 @@ class Memory:
         piece = sum(((F.col("sort_key") >= start).cast("int") for start in _piece_starts(stretches)), F.lit(0))
         dealt = placed.withColumn("piece", piece).hint("rebalance", "part", "piece")
         writer = dealt.sortWithinPartitions("part", "piece", "sort_key").write.partitionBy("part", "piece")
-        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(root, "append")
+        writer.options(**files.SMALL_PAGES).parquet(root, "append")
         if known is None:
             return None
         wanted = _within(F.col("sort_key"), _ranges(stretches)) & (F.col("commit_no") < commit.number)
@@ -105,7 +105,7 @@ def _after_widest_gaps(stretches: Sequence[Row], n_gaps: int, wider_than: int) -
 
 def _ranges(stretches: Sequence[Row]) -> list[tuple[int, int]]:
     """Ranges that cover the stretches and leave out the widest gaps between them."""
-    cuts = 0, *_after_widest_gaps(stretches, _MOST_RANGES - 1, wider_than=_ROWS_PER_PAGE), len(stretches)
+    cuts = 0, *_after_widest_gaps(stretches, _MOST_RANGES - 1, wider_than=files.ROWS_PER_PAGE), len(stretches)
     return [(stretches[start].first, stretches[end - 1].last) for start, end in pairwise(cuts)]
 
 

@@ -125,6 +125,6 @@ def test_a_worker_makes_room_for_a_model_by_forgetting_the_idlest(spark):
     def set_ups(_):
         return [shipped[name].get() for name in "abacab"]
 
-    shipped = {name: Shipped(spark, name, lambda own: (own, os.urandom(8)), 200 << 20) for name in "abc"}
+    shipped = {name: Shipped(spark, name, lambda own: (own, os.urandom(8)), 100 << 20) for name in "abc"}
     made = spark.sparkContext.parallelize([0], 1).flatMap(set_ups).collect()
     assert Counter(name for name, _ in set(made)) == {"a": 1, "b": 2, "c": 1}
