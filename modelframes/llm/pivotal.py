@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelframes.llm.frames import usual_tasks
-from modelframes.llm.vectors import changes, owners, pair_hashes, run_bounds
+from modelframes.llm.vectors import mix, run_bounds
 from modelframes.session import materialize, union_all
 
 # A task rounds whole nodes, in lots of about this many items.
@@ -57,39 +57,41 @@ def round_dependently(items: DataFrame, n_items: int, largest_group: int, fan_in
 
 
 def _round_nodes(items: pa.Table) -> pa.Table:
-    """Items of similar size meet first, as a small one can hardly move a large one's chance."""
+    """The largest items duel first. All smaller ones can then offset them, so the one left over is mostly small."""
     items = items.sort_by([("node_key", "ascending"), ("size", "descending"), ("item_key", "ascending")])
     nodes, sizes, masses, n_nodes = (items[name].to_numpy() for name in ("node_key", "size", "mass", "n_nodes"))
-    masses = tournament(nodes.view(np.uint64), sizes.astype(float), masses, is_root=n_nodes == 1)
+    masses = duel_in_turn(nodes.view(np.uint64), sizes.astype(float), masses, is_root=n_nodes == 1)
     return items.set_column(items.schema.get_field_index("mass"), "mass", pa.array(masses))
 
 
-def tournament(nodes: np.ndarray, sizes: np.ndarray, masses: np.ndarray, is_root: np.ndarray) -> np.ndarray:
+def duel_in_turn(nodes: np.ndarray, sizes: np.ndarray, masses: np.ndarray, is_root: np.ndarray) -> np.ndarray:
     """The masses once each node has at most one item between 0 and its size left, and a root none.
 
-    A node's items stand together, and its value in ``nodes`` seeds their duels. All nodes play side by side.
+    A node's items stand together, and each meets the one that is undecided so far, the pivot. Its value in ``nodes``
+    seeds those duels. All nodes play side by side.
     """
-    masses, bounds = masses.copy(), run_bounds(nodes)
-    places = (np.arange(len(nodes)) - bounds[owners(bounds)]).astype(np.uint64)
-
-    def draws(items: np.ndarray, round_no: int) -> np.ndarray:
-        return (pair_hashes(nodes[items], places[items], round_no) >> 11) / 2.0**53
-
-    playing = np.arange(len(nodes))
-    for round_no in itertools.count():
-        playing = playing[(masses[playing] > 0) & (masses[playing] < sizes[playing])]
-        opens_node, seats = changes(nodes[playing]), np.arange(len(playing))
-        is_second = (seats - np.maximum.accumulate(seats * opens_node)) % 2 == 1
-        if not is_second.any():
-            break
-        first, second = playing[seats[is_second] - 1], playing[is_second]
+
+    def is_undecided(items: np.ndarray) -> np.ndarray:
+        return (masses[items] > 0) & (masses[items] < sizes[items])
+
+    def draws(items: np.ndarray, turn: int) -> np.ndarray:
+        return (mix(nodes[items], turn) >> 11) / 2.0**53
+
+    masses = masses.copy()
+    playing = np.flatnonzero(is_undecided(np.arange(len(nodes))))
+    bounds = run_bounds(nodes[playing])
+    pivots, n_playing = playing[bounds[:-1]], np.diff(bounds)
+    for turn in range(1, n_playing.max(initial=0)):
+        busy = np.flatnonzero(n_playing > turn)
+        first, second = pivots[busy], playing[bounds[busy] + turn]
         pooled = masses[first] + masses[second]
         most_first, most_second = np.minimum(sizes[first], pooled), np.minimum(sizes[second], pooled)
         gain, loss = most_first - masses[first], most_second - masses[second]
-        first_wins = draws(first, round_no) * (gain + loss) < loss
+        first_wins = draws(first, turn) * (gain + loss) < loss
         masses[first] = np.where(first_wins, most_first, pooled - most_second)
         masses[second] = np.where(first_wins, pooled - most_first, most_second)
+        pivots[busy] = np.where(is_undecided(first), first, second)
 
-    last = playing[is_root[playing]]
-    masses[last] = sizes[last] * (draws(last, round_no) * sizes[last] < masses[last])
+    last = pivots[is_root[pivots]]
+    masses[last] = sizes[last] * (draws(last, 0) * sizes[last] < masses[last])
     return masses

@@ -56,12 +56,19 @@ def test_duels_keep_each_mass_and_each_chance():
     nodes = np.arange(n_nodes, dtype=np.uint64).repeat(len(sizes))
     for is_root in (False, True):
         tiled = (np.tile(values, n_nodes) for values in (sizes, sizes * chances))
-        masses = pivotal.tournament(nodes, *tiled, np.full(len(nodes), is_root)).reshape(n_nodes, -1)
+        masses = pivotal.duel_in_turn(nodes, *tiled, np.full(len(nodes), is_root)).reshape(n_nodes, -1)
         assert ((masses > 0) & (masses < sizes)).sum(axis=1).max() == (0 if is_root else 1)
         assert masses.mean(axis=0)[:-1] / sizes[:-1] == pytest.approx(chances[:-1], abs=0.01)
         assert is_root or masses.sum(axis=1) == pytest.approx(sizes @ chances)
 
 
+def test_the_item_that_is_left_over_is_mostly_a_small_one():
+    sizes = np.tile(np.arange(200.0, 0, -1), 500)
+    nodes = np.arange(500, dtype=np.uint64).repeat(200)
+    masses = pivotal.duel_in_turn(nodes, sizes, 0.37 * sizes, is_root=np.ones(len(nodes), bool))
+    assert np.abs((masses - 0.37 * sizes).reshape(500, -1).sum(axis=1)).mean() < 5
+
+
 def test_a_deep_tree_spreads_a_hot_source_and_gives_one_plan_however_rows_are_dealt(spark, as_on_a_cluster):
     generator = random.Random(3)
     sources = generator.choices(["hot", "mid", "rare", None], [70, 20, 1, 9], k=1_500)
