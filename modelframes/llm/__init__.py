@@ -1,4 +1,4 @@
-"""Preparing text for language-model training: filter, deduplicate, decontaminate, pseudonymize, tokenize and pack.
+"""Preparing text for language-model training: filter, deduplicate, decontaminate, pseudonymize, mix and pack.
 
 Unless an operator says otherwise, every input row is a document and gets a result of its own, also if it is repeated;
 a null text is an empty one; a null id sorts after all others; an empty table gives an empty result; and a result

@@ -1,4 +1,4 @@
-"""The text operators as commands. Each reads Parquet with ``doc_id`` and ``text``, and writes to a new path."""
+"""The text operators as commands. Each reads Parquet, mostly with ``doc_id`` and ``text``, and writes to a new path."""
 
 from __future__ import annotations
 

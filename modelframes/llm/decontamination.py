@@ -51,9 +51,12 @@ def find_contamination(
 
     The items are cut into shards of about ``shard_bytes``, each of which is broadcast and built into an automaton. All
     documents stream through the first, without a shuffle. The others get only the distinct texts that may hold one of
-    their windows, so the corpus is read at most three times however many shards there are.
+    their windows, so the corpus is read at most three times however many shards there are. The filter that picks those
+    texts fills up at some 15 million windows; beyond that it passes nearly all, and each shard scans them again.
 
     A null text has no words. Items that share an id count as one, and an item without an id hits but is not listed.
+    Texts of any length are searched whole. No documents give no rows, and no items no hits. Input columns named like
+    the new ones are replaced.
     """
     return _marked(docs, text_col, _shards(items, item_id_col, item_text_col, shard_bytes), width)
 

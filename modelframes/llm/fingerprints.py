@@ -32,6 +32,7 @@ def fingerprint_texts(
 
     Null, empty and blank texts have one empty term, so they match each other and nothing else. Null is a key like any
     other. Rows with equal keys give one row, in which each term has the highest count that any of them gives it.
+    All terms of a text count however long it is, an empty table gives no rows, and other columns are left out.
     """
     if n_samples < 1:
         raise ValueError("A fingerprint needs at least one sample.")

@@ -68,6 +68,7 @@ def near_duplicate_classes(
        not meet each other, and in a crowd those that provably cannot link stay out.
 
     Null is the empty text. Texts without words are linked only to equal ones. A class without any id has a null one.
+    Texts of any length are compared whole, an empty table gives no rows, and other columns are left out.
     """
     copies = _texts_with_copies(docs, similarity, id_col, text_col)
     rows = docs.select(column(id_col).cast("bigint").alias("id"), digest_of(text_of(text_col)).alias("digest"))

@@ -80,7 +80,10 @@ class QualityModel:
         return sigmoid(self.good.log_density(statistics) - self.poor.log_density(statistics))
 
     def transform(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
-        """Add the probability that each whole text is good, without a shuffle. Null scores as the empty text."""
+        """Add the probability that each whole text is good, without a shuffle. Null scores as the empty text.
+
+        Texts may have any length, an empty table gives no rows, and an input column named ``score_col`` is replaced.
+        """
         return docs.withColumn(score_col, text_function(self.scores, "double")(text_of(text_col)))
 
 

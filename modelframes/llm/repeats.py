@@ -54,7 +54,8 @@ def remove_repeated_passages(
     a bounded share of a passage, even if a third of all documents have it.
 
     A null text has no words. Rows without an id come last. Rows that share an id are ordered by a hash of their texts,
-    and those equal in both are one document, whose result each of them gets.
+    and those equal in both are one document, whose result each of them gets. A text longer than a block is taken whole
+    all the same, an empty table gives no rows, and other columns are left out.
     """
     if not 1 <= width <= 2**18:
         raise ValueError("A window has between 1 and 262,144 words.")

@@ -57,6 +57,7 @@ def assign_shards(rows: DataFrame, group: Column, size: Column, n_shards: int, l
     group that outweighs a fair share gets a shard to itself, and the others are balanced without it.
 
     Null is a group like any other, and a null size counts as 0. With fewer groups than shards the last ones stay empty.
+    An empty table gives no rows, and an input column ``shard`` is replaced.
     """
     lot_items = lot_items or max(128 * n_shards, _SMALLEST_LOT)
     if not 1 <= n_shards <= lot_items // 16:

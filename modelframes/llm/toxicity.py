@@ -70,7 +70,10 @@ class ToxicityModel:
         return sigmoid(bags.totals(self._log_odds_by_bucket) / (bags.sizes() + PADDING) + np.diff(self.bias))
 
     def transform(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
-        """Add the probability that each whole text is toxic, without a shuffle. Null and empty texts get the bias's."""
+        """Add the probability that each whole text is toxic, without a shuffle. Null and empty texts get the bias's.
+
+        Texts may have any length, an empty table gives no rows, and an input column named ``score_col`` is replaced.
+        """
         return docs.withColumn(score_col, text_function(self.scores, "double")(text_of(text_col)))
 
 
