@@ -145,10 +145,10 @@ def class_labels(classes: tuple[int, ...] | list[int]) -> Column:
     return F.lit(list(classes)).cast("array<bigint>")
 
 
-def partitions_for(spark: SparkSession, n_rows: int) -> int:
+def partitions_for(spark: SparkSession, n_rows: int, at_least: int = 2) -> int:
     """Enough partitions to bound their size, and up to one per core as long as each is worth a task."""
     worthwhile = min(n_rows // _MIN_PARTITION_ROWS, spark.sparkContext.defaultParallelism)
-    return max(2, worthwhile, math.ceil(n_rows / _MAX_PARTITION_ROWS))
+    return max(at_least, worthwhile, math.ceil(n_rows / _MAX_PARTITION_ROWS))
 
 
 @contextmanager

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelframes.functions.arrays import VECTOR, lacks, to_binary, to_byte_matrix, to_lists, to_matrix
@@ -29,6 +29,7 @@ DEFAULT_BINS = 64
 MOST_BINS = 256
 # Each class describes a feature by this many quantiles per bin.
 _QUANTILES_PER_BIN = 8
+_PLACE = ("fold", "bins")
 
 
 class Cells(NamedTuple):
@@ -56,7 +57,10 @@ class Cells(NamedTuple):
 
 @dataclass(frozen=True)
 class CellCounts:
-    """``cells`` has ``fold``, ``bins``, ``class_no``, ``key``, and the rows that the fold trains and tests on."""
+    """``cells`` has ``fold``, ``bins``, ``class_no``, ``key``, and the rows that the fold trains and tests on.
+
+    ``cells_per_fold`` is exact unless rows with raw values repeat, and then an upper bound.
+    """
 
     cells: DataFrame
     edges: dict[int, np.ndarray]
@@ -74,21 +78,19 @@ class CellCounts:
         if not 2 <= n_bins <= MOST_BINS:
             raise ValueError(f"max_bins must be 2 to {MOST_BINS}, not {n_bins}")
         edges = _bin_edges(data, folds, n_bins)
-        rows = F.count_if("trains").alias("n_train"), F.count_if(~F.col("trains")).alias("n_test")
-        counted, most_cells = _binned_rows(data, edges).groupBy("fold", "bins", "class_no").agg(*rows), data.n_rows
-        if with_values:
-            counted = materialize(counted)
-            shared = counted.where("n_train > 0").groupBy("fold", "bins").count().where("count > 1").drop("count")
-            in_shared = lookup(_binned_rows(data, edges, VECTOR), shared, shared.columns, "semi")
-            raw = in_shared.groupBy("fold", "bins", "class_no", VECTOR).agg(*rows)
-            counted = union_all([lookup(counted, shared, shared.columns, "anti"), raw])
-        else:
-            most_cells = min(most_cells, len(data.classes) * n_bins ** len(data.features))
-
-        keyed = counted.withColumn("key", F.xxhash64(*counted.drop("fold", "n_train", "n_test").columns))
-        dealt = keyed.repartition(partitions_for(data.spark, most_cells * len(folds)), "key")
-        cells = materialize(dealt.sortWithinPartitions("fold", "bins"))
-        return cls(cells, edges, data.classes, dict(cells.groupBy("fold").count().collect()))
+        most_cells = len(folds) * min(data.n_rows, len(data.classes) * n_bins ** len(data.features))
+        counted = _counted(_binned_rows(data, edges)).repartition(partitions_for(data.spark, most_cells), *_PLACE)
+        is_shared = F.count_if(F.col("n_train") > 0).over(Window.partitionBy(*_PLACE)) > 1
+        cells = materialize(counted.withColumn("needs_values", is_shared & F.lit(with_values)))
+
+        needs_values = F.col("needs_values")
+        n_raw = F.sum(F.when(needs_values, F.col("n_train") + F.col("n_test")).otherwise(0))
+        sizes = cells.groupBy("fold").agg(F.count_if(~needs_values), n_raw).collect()
+        if n_shared := sum(own for _, _, own in sizes):
+            shared = lookup(_binned_rows(data, edges, VECTOR), cells.where(needs_values), _PLACE, "semi")
+            raw = materialize(_counted(shared).coalesce(partitions_for(data.spark, n_shared, at_least=1)))
+            cells = union_all([cells.where(~needs_values), raw])
+        return cls(cells, edges, data.classes, {fold: n_binned + own for fold, n_binned, own in sizes})
 
     def training_cells(self) -> DataFrame:
         return self.cells.where("n_train > 0")
@@ -117,6 +119,12 @@ def binned(vectors: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return bins
 
 
+def _counted(rows: DataFrame) -> DataFrame:
+    cell = rows.drop("fold", "trains").columns
+    n_rows = F.count_if("trains").alias("n_train"), F.count_if(~F.col("trains")).alias("n_test")
+    return rows.groupBy("fold", *cell).agg(*n_rows).withColumn("key", F.xxhash64(*cell))
+
+
 def _binned_rows(data: TrainingSet, edges: dict[int, np.ndarray], *kept: str) -> DataFrame:
     """Every row once per fold, with ``bins``, ``class_no``, the ``kept`` columns and whether the fold ``trains``."""
 
