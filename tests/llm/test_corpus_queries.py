@@ -17,7 +17,7 @@ from modelframes.llm.frames import stored
 from tests.llm.corpus import ODD_ROWS, documents, plain_ids, with_clashing_columns, with_words_changed
 from tests.llm.test_near_duplicates import lowest_linked
 from tests.llm.test_packing import sequences_of
-from tests.support import assert_matches_sql, records, tuples
+from tests.support import assert_matches_sql, assert_same_rows, records, tuples
 
 QUERIES = (
     queries.packed_pieces,
@@ -149,3 +149,15 @@ def test_every_query_gives_a_row_per_document_of_empty_and_odd_tables(spark, out
     for query in QUERIES:
         assert Counter(row["doc_id"] for row in records(query(spark, output))) == Counter(row[0] for row in rows)
     assert corpus_pipeline.run(spark, output).count() <= len(rows)
+
+
+@pytest.mark.parametrize(
+    "query, label, modulus, remainder",
+    [(queries.toxicity_scores, "toxic", 4, 2), (queries.quality_scores, "quality", 3, 1)],
+)
+def test_flipping_the_held_out_labels_changes_no_score(spark, data_dir, output, query, label, modulus, remainder):
+    flipped = F.expr(f"if(crc32(string(doc_id)) % {modulus} = {remainder}, 1 - {label}, {label})")
+    marks, docs = (queries.read_corpus_table(spark, data_dir, name) for name in ("labels", "documents"))
+    marks.withColumn(label, flipped).write.parquet(f"{output}/labels.parquet")
+    docs.write.parquet(f"{output}/documents.parquet")
+    assert_same_rows(tuples(query(spark, output)), tuples(query(spark, data_dir)), tolerance=1e-6)
