@@ -3,6 +3,9 @@
 A new symbol is named by a hash of what it replaces, and a hash of the name and the round says whether a symbol may be
 the left or the right half of a pair. All tasks therefore use the same names and make the same choices without sharing
 a dictionary, and equal passages get equal symbols everywhere but near their ends.
+
+The symbols that a window's own words decide are its interior ones. The widest of them is its anchor, which reveals that
+the window may occur again. The topmost of them cover it without a gap, and verify that it does.
 """
 
 from __future__ import annotations
@@ -12,16 +15,19 @@ from typing import NamedTuple
 
 import numpy as np
 
-from modelframes.llm.vectors import mix, pair_hashes, run_bounds
+from modelframes.llm.vectors import bounds_of, mix, pair_hashes, run_bounds
 
-# Long sequences are parsed in overlapping stretches of this many windows, which changes no anchor.
+# Long sequences are parsed in overlapping stretches of this many windows, which changes no interior symbol.
 _STRETCH = 2**16
+# Odd numbers whose powers mark where a symbol stands in a cover, one for each half of the cover's name.
+_PLACE_BASES = 0xD1342543DE82EF95, 0xAF251AF3B0F025B5
 
 
 class Symbols(NamedTuple):
     """A sequence of symbols, each standing for ``widths`` words; the ``fresh`` ones were made by the last step.
 
-    The words from ``needs_from`` up to ``needs_to`` decide that a symbol forms: it does wherever they occur.
+    The words from ``needs_from`` up to ``needs_to`` decide that a symbol forms: it does wherever they occur. Symbol
+    ``i`` replaces those from ``parts[i]`` up to ``parts[i + 1]`` of the step before.
     """
 
     names: np.ndarray
@@ -29,6 +35,7 @@ class Symbols(NamedTuple):
     needs_from: np.ndarray
     needs_to: np.ndarray
     fresh: np.ndarray
+    parts: np.ndarray
 
     def merged(self, bounds: np.ndarray, looks_left: np.ndarray, looks_right: np.ndarray, salt: int) -> Symbols:
         """Make one symbol of each stretch. One that could have joined its neighbour depends on that neighbour too."""
@@ -41,7 +48,7 @@ class Symbols(NamedTuple):
         never = np.array([2**29], np.int32)
         needs_from = np.concatenate([-never, self.needs_from])[first + ~looks_left[first]]
         needs_to = np.concatenate([self.needs_to, never])[last + looks_right[last]]
-        return Symbols(names, widths, needs_from, needs_to, fresh)
+        return Symbols(names, widths, needs_from, needs_to, fresh, bounds)
 
     def with_runs_named(self, salt: int) -> Symbols:
         """Only fresh symbols can have an equal neighbour: the runs of the others were named before."""
@@ -53,38 +60,86 @@ class Symbols(NamedTuple):
         begins[1:-1] = ~is_left[:-1] | is_left[1:]
         return self.merged(np.flatnonzero(begins), ~is_left, is_left, salt)
 
+    def decided_within(self, width: int) -> np.ndarray:
+        """The fresh symbols that are interior to some window of ``width`` words."""
+        return np.flatnonzero(self.fresh & (self.needs_to - self.needs_from <= width))
+
 
 def levels(words: np.ndarray, rounds: int) -> Iterator[Symbols]:
     """The hashed words as symbols, and the sequence after each step of each round."""
-    places = np.arange(len(words), dtype=np.int32)
-    yield (symbols := Symbols(words, np.ones_like(places), places, places + 1, np.ones(len(words), bool)))
+    places, ones = np.arange(len(words) + 1, dtype=np.int32), np.ones(len(words), np.int32)
+    yield (symbols := Symbols(words, ones, places[:-1], places[1:], ones.astype(bool), places))
     for number in range(rounds):
         yield (symbols := symbols.with_runs_named(2 * number))
         yield (symbols := symbols.with_pairs_named(2 * number + 1))
 
 
-def anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of every window of ``width`` words: its name, and a number that tells its occurrences apart.
+class Windows(NamedTuple):
+    """What recompression says of every window of a sequence, whatever surrounds it.
+
+    Two equal windows have two ``occurrences`` of one of the ``anchors``. A single word is a symbol too, so no window is
+    without an anchor. Its name includes a checksum of the deciding words, so that a stock phrase does not make
+    unrelated passages look alike.
+
+    ``covers`` has two rows of 64 bits, which together name each window's topmost interior symbols and their places.
+    Two windows have the same cover if and only if they are equal.
+    """
 
-    The anchor is the widest symbol that the window's own words decide. Two equal windows thus have two occurrences of
-    one anchor, whatever surrounds them. A single word is a symbol too, so no window is without one. The name includes
-    a checksum of the deciding words, so that a stock phrase does not make unrelated passages look alike.
+    anchors: np.ndarray
+    occurrences: np.ndarray
+    covers: np.ndarray | None
+
+    @classmethod
+    def of(cls, words: np.ndarray, width: int, with_covers: bool = True) -> Windows:
+        # A round widens symbols by a third. Those beyond a third of the window are hardly ever decided within it.
+        rounds = max(1, round(np.log(width / 3) / np.log(4 / 3)))
+        n_windows = max(len(words) - width + 1, 0)
+        anchors, occurrences = np.empty(n_windows, np.uint64), np.empty(n_windows, np.int64)
+        covers = np.empty((len(_PLACE_BASES), n_windows), np.uint64) if with_covers else None
+        for number, first in enumerate(range(0, n_windows, _STRETCH)):
+            part = slice(first, first + _STRETCH)
+            parse = list(levels(words[first : part.stop + width - 1], rounds))
+            anchors[part], chosen = _widest_interior_symbols(parse, width)
+            occurrences[part] = chosen + (number << 32)
+            if with_covers:
+                covers[:, part] = list(_cover_names(parse, width))
+        return cls(anchors, occurrences, covers)
+
+
+def _cover_names(parse: list[Symbols], width: int) -> Iterator[np.ndarray]:
+    """For each base and window: the sum over its cover of a symbol's hash times the base to the power of its place.
+
+    In the windows that it is interior to, a symbol adds its own term and takes those of its parts away. These windows
+    are consecutive, so one running sum names all covers at a cost that does not depend on their width.
     """
-    n_windows = max(len(words) - width + 1, 0)
-    names, occurrences = np.empty(n_windows, np.uint64), np.empty(n_windows, np.int64)
-    for number, first in enumerate(range(0, n_windows, _STRETCH)):
-        part = slice(first, first + _STRETCH)
-        names[part], chosen = _widest_interior_symbols(words[first : part.stop + width - 1], width)
-        occurrences[part] = chosen + (number << 32)
-    return names, occurrences
-
-
-def _widest_interior_symbols(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    # A round widens symbols by a third. Those beyond a third of the window are hardly ever decided within it.
-    rounds = max(1, round(np.log(width / 3) / np.log(4 / 3)))
-    interior = []
-    for symbols in levels(words, rounds):
-        fits = np.flatnonzero(symbols.fresh & (symbols.needs_to - symbols.needs_from <= width))
+    n_words = len(parse[0].names)
+    n_windows = n_words - width + 1
+    steps = [(symbols, symbols.decided_within(width)) for symbols in parse if symbols.fresh.any()]
+    places = [bounds_of(symbols.widths)[fits] for symbols, fits in steps]
+    enters = np.concatenate([np.maximum(symbols.needs_to[fits] - width, 0) for symbols, fits in steps])
+    leaves = np.concatenate([symbols.needs_from[fits] + 1 for symbols, fits in steps])
+
+    for salt, base in enumerate(_PLACE_BASES):
+        powers, terms, gains = _powers(base, n_words), np.zeros(n_words, np.uint64), []
+        for (symbols, fits), at in zip(steps, places):
+            terms = np.diff(np.cumulative_sum(terms, include_initial=True)[symbols.parts])
+            own = mix(symbols.names[fits], salt) * powers[at]
+            gains.append(own - terms[fits])
+            terms[fits] = own
+        gain, change = np.concatenate(gains), np.zeros(n_words + 1, np.uint64)
+        np.add.at(change, enters, gain)
+        np.subtract.at(change, leaves, gain)
+        yield mix(np.cumsum(change[:n_windows]) * _powers(pow(base, -1, 2**64), n_windows))
+
+
+def _powers(base: int, size: int) -> np.ndarray:
+    return np.cumulative_prod(np.full(size - 1, base, np.uint64), include_initial=True)
+
+
+def _widest_interior_symbols(parse: list[Symbols], width: int) -> tuple[np.ndarray, np.ndarray]:
+    words, interior = parse[0].names, []
+    for symbols in parse:
+        fits = symbols.decided_within(width)
         interior.append([values[fits] for values in symbols[:4]])
     names, widths, needs_from, needs_to = map(np.concatenate, zip(*interior))
 

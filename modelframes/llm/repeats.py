@@ -9,26 +9,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelframes.functions.columns import column
 from modelframes.llm.frames import LAST_ID, usual_tasks
-from modelframes.llm.recompression import anchors
+from modelframes.llm.recompression import Windows
+from modelframes.llm.relays import Routes
 from modelframes.llm.texts import Words, list_array, text_of
-from modelframes.llm.vectors import bounds_of, changes, owners, run_bounds, sums, window_hashes
+from modelframes.llm.vectors import changes, owners, run_bounds, sums
 
 BLOCK_BYTES = 4 * 2**20
-# A task compares the entries of at most this many blocks. The survivors of several such tasks meet in a further step.
-_FAN_IN = 2**20
 _ROW_BYTES = 64
 _COPIES_PER_TASK = 1000
 
-# What a block sends to a bucket: lists of open entries, and what is ``settled`` and will be the reply.
-_SYMBOLS = "bucket int, block int, names array<bigint>, settled array<bigint>"
-_WINDOWS = """
-    bucket int, block int, names array<bigint>, checks array<int>, ids array<bigint>, places array<int>,
-    settled array<int>"""
+# The parcels that a block posts: of anchors, and of the covers of windows.
+_ANCHORS = "station int, settled boolean, blocks array<int>, names array<bigint>"
+_COVERS = f"{_ANCHORS}, checks array<int>, ids array<bigint>, places array<int>"
 _RESULT = """
     id bigint, text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>,
     copies bigint"""
@@ -48,10 +45,11 @@ def remove_repeated_passages(
 
     1. Recompression gives every window a high-level symbol that equal windows share, about one per four words.
        Bringing equal symbols together reveals the windows that can be repeats.
-    2. Only those windows are verified, by 96-bit names of all their words, and all but the first of a name repeat.
+    2. Only those windows are verified, by 96-bit names of the symbols that cover them. All but the first window with
+       a cover repeat.
 
-    A block sends each name once, and the entries of very many blocks are reduced up a tree. So no task gets more than
-    a bounded share of a passage, even if a third of all documents have it.
+    A block sends each name once, and the entries of very many blocks are reduced at relays. So no task gets more than
+    a bounded share of a passage, even if a third of all documents have it, and shuffled rows stay full.
 
     A null text has no words. Rows without an id come last. Rows that share an id are ordered by a hash of their texts,
     and those equal in both are one document, whose result each of them gets. A text longer than a block is taken whole
@@ -70,28 +68,17 @@ def remove_repeated_passages(
 
     spark = docs.sparkSession
     n_blocks = max(math.ceil((total or 0) / block_bytes), spark.sparkContext.defaultParallelism)
-    n_tasks = min(n_blocks, max(usual_tasks(spark), n_blocks // 64))
-
-    def dealt(df: DataFrame, *keys: str) -> GroupedData:
-        return df.toDF(*df.columns).repartitionById(n_tasks, keys[0]).groupBy(*keys)
-
-    def replies_to(sent: DataFrame, settle: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        schema, reach = sent.schema, _FAN_IN
-        while reach < n_blocks:
-            branch = F.expr(f"int(block div {reach})")
-            in_branches = sent.withColumns({"task": F.col("bucket") + branch, "branch": branch})
-            sent, reach = dealt(in_branches, "task", "branch").applyInArrow(settle, schema), reach * _FAN_IN
-        return dealt(sent, "bucket").applyInArrow(settle, schema).select("block", "settled").where("size(settled) > 0")
+    routes = Routes.between(n_blocks, n_tasks=min(n_blocks, max(usual_tasks(spark), n_blocks // 64)))
 
     def with_replies(replies: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
-        paired = dealt(blocks, "block").cogroup(dealt(replies, "block"))
-        return paired.applyInArrow(lambda own, answers: step(_Block(own, width, n_blocks), answers), schema)
+        paired = routes.dealt(blocks, "block").cogroup(routes.dealt(replies, "block"))
+        return paired.applyInArrow(lambda own, answers: step(_Block(own, width, routes), answers), schema)
 
     # Blocks are ranges of the tie-breaking hash, so the order of two rows with one id follows from their blocks.
     blocks = rows.withColumn("block", F.shiftright(F.shiftright("tie", 32) * n_blocks, 31).cast("int"))
-    symbols = dealt(blocks, "block").applyInArrow(lambda own: _Block(own, width, n_blocks).symbols(), _SYMBOLS)
-    windows = with_replies(replies_to(symbols, _settle_shared_symbols), _Block.revealed_windows, _WINDOWS)
-    result = with_replies(replies_to(windows, _settle_later_windows), _Block.without_repeats, _RESULT)
+    anchors = routes.dealt(blocks, "block").applyInArrow(lambda own: _Block(own, width, routes).anchors(), _ANCHORS)
+    covers = with_replies(routes.replies(anchors, _shared_anchors, "names"), _Block.revealed_covers, _COVERS)
+    result = with_replies(routes.replies(covers, _later_covers, "places"), _Block.without_repeats, _RESULT)
     result = _once_per_copy(result) if overfull else result
     return result.drop("copies").toDF(id_col, text_col, "n_words", "n_removed", "removed_spans")
 
@@ -99,44 +86,44 @@ def remove_repeated_passages(
 class _Block:
     """The documents of one block, in corpus order. A window is known by the place of its first word in the block."""
 
-    def __init__(self, rows: pa.Table, width: int, n_buckets: int) -> None:
+    def __init__(self, rows: pa.Table, width: int, routes: Routes) -> None:
         self.rows = rows.sort_by([("id", "ascending"), ("tie", "ascending")])
         self.number = rows["block"][0].as_py()
         self.texts = self.rows["text"].to_pylist()
         self.ids = self.rows["id"].fill_null(LAST_ID).to_numpy()
         self.is_distinct = changes(self.ids, self.rows["tie"].to_numpy())
         self.words = Words.of([text if distinct else "" for text, distinct in zip(self.texts, self.is_distinct)])
-        self.width, self.n_buckets = width, n_buckets
-
-    def symbols(self) -> pa.Table:
-        """The distinct anchors of the block's windows, addressed to the buckets of their names."""
-        _, names, bounds = self._anchored_windows(self.words.hashes())
-        distinct = np.sort(names[bounds[:-1]])
-        distinct = distinct[changes(distinct)]
-        return self._addressed(distinct, settled=np.empty(0, np.int64), names=distinct.view(np.int64))
-
-    def revealed_windows(self, replies: pa.Table) -> pa.Table:
-        """The windows whose anchor occurs again. Those that repeat within the block are ``settled`` already."""
-        hashes = self.words.hashes()
-        starts, anchor_names, bounds = self._anchored_windows(hashes)
-        found = np.append(anchor_names[bounds[:-1]], _values(replies, "settled").view(np.uint64))
-        starts = starts[np.repeat(_occurs_again(found)[: len(bounds) - 1], np.diff(bounds))]
-
-        names, checks = (window_hashes(hashes, self.width, salt)[starts] for salt in (0, 1))
+        self.width, self.routes = width, routes
+
+    def anchors(self) -> pa.Table:
+        """Parcels with the distinct anchors of the block's windows."""
+        windows = Windows.of(self.words.hashes(), self.width, with_covers=False)
+        names = windows.anchors[self.words.window_starts(self.width)]
+        names = np.sort(names[changes(names)])
+        entries = self._entries(names=names[changes(names)].view(np.int64))
+        return self.routes.posted(self.number, entries, settled=entries[:0])
+
+    def revealed_covers(self, replies: pa.Table) -> pa.Table:
+        """Parcels with the covers of the windows whose anchor occurs again. Repeats within the block are settled."""
+        windows, starts = Windows.of(self.words.hashes(), self.width), self.words.window_starts(self.width)
+        runs = run_bounds(windows.occurrences[starts])
+        found = np.append(windows.anchors[starts[runs[:-1]]], _values(replies, "names").view(np.uint64))
+        starts = starts[np.repeat(_occurs_again(found)[: len(runs) - 1], np.diff(runs))]
+
+        names, checks = (half[starts] for half in windows.covers)
         is_first = _is_first(names, checks)
-        first, checks = starts[is_first], checks[is_first]
-        return self._addressed(
-            checks >> 32,
-            settled=starts[~is_first].astype(np.int32),
+        first = starts[is_first]
+        entries = self._entries(
             names=names[is_first].view(np.int64),
-            checks=checks.astype(np.int32),
+            checks=checks[is_first].astype(np.int32),
             ids=self.ids[np.searchsorted(self.words.bounds, first, "right") - 1],
             places=first.astype(np.int32),
         )
+        return self.routes.posted(self.number, entries, self._entries(places=starts[~is_first].astype(np.int32)))
 
     def without_repeats(self, replies: pa.Table) -> pa.Table:
         words = self.words
-        repeated = np.sort(_values(replies, "settled")).astype(np.int64)
+        repeated = np.sort(_values(replies, "places")).astype(np.int64)
         owner = np.searchsorted(words.bounds, repeated, "right") - 1
         begins = np.flatnonzero(changes(owner) | (np.diff(repeated, prepend=0) > self.width))
         starts, ends = repeated[begins], repeated[np.roll(begins, -1) - 1] + self.width
@@ -157,54 +144,28 @@ class _Block:
         originals = np.flatnonzero(self.is_distinct)[np.cumsum(self.is_distinct) - 1]
         return pa.table(result).take(originals).append_column("copies", self.rows["count"])
 
-    def _anchored_windows(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The windows, their anchors, and the bounds of the runs of windows with one occurrence of an anchor."""
-        starts = self.words.window_starts(self.width)
-        names, occurrences = anchors(hashes, self.width)
-        return starts, names[starts], run_bounds(occurrences[starts])
+    def _entries(self, **columns: np.ndarray) -> pa.Table:
+        entries = pa.table(columns)
+        return entries.add_column(0, "blocks", pa.array(np.full(len(entries), self.number, np.int32)))
 
-    def _addressed(self, hashes: np.ndarray, settled: np.ndarray, **entries: np.ndarray) -> pa.Table:
-        """One row for each bucket, with the entries that their hashes send there and an equal share of ``settled``."""
-        buckets = (hashes % self.n_buckets).astype(np.min_scalar_type(self.n_buckets))
-        order = np.argsort(buckets, kind="stable")
-        bounds = run_bounds(buckets[order])
-        addresses = buckets[order[bounds[:-1]]].astype(np.int32)
-        lists = {name: list_array(values[order], bounds) for name, values in entries.items()}
-        lists["settled"] = list_array(settled, np.arange(len(bounds)) * len(settled) // max(len(addresses), 1))
-        return pa.table({"bucket": addresses, "block": np.full_like(addresses, self.number), **lists})
 
+def _shared_anchors(entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Settle the anchors that several blocks have. One entry of each name stays open for the blocks not yet met."""
+    names = entries["names"].to_numpy()
+    return _occurs_again(names), _is_first(names)
 
-def _settle_shared_symbols(bucket: pa.Table) -> pa.Table:
-    """Settle the symbols that several blocks have. One entry of each name stays open for the blocks not yet met."""
-    names = _values(bucket, "names")
-    return _with_settled(bucket, "names", _occurs_again(names), _is_first(names))
 
-
-def _settle_later_windows(bucket: pa.Table) -> pa.Table:
-    """Settle the windows that are not the first of their name, which stays open."""
-    bucket = bucket.sort_by("block")
-    is_first = _is_first(_values(bucket, "names"), _values(bucket, "checks"), ranks=_values(bucket, "ids"))
-    return _with_settled(bucket, "places", ~is_first, is_first)
+def _later_covers(entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Settle the windows that are not the first with their cover, which stays open."""
+    names, checks, ids, blocks = (entries[name].to_numpy() for name in ("names", "checks", "ids", "blocks"))
+    is_first = _is_first(names, checks, ranks=(ids, blocks))
+    return ~is_first, is_first
 
 
 def _values(table: pa.Table, name: str) -> np.ndarray:
     return pc.list_flatten(table[name]).to_numpy()
 
 
-def _with_settled(bucket: pa.Table, reply: str, is_settled: np.ndarray, stays_open: np.ndarray) -> pa.Table:
-    """The rows with only the entries that stay open, and with the ``reply`` of the settled ones added."""
-    entry_rows, settled_rows = (pc.list_parent_indices(bucket[name]).to_numpy() for name in (reply, "settled"))
-
-    def lists(values: np.ndarray, rows: np.ndarray) -> pa.Array:
-        return list_array(values, bounds_of(np.bincount(rows, minlength=len(bucket))))
-
-    listed = [field.name for field in bucket.schema if pa.types.is_list(field.type) and field.name != "settled"]
-    columns = {name: lists(_values(bucket, name)[stays_open], entry_rows[stays_open]) for name in listed}
-    rows = np.append(settled_rows, entry_rows[is_settled])
-    settled = np.append(_values(bucket, "settled"), _values(bucket, reply)[is_settled])[np.argsort(rows, kind="stable")]
-    return pa.table({"bucket": bucket["bucket"], "block": bucket["block"], **columns, "settled": lists(settled, rows)})
-
-
 def _occurs_again(names: np.ndarray) -> np.ndarray:
     order = np.argsort(names)
     bounds = run_bounds(names[order])
@@ -213,10 +174,11 @@ def _occurs_again(names: np.ndarray) -> np.ndarray:
     return again
 
 
-def _is_first(*keys: np.ndarray, ranks: np.ndarray | None = None) -> np.ndarray:
-    """Which entries are the first of their keys: by rank, if there is one, and then by position."""
-    order = np.lexsort(keys if ranks is None else [ranks, *keys])
-    is_first = np.empty(len(order), bool)
+def _is_first(*keys: np.ndarray, ranks: tuple[np.ndarray, ...] = ()) -> np.ndarray:
+    """Which entries are the first of their keys: by the ranks in turn, and then by position."""
+    rivals = np.flatnonzero(_occurs_again(keys[0]))
+    order = rivals[np.lexsort([values[rivals] for values in (*reversed(ranks), *keys)])]
+    is_first = np.ones(len(keys[0]), bool)
     is_first[order] = changes(*(values[order] for values in keys))
     return is_first
 

@@ -5,11 +5,13 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from modelframes.llm import recompression, repeats
-from modelframes.llm.recompression import anchors, levels
+from modelframes.llm import recompression, relays
+from modelframes.llm.recompression import Windows, levels
+from modelframes.llm.relays import Routes
 from modelframes.llm.repeats import remove_repeated_passages
 from modelframes.llm.vectors import mix
 from tests.llm.corpus import ODD_ROWS, Document, documents, prose, with_clashing_columns, with_words_changed
@@ -42,29 +44,56 @@ def assert_exact(result: list[dict], rows: list[Document], width: int) -> None:
 
 @pytest.mark.parametrize("width", [1, 2, 7, 20, 50])
 @pytest.mark.parametrize("n_distinct", [1, 2, 3, 500])
-def test_equal_windows_have_two_occurrences_of_one_anchor(width, n_distinct, monkeypatch):
+def test_equal_windows_have_two_occurrences_of_one_anchor_and_a_cover_of_their_own(width, n_distinct, monkeypatch):
     monkeypatch.setattr(recompression, "_STRETCH", 1000)
     generator = random.Random(width * n_distinct)
     phrases = [generator.choices(range(n_distinct), k=generator.choice([1, 2, 3, 5, width])) for _ in range(40)]
     words = [word for _ in range(400) for word in generator.choice(phrases) * generator.choice([1, 1, 2, 12])]
-    found = defaultdict(list)
-    for start, anchor in enumerate(zip(*anchors(mix(np.array(words, np.uint64)), width))):
-        found[tuple(words[start : start + width])].append(anchor)
+    found, windows = defaultdict(list), Windows.of(mix(np.array(words, np.uint64)), width)
+    for start, parsed in enumerate(zip(windows.anchors, windows.occurrences, zip(*windows.covers))):
+        found[tuple(words[start : start + width])].append(parsed)
     for equal in found.values():
-        names, occurrences = zip(*equal)
-        assert len(set(names)) == 1 and len(set(occurrences)) == len(equal)
+        names, occurrences, covers = zip(*equal)
+        assert len(set(names)) == len(set(covers)) == 1 and len(set(occurrences)) == len(equal)
+    assert [len(set(half)) for half in windows.covers] == [len(found)] * 2
+
+
+def test_a_cover_names_the_topmost_symbols_that_the_window_alone_gives():
+    words = mix(np.random.default_rng(3).integers(0, 6, 200).astype(np.uint64))
+    covers, sizes = Windows.of(words, 20).covers, []
+    for start in range(len(words) - 19):
+        topmost = {}
+        for symbols in levels(words[start : start + 20], 7):
+            places = np.cumsum(symbols.widths) - symbols.widths
+            for at in symbols.decided_within(20):
+                own = range(places[at], places[at] + symbols.widths[at])
+                topmost |= dict.fromkeys(own, (own.start, int(mix(symbols.names[[at]], 0)[0])))
+        cover = set(topmost.values())
+        total = sum(name * recompression._PLACE_BASES[0] ** place for place, name in cover) % 2**64
+        assert covers[0, start] == mix(np.array([total], np.uint64))[0]
+        sizes.append(len(cover))
+    assert np.mean(sizes) < 10
+
+
+def test_a_block_among_a_quarter_million_sends_few_and_full_parcels():
+    names = mix(np.arange(100_000, dtype=np.uint64)).view(np.int64)
+    entries = pa.table({"blocks": np.full(len(names), 70_000, np.int32), "names": names})
+    parcels = Routes.between(262_144, n_tasks=4096).posted(70_000, entries, settled=entries[:0])
+    sent = parcels["names"].to_pylist()
+    assert len(sent) == 512 and min(map(len, sent)) > 100
+    assert sorted(name for parcel in sent for name in parcel) == sorted(names)
 
 
 def test_recompression_shortens_the_text_and_leaves_few_anchors():
     words = mix(np.arange(20_000, dtype=np.uint64))
     *_, top = levels(words, 7)
     assert top.widths.sum() == len(words) and len(top.names) < 0.15 * len(words)
-    assert len(set(anchors(words, 20)[1])) < 0.3 * len(words)
+    assert len(set(Windows.of(words, 20).occurrences)) < 0.3 * len(words)
 
 
-@pytest.mark.parametrize("width, fan_in", [(3, 1000), (20, 1000), (20, 3)])
-def test_removal_equals_brute_force_across_many_blocks(spark, width, fan_in, monkeypatch):
-    monkeypatch.setattr(repeats, "_FAN_IN", fan_in)
+@pytest.mark.parametrize("width, fan_out", [(3, 1000), (20, 1000), (20, 8), (20, 3)])
+def test_removal_equals_brute_force_across_many_blocks(spark, width, fan_out, monkeypatch):
+    monkeypatch.setattr(relays, "MAX_FAN_OUT", fan_out)
     generator = random.Random(5)
     passage, near_miss, original = prose(generator, 60), prose(generator, 19), prose(generator, 200)
     texts = [f"{prose(generator, n)}\n{passage}\t{prose(generator, 90 - n)}" for n in range(90)]
