@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -9,12 +10,19 @@ import numpy as np
 import pyarrow as pa
 
 from modelframes.llm.texts import SPACE, Words
-from modelframes.llm.vectors import bounds_of, mix, owners, pair_hashes, ranges, run_bounds, sums
+from modelframes.llm.vectors import bounds_of, mix, owners, pair_hashes, ranges, sums
 
-BUCKET_BITS = 22
+BUCKET_BITS = 20
 N_BUCKETS = 2**BUCKET_BITS
 SHORTEST, LONGEST = 3, 6
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+_TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
+
+
+def word_counts(texts: Sequence[str]) -> list[dict[str, list]]:
+    """Each text's distinct ``words`` in UTF-8, as its bag takes them, and their ``counts``."""
+    counters = (Counter(text.lower().encode().translate(_TO_SPACES).split()) for text in texts)
+    return [{"words": list(counter), "counts": list(counter.values())} for counter in counters]
 
 
 class SubwordBags(NamedTuple):
@@ -59,17 +67,7 @@ class SubwordBags(NamedTuple):
         """For each text, the sum of the values that ``table`` has for the buckets of its subwords."""
         return sums(sums(table[self.buckets], self.word_bounds, np.float64)[self.words], self.text_bounds)
 
-    def only(self, is_kept: np.ndarray) -> SubwordBags:
-        """The bags without the subwords whose bucket ``is_kept`` does not mark."""
-        kept = is_kept[self.buckets]
-        return self._replace(word_bounds=bounds_of(kept)[self.word_bounds], buckets=self.buckets[kept])
-
-    def counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's distinct buckets and how often they occur, end to end, and the bounds of each text's share."""
+    def flattened(self) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets of all texts' subwords, end to end, and the bounds of each text's share."""
         n_subwords = np.diff(self.word_bounds)[self.words]
-        buckets = self.buckets[ranges(self.word_bounds[self.words], n_subwords)]
-        keys = np.sort(np.repeat(owners(self.text_bounds) << BUCKET_BITS, n_subwords) | buckets)
-        runs = run_bounds(keys)
-        distinct = keys[runs[:-1]]
-        bounds = np.searchsorted(distinct, np.arange(len(self.text_bounds)) << BUCKET_BITS)
-        return distinct % N_BUCKETS, np.diff(runs), bounds
+        return self.buckets[ranges(self.word_bounds[self.words], n_subwords)], bounds_of(n_subwords)[self.text_bounds]

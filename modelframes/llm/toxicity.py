@@ -2,50 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelframes.functions.columns import total, within_share
+from modelframes.functions.columns import within_share
 from modelframes.llm.frames import labeled_texts, stored
-from modelframes.llm.subwords import N_BUCKETS, SubwordBags
-from modelframes.llm.texts import list_array, slices, text_function, text_of
-from modelframes.llm.vectors import owners, sigmoid
-from modelframes.session import materialize
+from modelframes.llm.subwords import LONGEST, N_BUCKETS, SHORTEST, SubwordBags, word_counts
+from modelframes.llm.texts import list_array, text_function, text_of
+from modelframes.llm.vectors import bounds_of, sigmoid, sums
 
 # An average includes this many zero vectors, about 30 words' worth, so that one word cannot decide a very short text.
 PADDING = 500
 # Embeddings are trained in units of occurrences per this many subwords.
 _UNIT = 1000.0
-# The log odds ratio from which a subword's embedding is trained at the full rate.
-_DECISIVE = 4.0
-_BAG = "size bigint, buckets array<int>, counts array<int>"
+_WORDS = "words array<string>, counts array<int>"
 
 
 @dataclass(frozen=True)
 class Training:
     """How to train.
 
-    The fit takes a hash sample of about ``max_per_class`` labeled documents of each class, and thins it further if
-    their bags have over ``max_entries`` entries. Up to ``max_subwords`` subwords get an embedding: those that a G-test
-    of at least ``min_evidence`` ties most firmly to a class. All others keep the zero vector.
+    The fit takes a hash sample of about ``max_per_class`` labeled documents of each class. It thins that further while
+    a class has over ``max_entries`` entries, which are the distinct words of each text and the subwords of all of them.
+    Every subword of the sample gets an embedding, so only the number of hash buckets bounds the model.
+
+    An embedding is trained at the full rate if the log odds ratio of its subword between the classes reaches
+    ``decisive``, and else more slowly, down to ``least_rate``. That keeps rare words from explaining single texts.
     """
 
     max_per_class: int = 25_000
-    max_entries: int = 4_000_000
-    max_subwords: int = 100_000
-    min_evidence: float = 11.0
-    dimensions: int = 8
-    steps: int = 150
+    max_entries: int = 5_000_000
+    dimensions: int = 4
+    steps: int = 100
     learning_rate: float = 0.05
     weight_decay: float = 0.1
+    decisive: float = 8.0
+    least_rate: float = 0.001
     seed: int = 0
 
 
@@ -59,15 +59,11 @@ class ToxicityModel:
     bias: np.ndarray
 
     @cached_property
-    def _log_odds_by_bucket(self) -> np.ndarray:
-        """Averaging commutes with the linear layer, and a softmax of two classes needs only their difference."""
+    def scores(self) -> Callable[[Sequence[str]], np.ndarray]:
+        """Scores texts. Averaging commutes with the linear layer, so tasks need just one number per bucket."""
         table = np.zeros(N_BUCKETS, np.float32)
         table[self.buckets] = np.diff(self.embeddings @ self.weights).ravel()
-        return table
-
-    def scores(self, texts: Sequence[str]) -> np.ndarray:
-        bags = SubwordBags.of(texts)
-        return sigmoid(bags.totals(self._log_odds_by_bucket) / (bags.sizes() + PADDING) + np.diff(self.bias))
+        return partial(_scores, table, np.diff(self.bias))
 
     def transform(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
         """Add the probability that each whole text is toxic, without a shuffle. Null and empty texts get the bias's.
@@ -77,13 +73,59 @@ class ToxicityModel:
         return docs.withColumn(score_col, text_function(self.scores, "double")(text_of(text_col)))
 
 
-class _Examples(NamedTuple):
-    """The labels of the training texts, and the ``share`` that a ``subword`` has in the bag of a ``text``."""
+def _scores(log_odds_by_bucket: np.ndarray, offset: np.ndarray, texts: Sequence[str]) -> np.ndarray:
+    bags = SubwordBags.of(texts)
+    return sigmoid(bags.totals(log_odds_by_bucket) / (bags.sizes() + PADDING) + offset)
+
+
+class Examples(NamedTuple):
+    """Labeled bags as the product of two sparse matrices, so that a word's subwords are held and added up only once.
+
+    Text ``i`` has the ``words`` from ``text_bounds[i]`` up to ``text_bounds[i + 1]``, whose subwords each make up one
+    of the ``shares`` of its bag. Word ``j`` has the ``subwords`` within its ``word_bounds``, as places in ``buckets``.
+    """
 
     labels: np.ndarray
-    text: np.ndarray
-    subword: np.ndarray
-    share: np.ndarray
+    text_bounds: np.ndarray
+    words: np.ndarray
+    shares: np.ndarray
+    word_bounds: np.ndarray
+    subwords: np.ndarray
+    buckets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Table, vocabulary: pa.Table) -> Examples:
+        """From ``(label, words, counts)`` of each text and ``(word, buckets)`` of each word."""
+
+        def flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+            return pc.list_flatten(lists).to_numpy(), bounds_of(pc.list_value_length(lists).to_numpy())
+
+        (counts, text_bounds), (hashed, word_bounds) = flat(texts["counts"]), flat(vocabulary["buckets"])
+        words = pc.index_in(pc.list_flatten(texts["words"]), vocabulary["word"]).to_numpy().astype(np.intp)
+        sizes = sums(np.diff(word_bounds)[words] * counts, text_bounds)
+        shares = counts / np.repeat(sizes + PADDING, np.diff(text_bounds))
+        is_used = np.bincount(hashed, minlength=N_BUCKETS) > 0
+        subwords, buckets = (np.cumsum(is_used) - 1)[hashed], np.flatnonzero(is_used)
+        return cls(texts["label"].to_numpy(), text_bounds, words, shares, word_bounds, subwords, buckets)
+
+    def averages(self, by_subword: np.ndarray) -> np.ndarray:
+        """Each text's average of a value per subword."""
+        return sums(sums(by_subword[self.subwords], self.word_bounds)[self.words] * self.shares, self.text_bounds)
+
+    def totals(self, by_text: np.ndarray, weights: np.ndarray | float) -> np.ndarray:
+        """Each subword's sum of a value per text, with a weight for each of the ``words`` that bring it there."""
+        weighted = np.repeat(by_text, np.diff(self.text_bounds)) * weights
+        by_word = np.bincount(self.words, weighted, len(self.word_bounds) - 1)
+        return np.bincount(self.subwords, np.repeat(by_word, np.diff(self.word_bounds)), len(self.buckets))
+
+    def gradients(self, embeddings: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
+        """Of the summed cross-entropy, by each of the three. A softmax of two classes needs only their difference."""
+        by_class = np.array([-1, 1], embeddings.dtype)
+        direction = weights @ by_class
+        errors = sigmoid(self.averages(np.einsum("ij,j", embeddings, direction)) + bias @ by_class) - self.labels
+        pull = self.totals(errors, self.shares).astype(embeddings.dtype)
+        by_weights = np.outer(np.einsum("i,ij", pull, embeddings), by_class)
+        return [np.outer(direction, pull).T, by_weights, errors.sum() * by_class]
 
 
 def fit_toxicity_model(
@@ -97,109 +139,78 @@ def fit_toxicity_model(
     """Train embeddings and softmax together on whole documents labeled 0 or 1, toxic.
 
     A word counts through its character n-grams, so a misspelling that no training text has still shares most of its
-    vectors with the usual spelling. Spark counts the subwords and builds the bags. Only bags of bounded total size are
+    vectors with the usual spelling. Spark counts the words and takes them apart. Only a sample of bounded total size is
     collected for the descent.
 
-    If a class has no documents, no subword is evidence, and all scores are the smoothed share of toxic documents.
+    If a class has no documents, there is nothing to learn, and all scores are the smoothed share of toxic documents.
     Without any label they are 0.5.
     """
     labeled = labeled_texts(docs, labels, label_col, id_col, text_col)
-    n_labeled = _class_sizes(labeled)
-    shares = F.lit((training.max_per_class / np.maximum(n_labeled, 1)).tolist())
-    drawn = within_share(F.xxhash64("id", "text", F.lit(training.seed)), F.get(shares, "label"))
-    sample = stored(labeled.where(drawn), "toxicity-sample")
-
-    buckets, log_odds_ratios = _telling_subwords(sample, training)
-    examples = _examples(sample, buckets, training)
-    rates = np.minimum(np.square(log_odds_ratios / _DECISIVE), 1)
-    embeddings, weights, bias = _descend(examples, rates, training)
+    n_labeled = np.array(labeled.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first())
+    examples = _sampled_examples(labeled, np.minimum(training.max_per_class / np.maximum(n_labeled, 1), 1), training)
+    embeddings, weights, bias = _descend(examples, training)
     # Sampling changed how common the classes are.
     bias += np.log((n_labeled + 1) / (np.bincount(examples.labels, minlength=2) + 1))
-    return ToxicityModel(buckets, embeddings, weights, bias)
-
-
-def _class_sizes(labeled: DataFrame) -> np.ndarray:
-    return np.array(labeled.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first())
-
-
-def _telling_subwords(sample: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted buckets that get an embedding, and the smoothed log odds ratio of toxicity in texts that have them."""
-
-    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, N_BUCKETS), np.int32)
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-            buckets, _, bounds = SubwordBags.of(rows["text"].to_pylist()).counts()
-            np.add.at(counts.ravel(), rows["label"].to_numpy()[owners(bounds)] * N_BUCKETS + buckets, np.int32(1))
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
-
-    def entropy_terms(*counts: Column) -> Column:
-        return total(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
-
-    n_clean, n_toxic = map(F.lit, _class_sizes(sample).tolist())
-    clean, toxic = F.sum("clean"), F.sum("toxic")
-    cells = entropy_terms(clean, toxic, n_clean - clean, n_toxic - toxic, n_clean + n_toxic)
-    margins = entropy_terms(clean + toxic, n_clean + n_toxic - clean - toxic, n_clean, n_toxic)
-    base = (n_toxic + 1) / (n_clean + n_toxic + 2)
-    log_odds_ratio = F.log((toxic / base + 2) / (clean / (1 - base) + 2))
-    chosen = (
-        sample.mapInArrow(count_texts, "bucket bigint, clean int, toxic int")
-        .groupBy("bucket")
-        .agg((2 * (cells - margins)).alias("evidence"), log_odds_ratio.alias("ratio"))
-        .where(F.col("evidence") >= training.min_evidence)
-        .orderBy(F.desc("evidence"), "bucket")
-        .limit(training.max_subwords)
-        .toArrow()
-        .sort_by("bucket")
-    )
-    return chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
-
-
-def _examples(sample: DataFrame, buckets: np.ndarray, training: Training) -> _Examples:
-    def bags_of(texts: list[str]) -> pa.Array:
-        has_embedding = np.zeros(N_BUCKETS, bool)
-        has_embedding[buckets] = True
-        bags = SubwordBags.of(texts)
-        *entries, bounds = bags.only(has_embedding).counts()
-        lists = [list_array(values.astype(np.int32), bounds) for values in entries]
-        return pa.StructArray.from_arrays([bags.sizes(), *lists], ["size", "buckets", "counts"])
-
-    draw = F.xxhash64("id", "text", F.lit(training.seed + 1)).alias("draw")
-    bags = materialize(sample.select("label", draw, text_function(bags_of, _BAG)("text").alias("bag")))
-    n_entries = bags.agg(F.sum(F.size("bag.buckets") + 1)).first()[0] or 1
-    thinned = bags.where(within_share(F.col("draw"), training.max_entries / n_entries))
+    return ToxicityModel(examples.buckets, embeddings, weights, bias)
+
+
+def _sampled_examples(labeled: DataFrame, shares: np.ndarray, training: Training) -> Examples:
+    """Draw these ``shares`` of the two classes, or smaller ones where their entries measure too many."""
+
+    def drawn(rows: DataFrame, by_class: np.ndarray) -> DataFrame:
+        return rows.where(within_share(F.col("draw"), F.get(F.lit(by_class.tolist()), "label")))
+
+    def buckets_of(words: list[str]) -> pa.Array:
+        buckets, bounds = SubwordBags.of(words).flattened()
+        return list_array(buckets.astype(np.int32), bounds)
+
+    texts = drawn(labeled.withColumn("draw", F.xxhash64("id", "text", F.lit(training.seed))), shares)
+    bags = texts.select("draw", "label", text_function(word_counts, _WORDS)("text").alias("bag"))
     # Equal rows have equal draws, so sampling cannot bound their number.
-    table = thinned.dropDuplicates(["draw"]).select("draw", "label", "bag.*").toArrow().sort_by("draw")
-
-    text = pc.list_parent_indices(table["buckets"]).to_numpy()
-    subword = np.searchsorted(buckets, pc.list_flatten(table["buckets"]).to_numpy())
-    share = pc.list_flatten(table["counts"]).to_numpy() / (table["size"].to_numpy()[text] + PADDING)
-    return _Examples(table["label"].to_numpy(), text, subword, share)
-
-
-def _descend(examples: _Examples, rates: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Minimise the cross-entropy by Adam. ``rates`` scales the embeddings, which holds those of weak evidence small."""
-    labels, text, subword, share = examples
-    generator = np.random.default_rng(training.seed)
-    embeddings = generator.normal(0, 0.01, (len(rates), training.dimensions))
-    weights = generator.normal(0, 0.3, (training.dimensions, 2))
-    bias = np.log(np.bincount(labels, minlength=2) + 1.0)
-    parameters = embeddings, weights, bias
+    bags = stored(bags.dropDuplicates(["draw"]).select("draw", "label", "bag.*"), "toxicity-sample")
+    while (excess := _entries_by_class(drawn(bags, shares)) / training.max_entries).max() > 1:
+        shares = shares / np.where(excess > 1, 1.2 * excess, 1)
+
+    sample = drawn(bags, shares)
+    words = sample.select(F.explode("words").alias("word")).distinct()
+    vocabulary = words.select(F.xxhash64("word"), text_function(buckets_of, "array<int>")("word"))
+    texts = sample.withColumn("words", F.transform("words", lambda word: F.xxhash64(word)))
+    return Examples.of(texts.toArrow().sort_by("draw"), vocabulary.toDF("word", "buckets").toArrow().sort_by("word"))
+
+
+def _entries_by_class(bags: DataFrame) -> np.ndarray:
+    words = bags.select("label", F.explode("words").alias("word")).groupBy("label", "word").count()
+    entries = F.col("count") + (LONGEST - SHORTEST + 1) * F.length("word").cast("bigint")
+    found = dict(words.groupBy("label").agg(F.sum(entries)).collect())
+    return np.array([found.get(label, 0) for label in (0, 1)])
+
+
+def _rates(examples: Examples, training: Training) -> np.ndarray:
+    """How fast each embedding is trained, by the smoothed log odds ratio of toxicity in the texts with its subword."""
+    base = (examples.labels.sum() + 1) / (len(examples.labels) + 2)
+    clean, toxic = (examples.totals(examples.labels == label, 1.0) for label in (0, 1))
+    ratios = np.log((toxic + 2 * base) / base * (1 - base) / (clean + 2 * (1 - base)))
+    return np.clip(np.square(ratios / training.decisive), training.least_rate, 1)
+
+
+def _descend(examples: Examples, training: Training) -> list[np.ndarray]:
+    """The embeddings, weights and bias that minimise the cross-entropy, found by Adam."""
+    generator, class_sizes = np.random.default_rng(training.seed), np.bincount(examples.labels, minlength=2)
+    scale = (_UNIT * _rates(examples, training) * class_sizes.all()).astype(np.float32)[:, None]
+    unscaled = 0.01 * generator.standard_normal((training.dimensions, len(scale)), np.float32).T
+    weights = 0.3 * generator.standard_normal((training.dimensions, 2), np.float32)
+    bias = np.log(class_sizes + 1.0)
+    parameters = unscaled, weights, bias
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-    scale, by_class = _UNIT * rates[:, None], np.array([-1.0, 1.0])
-
-    for step in range(1, training.steps + 1 if len(rates) else 0):
-        by_subword = (scale * embeddings) @ weights @ by_class
-        errors = sigmoid(np.bincount(text, share * by_subword[subword], len(labels)) + bias @ by_class) - labels
-        upstream = scale * np.outer(np.bincount(subword, share * errors[text], len(rates)), by_class)
-        gradients = (
-            upstream @ weights.T + training.weight_decay * embeddings,
-            embeddings.T @ upstream + training.weight_decay * weights,
-            errors.sum() * by_class,
-        )
-        rate = training.learning_rate * (1 - (step - 1) / training.steps)
+
+    for step in range(1, training.steps + 1 if class_sizes.all() else 0):
+        gradients = examples.gradients(scale * unscaled, weights, bias)
+        gradients[0] *= scale
+        gradients[0] += training.weight_decay * unscaled
+        gradients[1] += training.weight_decay * weights
+        rate = training.learning_rate * (1 - (step - 1) / training.steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for values, gradient, mean, square in zip(parameters, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (np.square(gradient) - square)
-            values -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return scale * embeddings, weights, bias
+            values -= rate * mean / (np.sqrt(square) + 1e-8)
+    return [np.ascontiguousarray(values, np.float64) for values in (scale * unscaled, weights, bias)]

@@ -3,14 +3,16 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from modelframes.llm import frames
 from modelframes.llm.frames import labeled_texts
 from modelframes.llm.model_files import load_text_model, save_text_model
 from modelframes.llm.quality import STATISTICS, document_statistics, fit_quality_model
-from modelframes.llm.subwords import SubwordBags
-from modelframes.llm.toxicity import PADDING, Training, fit_toxicity_model
+from modelframes.llm.subwords import SubwordBags, word_counts
+from modelframes.llm.texts import list_array
+from modelframes.llm.toxicity import PADDING, Examples, Training, fit_toxicity_model
 from modelframes.session import small_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import executed_plan, records, tuples
@@ -65,9 +67,48 @@ def test_only_clear_labels_count(spark, monkeypatch, broadcast_rows):
 
 def test_subwords_are_the_character_ngrams_of_marked_words():
     bags = SubwordBags.of(["Éa, éa!", "", "x abcde"])
-    _, counts, bounds = bags.counts()
-    assert bags.sizes().tolist() == [6, 0, 1 + 5 + 4 + 3 + 2]
-    assert bounds.tolist() == [0, 3, 3, 18] and counts.tolist() == [2] * 3 + [1] * 15
+    buckets, bounds = bags.flattened()
+    assert bags.sizes().tolist() == np.diff(bounds).tolist() == [6, 0, 1 + 5 + 4 + 3 + 2]
+    assert buckets[:3].tolist() == buckets[3:6].tolist() and len(set(buckets)) == 3 + 15
+
+
+def test_every_subword_of_the_sample_has_a_vector_and_only_whole_texts_are_left_out(spark):
+    generator = random.Random(20)
+    texts = [insulting(generator, INSULTS) if number < 10 else prose(generator, 80) for number in range(200)]
+    docs = documents(spark, enumerate(texts))
+    marks = labels(spark, [(number, int(number < 10)) for number in range(200)], "toxic")
+    own = [set(SubwordBags.of([text]).buckets) for text in texts]
+
+    whole = fit_toxicity_model(docs, marks)
+    assert set(whole.buckets) == set().union(*own) and whole.embeddings.any(axis=1).all()
+    thinned = set(fit_toxicity_model(docs, marks, training=Training(max_entries=30_000)).buckets)
+    sampled = [subwords for subwords in own if subwords <= thinned]
+    assert thinned == set().union(*sampled) and sampled[:10] == own[:10] and 10 < len(sampled) < 50
+
+
+def test_toxicity_gradients_equal_finite_differences_of_a_plain_loss():
+    texts, marks = ["ab ab, Abc", "", "abc é", "x ab"], [1, 0, 0, 1]
+    words = ["ab", "abc", "x", "é"]
+    counted = pa.Table.from_pylist(word_counts(texts)).append_column("label", pa.array(marks))
+    vocabulary = {"word": [word.encode() for word in words], "buckets": list_array(*SubwordBags.of(words).flattened())}
+    examples, generator = Examples.of(counted, pa.table(vocabulary)), np.random.default_rng(21)
+    parameters = generator.normal(0, 30, (len(examples.buckets), 3)), generator.normal(size=(3, 2)), np.array([0.5, -1])
+
+    def loss() -> float:
+        embeddings, weights, bias = parameters
+        total = 0.0
+        for text, mark in zip(texts, marks):
+            rows = np.searchsorted(examples.buckets, SubwordBags.of([text]).flattened()[0])
+            powers = np.exp(embeddings[rows].sum(axis=0) / (len(rows) + PADDING) @ weights + bias)
+            total -= np.log(powers[mark] / powers.sum())
+        return total
+
+    for values, gradient in zip(parameters, examples.gradients(*parameters), strict=True):
+        for place in np.ndindex(values.shape):
+            before = loss()
+            values[place] += 1e-6
+            assert gradient[place] == pytest.approx((loss() - before) / 1e-6, rel=1e-3, abs=1e-8)
+            values[place] -= 1e-6
 
 
 def test_toxicity_is_found_in_new_texts_and_unseen_misspellings(toxicity_model):
@@ -79,7 +120,7 @@ def test_toxicity_is_found_in_new_texts_and_unseen_misspellings(toxicity_model):
 
 def test_toxicity_is_the_softmax_of_the_average_embedding(toxicity_model):
     text = "you nincompoop " + prose(random.Random(15), 30)
-    buckets, counts, _ = SubwordBags.of([text]).counts()
+    buckets, counts = np.unique(SubwordBags.of([text]).flattened()[0], return_counts=True)
     vectors = dict(zip(toxicity_model.buckets, toxicity_model.embeddings))
     average = sum(count * vectors.get(bucket, 0) for bucket, count in zip(buckets, counts)) / (counts.sum() + PADDING)
     powers = np.exp(average @ toxicity_model.weights + toxicity_model.bias)
