@@ -120,29 +120,52 @@ def _record_points(
 def merge_similar(classes: np.ndarray, bags: Bags, threshold: float) -> np.ndarray:
     """Merge the classes of any two bags whose exact similarity reaches ``threshold``. Gives each bag its lowest class.
 
-    An inverted index gives one bag's overlap with all others at once. That is spared for the bags that share too little
-    with other classes, and for those that have joined the main class, whose links their partners find.
+    A bag is compared only with those of other classes that are of like size and share one of its rarest shingles.
+    Bags that have joined the main class are spared even that, since their partners find their links.
     """
-    classes, totals = classes.copy(), bags.totals()
+    classes, totals, lengths = classes.copy(), bags.totals(), np.diff(bags.bounds)
     order = np.argsort(bags.elements)
-    holders, held, lists = owners(bags.bounds)[order], bags.weights[order], run_bounds(bags.elements[order])
+    holders, lists = owners(bags.bounds)[order], run_bounds(bags.elements[order])
     crossing = np.minimum.reduceat(classes[holders], lists[:-1]) < np.maximum.reduceat(classes[holders], lists[:-1])
     list_of = np.empty(len(order), np.int64)
     list_of[order] = owners(lists)
     n_holders = (np.diff(lists) * crossing)[list_of]
+    is_rare = _is_in_prefix(bags, n_holders * len(lists) + list_of, threshold) & (n_holders > 0)
+    rare_holders, rare_lists = holders[is_rare[order]], bounds_of(is_rare[order])[lists]
+    n_rare_holders = np.diff(rare_lists)
 
-    may_link = sums(bags.weights * (n_holders > 0), bags.bounds) >= threshold * totals - TOLERANCE
     _, class_number, class_sizes = np.unique(classes, return_inverse=True, return_counts=True)
     centrality = sums(bags.weights * n_holders, bags.bounds) / np.maximum(totals, 1)
     turns = np.lexsort([-centrality, -class_sizes[class_number]])
-    turns = turns[(may_link & (totals > 0))[turns]]
+    turns = turns[sums(is_rare, bags.bounds, np.int64)[turns] > 0]
+    held = np.zeros(len(lists), np.int64)
     for bag in turns:
         if bag != turns[0] and classes[bag] == classes[turns[0]]:
             continue
         own = slice(bags.bounds[bag], bags.bounds[bag + 1])
-        entries = ranges(lists[list_of[own]], n_holders[own])
-        common = np.minimum(held[entries], np.repeat(bags.weights[own], n_holders[own]))
-        overlaps = np.bincount(holders[entries], common, len(totals))
-        linked = np.append(classes[overlaps >= threshold * (totals + totals[bag] - overlaps) - TOLERANCE], classes[bag])
-        classes[np.isin(classes, linked)] = linked.min()
+        rare = list_of[own][is_rare[own]]
+        met = np.flatnonzero(np.bincount(rare_holders[ranges(rare_lists[rare], n_rare_holders[rare])]))
+        fits = np.minimum(totals[met], totals[bag]) >= threshold * np.maximum(totals[met], totals[bag]) - TOLERANCE
+        if not len(met := met[fits & (classes[met] != classes[bag])]):
+            continue
+        held[list_of[own]] = bags.weights[own]
+        entries = ranges(bags.bounds[met], lengths[met])
+        overlaps = sums(np.minimum(held[list_of[entries]], bags.weights[entries]), bounds_of(lengths[met]))
+        held[list_of[own]] = 0
+        if len(similar := met[overlaps >= threshold * (totals[met] + totals[bag] - overlaps) - TOLERANCE]):
+            linked = np.append(classes[similar], classes[bag])
+            classes[np.isin(classes, linked)] = linked.min()
     return classes
+
+
+def _is_in_prefix(bags: Bags, ranks: np.ndarray, threshold: float) -> np.ndarray:
+    """Marks each bag's shingles of lowest rank, as long as ``threshold`` of its weight lies in them or after them.
+
+    The lowest shingle that two similar bags have in common is marked in both (Chaudhuri et al., 2006).
+    """
+    owner, totals = owners(bags.bounds), bags.totals()
+    order = np.argsort(owner * (ranks.max(initial=0) + 1) + ranks)
+    remaining = np.cumsum(totals)[owner] - bounds_of(bags.weights[order])[:-1]
+    is_marked = np.empty(len(order), bool)
+    is_marked[order] = remaining >= threshold * totals[owner] - TOLERANCE
+    return is_marked

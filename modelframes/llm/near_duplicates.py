@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelframes.functions.columns import column, lowest_first
@@ -26,14 +26,15 @@ from modelframes.llm.frames import (
 from modelframes.llm.texts import digest_of, list_array, text_function, text_of
 from modelframes.llm.vectors import bounds_of
 from modelframes.operators.relational import lookup
-from modelframes.session import materialize
+from modelframes.session import materialize, union_all
 
 # What a text counts for in a piece besides its bytes, which bounds the number of texts in a piece.
 _TEXT_OVERHEAD = 1024
 # Pieces are not cut smaller than this just to keep more tasks busy.
 _SMALL_PIECE_BYTES = 2**16
-# Ruling texts out by their shingles shuffles about as much as sending each text to this many meetings.
-_COST_OF_RULING_OUT = 6
+# Splitting an arena by its shingles shuffles about as much as sending each text to this many meetings.
+_COST_OF_SPLITTING = 6
+_MEMBER = "arena", "node", "class", "is_main", "size"
 
 
 @dataclass(frozen=True)
@@ -64,8 +65,9 @@ def near_duplicate_classes(
 
     1. Each goes to the lowest text that it shares a band with, and those that meet are clustered. A crowd is dealt to
        pieces twice over, which links up even a third of the corpus at a cost in proportion to its size.
-    2. Wherever a band still holds several classes, their texts all meet, piece by piece. Texts of the main class need
-       not meet each other, and in a crowd those that provably cannot link stay out.
+    2. Wherever a band still holds several classes, their texts meet, piece by piece. Texts of the main class need not
+       meet each other. A crowd is first split, again and again, by the rarest phrases of its texts, which loses no
+       link and keeps texts apart that merely share some common passages.
 
     Null is the empty text. Texts without words are linked only to equal ones. A class without any id has a null one.
     Texts of any length are compared whole, an empty table gives no rows, and other columns are left out.
@@ -92,10 +94,12 @@ def _texts_with_copies(docs: DataFrame, similarity: Similarity, id_col: str, tex
     """The ``digest`` of each text in a class of several rows, the class's ``first_id``, and whether it ``leads``."""
 
     def buckets_of(texts: list[str]) -> pa.Array:
-        bags = Bags.of(texts, similarity.shingle_words)
+        numbers = {text: number for number, text in enumerate(dict.fromkeys(texts))}
+        bags = Bags.of(list(numbers), similarity.shingle_words)
         keys = band_keys(signatures(bags, similarity.n_bands * similarity.band_rows), similarity.n_bands)
         has_words = bags.totals() > 0
-        return list_array(keys[has_words].ravel(), bounds_of(has_words * similarity.n_bands))
+        buckets = list_array(keys[has_words].ravel(), bounds_of(has_words * similarity.n_bands))
+        return buckets.take([numbers[text] for text in texts])
 
     rows = docs.select(id_order(id_col).alias("id"), text_of(text_col).alias("text"))
     rows = rows.withColumn("digest", digest_of(F.col("text")))
@@ -114,8 +118,8 @@ def _texts_with_copies(docs: DataFrame, similarity: Similarity, id_col: str, tex
     texts = stored(texts.withColumn("size", F.octet_length("text") + _TEXT_OVERHEAD), "candidate-texts")
 
     roots = broadcast_if_few(connected_components(_links_at_home(texts, similarity)))
-    undecided = texts.drop("arena").join(broadcast_if_few(_undecided(candidates, roots)), "node")
-    further_roots = broadcast_if_few(connected_components(_links_between_classes(undecided, similarity)))
+    further_links = _links_between_classes(_undecided(candidates, roots), texts, similarity)
+    further_roots = broadcast_if_few(connected_components(further_links))
 
     so_far = _with_class(nodes.drop("buckets"), roots).withColumn("node", F.col("class"))
     classed = _with_class(so_far, further_roots)
@@ -154,28 +158,56 @@ def _undecided(candidates: DataFrame, roots: DataFrame) -> DataFrame:
     return members.join(broadcast_if_few(mixed), "bucket").select("arena", "node", "class").distinct()
 
 
-def _links_between_classes(undecided: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_between_classes(undecided: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Cut each arena into pieces, first those of the other classes, and let each of these meet every later piece."""
-    undecided = stored(undecided, "undecided-texts")
-    is_main, n_pieces = F.col("class") == F.col("arena"), _piece_counter(undecided, similarity)
-    counts = n_pieces(~is_main).alias("n_other"), n_pieces(is_main).alias("n_main")
-    crowds, n_crowds = counted(undecided.groupBy("arena").agg(*counts).where(F.col("n_other") > _COST_OF_RULING_OUT))
-    if n_crowds:
-        crowded = undecided.join(broadcast_if_few(crowds, at_most=n_crowds), "arena", "semi")
-        undecided = undecided.join(broadcast_if_few(_hopeless(crowded, similarity)), ["arena", "node"], "anti")
+    members = texts.select("node", "size").join(undecided, "node").withColumn("is_main", F.expr("class = arena"))
+    members, texts = counted(members)[0], texts.select("node", "text")
+    is_main, n_pieces = F.col("is_main"), _piece_counter(members, similarity)
+    members = _with_crowds_split(members, texts, n_pieces(~is_main), similarity)
 
-    sized = undecided.join(broadcast_if_few(undecided.groupBy("arena").agg(*counts).where("n_other > 0")), "arena")
-    n_other, n_main, dealt = F.col("n_other"), F.greatest("n_main", F.lit(1)), F.xxhash64("node")
+    counts = n_pieces(~is_main).alias("n_other"), n_pieces(is_main).alias("n_main")
+    arenas = members.groupBy("arena").agg(*counts, _mixed())
+    sized = members.join(broadcast_if_few(arenas.where("is_mixed AND n_other > 0")), "arena")
+    # A lone piece meets an empty one, so that its own texts are compared.
+    n_other, n_main, dealt = F.col("n_other"), F.greatest("n_main", 2 - F.col("n_other")), F.xxhash64("node")
     piece = F.when(is_main, n_other + F.pmod(dealt, n_main)).otherwise(F.pmod(dealt, n_other))
     partners = F.array_remove(F.sequence(F.lit(0), F.when(is_main, n_other).otherwise(n_other + n_main) - 1), piece)
     meeting = F.greatest(piece, "partner") * n_other + F.least(piece, "partner")
-    return _verified_links(sized.withColumn("partner", F.explode(partners)), meeting, similarity)
+    sent = join_to_texts(texts, sized, "node").withColumn("partner", F.explode(partners))
+    return _verified_links(sent, meeting, similarity)
 
 
-def _hopeless(crowded: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(arena, node)`` where too few of a text's shingles occur in any other class for it to link.
+def _mixed() -> Column:
+    return (F.min("class") < F.max("class")).alias("is_mixed")
 
-    This keeps the many texts that share nothing but a common passage from having to meet.
+
+def _with_crowds_split(members: DataFrame, texts: DataFrame, n_other: Column, similarity: Similarity) -> DataFrame:
+    """Replace each crowded arena by one for each rare phrase, for as long as that halves the bytes of its meetings.
+
+    ``n_other`` counts the pieces outside the main class. An arena that is not worth splitting still loses the texts
+    that have no rare phrase in common with another class.
+    """
+    cost, settled = (F.sum("size") * n_other).alias("cost"), []
+    while True:
+        arenas = members.groupBy("arena").agg(n_other.alias("n_other"), cost)
+        crowds, n_crowds = counted(arenas.where(F.col("n_other") > _COST_OF_SPLITTING))
+        if not n_crowds:
+            return union_all([*settled, members])
+        crowds = broadcast_if_few(crowds, at_most=n_crowds)
+        crowded = join_to_texts(texts, members.join(crowds, "arena", "semi"), "node")
+        split, _ = counted(_rare_phrases(crowded, similarity))
+        costs = split.groupBy("arena", "phrase").agg(cost).groupBy("arena").agg(F.sum("cost").alias("split_cost"))
+        eased = broadcast_if_few(costs.join(crowds, "arena").where("2 * split_cost <= cost").select("arena"))
+        settled += [members.join(crowds, "arena", "anti"), split.join(eased, "arena", "anti").drop("phrase").distinct()]
+        members = split.join(eased, "arena", "semi").withColumn("arena", F.xxhash64("arena", "phrase")).drop("phrase")
+
+
+def _rare_phrases(crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of arenas, once for each rare ``phrase`` of theirs. Two that could link have one in common.
+
+    A phrase stands for the shingles that exactly the same texts of an arena hold, such as those of a shared passage.
+    Of the phrases that a text shares with other classes, the most frequent ones are left out, as long as they weigh
+    too little for a link by themselves.
     """
 
     def shingles_of(texts: list[str]) -> pa.Array:
@@ -184,13 +216,19 @@ def _hopeless(crowded: DataFrame, similarity: Similarity) -> DataFrame:
         return list_array(entries, bags.bounds)
 
     bag = text_function(shingles_of, "array<struct<shingle: bigint, weight: bigint>>")("text").alias("bag")
-    bags = materialize(crowded.dropDuplicates(["node"]).select("node", "class", bag))
-    entries = bags.select("node", "class", F.inline("bag"))
-    crossing = entries.groupBy("shingle").agg((F.min("class") < F.max("class")).alias("crosses")).where("crosses")
-    shared = F.sum(F.when(F.col("crosses"), F.col("weight")).otherwise(0))
-    too_few = (shared < similarity.threshold * F.sum("weight") - TOLERANCE).alias("too_few")
-    nodes = lookup(entries, crossing, "shingle").groupBy("node").agg(too_few).where("too_few")
-    return crowded.select("arena", "node").join(nodes, "node", "left_semi")
+    total = F.aggregate("bag.weight", F.lit(0).cast("bigint"), lambda so_far, weight: so_far + weight)
+    bags = crowded.select(*_MEMBER, bag).withColumns({"total": total, "member": F.monotonically_increasing_id()})
+    bags = materialize(bags)
+    entries = bags.select("arena", "member", "class", F.inline("bag"))
+    entries = entries.withColumn("shingle", F.xxhash64("arena", "shingle"))
+    holders = F.count("*").alias("n_holders"), F.bit_xor(F.xxhash64("member")).alias("phrase"), _mixed()
+    shared = lookup(entries, entries.groupBy("shingle").agg(*holders).where("is_mixed"), "shingle")
+
+    phrases = shared.groupBy("member", "n_holders", "phrase").agg(F.sum("weight").alias("weight"))
+    frequent_first = Window.partitionBy("member").orderBy(F.desc_nulls_last("n_holders"), "phrase")
+    reached = phrases.withColumn("reached", F.sum("weight").over(frequent_first)).join(bags.drop("bag"), "member")
+    suffices = F.col("reached") >= similarity.threshold * F.col("total") - TOLERANCE
+    return reached.where(F.col("phrase").isNotNull() & suffices).select(*_MEMBER, "phrase")
 
 
 def _verified_links(texts: DataFrame, meeting: Column, similarity: Similarity) -> DataFrame:

@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
@@ -78,13 +78,43 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
 
 def test_no_link_is_lost_when_crowds_are_cut_into_pieces(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(near_duplicates, "_COST_OF_RULING_OUT", 2)
+    monkeypatch.setattr(near_duplicates, "_COST_OF_SPLITTING", 2)
     texts = hard_texts()
     texts += texts[:1] * 120
     classes = near_duplicate_classes(documents(spark, enumerate(texts)), Similarity(piece_bytes=15_000))
     assert tuples(classes) == list(enumerate(lowest_linked(texts)))
 
 
+def assembled_texts(n_texts: int) -> list[str]:
+    """Texts of one common passage and two of 30 others, and some edited copies of them."""
+    generator = random.Random(9)
+    common, *passages = (prose(generator, 30) for _ in range(31))
+    texts = [" ".join([common, *chosen]) for chosen in generator.sample(list(permutations(passages, 2)), n_texts)]
+    return texts + [with_words_changed(generator, text, 1 + number % 3) for number, text in enumerate(texts[:30])]
+
+
+def test_clustering_texts_of_shared_passages_equals_comparing_all_pairs():
+    texts = assembled_texts(300)
+    assert merge_similar(np.arange(len(texts)), Bags.of(texts, 5), 0.8).tolist() == lowest_linked(texts)
+
+
+def test_a_crowd_of_shared_passages_is_split_without_losing_a_link(spark, monkeypatch):
+    texts, n_sent, verify = assembled_texts(600), [], near_duplicates._verified_links
+
+    def counting(sent, *arguments):
+        n_sent.append(sent.count())
+        return verify(sent, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    nodes = documents(spark, enumerate(texts)).selectExpr("doc_id AS node", "text", "1000 AS size")
+    one_arena = nodes.selectExpr("0L AS arena", "node", "node AS class")
+    links = near_duplicates._links_between_classes(one_arena, nodes, Similarity(piece_bytes=5000))
+    roots = dict(tuples(connected_components(links)))
+    assert [roots.get(node, node) for node in range(len(texts))] == lowest_linked(texts)
+    # Unsplit, the arena has 126 pieces, and each text would go to as many meetings.
+    assert len(roots) > 100 and n_sent[0] < 10 * len(texts)
+
+
 @pytest.mark.parametrize("broadcast_rows", [frames.BROADCAST_ROWS, 0], ids=["broadcast", "sifted"])
 def test_exactly_one_row_of_each_class_stays_with_its_columns(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
