@@ -10,7 +10,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from modelframes.functions.columns import column
 from modelframes.llm.frames import labeled_texts
 from modelframes.llm.texts import Words, slices, text_function, text_of
 from modelframes.llm.vectors import bounds_of, owners, run_bounds, sigmoid, sums, window_hashes
@@ -75,16 +77,25 @@ class QualityModel:
     poor: Gaussian
     good: Gaussian
 
-    def scores(self, texts: Sequence[str]) -> np.ndarray:
+    def log_odds(self, texts: Sequence[str]) -> np.ndarray:
         statistics = document_statistics(texts)
-        return sigmoid(self.good.log_density(statistics) - self.poor.log_density(statistics))
+        return self.good.log_density(statistics) - self.poor.log_density(statistics)
+
+    def scores(self, texts: Sequence[str]) -> np.ndarray:
+        return sigmoid(self.log_odds(texts))
 
-    def transform(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    def transform(
+        self, docs: DataFrame, text_col: str = "text", score_col: str = "score", log_odds_col: str | None = None
+    ) -> DataFrame:
         """Add the probability that each whole text is good, without a shuffle. Null scores as the empty text.
 
-        Texts may have any length, an empty table gives no rows, and an input column named ``score_col`` is replaced.
+        The probabilities of clear cases round to 0 or 1. To rank those, name a ``log_odds_col``, which is added too.
+        Texts may have any length, an empty table gives no rows, and input columns named like the new ones are replaced.
         """
-        return docs.withColumn(score_col, text_function(self.scores, "double")(text_of(text_col)))
+        if log_odds_col is None:
+            return docs.withColumn(score_col, text_function(self.scores, "double")(text_of(text_col)))
+        with_odds = docs.withColumn(log_odds_col, text_function(self.log_odds, "double")(text_of(text_col)))
+        return with_odds.withColumn(score_col, 1 / (1 + F.exp(-column(log_odds_col))))
 
 
 def fit_quality_model(

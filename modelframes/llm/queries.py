@@ -149,8 +149,9 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality. A third of the ids is held out of the fit, so that it can judge the scores."""
-    return _predictions(quality_model(spark, data_dir).transform(_texts(spark, data_dir)), _held_out(3, 1), GOOD_FROM)
+    """Every document's quality, with the log odds to rank by. A third of the ids is held out to judge the scores."""
+    scored = quality_model(spark, data_dir).transform(_texts(spark, data_dir), log_odds_col="log_odds")
+    return _predictions(scored, _held_out(3, 1), GOOD_FROM, "log_odds")
 
 
 BENCHMARK_OVERLAP_SQL = r"""
@@ -295,6 +296,6 @@ def _held_out(modulus: int, remainder: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % modulus).eqNullSafe(remainder)
 
 
-def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+def _predictions(scored: DataFrame, held_out: Column, threshold: float, *more: str) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *more)

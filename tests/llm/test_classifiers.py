@@ -154,6 +154,16 @@ def test_quality_separates_new_prose_from_new_junk(quality_case):
     assert model.scores([junk(generator) for _ in range(100)]).max() < 0.5
 
 
+def test_log_odds_rank_the_texts_whose_scores_are_equal(spark, quality_case):
+    model, texts, _ = quality_case
+    docs = documents(spark, [*enumerate(texts), *ODD_ROWS]).selectExpr("*", "'own' AS log_odds")
+    rows = records(model.transform(docs, log_odds_col="log_odds"), "log_odds")
+    in_order, scores = [row["text"] or "" for row in rows], [row["score"] for row in rows]
+    assert [row["log_odds"] for row in rows] == pytest.approx(model.log_odds(in_order))
+    assert scores == sorted(scores) == pytest.approx(model.scores(in_order))
+    assert len({row["log_odds"] for row in rows}) > len(set(scores))
+
+
 def test_odd_rows_get_scores_without_a_shuffle(spark, toxicity_model, quality_case):
     rows = [*ODD_ROWS, (1, prose(random.Random(17), 60_000)), (2, "x" * 200_000)]
     docs = with_clashing_columns(documents(spark, rows)).checkpoint()
