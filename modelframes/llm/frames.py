@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from modelframes.session import materialize, scratch_path
 # Tables of a few fixed-width columns are broadcast up to this many rows, which is about 30 MB.
 BROADCAST_ROWS = 500_000
 _ROWS_PER_TASK = 50_000
+# What a shuffled row counts for besides its text.
+_ROW_BYTES = 32
 LAST_ID = 2**63 - 1
 
 
@@ -33,6 +37,14 @@ def usual_tasks(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def parts_needed(docs: DataFrame, part_bytes: int, text_col: str = "text") -> int:
+    """Into how many parts of ``part_bytes`` the texts go, at least 1. One scan measures them."""
+    if part_bytes < 1:
+        raise ValueError("A part must hold at least one byte.")
+    size = F.coalesce(F.octet_length(column(text_col).cast("string")), F.lit(0)).cast("bigint") + _ROW_BYTES
+    return max(math.ceil((docs.agg(F.sum(size)).first()[0] or 0) / part_bytes), 1)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back. Unlike a checkpoint, this lets readers skip wide columns."""
     path = scratch_path(df.sparkSession, purpose)

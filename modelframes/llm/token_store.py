@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelframes.functions.columns import column
+from modelframes.llm.frames import parts_needed
 from modelframes.llm.texts import list_array, text_of
 from modelframes.llm.tokens import shipped_encoder
 
@@ -20,12 +21,16 @@ _FILES = "file int, file_start bigint, n_documents bigint, n_tokens bigint, firs
 
 @dataclass(frozen=True)
 class OrcLayout:
-    """A stripe is what one task can read alone. Every ``index_stride`` rows have an index entry and a Bloom filter."""
+    """A stripe is what one task can read alone. Every ``index_stride`` rows have an index entry and a Bloom filter.
+
+    A file is what one task sorts and writes. On average it gets at most ``file_text_bytes`` of text.
+    """
 
     stripe_bytes: int = 32 * 2**20
     index_stride: int = 1000
     bloom_false_positives: float = 0.01
     compression: str = "zstd"
+    file_text_bytes: int = 256 * 2**20
 
     def options(self) -> dict[str, object]:
         return {
@@ -55,7 +60,8 @@ def write_token_store(
 
     ``tokens`` holds one file per range of ids and one row per document. ``files`` says where each file begins in the
     stream of all ids. It is written last, so a store that has it is complete. The texts are shuffled once, before
-    they are encoded, since they are smaller than their ids.
+    they are encoded, since they are smaller than their ids. There are as many files as their bytes call for, or as the
+    session's shuffles have partitions if that is more.
 
     A null or empty text is ``end_id`` alone. Rows without an id come last, and rows that share one are all written,
     in the order of a hash of their texts. A text of any length is one row, and an empty table gives an empty store. The
@@ -73,9 +79,11 @@ def write_token_store(
 
     texts = docs.select(column(id_col).cast("bigint").alias("doc_id"), text_of(text_col).alias("text"))
     order = F.col("doc_id").asc_nulls_last(), F.col("tie")
-    in_order = texts.withColumn("tie", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
-    encoded = in_order.mapInArrow(encode_file, _TOKENS).withColumn("file", F.spark_partition_id())
-    encoded.write.options(**layout.options()).orc(f"{path}/tokens")
+    keyed, n_files = texts.withColumn("tie", F.xxhash64("text")), parts_needed(docs, layout.file_text_bytes, text_col)
+    needs_more = n_files > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = keyed.repartitionByRange(n_files, *order) if needs_more else keyed.repartitionByRange(*order)
+    encoded = ranged.sortWithinPartitions(*order).mapInArrow(encode_file, _TOKENS)
+    encoded.withColumn("file", F.spark_partition_id()).write.options(**layout.options()).orc(f"{path}/tokens")
 
     sizes = _token_rows(spark, path).groupBy("file").agg(
         F.count("*").alias("n_documents"),

@@ -30,6 +30,21 @@ def test_round_trip_in_id_order_over_several_files(spark, output, as_on_a_cluste
     assert len(files) > 4 and by_another_reader == [row["ids"] for row in read]
 
 
+def test_the_number_of_files_follows_the_bytes_of_text(spark, output):
+    generator = random.Random(4)
+    rows = [(number, prose(generator, 200)) for number in range(300)]
+    layout = OrcLayout(file_text_bytes=sum(len(text.encode()) for _, text in rows) // 12)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_token_store(documents(spark, rows), output, tokenizer_path(VOCABULARY), 0, layout)
+
+    files = [orc.read_table(file)["ids"].to_pylist() for file in sorted(Path(output, "tokens").glob("part-*.orc"))]
+    expected = [plain_ids(VOCABULARY, text, 0) for _, text in rows]
+    assert len(files) == 13 and max(map(len, files)) <= len(rows) / 12
+    assert [ids for file in files for ids in file] == expected
+    starts = [row["start"] for row in records(read_token_store(spark, output), "doc_id")]
+    assert starts == list(accumulate(map(len, expected[:-1]), initial=0))
+
+
 def test_indexes_and_bloom_filters_spare_a_lookup_most_rows(spark, output):
     generator = random.Random(3)
     rows = [(2 * number, prose(generator, 12)) for number in range(6000)]
