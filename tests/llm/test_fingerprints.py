@@ -2,8 +2,11 @@ from __future__ import annotations
 
 import math
 import random
+import struct
+from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from modelframes.llm import fingerprints
@@ -14,6 +17,45 @@ from tests.support import executed_plan, tuples
 WEIGHTS = [([1, 1, 1, 0], [0, 1, 1, 1]), ([3, 5, 0], [4, 5, 1]), ([70, 1], [200, 0]), ([2] * 40, [3] * 40), ([1], [2])]
 
 
+def chained_hash(*fields: bytes) -> int:
+    """Spark's ``xxhash64``, unsigned: the hash of each field seeds the next."""
+    hashed = 42
+    for field in fields:
+        hashed = xxhash.xxh64_intdigest(field, hashed)
+    return hashed
+
+
+def plain_key(word: bytes, weight: int, sample: int, seed: int) -> float:
+    """A term's key by the textbook formulas."""
+    term = struct.pack("<Q", chained_hash(word, struct.pack("<i", seed)))
+    first, second = (chained_hash(term, struct.pack("<i", own)) for own in (sample, ~sample))
+    above, below = (((hashed >> 32) + 0.5) / 2**32 for hashed in (first, second))
+    r = -math.log(above) - math.log(below)
+    c = -math.log(math.prod((bits + 0.5) / 2**16 for bits in divmod(first % 2**32, 2**16)))
+    b = -math.log(below) / r
+    t = math.floor(math.log(weight) / r + b)
+    return c / math.exp(r * (t - b + 1))
+
+
+def codes_near(key: float) -> set[str]:
+    """The digits of a key and of the doubles next to it, since the formulas differ in how they round."""
+    (bits,) = struct.unpack("<q", struct.pack("<d", key))
+    return {f"{chained_hash(struct.pack('<q', bits + step)) % 2**16:04x}" for step in range(-64, 65)}
+
+
+@pytest.mark.parametrize("seed", [0, 7])
+def test_every_sample_equals_that_of_a_plain_sampler(spark, seed):
+    generator = random.Random(12)
+    texts = [None, " \t", "One", "a A b", "Ünïcode 東京 😀", "often " * 900 + "once"]
+    texts += [prose(generator, n_words) for n_words in (5, 60, 700)]
+    found = dict(tuples(fingerprint_texts(documents(spark, enumerate(texts)), n_samples=16, seed=seed)))
+    for number, text in enumerate(texts):
+        weights = Counter((text or "").lower().encode().split() or [b""])
+        for sample in range(16):
+            lowest = min(plain_key(word, weight, sample, seed) for word, weight in weights.items())
+            assert found[number][4 * sample : 4 * sample + 4] in codes_near(lowest), (number, sample)
+
+
 def test_samples_collide_as_often_as_the_generalised_jaccard_similarity(spark):
     def text(trial: int, weights: list[int]) -> str:
         return "".join(f"t{trial}w{word} " * weight for word, weight in enumerate(weights))
