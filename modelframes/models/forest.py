@@ -23,15 +23,16 @@ from modelframes.models.training_set import TrainingSet
 from modelframes.models.trees.bins import DEFAULT_BINS, CellCounts
 from modelframes.models.trees.groves import grow_groves
 from modelframes.models.trees.nodes import Grove, grafted
-from modelframes.models.trees.shards import ShardedForest, sharded_votes
+from modelframes.models.trees.shards import Regions, ShardedForest, sharded_votes
 from modelframes.models.trees.splits import CRITERIA
-from modelframes.models.trees.votes import DEEPEST, Ballot, Selection
+from modelframes.models.trees.votes import DEEPEST, Ballot, Selection, mean_votes
 from modelframes.operators.relational import lookup
 from modelframes.session import concurrently, union_all
 from modelframes.shipping import Shipped
 
-# A forest up to this size is sent to every task; with a larger one, the rows go to the branches instead.
+# A forest up to this size is sent to every task; a larger one meets the rows region by region, in shards.
 BROADCAST_BYTES = 128 << 20
+_SHARD_BYTES = 8 << 20
 # A cross-validation holds the forests of this many folds in memory while it broadcasts them.
 _FORESTS_AT_ONCE = 2
 
@@ -53,9 +54,12 @@ class Forest(Classifier):
 
     def score_selections(self, rows: DataFrame, selections: Sequence[Selection]) -> DataFrame:
         """Every row once per selection (``setting_no``), with the mean class shares of the leaves that it reaches."""
-        is_small = self.crown.nbytes + self.branch_bytes <= self.broadcast_bytes or not self.branch_bytes
-        voted = (self._vote_by_broadcast if is_small else self._vote_by_shuffle)(rows, tuple(selections))
-        return voted.withColumn("prediction", likeliest(self.classes, "probabilities"))
+        vote = self._vote_by_broadcast if self.is_small else self._vote_by_shuffle
+        return self._predicted(vote(rows, tuple(selections)))
+
+    @property
+    def is_small(self) -> bool:
+        return self.crown.nbytes + self.branch_bytes <= self.broadcast_bytes or not self.branch_bytes
 
     @cached_property
     def _ballots(self) -> dict[tuple[Selection, ...], Shipped[Ballot]]:
@@ -70,17 +74,23 @@ class Forest(Classifier):
         ballot, n_trees = self._ballots[selections], len(self.roots)
 
         @F.arrow_udf("array<array<double>>")
-        def mean_votes(vectors: pa.Array) -> pa.Array:
-            return to_lists(ballot.get().tally(to_matrix(vectors), np.arange(n_trees)))
+        def votes(vectors: pa.Array) -> pa.Array:
+            return to_lists(mean_votes(ballot.get().tally(to_matrix(vectors), np.arange(n_trees)), selections))
 
-        votes = mean_votes.asNondeterministic()(VECTOR)
-        return rows.select("*", F.posexplode(votes).alias("setting_no", "probabilities"))
+        return rows.withColumn("_votes", votes.asNondeterministic()(VECTOR))
 
     def _vote_by_shuffle(self, rows: DataFrame, selections: tuple[Selection, ...]) -> DataFrame:
-        per_core = self.branch_bytes // rows.sparkSession.sparkContext.defaultParallelism
-        bundles_per_shard = max(min(self.broadcast_bytes, per_core) // self.largest_bundle_bytes, 1)
-        sharded = ShardedForest(self.crown, self.roots, self.bundles, bundles_per_shard, selections)
-        return lookup(rows, sharded_votes(sharded, rows.select(VECTOR).distinct(), self.branches), VECTOR)
+        regions = Regions.of(rows.select(VECTOR).distinct(), len(self.features), len(selections) * len(self.classes))
+        return lookup(rows, self._vote_in_regions(regions, selections), VECTOR)
+
+    def _vote_in_regions(self, regions: Regions, selections: Sequence[Selection]) -> DataFrame:
+        shard_bytes = max(min(self.broadcast_bytes, _SHARD_BYTES), self.largest_bundle_bytes)
+        sharded = ShardedForest(self.crown, self.roots, self.bundles, shard_bytes, selections)
+        return sharded_votes(sharded, regions, self.branches).withColumnRenamed("votes", "_votes")
+
+    def _predicted(self, voted: DataFrame) -> DataFrame:
+        listed = voted.select("*", F.posexplode("_votes").alias("setting_no", "probabilities")).drop("_votes")
+        return listed.withColumn("prediction", likeliest(self.classes, "probabilities"))
 
 
 @dataclass(frozen=True)

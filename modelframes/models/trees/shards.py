@@ -1,13 +1,16 @@
 """Scoring with a forest that is too large to broadcast.
 
-The branches are cut into shards of bounded size. The crowns tell which shards a row's paths lead into; the row is
-shuffled to each of those once, collects their trees' votes there, and Spark adds the votes up.
+The rows are cut into balanced regions of feature space, and every branch is pruned to what each region can reach. A row
+is thus shuffled once and meets all its trees in one task, where they stream past it in shards of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import chain, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,75 +19,170 @@ from pyspark.sql import functions as F
 
 from modelframes.functions.arrays import VECTOR, to_lists, to_matrix
 from modelframes.models.trees.nodes import Walker, grafted, tree_numbers
-from modelframes.models.trees.votes import Ballot, Selection
-from modelframes.operators.relational import cogroup_in_pieces
-from modelframes.session import materialize
+from modelframes.models.trees.votes import Ballot, Selection, mean_votes
+from modelframes.operators.neighbors import balanced_cells
+from modelframes.session import materialize_and_release, union_all
 
-# A task tallies this many rows at a time, and returns at most about this many votes for one shard.
+# A task tallies this many rows at a time. A region's features and votes are up to about twice this many values.
 _ROWS_PER_TALLY = 10_000
-_VOTES_PER_CALL = 1_000_000
+_VALUES_PER_REGION = 1_000_000
+
+
+class Boxes(NamedTuple):
+    """The numbers of some regions, and the ``lowest`` and ``highest`` value of their rows by feature."""
+
+    regions: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+
+
+class Regions(NamedTuple):
+    """Rows with their ``region``, and boxes that enclose them."""
+
+    rows: DataFrame
+    boxes: Boxes
+
+    @classmethod
+    def of(cls, distinct_rows: DataFrame, n_features: int, votes_per_row: float) -> Regions:
+        """At least one region per core, if there are that many rows."""
+        rows = materialize_and_release(distinct_rows)
+        per_core = rows.count() // (2 * rows.sparkSession.sparkContext.defaultParallelism)
+        _, region = balanced_cells(rows, max(min(per_core, int(_VALUES_PER_REGION / (n_features + votes_per_row))), 1))
+        placed = rows.withColumn("region", region)
+        values = [F.col(VECTOR)[position] for position in range(n_features)]
+        found = placed.groupBy("region").agg(F.array(*map(F.min, values)), F.array(*map(F.max, values))).collect()
+        lowest, highest = (np.array([row[end] for row in found]).reshape(-1, n_features) for end in (1, 2))
+        return cls(placed, Boxes(np.array([row.region for row in found], np.int64), lowest, highest))
 
 
 @dataclass(frozen=True)
 class ShardedForest:
-    """A shard is ``bundles_per_shard`` consecutive bundles. Leaves of the crown itself form a shard of their own."""
+    """A shard is a run of pruned bundles that take up to ``shard_bytes``."""
 
     crown: np.ndarray
     roots: np.ndarray
     bundles: np.ndarray
-    bundles_per_shard: int
+    shard_bytes: int
     selections: Sequence[Selection]
 
-    def shards(self) -> np.ndarray:
-        """The shard of every node of the crown."""
-        return self.bundles.astype(np.int64) // self.bundles_per_shard
-
-    def visit(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Repeat each row for every shard that one of its paths leads into."""
-        walker, shards = Walker(self.crown), self.shards()
-        for batch in filter(len, batches):
-            vectors, rows = to_matrix(batch[VECTOR]), np.arange(len(batch))
-            reached = [shards.take(walker.descend(vectors, rows, np.full(len(rows), root))) for root in self.roots]
-            ascending = np.sort(np.column_stack(reached), axis=1)
-            visitors, places = np.diff(ascending, axis=1, prepend=shards.min() - 1).nonzero()
-            yield pa.record_batch({VECTOR: batch[VECTOR].take(visitors), "shard": ascending[visitors, places]})
-
-    def vote(self, visits: pa.Table, branches: pa.Table) -> pa.Table:
-        """What the paths that end in one shard add to each visitor's mean votes."""
-        held = branches["bundle"].to_numpy()
-        nodes = grafted(self.crown, self.bundles, zip(held, branches["nodes"].to_pylist()))
-        ballot, walker = Ballot(nodes, self.roots, self.selections), Walker(self.crown)
-        is_here = np.isin(self.bundles, held) if len(held) else (self.bundles < 0) & ~walker.is_inner
-        trees = np.unique(tree_numbers(self.crown)[is_here])
-        voting = np.flatnonzero([np.isin(trees, own.trees).any() for own in self.selections]).astype(np.int32)
-
-        def leads_here(vectors: np.ndarray, rows: np.ndarray, of_trees: np.ndarray) -> np.ndarray:
-            return is_here.take(walker.descend(vectors, rows, self.roots.take(of_trees)))
-
-        def votes_of(vectors: pa.ChunkedArray) -> pa.Table:
-            tally = ballot.tally(to_matrix(vectors), trees, leads_here)[:, voting]
-            return pa.table(
-                {
-                    VECTOR: vectors.take(np.arange(len(vectors)).repeat(len(voting))),
-                    "setting_no": np.tile(voting, len(vectors)),
-                    "vote": to_lists(tally.reshape(-1, tally.shape[-1])),
-                }
-            )
-
-        starts = range(0, len(visits), _ROWS_PER_TALLY)
-        return pa.concat_tables(votes_of(visits[VECTOR].slice(start, _ROWS_PER_TALLY)) for start in starts)
-
-
-def sharded_votes(forest: ShardedForest, distinct_vectors: DataFrame, branches: DataFrame) -> DataFrame:
-    """The ``probabilities`` of every value of ``feature_vector`` and every ``setting_no``."""
-    votes = cogroup_in_pieces(
-        materialize(distinct_vectors.mapInArrow(forest.visit, f"{VECTOR} array<double>, shard bigint")),
-        branches.withColumn("shard", F.floor(F.col("bundle") / forest.bundles_per_shard)),
-        "shard",
-        forest.vote,
-        f"{VECTOR} array<double>, setting_no int, vote array<double>",
-        n_keys=len(np.unique(forest.shards())),
-        piece_rows=max(_VOTES_PER_CALL // len(forest.selections), 1),
+    def prune(self, boxes: Boxes, branches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Repeat each bundle for every region that reaches it, with just the nodes that the region needs."""
+        inner, parents = np.flatnonzero(self.crown["jump"]), np.arange(len(self.crown))
+        parents[inner + self.crown["jump"][inner]] = parents[inner + self.crown["jump"][inner] + 1] = inner
+        for batch in branches:
+            for bundle, content in zip(batch["bundle"].to_pylist(), batch["nodes"]):
+                reaches = self._reaches(boxes, np.flatnonzero(self.bundles == bundle), parents)
+                if len(near := np.flatnonzero(reaches.any(axis=1))):
+                    nodes = np.frombuffer(content.as_py(), self.crown.dtype)
+                    own = Boxes(*(values[near] for values in boxes))
+                    parts = [part.tobytes() for part in pruned(nodes, own, reaches[near], self.selections)]
+                    yield pa.record_batch({"region": own.regions, "bundle": [bundle] * len(near), "nodes": parts})
+
+    def vote(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the mean ``votes``. Each region's rows must come first, and then its bundles in ascending order."""
+        for _, stretches in groupby(_stretches(batches), lambda stretch: stretch["region"][0].as_py()):
+            held, branches = [], ()
+            for stretch in stretches:
+                if not stretch["bundle"].null_count:
+                    branches = chain([stretch], stretches)
+                    break
+                held.append(stretch.drop_columns(["region", "bundle", "nodes"]))
+            if held:
+                rows = pa.Table.from_batches(held)
+                votes = to_lists(self._mean_votes(to_matrix(rows[VECTOR]), branches))
+                yield from rows.append_column("votes", votes).to_batches(_ROWS_PER_TALLY)
+
+    def _reaches(self, boxes: Boxes, leaves: np.ndarray, parents: np.ndarray) -> np.ndarray:
+        """By box and leaf of the crown: whether every split above the leaf lets a part of the box through to it."""
+        reaches, at = np.ones((len(boxes.regions), len(leaves)), bool), leaves
+        while ((above := parents[at]) != at).any():
+            features, thresholds, jumps = (self.crown[name][above] for name in ("feature", "threshold", "jump"))
+            sides = boxes.lowest[:, features] <= thresholds, boxes.highest[:, features] > thresholds
+            reaches &= (above == at) | np.where(at == above + jumps, *sides)
+            at = above
+        return reaches
+
+    @cached_property
+    def _trees_and_owners(self) -> tuple[np.ndarray, np.ndarray]:
+        """For every node of the crown, its tree and the bundle with which it votes: its own, or its tree's last."""
+        trees, last = tree_numbers(self.crown), np.zeros(len(self.roots), self.bundles.dtype)
+        np.maximum.at(last, trees, self.bundles)
+        return trees, np.where(self.bundles < 0, last[trees], self.bundles)
+
+    def _mean_votes(self, vectors: np.ndarray, branches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        trees, owners = self._trees_and_owners
+        sums, first = np.zeros((len(vectors), len(self.selections), self.crown["counts"].shape[1])), 0
+        for shard, end in self._shards(branches):
+            is_here, first = (owners >= first) & (owners < end), end
+            nodes, voters = grafted(self.crown, self.bundles, shard), np.unique(trees[is_here])
+            ballot = Ballot(nodes, self.roots, self.selections, silent=np.flatnonzero(~is_here))
+            for start in range(0, len(vectors), _ROWS_PER_TALLY):
+                sums[start : start + _ROWS_PER_TALLY] += ballot.tally(vectors[start : start + _ROWS_PER_TALLY], voters)
+        return mean_votes(sums, self.selections)
+
+    def _shards(self, branches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[tuple[int, bytes]], float]]:
+        """Each shard, and the bundle with which the next begins."""
+        shard, room = [], self.shard_bytes
+        for batch in branches:
+            for bundle, content in zip(batch["bundle"].to_pylist(), (own.as_py() for own in batch["nodes"])):
+                if shard and len(content) > room:
+                    yield shard, bundle
+                    shard, room = [], self.shard_bytes
+                shard.append((bundle, content))
+                room -= len(content)
+        yield shard, np.inf
+
+
+def sharded_votes(forest: ShardedForest, regions: Regions, branches: DataFrame) -> DataFrame:
+    """The rows of the regions with their mean ``votes``, by selection and class."""
+    parts = branches.mapInArrow(partial(forest.prune, regions.boxes), "region bigint, bundle bigint, nodes binary")
+    return (
+        union_all([regions.rows, parts])
+        .repartitionById(int(regions.boxes.regions.max(initial=0)) + 1, F.col("region").cast("int"))
+        .sortWithinPartitions("region", F.col("bundle").asc_nulls_first())
+        .mapInArrow(forest.vote, f"{regions.rows.drop('region').schema.toDDL()}, votes array<array<double>>")
     )
-    sums = [F.sum(F.col("vote")[position]) for position in range(forest.crown["counts"].shape[1])]
-    return votes.groupBy(VECTOR, "setting_no").agg(F.array(*sums).alias("probabilities"))
+
+
+def pruned(nodes: np.ndarray, boxes: Boxes, reaches: np.ndarray, selections: Sequence[Selection]) -> list[np.ndarray]:
+    """For every box, a bundle in which its rows stop at the same nodes. ``reaches`` says which roots it gets to.
+
+    A split that sends the whole box one way is left out, unless a selection may stop at it. Its other child then
+    stays as a leaf that no row reaches.
+    """
+    walker, (n_boxes, n_roots) = Walker(nodes), reaches.shape
+    sizes = nodes["counts"] @ np.ones(nodes["counts"].shape[1])
+    may_stop = np.isin(nodes["depth"], [own.max_depth for own in selections])
+    may_stop |= sizes < max(own.min_samples_split for own in selections)
+
+    at, box, is_reached = np.tile(np.arange(n_roots), n_boxes), np.arange(n_boxes).repeat(n_roots), reaches.ravel()
+    places, n_places, kept = np.arange(len(at)), len(at), []
+    while len(at):
+        jumps, thresholds = walker.jumps.take(at) * is_reached, walker.thresholds.take(at)
+        ends = box * boxes.lowest.shape[1] + walker.features.take(at)
+        left, right = boxes.lowest.take(ends) <= thresholds, boxes.highest.take(ends) > thresholds
+        is_skipped = (jumps > 0) & (left != right) & ~may_stop.take(at)
+        skipped, stays = np.flatnonzero(is_skipped), np.flatnonzero(~is_skipped)
+        forks, child_places, children = stays[jumps[stays] > 0], places.copy(), at + jumps
+        child_places[forks] = n_places + 2 * np.arange(len(forks))
+        n_places += 2 * len(forks)
+        kept.append([values[stays] for values in (places, child_places, at, box)])
+        at = np.concatenate([children[skipped] + right[skipped], children[forks], children[forks] + 1])
+        box = np.concatenate([box[skipped], box[forks], box[forks]])
+        places = np.concatenate([places[skipped], child_places[forks], child_places[forks] + 1])
+        is_reached = np.concatenate([is_reached[skipped], left[forks], right[forks]])
+
+    places, child_places, at, box = map(np.concatenate, zip(*kept))
+    order, positions = (box * n_places + places).argsort(), np.empty(n_places, np.intp)
+    positions[places[order]] = np.arange(n_places)
+    result = nodes.take(at[order])
+    result["jump"] = positions[child_places[order]] - np.arange(n_places)
+    return np.split(result, np.bincount(box).cumsum()[:-1])
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever a region or its bundles begin."""
+    for batch in filter(len, batches):
+        keys = 2 * batch["region"].to_numpy() + np.asarray(batch["bundle"].is_valid())
+        for start, stop in pairwise([*np.flatnonzero(np.diff(keys, prepend=-1)), len(batch)]):
+            yield batch.slice(start, stop - start)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,41 +23,45 @@ class Selection(NamedTuple):
     min_samples_split: int = 2
 
 
+def mean_votes(sums: np.ndarray, selections: Sequence[Selection]) -> np.ndarray:
+    """The means of votes that were summed by row, selection and class."""
+    return sums / np.array([len(own.trees) for own in selections])[:, None]
+
+
 class Ballot:
-    """A tree votes with the class shares of the node at which a row stops."""
+    """A tree votes with the class shares of the node at which a row stops, unless that is one of the ``silent``."""
 
-    def __init__(self, nodes: np.ndarray, roots: np.ndarray, selections: Sequence[Selection]) -> None:
+    def __init__(
+        self, nodes: np.ndarray, roots: np.ndarray, selections: Sequence[Selection], silent: np.ndarray | None = None
+    ) -> None:
         self.walker, self.roots, self.selections = Walker(nodes), roots, selections
         counts = nodes["counts"].astype(float)
         # A tree whose bootstrap sample is empty has no opinion.
         counts[roots[~counts[roots].any(axis=1)]] = 1
         sizes, depths = counts @ np.ones(counts.shape[1]), nodes["depth"].copy()
         self.shares = np.divide(counts, sizes[:, None], out=counts)
+        if silent is not None:
+            self.shares[silent] = 0
         limits = {(own.max_depth, own.min_samples_split) for own in selections}
         self.passable = {}
         for depth, size in sorted(limits, key=lambda limit: (limit[0], -limit[1])):
             passable = self.walker.is_inner & (depths < depth) & (sizes >= size)
             self.passable[depth, size] = None if np.array_equal(passable, self.walker.is_inner) else passable
 
-    def tally(self, vectors: np.ndarray, trees: np.ndarray, counted: Callable | None = None) -> np.ndarray:
-        """By row, selection and class: what these trees, in ascending order, add to the selection's mean vote.
-
-        ``counted(vectors, rows, trees)`` may say which pairs of a row and a tree count.
-        """
+    def tally(self, vectors: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        """By row, selection and class: the summed votes of these trees, which must be in ascending order."""
         ends = np.searchsorted(trees, [end for own in self.selections for end in (own.trees.start, own.trees.stop)])
         cuts = np.union1d(ends, np.arange(0, len(trees), max(_PAIRS_PER_WALK // len(vectors), 1)))
         sums = np.zeros((len(self.selections), len(vectors), self.shares.shape[1]))
         for some_trees in filter(len, np.split(trees, cuts)):
             pairs = np.tile(np.arange(len(vectors)), len(some_trees)), some_trees.repeat(len(vectors))
-            ignored = [] if counted is None else ~counted(vectors, *pairs)
+            voting = [(at, own) for at, own in enumerate(self.selections) if int(some_trees[0]) in own.trees]
             for limit, stops in self._stops(vectors, *pairs).items():
-                votes = self.shares.take(stops, axis=0)
-                votes[ignored] = 0
-                summed = votes.reshape(len(some_trees), len(vectors), -1).sum(axis=0)
-                for number, own in enumerate(self.selections):
-                    if own[1:] == limit and own.trees.start <= some_trees[0] < own.trees.stop:
+                if numbers := [at for at, own in voting if own[1:] == limit]:
+                    summed = self.shares.take(stops, axis=0).reshape(len(some_trees), len(vectors), -1).sum(axis=0)
+                    for number in numbers:
                         sums[number] += summed
-        return sums.swapaxes(0, 1) / np.array([len(own.trees) for own in self.selections])[:, None]
+        return sums.swapaxes(0, 1)
 
     def _stops(self, vectors: np.ndarray, rows: np.ndarray, trees: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
         """For each limit on depth and split size, the node of its tree at which each row stops."""

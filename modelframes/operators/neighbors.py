@@ -97,6 +97,12 @@ def nearest_neighbors(
     return merged(finds).select(*QUERY, F.coalesce("neighbors", F.array()).alias("neighbors"))
 
 
+def balanced_cells(points: DataFrame, cell_points: int) -> tuple[int, Column]:
+    """Cut space into cells of once to twice that many distinct points. Returns their number and each row's cell."""
+    cells = _draw_cells(points, 1, cell_points)
+    return len(cells), _cell_of_vector(cells)
+
+
 def _thinned(points: DataFrame, k: int) -> DataFrame:
     """Of equal points, only those with the k lowest ids can be anybody's neighbours."""
     return top_rows(points.select("id", "label", VECTOR, "held_out"), [VECTOR, "held_out"], ["id"], k).drop("place")

@@ -79,6 +79,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release_shuffles(computed: DataFrame) -> None:
+    """Have Spark drop the shuffles behind a materialized table now, and not at some later garbage collection."""
+    computed.rdd.cleanShuffleDependencies(blocking=True)
+
+
+def materialize_and_release(df: DataFrame) -> DataFrame:
+    """``materialize`` for one of many large steps, whose shuffles must not pile up on disk."""
+    stored = materialize(df)
+    release_shuffles(df)
+    return stored
+
+
 @contextmanager
 def persisted(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a table in the executors' cache while it is scanned again and again."""

@@ -55,6 +55,14 @@ def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def files_added(folder: str, pattern: str = "*") -> Iterator[list[int]]:
+    """A list that, once the block has ended, has the sizes of the files that it left below a folder."""
+    before, sizes = set(Path(folder).rglob(pattern)), []
+    yield sizes
+    sizes += [path.stat().st_size for path in set(Path(folder).rglob(pattern)) - before if path.is_file()]
+
+
 def stopped_before_commit(successful_commits: int = 0) -> AbstractContextManager:
     """Expect the job inside to stop once it has written everything for a commit, but before that commit is made."""
     return _stopped_at(2 * successful_commits)
