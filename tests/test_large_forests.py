@@ -7,11 +7,12 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from modelframes.models import forest
 from modelframes.models.catalog import RANDOM_FOREST
 from modelframes.models.training_set import TrainingSet
 from modelframes.models.trees import shards
 from modelframes.models.trees.votes import Selection
-from tests.support import NAN, assert_same_rows, files_added
+from tests.support import NAN, assert_same_rows, files_added, tuples
 from tests.test_models import ROLES, as_table, blobs, scored
 
 N_ROWS = 3_000
@@ -48,3 +49,15 @@ def test_a_region_gets_a_small_part_of_the_forest(data, model):
     regions = np.concatenate([part["region"] for part in parts])
     sizes = [len(content) for part in parts for content in part["nodes"].to_pylist()]
     assert len(boxes.regions) >= 16 and np.bincount(regions, sizes).mean() < model.branch_bytes / 5
+
+
+@pytest.mark.parametrize("with_train", [True, False])
+def test_all_folds_are_scored_from_one_copy_of_the_rows(spark, rows, monkeypatch, with_train):
+    data = TrainingSet.of(rows.union(rows.where("id < 500")), ROLES, n_folds=3)
+    candidates = [{"n_estimators": 5}, {"n_estimators": 3, "max_depth": 4}, {"n_estimators": 5, "min_samples_split": 9}]
+    by_broadcast = RANDOM_FOREST.cross_validate(data, candidates, with_train)
+    monkeypatch.setattr(forest.Forest, "is_small", False)
+    with files_added(spark.conf.get("spark.checkpoint.dir")) as sizes:
+        by_regions = RANDOM_FOREST.cross_validate(data, candidates, with_train)
+    assert tuples(by_regions) == tuples(by_broadcast)
+    assert sum(sizes) < 650 * N_ROWS

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from modelframes.operators import neighbors as neighbor_join
 from modelframes.operators.neighbors import nearest_neighbors
 from modelframes.roles import Roles
 from modelframes.session import small_table
-from tests.support import records, settings, tuples
+from tests.support import files_added, records, settings, tuples
 
 ROLES = Roles("id", ("a", "b", "c"), "label")
 N_ROWS, N_FOLDS = 900, 3
@@ -130,3 +131,24 @@ def test_a_lone_row_has_no_neighbors_and_no_prediction(spark, either_join):
         spark, [{"id": 1, "a": 0.0, "b": 0.0, "c": 0.0, "label": 2}], "id int, a double, b double, c double, label int"
     )
     assert tuples(KNN.leave_one_out(TrainingSet.of(lone, ROLES)), "neighbors", "prediction") == [([], None)]
+
+
+def test_folds_are_searched_in_waves_that_leave_only_counts_behind(spark, data, monkeypatch):
+    candidates = [{"n_neighbors": 4}, {"metric": "manhattan", "weights": "distance"}]
+    by_broadcast = tuples(KNN.cross_validate(data, candidates, with_train=True))
+    monkeypatch.setattr("modelframes.models.nearest._QUERIES_PER_WAVE", 4 * N_ROWS)
+    monkeypatch.setattr(neighbor_join, "_MIN_CELL_POINTS", 100)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with files_added(spark.conf.get("spark.checkpoint.dir")) as sizes:
+            assert tuples(KNN.cross_validate(data, candidates, with_train=True)) == by_broadcast
+    assert sum(sizes) < 300 * N_ROWS
+
+
+def test_neighbors_are_exact_where_a_cell_must_be_searched_in_pieces(data, cloud):
+    placed = neighbor_join.PlacedPoints.of(data.rows, 5, cell_points=100)
+    queries = data.cases().select("fold", F.lit(1).alias("power"), "feature_vector").distinct()
+    found = records(replace(placed, piece_rows=placed.fullest_cell // 3).nearest(queries))
+    assert len(found) == queries.count()
+    for row in found:
+        expected = by_all_pairs(cloud, row["feature_vector"], cloud[3] != row["fold"], 5, 1)
+        assert [neighbor["id"] for neighbor in row["neighbors"]] == [row_id for _, row_id, _ in expected]
