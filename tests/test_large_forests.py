@@ -10,7 +10,7 @@ import pytest
 from modelframes.models import forest
 from modelframes.models.catalog import RANDOM_FOREST
 from modelframes.models.training_set import TrainingSet
-from modelframes.models.trees import shards
+from modelframes.models.trees import nodes, shards
 from modelframes.models.trees.votes import Selection
 from tests.support import NAN, assert_same_rows, files_added, tuples
 from tests.test_models import ROLES, as_table, blobs, scored
@@ -61,3 +61,17 @@ def test_all_folds_are_scored_from_one_copy_of_the_rows(spark, rows, monkeypatch
         by_regions = RANDOM_FOREST.cross_validate(data, candidates, with_train)
     assert tuples(by_regions) == tuples(by_broadcast)
     assert sum(sizes) < 650 * N_ROWS
+
+
+def test_growing_leaves_compressed_branches_and_none_of_their_shuffled_cells(spark, data):
+    scratch = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()[0].getPath()
+    with files_added(scratch, "shuffle_*.data") as sizes:
+        grown = replace(RANDOM_FOREST, wave_cells=50 * N_ROWS).fit(data)
+    assert sum(sizes) < 100 * N_ROWS
+    assert grown.branches.selectExpr("sum(length(nodes))").first()[0] < grown.branch_bytes / 2
+
+
+def test_a_forest_with_uncompressed_branches_still_scores(spark, rows, model):
+    plain = [(bundle, nodes.decompressed(content, model.codec)) for bundle, content in model.branches.collect()]
+    older = replace(model, branches=spark.createDataFrame(plain, model.branches.schema), codec=None)
+    assert scored(older, rows) == scored(model, rows)
