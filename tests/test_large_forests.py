@@ -11,6 +11,7 @@ from modelframes.models import forest
 from modelframes.models.catalog import RANDOM_FOREST
 from modelframes.models.training_set import TrainingSet
 from modelframes.models.trees import nodes, shards
+from modelframes.models.trees.bins import binned
 from modelframes.models.trees.votes import Selection
 from tests.support import NAN, assert_same_rows, files_added, tuples
 from tests.test_models import ROLES, as_table, blobs, scored
@@ -75,3 +76,32 @@ def test_a_forest_with_uncompressed_branches_still_scores(spark, rows, model):
     plain = [(bundle, nodes.decompressed(content, model.codec)) for bundle, content in model.branches.collect()]
     older = replace(model, branches=spark.createDataFrame(plain, model.branches.schema), codec=None)
     assert scored(older, rows) == scored(model, rows)
+
+
+def noisy_branch(n_cells):
+    """A root that is yet to be split, its cells and their raw values."""
+    rng = np.random.default_rng(3)
+    values, edges = rng.normal(size=(n_cells, 4)), np.tile(np.linspace(-2, 2, 15), (4, 1))
+    class_nos = np.where(rng.random(n_cells) < 0.03, 2, values[:, 0] > values[:, 1])
+    root, weights = nodes.new_leaves(1, 3), 1.0 + rng.poisson(1, n_cells)
+    root["counts"] = np.bincount(class_nos, weights)
+    grove = nodes.Grove(True, 2, "gini", 1, 1, 30, 2, 16)
+    trees = nodes.GrowingTrees(grove, edges, root, np.ones(1, np.uint64), np.zeros(1, int))
+    sample = nodes.Sample(binned(values, edges), class_nos, weights, np.zeros(n_cells, int), np.arange(n_cells))
+    return trees, sample, values
+
+
+def test_large_nodes_give_the_same_tree_without_moving_their_cells_at_every_level(monkeypatch):
+    def grown(large_from, per_lot):
+        monkeypatch.setattr(nodes, "_LARGE_NODE_CELLS", large_from)
+        monkeypatch.setattr(nodes, "_CELLS_PER_LOT", per_lot)
+        moved.clear()
+        trees, sample, values = noisy_branch(30_000)
+        trees.finish(sample, values)
+        leaves = trees.nodes[nodes.Walker(trees.nodes).descend(values, sample.cell_nos, sample.reached)]
+        return sum(moved), (sorted(trees.nodes["threshold"]), leaves.tobytes())
+
+    moved, take = [], nodes.Sample.take
+    monkeypatch.setattr(nodes.Sample, "take", lambda sample, at: moved.append(len(at)) or take(sample, at))
+    (few, by_lists), (many, by_levels) = grown(nodes._LARGE_NODE_CELLS, 7_000), grown(10**9, 10**9)
+    assert by_lists == by_levels and few < 0.6 * many
