@@ -1,8 +1,16 @@
-"""Many pairs of linear scorers against one labeled table, in blocks of matrix products."""
+"""Many pairs of linear scorers against one labeled table, in blocks of rows that lie close together.
+
+A linear scorer predicts one class throughout most such blocks, which their bounding boxes prove. Only the blocks that
+one of its decision boundaries may cross are scored row by row, and for a single boundary one difference suffices.
+"""
 
 from __future__ import annotations
 
-from typing import Any
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,47 +20,205 @@ from pyspark.sql import functions as F
 from modelframes.functions.arrays import VECTOR, to_matrix
 from modelframes.functions.columns import column, measured
 from modelframes.operators.challenge import ARMS
+from modelframes.operators.neighbors import balanced_cells
 from modelframes.operators.relational import cogroup_in_pieces
 from modelframes.roles import Roles
+from modelframes.session import materialize_and_release
 
 # Scores this close to the highest tie with it, so that the order of a sum cannot decide a prediction.
 _TIE_TOLERANCE = 1e-9
+# A box proves a lead only beyond this share of the scores' terms, which is far more than rounding can take away.
+_ROUNDING = 1e-13
+# A task meets about this many feature values with this many contests at a time.
+_VALUES_PER_PIECE, _CONTESTS_PER_PIECE = 1_000_000, 16_384
+# The size of the tables of contests that are counted together, and of the scores that stay in the processor's cache.
+_VALUES_PER_HEAT, _SCORES_PER_PRODUCT = 1_000_000, 65_536
+# With more combinations of a true class and two predictions, only those that occur are counted.
+_MOST_OUTCOMES = 1_000
 _CELLS = "model_name string, actual bigint, champion bigint, challenger bigint, n bigint"
 
 
-def linear_paired_cells(rows: DataFrame, roles: Roles, contests: DataFrame, block_rows: int = 8192) -> DataFrame:
+class _Block(NamedTuple):
+    """Rows as columns of their features followed by a 1, and the place of each row's class among the true ones."""
+
+    vectors: np.ndarray
+    truth: np.ndarray
+
+
+class _Outlook(NamedTuple):
+    """By scorer: the ``best`` class in the middle of a box, and whether no or just one ``rival`` can win in it."""
+
+    best: np.ndarray
+    rival: np.ndarray
+    is_certain: np.ndarray
+    is_duel: np.ndarray
+
+
+class _Scorers(NamedTuple):
+    """By class and scorer: the labels in ascending order, and the weights followed by the intercept."""
+
+    classes: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, scorers: pa.ChunkedArray) -> _Scorers:
+        """From scorers with equally many classes."""
+        labels, intercepts, weights = scorers.combine_chunks().flatten().flatten()
+        classes = labels.to_numpy().astype(np.int64).reshape(len(scorers), -1)
+        order = classes.argsort(axis=1, kind="stable").T + np.arange(0, classes.size, classes.shape[1])
+        terms = np.column_stack([to_matrix(weights), intercepts.to_numpy()])
+        return cls(classes.take(order), terms.take(order, axis=0))
+
+    def throughout(self, vectors: np.ndarray) -> _Outlook:
+        """What the bounding box of the vectors proves."""
+        (n_classes, n_scorers, width), lowest, highest = self.weights.shape, vectors.min(axis=1), vectors.max(axis=1)
+
+        def times(weights: np.ndarray, vector: np.ndarray) -> np.ndarray:
+            return (weights.reshape(-1, width) @ vector).reshape(n_classes, n_scorers)
+
+        scores, places = times(self.weights, lowest / 2 + highest / 2), np.arange(n_classes)[:, None]
+        best = scores.argmax(axis=0)
+        apart = self.weights - self.weights.reshape(-1, width).take(best * n_scorers + np.arange(n_scorers), axis=0)
+        sway = times(np.abs(apart, out=apart), highest / 2 - lowest / 2)
+        slack = _ROUNDING * times(np.abs(self.weights, out=apart), np.maximum(-lowest, highest)).max(axis=0)
+        least_leads, is_other = scores.max(axis=0) - scores - sway - slack, places != best
+        may_win = is_other & ~(least_leads > np.sign(best - places) * _TIE_TOLERANCE)
+        may_tie = is_other & ~(least_leads > _TIE_TOLERANCE)
+        is_certain = ~may_win.any(axis=0)
+        is_duel = ~is_certain & (may_tie.sum(axis=0) == 1) & (slack < _TIE_TOLERANCE)
+        return _Outlook(best, may_tie.argmax(axis=0), is_certain, is_duel)
+
+    def near_best(self, chosen: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """By class, chosen scorer and row: whether the class ties with the highest score."""
+        weights = self.weights.take(chosen, axis=1)
+        scores = (weights.reshape(-1, len(vectors)) @ vectors).reshape(len(weights), len(chosen), -1)
+        return scores >= scores.max(axis=0) - _TIE_TOLERANCE
+
+    def predicted_rows(self, chosen: np.ndarray, outlook: _Outlook, vectors: np.ndarray) -> np.ndarray:
+        """By class and chosen scorer, a bit for every row that gets the class. The rows must fill whole words."""
+        best, rival, is_certain, is_duel = (values[chosen] for values in outlook)
+        bits = np.zeros((len(self.weights), len(chosen), vectors.shape[1] // 64), np.uint64)
+        lower, upper = np.minimum(best, rival), np.maximum(best, rival)
+        bits[np.where(is_duel, upper, best), np.arange(len(chosen))] = ~np.uint64(0)
+
+        def in_parts(wanted: np.ndarray, n_scores: int) -> Iterator[np.ndarray]:
+            numbers, step = np.flatnonzero(wanted), math.ceil(_SCORES_PER_PRODUCT / vectors.shape[1] / n_scores)
+            return (numbers[start : start + step] for start in range(0, len(numbers), step))
+
+        apart = self.weights[lower, chosen] - self.weights[upper, chosen]
+        for some in in_parts(is_duel, 1):
+            bits[lower[some], some] = np.packbits(apart[some] @ vectors >= -_TIE_TOLERANCE, axis=-1).view(np.uint64)
+        for some in in_parts(~is_certain & ~is_duel, len(bits)):
+            bits[:, some] = np.packbits(self.near_best(chosen[some], vectors), axis=-1).view(np.uint64)
+        # Of the classes that have a row's bit, the lowest keeps it.
+        claimed = bits[0].copy()
+        for own in bits[1:]:
+            own &= ~claimed
+            claimed |= own
+        # Where scores have overflowed, no class is near the best, and the lowest is predicted.
+        bits[0] |= ~claimed
+        return bits
+
+
+def linear_paired_cells(rows: DataFrame, roles: Roles, contests: DataFrame, block_rows: int = 512) -> DataFrame:
     """Count, for every contest, the usable ``rows`` by true class and both predictions.
 
-    ``contests`` has a model's name, its champion's scorer and its challenger's. Every contest needs every row. Both
-    tables are cut into blocks, and where two blocks meet only counts leave the task, so no row per pair ever exists
-    and neither table has to be small.
+    ``contests`` has a model's name, its champion's scorer and its challenger's. Every contest needs every block, which
+    has once to twice ``block_rows``. Both tables are cut into pieces, and where two pieces meet only counts leave the
+    task, so no row per pair ever exists and neither table has to be small.
     """
+    vector, actual = F.array(*map(measured, roles.features)), column(roles.label).cast("bigint")
+    labeled = rows.select(vector.alias(VECTOR), actual.alias("actual"))
+    _, cell = balanced_cells(labeled, block_rows)
+    placed = labeled.withColumn("cell", cell).hint("rebalance", "cell").sortWithinPartitions("cell")
+    packed = placed.mapInArrow(partial(_pack, 2 * block_rows), "vectors binary, actual binary")
+    # The numbers keep equal blocks from all going into one piece.
+    blocks = materialize_and_release(packed.withColumn("block_no", F.monotonically_increasing_id()))
+
+    per_core = blocks.count() / rows.sparkSession.sparkContext.defaultParallelism
+    per_piece = max(math.ceil(min(per_core, _VALUES_PER_PIECE / (block_rows * len(roles.features)))), 1)
+    sides = (side.withColumn("all", F.lit(0)) for side in (blocks, contests.toDF("model_name", *ARMS)))
+    counted = cogroup_in_pieces(*sides, "all", _count_piece, _CELLS, 1, per_piece, _CONTESTS_PER_PIECE)
+    return counted.groupBy("model_name", "actual", *ARMS).agg(F.sum("n").alias("n"))
+
+
+def _pack(most_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block, from rows that are sorted by their cell."""
+    for batch in filter(len, batches):
+        ends = [*np.flatnonzero(np.diff(batch["cell"].to_numpy(), prepend=-1)), len(batch)]
+        cuts = [cut for start, stop in pairwise(ends) for cut in range(start, stop, most_rows)][1:]
+        columns = {"vectors": to_matrix(batch[VECTOR]), "actual": batch["actual"].to_numpy()}
+        yield pa.record_batch({name: [part.tobytes() for part in np.split(own, cuts)] for name, own in columns.items()})
+
 
-    def count_block(block: pa.Table, some: pa.Table) -> pa.Table:
-        vectors, counted = to_matrix(block[VECTOR]).T, []
-        truths, truth = np.unique(block["actual"].to_numpy(), return_inverse=True)
-        for contest in some.to_pylist():
-            (firsts, first), (seconds, second) = (_predictions(contest[arm], vectors) for arm in ARMS)
-            shape = len(truths), len(firsts), len(seconds)
-            cells, counts = np.unique(np.ravel_multi_index((truth, first, second), shape), return_counts=True)
-            labels = [own[at] for own, at in zip((truths, firsts, seconds), np.unravel_index(cells, shape))]
-            counted.append(pa.record_batch([[contest["model_name"]] * len(cells), *labels, counts], schema=schema))
-        return pa.Table.from_batches(counted, schema)
+def _count_piece(packed: pa.Table, contests: pa.Table) -> pa.Table:
+    labels = [np.frombuffer(own, np.int64) for own in packed["actual"].to_pylist()]
+    truths, blocks = np.unique(np.concatenate(labels)), []
+    for content, own in zip(packed["vectors"], labels):
+        vectors = np.frombuffer(content.as_py()).reshape(len(own), -1)
+        blocks.append(_Block(np.column_stack([vectors, np.ones(len(own))]).T.copy(), np.searchsorted(truths, own)))
 
     schema = pa.schema({"model_name": pa.string(), **dict.fromkeys(("actual", *ARMS, "n"), pa.int64())})
-    labeled = rows.select(
-        column(roles.id).alias("id"),
-        F.array(*map(measured, roles.features)).alias(VECTOR),
-        column(roles.label).cast("bigint").alias("actual"),
-    )
-    sides = (side.withColumn("all", F.lit(0)) for side in (labeled, contests.toDF("model_name", *ARMS)))
-    partial = cogroup_in_pieces(*sides, "all", count_block, _CELLS, n_keys=1, piece_rows=block_rows)
-    return partial.groupBy("model_name", "actual", *ARMS).agg(F.sum("n").alias("n"))
-
-
-def _predictions(scorer: list[dict[str, Any]], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The scorer's classes in ascending order, and for each column of ``vectors`` the place of the lowest best one."""
-    entries = sorted(scorer, key=lambda entry: entry["class_label"])
-    classes, intercepts, weights = (np.array([own[name] for own in entries]) for name in entries[0])
-    scores = weights @ vectors + intercepts[:, None]
-    return classes, (scores >= scores.max(axis=0) - _TIE_TOLERANCE).argmax(axis=0)
+    counted = []
+    for heat in _heats(contests, max(len(truths), len(blocks[0].vectors))) if len(contests) else ():
+        first, second = (_Scorers.of(heat[arm]) for arm in ARMS)
+        shape = len(truths), len(first.classes), len(second.classes)
+        count = _count_by_bits if math.prod(shape) <= _MOST_OUTCOMES else _count_by_sorting
+        with np.errstate(over="ignore", invalid="ignore"):
+            cells, counts = count(blocks, first, second, shape)
+        at, truth, firsts, seconds = np.unravel_index(cells, (len(heat), *shape))
+        outcomes = truths[truth], first.classes[firsts, at], second.classes[seconds, at]
+        counted.append(pa.table([heat["model_name"].take(at), *outcomes, counts], schema=schema))
+    return pa.concat_tables([*counted, schema.empty_table()])
+
+
+def _heats(contests: pa.Table, depth: int) -> Iterator[pa.Table]:
+    """Contests with equal numbers of classes, as many as have room with ``depth`` values per pair of predictions."""
+    sizes = np.column_stack([contests[arm].combine_chunks().value_lengths().to_numpy() for arm in ARMS])
+    for own in np.unique(sizes, axis=0):
+        alike, step = contests.filter((sizes == own).all(axis=1)), math.ceil(_VALUES_PER_HEAT / depth / own.prod())
+        yield from (alike.slice(start, step) for start in range(0, len(alike), step))
+
+
+def _count_by_bits(
+    blocks: Sequence[_Block], first: _Scorers, second: _Scorers, shape: tuple[int, ...]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The occupied cells of a table by contest, true class and both predictions, and their counts."""
+    counts = np.zeros((first.classes.shape[1], *shape), np.int64)
+    for vectors, truth in blocks:
+        one, other = first.throughout(vectors), second.throughout(vectors)
+        is_certain, sizes = one.is_certain & other.is_certain, np.bincount(truth, minlength=shape[0])
+        settled = np.flatnonzero(is_certain)
+        cells = np.ravel_multi_index((settled, 0, one.best[settled], other.best[settled]), counts.shape)
+        for actual in np.flatnonzero(sizes):
+            counts.ravel()[cells + actual * shape[1] * shape[2]] += sizes[actual]
+        if not len(crossed := np.flatnonzero(~is_certain)):
+            continue
+
+        # Sorted by true class, most words hold a single one. The last is filled up with rows that do not count.
+        order, n_missing = truth.argsort(), -len(truth) % 64
+        padded = vectors.take(np.pad(order, (0, n_missing)), axis=1)
+        is_actual = np.pad(truth[order] == np.arange(shape[0])[:, None], ((0, 0), (0, n_missing)))
+        masks, found = np.packbits(is_actual, axis=1).view(np.uint64), np.zeros((*shape, len(crossed)), np.int32)
+        first_bits = first.predicted_rows(crossed, one, padded).transpose(2, 0, 1).copy()
+        second_bits = second.predicted_rows(crossed, other, padded).transpose(2, 0, 1).copy()
+        for actual, word in zip(*masks.nonzero()):
+            found[actual] += np.bitwise_count((first_bits[word] & masks[actual, word])[:, None] & second_bits[word])
+        counts[crossed] += found.transpose(3, 0, 1, 2)
+    cells = np.flatnonzero(counts)
+    return cells, counts.take(cells)
+
+
+def _count_by_sorting(
+    blocks: Sequence[_Block], first: _Scorers, second: _Scorers, shape: tuple[int, ...]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same for so many classes that nearly all cells stay empty."""
+    truth, n_contests, found = np.concatenate([block.truth for block in blocks]), first.classes.shape[1], []
+    for contest in np.arange(n_contests)[:, None]:
+        predicted = (
+            np.concatenate([scorers.near_best(contest, block.vectors)[:, 0].argmax(axis=0) for block in blocks])
+            for scorers in (first, second)
+        )
+        cells = np.ravel_multi_index((contest, truth, *predicted), (n_contests, *shape))
+        found.append(np.unique(cells, return_counts=True))
+    return tuple(map(np.concatenate, zip(*found)))

@@ -99,19 +99,21 @@ def cogroup_in_pieces(
     schema: str,
     n_keys: int,
     piece_rows: int = 1_000_000,
+    right_piece_rows: int | None = None,
 ) -> DataFrame:
     """Call ``function`` on the rows of both tables for each of at most ``n_keys`` integer keys that ``left`` holds.
 
     Where a key has more than ``piece_rows`` distinct rows on a side, that side is cut into pieces, and each piece of
-    ``left`` meets each piece of ``right`` in a call of its own. The caller merges the partial results.
+    ``left`` meets each piece of ``right`` in a call of its own. The caller merges the partial results. The pieces of
+    ``right`` may be given a size of their own.
     """
-    spark = left.sparkSession
+    spark, right_piece_rows = left.sparkSession, right_piece_rows or piece_rows
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     crowded = (
         sides.groupBy(key)
         .agg(
             F.ceil(F.count_if("is_left") / piece_rows).alias("_left_pieces"),
-            F.greatest(F.ceil(F.count_if(~F.col("is_left")) / piece_rows), F.lit(1)).alias("_right_pieces"),
+            F.greatest(F.ceil(F.count_if(~F.col("is_left")) / right_piece_rows), F.lit(1)).alias("_right_pieces"),
         )
         .where(F.col("_left_pieces") * F.col("_right_pieces") > 1)
     )
