@@ -31,7 +31,8 @@ from modelframes.session import concurrently, materialize_and_release, union_all
 from modelframes.shipping import Shipped
 
 # A forest up to this size is sent to every task; a larger one meets the rows region by region, in shards.
-BROADCAST_BYTES = 128 << 20
+# Every Python worker keeps a broadcast forest, in a form that takes about three times its size.
+BROADCAST_BYTES = 24 << 20
 _SHARD_BYTES = 8 << 20
 # A cross-validation broadcasts or shuffles the forests of this many folds at a time.
 _FORESTS_AT_ONCE = 2

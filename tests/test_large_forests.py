@@ -105,3 +105,9 @@ def test_large_nodes_give_the_same_tree_without_moving_their_cells_at_every_leve
     monkeypatch.setattr(nodes.Sample, "take", lambda sample, at: moved.append(len(at)) or take(sample, at))
     (few, by_lists), (many, by_levels) = grown(nodes._LARGE_NODE_CELLS, 7_000), grown(10**9, 10**9)
     assert by_lists == by_levels and few < 0.6 * many
+
+
+def test_a_forest_that_would_crowd_every_worker_is_not_broadcast(rows, model, monkeypatch):
+    expected = scored(model, rows)
+    monkeypatch.setattr(forest, "Shipped", lambda *_: pytest.fail("the forest was broadcast"))
+    assert_same_rows(scored(replace(model, branch_bytes=64 << 20), rows), expected)
