@@ -7,7 +7,8 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from functools import reduce
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,16 @@ from modelframes.functions.columns import column, measured
 from modelframes.roles import Roles, collect_per_class
 from modelframes.session import materialize, persisted
 
+T = TypeVar("T")
+
 # The number of the fit that holds out nothing. Real folds are numbered from 1.
 ALL_ROWS = 0
 
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 10_000, 2_000_000
 # The most bytes and the most partial sums that one process adds up.
 _MERGE_BYTES, _MERGE_FAN_IN = 256 << 20, 64
+# Merging in a task costs a stage, which is worth it once it spares a scan from collecting this many bytes.
+_SPARED_BYTES = 2 << 20
 
 
 class Moments(NamedTuple):
@@ -176,7 +181,7 @@ def sum_over_batches(
 ) -> list[np.ndarray]:
     """One scan of an iterative fit: add up the arrays, of these shapes, that ``statistics`` makes of each batch.
 
-    Every partition sends one partial sum. Many or large ones are merged in further stages before they are collected.
+    Every partition sends one partial sum. Many or large ones are merged in further stages, and one total is collected.
     """
     ends = np.cumsum([np.prod(shape) for shape in shapes])
 
@@ -190,7 +195,33 @@ def sum_over_batches(
                 part += summand
         yield flat
 
-    return parts(batches.mapPartitions(partial_sum).treeReduce(np.add, merge_depth(batches, ends[-1])))
+    return parts(merged(batches.mapPartitions(partial_sum), np.add, ends[-1]))
+
+
+def merged(partials: RDD[T], merge: Callable[[T, T], T], n_values: int, n_shares: int = 1) -> T:
+    """Merge the partitions' results into one of this many doubles, of which each holds one of ``n_shares``.
+
+    ``treeReduce`` leaves its last level to Spark's driver, which over the scans of a fit gets gigabytes. Here
+    tasks merge down to a single result, unless the partial ones are few and small.
+    """
+    fan_in = min(max(_MERGE_BYTES // (8 * n_values), 2), _MERGE_FAN_IN)
+
+    def addressed(index: int, own: Iterable[T]) -> Iterator[tuple[int, T]]:
+        return ((index // fan_in, result) for result in own)
+
+    def merge_all(own: Iterable[tuple[int, T]]) -> Iterator[T]:
+        yield reduce(merge, (result for _, result in own))
+
+    staged = partials
+    while (n_results := staged.getNumPartitions()) > 1 and (
+        n_results > fan_in or 8 * n_values * (n_results / n_shares - 1) > _SPARED_BYTES
+    ):
+        dealt = staged.mapPartitionsWithIndex(addressed).partitionBy(math.ceil(n_results / fan_in), int)
+        staged, n_shares = dealt.mapPartitions(merge_all), 1
+    total = reduce(merge, staged.collect())
+    if staged is not partials:
+        staged.cleanShuffleDependencies()
+    return total
 
 
 def merge_depth(scanned: RDD, n_values: int) -> int:

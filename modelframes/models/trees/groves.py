@@ -24,7 +24,7 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 
 from modelframes.functions.arrays import scrambled
-from modelframes.models.training_set import cached_batches, merge_depth, sum_over_batches
+from modelframes.models.training_set import cached_batches, merged, sum_over_batches
 from modelframes.models.trees.bins import CellCounts, Cells
 from modelframes.models.trees.nodes import Grove, GrowingTrees, Sample, Walker, Zoom, compressed, new_leaves
 from modelframes.models.trees.splits import Histogram
@@ -196,12 +196,12 @@ def _zooms(batches: RDD[pa.RecordBatch], work: Sequence[tuple[_GrowingCrown, np.
         present = ((number, crown, taken) for number, (crown, taken) in enumerate(work) if crown.fold in by_fold)
         return {number: tuple(crown.zoom(taken, by_fold[crown.fold])) for number, crown, taken in present}
 
-    def merged(some: dict, others: dict) -> dict:
+    def widest(some: dict, others: dict) -> dict:
         shared = some.keys() & others.keys()
         return some | others | {number: tuple(Zoom(*some[number]).widened(Zoom(*others[number]))) for number in shared}
 
     n_values = sum(2 * len(taken) * crown.trees.n_features for crown, taken in work)
-    found = batches.map(extremes).treeReduce(merged, merge_depth(batches, n_values))
+    found = merged(batches.mapPartitions(lambda own: [reduce(widest, map(extremes, own), {})]), widest, n_values)
     return [Zoom(*found[number]) for number in range(len(work))]
 
 

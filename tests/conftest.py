@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import os
+import pickle
 from collections.abc import Iterator
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 from modelframes.session import build_session
@@ -38,3 +40,17 @@ def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     overrides = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, overrides):
         yield
+
+
+@pytest.fixture
+def collected_bytes(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The size of what each scan of an RDD has sent to Spark's driver."""
+    sizes, collect = [], RDD.collect
+
+    def watched(rdd: RDD) -> list:
+        results = collect(rdd)
+        sizes.append(len(pickle.dumps(results)))
+        return results
+
+    monkeypatch.setattr(RDD, "collect", watched)
+    return sizes

@@ -139,6 +139,12 @@ def test_partial_sums_are_merged_in_stages(spark, monkeypatch):
     assert (total[0], count[0]) == (499_500, 1_000)
 
 
+def test_of_large_partial_sums_only_the_total_is_collected(spark, collected_bytes):
+    with training_set.cached_batches(spark.range(5, numPartitions=8)) as batches:
+        (total,) = training_set.sum_over_batches(batches, [100_000], lambda batch: [len(batch)])
+    assert set(total) == {5} and sum(collected_bytes) < 1.1 * total.nbytes
+
+
 def test_a_forest_is_the_same_however_it_is_grown_and_scored(data, holdout):
     params = {"n_estimators": 8}
     forest = catalog.RANDOM_FOREST.fit(data, params)
