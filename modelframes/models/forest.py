@@ -157,10 +157,13 @@ class TreeFamily(Family[Grove]):
         crowns, branches = grow_groves(counts, groves, data.seed, self.branch_values, self.wave_cells)
         measured = branches.groupBy("fold").agg(F.sum("size"), F.max("size")).collect()
         sizes = {fold: own_sizes for fold, *own_sizes in measured}
+        # A worker would hold the forests of all folds at once, so they share the room for one.
+        share = BROADCAST_BYTES // len(folds)
 
         def forest(fold: int) -> Forest:
             own_branches = branches.where(F.col("fold") == fold).select("bundle", "nodes")
-            return Forest(data.features, data.classes, *crowns[fold], own_branches, *sizes.get(fold, ()), codec=CODEC)
+            parts = *crowns[fold], own_branches, *sizes.get(fold, ())
+            return Forest(data.features, data.classes, *parts, broadcast_bytes=share, codec=CODEC)
 
         return {fold: forest(fold) for fold in crowns}
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from modelframes.models import forest
-from modelframes.models.catalog import RANDOM_FOREST
+from modelframes.models.catalog import DECISION_TREE, RANDOM_FOREST
 from modelframes.models.training_set import TrainingSet
 from modelframes.models.trees import nodes, shards
 from modelframes.models.trees.bins import binned
@@ -111,3 +111,10 @@ def test_a_forest_that_would_crowd_every_worker_is_not_broadcast(rows, model, mo
     expected = scored(model, rows)
     monkeypatch.setattr(forest, "Shipped", lambda *_: pytest.fail("the forest was broadcast"))
     assert_same_rows(scored(replace(model, branch_bytes=64 << 20), rows), expected)
+
+
+def test_trees_that_fit_a_worker_only_one_at_a_time_are_not_broadcast_for_every_fold(data, monkeypatch):
+    expected = tuples(DECISION_TREE.cross_validate(data, with_train=True))
+    monkeypatch.setattr(forest, "BROADCAST_BYTES", 2 * DECISION_TREE.fit(data, fold=1).branch_bytes)
+    monkeypatch.setattr(forest, "Shipped", lambda *_: pytest.fail("a tree was broadcast"))
+    assert tuples(DECISION_TREE.cross_validate(data, with_train=True)) == expected
