@@ -28,7 +28,8 @@ QUERY = ("fold", "power", VECTOR)
 
 NEIGHBORS = "array<struct<distance double, id bigint, label bigint>>"
 FINDS = f"query_no bigint, neighbors {NEIGHBORS}"
-_MIN_CELL_POINTS, _MAX_CELL_POINTS = 2_000, 200_000
+# A task indexes its cell once per fold and holds k finds per query, so cells stay small however large the table is.
+_MIN_CELL_POINTS, _MAX_CELL_POINTS = 2_000, 32_000
 # The cells are drawn around a sample of this many points each, and a task that cuts a cell gets about so many values.
 _SAMPLE_POINTS_PER_CELL, _SAMPLE_VALUES_PER_TASK = 64, 1_000_000
 
@@ -146,7 +147,7 @@ def _draw_cells(points: DataFrame, k: int, cell_points: int | None) -> SpaceCell
     n_points, width = points.agg(F.count("*"), F.coalesce(F.max(F.size(VECTOR)), F.lit(1))).first()
     if cell_points is None:
         per_core = n_points // (2 * points.sparkSession.sparkContext.defaultParallelism)
-        cell_points = min(max(per_core, _MIN_CELL_POINTS, 4 * k), _MAX_CELL_POINTS)
+        cell_points = max(min(per_core, _MAX_CELL_POINTS), _MIN_CELL_POINTS, 4 * k)
     per_cell = min(_SAMPLE_POINTS_PER_CELL, cell_points)
     sampled = within_share(F.xxhash64(VECTOR), per_cell / cell_points)
     sample = materialize(points.where(sampled).select(VECTOR).distinct())

@@ -152,3 +152,9 @@ def test_neighbors_are_exact_where_a_cell_must_be_searched_in_pieces(data, cloud
     for row in found:
         expected = by_all_pairs(cloud, row["feature_vector"], cloud[3] != row["fold"], 5, 1)
         assert [neighbor["id"] for neighbor in row["neighbors"]] == [row_id for _, row_id, _ in expected]
+
+
+def test_cells_stop_growing_with_the_rows_per_core(spark, monkeypatch):
+    points = spark.range(400_000).select(F.array(F.sin("id"), F.sqrt("id") / 600).alias("feature_vector"))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    assert 400_000 / len(neighbor_join._draw_cells(points, 5, None)) <= 64_000
