@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -118,3 +119,14 @@ def test_trees_that_fit_a_worker_only_one_at_a_time_are_not_broadcast_for_every_
     monkeypatch.setattr(forest, "BROADCAST_BYTES", 2 * DECISION_TREE.fit(data, fold=1).branch_bytes)
     monkeypatch.setattr(forest, "Shipped", lambda *_: pytest.fail("a tree was broadcast"))
     assert tuples(DECISION_TREE.cross_validate(data, with_train=True)) == expected
+
+
+def test_finishing_a_branch_takes_little_memory_beside_its_cells(monkeypatch):
+    monkeypatch.setattr(nodes, "_CELLS_PER_LOT", 10_000)
+    trees, sample, values = noisy_branch(200_000)
+    tracemalloc.start()
+    try:
+        trees.finish(sample, values)
+        assert tracemalloc.get_traced_memory()[1] < 60 * 200_000
+    finally:
+        tracemalloc.stop()
