@@ -222,9 +222,3 @@ def merged(partials: RDD[T], merge: Callable[[T, T], T], n_values: int, n_shares
     if staged is not partials:
         staged.cleanShuffleDependencies()
     return total
-
-
-def merge_depth(scanned: RDD, n_values: int) -> int:
-    """In how many stages the partitions' sums of this many doubles must be merged, so that no process gets too many."""
-    fan_in = min(max(_MERGE_BYTES // (8 * n_values), 2), _MERGE_FAN_IN)
-    return math.ceil(math.log(max(scanned.getNumPartitions(), 2), fan_in))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import functions as F
 
-from modelframes.models.training_set import merge_depth
+from modelframes.models.training_set import merged
 from modelframes.models.trees.bins import CellCounts, Cells
 from modelframes.models.trees.stages import Booster, Question, Stage
 
@@ -107,7 +107,7 @@ def _scan(
         yield answers
 
     n_values = sum(math.prod(question.shape) for question in questions.values())
-    return blocks.mapPartitions(answer).treeReduce(_add, merge_depth(blocks, n_values))
+    return merged(blocks.mapPartitions(answer), _add, n_values, n_shares=len({fold for fold, _ in questions}))
 
 
 def _add(total: dict[Place, np.ndarray], more: Mapping[Place, np.ndarray]) -> dict[Place, np.ndarray]:

@@ -69,3 +69,11 @@ def test_a_fit_survives_the_loss_of_its_cached_margins(data, monkeypatch):
     monkeypatch.setattr(margins, "_LEVELS_PER_UPDATE", 1)
     monkeypatch.setattr(margins, "_UPDATES_PER_CHECKPOINT", 3)
     assert_same_trees(GRADIENT_BOOSTING.fit(data, {"n_estimators": 7}), undisturbed)
+
+
+def test_more_partitions_give_the_same_trees_without_more_being_collected(data, monkeypatch, collected_bytes):
+    in_two, from_two = GRADIENT_BOOSTING.fit(data, {"n_estimators": 6}), sum(collected_bytes)
+    collected_bytes.clear()
+    monkeypatch.setattr(margins, "_MAX_PARTITION_MARGINS", 300)
+    assert_same_trees(GRADIENT_BOOSTING.fit(data, {"n_estimators": 6}), in_two)
+    assert sum(collected_bytes) < from_two
