@@ -158,3 +158,10 @@ def test_cells_stop_growing_with_the_rows_per_core(spark, monkeypatch):
     points = spark.range(400_000).select(F.array(F.sin("id"), F.sqrt("id") / 600).alias("feature_vector"))
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
     assert 400_000 / len(neighbor_join._draw_cells(points, 5, None)) <= 64_000
+
+
+def test_a_fitted_model_scores_new_rows_by_either_join(spark, data, cloud, either_join):
+    asked = small_table(spark, [{"a": 0.1, "b": -0.4, "c": 1.0}], "a double, b double, c double")
+    (row,) = records(KNN.fit(data).transform(asked))
+    expected = by_all_pairs(cloud, [0.1, -0.4, 1.0], cloud[3] > 0, 5, 2)
+    assert [neighbor["id"] for neighbor in row["neighbors"]] == [row_id for _, row_id, _ in expected]
