@@ -6,11 +6,14 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from modelframes.functions.arrays import to_lists
 from modelframes.models.catalog import KNN
 from modelframes.models.training_set import TrainingSet
+from modelframes.operators import neighbor_search
 from modelframes.operators import neighbors as neighbor_join
 from modelframes.operators.neighbors import nearest_neighbors
 from modelframes.roles import Roles
@@ -165,3 +168,38 @@ def test_a_fitted_model_scores_new_rows_by_either_join(spark, data, cloud, eithe
     (row,) = records(KNN.fit(data).transform(asked))
     expected = by_all_pairs(cloud, [0.1, -0.4, 1.0], cloud[3] > 0, 5, 2)
     assert [neighbor["id"] for neighbor in row["neighbors"]] == [row_id for _, row_id, _ in expected]
+
+
+def searched(points, queries, k, power):
+    """The positions of every query's neighbours among the points, as one task finds them."""
+    ids, ones = np.arange(len(points)), np.ones(len(queries), int)
+    columns = {"id": ids, "label": ids, "feature_vector": to_lists(points), "held_out": [[2]] * len(points)}
+    asked = pa.array(ones), pa.array(power * ones), to_lists(queries), np.inf * ones
+    found = neighbor_search.PointSearch(pa.table(columns), k, 1.0).nearest(*asked)
+    return found.values.field("id").to_numpy().reshape(-1, k)
+
+
+def test_only_finds_that_can_be_neighbors_are_put_in_order(monkeypatch):
+    points, queries = np.split(np.random.default_rng(7).normal(size=(5_500, 4)), [5_000])
+    n_sorted, lexsort = Counter(), np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: n_sorted.update({len(keys): len(keys[0])}) or lexsort(keys))
+    expected = np.square(queries[:, None] - points).sum(axis=2).round(9).argsort(kind="stable")[:, :5]
+    assert np.array_equal(searched(points, queries, 5, 2), expected)
+    # Once after the close blocks, and once after the others.
+    assert 0 < n_sorted[3] <= 2 * expected.size
+
+
+def test_a_query_is_compared_with_few_of_the_blocks_within_its_first_bound(monkeypatch):
+    points, queries = np.split(np.random.default_rng(8).normal(size=(20_300, 4)), [20_000])
+    n_compared, distances = [], neighbor_search._Blocks._distances
+    monkeypatch.setattr(
+        neighbor_search._Blocks, "_distances", lambda *own: n_compared.append(len(own[1])) or distances(*own)
+    )
+    expected = [np.abs(points - query).sum(axis=1).round(9).argsort(kind="stable")[:15] for query in queries]
+    assert np.array_equal(searched(points, queries, 15, 1), expected)
+    assert sum(n_compared) < 22 * len(queries)
+
+
+def test_distances_that_differ_only_in_their_last_digits_keep_their_order():
+    points = 1e4 + 1e-8 * np.arange(40.0)[::-1, None]
+    assert searched(points, np.zeros((1, 1)), 3, 1).tolist() == [[39, 38, 37]]
