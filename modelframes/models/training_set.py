@@ -23,6 +23,7 @@ from modelframes.roles import Roles, collect_per_class
 from modelframes.session import materialize, persisted
 
 T = TypeVar("T")
+R = TypeVar("R")
 
 # The number of the fit that holds out nothing. Real folds are numbered from 1.
 ALL_ROWS = 0
@@ -178,10 +179,12 @@ def sum_over_batches(
     batches: RDD[pa.RecordBatch],
     shapes: Sequence[int | tuple[int, ...]],
     statistics: Callable[[pa.RecordBatch], Iterable[np.ndarray | float]],
-) -> list[np.ndarray]:
+    conclude: Callable[[list[np.ndarray]], R] | None = None,
+) -> list[np.ndarray] | R:
     """One scan of an iterative fit: add up the arrays, of these shapes, that ``statistics`` makes of each batch.
 
     Every partition sends one partial sum. Many or large ones are merged in further stages, and one total is collected.
+    With ``conclude`` the total stays in a task, and only what that function makes of it is collected.
     """
     ends = np.cumsum([np.prod(shape) for shape in shapes])
 
@@ -195,14 +198,24 @@ def sum_over_batches(
                 part += summand
         yield flat
 
-    return parts(merged(batches.mapPartitions(partial_sum), np.add, ends[-1]))
+    partials = batches.mapPartitions(partial_sum)
+    if conclude:
+        return merged(partials, np.add, ends[-1], conclude=lambda total: conclude(parts(total)))
+    return parts(merged(partials, np.add, ends[-1]))
 
 
-def merged(partials: RDD[T], merge: Callable[[T, T], T], n_values: int, n_shares: int = 1) -> T:
+def merged(
+    partials: RDD[T],
+    merge: Callable[[T, T], T],
+    n_values: int,
+    n_shares: int = 1,
+    conclude: Callable[[T], R] | None = None,
+) -> T | R:
     """Merge the partitions' results into one of this many doubles, of which each holds one of ``n_shares``.
 
     ``treeReduce`` leaves its last level to Spark's driver, which over the scans of a fit gets gigabytes. Here
-    tasks merge down to a single result, unless the partial ones are few and small.
+    tasks merge down to a single result, unless the partial ones are few and small. With ``conclude`` they always do,
+    and the last of them sends just what that function makes of the result.
     """
     fan_in = min(max(_MERGE_BYTES // (8 * n_values), 2), _MERGE_FAN_IN)
 
@@ -214,11 +227,11 @@ def merged(partials: RDD[T], merge: Callable[[T, T], T], n_values: int, n_shares
 
     staged = partials
     while (n_results := staged.getNumPartitions()) > 1 and (
-        n_results > fan_in or 8 * n_values * (n_results / n_shares - 1) > _SPARED_BYTES
+        conclude or n_results > fan_in or 8 * n_values * (n_results / n_shares - 1) > _SPARED_BYTES
     ):
         dealt = staged.mapPartitionsWithIndex(addressed).partitionBy(math.ceil(n_results / fan_in), int)
         staged, n_shares = dealt.mapPartitions(merge_all), 1
-    total = reduce(merge, staged.collect())
+    total = reduce(merge, (staged.map(conclude) if conclude else staged).collect())
     if staged is not partials:
         staged.cleanShuffleDependencies()
     return total

@@ -27,7 +27,7 @@ from modelframes.functions.arrays import scrambled
 from modelframes.models.training_set import cached_batches, merged, sum_over_batches
 from modelframes.models.trees.bins import CellCounts, Cells
 from modelframes.models.trees.nodes import Grove, GrowingTrees, Sample, Walker, Zoom, compressed, new_leaves
-from modelframes.models.trees.splits import Histogram
+from modelframes.models.trees.splits import Histogram, Splits
 from modelframes.session import materialize_and_release, union_all
 
 # The bundle of the crown's nodes that no branch continues.
@@ -81,13 +81,19 @@ class _GrowingCrown:
             sums[-1] += np.bincount(slots, minlength=n_slots)
         return sums.reshape(self.histogram_shape(len(taken)))
 
-    def split(self, taken: np.ndarray, zoom: Zoom | None, sums: np.ndarray) -> None:
-        self.trees.nodes["counts"][taken] = sums[:-2, :, 0].sum(axis=-1).T
+    def choose(self, taken: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All that ``split`` needs of a histogram: the nodes' class counts, their children's cells and the splits."""
+        counts = self.trees.nodes["counts"][taken] = sums[:-2, :, 0].sum(axis=-1).T
         sums = sums * self.trees.may_split(taken)[:, None, None]
-        splits, children = self.trees.split(taken, Histogram.from_dense(sums[:-1]), zoom)
+        splits = self.trees.choose_splits(Histogram.from_dense(sums[:-1]))
         per_bin = sums[-1, splits.nodes, splits.candidates]
         goes_left = np.arange(self.trees.grove.n_bins) <= splits.cuts[:, None]
         n_cells = np.column_stack([(per_bin * side).sum(axis=1) for side in (goes_left, ~goes_left)]).ravel()
+        return counts, n_cells, *splits
+
+    def split(self, taken: np.ndarray, zoom: Zoom | None, choice: tuple[np.ndarray, ...]) -> None:
+        self.trees.nodes["counts"][taken], n_cells, *splits = choice
+        children = self.trees.split(taken, Splits(*splits), zoom)
         self.n_cells = np.concatenate([self.n_cells, n_cells])
         too_large = self.trees.may_split(children) & (n_cells > self.max_branch_cells)
         again = self.trees.to_try_again(taken[self.trees.may_split(taken)])
@@ -167,7 +173,10 @@ def _new_crown(
 
 
 def _split_pending(batches: RDD[pa.RecordBatch], crowns: Sequence[_GrowingCrown]) -> None:
-    """One scan, for as many pending nodes as have room in its histograms. Those to zoom in on wait for the others."""
+    """One scan, for as many pending nodes as have room in its histograms. Those to zoom in on wait for the others.
+
+    A node's histogram is a hundred times the size of its split, so the task that adds them up also chooses the splits.
+    """
     work, room = [], _HISTOGRAM_VALUES
     zoomed = all(crown.trees.is_zoomed(crown.pending).all() for crown in crowns)
     for crown in crowns:
@@ -183,9 +192,12 @@ def _split_pending(batches: RDD[pa.RecordBatch], crowns: Sequence[_GrowingCrown]
         for (crown, taken), zoom in zip(work, zooms):
             yield crown.histogram(taken, zoom, by_fold[crown.fold]) if crown.fold in by_fold else 0.0
 
+    def choices(sums: list[np.ndarray]) -> list[tuple[np.ndarray, ...]]:
+        return [crown.choose(taken, own) for (crown, taken), own in zip(work, sums)]
+
     shapes = [crown.histogram_shape(len(taken)) for crown, taken in work]
-    for (crown, taken), zoom, sums in zip(work, zooms, sum_over_batches(batches, shapes, histograms)):
-        crown.split(taken, zoom, sums)
+    for (crown, taken), zoom, choice in zip(work, zooms, sum_over_batches(batches, shapes, histograms, choices)):
+        crown.split(taken, zoom, choice)
 
 
 def _zooms(batches: RDD[pa.RecordBatch], work: Sequence[tuple[_GrowingCrown, np.ndarray]]) -> list[Zoom]:

@@ -210,12 +210,14 @@ class GrowingTrees:
         repeated = (np.tile(values, self.grove.features_per_split) for values in (sample.class_nos, sample.weights))
         return Histogram.of_classes(slots, *repeated, self.n_classes)
 
-    def split(self, taken: np.ndarray, histogram: Histogram, zoom: Zoom | None) -> tuple[Splits, np.ndarray]:
-        """Split the taken nodes where their histogram allows it. Also returns the children, in pairs."""
+    def choose_splits(self, histogram: Histogram) -> Splits:
         grove = self.grove
         sizes = grove.min_samples_leaf, grove.min_samples_split
-        rules = SplitRules(grove.features_per_split, grove.n_bins, *sizes, grove.criterion)
-        splits = best_splits(histogram, rules)
+        return best_splits(histogram, SplitRules(grove.features_per_split, grove.n_bins, *sizes, grove.criterion))
+
+    def split(self, taken: np.ndarray, splits: Splits, zoom: Zoom | None) -> np.ndarray:
+        """Carry out the splits that were chosen for the taken nodes. Returns the children, in pairs."""
+        grove = self.grove
         parents, numbers = taken[splits.nodes], len(self.nodes) + np.arange(2 * len(splits.nodes))
         features = self._candidate_features(taken)[splits.nodes, splits.candidates]
         self.nodes["jump"][parents], self.nodes["feature"][parents] = numbers[::2] - parents, features
@@ -230,7 +232,7 @@ class GrowingTrees:
         self.nodes, self.keys = np.concatenate([self.nodes, children]), np.concatenate([self.keys, child_keys])
         self.n_tried = np.append(self.n_tried, np.full(len(numbers), self.tries_per_pass if zoom else 0))
         self.n_tried[taken] += grove.features_per_split
-        return splits, numbers
+        return numbers
 
     def to_try_again(self, taken: np.ndarray) -> np.ndarray:
         """Those of the taken nodes that were not split and have features left to try, zoomed in or not."""
@@ -278,7 +280,8 @@ class GrowingTrees:
                 return members
             candidates = self._candidate_features(taken)
             histogram = self._histogram_of_lists([members[node] for node in taken], candidates, sample, by_feature)
-            splits, children = self.split(taken, histogram, None)
+            splits = self.choose_splits(histogram)
+            children = self.split(taken, splits, None)
             chosen = taken[splits.nodes], candidates[splits.nodes, splits.candidates], splits.cuts, children[::2]
             for parent, feature, cut, left in zip(*(values.tolist() for values in chosen)):
                 own = members.pop(parent)
@@ -322,7 +325,7 @@ class GrowingTrees:
             sample, places = self.cells_in(pending, sample)
             zoom = Zoom.around(values[sample.cell_nos], places, len(pending)) if zoomed else None
             slots = self.slots(pending, sample, places, values, zoom)
-            _, children = self.split(pending, self.histogram(sample, slots), zoom)
+            children = self.split(pending, self.choose_splits(self.histogram(sample, slots)), zoom)
             jumps, features, ends = (self.nodes[name].take(sample.reached) for name in ("jump", "feature", "threshold"))
             goes_right = positions.ravel().take(sample.cell_nos * self.n_features + features) > ends
             sample = sample._replace(reached=sample.reached + jumps + goes_right)

@@ -130,3 +130,10 @@ def test_finishing_a_branch_takes_little_memory_beside_its_cells(monkeypatch):
         assert tracemalloc.get_traced_memory()[1] < 60 * 200_000
     finally:
         tracemalloc.stop()
+
+
+def test_a_search_collects_the_splits_of_its_crowns_and_not_their_histograms(data, collected_bytes):
+    candidates = [{"criterion": criterion, "max_depth": 4} for criterion in ("gini", "entropy")]
+    with_deep_crowns = replace(DECISION_TREE, branch_values=900).cross_validate(data, candidates)
+    assert len(collected_bytes) >= 4 and max(collected_bytes) < 10_000
+    assert tuples(with_deep_crowns) == tuples(DECISION_TREE.cross_validate(data, candidates))
