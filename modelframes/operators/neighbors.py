@@ -7,9 +7,10 @@ An exact search sends points that measure small enough for a broadcast join to t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 from modelframes.functions.arrays import VECTOR, grouped_lists, to_matrix
 from modelframes.functions.columns import within_share
 from modelframes.operators.neighbor_search import CHUNK_QUERIES, PointSearch, search_limits
-from modelframes.operators.relational import cogroup_in_pieces, lookup, top_rows
+from modelframes.operators.relational import lookup, probe_in_pieces, top_rows
 from modelframes.operators.space_cells import SpaceCells
 from modelframes.session import broadcast_limit, materialize, materialize_and_release
 from modelframes.shipping import Shipped
@@ -30,10 +31,15 @@ QUERY = ("fold", "power", VECTOR)
 
 NEIGHBORS = "array<struct<distance double, id bigint, label bigint>>"
 FINDS = f"query_no bigint, neighbors {NEIGHBORS}"
-# A task indexes its cell once per fold and holds k finds per query, so cells stay small however large the table is.
+# A task indexes its cell once per fold, so cells stay small however large the table is.
 _MIN_CELL_POINTS, _MAX_CELL_POINTS = 2_000, 32_000
 # The cells are drawn around a sample of this many points each, and a task that cuts a cell gets about so many values.
 _SAMPLE_POINTS_PER_CELL, _SAMPLE_VALUES_PER_TASK = 64, 1_000_000
+# Points are packed from this many batches at a time, into parcels of which a full piece has at least this many.
+_BATCHES_PER_PACKING, _PARCELS_PER_PIECE = 8, 32
+_POINT = pa.schema(
+    {"id": pa.int64(), "label": pa.int64(), VECTOR: pa.list_(pa.float64()), "held_out": pa.list_(pa.int32())}
+)
 
 
 def with_neighbors(
@@ -88,7 +94,10 @@ def nearest_neighbors(
 
 @dataclass(frozen=True)
 class PlacedPoints:
-    """Stored points with their ``cell``. A task holds up to about ``piece_rows`` of them, and as many queries."""
+    """Stored points. A task holds up to about ``piece_rows`` of them, and the queries pass by a batch at a time.
+
+    Every search moves all points, so a row holds a packed ``parcel`` of ``n_points`` that lie in one ``cell``.
+    """
 
     points: DataFrame
     cells: SpaceCells
@@ -99,10 +108,12 @@ class PlacedPoints:
 
     @classmethod
     def of(cls, points: DataFrame, k: int, reach: float = 1.0, cell_points: int | None = None) -> PlacedPoints:
-        cells = _draw_cells(points, k, cell_points)
-        placed = materialize_and_release(_thinned(points, k).withColumn("cell", _cell_of_vector(cells)))
-        fullest = placed.groupBy("cell").count().agg(F.max("count")).first()[0]
-        return cls(placed, cells, k, reach, 4 * (cell_points or _MAX_CELL_POINTS), fullest or 0)
+        cells, piece_rows = _draw_cells(points, k, cell_points), 4 * (cell_points or _MAX_CELL_POINTS)
+        pack = partial(_parcels, cells, max(piece_rows // _PARCELS_PER_PIECE, 1))
+        packed = _thinned(points, k).mapInArrow(pack, "cell bigint, n_points bigint, parcel binary")
+        placed = materialize_and_release(packed)
+        fullest = placed.groupBy("cell").agg(F.sum("n_points").alias("n")).agg(F.max("n")).first()[0]
+        return cls(placed, cells, k, reach, piece_rows, fullest or 0)
 
     def nearest(
         self, queries: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize_and_release
@@ -112,13 +123,16 @@ class PlacedPoints:
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, self.k).alias("neighbors")
 
         def search(visits: DataFrame, function: Callable, schema: str) -> DataFrame:
-            found, types = partial(function, asked, self.k, self.reach), to_arrow_schema(StructType.fromDDL(schema))
+            k, reach, types = self.k, self.reach, to_arrow_schema(StructType.fromDDL(schema))
 
-            def in_cell(own: pa.Table, points: pa.Table) -> pa.Table:
+            def in_cell(own: Iterator[pa.RecordBatch], parcels: pa.Table) -> Iterator[pa.RecordBatch]:
+                points = [pa.ipc.read_record_batch(parcel.as_py(), _POINT) for parcel in parcels["parcel"]]
+                index = PointSearch(pa.Table.from_batches(points, _POINT), k, reach)
                 # A vector whose values cannot be null arrives in another Arrow type than the one that is declared.
-                return found(own, points).cast(types)
+                return (function(asked, index, batch).cast(types) for batch in own)
 
-            return cogroup_in_pieces(visits, self.points, "cell", in_cell, schema, len(self.cells), self.piece_rows)
+            sizes = len(self.cells), self.piece_rows, F.col("n_points")
+            return probe_in_pieces(visits, self.points, "cell", in_cell, schema, *sizes)
 
         placed = store(queries.withColumn("cell", _cell_of_vector(self.cells)))
         at_home = search(placed, partial(_search_own_cell, self.cells), f"{finds}, bound double, others array<bigint>")
@@ -190,19 +204,29 @@ def _cell_of_vector(cells: SpaceCells) -> Column:
     return locate(VECTOR)
 
 
+def _parcels(cells: SpaceCells, most_points: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in batched(filter(len, batches), _BATCHES_PER_PACKING):
+        (points,) = pa.Table.from_batches(some).cast(_POINT).combine_chunks().to_batches()
+        homes = cells.locate(to_matrix(points[VECTOR]))
+        order = homes.argsort(kind="stable")
+        starts = np.union1d(np.flatnonzero(np.diff(homes[order])) + 1, np.arange(0, len(order), most_points))
+        parcels = [points.take(own).serialize().to_pybytes() for own in np.split(order, starts[1:])]
+        sizes = np.diff(starts, append=len(order))
+        yield pa.record_batch({"cell": homes[order[starts]], "n_points": sizes, "parcel": parcels})
+
+
 def _search_own_cell(
-    cells: SpaceCells, asked: Sequence[str], k: int, reach: float, queries: pa.Table, points: pa.Table
-) -> pa.Table:
+    cells: SpaceCells, asked: Sequence[str], search: PointSearch, queries: pa.RecordBatch
+) -> pa.RecordBatch:
     """Every query's nearest points in its own cell, the ``bound`` that they set, and the other cells within that."""
-    search, finds = PointSearch(points, k, reach), []
-    for chunk in queries.sort_by([("fold", "ascending"), ("power", "ascending")]).to_batches(CHUNK_QUERIES):
-        bounds = np.full(len(chunk), np.inf)
-        neighbors = search.nearest(*chunk.select(QUERY).columns, bounds)
-        is_full = neighbors.value_lengths().to_numpy() == k
-        bounds[is_full] = neighbors.values.field("distance").to_numpy()[neighbors.offsets.to_numpy()[1:][is_full] - 1]
-        added = neighbors, bounds, _other_cells(cells, reach, chunk, bounds)
-        finds.append(pa.record_batch([*chunk.select(asked).columns, *added], [*asked, "neighbors", "bound", "others"]))
-    return pa.Table.from_batches(finds)
+    bounds = np.full(len(queries), np.inf)
+    neighbors = search.nearest(*queries.select(QUERY).columns, bounds)
+    is_full = neighbors.value_lengths().to_numpy() == search.k
+    bounds[is_full] = neighbors.values.field("distance").to_numpy()[neighbors.offsets.to_numpy()[1:][is_full] - 1]
+    chunks = (slice(start, start + CHUNK_QUERIES) for start in range(0, len(queries), CHUNK_QUERIES))
+    others = pa.concat_arrays([_other_cells(cells, search.reach, queries[own], bounds[own]) for own in chunks])
+    added = {"neighbors": neighbors, "bound": bounds, "others": others}
+    return pa.record_batch([*queries.select(asked).columns, *added.values()], [*asked, *added])
 
 
 def _other_cells(cells: SpaceCells, reach: float, queries: pa.RecordBatch, bounds: np.ndarray) -> pa.ListArray:
@@ -218,8 +242,8 @@ def _other_cells(cells: SpaceCells, reach: float, queries: pa.RecordBatch, bound
     return grouped_lists(rows[order], len(queries), pa.array(reached[order]))
 
 
-def _search_cell(asked: Sequence[str], k: int, reach: float, queries: pa.Table, points: pa.Table) -> pa.Table:
+def _search_cell(asked: Sequence[str], search: PointSearch, queries: pa.RecordBatch) -> pa.RecordBatch:
     """The nearest points of one cell for every query that has any within its bound."""
-    neighbors = PointSearch(points, k, reach).nearest(*queries.select(QUERY).columns, queries["bound"].to_numpy())
-    finds = pa.table([*queries.select(asked).columns, neighbors], [*asked, "neighbors"])
+    neighbors = search.nearest(*queries.select(QUERY).columns, queries["bound"].to_numpy())
+    finds = pa.record_batch([*queries.select(asked).columns, neighbors], [*asked, "neighbors"])
     return finds.filter(neighbors.value_lengths().to_numpy() > 0)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelframes.functions.columns import column
-from modelframes.session import materialize, small_table
+from modelframes.session import materialize, small_table, union_all
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -107,13 +109,74 @@ def cogroup_in_pieces(
     ``left`` meets each piece of ``right`` in a call of its own. The caller merges the partial results. The pieces of
     ``right`` may be given a size of their own.
     """
-    spark, right_piece_rows = left.sparkSession, right_piece_rows or piece_rows
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    sides, n_tasks = _paired_pieces(left, right, key, n_keys, piece_rows, right_piece_rows or piece_rows)
+    lefts, rights = (side.repartitionById(n_tasks, "_task").groupBy("_task", key, "_pairing") for side in sides)
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+    return lefts.cogroup(rights).applyInArrow(lambda own, other: function(own, other) if len(own) else nothing, schema)
+
+
+def probe_in_pieces(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    function: Callable[[Iterator[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]],
+    schema: str,
+    n_keys: int,
+    piece_rows: int,
+    right_weight: Column,
+) -> DataFrame:
+    """``cogroup_in_pieces`` for a function that can answer the rows of ``left`` a batch at a time.
+
+    A task holds only the piece of ``right``, whose rows count ``right_weight`` times each. The rows of ``left`` stream
+    past it, and their results leave at once.
+    """
+    left_columns, right_columns, marking = left.columns, right.columns, [key, "_pairing", "_is_left"]
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            marks = np.stack([batch[name] for name in marking])
+            for start, stop in pairwise([0, *np.flatnonzero(np.diff(marks).any(axis=0)) + 1, len(batch)]):
+                yield batch.slice(start, stop - start)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, call in groupby(stretches(batches), lambda own: (own[key][0].as_py(), own["_pairing"][0].as_py())):
+            held = []
+            for stretch in call:
+                if stretch["_is_left"][0].as_py():
+                    passing = (own.select(left_columns) for own in chain([stretch], call))
+                    yield from function(passing, pa.Table.from_batches(held, stretch.schema).select(right_columns))
+                    break
+                held.append(stretch)
+
+    sides, n_tasks = _paired_pieces(left, right, key, n_keys, piece_rows, piece_rows, right_weight)
+    return (
+        union_all(side.withColumn("_is_left", F.lit(is_left)) for side, is_left in zip(sides, (True, False)))
+        .repartitionById(n_tasks, "_task")
+        .select(*map(column, dict.fromkeys([*marking, *left_columns, *right_columns])))
+        .sortWithinPartitions(*marking)
+        .mapInArrow(probe, schema)
+    )
+
+
+def _paired_pieces(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    n_keys: int,
+    piece_rows: int,
+    right_piece_rows: int,
+    right_weight: Column | int = 1,
+) -> tuple[list[DataFrame], int]:
+    """Both sides' rows once for every ``_pairing`` of pieces that they are in, with its ``_task``; and the tasks."""
+    spark = left.sparkSession
+    sides = left.select(key, F.lit(1).alias("n_left"), F.lit(0).alias("n_right")).union(
+        right.select(key, F.lit(0), F.lit(right_weight))
+    )
     crowded = (
         sides.groupBy(key)
         .agg(
-            F.ceil(F.count_if("is_left") / piece_rows).alias("_left_pieces"),
-            F.greatest(F.ceil(F.count_if(~F.col("is_left")) / right_piece_rows), F.lit(1)).alias("_right_pieces"),
+            F.ceil(F.sum("n_left") / piece_rows).alias("_left_pieces"),
+            F.greatest(F.ceil(F.sum("n_right") / right_piece_rows), F.lit(1)).alias("_right_pieces"),
         )
         .where(F.col("_left_pieces") * F.col("_right_pieces") > 1)
     )
@@ -123,7 +186,7 @@ def cogroup_in_pieces(
     usual_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     n_tasks = min(n_calls, usual_tasks)
 
-    def grouped(side: DataFrame, own: str, other: str) -> GroupedData:
+    def paired(side: DataFrame, own: str, other: str) -> DataFrame:
         pairing = F.lit(0)
         if found:
             n_pieces = {name: F.coalesce(f"_{name}_pieces", F.lit(1)) for name in (own, other)}
@@ -135,8 +198,6 @@ def cogroup_in_pieces(
             pairing = F.col("_left_piece") * n_pieces["right"] + F.col("_right_piece")
         dealt = side.withColumns({"_pairing": pairing, "_task": F.pmod(F.col(key) + pairing, n_tasks).cast("int")})
         # Naming the columns anew keeps them apart when both sides stem from the same table.
-        return dealt.toDF(*dealt.columns).repartitionById(n_tasks, "_task").groupBy("_task", key, "_pairing")
+        return dealt.toDF(*dealt.columns)
 
-    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
-    pieces = grouped(left, "left", "right").cogroup(grouped(right, "right", "left"))
-    return pieces.applyInArrow(lambda own, other: function(own, other) if len(own) else nothing, schema)
+    return [paired(left, "left", "right"), paired(right, "right", "left")], n_tasks

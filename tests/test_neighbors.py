@@ -203,3 +203,23 @@ def test_a_query_is_compared_with_few_of_the_blocks_within_its_first_bound(monke
 def test_distances_that_differ_only_in_their_last_digits_keep_their_order():
     points = 1e4 + 1e-8 * np.arange(40.0)[::-1, None]
     assert searched(points, np.zeros((1, 1)), 3, 1).tolist() == [[39, 38, 37]]
+
+
+def test_a_task_holds_one_batch_of_queries_however_many_visit_its_cell(spark, data, cloud, monkeypatch):
+    def guarded(search):
+        def search_few(*arguments):
+            (queries,) = (own for own in arguments if "power" in getattr(own, "column_names", ()))
+            if len(queries) > 25:
+                raise MemoryError(f"{len(queries)} queries at once")
+            return search(*arguments)
+
+        return search_few
+
+    for name in ("_search_own_cell", "_search_cell"):
+        monkeypatch.setattr(neighbor_join, name, guarded(getattr(neighbor_join, name)))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        found = records(nearest_neighbors(data.cases().withColumn("power", F.lit(1)), data.rows, 15, cell_points=100))
+    assert len(found) == data.cases().select("fold", "feature_vector").distinct().count()
+    for row in found:
+        expected = by_all_pairs(cloud, row["feature_vector"], cloud[3] != row["fold"], 15, 1)
+        assert [neighbor["id"] for neighbor in row["neighbors"]] == [row_id for _, row_id, _ in expected]
