@@ -137,3 +137,13 @@ def test_a_search_collects_the_splits_of_its_crowns_and_not_their_histograms(dat
     with_deep_crowns = replace(DECISION_TREE, branch_values=900).cross_validate(data, candidates)
     assert len(collected_bytes) >= 4 and max(collected_bytes) < 10_000
     assert tuples(with_deep_crowns) == tuples(DECISION_TREE.cross_validate(data, candidates))
+
+
+def test_refitting_one_tree_collects_no_more_from_many_partitions_than_from_two(data, collected_bytes, monkeypatch):
+    def collected(n_partitions):
+        monkeypatch.setattr("modelframes.models.trees.bins.partitions_for", lambda *_, **__: n_partitions)
+        collected_bytes.clear()
+        replace(DECISION_TREE, branch_values=900).fit(data, {"max_depth": 3})
+        return sum(collected_bytes)
+
+    assert 0 < collected(12) == collected(2) < 5_000
