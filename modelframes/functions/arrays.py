@@ -41,6 +41,22 @@ def to_binary(matrix: np.ndarray) -> pa.BinaryArray:
     )
 
 
+def to_scraps(content: bytes, n_bytes: int) -> pa.BinaryArray:
+    """The content as binary values of ``n_bytes`` each; the last one may be shorter."""
+    offsets = np.append(np.arange(0, len(content), n_bytes), len(content)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def joined(values: pa.BinaryArray | pa.ChunkedArray) -> pa.Buffer:
+    """Binary values without nulls, end to end. That is how they lie in an array, so a single chunk is not copied."""
+    if isinstance(values, pa.ChunkedArray):
+        values = values.chunk(0) if values.num_chunks == 1 else values.combine_chunks()
+    _, offsets, content = values.buffers()
+    ends = np.frombuffer(offsets, np.int64 if pa.types.is_large_binary(values.type) else np.int32)
+    return content[int(ends[values.offset]) : int(ends[values.offset + len(values)])]
+
+
 def grouped_lists(owners: np.ndarray, n_owners: int, values: pa.Array) -> pa.ListArray:
     """One list for each owner from 0 to ``n_owners - 1``, given the owner of every value in ascending order."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_owners + 1)).astype(np.int32), values)

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelframes.functions.arrays import VECTOR, to_lists, to_matrix
-from modelframes.models.trees.nodes import CODEC, Walker, decompressed, grafted, tree_numbers
+from modelframes.functions.arrays import VECTOR, joined, to_lists, to_matrix, to_scraps
+from modelframes.models.trees.nodes import CODEC, Walker, compressed, decompressed, grafted, tree_numbers
 from modelframes.models.trees.votes import Ballot, Selection, mean_votes
 from modelframes.operators.neighbors import balanced_cells
 from modelframes.session import materialize_and_release, union_all
@@ -26,6 +26,9 @@ from modelframes.session import materialize_and_release, union_all
 # A task tallies this many rows at a time. A region's features and votes are up to about twice this many values.
 _ROWS_PER_TALLY = 10_000
 _VALUES_PER_REGION = 1_000_000
+# Spark hands a task thousands of rows in a batch, so pruned bundles travel in rows of this many bytes.
+_SCRAP_BYTES = 1024
+_SCRAPS = "region bigint, bundle bigint, scrap bigint, nodes binary"
 
 
 class Boxes(NamedTuple):
@@ -80,14 +83,14 @@ class ShardedForest:
                     yield pa.record_batch({"region": own.regions, "bundle": [bundle] * len(near), "nodes": parts})
 
     def vote(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add the mean ``votes``. Each region's rows must come first, and then its bundles in ascending order."""
+        """Add the mean ``votes``. Each region's rows must come first, and then its bundles' scraps in ascending order."""
         for _, stretches in groupby(_stretches(batches), lambda stretch: stretch["region"][0].as_py()):
             held, branches = [], ()
             for stretch in stretches:
                 if not stretch["bundle"].null_count:
                     branches = chain([stretch], stretches)
                     break
-                held.append(stretch.drop_columns(["region", "bundle", "nodes"]))
+                held.append(stretch.drop_columns(["region", "bundle", "scrap", "nodes"]))
             if held:
                 rows = pa.Table.from_batches(held)
                 votes = to_lists(self._mean_votes(to_matrix(rows[VECTOR]), branches))
@@ -124,23 +127,23 @@ class ShardedForest:
     def _shards(self, branches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[tuple[int, bytes]], float]]:
         """Each shard, and the bundle with which the next begins."""
         shard, room = [], self.shard_bytes
-        for batch in branches:
-            for bundle, content in zip(batch["bundle"].to_pylist(), (own.as_py() for own in batch["nodes"])):
-                if shard and len(content) > room:
-                    yield shard, bundle
-                    shard, room = [], self.shard_bytes
-                shard.append((bundle, content))
-                room -= len(content)
+        for bundle, stretches in groupby(branches, lambda stretch: stretch["bundle"][0].as_py()):
+            content = decompressed(b"".join(joined(stretch["nodes"]) for stretch in stretches), CODEC)
+            if shard and len(content) > room:
+                yield shard, bundle
+                shard, room = [], self.shard_bytes
+            shard.append((bundle, content))
+            room -= len(content)
         yield shard, np.inf
 
 
 def sharded_votes(forest: ShardedForest, regions: Regions, branches: DataFrame) -> DataFrame:
     """The rows of the regions with their mean ``votes``, by selection and class."""
-    parts = branches.mapInArrow(partial(forest.prune, regions.boxes), "region bigint, bundle bigint, nodes binary")
+    parts = branches.mapInArrow(partial(_scraps, forest, regions.boxes), _SCRAPS)
     return (
         union_all([regions.rows, parts])
         .repartitionById(int(regions.boxes.regions.max(initial=0)) + 1, F.col("region").cast("int"))
-        .sortWithinPartitions("region", F.col("bundle").asc_nulls_first())
+        .sortWithinPartitions("region", F.col("bundle").asc_nulls_first(), "scrap")
         .mapInArrow(forest.vote, f"{regions.rows.drop('region').schema.toDDL()}, votes array<array<double>>")
     )
 
@@ -181,9 +184,19 @@ def pruned(nodes: np.ndarray, boxes: Boxes, reaches: np.ndarray, selections: Seq
     return np.split(result, np.bincount(box).cumsum()[:-1])
 
 
+def _scraps(forest: ShardedForest, boxes: Boxes, branches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pruned bundles, compressed and cut into short rows that ``scrap`` puts in order."""
+    for parts in forest.prune(boxes, branches):
+        packed = (compressed(np.frombuffer(part.as_buffer(), np.uint8)) for part in parts["nodes"])
+        scraps = [to_scraps(content, _SCRAP_BYTES) for content in packed]
+        owners = np.arange(len(parts)).repeat(list(map(len, scraps)))
+        addresses = {name: parts[name].take(owners) for name in ("region", "bundle")}
+        yield pa.record_batch({**addresses, "scrap": np.arange(len(owners)), "nodes": pa.concat_arrays(scraps)})
+
+
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches, cut wherever a region or its bundles begin."""
+    """The batches, cut wherever a region or a bundle begins."""
     for batch in filter(len, batches):
-        keys = 2 * batch["region"].to_numpy() + np.asarray(batch["bundle"].is_valid())
-        for start, stop in pairwise([*np.flatnonzero(np.diff(keys, prepend=-1)), len(batch)]):
+        marks = np.stack([batch["region"], batch["bundle"].fill_null(-1)])
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(marks).any(axis=0)) + 1, len(batch)]):
             yield batch.slice(start, stop - start)

@@ -14,7 +14,7 @@ from modelframes.models.training_set import TrainingSet
 from modelframes.models.trees import nodes, shards
 from modelframes.models.trees.bins import binned
 from modelframes.models.trees.votes import Selection
-from tests.support import NAN, assert_same_rows, files_added, tuples
+from tests.support import NAN, assert_same_rows, files_added, settings, tuples
 from tests.test_models import ROLES, as_table, blobs, scored
 
 N_ROWS = 3_000
@@ -147,3 +147,17 @@ def test_refitting_one_tree_collects_no_more_from_many_partitions_than_from_two(
         return sum(collected_bytes)
 
     assert 0 < collected(12) == collected(2) < 5_000
+
+
+def test_a_voting_task_gets_the_forest_in_small_batches(spark, rows, model, monkeypatch):
+    def small_only(batches):
+        for batch in batches:
+            if batch.nbytes > 128_000:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    expected, stretches = scored(model, rows), shards._stretches
+    monkeypatch.setattr(shards, "_stretches", lambda batches: stretches(small_only(batches)))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        assert_same_rows(scored(replace(model, broadcast_bytes=0), rows), expected)
