@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
 
-from modelframes.functions.arrays import scrambled
+from modelframes.functions.arrays import joined, scrambled
 from modelframes.models.training_set import cached_batches, merged, sum_over_batches
 from modelframes.models.trees.bins import CellCounts, Cells
 from modelframes.models.trees.nodes import Grove, GrowingTrees, Sample, Walker, Zoom, compressed, new_leaves
@@ -261,11 +261,10 @@ def _grow_branches(cells: DataFrame, crowns: Sequence[_GrowingCrown], bundles: S
         )
 
     def unpacked(parcels: pa.Table, roots: np.ndarray) -> tuple[Sample, np.ndarray]:
-        """The cells, and their raw values by cell number. Number 0 stands for all the cells that have none."""
-        packed = np.frombuffer(b"".join(part.as_buffer() for part in parcels["cells"]), packed_cell)
-        raw = b"".join([np.full(n_features, np.nan).tobytes(), *(part.as_buffer() for part in parcels["raw"])])
+        """The cells, and their raw values by cell number, which stay in the parcels. Cells without any have -1."""
+        packed, raw = np.frombuffer(joined(parcels["cells"]), packed_cell), joined(parcels["raw"])
         reached = np.searchsorted(roots, packed["node"]).astype(np.min_scalar_type(len(roots)))
-        cell_nos = packed["has_values"].cumsum(dtype=np.int32) * packed["has_values"]
+        cell_nos = packed["has_values"].cumsum(dtype=np.int32) * packed["has_values"] - 1
         fields = (packed[name].copy() for name in ("bins", "class_no", "weight"))
         return Sample(*fields, reached, cell_nos), np.frombuffer(raw).reshape(-1, n_features)
 

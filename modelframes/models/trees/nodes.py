@@ -63,7 +63,7 @@ def new_leaves(n_leaves: int, n_classes: int, depth: int | np.ndarray = 0) -> np
 
 
 def compressed(nodes: np.ndarray) -> bytes:
-    return pa.compress(nodes.tobytes(), CODEC, asbytes=True)
+    return pa.compress(nodes.view(np.uint8), CODEC, asbytes=True)
 
 
 def decompressed(content: bytes, codec: str | None) -> bytes:
@@ -250,7 +250,7 @@ class GrowingTrees:
     def finish(self, sample: Sample, values: np.ndarray) -> None:
         """Grow on from the present leaves to the last ones, given all the cells that reach them.
 
-        The sample may have narrow types, and cells without raw values may share a number. Only one lot is widened.
+        The sample may have narrow types, and cells without raw values the number -1. Only one lot is widened.
         """
         members = self._split_large_nodes(sample)
         leaves, sizes = np.fromiter(members, np.intp), np.fromiter(map(len, members.values()), np.intp)
@@ -259,7 +259,9 @@ class GrowingTrees:
             roots, numbers = leaves[lots == lot], np.arange(np.count_nonzero(lots == lot))
             own, twigs = sample.take(np.concatenate([members[root] for root in roots])), self.continued_from(roots)
             widened = own.class_nos.astype(np.intp), own.weights.astype(float), numbers.repeat(sizes[lots == lot])
-            twigs._finish_together(Sample(own.bins, *widened, np.arange(len(own.bins))), values[own.cell_nos])
+            own_values, is_known = np.full(own.bins.shape, np.nan), own.cell_nos >= 0
+            own_values[is_known] = values[own.cell_nos[is_known]]
+            twigs._finish_together(Sample(own.bins, *widened, np.arange(len(own.bins))), own_values)
             tops, below = np.split(twigs.nodes, [len(roots)])
             tops["jump"] += np.where(tops["jump"] > 0, sum(map(len, parts)) - len(roots) + numbers - roots, 0)
             self.nodes[roots] = tops

@@ -6,6 +6,7 @@ import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from modelframes.models import forest
@@ -161,3 +162,25 @@ def test_a_voting_task_gets_the_forest_in_small_batches(spark, rows, model, monk
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         assert_same_rows(scored(replace(model, broadcast_bytes=0), rows), expected)
+
+
+def test_a_task_finishes_a_branch_without_copying_its_raw_values(rows, data, monkeypatch):
+    def finish_in_place(trees, sample, values):
+        owner = values
+        while isinstance(owner, np.ndarray | memoryview):
+            owner = owner.obj if isinstance(owner, memoryview) else owner.base
+        if not isinstance(owner, pa.Buffer):
+            raise MemoryError("the raw values were copied out of their parcels")
+        finish(trees, sample, values)
+
+    expected, finish = scored(RANDOM_FOREST.fit(data, {"n_estimators": 3}), rows), nodes.GrowingTrees.finish
+    monkeypatch.setattr(nodes.GrowingTrees, "finish", finish_in_place)
+    assert_same_rows(scored(RANDOM_FOREST.fit(data, {"n_estimators": 3}), rows), expected)
+
+
+def test_cells_without_raw_values_need_no_row_of_them():
+    (padded, sample, values), (bare, _, _) = noisy_branch(2_000), noisy_branch(2_000)
+    is_known = sample.bins[:, 0] > 7
+    padded.finish(sample, np.where(is_known[:, None], values, NAN))
+    bare.finish(sample._replace(cell_nos=is_known.cumsum() * is_known - 1), values[is_known])
+    assert bare.nodes.tobytes() == padded.nodes.tobytes()
