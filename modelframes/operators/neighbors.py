@@ -234,9 +234,9 @@ def _other_cells(cells: SpaceCells, reach: float, queries: pa.RecordBatch, bound
     powers, vectors, visits = queries["power"].to_numpy(), to_matrix(queries[VECTOR]), []
     for power in np.unique(powers):
         own = np.flatnonzero(powers == power)
-        rows, reached = cells.within(vectors[own], search_limits(bounds[own], reach, power), power)
-        elsewhere = reached != queries["cell"].to_numpy()[own[rows]]
-        visits.append((own[rows[elsewhere]], reached[elsewhere]))
+        for rows, reached in cells.within(vectors[own], search_limits(bounds[own], reach, power), power):
+            elsewhere = reached != queries["cell"].to_numpy()[own[rows]]
+            visits.append((own[rows[elsewhere]], reached[elsewhere]))
     rows, reached = map(np.concatenate, zip(*visits))
     order = rows.argsort(kind="stable")
     return grouped_lists(rows[order], len(queries), pa.array(reached[order]))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+# A search for the cells near some points follows at most this many gaps at a time, one per pair and axis.
+_GAPS_AT_ONCE = 250_000
+
 
 @dataclass(frozen=True)
 class SpaceCells:
@@ -61,10 +65,20 @@ class SpaceCells:
             nodes = 2 * nodes + 1 + np.where(values == cuts, sums >= self.tie_cuts[nodes], values > cuts)
         return nodes - len(self.cuts)
 
-    def within(self, points: np.ndarray, limits: np.ndarray, power: int) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a point and a cell whose gaps along the axes, raised to ``power``, sum to at most its limit."""
-        rows, nodes, gaps = np.arange(len(points)), np.zeros(len(points), np.intp), np.zeros(points.shape)
-        for _ in range(len(self.cuts).bit_length()):
+    def within(self, points: np.ndarray, limits: np.ndarray, power: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs of a point and a cell whose gaps along the axes, raised to ``power``, sum to at most its limit.
+
+        An outlier may pair with every cell, so the pairs come in parts of bounded size.
+        """
+        pending = [(np.arange(len(points)), np.zeros(len(points), np.intp), np.zeros(points.shape))]
+        while pending:
+            rows, nodes, gaps = pending.pop()
+            if gaps.size > _GAPS_AT_ONCE and len(rows) > 1:
+                pending += zip(*(np.array_split(values, 2)[::-1] for values in (rows, nodes, gaps)))
+                continue
+            if (nodes >= len(self.cuts)).all():
+                yield rows, nodes - len(self.cuts)
+                continue
             axes = self.axes[nodes]
             offsets = points[rows, axes] - self.cuts[nodes]
             far_gaps = gaps.copy()
@@ -72,5 +86,4 @@ class SpaceCells:
             crosses = np.flatnonzero(far_gaps.sum(axis=1) <= limits[rows])
             near, far = 2 * nodes + 1 + (offsets > 0), 2 * nodes + 2 - (offsets > 0)
             rows, nodes = np.concatenate([rows, rows[crosses]]), np.concatenate([near, far[crosses]])
-            gaps = np.concatenate([gaps, far_gaps[crosses]])
-        return rows, nodes - len(self.cuts)
+            pending.append((rows, nodes, np.concatenate([gaps, far_gaps[crosses]])))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
@@ -223,3 +224,16 @@ def test_a_task_holds_one_batch_of_queries_however_many_visit_its_cell(spark, da
     for row in found:
         expected = by_all_pairs(cloud, row["feature_vector"], cloud[3] != row["fold"], 15, 1)
         assert [neighbor["id"] for neighbor in row["neighbors"]] == [row_id for _, row_id, _ in expected]
+
+
+def test_outliers_that_reach_every_block_take_little_memory():
+    rng = np.random.default_rng(9)
+    points, queries = rng.normal(size=(64_000, 4)), 50 + rng.normal(size=(1_000, 4))
+    tracemalloc.start()
+    try:
+        found = searched(points, queries, 15, 1)
+        assert tracemalloc.get_traced_memory()[1] < 45_000_000
+    finally:
+        tracemalloc.stop()
+    for query, own in zip(queries[::20], found[::20]):
+        assert np.array_equal(own, np.abs(points - query).sum(axis=1).round(9).argsort(kind="stable")[:15])
